@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, VariantType
 
 from shelfstream.functions.json_text import STRICT, frame, frame_type
-from shelfstream.functions.json_values import as_type
+from shelfstream.functions.json_values import as_type, is_object
 from shelfstream.layout import FIELDS, record
 
 
@@ -49,11 +49,20 @@ def parse_object(rows: DataFrame, text: Column, paths: Iterable[tuple[str, ...]]
     )
 
 
+def parse_fields(rows: DataFrame, text: Column | str, *names: str) -> DataFrame:
+    """Add `parsed` for the named fields of the event layout."""
+    return parse_object(rows, F.col(text) if isinstance(text, str) else text, [FIELDS[name].path for name in names])
+
+
+def raw_field(name: str) -> Column:
+    """The JSON value of a field in the column `parsed`."""
+    return F.col(".".join(("parsed", *FIELDS[name].path)))
+
+
 @cache
 def parsed_field(name: str) -> Column:
-    """A field of the layout, read from the column that `parse_object` adds."""
-    field = FIELDS[name]
-    return as_type(F.col(".".join(("parsed", *field.path))), field.data_type)
+    """The typed value of a field in the column `parsed`."""
+    return as_type(raw_field(name), FIELDS[name].data_type)
 
 
 def with_fields(rows: DataFrame, text: Column | str, *names: str) -> DataFrame:
@@ -62,6 +71,21 @@ def with_fields(rows: DataFrame, text: Column | str, *names: str) -> DataFrame:
     Nothing is converted or defaulted: a field is null if it is missing, if it has another JSON type,
     or if the text is no JSON object.
     """
-    text = F.col(text) if isinstance(text, str) else text
     columns = {"is_object": F.col("parsed").isNotNull(), **{name: parsed_field(name) for name in names}}
-    return parse_object(rows, text, [FIELDS[name].path for name in names]).withColumns(columns).drop("parsed")
+    return parse_fields(rows, text, *names).withColumns(columns).drop("parsed")
+
+
+def object_trees(rows: DataFrame, text: Column) -> DataFrame:
+    """The rows whose text is a JSON object, with the whole object as the VARIANT column `tree`."""
+    framed = F.try_parse_json(frame(text)).try_cast("struct<values: array<variant>, complete: boolean>")
+    tree = F.get("framed.values", 0)
+    return (
+        evaluate_once(rows, framed=framed)
+        .where(F.col("framed.complete") & (F.array_size("framed.values") == 1) & is_object(tree))
+        .select(*rows.columns, tree.alias("tree"))
+    )
+
+
+def tree_field(name: str) -> Column:
+    """The JSON value of a field in the column `tree`."""
+    return F.try_variant_get("tree", ".".join(("$", *FIELDS[name].path)), "variant")

@@ -30,6 +30,11 @@ def scratch_folder(spark: SparkSession) -> str:
     return path
 
 
+def output_folder(spark: SparkSession, output: str | None) -> str:
+    """The given folder, or a scratch folder for a run whose files need not last."""
+    return scratch_folder(spark) if output is None else output
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows now and cut their lineage, so that several consumers read the same rows."""
     shared_folder(rows.sparkSession)
