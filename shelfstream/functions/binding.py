@@ -34,12 +34,10 @@ def _to_int(value: Column) -> Column:
 
 
 def _to_boolean(value: Column) -> Column:
-    text = F.to_json(value)
-    return (
-        F.when(text.isin("true", '"true"'), True)
-        .when(text.isin("false", '"false"'), False)
-        .when(text.rlike(r"\A-?\d+\z"), text != "0")
-    )
+    text = value.try_cast("string")
+    # An integer is a BIGINT or, beyond 64 bits, a long decimal; 4.0 is a short decimal and does not count.
+    is_integer = F.schema_of_variant(value).rlike(r"^(BIGINT|DECIMAL\((19|[23]\d),0)")
+    return F.when(text.isin("true", "false"), text == "true").when(is_integer, text != "0")
 
 
 CONVERTERS = {BOOLEAN: _to_boolean, INT: _to_int, DOUBLE: _to_double, INSTANT: J.as_instant}

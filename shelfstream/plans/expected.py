@@ -1,21 +1,29 @@
 """The DuckDB statements that state what the queries should return."""
 
 import inspect
+import re
 from collections.abc import Callable
 from pathlib import Path
 
-SHARED_RELATIONS = Path(__file__).with_name("shared_relations.sql")
 
+def shared_relations() -> str:
+    """A script that creates the relations, such as `topic_events`, that the statements build on."""
+    return Path(__file__).with_name("shared_relations.sql").read_text(encoding="utf-8")
 
-def with_shared_relations(statement: str) -> str:
-    """One statement that first defines the relations, such as `topic_events`, that all statements may use."""
-    return f"{SHARED_RELATIONS.read_text(encoding='utf-8')}SELECT * FROM (\n{statement})"
 
-
-def expected_sql(query: Callable, suffix: str = ".sql") -> str | None:
-    """The statement in the file that lies beside a query and has its name; None if there is none.
+def statement(query: Callable, suffix: str = ".sql") -> str | None:
+    """The content of the file that lies beside a query and has its name; None if there is none.
 
     The suffix `.partial.sql` marks statements that leave out columns whose spelling is free.
     """
     path = Path(inspect.getfile(query)).with_name(query.__name__ + suffix)
-    return with_shared_relations(path.read_text(encoding="utf-8")) if path.exists() else None
+    return path.read_text(encoding="utf-8") if path.exists() else None
+
+
+def expected_sql(query: Callable) -> str | None:
+    """A query's statement with the shared relations as common table expressions, so that it runs alone."""
+    select = statement(query)
+    if select is None:
+        return None
+    relations = re.findall(r"^CREATE TABLE (.*?\));$", shared_relations(), flags=re.MULTILINE | re.DOTALL)
+    return "WITH " + ",\n".join(relations) + f"\nSELECT * FROM (\n{select})"
