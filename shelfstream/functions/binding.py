@@ -6,52 +6,46 @@ from operator import and_, or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
-from shelfstream.functions import json_values as J
-from shelfstream.layout import BOOLEAN, DOUBLE, EVENT, FIELDS, INSTANT, INT, TEXT, Field, record
+from shelfstream.functions.instants import from_epoch_seconds, parse_instant
+from shelfstream.functions.json_values import Json
+from shelfstream.functions.nested import with_leaf_type
+from shelfstream.layout import BOOLEAN, DOUBLE, EVENT, FIELDS, INSTANT, INT, TEXT, Field
 
-DECIMAL_TEXT = r"\A[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
+# The layout as it is first read, with every scalar as text.
+TEXT_EVENT = with_leaf_type(EVENT, TEXT).add("corrupt", TEXT)
 
-# Spark keeps the spelling of these numbers when it reads them into a string field.
-_STABLE_NUMBER = r"(?:0|-?[1-9]\d*+|-?\d{1,7}\.(?:0|\d{0,2}[1-9]))"
+DECIMAL_TEXT = r"\A[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\z"
+
+# Spark keeps the spelling of these numbers when it reads them as text, and may change that of others.
+_STABLE_NUMBER = r"(?:0|-?[1-9]\d*+|(?!-0)-?\d{1,7}\.(?:0|\d{0,2}[1-9]))"
 RESPELLED_NUMBER = rf"[:,\[]\s*+(?=[-\d])(?!{_STABLE_NUMBER}\s*+[,\]}}])[-+.\deE]++\s*+[,\]}}]"
 
 # What a missing or null field becomes when its parent object exists.
 DEFAULTS = {BOOLEAN: False, INT: 0, DOUBLE: 0.0}
 
 
-def _to_double(value: Column) -> Column:
-    text = value.try_cast("string")
-    number = F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double"))
-    return F.when(F.abs(number) < float("inf"), number)
+def _to_double(text: Column) -> Column:
+    number = text.try_cast("double")
+    return F.when(text.rlike(DECIMAL_TEXT) & (F.abs(number) < float("inf")), number)
 
 
-def _to_int(value: Column) -> Column:
-    text = value.try_cast("string")
+def _to_int(text: Column) -> Column:
     whole_part = F.substring_index(text, ".", 1).try_cast("int")
-    return F.when(text.rlike(r"\A[+-]?\d+(\.\d*)?\z"), whole_part).otherwise(_to_double(value).try_cast("int"))
-
+    return F.when(text.rlike(r"\A[+-]?\d++(\.\d*+)?\z"), whole_part).otherwise(_to_double(text).try_cast("int"))
 
-def _to_boolean(value: Column) -> Column:
-    text = value.try_cast("string")
-    # An integer is a BIGINT or, beyond 64 bits, a long decimal; 4.0 is a short decimal and does not count.
-    is_integer = F.schema_of_variant(value).rlike(r"^(BIGINT|DECIMAL\((19|[23]\d),0)")
-    return F.when(text.isin("true", "false"), text == "true").when(is_integer, text != "0")
 
+def _to_boolean(text: Column) -> Column:
+    return F.when(text.isin("true", "false"), text == "true").when(text.rlike(r"\A-?\d++\z"), text.rlike("[1-9]"))
 
-CONVERTERS = {BOOLEAN: _to_boolean, INT: _to_int, DOUBLE: _to_double, INSTANT: J.as_instant}
-CONVERTED_FIELDS = [field for field in FIELDS.values() if field.data_type in CONVERTERS]
 
-
-def _unconverted(data_type: DataType) -> DataType:
-    if isinstance(data_type, StructType):
-        return record(**{field.name: _unconverted(field.dataType) for field in data_type})
-    return VariantType() if data_type in CONVERTERS else data_type
+def _to_instant(text: Column) -> Column:
+    return F.when(text.rlike(DECIMAL_TEXT), from_epoch_seconds(text)).otherwise(parse_instant(text))
 
 
-# The layout as it is first read: fields that have a converter are still raw JSON values.
-RAW_EVENT = _unconverted(EVENT).add("corrupt", TEXT)
+CONVERTERS = {BOOLEAN: _to_boolean, INT: _to_int, DOUBLE: _to_double, INSTANT: _to_instant}
+CONVERTED_FIELDS = [field for field in FIELDS.values() if field.data_type in CONVERTERS]
 
 
 def field_of(event: str, field: Field) -> Column:
@@ -71,47 +65,35 @@ def rebuild(event: str, value_of: Callable[[Field], Column]) -> Column:
     return build((), EVENT)
 
 
-def means_null(value: Column) -> Column:
-    """Whether a raw value stands for no number, boolean or instant: missing, null or empty text."""
-    return F.coalesce(value.try_cast("string"), F.lit("")) == ""
-
-
-def without_repeated_keys(pairs: Column) -> Column:
-    """A map with each key in its first place, holding its last value."""
-    keys = F.array_distinct(F.map_keys(pairs))
-    backwards = F.reverse(F.map_keys(pairs))
-    values = F.transform(
-        keys, lambda key: F.element_at(F.map_values(pairs), -F.array_position(backwards, key).cast("int"))
-    )
-    return F.when(F.size(keys) < F.size(pairs), F.map_from_arrays(keys, values)).otherwise(pairs)
-
-
-def may_hide_container(value: Column, data_type: DataType) -> Column:
-    """Whether any string inside the value starts like an object or a list.
+def is_ambiguous(texts: Column, data_type: DataType) -> Column:
+    """Whether a value that was read as text holds a scalar whose verdict depends on its quotes.
 
-    Spark reads a container into a string field as its JSON text, so such a string may have been one.
+    A string that starts like an object or a list may have been one. Digits convert to a boolean or an
+    instant only if they were a number.
     """
     if isinstance(data_type, StructType):
-        texts = [field for field in data_type if field.dataType not in CONVERTERS]
-        found = [may_hide_container(value[field.name], field.dataType) for field in texts]
-        return reduce(or_, found, F.lit(False))
+        return reduce(or_, [is_ambiguous(texts[field.name], field.dataType) for field in data_type])
     if isinstance(data_type, ArrayType):
-        return F.exists(value, lambda item: may_hide_container(item, data_type.elementType))
+        return F.exists(texts, lambda item: is_ambiguous(item, data_type.elementType))
     if isinstance(data_type, MapType):
-        return F.exists(F.map_values(value), lambda item: may_hide_container(item, data_type.valueType))
-    return F.ascii(value).isin(ord("{"), ord("["))
+        return F.exists(F.map_values(texts), lambda item: is_ambiguous(item, data_type.valueType))
+    if data_type == TEXT:
+        return F.contains(F.lit("{["), F.left(texts, F.lit(1)))
+    return texts.rlike(DECIMAL_TEXT) if data_type in (BOOLEAN, INSTANT) else F.lit(False)
 
 
-def has_shape(value: Column, data_type: DataType) -> Column:
-    """Whether a JSON value has objects, lists and strings where the type has them. Null fits anywhere."""
+def has_shape(value: Json, data_type: DataType) -> Column:
+    """Whether a JSON value passes the checks that its text alone cannot settle. Null fits anywhere."""
     if isinstance(data_type, StructType):
-        texts = [field for field in data_type if field.dataType not in CONVERTERS]
-        inside = [has_shape(J.member(value, field.name), field.dataType) for field in texts]
-        fits = reduce(and_, inside, J.is_object(value))
+        fits = reduce(and_, [has_shape(value[field.name], field.dataType) for field in data_type], value.is_object())
     elif isinstance(data_type, ArrayType):
-        fits = F.forall(J.items(value), lambda item: has_shape(item, data_type.elementType))
+        fits = F.forall(value.items(), lambda item: has_shape(Json(item), data_type.elementType))
     elif isinstance(data_type, MapType):
-        fits = F.forall(F.map_values(J.members(value)), lambda item: has_shape(item, data_type.valueType))
+        fits = F.forall(F.map_values(value.members()), lambda item: has_shape(Json(item), data_type.valueType))
+    elif data_type == TEXT:
+        return ~(value.is_object() | value.is_list())
+    elif data_type in (BOOLEAN, INSTANT):
+        return ~value.as_string().rlike(DECIMAL_TEXT).eqNullSafe(True)
     else:
-        return ~J.is_object(value) & J.items(value).isNull()
-    return ~J.is_present(value) | F.coalesce(fits, F.lit(False))
+        return F.lit(True)
+    return fits.eqNullSafe(True) | ~value.is_present()

@@ -2,22 +2,24 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import VariantType
 
-from shelfstream.functions import json_values as J
 from shelfstream.functions.json_text import quote_numbers
+from shelfstream.functions.json_values import Json
+from shelfstream.layout import record
 
-ID_PATH = ("_id",)
+ID_SHAPE = record(_id=VariantType())
 
 # Characters that JSON allows raw inside strings but some readers take for the end of a line.
-UNICODE_LINE_ENDS = "\u0085  "
+UNICODE_LINE_ENDS = "\N{NEXT LINE}\N{LINE SEPARATOR}\N{PARAGRAPH SEPARATOR}"
 
 
-def supplied_id(value: Column, text: Column) -> Column:
+def supplied_id(value: Json, text: Column) -> Column:
     """The root `_id` of a text: a string itself, the string under `$oid`, or else compact JSON."""
     # Read from the text, because VARIANT would sort the keys of a compound id.
     compact = F.from_json(text, "_id STRING")["_id"]
-    as_text = F.coalesce(J.as_string(value), J.as_string(J.member(value, "$oid")), compact)
-    return F.when(J.is_present(value), as_text)
+    as_text = F.coalesce(value.as_string(), value["$oid"].as_string(), compact)
+    return F.when(value.is_present(), as_text)
 
 
 def generated_id(namespace: str, message_id: Column) -> Column:
@@ -34,8 +36,8 @@ def _put_first(id_json: Column, body: Column) -> Column:
 def _rewritten(body: Column) -> Column:
     """The object with each key once and without a null `_id`. Numbers pass as strings to stay exact."""
     marker = F.md5(body)
-    members = J.members(F.try_parse_json(quote_numbers(body, marker)))
-    kept = F.to_json(F.map_filter(members, lambda key, value: (key != "_id") | J.is_present(value)))
+    members = Json(F.try_parse_json(quote_numbers(body, marker))).members()
+    kept = F.to_json(F.map_filter(members, lambda key, value: (key != "_id") | Json(value).is_present()))
     return F.regexp_replace(kept, F.concat(F.lit('"'), marker, F.lit('([^"]*)"')), F.lit("$1"))
 
 

@@ -1,39 +1,42 @@
 """Where an event departs from the layout."""
 
-from functools import cache
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
-from shelfstream.functions import json_values as J
 from shelfstream.functions.json_text import pointer_step
+from shelfstream.functions.json_values import Json
 from shelfstream.layout import EVENT
 
 
-def _finding(path: Column, problem: str) -> Column:
-    return F.struct(path.alias("json_path"), F.lit(problem).alias("problem"))
+def _is_nested(data_type: DataType) -> bool:
+    return isinstance(data_type, (StructType, ArrayType, MapType))
+
+
+def _scalar_finding(value: Json, data_type: DataType, path: str) -> Column:
+    return F.when(value.as_scalar(data_type).isNull() & value.is_present(), f"mistyped {path}")
 
 
-def _findings(value: Column, data_type: DataType, path: str) -> Column:
-    """The findings at and below a value. `inside` is null where the value is not of its type."""
+def _findings(value: Json, data_type: DataType, path: str) -> Column:
+    """The findings at and below a value, among nulls. `inside` is null if the value is not of its type."""
+    if not _is_nested(data_type):
+        return F.array(_scalar_finding(value, data_type, path))
     if isinstance(data_type, StructType):
-        keys = F.array_except(F.map_keys(J.members(value)), F.lit(data_type.names))
-        unknown = F.transform(keys, lambda key: _finding(F.concat(F.lit(path), pointer_step(key)), "unknown"))
-        known = [_findings(J.member(value, field.name), field.dataType, f"{path}/{field.name}") for field in data_type]
-        inside = F.concat(unknown, *known)
-    elif isinstance(data_type, (ArrayType, MapType)):
+        fields = [(value[field.name], field.dataType, f"{path}/{field.name}") for field in data_type]
+        unknown_keys = F.array_except(value.keys(), F.lit(data_type.names))
+        inside = F.concat(
+            F.transform(unknown_keys, lambda key: F.concat(F.lit(f"unknown {path}"), pointer_step(key))),
+            F.array(*[_scalar_finding(*field) for field in fields if not _is_nested(field[1])]),
+            *[_findings(*field) for field in fields if _is_nested(field[1])],
+        )
+    else:
         is_list = isinstance(data_type, ArrayType)
-        items = J.items(value) if is_list else F.map_values(J.members(value))
+        items = value.items() if is_list else F.map_values(value.members())
         item_type = data_type.elementType if is_list else data_type.valueType
-        inside = F.flatten(F.transform(items, lambda item: _findings(item, item_type, f"{path}/*")))
-    else:
-        inside = F.when(J.as_type(value, data_type).isNotNull(), F.array())
-    mistyped = F.when(J.is_present(value), F.array(_finding(F.lit(path), "mistyped")))
-    return F.coalesce(inside, mistyped, F.array())
+        inside = F.flatten(F.transform(items, lambda item: _findings(Json(item), item_type, f"{path}/*")))
+    return F.coalesce(inside, F.array(F.when(value.is_present(), f"mistyped {path}")))
 
 
-@cache
-def layout_findings() -> Column:
-    """The distinct unknown and mistyped paths of the column `tree`, with positions and locales as `*`."""
-    return F.array_distinct(_findings(F.col("tree"), EVENT, ""))
+def layout_findings(event: Json) -> Column:
+    """The distinct texts "unknown <path>" and "mistyped <path>", with list positions and locales as `*`."""
+    return F.array_distinct(F.array_compact(_findings(event, EVENT, "")))

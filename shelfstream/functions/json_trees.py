@@ -6,7 +6,7 @@ and counting are left to Spark.
 
 import json
 import sys
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 from decimal import Decimal
 
@@ -15,7 +15,9 @@ from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, LongType, StructType
+
+from shelfstream.layout import TEXT, record
 
 # The walks travel with the tasks, so the executors do not need this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -23,6 +25,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # The keys by which the document store marks typed values.
 WRAPPER_KEYS = ("$oid", "$date", "$numberLong", "$numberDecimal")
 
+PATH_COUNTS = record(ns=TEXT, json_path=TEXT, json_type=TEXT, value_count=LongType(), document_count=LongType())
 TYPE_NAMES = {
     dict: "object",
     list: "array",
@@ -38,13 +41,10 @@ def _refuse(constant: str):
     raise ValueError(f"{constant} is no JSON")
 
 
-_DECODER_OPTIONS = {"parse_float": Decimal, "parse_constant": _refuse}
-
-
 def _load(text: str | None):
     """The value of strict JSON, with exact numbers; None for anything else."""
     try:
-        return None if text is None else json.loads(text, **_DECODER_OPTIONS)
+        return None if text is None else json.loads(text, parse_float=Decimal, parse_constant=_refuse)
     except (ValueError, ArithmeticError, RecursionError):
         return None
 
@@ -80,19 +80,19 @@ def _equal(old, new) -> bool:
     return True
 
 
-def _paths(text: str) -> Iterator[tuple]:
+def _paths(text: str) -> list[tuple[str, type]]:
     root = _load(text)
-    counts = Counter()
+    found = []
     pending = [("", root)] if isinstance(root, dict) else []
     while pending:
         path, node = pending.pop()
-        if isinstance(node, dict):
-            children = [(path + _step(key), item) for key, item in node.items()]
-        else:
-            children = [(path + "/*", item) for item in node]
-        counts.update([(child, TYPE_NAMES[type(item)]) for child, item in children])
-        pending += [child for child in children if isinstance(child[1], (dict, list))]
-    return ((*found, count) for found, count in counts.items())
+        is_object = isinstance(node, dict)
+        for key, item in node.items() if is_object else enumerate(node):
+            child, kind = path + (_step(key) if is_object else "/*"), type(item)
+            found.append((child, kind))
+            if kind is dict or kind is list:
+                pending.append((child, item))
+    return found
 
 
 def _wrappers(text: str) -> Iterator[tuple]:
@@ -143,9 +143,23 @@ def _findings(walk: Callable[..., Iterator[tuple]], fields: str, *texts: Column
     return F.arrow_udf(walk_batch, result_type)(*texts)
 
 
-def value_paths(body: Column | str) -> Column:
-    """How often each path and JSON type occurs in an object, with list positions written as `*`."""
-    return _findings(_paths, "json_path STRING, json_type STRING, occurrences BIGINT", body)
+def count_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Partial `PATH_COUNTS` for batches of (ns, body), with list positions written as `*`.
+
+    A document has dozens of paths and its neighbours mostly the same, so they are counted before they leave.
+    """
+    for batch in batches:
+        values, documents = defaultdict(Counter), defaultdict(Counter)
+        for ns, body in zip(*batch.to_pydict().values()):
+            found = _paths(body)
+            values[ns].update(found)
+            documents[ns].update(set(found))
+        rows = [
+            (ns, path, TYPE_NAMES[kind], count, documents[ns][path, kind])
+            for ns, counts in values.items()
+            for (path, kind), count in counts.items()
+        ]
+        yield pa.RecordBatch.from_struct_array(pa.array(rows, to_arrow_type(PATH_COUNTS)))
 
 
 def typed_wrappers(body: Column | str) -> Column:

@@ -1,75 +1,96 @@
-"""Typed reads of JSON values held as VARIANT. A value of another JSON type reads as null."""
+"""Typed reads of JSON values held as VARIANT."""
+
+from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StructType
+from pyspark.sql.types import DataType
 
 from shelfstream.functions.instants import from_epoch_seconds, parse_instant
 from shelfstream.layout import BOOLEAN, DOUBLE, INSTANT, INT, TEXT
 
 
-def member(value: Column, key: str) -> Column:
-    """The value under a key of an object."""
-    return F.try_variant_get(value, f"$['{key}']", "variant")
-
-
-def items(value: Column) -> Column:
-    """The items of a list as ARRAY<VARIANT>."""
-    return value.try_cast("array<variant>")
-
-
-def members(value: Column) -> Column:
-    """The keys and values of an object as MAP<STRING, VARIANT>."""
-    return value.try_cast("map<string, variant>")
+@dataclass(frozen=True, eq=False)
+class Json:
+    """The value at a path inside a VARIANT column. A read gives null if the value has another JSON type.
 
+    Taking an object out of a VARIANT rebuilds it, at about the cost of parsing it. So `value[key]` only
+    extends the path, and each read goes straight from the root to what it needs.
+    """
 
-def is_present(value: Column) -> Column:
-    """Whether the value is neither missing nor JSON null."""
-    return value.isNotNull() & ~F.is_variant_null(value)
+    root: Column
+    path: str = "$"
 
+    def __getitem__(self, key: str) -> "Json":
+        return Json(self.root, f"{self.path}['{key}']")
 
-def is_object(value: Column) -> Column:
-    return value.try_cast("struct<>").isNotNull()
+    def cast(self, data_type: str) -> Column:
+        """The value under Spark's own lenient conversions, null where they fail."""
+        return F.try_variant_get(self.root, self.path, data_type)
 
+    def variant(self) -> Column:
+        return self.root if self.path == "$" else self.cast("variant")
 
-def is_number(value: Column) -> Column:
-    return F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)")
+    def type_name(self) -> Column:
+        return F.schema_of_variant(self.variant())
 
+    def is_present(self) -> Column:
+        """Whether the value is neither missing nor JSON null."""
+        return F.coalesce(self.type_name() != "VOID", F.lit(False))
 
-def as_string(value: Column) -> Column:
-    # Every JSON value casts to STRING, but only a string casts to BINARY.
-    return value.try_cast("binary").cast("string")
+    def is_object(self) -> Column:
+        return self.cast("struct<>").isNotNull()
 
+    def is_list(self) -> Column:
+        return self.cast("array<struct<>>").isNotNull()
 
-def as_boolean(value: Column) -> Column:
-    return F.when(F.schema_of_variant(value) == "BOOLEAN", value.try_cast("boolean"))
+    def is_number(self) -> Column:
+        return self.type_name().rlike("^(BIGINT|DECIMAL|DOUBLE)")
 
+    def keys(self) -> Column:
+        return F.map_keys(self.cast("map<string, struct<>>"))
 
-def as_int(value: Column) -> Column:
-    """A whole number within 32 bits, however it is spelled."""
-    whole = value.try_cast("int")
-    return F.when(is_number(value) & (value.try_cast("decimal(38, 28)") == whole), whole)
+    def members(self) -> Column:
+        """The keys and values of an object as MAP<STRING, VARIANT>."""
+        return self.cast("map<string, variant>")
 
+    def items(self) -> Column:
+        """The items of a list as ARRAY<VARIANT>."""
+        return self.cast("array<variant>")
 
-def as_double(value: Column) -> Column:
-    return F.when(is_number(value), value.try_cast("double"))
+    def as_string(self) -> Column:
+        # Every JSON value casts to STRING, but only a string casts to BINARY.
+        return self.cast("binary").cast("string")
 
+    def as_boolean(self) -> Column:
+        return F.when(self.type_name() == "BOOLEAN", self.cast("boolean"))
 
-def as_instant(value: Column) -> Column:
-    """ISO-8601 text or a number of epoch seconds."""
-    return F.coalesce(parse_instant(as_string(value)), F.when(is_number(value), from_epoch_seconds(value)))
+    def as_int(self) -> Column:
+        """A whole number within 32 bits, however it is spelled."""
+        whole = self.cast("int")
+        return F.when(self.type_name() == "BIGINT", whole).when(
+            self.is_number() & (self.cast("decimal(38, 28)") == whole), whole
+        )
 
+    def as_long(self) -> Column:
+        """A number within 64 bits that is written without fraction or exponent."""
+        return F.when(self.type_name() == "BIGINT", self.cast("bigint"))
 
-_SCALAR_READERS = {TEXT: as_string, BOOLEAN: as_boolean, INT: as_int, DOUBLE: as_double, INSTANT: as_instant}
+    def as_double(self) -> Column:
+        return F.when(self.is_number(), self.cast("double"))
 
+    def as_instant(self) -> Column:
+        """ISO-8601 text or a number of epoch seconds."""
+        from_number = F.when(self.is_number(), from_epoch_seconds(self.variant()))
+        return F.coalesce(parse_instant(self.as_string()), from_number)
 
-def as_type(value: Column, data_type: DataType) -> Column:
-    """The value as a type of the event layout; mistyped items and members inside it become null."""
-    if isinstance(data_type, ArrayType):
-        return F.transform(items(value), lambda item: as_type(item, data_type.elementType))
-    if isinstance(data_type, MapType):
-        return F.transform_values(members(value), lambda _, item: as_type(item, data_type.valueType))
-    if isinstance(data_type, StructType):
-        fields = [as_type(member(value, field.name), field.dataType).alias(field.name) for field in data_type]
-        return F.when(is_object(value), F.struct(*fields))
-    return _SCALAR_READERS[data_type](value)
+    def as_scalar(self, data_type: DataType) -> Column:
+        """The value as one of the scalar types of the event layout."""
+        readers = {
+            TEXT: self.as_string,
+            BOOLEAN: self.as_boolean,
+            INT: self.as_int,
+            DOUBLE: self.as_double,
+            INSTANT: self.as_instant,
+        }
+        return readers[data_type]()

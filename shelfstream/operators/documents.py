@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfstream.functions.document_ids import ID_PATH, generated_id, supplied_id, with_root_id
+from shelfstream.functions.document_ids import ID_SHAPE, generated_id, supplied_id, with_root_id
 from shelfstream.functions.json_text import count_root_keys, json_fingerprint
-from shelfstream.functions.json_values import is_present
+from shelfstream.functions.json_values import Json
 from shelfstream.functions.text import decode_utf8
 from shelfstream.operators.fields import parse_object, with_fields
 from shelfstream.operators.groups import first_by, salted_join, unseen
@@ -24,8 +24,8 @@ def in_collection(documents: DataFrame, database: str, collection: str) -> DataF
 def parse_documents(messages: DataFrame) -> DataFrame:
     """Add `is_object`, which a message needs to become a document, and the `supplied_id` it asks for."""
     text = decode_utf8(F.col("message_data"))
-    columns = {"is_object": F.col("parsed").isNotNull(), "supplied_id": supplied_id(F.col("parsed._id"), text)}
-    return parse_object(messages, text, [ID_PATH]).withColumns(columns).drop("parsed")
+    columns = {"is_object": F.col("parsed").isNotNull(), "supplied_id": supplied_id(Json(F.col("parsed._id")), text)}
+    return parse_object(messages, text, ID_SHAPE).withColumns(columns).drop("parsed")
 
 
 def assign_document_ids(parsed: DataFrame, namespace: str) -> DataFrame:
@@ -65,9 +65,9 @@ def export_documents(documents: DataFrame) -> DataFrame:
     is_object, id_value = F.col("parsed").isNotNull(), F.col("parsed._id")
     columns = {
         "json_line": F.when(is_object, with_root_id(F.col("body"), id_value, F.col("doc_id"))),
-        "id_added": F.when(is_object, ~is_present(id_value)),
+        "id_added": F.when(is_object, ~Json(id_value).is_present()),
     }
-    return parse_object(documents, F.col("body"), [ID_PATH]).withColumns(columns).drop("parsed")
+    return parse_object(documents, F.col("body"), ID_SHAPE).withColumns(columns).drop("parsed")
 
 
 def find_double_inserts(documents: DataFrame) -> DataFrame:

@@ -5,64 +5,71 @@ from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType, VariantType
+from pyspark.sql.types import DataType, StructType, VariantType
 
 from shelfstream.functions.json_text import STRICT, frame, frame_type
-from shelfstream.functions.json_values import as_type, is_object
-from shelfstream.layout import FIELDS, record
+from shelfstream.functions.json_values import Json
+from shelfstream.functions.nested import convert_leaves, with_leaf_type
+from shelfstream.layout import FIELDS, Field, record
 
 
-def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add columns that are computed once per row, however often they are used afterwards.
+def fence(rows: DataFrame, *names: str) -> DataFrame:
+    """Make sure that the named columns are computed once per row, however they are used afterwards.
 
-    The optimizer copies a projected expression into every filter that it pushes below it, which
-    would repeat a JSON parse. It cannot push a filter through the generator that yields its input.
+    The optimizer copies a projected expression into every filter that it pushes below it, which would
+    repeat a JSON parse. It cannot push a filter through the generator that yields the filter's input.
     """
-    values = F.struct(*[column.alias(name) for name, column in columns.items()])
-    return rows.select("*", F.inline(F.array(values)))
+    others = [name for name in rows.columns if name not in names]
+    return rows.select(*others, F.inline(F.array(F.struct(*names))))
 
 
-def _shape(paths: Iterable[tuple[str, ...]]) -> StructType:
-    """The nested struct that leads to the given paths and ends in raw JSON values."""
-    below: dict[str, list[tuple[str, ...]]] = {}
-    for key, *rest in paths:
-        below.setdefault(key, []).append(tuple(rest))
-    return record(**{key: _shape(rests) if all(rests) else VariantType() for key, rests in below.items()})
+def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns behind a `fence`."""
+    return fence(rows.withColumns(columns), *columns)
 
 
-def parse_object(rows: DataFrame, text: Column, paths: Iterable[tuple[str, ...]]) -> DataFrame:
-    """Add `parsed`, a struct of the raw values at the given paths; null unless the text is an object.
+def parse_object(rows: DataFrame, text: Column, shape: StructType) -> DataFrame:
+    """Add `parsed`, the text read into a shape whose scalars are VARIANT; null unless the text is an object.
 
-    Everything off those paths is checked but not built. Only where that quick read trips, over broken
-    text or a mistyped parent, is the whole text parsed to tell the two apart.
+    Everything outside the shape is checked but not built. Only where that quick read trips, over broken
+    text or a mistyped container, is the whole text parsed to tell the two apart.
     """
-    parsed_type = frame_type(_shape(paths))
-    quick = F.from_json(frame(text), parsed_type, STRICT)
-    thorough = F.try_parse_json(frame(text)).try_cast(parsed_type)
+    quick = F.from_json(frame(text), frame_type(shape), STRICT)
+    thorough = F.try_parse_json(frame(text)).try_cast(frame_type(shape))
     settled = F.when(F.col("quick.corrupt").isNull(), F.col("quick")).otherwise(thorough)
     is_one_value = F.col("settled.complete") & (F.array_size("settled.values") == 1)
-    return (
-        rows.transform(evaluate_once, quick=quick)
-        .transform(evaluate_once, settled=settled)
-        .withColumn("parsed", F.when(is_one_value, F.get("settled.values", 0)))
-        .drop("quick", "settled")
-    )
+    read = rows.withColumn("quick", quick).withColumn("settled", settled)
+    return evaluate_once(read, parsed=F.when(is_one_value, F.get("settled.values", 0))).drop("quick", "settled")
+
+
+def _shape(fields: Iterable[Field]) -> DataType:
+    """The part of the layout that leads to the given fields."""
+    below: dict[str, list[Field]] = {}
+    for path, data_type in fields:
+        if not path:
+            return with_leaf_type(data_type, VariantType())
+        below.setdefault(path[0], []).append(Field(path[1:], data_type))
+    return record(**{key: _shape(rest) for key, rest in below.items()})
 
 
 def parse_fields(rows: DataFrame, text: Column | str, *names: str) -> DataFrame:
     """Add `parsed` for the named fields of the event layout."""
-    return parse_object(rows, F.col(text) if isinstance(text, str) else text, [FIELDS[name].path for name in names])
+    return parse_object(rows, F.col(text) if isinstance(text, str) else text, _shape(FIELDS[name] for name in names))
 
 
-def raw_field(name: str) -> Column:
-    """The JSON value of a field in the column `parsed`."""
+def _raw(name: str) -> Column:
     return F.col(".".join(("parsed", *FIELDS[name].path)))
 
 
+def field_text(name: str) -> Column:
+    """A scalar field in the column `parsed` as it is written, if it is a string."""
+    return Json(_raw(name)).as_string()
+
+
 @cache
 def parsed_field(name: str) -> Column:
     """The typed value of a field in the column `parsed`."""
-    return as_type(raw_field(name), FIELDS[name].data_type)
+    return convert_leaves(_raw(name), FIELDS[name].data_type, lambda leaf, data_type: Json(leaf).as_scalar(data_type))
 
 
 def with_fields(rows: DataFrame, text: Column | str, *names: str) -> DataFrame:
@@ -76,16 +83,20 @@ def with_fields(rows: DataFrame, text: Column | str, *names: str) -> DataFrame:
 
 
 def object_trees(rows: DataFrame, text: Column) -> DataFrame:
-    """The rows whose text is a JSON object, with the whole object as the VARIANT column `tree`."""
-    framed = F.try_parse_json(frame(text)).try_cast("struct<values: array<variant>, complete: boolean>")
-    tree = F.get("framed.values", 0)
-    return (
-        evaluate_once(rows, framed=framed)
-        .where(F.col("framed.complete") & (F.array_size("framed.values") == 1) & is_object(tree))
-        .select(*rows.columns, tree.alias("tree"))
-    )
-
-
-def tree_field(name: str) -> Column:
-    """The JSON value of a field in the column `tree`."""
-    return F.try_variant_get("tree", ".".join(("$", *FIELDS[name].path)), "variant")
+    """The rows whose text is a JSON object, parsed in full for reads through `tree`."""
+    framed = Json(F.col("framed"))
+    is_one_value = framed["complete"].as_boolean() & (F.array_size(framed["values"].cast("array<struct<>>")) == 1)
+    return evaluate_once(rows, framed=F.try_parse_json(frame(text))).where(is_one_value & tree().is_object())
+
+
+def tree(*keys: str) -> Json:
+    """The object that `object_trees` has parsed, or the value that the keys lead to."""
+    value = Json(F.col("framed"), "$.values[0]")
+    for key in keys:
+        value = value[key]
+    return value
+
+
+def tree_field(name: str) -> Json:
+    """A field of the event layout in the object that `object_trees` has parsed."""
+    return tree(*FIELDS[name].path)

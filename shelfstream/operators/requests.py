@@ -12,10 +12,11 @@ from shelfstream.functions import binding
 from shelfstream.functions.binding import field_of
 from shelfstream.functions.instants import format_instant, is_iso_date
 from shelfstream.functions.json_text import STRICT, quote_numbers
-from shelfstream.functions.json_values import is_object
+from shelfstream.functions.json_values import Json
+from shelfstream.functions.nested import without_repeated_keys
 from shelfstream.functions.text import has_content
 from shelfstream.layout import EVENT, FIELDS, INSTANT, Field
-from shelfstream.operators.fields import evaluate_once
+from shelfstream.operators.fields import fence
 
 
 class Failure(NamedTuple):
@@ -42,54 +43,48 @@ def bound(name: str) -> Column:
 @cache
 def _binding_steps() -> list[dict[str, Column]]:
     """The columns that lead from `payload` to `event`; each step may use those before it."""
-    payload = F.col("payload")
-    raw = F.from_json(payload, binding.RAW_EVENT, STRICT)
-    in_doubt = F.coalesce(
-        F.col("raw.corrupt").isNotNull()
-        | binding.may_hide_container(F.col("raw"), EVENT)
-        | payload.rlike(binding.RESPELLED_NUMBER),
-        F.lit(False),
+    payload, in_doubt, tree = F.col("payload"), F.col("in_doubt"), Json(F.col("tree"))
+    doubts = (
+        F.col("quick.corrupt").isNotNull()
+        | binding.is_ambiguous(F.col("quick"), EVENT)
+        | payload.rlike(binding.RESPELLED_NUMBER)
     )
-    doubt = F.col("in_doubt")
-    as_written = F.from_json(quote_numbers(payload), binding.RAW_EVENT, STRICT)
-    converted = [
-        binding.CONVERTERS[field.data_type](field_of("raw", field)).alias(field.column)
-        for field in binding.CONVERTED_FIELDS
-    ]
+    as_written = F.from_json(quote_numbers(payload), binding.TEXT_EVENT, STRICT)
+    texts = {field: field_of("texts", field) for field in binding.CONVERTED_FIELDS}
+    converted = [binding.CONVERTERS[field.data_type](text).alias(field.column) for field, text in texts.items()]
 
     def value_of(field: Field) -> Column:
-        if field.data_type in binding.CONVERTERS:
+        if field in texts:
             return F.col(f"converted.{field.column}")
         value = field_of("texts", field)
-        return binding.without_repeated_keys(value) if isinstance(field.data_type, MapType) else value
+        return without_repeated_keys(value) if isinstance(field.data_type, MapType) else value
 
-    converts = [
-        value_of(field).isNotNull() | binding.means_null(field_of("raw", field))
-        for field in binding.CONVERTED_FIELDS
-    ]
-    has_shape = ~doubt | (is_object(F.col("tree")) & binding.has_shape(F.col("tree"), EVENT))
+    # Empty text means null; any other text has to convert.
+    converts = [value_of(field).isNotNull() | text.isNull() | (text == "") for field, text in texts.items()]
     return [
-        {"raw": raw},
-        {"in_doubt": in_doubt, "converted": F.struct(*converted)},
+        {"quick": F.from_json(payload, binding.TEXT_EVENT, STRICT)},
+        {"in_doubt": doubts.eqNullSafe(True)},
+        {
+            "tree": F.when(in_doubt, F.try_parse_json(payload)),
+            "texts": F.when(in_doubt, as_written).otherwise(F.col("quick")),
+        },
         {
-            "tree": F.when(doubt, F.try_parse_json(payload)),
-            "texts": F.when(doubt, as_written).otherwise(F.col("raw")),
+            "has_shape": ~in_doubt | (tree.is_object() & binding.has_shape(tree, EVENT)),
+            "converted": F.struct(*converted),
         },
-        {"event": F.when(reduce(and_, converts, has_shape), binding.rebuild("texts", value_of))},
+        {"event": F.when(reduce(and_, converts, F.col("has_shape")), binding.rebuild("texts", value_of))},
     ]
 
 
 def bind_events(requests: DataFrame) -> DataFrame:
     """Add `event`: the column `payload` converted to the event layout, or null if it does not fit.
 
-    Unknown keys and text after the object are ignored. One typed read settles nearly every row. Where
-    it leaves doubt about a container in a string field or the spelling of a number, the row is read
-    again as a tree.
+    Unknown keys and text after the object are ignored. One read of all scalars as text settles nearly
+    every row. Only where that leaves doubt about a JSON type or the spelling of a number is the row read
+    again.
     """
-    steps = requests
-    for columns in _binding_steps():
-        steps = evaluate_once(steps, **columns)
-    return steps.select(*requests.columns, "event")
+    steps = reduce(lambda rows, columns: rows.withColumns(columns), _binding_steps(), requests)
+    return fence(steps.select(*requests.columns, "event"), "event")
 
 
 @cache

@@ -73,6 +73,8 @@ def near_texts(texts: DataFrame) -> DataFrame:
     The joins are sort-merge joins by hint: Spark's size estimates do not see that each text multiplies
     into many signatures, and might otherwise broadcast them.
     """
+    # Few bytes of text make much work, so their number of partitions must not follow their size.
+    texts = texts.repartition(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), F.xxhash64("text"))
     candidates = _short_candidates(texts).unionByName(_long_candidates(texts))
     return (
         candidates.select(

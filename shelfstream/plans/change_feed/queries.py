@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from shelfstream.functions.instants import millis_between
 from shelfstream.functions.json_trees import field_deltas
-from shelfstream.functions.json_values import as_string
 from shelfstream.jobs.publish import read_receipts
 from shelfstream.operators import changes as C
 from shelfstream.operators.documents import DOCUMENT_KEY
-from shelfstream.operators.fields import parse_fields, parsed_field, raw_field, with_fields
+from shelfstream.operators.fields import field_text, parse_fields, parsed_field, with_fields
 from shelfstream.operators.ordered import (
     exact_percentiles,
     greatest_before,
@@ -70,7 +69,7 @@ def request_to_change_feed_job(spark: SparkSession, data_dir: str, output: str |
         "op",
         "doc_id",
         *[parsed_field(name).alias(name) for name in event_fields],
-        as_string(raw_field("event_timestamp")).alias("timestamp_text"),
+        field_text("event_timestamp").alias("timestamp_text"),
         *[parsed_field(name).alias(name) for name in brand_fields],
     )
     return changes.join(causes, "doc_id").select("request_id", *changes.columns)

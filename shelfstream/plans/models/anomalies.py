@@ -9,11 +9,10 @@ events it sends.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfstream.functions import json_values as J
 from shelfstream.functions.drift import layout_findings
 from shelfstream.functions.text import byte_count, decode_utf8
 from shelfstream.layout import DOUBLE, FIELDS, INT
-from shelfstream.operators.fields import object_trees, tree_field
+from shelfstream.operators.fields import object_trees, tree, tree_field
 from shelfstream.operators.groups import salted_join
 from shelfstream.operators.messages import attribute
 from shelfstream.sources.scratch import materialize_as_table
@@ -36,20 +35,19 @@ def _magnitude(number: Column) -> Column:
 
 def _traits() -> Column:
     def text(name: str) -> Column:
-        return tree_field(name).try_cast("string")
+        return tree_field(name).cast("string")
 
-    delay = F.unix_seconds("publish_time") - F.unix_seconds(J.as_instant(tree_field("event_timestamp")))
+    delay = F.unix_seconds("publish_time") - F.unix_seconds(tree_field("event_timestamp").as_instant())
     traits = {
         **{f"{name} is": text(name) for name in CODED_FIELDS},
         **{f"{name} looks like": F.regexp_replace(text(name), r"\b[0-9a-f]{8,}\b|\d+", "#") for name in SHAPED_FIELDS},
-        **{f"{name} is about": _magnitude(J.as_double(tree_field(name))) for name in NUMERIC_FIELDS},
+        **{f"{name} is about": _magnitude(tree_field(name).as_double()) for name in NUMERIC_FIELDS},
         "delay in minutes is about": _magnitude((delay / 60).cast("bigint")),
         "size in bytes is about": _magnitude(byte_count(F.col("message_data"))),
         "routing attribute matches is": attribute("eventType") == text("event_type"),
     }
     named = [F.concat(F.lit(f"{label} "), F.coalesce(value.cast("string"), F.lit("nothing"))) for label, value in traits.items()]
-    findings = F.transform(layout_findings(), lambda found: F.concat_ws(" is ", found.json_path, found.problem))
-    return F.concat(F.array(*named), findings)
+    return F.concat(F.array(*named), layout_findings(tree()))
 
 
 def _baselines(events: DataFrame) -> DataFrame:
@@ -82,7 +80,7 @@ def unusual_events(messages: DataFrame) -> DataFrame:
             "message_id",
             "publish_time",
             F.to_date("publish_time").alias("day"),
-            F.array(J.as_string(tree_field("source_system"))).alias("system"),
+            F.array(tree_field("source_system").as_string()).alias("system"),
             _traits().alias("traits"),
         )
         .distinct()

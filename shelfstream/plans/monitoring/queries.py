@@ -6,11 +6,10 @@ from pyspark.sql import functions as F
 from shelfstream.functions.drift import layout_findings
 from shelfstream.functions.instants import millis_between
 from shelfstream.functions.json_text import canonical_json, is_deliverable, is_json_object
-from shelfstream.functions.json_values import as_string
-from shelfstream.functions.text import decode_utf8, has_content
+from shelfstream.functions.text import decode_utf8, has_content, split_once
 from shelfstream.operators.components import connected_components
 from shelfstream.operators.events import brand_events, event_rows, events, with_event_fields
-from shelfstream.operators.fields import evaluate_once, object_trees, tree_field
+from shelfstream.operators.fields import evaluate_once, fence, object_trees, tree, tree_field
 from shelfstream.operators.groups import salted_join
 from shelfstream.operators.messages import ARRIVAL_ORDER, attribute, distinct_messages, read_messages
 from shelfstream.operators.ordered import greatest_before, with_running
@@ -22,7 +21,7 @@ from shelfstream.streaming import metrics, sessions
 # 2^14 registers put the standard error of a distinct count below 1%.
 SKETCH_PRECISION = 14
 
-# Keys are reported from this share of the rows on. The sketch errs by less than a fifth of it.
+# Keys are reported from this share of the rows on. The sketch errs by less than a third of it.
 HOT_KEY_SHARE = 0.0015
 TRACKED_KEYS = 10_000
 SKETCH_MERGERS = 64
@@ -80,11 +79,15 @@ def conflicting_event_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report unknown and mistyped fields per event version, and when each first appeared."""
+    version = tree_field("event_version").as_string()
+    problem, json_path = split_once(F.col("finding"), " ")
     return (
         object_trees(_messages(spark, data_dir), decode_utf8(F.col("message_data")))
-        .select(*ARRIVAL_ORDER, as_string(tree_field("event_version")).alias("event_version"), F.inline(layout_findings()))
+        .select(*ARRIVAL_ORDER, version.alias("event_version"), layout_findings(tree()).alias("findings"))
+        .transform(fence, "findings")
+        .select(*ARRIVAL_ORDER, "event_version", F.explode("findings").alias("finding"))
         .distinct()
-        .groupBy("event_version", "json_path", "problem")
+        .groupBy("event_version", json_path.alias("json_path"), problem.alias("problem"))
         .agg(
             F.count("*").alias("event_count"),
             F.min("publish_time").alias("first_seen"),
@@ -195,22 +198,18 @@ def approx_active_brands(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the ordering keys that dominate the topic and would overload a single consumer.
 
-    Only frequent-item sketches are shuffled. They are merged in two steps, so that no task has to take
-    one from every file.
+    Only frequent-item sketches are shuffled, and several tasks share the merging, so none has to take a
+    sketch from every file. Their estimates are then added up.
     """
-    sketches = (
-        _messages(spark, data_dir)
-        .where(F.col("ordering_key").isNotNull())
-        .groupBy(F.pmod(F.spark_partition_id(), F.lit(SKETCH_MERGERS)))
-        .agg(F.expr(f"approx_top_k_accumulate(ordering_key, {TRACKED_KEYS})").alias("sketch"), F.count("*").alias("rows"))
-    )
-    merged = sketches.select(
-        F.expr(f"approx_top_k_combine(sketch, {TRACKED_KEYS})").alias("sketch"), F.sum("rows").alias("total_rows")
-    )
+    keyed = _messages(spark, data_dir).where(F.col("ordering_key").isNotNull())
     return (
-        merged.select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {int(2 / HOT_KEY_SHARE)})")), "total_rows")
-        .where(F.col("count") >= HOT_KEY_SHARE * F.col("total_rows"))
-        .toDF("ordering_key", "estimated_rows", "total_rows")
+        keyed.groupBy(F.pmod(F.spark_partition_id(), F.lit(SKETCH_MERGERS)))
+        .agg(F.expr(f"approx_top_k(ordering_key, {TRACKED_KEYS}, {TRACKED_KEYS})").alias("frequent"))
+        .select(F.inline("frequent"))
+        .groupBy(F.col("item").alias("ordering_key"))
+        .agg(F.sum("count").alias("estimated_rows"))
+        .withColumn("total_rows", keyed.select(F.count("*")).scalar())
+        .where(F.col("estimated_rows") >= HOT_KEY_SHARE * F.col("total_rows"))
     )
 
 

@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfstream.functions.json_text import count_values
-from shelfstream.functions.json_values import as_string
 from shelfstream.functions.text import byte_count
 from shelfstream.jobs import publish
 from shelfstream.operators import requests as R
 from shelfstream.operators.events import brand_events, with_event_fields
-from shelfstream.operators.fields import parse_fields, parsed_field, raw_field
+from shelfstream.operators.fields import field_text, parse_fields, parsed_field
 from shelfstream.operators.messages import attribute
 from shelfstream.operators.ordered import greatest_before, total_before, with_running
 from shelfstream.sources.readers import load_table, read_input, table_path
@@ -71,7 +70,7 @@ def normalize_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_fields(accepted, "payload", "event_timestamp", "display_name").select(
         "request_id",
         "payload",
-        as_string(raw_field("event_timestamp")).alias("timestamp_text"),
+        field_text("event_timestamp").alias("timestamp_text"),
         count_values(F.col("payload")).alias("value_count"),
         parsed_field("display_name").alias("display_name"),
     )

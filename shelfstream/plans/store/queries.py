@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfstream.functions.instants import millis_between
 from shelfstream.functions.json_text import count_root_keys, count_values, json_fingerprint
-from shelfstream.functions.json_trees import value_paths
+from shelfstream.functions.json_trees import PATH_COUNTS, count_paths
 from shelfstream.functions.text import decode_utf8
 from shelfstream.jobs import loads, transfer
 from shelfstream.operators import documents as D
@@ -170,9 +170,10 @@ def document_path_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover the shape of the collections: every path, the types found there and how common they are."""
     documents = load_table(spark, data_dir, "later_documents")
     profile = (
-        documents.select("ns", F.inline(value_paths("body")))
+        documents.select("ns", "body")
+        .mapInArrow(count_paths, PATH_COUNTS)
         .groupBy("ns", "json_path", "json_type")
-        .agg(F.sum("occurrences").alias("value_count"), F.count("*").alias("document_count"))
+        .agg(F.sum("value_count").alias("value_count"), F.sum("document_count").alias("document_count"))
     )
     share = F.col("document_count") / F.col("count")
     return profile.join(documents.groupBy("ns").count(), "ns").select(*profile.columns, share.alias("document_share"))

@@ -3,35 +3,34 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfstream.functions import json_values as J
 from shelfstream.functions.instants import from_epoch_micros, parse_instant
 from shelfstream.functions.json_trees import typed_wrappers
+from shelfstream.functions.json_values import Json
 from shelfstream.operators.documents import DOCUMENT_KEY
 from shelfstream.operators.fields import evaluate_once
 
 
-def _matching(content: Column, pattern: str) -> Column:
-    text = J.as_string(content)
+def _matching(content: Json, pattern: str) -> Column:
+    text = content.as_string()
     return F.when(text.rlike(rf"\A(?:{pattern})\z"), text)
 
 
-def _oid(content: Column) -> Column:
+def _oid(content: Json) -> Column:
     return F.translate(_matching(content, "[0-9a-fA-F]{24}"), "ABCDEF", "abcdef")
 
 
-def _long(content: Column) -> Column:
+def _long(content: Json) -> Column:
     return _matching(content, r"[+-]?\d+").try_cast("bigint")
 
 
-def _decimal(content: Column) -> Column:
+def _decimal(content: Json) -> Column:
     return _matching(content, r"[+-]?\d{1,20}(?:\.\d{1,6})?").try_cast("decimal(26, 6)")
 
 
-def _time(content: Column) -> Column:
-    integer = F.when(F.schema_of_variant(content) == "BIGINT", content.try_cast("bigint"))
-    wrapped = F.when(F.size(J.members(content)) == 1, _long(J.member(content, "$numberLong")))
-    millis = F.coalesce(integer, wrapped)
-    return F.coalesce(parse_instant(J.as_string(content)), from_epoch_micros(F.try_multiply(millis, F.lit(1000))))
+def _time(content: Json) -> Column:
+    wrapped = F.when(F.size(content.keys()) == 1, _long(content["$numberLong"]))
+    millis = F.coalesce(content.as_long(), wrapped)
+    return F.coalesce(parse_instant(content.as_string()), from_epoch_micros(F.try_multiply(millis, F.lit(1000))))
 
 
 DECODERS = {
@@ -47,7 +46,8 @@ def decode_wrappers(documents: DataFrame) -> DataFrame:
     # A wrapper's key starts with a dollar sign, plain or escaped; other bodies need not be walked.
     may_have_wrapper = F.col("body").contains('"$') | F.col("body").contains('"\\u0024')
     found = documents.where(may_have_wrapper).select(*DOCUMENT_KEY, F.inline(typed_wrappers("body")))
-    values = {name: F.when(F.col("kind") == kind, decode(F.col("value"))) for name, (kind, decode) in DECODERS.items()}
+    content = Json(F.col("value"))
+    values = {name: F.when(F.col("kind") == kind, decode(content)) for name, (kind, decode) in DECODERS.items()}
     is_valid = F.greatest(*[F.col(name).isNotNull() for name in values])
     return (
         evaluate_once(found, value=F.try_parse_json("content"))

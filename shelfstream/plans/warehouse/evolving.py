@@ -1,37 +1,37 @@
 """A typed table for schemaless events, whose columns are inferred and only ever widen.
 
-Each schema has a folder of its own. Files are never rewritten: a reader gives older ones the columns
-that were added since as nulls, and casts those that were widened.
+Each schema has a folder of its own. Files are never rewritten: a reader gives older ones the columns that
+were added since as nulls, and casts those that were widened. Every row also keeps its payload, so a value
+that is too rare or too odd for a column is not lost.
 """
 
 import hashlib
 import re
-from collections import Counter, defaultdict
 from dataclasses import dataclass
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfstream.functions import json_values as J
-from shelfstream.functions.json_text import is_json_object, pointer_step
-from shelfstream.operators.fields import evaluate_once
+from shelfstream.functions.json_values import Json
+from shelfstream.operators.fields import object_trees, tree
+from shelfstream.operators.groups import unseen
 from shelfstream.operators.messages import distinct_messages, read_messages
-from shelfstream.sources.readers import no_rows, read_input, read_output
+from shelfstream.sources.readers import no_rows, read_output
 from shelfstream.sources.scratch import cached
 from shelfstream.sources.writers import append_batch, versions, write_version
 
-FIXED_COLUMNS = {"message_id": "STRING", "publish_time": "TIMESTAMP", "rescued": "MAP<STRING, STRING>"}
+FIXED_COLUMNS = ["message_id", "publish_time", "payload"]
 
-# Objects are opened this many levels deep. Deeper ones, and all lists, are kept as JSON text.
+# Objects are opened this many levels deep. Deeper ones, and all lists, become columns of JSON text.
 MAX_DEPTH = 4
 # A path and type must occur in this share of a load's events to shape a column.
 MIN_SHARE = 0.02
-# What gets no column is kept in `rescued`, so neither limit loses a value.
 MAX_COLUMNS = 500
+# Keys that can stand in a JSON path without escapes.
+PLAIN_KEY = r"\A[^'\"?\\]+\z"
 
-# The JSON types that a column of each type holds, narrowest first.
+# The types of values that a column of each type holds, narrowest first.
 HOLDS = {
     "boolean": {"boolean"},
     "bigint": {"bigint"},
@@ -41,63 +41,65 @@ HOLDS = {
 
 
 class InferredColumn(NamedTuple):
-    json_path: str
+    keys: tuple[str, ...]
     name: str
     data_type: str
 
-
-def _leaves(value: Column, path: Column, depth: int = MAX_DEPTH) -> Column:
-    """The path, JSON type and text of the values inside an object."""
-    found = F.schema_of_variant(value)
-    json_type = (
-        F.when(found == "BOOLEAN", "boolean")
-        .when(found == "BIGINT", "bigint")
-        .when(J.is_number(value), "double")
-        .otherwise("string")
+    def read(self) -> Column:
+        """The column's value. Its keys go into the files as metadata, which is how a schema is recorded."""
+        value = tree(*self.keys)
+        readers = {"boolean": value.as_boolean, "bigint": value.as_long, "double": value.as_double}
+        typed = readers[self.data_type]() if self.data_type in readers else value.cast("string")
+        return typed.alias(self.name, metadata={"keys": list(self.keys)})
+
+
+def _column_name(keys: tuple[str, ...], taken: set[str]) -> str:
+    words = re.sub(r"(?<=[a-z0-9])(?=[A-Z])|[^A-Za-z0-9]+", "_", "_".join(keys)).strip("_").lower()
+    return words if words and words not in taken else f"{words}_{hashlib.sha256(repr(keys).encode()).hexdigest()[:8]}"
+
+
+def widen(columns: list[InferredColumn], common: list[tuple[tuple[str, ...], str]]) -> list[InferredColumn]:
+    """The columns that also hold the given paths and types. Existing columns keep their name and place."""
+    by_keys = {column.keys: column for column in columns}
+    for keys, value_type in sorted(common):
+        column = by_keys.get(keys)
+        if column is not None:
+            wide_enough = next(name for name, held in HOLDS.items() if {column.data_type, value_type} <= held)
+            by_keys[keys] = column._replace(data_type=wide_enough)
+        elif len(by_keys) < MAX_COLUMNS:
+            taken = {*FIXED_COLUMNS, "schema_version", "batch", *[known.name for known in by_keys.values()]}
+            by_keys[keys] = InferredColumn(keys, _column_name(keys, taken), value_type)
+    return list(by_keys.values())
+
+
+def _leaves(value: Json, keys: list[Column]) -> Column:
+    """The keys and the type of each non-null value inside an object."""
+    value_type = (
+        F.when(value.type_name().isin("BOOLEAN", "BIGINT"), F.lower(value.type_name()))
+        .when(value.is_number(), "double")
+        .when(value.is_present(), "string")
     )
-    leaf = F.array(F.struct(path.alias("path"), json_type.alias("type"), value.try_cast("string").alias("text")))
-    if depth == 0:
+    leaf = F.array(F.struct(F.array(*keys).cast("array<string>").alias("keys"), value_type.alias("type")))
+    if len(keys) == MAX_DEPTH:
         return leaf
-    entries = F.map_entries(J.members(value))
-    inside = F.transform(entries, lambda entry: _leaves(entry.value, F.concat(path, pointer_step(entry.key)), depth - 1))
-    return F.coalesce(F.flatten(inside), leaf)
-
-
-def _column_name(path: str, taken: set[str]) -> str:
-    words = re.sub(r"(?<=[a-z0-9])(?=[A-Z])|[^A-Za-z0-9]+", "_", path).strip("_").lower()
-    return words if words and words not in taken else f"{words}_{hashlib.sha256(path.encode()).hexdigest()[:8]}"
-
-
-def widen(columns: list[InferredColumn], common: list[tuple[str, str]]) -> list[InferredColumn]:
-    """The columns that also hold the given paths and JSON types. Existing columns keep name and place."""
-    by_path = {column.json_path: column for column in columns}
-    for path, json_type in sorted(common):
-        column = by_path.get(path)
-        if column is None and len(by_path) < MAX_COLUMNS:
-            taken = {*FIXED_COLUMNS, *[known.name for known in by_path.values()]}
-            by_path[path] = InferredColumn(path, _column_name(path, taken), json_type)
-        elif column is not None:
-            wide_enough = next(name for name, held in HOLDS.items() if {column.data_type, json_type} <= held)
-            by_path[path] = column._replace(data_type=wide_enough)
-    return list(by_path.values())
-
+    entries = F.filter(F.map_entries(value.members()), lambda entry: entry.key.rlike(PLAIN_KEY))
+    return F.coalesce(F.flatten(F.transform(entries, lambda entry: _leaves(Json(entry.value), [*keys, entry.key]))), leaf)
 
-def _common_types(events: DataFrame) -> list[tuple[str, str]]:
-    counts = events.select(F.inline("leaves")).groupBy("path", "type").count()
-    common = counts.where(F.col("count") >= MIN_SHARE * events.select(F.count("*")).scalar())
-    rows = common.orderBy(F.desc("count"), "path", "type").take(MAX_COLUMNS * len(HOLDS))
-    return [(row.path, row.type) for row in rows]
 
-
-def _typed_rows(events: DataFrame, columns: list[InferredColumn]) -> DataFrame:
-    held = [json_type + column.json_path for column in columns for json_type in sorted(HOLDS[column.data_type])]
-
-    def texts(has_column: bool) -> Column:
-        leaves = F.filter("leaves", lambda leaf: F.concat(leaf.type, leaf.path).isin(held) == has_column)
-        return F.map_from_entries(F.transform(leaves, lambda leaf: F.struct(leaf.path, leaf.text)))
-
-    values = [F.col("held")[column.json_path].cast(column.data_type).alias(column.name) for column in columns]
-    return evaluate_once(events, held=texts(True), rescued=texts(False)).select(*FIXED_COLUMNS, *values)
+def _common_types(events: DataFrame) -> list[tuple[tuple[str, ...], str]]:
+    """The paths and types that deserve a column. Events of one shape are counted, and only one is walked."""
+    shapes = events.groupBy(F.xxhash64(F.schema_of_variant("framed"))).agg(
+        F.count("*").alias("events"), F.any_value("framed").alias("framed")
+    )
+    common = (
+        shapes.select("events", F.inline(_leaves(tree(), [])))
+        .where(F.col("type").isNotNull())
+        .groupBy("keys", "type")
+        .agg(F.sum("events").alias("events"))
+        .where(F.col("events") >= MIN_SHARE * events.count())
+        .orderBy(F.desc("events"), "keys", "type")
+    )
+    return [(tuple(keys), value_type) for keys, value_type, _ in common.take(MAX_COLUMNS * len(HOLDS))]
 
 
 @dataclass(frozen=True)
@@ -105,46 +107,38 @@ class EvolvingTable:
     spark: SparkSession
     path: str
 
-    def schemas(self) -> dict[int, list[InferredColumn]]:
-        """The inferred columns of each schema version, oldest first."""
-        found = {}
-        for version in versions(self.spark, f"{self.path}/schemas"):
-            schema = "place INT, json_path STRING, name STRING, data_type STRING"
-            rows = read_input(self.spark, f"{self.path}/schemas/version={version}", schema).collect()
-            found[version] = [InferredColumn(*row[1:]) for row in sorted(rows)]
-        return found
-
-    def load(self, messages: DataFrame, name: str) -> None:
-        """Append the events among the messages, widening the schema first. A named load happens once."""
-        payloads = read_messages(distinct_messages(messages)).where(is_json_object(F.col("payload")))
-        leaves = F.filter(_leaves(F.col("tree"), F.lit("")), lambda leaf: leaf.text.isNotNull())
-        opened = evaluate_once(payloads, tree=F.try_parse_json("payload"))
-        with cached(opened.select("message_id", "publish_time", leaves.alias("leaves"))) as events:
-            schemas = self.schemas()
-            version = max(schemas, default=0)
-            columns = widen(schemas.get(version, []), _common_types(events))
-            if columns != schemas.get(version):
-                version += 1
-                self._write_schema(columns)
-            append_batch(_typed_rows(events, columns), f"{self.path}/rows/schema={version}", name)
-
-    def _write_schema(self, columns: list[InferredColumn]) -> None:
-        rows = [(place, *column) for place, column in enumerate(columns)]
-        schema = "place INT, json_path STRING, name STRING, data_type STRING"
-        write_version(self.spark.createDataFrame(rows, schema).coalesce(1), f"{self.path}/schemas")
+    def _folder(self, version: int) -> str:
+        return f"{self.path}/version={version}"
+
+    def _columns(self, version: int) -> list[InferredColumn]:
+        fields = self.spark.read.parquet(self._folder(version)).schema if version else []
+        inferred = [field for field in fields if "keys" in field.metadata]
+        return [InferredColumn(tuple(f.metadata["keys"]), f.name, f.dataType.simpleString()) for f in inferred]
+
+    def load(self, messages: DataFrame) -> None:
+        """Append the events that the table lacks, widening the schema first where they call for it."""
+        version = max(versions(self.spark, self.path), default=0)
+        loaded = read_output(self.spark, self.path, "message_id STRING")
+        payloads = read_messages(unseen(distinct_messages(messages), loaded, ["message_id"])).select(FIXED_COLUMNS)
+        with cached(object_trees(payloads, F.col("payload"))) as events:
+            if events.isEmpty():
+                return
+            known = self._columns(version)
+            columns = widen(known, _common_types(events))
+            rows = events.select(*FIXED_COLUMNS, *[column.read() for column in columns])
+            if version and columns == known:
+                append_batch(rows, self._folder(version))
+            else:
+                write_version(rows.withColumn("batch", F.lit("first")), self.path, ["batch"])
 
     def read(self) -> DataFrame:
         """All rows in the latest schema, with the `schema_version` that they were written in."""
-        schemas = self.schemas()
-        fixed = ", ".join(f"{name} {data_type}" for name, data_type in FIXED_COLUMNS.items())
-        table = no_rows(self.spark, f"{fixed}, schema_version INT")
-        latest = {column.name: column.data_type for column in schemas.get(max(schemas, default=0), [])}
-        for version, columns in schemas.items():
-            schema = ", ".join([fixed, *[f"`{column.name}` {column.data_type}" for column in columns]])
-            rows = read_output(self.spark, f"{self.path}/rows/schema={version}", schema).select(
-                *FIXED_COLUMNS,
-                F.lit(version).alias("schema_version"),
-                *[F.col(column.name).cast(latest[column.name]) for column in columns],
-            )
+        numbers = versions(self.spark, self.path)
+        table = no_rows(self.spark, "message_id STRING, publish_time TIMESTAMP, payload STRING, schema_version INT")
+        latest = self._columns(max(numbers, default=0))
+        for version in numbers:
+            rows = self.spark.read.parquet(self._folder(version))
+            widened = [F.col(column.name).cast(column.data_type) for column in latest if column.name in rows.columns]
+            rows = rows.select(*FIXED_COLUMNS, F.lit(version).alias("schema_version"), *widened)
             table = table.unionByName(rows, allowMissingColumns=True)
         return table

@@ -113,7 +113,7 @@ def warehouse_evolving_table(spark: SparkSession, data_dir: str, output: str | N
     weeks = messages.select(F.trunc("publish_time", "week").alias("start")).distinct()
     for week in sorted(weeks.collect()):
         start, end = F.lit(week.start), F.date_add(F.lit(week.start), 7)
-        table.load(messages.where((F.col("publish_time") >= start) & (F.col("publish_time") < end)), f"week-{week.start}")
+        table.load(messages.where((F.col("publish_time") >= start) & (F.col("publish_time") < end)))
     return table.read()
 
 

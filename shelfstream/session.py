@@ -8,10 +8,13 @@ REQUIRED_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
-# Applied only where the session has made no choice of its own. Microsecond timestamps carry the
-# statistics that time filters skip row groups by; RocksDB keeps streaming state off the heap.
+# Applied only where the session has made no choice of its own.
 PREFERRED_SETTINGS = {
+    # A megabyte of compressed JSON takes far longer to parse than a file takes to open.
+    "spark.sql.files.openCostInBytes": "1m",
+    # These timestamps carry the statistics by which time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Streaming state stays off the heap, and a batch uploads only what it changed.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
