@@ -5,7 +5,9 @@ and counting are left to Spark.
 """
 
 import json
+import re
 import sys
+import uuid
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 from decimal import Decimal
@@ -35,6 +37,7 @@ TYPE_NAMES = {
     bool: "boolean",
     type(None): "null",
 }
+_MARKER = uuid.uuid4().hex
 
 
 def _refuse(constant: str):
@@ -50,11 +53,9 @@ def _load(text: str | None):
 
 
 def _dump(value) -> str:
-    if isinstance(value, dict):
-        return "{" + ",".join([f"{json.dumps(key)}:{_dump(item)}" for key, item in value.items()]) + "}"
-    if isinstance(value, list):
-        return "[" + ",".join([_dump(item) for item in value]) + "]"
-    return str(value) if isinstance(value, Decimal) else json.dumps(value)
+    """JSON text with exact numbers, which pass the encoder as marked strings."""
+    text = json.dumps(value, separators=(",", ":"), default=lambda number: f"{_MARKER}{number}")
+    return re.sub(f'"{_MARKER}([^"]*)"', r"\1", text)
 
 
 def _text(value) -> str | None:

@@ -49,7 +49,7 @@ def publish_requests(requests: DataFrame, topic: str, output: str, run_number: i
     The topic is written first and takes each message id once. So a receipt always has its message, and
     a failure before the receipts does not lead to a second message.
     """
-    waiting = unseen(requests, read_answers(requests.sparkSession, output), ["request_id"])
+    waiting = unseen(requests, read_answers(requests.sparkSession, output), ["request_id"], rising="request_id")
     run = {"run_number": F.lit(run_number)}
     with cached(judge_requests(waiting)) as judged:
         is_accepted = F.col("status_code") == OK

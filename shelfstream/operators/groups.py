@@ -51,11 +51,14 @@ def match_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str
     return rows.join(other_keys, reduce(and_, [F.col(key).eqNullSafe(F.col(f"other_{key}")) for key in keys]), how)
 
 
-def unseen(rows: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
+def unseen(rows: DataFrame, history: DataFrame, keys: Sequence[str], rising: str | None = None) -> DataFrame:
     """The rows whose keys the history lacks.
 
-    The history is first cut down to the keys in question. For a small batch Spark does that while
-    scanning, so the history is read, key columns only, but not shuffled.
+    The history is first cut down to the keys in question. For a small batch Spark does that while scanning,
+    so the history is read, key columns only, but not shuffled. `rising` names a column that follows from the
+    keys and tends to grow over time; the scan then also skips the files that are older than all the rows.
     """
+    if rising is not None:
+        history = history.where(F.col(rising) >= rows.select(F.min(rising)).scalar())
     seen = history.select(*keys).join(rows.select(*keys), list(keys), "left_semi")
     return rows.join(seen, list(keys), "left_anti")

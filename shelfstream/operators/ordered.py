@@ -79,15 +79,16 @@ def with_running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **c
     reader. Both broadcasts are bounded by the number of shuffle partitions.
     """
     sliced = materialize(rows.repartitionByRange(*keys, *order).withColumn("slice", F.spark_partition_id()))
-    sliced = sliced.withColumn("key", F.struct(*keys) if keys else F.col("slice") * 0)
-    inside = {name: running.over(running.value, ["slice", "key"], order) for name, running in columns.items()}
-    whole = {name: running.combine(F.col(name), F.col(f"inherited.{name}")) for name, running in columns.items()}
-    return (
-        sliced.withColumns(inside)
-        .join(F.broadcast(_handed_over(sliced, columns)), ["slice", "key"], "left")
-        .withColumns(whole)
-        .drop("slice", "key", "inherited")
-    )
+    slices = max(sliced.rdd.getNumPartitions(), 1)
+    sliced = sliced.withColumn("key", F.struct(*keys, F.lit(0)))
+    inside = {name: running.over(running.value, ["slice", *keys], order) for name, running in columns.items()}
+    result = sliced.repartitionById(slices, "slice").withColumns(inside)
+    inherited = dict.fromkeys(columns, F.lit(None))
+    if slices > 1:
+        result = result.join(F.broadcast(_handed_over(sliced, columns)), ["slice", "key"], "left")
+        inherited = {name: F.col(f"inherited.{name}") for name in columns}
+    whole = [running.combine(F.col(name), inherited[name]).alias(name) for name, running in columns.items()]
+    return result.select(*rows.columns, *whole)
 
 
 def exact_percentiles(histogram: DataFrame, keys: Sequence[str], **percents: int) -> DataFrame:

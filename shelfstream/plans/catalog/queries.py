@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shelfstream.functions.text import has_content, root_lower
 from shelfstream.operators.components import connected_components
 from shelfstream.operators.events import EVENT_ORDER, brand_events, current_brands, event_rows
+from shelfstream.operators.fields import fence
 from shelfstream.operators.groups import last_by, salted_join, with_salt
 from shelfstream.operators.ordered import greatest_before, least_after, total_after, total_before, with_running
 from shelfstream.operators.similarity import near_texts
@@ -139,7 +140,8 @@ def brand_market_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     states = (
         event_rows(_messages(spark, data_dir), "brand_id", "event_time", "supported_markets")
         .select("brand_id", *EVENT_ORDER, _countries().alias("countries"))
-        .dropna()
+        .transform(fence, "countries")
+        .dropna(subset=["brand_id", "countries"])
         .distinct()
     )
     before = F.coalesce("previous.countries", F.array())

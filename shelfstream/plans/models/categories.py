@@ -1,7 +1,5 @@
 """Brand categories from cross-fitted naive Bayes."""
 
-from functools import reduce
-
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -9,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfstream.functions.text import root_lower
+from shelfstream.plans.models.fitting import fit_all
 from shelfstream.sources.scratch import materialize
 
 EVIDENCE_FIELDS = [
@@ -20,6 +19,7 @@ EVIDENCE_FIELDS = [
     "supports_alterations",
 ]
 FOLDS = 5
+SMOOTHING = 0.1
 
 # A model has one weight per category and hashed term. Categories are free text, so only the commonest
 # ones are suggested; every brand still gets a prediction.
@@ -60,19 +60,17 @@ def _categories_outside(brands: DataFrame) -> dict[int, list[str]]:
     return dict(listed.collect())
 
 
-def _predict_fold(brands: DataFrame, fold: int, categories: list[str]) -> DataFrame:
-    held_out = brands.where(F.col("fold") == fold)
-    if not categories:
-        return held_out.select("brand_id", "brand_category", F.lit(None).cast("string"), F.lit(None).cast("double"))
+def _training_rows(brands: DataFrame, fold: int, categories: list[str]) -> DataFrame:
     label = F.array_position(F.lit(categories), F.col("brand_category")) - 1
-    training = brands.withColumn("label", label).where((F.col("fold") != fold) & (F.col("label") >= 0))
-    known_classes = {"ml_attr": {"type": "nominal", "num_vals": len(categories)}}
-    model = NaiveBayes(smoothing=0.1).fit(training.withMetadata("label", known_classes))
-    return model.transform(held_out).select(
+    return brands.withColumn("label", label).where((F.col("fold") != fold) & (F.col("label") >= 0))
+
+
+def _suggestions(scored: DataFrame, categories: list[str]) -> DataFrame:
+    return scored.select(
         "brand_id",
         "brand_category",
-        F.get(F.lit(categories), F.col("prediction").cast("int")),
-        F.array_max(vector_to_array(F.col("probability"))),
+        F.get(F.lit(categories), F.col("prediction").cast("int")).alias("predicted_category"),
+        F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
     )
 
 
@@ -84,7 +82,17 @@ def predict_categories(brands: DataFrame) -> DataFrame:
         F.pmod(F.xxhash64("brand_id"), F.lit(FOLDS)).cast("int").alias("fold"),
         _terms().alias("terms"),
     )
-    features = HashingTF(numFeatures=HASHED_TERMS, inputCol="terms", outputCol="features").transform(materialize(described))
-    categories = _categories_outside(features)
-    folds = [_predict_fold(features, fold, categories.get(fold, [])) for fold in range(FOLDS)]
-    return reduce(DataFrame.union, folds).toDF("brand_id", "brand_category", "predicted_category", "confidence")
+    hashing = HashingTF(numFeatures=HASHED_TERMS, inputCol="terms", outputCol="features")
+    features = hashing.transform(materialize(described))
+    folds = _categories_outside(features)
+    models = fit_all([(NaiveBayes(smoothing=SMOOTHING), _training_rows(features, *fold)) for fold in folds.items()])
+    # Without any labelled brand outside their fold, brands get no suggestion.
+    predictions = features.where(~F.col("fold").isin(*folds)).select(
+        "brand_id",
+        "brand_category",
+        F.lit(None).cast("string").alias("predicted_category"),
+        F.lit(None).cast("double").alias("confidence"),
+    )
+    for (fold, categories), model in zip(folds.items(), models):
+        predictions = predictions.union(_suggestions(model.transform(features.where(F.col("fold") == fold)), categories))
+    return predictions

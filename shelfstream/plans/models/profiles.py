@@ -7,10 +7,13 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfstream.plans.models.fitting import fit_all
 from shelfstream.sources.scratch import materialize
 
 # Centres are fitted to a weighted grid over the scaled values, so the iterations do not read the rows.
+# Cells widen with their distance from the mean, which keeps the grid small whatever the outliers.
 CELLS_PER_DEVIATION = 16
+GRID_PARTITIONS = 4
 SEEDS = (1, 2, 3)
 
 
@@ -28,15 +31,15 @@ def _standardized(rows: DataFrame, columns: Sequence[str]) -> list[Column]:
 
 def _centres(rows: DataFrame, point: Sequence[Column], count: int) -> list[list[float]]:
     """The best of several fits. The grid is put in a fixed order first, so that a rerun fits the same."""
-    cell = F.array(*[F.round(value * CELLS_PER_DEVIATION) / CELLS_PER_DEVIATION for value in point])
+    cell = F.array(*[F.sinh(F.round(F.asinh(value) * CELLS_PER_DEVIATION) / CELLS_PER_DEVIATION) for value in point])
     weighted = rows.groupBy(cell.alias("cell")).agg(F.count("*").alias("weight"))
-    grid = materialize(weighted.sortWithinPartitions("cell"))
+    grid = materialize(weighted.repartition(GRID_PARTITIONS, "cell").sortWithinPartitions("cell"))
     few = grid.take(count + 1)
     if len(few) <= count:
         return sorted(row.cell for row in few) or [[0.0] * len(point)]
     points = grid.select(array_to_vector(F.col("cell")).alias("features"), "weight")
-    models = [KMeans(k=count, seed=seed, weightCol="weight", tol=0.01).fit(points) for seed in SEEDS]
-    best = min(models, key=lambda model: model.summary.trainingCost)
+    models = fit_all([(KMeans(k=count, seed=seed, weightCol="weight", tol=0.01), points) for seed in SEEDS])
+    best = min(models, key=lambda model: round(model.summary.trainingCost, 6))
     return sorted(centre.tolist() for centre in best.clusterCenters())
 
 

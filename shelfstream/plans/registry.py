@@ -16,6 +16,7 @@ SUBJECTS = (
     "catalog",
     "monitoring",
     "models",
+    "steps",
 )
 
 

@@ -49,7 +49,7 @@ def _ingest(spark: SparkSession, data_dir: str, output: str | None, streaming: b
 
 def ingest_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the topic into the collection, and show what became of each message."""
-    return _ingest(spark, data_dir, output, streaming=True).outcomes()
+    return _ingest(spark, data_dir, output, streaming=True).outcomes().drop("publish_time")
 
 
 def ingest_batch_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -109,11 +109,12 @@ def export_documents(spark: SparkSession, data_dir: str, output: str | None = No
     documents = load_table(spark, data_dir, "stored_documents")
     transfer.export_store(documents, output_folder(spark, output))
     line = F.col("json_line")
+    each_key_once = F.to_json(F.try_parse_json(line))
     return (
         D.export_documents(documents)
         .where(F.col("id_added").isNotNull())
         .select(*D.DOCUMENT_KEY, "json_line", "id_added")
-        .withColumns({"root_key_count": count_root_keys(line), "value_count": count_values(line)})
+        .withColumns({"root_key_count": count_root_keys(line), "value_count": count_values(each_key_once)})
     )
 
 

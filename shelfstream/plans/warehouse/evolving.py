@@ -8,6 +8,7 @@ that is too rare or too odd for a column is not lost.
 import hashlib
 import re
 from dataclasses import dataclass
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -86,17 +87,22 @@ def _leaves(value: Json, keys: list[Column]) -> Column:
     return F.coalesce(F.flatten(F.transform(entries, lambda entry: _leaves(Json(entry.value), [*keys, entry.key]))), leaf)
 
 
-def _common_types(events: DataFrame) -> list[tuple[tuple[str, ...], str]]:
+@cache
+def _tree_leaves() -> Column:
+    return _leaves(tree(), [])
+
+
+def _common_types(events: DataFrame, event_count: int) -> list[tuple[tuple[str, ...], str]]:
     """The paths and types that deserve a column. Events of one shape are counted, and only one is walked."""
     shapes = events.groupBy(F.xxhash64(F.schema_of_variant("framed"))).agg(
         F.count("*").alias("events"), F.any_value("framed").alias("framed")
     )
     common = (
-        shapes.select("events", F.inline(_leaves(tree(), [])))
+        shapes.select("events", F.inline(_tree_leaves()))
         .where(F.col("type").isNotNull())
         .groupBy("keys", "type")
         .agg(F.sum("events").alias("events"))
-        .where(F.col("events") >= MIN_SHARE * events.count())
+        .where(F.col("events") >= MIN_SHARE * event_count)
         .orderBy(F.desc("events"), "keys", "type")
     )
     return [(tuple(keys), value_type) for keys, value_type, _ in common.take(MAX_COLUMNS * len(HOLDS))]
@@ -121,10 +127,11 @@ class EvolvingTable:
         loaded = read_output(self.spark, self.path, "message_id STRING")
         payloads = read_messages(unseen(distinct_messages(messages), loaded, ["message_id"])).select(FIXED_COLUMNS)
         with cached(object_trees(payloads, F.col("payload"))) as events:
-            if events.isEmpty():
+            event_count = events.count()
+            if event_count == 0:
                 return
             known = self._columns(version)
-            columns = widen(known, _common_types(events))
+            columns = widen(known, _common_types(events, event_count))
             rows = events.select(*FIXED_COLUMNS, *[column.read() for column in columns])
             if version and columns == known:
                 append_batch(rows, self._folder(version))

@@ -21,17 +21,37 @@ PREFERRED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Fixed once the application runs. Reading the event layout takes large expressions, so their compiled code is
+# kept and shared between streams, and no call site is recorded for each of their parts.
+STARTUP_SETTINGS = {
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.dataFrameQueryContext.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of the session runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the library's settings to a session. Every reader in `sources` calls this."""
-    for key, value in REQUIRED_SETTINGS.items():
-        spark.conf.set(key, value)
-    for key, value in PREFERRED_SETTINGS.items():
+    preferred = dict(PREFERRED_SETTINGS)
+    if is_local(spark):
+        # Each partition of a stateful stream has a store of its own, and one machine does not need 200.
+        preferred["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    for key, value in preferred.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
+    for key, value in REQUIRED_SETTINGS.items():
+        spark.conf.set(key, value)
     return spark
 
 
 def build_session(app_name: str = "shelfstream", settings: dict[str, str] | None = None) -> SparkSession:
-    """Get or create a configured session. The master and resources are left to `spark-submit`."""
-    return configure(SparkSession.builder.appName(app_name).config(map=settings or {}).getOrCreate())
+    """The running session, or a new one. The master and resources are left to `spark-submit`."""
+    builder = SparkSession.builder.appName(app_name).config(map={**STARTUP_SETTINGS, **(settings or {})})
+    return configure(SparkSession.getActiveSession() or builder.getOrCreate())

@@ -1,6 +1,7 @@
 """Insert-only collections of schemaless documents."""
 
 from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,13 +59,14 @@ class Collection:
     def outcomes(self) -> DataFrame:
         """What became of each message that was offered."""
         stored = self.documents().where(F.col("message_id").isNotNull())
-        outcomes = stored.select("message_id", F.lit("stored").alias("outcome"), "supplied_id", "doc_id", "body")
-        for refused in (
-            self.conflicts().select("message_id", F.lit("conflict").alias("outcome"), "supplied_id"),
-            self.rejected().select("message_id", F.lit("rejected").alias("outcome")),
-        ):
-            outcomes = outcomes.unionByName(refused, allowMissingColumns=True)
-        return outcomes
+        tables = {
+            "stored": stored.withColumnRenamed("inserted_at", "publish_time"),
+            "conflict": self.conflicts(),
+            "rejected": self.rejected(),
+        }
+        parts = [rows.withColumn("outcome", F.lit(outcome)) for outcome, rows in tables.items()]
+        outcomes = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+        return outcomes.select("message_id", "publish_time", "outcome", "supplied_id", "doc_id", "body")
 
     def start_from(self, store_copy: DataFrame) -> None:
         """Take over this collection's documents from a copy of a store. Only the first call has an effect."""
@@ -76,7 +78,7 @@ class Collection:
         Messages that one of the three tables already has are skipped. So after a failure between the
         writes, the same call finishes the work and comes to the same verdicts.
         """
-        pending = unseen(distinct_messages(messages), self.outcomes(), ["message_id"])
+        pending = unseen(distinct_messages(messages), self.outcomes(), ["message_id"], rising="publish_time")
         with cached(parse_documents(pending)) as parsed:
             offered = assign_document_ids(parsed.where("is_object"), self.namespace)
             fresh, conflicts = reject_duplicate_ids(offered, self.documents())

@@ -15,14 +15,14 @@ from shelfstream.sources.writers import append_batch
 DERIVED_MESSAGE = f"{MESSAGE}, source_message_id STRING"
 
 
-def append_new(rows: DataFrame, table: str, keys: Sequence[str]) -> None:
+def append_new(rows: DataFrame, table: str, keys: Sequence[str], rising: str | None = None) -> None:
     """Append the rows whose keys the table lacks, so that offering them again adds nothing."""
-    append_batch(unseen(rows, read_output(rows.sparkSession, table, rows.schema), keys), table)
+    append_batch(unseen(rows, read_output(rows.sparkSession, table, rows.schema), keys, rising), table)
 
 
 def publish_messages(messages: DataFrame, topic: str) -> None:
     """Append messages with their attributes to a topic, each message id once."""
-    append_new(messages.select(MESSAGE_COLUMNS), topic, ["message_id"])
+    append_new(messages.select(MESSAGE_COLUMNS), topic, ["message_id"], rising="message_id")
 
 
 def write_topic(payloads: DataFrame, topic: str, writer: str, batch_name: str) -> None:

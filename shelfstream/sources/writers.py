@@ -31,7 +31,7 @@ def append_batch(rows: DataFrame, table: str, name: str | None = None, folder_by
 
     A batch with a name is appended only once, however often it is offered.
     """
-    name = name or uuid.uuid4().hex
+    name = name or f"run-{uuid.uuid4().hex}"
     if folder_by is None:
         write_once(rows, f"{table}/batch={name}")
         return

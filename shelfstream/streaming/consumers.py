@@ -134,7 +134,7 @@ def dedupe_events_job(spark: SparkSession, topic: str, out_topic: str, output: s
         events = batch.rows.where("is_object").select(*MESSAGE_COLUMNS, "event_id", identity.alias("identity"))
         append_new(first_by(events, ["identity"], ARRIVAL_ORDER), out_topic, ["identity"])
         unreadable = distinct_messages(batch.rows.where(~F.col("is_object")).select(MESSAGE_COLUMNS))
-        append_new(unreadable, f"{output}/quarantine", ["message_id"])
+        append_new(unreadable, f"{output}/quarantine", ["message_id"], rising="publish_time")
 
     parsed = with_event_fields(read_subscription(spark, topic, pace.max_files), "event_id")
     incremental_load(parsed, forward, f"{output}/_checkpoint", pace)

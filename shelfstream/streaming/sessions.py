@@ -63,8 +63,10 @@ def session_upserts(new_events: DataFrame, sessions: DataFrame, activity: DataFr
 
     slots = F.sequence(_slot("session_start"), _slot("session_end"), F.lit(GAP_MICROS))
     covered = touched.select(*SESSION_KEY, "session_end").distinct().withColumn("slot", F.explode(slots))
+    # The distinct slots grow with the calendar only, so they can be broadcast to cut the history in its scan.
+    concurrent = activity.join(F.broadcast(covered.select("slot").distinct()), "slot", "left_semi")
     recounted = (
-        salted_join(activity, covered, ["initiated_by", "slot"], spread_by="brand_id")
+        salted_join(concurrent, covered, ["initiated_by", "slot"], spread_by="brand_id")
         .groupBy(*SESSION_KEY, "session_end")
         .agg(F.sum("events").alias("event_count"), F.count_distinct("brand_id").alias("brand_count"))
         .withColumn("is_deleted", F.lit(False))

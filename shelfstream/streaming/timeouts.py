@@ -16,7 +16,7 @@ from shelfstream.operators.messages import attribute, owed_messages
 from shelfstream.sources.keyed_tables import KeyedTable
 from shelfstream.sources.readers import read_input, read_output, read_stream, read_subscription
 from shelfstream.sources.schemas import DELIVERY, SUBSCRIPTION
-from shelfstream.sources.scratch import cached
+from shelfstream.sources.scratch import cached, materialize
 from shelfstream.sources.writers import append_batch
 from shelfstream.streaming.runner import DRAIN, Batch, Pace, incremental_load
 
@@ -67,7 +67,8 @@ def ack_timeouts_job(
     facts = owed.unionByName(attempts, allowMissingColumns=True)
 
     def judge(batch: Batch) -> None:
-        touched = batch.rows.select(DELIVERY_KEY).distinct()
+        # Against a finished table, Spark broadcasts few pairs, and splits the task of a much retried one.
+        touched = materialize(batch.rows.select(DELIVERY_KEY).distinct())
         earlier = read_output(spark, f"{output}/facts", facts.schema).join(touched, DELIVERY_KEY, "left_semi")
         with cached(batch.rows.unionByName(earlier).distinct()) as known:
             verdicts = judge_deadlines(known).withColumnRenamed("is_on_time", "is_deleted")
