@@ -9,7 +9,17 @@ from shelfstream.jobs.publish import publish_job
 from shelfstream.plans.registry import named_queries
 from shelfstream.session import build_session
 from shelfstream.sources.writers import write_version
-from shelfstream.streaming import brands, change_feed, consumers, ingest, metrics, publishing, replicas, sessions, timeouts
+from shelfstream.streaming import (
+    brands,
+    change_feed,
+    consumers,
+    ingest,
+    metrics,
+    publishing,
+    replicas,
+    sessions,
+    timeouts,
+)
 from shelfstream.streaming.runner import Pace
 
 JOBS = {

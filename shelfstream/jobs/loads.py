@@ -8,9 +8,9 @@ from shelfstream.functions.json_text import is_json_object
 from shelfstream.operators.events import event_rows
 from shelfstream.operators.fields import evaluate_once, with_fields
 from shelfstream.operators.groups import first_by
-from shelfstream.operators.messages import ARRIVAL_ORDER, attribute_map, distinct_messages
+from shelfstream.operators.messages import ARRIVAL_ORDER, attribute, attribute_map, with_message
 from shelfstream.sources.collections import Collection
-from shelfstream.sources.scratch import materialize
+from shelfstream.sources.scratch import cached, materialize, materialize_as_table
 
 
 def backfill_missing_events(messages: DataFrame, collection: Collection) -> DataFrame:
@@ -18,7 +18,8 @@ def backfill_missing_events(messages: DataFrame, collection: Collection) -> Data
     on_topic = event_rows(messages, "event_id", "brand_id").where(F.col("event_id").isNotNull())
     stored = with_fields(collection.documents(), "body", "event_id").select("event_id").distinct()
     missing = materialize(first_by(on_topic, ["event_id"], ARRIVAL_ORDER).join(stored, "event_id", "left_anti"))
-    collection.insert_documents(distinct_messages(messages).join(missing.select("message_id"), "message_id"))
+    with cached(with_message(missing.select("message_id"), messages)) as offered:
+        collection.insert_documents(offered)
     return missing.join(collection.outcomes().select("message_id", "outcome"), "message_id")
 
 
@@ -41,3 +42,13 @@ def lenient_messages(requests: DataFrame) -> DataFrame:
             attribute_map(dialects=dialects).alias("attributes"),
         )
     )
+
+
+def load_leniently(requests: DataFrame, collection: Collection) -> DataFrame:
+    """Insert the requests as documents, and return the collection's outcomes with each request's `dialects`."""
+    with cached(lenient_messages(requests)) as messages:
+        collection.insert_documents(messages)
+        dialects = F.split(attribute("dialects"), ",").alias("dialects")
+        rewritten = materialize_as_table(messages.select("message_id", dialects).dropna())
+    columns = {"request_id": F.col("message_id").try_cast("bigint"), "dialects": F.coalesce("dialects", F.array())}
+    return collection.outcomes().join(rewritten, "message_id", "left").withColumns(columns)

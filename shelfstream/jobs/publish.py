@@ -6,17 +6,20 @@ from pyspark.sql import functions as F
 from shelfstream.operators.groups import unseen
 from shelfstream.operators.requests import (
     DEFAULT_SOURCE,
-    OK,
     attach_attributes,
+    bind_events,
+    check_rules,
     classify_rejects,
-    judge_requests,
+    is_accepted,
     publish_receipts,
+    require_event_type,
+    screen_requests,
 )
 from shelfstream.sources.readers import read_input, read_output
 from shelfstream.sources.schemas import REQUEST
 from shelfstream.sources.scratch import cached
 from shelfstream.sources.topics import publish_messages
-from shelfstream.sources.writers import append_batch, numbered_run
+from shelfstream.sources.writers import append_batch, numbered_run, replace_table
 
 RECEIPT = (
     "request_id BIGINT, received_at TIMESTAMP, status_code INT, result STRING, message_id STRING, "
@@ -51,15 +54,25 @@ def publish_requests(requests: DataFrame, topic: str, output: str, run_number: i
     """
     waiting = unseen(requests, read_answers(requests.sparkSession, output), ["request_id"], rising="request_id")
     run = {"run_number": F.lit(run_number)}
-    with cached(judge_requests(waiting)) as judged:
-        is_accepted = F.col("status_code") == OK
-        messages = attach_attributes(judged.where(is_accepted), source)
+    with cached(screen_requests(waiting)) as screened:
+        messages = attach_attributes(screened.where(is_accepted()), source)
         publish_messages(messages, topic)
         append_batch(publish_receipts(messages).withColumns(run), f"{output}/receipts")
-        append_batch(classify_rejects(judged.where(~is_accepted)).withColumns(run), f"{output}/errors")
+        append_batch(classify_rejects(screened.where(~is_accepted())).withColumns(run), f"{output}/errors")
 
 
 def publish_job(spark: SparkSession, requests: str, topic: str, output: str, source: str = DEFAULT_SOURCE) -> None:
     """Publish a table of raw requests as normalised messages, with a receipt or an error for each."""
     with numbered_run(spark, output) as run_number:
         publish_requests(read_input(spark, requests, REQUEST), topic, output, run_number, source)
+
+
+def validate_requests(requests: DataFrame, output: str) -> DataFrame:
+    """Write the requests that break no rule to `output/valid`, from where they can be published.
+
+    The others become error records in `output/quarantine`, which is returned.
+    """
+    with cached(check_rules(require_event_type(bind_events(requests))).drop("event")) as checked:
+        is_valid = F.array_size("details").eqNullSafe(0)
+        replace_table(checked.where(is_valid).select(requests.columns), f"{output}/valid")
+        return replace_table(classify_rejects(checked.where(~is_valid)), f"{output}/quarantine")

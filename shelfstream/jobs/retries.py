@@ -9,7 +9,7 @@ from shelfstream.functions.json_text import is_json_object
 from shelfstream.functions.json_trees import wrapped_objects
 from shelfstream.operators.deliveries import DELIVERY_KEY, never_acknowledged
 from shelfstream.operators.fields import with_fields
-from shelfstream.operators.messages import add_attributes, check_syntax, distinct_messages, read_messages
+from shelfstream.operators.messages import add_attributes, check_syntax, distinct_messages, read_messages, with_message
 from shelfstream.sources.readers import read_output
 from shelfstream.sources.schemas import MESSAGE_COLUMNS
 from shelfstream.sources.scratch import cached
@@ -25,7 +25,7 @@ def failed_messages(deliveries: DataFrame, messages: DataFrame) -> DataFrame:
     Where the topic no longer has the message, the message's own columns are null.
     """
     failed = never_acknowledged(deliveries).withColumnRenamed("attempts", "attempt")
-    return failed.join(distinct_messages(messages), "message_id", "left")
+    return with_message(failed, messages, "left")
 
 
 def redeliver_failed(
@@ -62,7 +62,7 @@ def send_dead_letters(deliveries: DataFrame, subscriptions: DataFrame, messages:
         .where(F.col("attempts") >= limit)
     )
     dead = add_attributes(
-        check_syntax(exhausted.join(distinct_messages(messages), "message_id")),
+        check_syntax(with_message(exhausted, messages)),
         deadLetterSubscription=F.col("subscription_name"),
         deadLetterAttempts=F.col("attempts"),
         deadLetterReason=F.when(F.col("is_accepted"), "consumer_failed").otherwise("unreadable"),

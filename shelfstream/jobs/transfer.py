@@ -59,7 +59,7 @@ def import_store(export: str, live_store: DataFrame, output: str) -> DataFrame:
         )
         append_batch(with_collection_folder(restored), store, folder_by="collection")
         holders = existing.where(~F.col("restored_from").eqNullSafe(export))
-        judged = ids.join(holders.select(*DOCUMENT_KEY, F.lit("conflict").alias("outcome")), DOCUMENT_KEY, "left")
+        matched = ids.join(holders.select(*DOCUMENT_KEY, F.lit("conflict").alias("outcome")), DOCUMENT_KEY, "left")
         write_version(lines.where(F.col("doc_id").isNull()).drop("doc_id"), f"{output}/quarantine")
-        outcomes = judged.fillna({"outcome": "restored"}).drop("body")
+        outcomes = matched.fillna({"outcome": "restored"}).drop("body")
         return replace_table(outcomes, f"{output}/outcomes", ["outcome"])

@@ -15,6 +15,10 @@ SNAPSHOT_OP = "r"
 DEFAULT_PREFIX = "cdc"
 
 
+def is_insert() -> Column:
+    return F.col("op_type") == "insert"
+
+
 def is_delete() -> Column:
     return F.col("op_type").eqNullSafe("delete")
 
@@ -57,11 +61,11 @@ def timeline(documents: DataFrame, log: DataFrame) -> DataFrame:
 def store_differences(old: DataFrame, new: DataFrame) -> DataFrame:
     """The documents whose `before_body` and `after_body` are not equal as JSON; null stands for absent."""
     before, after = F.col("before_body"), F.col("after_body")
-    differs = F.when(before.isNull() | after.isNull(), ~before.eqNullSafe(after)).otherwise(~equal_as_json(before, after))
+    agrees = F.when(before.isNull(), after.isNull()).when(after.isNull(), False).otherwise(equal_as_json(before, after))
     return (
         old.withColumnRenamed("body", "before_body")
         .join(new.select(*DOCUMENT_KEY, F.col("body").alias("after_body")), DOCUMENT_KEY, "full")
-        .where(differs)
+        .where(~agrees)
     )
 
 

@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from shelfstream.functions.document_ids import ID_SHAPE, generated_id, supplied_id, with_root_id
 from shelfstream.functions.json_text import count_root_keys, json_fingerprint
 from shelfstream.functions.json_values import Json
-from shelfstream.functions.text import decode_utf8
 from shelfstream.operators.fields import parse_object, with_fields
 from shelfstream.operators.groups import first_by, salted_join, unseen
-from shelfstream.operators.messages import ARRIVAL_ORDER
+from shelfstream.operators.messages import ARRIVAL_ORDER, message_text
 from shelfstream.sources.scratch import materialize
 
 DOCUMENT_KEY = ["ns", "doc_id"]
@@ -23,7 +22,7 @@ def in_collection(documents: DataFrame, database: str, collection: str) -> DataF
 
 def parse_documents(messages: DataFrame) -> DataFrame:
     """Add `is_object`, which a message needs to become a document, and the `supplied_id` it asks for."""
-    text = decode_utf8(F.col("message_data"))
+    text = message_text()
     columns = {"is_object": F.col("parsed").isNotNull(), "supplied_id": supplied_id(Json(F.col("parsed._id")), text)}
     return parse_object(messages, text, ID_SHAPE).withColumns(columns).drop("parsed")
 

@@ -1,12 +1,11 @@
 """Brand events: the messages whose payload is a JSON object."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfstream.functions.text import decode_utf8
 from shelfstream.operators.fields import with_fields
 from shelfstream.operators.groups import last_by
-from shelfstream.operators.messages import ARRIVAL_ORDER
+from shelfstream.operators.messages import ARRIVAL_ORDER, message_text
 
 EVENT_ORDER = ["event_time", *ARRIVAL_ORDER]
 
@@ -14,7 +13,7 @@ EVENT_ORDER = ["event_time", *ARRIVAL_ORDER]
 def with_event_fields(messages: DataFrame, *names: str) -> DataFrame:
     """Add `is_object` and the named fields. `event_time` is the event's timestamp, or else its publish time."""
     fields = dict.fromkeys("event_timestamp" if name == "event_time" else name for name in names)
-    parsed = with_fields(messages, decode_utf8(F.col("message_data")), *fields)
+    parsed = with_fields(messages, message_text(), *fields)
     if "event_time" in names:
         return parsed.withColumn("event_time", F.coalesce("event_timestamp", "publish_time"))
     return parsed
@@ -39,3 +38,8 @@ def current_brands(messages: DataFrame, *names: str) -> DataFrame:
     """Each brand's last event in event order, which carries the brand's whole state."""
     rows = event_rows(messages, "brand_id", "event_time", *names).where(F.col("brand_id").isNotNull())
     return last_by(rows, ["brand_id"], EVENT_ORDER)
+
+
+def market_countries() -> Column:
+    """The distinct countries of the column `supported_markets`; null if that is null."""
+    return F.array_distinct(F.array_compact(F.col("supported_markets.country")))

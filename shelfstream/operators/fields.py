@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType, VariantType
 
+from shelfstream.functions.drift import layout_findings
 from shelfstream.functions.json_text import STRICT, frame, frame_type
 from shelfstream.functions.json_values import Json
 from shelfstream.functions.nested import convert_leaves, with_leaf_type
@@ -100,3 +101,9 @@ def tree(*keys: str) -> Json:
 def tree_field(name: str) -> Json:
     """A field of the event layout in the object that `object_trees` has parsed."""
     return tree(*FIELDS[name].path)
+
+
+@cache
+def tree_findings() -> Column:
+    """Where the object that `object_trees` has parsed departs from the event layout."""
+    return layout_findings(tree())

@@ -1,12 +1,22 @@
-"""Operators on the messages of a topic. They work on batches and streams alike."""
+"""Operators on the messages of a topic."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfstream.functions.json_text import is_deliverable
-from shelfstream.functions.text import decode_utf8, root_upper
+from shelfstream.functions.text import byte_count, decode_utf8, root_upper
+from shelfstream.sources.scratch import materialize_as_table
 
 ARRIVAL_ORDER = ["publish_time", "message_id"]
+CONTENT_COLUMNS = ["ordering_key", "message_data", "attributes"]
+
+
+def message_text() -> Column:
+    return decode_utf8(F.col("message_data"))
+
+
+def message_size() -> Column:
+    return byte_count(F.col("message_data"))
 
 
 def attribute(key: str) -> Column:
@@ -31,7 +41,7 @@ def add_attributes(messages: DataFrame, **values: Column) -> DataFrame:
 
 def read_messages(messages: DataFrame) -> DataFrame:
     """Add `payload`, the message's bytes as text."""
-    return messages.withColumn("payload", decode_utf8(F.col("message_data")))
+    return messages.withColumn("payload", message_text())
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
@@ -39,14 +49,30 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
     return messages.dropDuplicates(["message_id"])
 
 
+def keep_content_where(messages: DataFrame, condition: Column) -> DataFrame:
+    """Blank the bytes and attributes of the other rows, so that they weigh nothing in a shuffle or cache."""
+    return messages.withColumns({name: F.when(condition, F.col(name)) for name in CONTENT_COLUMNS})
+
+
+def with_message(rows: DataFrame, messages: DataFrame, how: str = "inner") -> DataFrame:
+    """Add to a batch of rows the columns of the message that each one names.
+
+    The rows are written out first so that Spark knows their size. If they are few, it then picks their
+    messages while scanning, and the rest of the topic is not shuffled.
+    """
+    rows = materialize_as_table(rows)
+    named = distinct_messages(messages).join(rows.select("message_id"), "message_id", "left_semi")
+    return rows.join(named, "message_id", how)
+
+
 def check_syntax(messages: DataFrame) -> DataFrame:
     """Add `is_accepted`: whether a subscriber can read the payload. No field is looked at."""
-    return messages.withColumn("is_accepted", is_deliverable(decode_utf8(F.col("message_data"))))
+    return messages.withColumn("is_accepted", is_deliverable(message_text()))
 
 
 def split_ack_nack(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The payloads to hand on, and the refused messages with all their columns."""
-    acked = read_messages(checked.where("is_accepted")).drop("ordering_key", "message_data", "attributes")
+    acked = read_messages(checked.where("is_accepted")).drop(*CONTENT_COLUMNS)
     return acked.drop("is_accepted"), checked.where(~F.col("is_accepted")).drop("is_accepted")
 
 

@@ -112,6 +112,10 @@ def require_event_type(events: DataFrame) -> DataFrame:
     return events.withColumn("status_code", status_code)
 
 
+def is_accepted() -> Column:
+    return F.col("status_code") == OK
+
+
 @cache
 def _wire_form() -> Column:
     def value_of(field: Field) -> Column:
@@ -125,11 +129,10 @@ def _wire_form() -> Column:
 
 def serialize_events(events: DataFrame) -> DataFrame:
     """Replace the payload of each accepted request by compact JSON in layout order, without nulls."""
-    accepted = F.col("status_code") == OK
-    return events.withColumn("payload", F.when(accepted, _wire_form()).otherwise(F.col("payload")))
+    return events.withColumn("payload", F.when(is_accepted(), _wire_form()).otherwise(F.col("payload")))
 
 
-def judge_requests(requests: DataFrame) -> DataFrame:
+def screen_requests(requests: DataFrame) -> DataFrame:
     """Add `status_code` and `event_type`, and normalise the payloads that are accepted."""
     events = serialize_events(fill_defaults(require_event_type(bind_events(requests))))
     return events.withColumn("event_type", bound("event_type")).drop("event")

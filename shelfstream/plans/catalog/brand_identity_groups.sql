@@ -1,5 +1,6 @@
 WITH RECURSIVE codes AS (
-    SELECT DISTINCT brand_id, if(regexp_matches(enterprise_brand_code, '[^ \t\r\n]'), enterprise_brand_code, NULL) AS code
+    SELECT DISTINCT brand_id,
+        if(regexp_matches(enterprise_brand_code, '[^ \t\r\n]'), enterprise_brand_code, NULL) AS code
     FROM topic_events WHERE brand_id IS NOT NULL
 ),
 reached(brand_id, other) AS (

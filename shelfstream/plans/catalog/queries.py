@@ -1,184 +1,52 @@
 """Queries over the brands that the topic describes."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
-
-from shelfstream.functions.text import has_content, root_lower
-from shelfstream.operators.components import connected_components
-from shelfstream.operators.events import EVENT_ORDER, brand_events, current_brands, event_rows
-from shelfstream.operators.fields import fence
-from shelfstream.operators.groups import last_by, salted_join, with_salt
-from shelfstream.operators.ordered import greatest_before, least_after, total_after, total_before, with_running
-from shelfstream.operators.similarity import near_texts
+from pyspark.sql import DataFrame, SparkSession
+
+from shelfstream.plans.catalog import duplicates, history, overview
 from shelfstream.sources.readers import load_table, read_output, table_path
-from shelfstream.sources.scratch import materialize, materialize_as_table, output_folder
+from shelfstream.sources.scratch import output_folder
 from shelfstream.sources.writers import replace_table
 from shelfstream.streaming import brands
 
-TOP_PLACES = 10
-MIN_NAME_LENGTH = 6
-
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "inbound_messages")
 
 
-def _is_active() -> Column:
-    return F.col("status") == "ACTIVE"
-
-
-def _countries() -> Column:
-    """The distinct countries of an event's markets; null if it has no list of markets."""
-    return F.array_distinct(F.array_compact(F.col("supported_markets.country")))
-
-
 def catalog_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the current brands by every combination of category, ownership and status."""
-    dimensions = ["brand_category", "ownership_type", "status"]
-    measures = {
-        "brand_count": F.count("*"),
-        "custom_fit_count": F.count_if("is_custom_fit_supported"),
-        "avg_rating": F.avg("quality_rating"),
-        "store_total": F.sum("store_count"),
-    }
-    return (
-        current_brands(_messages(spark, data_dir), *dimensions, "is_custom_fit_supported", "quality_rating", "store_count")
-        .cube(*dimensions)
-        .agg(F.grouping_id().cast("int").alias("totalled"), *[value.alias(name) for name, value in measures.items()])
-        .select("totalled", *dimensions, *measures)
-    )
+    return overview.summary(_messages(spark, data_dir))
 
 
 def market_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the active brands per country and channel, with country and overall totals.
-
-    Each brand lists the distinct cells that it counts in, so the totals need no distinct count.
-    """
-
-    def cell(level: str, country: Column | None = None, channel: Column | None = None) -> Column:
-        parts = {"level": level, "country": country, "channel": channel}
-        return F.struct(*[F.lit(part).cast("string").alias(name) for name, part in parts.items()])
-
-    def cells_of(market: Column) -> Column:
-        channels = F.transform(F.array_compact(market.channels), lambda channel: cell("channel", market.country, channel))
-        return F.concat(F.array(cell("all"), cell("country", market.country)), F.coalesce(channels, F.array()))
-
-    markets = F.filter("supported_markets", lambda market: market.country.isNotNull())
-    active = current_brands(_messages(spark, data_dir), "status", "is_exclusive", "supported_markets").where(_is_active())
-    counted = active.select(F.inline(F.array_distinct(F.flatten(F.transform(markets, cells_of)))), "brand_id", "is_exclusive")
-    always = spark.range(1).select(F.inline(F.array(cell("all"))))
-    return (
-        counted.unionByName(always, allowMissingColumns=True)
-        .groupBy("level", "country", "channel")
-        .agg(F.count("brand_id").alias("brand_count"), F.count_if("is_exclusive").alias("exclusive_count"))
-    )
+    """Count the active brands per country and channel, with country and overall totals."""
+    return overview.coverage(_messages(spark, data_dir))
 
 
 def top_brands_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pick the ten best-rated active brands of each country.
-
-    Spark applies the limit before the shuffle too, so a country's task sees ten brands per sending task.
-    """
-    ranking = Window.partitionBy("country").orderBy(F.desc("quality_rating"), "brand_id")
-    return (
-        current_brands(_messages(spark, data_dir), "status", "display_name", "quality_rating", "supported_markets")
-        .where(_is_active() & F.col("quality_rating").isNotNull())
-        .withColumn("country", F.explode(_countries()))
-        .select("country", F.row_number().over(ranking).alias("place"), "brand_id", "display_name", "quality_rating")
-        .where(F.col("place") <= TOP_PLACES)
-    )
+    """Pick the ten best-rated active brands of each country."""
+    return overview.best_rated(_messages(spark, data_dir), places=10)
 
 
 def localization_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the countries where a brand sells without complete marketing text for that country."""
-    suffix = F.concat(F.lit("_"), "country")
-    locales = F.map_values(F.map_filter("localization", lambda key, texts: key.endswith(suffix) & texts.isNotNull()))
-    is_covered = F.exists("locales", lambda texts: has_content(texts.marketingName) & has_content(texts.tagline))
-    gap = F.when(F.size("locales") > 0, "incomplete").otherwise("no_locale")
-    return (
-        current_brands(_messages(spark, data_dir), "status", "supported_markets", "localization")
-        .withColumn("country", F.explode(_countries()))
-        .withColumn("locales", F.coalesce(locales, F.array()))
-        .where(~is_covered)
-        .select("brand_id", "country", gap.alias("gap"), "status")
-    )
+    return overview.localization_gaps(_messages(spark, data_dir))
 
 
 def brand_status_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Build each brand's statuses as periods of validity, with late events in their right place.
-
-    A period's size is the number of events left at its start less the number left at the next one's.
-    """
-    placed = with_running(
-        brand_events(_messages(spark, data_dir), "status"),
-        ["brand_id"],
-        EVENT_ORDER,
-        previous=greatest_before(F.struct(*EVENT_ORDER, "status")),
-        later_events=total_after(F.lit(1)),
-    )
-    opens_period = F.col("previous").isNull() | ~F.col("previous.status").eqNullSafe(F.col("status"))
-    starts = placed.where(opens_period).select("brand_id", *EVENT_ORDER, "status", (F.col("later_events") + 1).alias("left"))
-    periods = with_running(
-        materialize(starts),
-        ["brand_id"],
-        EVENT_ORDER,
-        earlier_periods=total_before(F.lit(1)),
-        following=least_after(F.struct(*EVENT_ORDER, "left")),
-    ).select(
-        "brand_id",
-        (F.col("earlier_periods") + 1).cast("int").alias("period_number"),
-        "status",
-        F.col("event_time").alias("valid_from"),
-        F.col("following.event_time").alias("valid_to"),
-        (F.col("left") - F.zeroifnull("following.left")).alias("event_count"),
-    )
+    """Build each brand's statuses as periods of validity, with late events in their right place."""
+    periods = history.status_periods(_messages(spark, data_dir))
     return replace_table(periods, f"{output_folder(spark, output)}/status_history")
 
 
 def brand_market_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive when brands entered and left countries, from events that only carry the whole state."""
-    states = (
-        event_rows(_messages(spark, data_dir), "brand_id", "event_time", "supported_markets")
-        .select("brand_id", *EVENT_ORDER, _countries().alias("countries"))
-        .transform(fence, "countries")
-        .dropna(subset=["brand_id", "countries"])
-        .distinct()
-    )
-    before = F.coalesce("previous.countries", F.array())
-    movements = F.create_map(
-        F.lit("entered"), F.array_except("countries", before), F.lit("left"), F.array_except(before, "countries")
-    )
-    return (
-        with_running(states, ["brand_id"], EVENT_ORDER, previous=greatest_before(F.struct(*EVENT_ORDER, "countries")))
-        .select("message_id", "brand_id", "event_time", F.explode(movements).alias("movement", "moved"))
-        .select("message_id", F.explode("moved").alias("country"), "brand_id", "movement", "event_time")
-    )
+    return history.market_movements(_messages(spark, data_dir))
 
 
 def daily_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the brands by status at the end of every day, carrying each brand's last state forward.
-
-    Events are first reduced to one per brand and day, and brands to counts per status and span of days.
-    Only those counts are spread over the days.
-    """
-    messages = _messages(spark, data_dir)
-    first_day, last_day = map(F.lit, messages.select(F.to_date(F.min("publish_time")), F.to_date(F.max("publish_time"))).first())
-    dated = (
-        event_rows(messages, "brand_id", "event_time", "status")
-        .where(F.col("brand_id").isNotNull())
-        .withColumn("since", F.greatest(F.to_date("event_time"), first_day))
-    )
-    next_change = F.lead("since").over(Window.partitionBy("brand_id").orderBy("since"))
-    return (
-        last_by(dated, ["brand_id", "since"], EVENT_ORDER)
-        .withColumn("until", F.least(F.date_sub(next_change, 1), last_day))
-        .where(F.col("since") <= F.col("until"))
-        .groupBy("status", "since", "until")
-        .count()
-        .withColumn("status_day", F.explode(F.sequence("since", "until")))
-        .groupBy("status_day", "status")
-        .agg(F.sum("count").alias("brand_count"))
-    )
+    """Count the brands by status at the end of every day, carrying each brand's last state forward."""
+    return history.daily_statuses(_messages(spark, data_dir))
 
 
 def stream_current_brands(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -199,49 +67,9 @@ def stream_status_alerts(spark: SparkSession, data_dir: str, output: str | None
 
 def brand_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find brand ids that are one business, because enterprise codes passed between them."""
-    code = F.when(has_content(F.col("enterprise_brand_code")), F.col("enterprise_brand_code"))
-    brand_node = F.concat(F.lit("b"), "brand_id")
-    edges = (
-        event_rows(_messages(spark, data_dir), "brand_id", "enterprise_brand_code")
-        .where(F.col("brand_id").isNotNull())
-        .select(brand_node.alias("a"), F.coalesce(F.concat(F.lit("c"), code), brand_node).alias("b"))
-    )
-    brand_id = F.when(F.col("node").startswith("b"), F.substr("node", F.lit(2)))
-    nodes = materialize(connected_components(edges).select("component", brand_id.alias("brand_id")))
-    groups = nodes.groupBy("component").agg(
-        F.min("brand_id").alias("group_id"),
-        F.count("brand_id").alias("group_size"),
-        F.count_if(F.col("brand_id").isNull()).alias("code_count"),
-    )
-    return salted_join(nodes.dropna(), groups, ["component"], spread_by="brand_id").drop("component")
+    return duplicates.identity_groups(_messages(spark, data_dir))
 
 
 def similar_brand_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggest brands that were registered twice, under the same name or one at most two edits away.
-
-    The search runs over distinct names and misses no pair. Matches are then spelled out as brands, salt by
-    salt, so the brands of a popular name spread over many tasks.
-    """
-    named = (
-        current_brands(_messages(spark, data_dir), "display_name")
-        .select("brand_id", F.trim(root_lower(F.col("display_name"))).alias("text"))
-        .where(F.length("text") >= MIN_NAME_LENGTH)
-    )
-    one = materialize_as_table(with_salt(named, "brand_id"))
-    other = one.toDF("other_id", "other", "other_salt")
-    names = one.groupBy("text").count()
-    shared = names.where(F.col("count") > 1).select("text", F.col("text").alias("other"), F.lit(0).alias("distance"))
-    return (
-        near_texts(names.select("text"))
-        .unionByName(shared)
-        .join(one.select("text", "salt").distinct(), "text")
-        .join(other.select("other", "other_salt").distinct(), "other")
-        .join(one, ["text", "salt"])
-        .join(other, ["other", "other_salt"])
-        .where((F.col("distance") > 0) | (F.col("brand_id") < F.col("other_id")))
-        .select(
-            F.least("brand_id", "other_id").alias("brand_id_a"),
-            F.greatest("brand_id", "other_id").alias("brand_id_b"),
-            "distance",
-        )
-    )
+    """Suggest brands that were registered twice, under the same name or one at most two edits away."""
+    return duplicates.similar_names(_messages(spark, data_dir))

@@ -14,7 +14,8 @@ paired AS (
         old.content AS old_content, new.content AS new_content,
         coalesce(old.json_type = 'object' AND new.json_type = 'object', false) AS descends
     FROM (FROM updates JOIN spelled ON object_id = old_id) AS old
-        FULL JOIN (FROM updates JOIN spelled ON object_id = new_id) AS new USING (change_seq, ns, doc_id, pointer, steps)
+        FULL JOIN (FROM updates JOIN spelled ON object_id = new_id) AS new
+            USING (change_seq, ns, doc_id, pointer, steps)
 )
 SELECT change_seq, pointer AS json_path, ns, doc_id,
     CASE WHEN old_content IS NULL THEN 'added' WHEN new_content IS NULL THEN 'removed' ELSE 'changed' END AS delta,
@@ -22,5 +23,6 @@ SELECT change_seq, pointer AS json_path, ns, doc_id,
 FROM paired
 WHERE NOT descends AND old_content IS DISTINCT FROM new_content AND NOT EXISTS (
     FROM paired AS above
-    WHERE above.change_seq = paired.change_seq AND NOT above.descends AND starts_with(paired.pointer, above.pointer || '/')
+    WHERE above.change_seq = paired.change_seq AND NOT above.descends
+        AND starts_with(paired.pointer, above.pointer || '/')
 )

@@ -5,46 +5,24 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfstream.functions.instants import millis_between
-from shelfstream.functions.json_trees import field_deltas
 from shelfstream.jobs.publish import read_receipts
-from shelfstream.operators import changes as C
+from shelfstream.operators.changes import DEFAULT_PREFIX, cdc_route, cdc_updates_deletes
 from shelfstream.operators.documents import DOCUMENT_KEY
 from shelfstream.operators.fields import field_text, parse_fields, parsed_field, with_fields
-from shelfstream.operators.ordered import (
-    exact_percentiles,
-    greatest_before,
-    least_after,
-    total_before,
-    with_running,
-)
-from shelfstream.plans.store.queries import COLLECTION, DATABASE, LATER_COPY_TIME
+from shelfstream.plans.change_feed import audits, history
+from shelfstream.plans.defaults import COLLECTION, DATABASE, LATER_COPY_TIME
 from shelfstream.sources.collections import replace_collections
-from shelfstream.sources.readers import load_table, table_path
-from shelfstream.sources.scratch import materialize, materialize_as_table, output_folder
+from shelfstream.sources.readers import load_table, load_tables, table_path
+from shelfstream.sources.scratch import materialize_as_table, output_folder
 from shelfstream.sources.writers import append_batch, replace_table
 from shelfstream.streaming import change_feed, replicas
 
+STORE_AND_LOG = ("stored_documents", "change_log")
 RESTORE_POINT = datetime(2025, 3, 17, tzinfo=UTC)
-POLL_INTERVAL_MS = 1_000
 
 
-def _timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.timeline(load_table(spark, data_dir, "stored_documents"), load_table(spark, data_dir, "change_log"))
-
-
-def _store_and_log(data_dir: str) -> tuple[str, str]:
-    return table_path(data_dir, "stored_documents"), table_path(data_dir, "change_log")
-
-
-def _with_body(rows: DataFrame, writes: DataFrame, seq_column: str, name: str) -> DataFrame:
-    """Add the body that a document had after one of its writes; a null number means the stored row.
-
-    Ordering the writes needs only their numbers, so the bodies are joined last.
-    """
-    version = [*DOCUMENT_KEY, "version"]
-    bodies = writes.select(*DOCUMENT_KEY, F.array("change_seq").alias("version"), F.col("full_document").alias(name))
-    return rows.withColumn("version", F.array(seq_column)).join(bodies.dropDuplicates(version), version).drop("version")
+def _store_and_log(data_dir: str) -> list[str]:
+    return [table_path(data_dir, name) for name in STORE_AND_LOG]
 
 
 def cdc_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -79,11 +57,11 @@ def cdc_diff_versions(
     spark: SparkSession, data_dir: str, output: str | None = None, taken_at: datetime = LATER_COPY_TIME
 ) -> DataFrame:
     """Derive change events from two copies of the store, for writes that no log recorded."""
-    old, new = load_table(spark, data_dir, "stored_documents"), load_table(spark, data_dir, "later_documents")
-    events = materialize_as_table(C.cdc_updates_deletes(old, new, F.lit(taken_at)))
+    old, new = load_tables(spark, data_dir, "stored_documents", "later_documents")
+    events = materialize_as_table(cdc_updates_deletes(old, new, F.lit(taken_at)))
     topics = f"{output_folder(spark, output)}/changes"
-    append_batch(C.cdc_route(events), topics, f"copy-{taken_at:%Y%m%dT%H%M%S}", folder_by="topic")
-    topic = F.concat(F.lit(f"{C.DEFAULT_PREFIX}."), "ns")
+    append_batch(cdc_route(events), topics, f"copy-{taken_at:%Y%m%dT%H%M%S}", folder_by="topic")
+    topic = F.concat(F.lit(f"{DEFAULT_PREFIX}."), "ns")
     return events.select(*DOCUMENT_KEY, "op", topic.alias("topic"), F.col("body").alias("after_body"))
 
 
@@ -105,114 +83,37 @@ def collection_as_of(
     spark: SparkSession, data_dir: str, output: str | None = None, moment: datetime = RESTORE_POINT
 ) -> DataFrame:
     """Restore the store as it stood at a moment, from the first copy and the log."""
-    is_later = F.col("change_seq").isNotNull() & (F.col("changed_at") >= F.lit(moment))
-    write = F.struct("change_seq", F.col("changed_at").alias("written_at"), C.body_after().alias("body"))
-    restored = (
-        _timeline(spark, data_dir)
-        .groupBy(DOCUMENT_KEY)
-        .agg(F.max(F.when(~is_later & C.is_effective(), write)).alias("last"), F.max(is_later).alias("changed_later"))
-        .where(F.col("last.body").isNotNull())
-        .select(*DOCUMENT_KEY, "last.written_at", "changed_later", "last.body")
-    )
+    restored = history.store_as_of(*load_tables(spark, data_dir, *STORE_AND_LOG), moment)
     return replace_collections(restored, f"{output_folder(spark, output)}/documents")
 
 
 def document_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build a table of every version of every document, with the period in which it held."""
-    writes = _timeline(spark, data_dir).where(C.is_effective())
-    numbered = with_running(
-        writes.drop("full_document").distinct(),
-        DOCUMENT_KEY,
-        ["change_seq"],
-        earlier_versions=total_before((~C.is_delete()).cast("int")),
-        following=least_after(F.struct("change_seq", "changed_at", "op_type")),
-    )
-    history = _with_body(numbered.where(~C.is_delete()), writes, "change_seq", "body").select(
-        *DOCUMENT_KEY,
-        (F.col("earlier_versions") + 1).cast("int").alias("version_number"),
-        F.col("changed_at").alias("valid_from"),
-        F.col("following.changed_at").alias("valid_to"),
-        F.col("following.op_type").alias("closed_by"),
-        "body",
-    )
-    return replace_table(history, f"{output_folder(spark, output)}/history")
+    versions = history.versions(*load_tables(spark, data_dir, *STORE_AND_LOG))
+    return replace_table(versions, f"{output_folder(spark, output)}/history")
 
 
 def cdc_compact_log(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Compact the log to the last word on each document, keeping tombstones."""
-    changes = C.change_rows(load_table(spark, data_dir, "change_log"))
-    last_word = F.struct("change_seq", "op_type", "changed_at", C.body_after().alias("full_document"))
-    kept = changes.where(C.is_effective()).groupBy(DOCUMENT_KEY).agg(F.max(last_word).alias("last"))
-    dropped = changes.groupBy(DOCUMENT_KEY).agg((F.count_distinct("change_seq") - 1).alias("dropped_changes"))
-    compacted = kept.join(dropped, DOCUMENT_KEY).select(*DOCUMENT_KEY, "last.*", "dropped_changes")
+    compacted = history.compact_log(load_table(spark, data_dir, "change_log"))
     return replace_collections(compacted, f"{output_folder(spark, output)}/log")
 
 
 def cdc_field_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say which fields each update added, removed or changed, although the log has no before image."""
-    writes = _timeline(spark, data_dir).where(C.is_effective())
-    updates = with_running(
-        writes.select(*DOCUMENT_KEY, "change_seq", "op_type").distinct(),
-        DOCUMENT_KEY,
-        ["change_seq"],
-        previous=greatest_before(F.struct("change_seq", C.is_delete().alias("is_delete"))),
-    ).where(C.is_update() & ~F.col("previous.is_delete"))
-    pairs = _with_body(_with_body(updates, writes, "previous.change_seq", "old"), writes, "change_seq", "new")
-    return (
-        pairs.where(F.col("old") != F.col("new"))
-        .select("change_seq", *DOCUMENT_KEY, F.inline(field_deltas("old", "new")))
-        .select("change_seq", "json_path", *DOCUMENT_KEY, "delta", "old_text", "new_text")
-    )
+    return history.update_deltas(*load_tables(spark, data_dir, *STORE_AND_LOG))
 
 
 def cdc_replica_audit(spark: SparkSession, data_dir: str, taken_at: datetime = LATER_COPY_TIME) -> DataFrame:
     """Replay the log onto the first copy, and list where the result differs from the later copy."""
-    log = load_table(spark, data_dir, "change_log").where(F.col("changed_at") < F.lit(taken_at))
-    replica = C.last_writes(C.timeline(load_table(spark, data_dir, "stored_documents"), log))
-    finding = (
-        F.when(F.col("before_body").isNull(), "missing_in_replica")
-        .when(F.col("after_body").isNull(), "only_in_replica")
-        .otherwise("different")
-    )
-    differences = C.store_differences(replica, load_table(spark, data_dir, "later_documents"))
-    return differences.select(*DOCUMENT_KEY, finding.alias("finding"), "last_change_seq")
+    return audits.replay_differences(*load_tables(spark, data_dir, *STORE_AND_LOG, "later_documents"), taken_at)
 
 
 def cdc_sequence_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find changes that cannot follow what came before them, the trace of lost or incomplete events."""
-    writes = _timeline(spark, data_dir).select(*DOCUMENT_KEY, "change_seq", "op_type", C.is_effective().alias("is_whole"))
-    previous = greatest_before(F.struct("change_seq", C.is_delete().alias("is_delete")))
-    exists = F.col("previous.is_delete").eqNullSafe(False)
-    fault = (
-        F.when((F.col("op_type") == "insert") & exists, "insert_of_existing")
-        .when(C.is_update() & ~exists, "update_of_missing")
-        .when(C.is_delete() & ~exists, "delete_of_missing")
-        .when(~F.col("is_whole"), "no_document")
-    )
-    return (
-        with_running(writes.distinct(), DOCUMENT_KEY, ["change_seq"], previous=previous)
-        .select("change_seq", *DOCUMENT_KEY, fault.alias("fault"), F.col("previous.change_seq").alias("previous_change_seq"))
-        .where(F.col("fault").isNotNull())
-    )
+    return audits.sequence_faults(*load_tables(spark, data_dir, *STORE_AND_LOG))
 
 
 def cdc_capture_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report daily change volume per collection, and how far capture trails the writes."""
-    group = ["ns", "change_day"]
-    changes = C.change_rows(load_table(spark, data_dir, "change_log")).select(
-        "change_seq",
-        "ns",
-        "op_type",
-        F.to_date("changed_at").alias("change_day"),
-        millis_between("changed_at", "captured_at").alias("value"),
-    )
-    kinds = {"inserts": F.col("op_type") == "insert", "updates": C.is_update(), "deletes": C.is_delete()}
-    kinds["slow_changes"] = F.col("value") > POLL_INTERVAL_MS
-    histogram = materialize(
-        changes.distinct()
-        .groupBy(*group, "value")
-        .agg(F.count("*").alias("frequency"), *[F.count_if(is_kind).alias(name) for name, is_kind in kinds.items()])
-    )
-    totals = histogram.groupBy(group).agg(*[F.sum(name).alias(name) for name in kinds], F.max("value").alias("max_lag_ms"))
-    percentiles = exact_percentiles(histogram, group, p95_lag_ms=95)
-    return totals.join(percentiles, group, "left").select(*group, *kinds, "p95_lag_ms", "max_lag_ms")
+    return audits.capture_lag(load_table(spark, data_dir, "change_log"))

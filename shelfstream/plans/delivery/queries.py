@@ -1,36 +1,28 @@
 """Queries over deliveries, subscriptions and the live feed."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfstream.functions.instants import millis_between
-from shelfstream.functions.text import byte_count
 from shelfstream.jobs import retries
-from shelfstream.operators.deliveries import DELIVERY_KEY, ack_time, attempts_per_message, is_ack
-from shelfstream.operators.messages import ARRIVAL_ORDER, attribute, check_syntax, owed_messages, read_messages
-from shelfstream.operators.ordered import greatest_before, least_after, total_before, with_running
-from shelfstream.sources.readers import load_table, table_path
+from shelfstream.operators.deliveries import DELIVERY_KEY
+from shelfstream.operators.messages import attribute, read_messages
+from shelfstream.plans.delivery import live_feed, reports
+from shelfstream.sources.readers import load_table, load_tables, table_path
 from shelfstream.sources.scratch import output_folder
 from shelfstream.streaming import timeouts
 
 
 def redeliver_failed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Process again what a subscription never acknowledged, and tell recovered from still failing."""
-    failed = retries.failed_messages(
-        load_table(spark, data_dir, "deliveries"), load_table(spark, data_dir, "inbound_messages")
-    )
+    failed = retries.failed_messages(*load_tables(spark, data_dir, "deliveries", "inbound_messages"))
     retried = retries.redeliver_failed(failed, output_folder(spark, output))
     return retried.select(*DELIVERY_KEY, "attempt", "result", "last_delivered_at")
 
 
 def dead_letter_topic(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Move messages that have used up their attempts to a dead-letter topic, and show that topic."""
-    letters = retries.send_dead_letters(
-        load_table(spark, data_dir, "deliveries"),
-        load_table(spark, data_dir, "subscriptions"),
-        load_table(spark, data_dir, "inbound_messages"),
-        f"{output_folder(spark, output)}/dead_letters",
-    )
+    tables = load_tables(spark, data_dir, "deliveries", "subscriptions", "inbound_messages")
+    letters = retries.send_dead_letters(*tables, f"{output_folder(spark, output)}/dead_letters")
     return read_messages(letters).select(
         attribute("deadLetterSubscription").alias("subscription_name"),
         F.col("source_message_id").alias("message_id"),
@@ -43,58 +35,17 @@ def dead_letter_topic(spark: SparkSession, data_dir: str, output: str | None = N
 
 def subscription_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much each subscription still has to process, and how old its oldest message is."""
-    subscriptions = load_table(spark, data_dir, "subscriptions")
-    messages = load_table(spark, data_dir, "inbound_messages").select(
-        *ARRIVAL_ORDER, attribute("eventType").alias("event_type"), byte_count(F.col("message_data")).alias("size")
-    )
-    delivered = load_table(spark, data_dir, "deliveries").groupBy(DELIVERY_KEY).agg(F.max(is_ack()).alias("acked"))
-    is_waiting = ~F.col("acked").eqNullSafe(True)
-    totals = (
-        owed_messages(messages.distinct(), subscriptions)
-        .join(delivered, DELIVERY_KEY, "left")
-        .groupBy("subscription_name")
-        .agg(
-            F.count("*").alias("owed"),
-            F.count_if(is_waiting).alias("backlog"),
-            F.count_if(F.col("acked").isNull()).alias("never_delivered"),
-            F.sum(F.when(is_waiting, F.col("size"))).alias("backlog_bytes"),
-            F.min(F.when(is_waiting, F.col("publish_time"))).alias("oldest_publish_time"),
-        )
-    )
-    return subscriptions.select("subscription_name").join(totals, "subscription_name", "left").fillna(0)
+    return reports.backlog(*load_tables(spark, data_dir, "subscriptions", "inbound_messages", "deliveries"))
 
 
 def delivery_attempt_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many attempts messages take per subscription, as the basis for a retry limit."""
-    histogram = (
-        attempts_per_message(load_table(spark, data_dir, "deliveries"))
-        .groupBy("subscription_name", "attempts")
-        .agg(
-            F.count("*").alias("message_count"),
-            F.count_if(F.col("acks") >= 1).alias("acknowledged"),
-            F.count_if(F.col("acks") >= 2).alias("acknowledged_again"),
-        )
-    )
-    subscription, messages = Window.partitionBy("subscription_name"), F.sum("message_count")
-    share = messages.over(subscription.orderBy("attempts")) / messages.over(subscription)
-    return histogram.withColumn("cumulative_share", share)
+    return reports.attempt_histogram(load_table(spark, data_dir, "deliveries"))
 
 
 def approx_ack_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate percentiles of the time from publish to acknowledgement for each subscription."""
-    published = load_table(spark, data_dir, "inbound_messages").groupBy("message_id").agg(
-        F.min("publish_time").alias("publish_time")
-    )
-    acked = load_table(spark, data_dir, "deliveries").where(is_ack()).groupBy(DELIVERY_KEY).agg(
-        F.min(ack_time()).alias("acked_at")
-    )
-    shares = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
-    percentiles = F.percentile_approx(millis_between("publish_time", "acked_at"), list(shares.values()))
-    return (
-        acked.join(published, "message_id")
-        .groupBy("subscription_name")
-        .agg(F.count("*").alias("message_count"), *[percentiles[n].alias(name) for n, name in enumerate(shares)])
-    )
+    return reports.ack_latency(*load_tables(spark, data_dir, "inbound_messages", "deliveries"))
 
 
 def stream_ack_timeouts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -106,39 +57,5 @@ def stream_ack_timeouts(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def live_feed_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Work out what each client of the live feed receives while it is attached.
-
-    Sessions are never paired with messages. Their starts and ends are placed in the feed's order, and a
-    session's totals are the difference between the running totals at its two ends.
-    """
-    feed = (
-        check_syntax(load_table(spark, data_dir, "inbound_messages"))
-        .where("is_accepted")
-        .select(F.unix_micros("publish_time").alias("at"), "message_id", byte_count(F.col("message_data")).alias("size"))
-        .distinct()
-    )
-    start = F.unix_micros("connected_at")
-    end = F.greatest(start, F.coalesce(F.unix_micros("disconnected_at"), F.lit(2**63 - 1)))
-    ends = load_table(spark, data_dir, "feed_sessions").select("session_id", F.explode(F.array(start, end)).alias("at"))
-    message = F.when(F.col("message_id").isNotNull(), F.struct("at", "message_id"))
-    # The ends have no message id, and so sort before the messages of the same moment.
-    placed = with_running(
-        feed.unionByName(ends, allowMissingColumns=True),
-        [],
-        ["at", "message_id", "session_id"],
-        messages=total_before(F.col("message_id").isNotNull().cast("bigint")),
-        bytes=total_before("size"),
-        previous=greatest_before(message),
-        following=least_after(message),
-    )
-    message_count = F.max("messages") - F.min("messages")
-    return (
-        placed.where(F.col("session_id").isNotNull())
-        .groupBy("session_id")
-        .agg(
-            message_count.alias("message_count"),
-            (F.max("bytes") - F.min("bytes")).alias("byte_count"),
-            F.when(message_count > 0, F.min("following")["message_id"]).alias("first_message_id"),
-            F.when(message_count > 0, F.max("previous")["message_id"]).alias("last_message_id"),
-        )
-    )
+    """Work out what each client of the live feed receives while it is attached."""
+    return live_feed.session_totals(*load_tables(spark, data_dir, "feed_sessions", "inbound_messages"))

@@ -5,10 +5,9 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfstream.functions.text import byte_count
 from shelfstream.jobs import archive, retries
 from shelfstream.operators.fields import with_fields
-from shelfstream.operators.messages import attribute, read_messages
+from shelfstream.operators.messages import attribute, message_size, read_messages
 from shelfstream.sources.readers import load_table, no_rows, read_output, table_path
 from shelfstream.sources.schemas import MESSAGE
 from shelfstream.sources.scratch import output_folder
@@ -26,7 +25,7 @@ def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
         "publish_time",
         "payload",
         F.coalesce(F.is_valid_utf8(F.col("message_data").cast("string")), F.lit(True)).alias("is_valid_utf8"),
-        byte_count(F.col("message_data")).alias("byte_count"),
+        message_size().alias("byte_count"),
         attribute("eventType").alias("event_type"),
         attribute("source").alias("source"),
         F.greatest(F.size("attributes"), F.lit(0)).alias("attribute_count"),
@@ -54,7 +53,7 @@ def read_subscriptions(spark: SparkSession, data_dir: str, output: str | None =
     for name, table in tables.items():
         copies = copies.union(read_output(spark, table, MESSAGE).withColumn("subscription_name", F.lit(name)))
     return copies.select(
-        "subscription_name", "message_id", "publish_time", byte_count(F.col("message_data")).alias("byte_count")
+        "subscription_name", "message_id", "publish_time", message_size().alias("byte_count")
     )
 
 
@@ -89,7 +88,7 @@ def stream_route_by_type(spark: SparkSession, data_dir: str, output: str | None
     return (
         read_output(spark, routes, MESSAGE)
         .groupBy(consumers.route_of_message().alias("route"), F.to_date("publish_time").alias("publish_day"))
-        .agg(F.count("*").alias("row_count"), F.sum(byte_count(F.col("message_data"))).alias("byte_count"))
+        .agg(F.count("*").alias("row_count"), F.sum(message_size()).alias("byte_count"))
     )
 
 
@@ -121,7 +120,7 @@ def compact_topic_archive(spark: SparkSession, data_dir: str, output: str | None
     messages = load_table(spark, data_dir, "inbound_messages")
     written = archive.compact_topic(messages, f"{output_folder(spark, output)}/topic")
     kept = written.groupBy("tier", "publish_day").agg(
-        F.count("*").alias("message_count"), F.sum(byte_count(F.col("message_data"))).alias("byte_count")
+        F.count("*").alias("message_count"), F.sum(message_size()).alias("byte_count")
     )
     offered = archive.with_tier(messages).groupBy("tier", "publish_day").count()
     return kept.join(offered, ["tier", "publish_day"]).select(

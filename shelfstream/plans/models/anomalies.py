@@ -9,16 +9,14 @@ events it sends.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfstream.functions.drift import layout_findings
-from shelfstream.functions.text import byte_count, decode_utf8
 from shelfstream.layout import DOUBLE, FIELDS, INT
-from shelfstream.operators.fields import object_trees, tree, tree_field
+from shelfstream.operators.fields import object_trees, tree_field, tree_findings
 from shelfstream.operators.groups import salted_join
-from shelfstream.operators.messages import attribute
+from shelfstream.operators.messages import attribute, message_size, message_text
 from shelfstream.sources.scratch import materialize_as_table
 
 # A trait is usual from this share of a system's earlier events on, and systems with fewer earlier events
-# than the minimum are not judged yet.
+# than the minimum are not checked yet.
 USUAL_SHARE = 0.005
 MIN_HISTORY = 100
 
@@ -43,11 +41,11 @@ def _traits() -> Column:
         **{f"{name} looks like": F.regexp_replace(text(name), r"\b[0-9a-f]{8,}\b|\d+", "#") for name in SHAPED_FIELDS},
         **{f"{name} is about": _magnitude(tree_field(name).as_double()) for name in NUMERIC_FIELDS},
         "delay in minutes is about": _magnitude((delay / 60).cast("bigint")),
-        "size in bytes is about": _magnitude(byte_count(F.col("message_data"))),
-        "routing attribute matches is": attribute("eventType") == text("event_type"),
+        "size in bytes is about": _magnitude(message_size()),
+        "routing attribute matches": F.when(attribute("eventType") == text("event_type"), "event_type"),
     }
-    named = [F.concat(F.lit(f"{label} "), F.coalesce(value.cast("string"), F.lit("nothing"))) for label, value in traits.items()]
-    return F.concat(F.array(*named), layout_findings(tree()))
+    named = [F.concat(F.lit(f"{label} "), F.coalesce(value, F.lit("nothing"))) for label, value in traits.items()]
+    return F.concat(F.array(*named), tree_findings())
 
 
 def _baselines(events: DataFrame) -> DataFrame:
@@ -55,8 +53,8 @@ def _baselines(events: DataFrame) -> DataFrame:
 
     The list is bounded, as a usual trait takes up a fixed share of the traits that events have.
     """
-    system, earlier = Window.partitionBy("system").orderBy("day"), (Window.unboundedPreceding, -1)
-    history = events.groupBy("system", "day").agg(F.sum(F.count("*")).over(system.rowsBetween(*earlier)).alias("history"))
+    earlier_days = Window.partitionBy("system").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    history = events.groupBy("system", "day").agg(F.sum(F.count("*")).over(earlier_days).alias("history"))
     trait = Window.partitionBy("system", "trait").orderBy("since")
     tallies = (
         events.select("system", F.col("day").alias("since"), F.explode("traits").alias("trait"))
@@ -73,13 +71,14 @@ def _baselines(events: DataFrame) -> DataFrame:
 
 
 def unusual_events(messages: DataFrame) -> DataFrame:
-    """The events that have odd traits, with those traits and the size of the history they were judged by."""
+    """The events that have odd traits, with those traits and the size of the history behind them."""
     events = materialize_as_table(
-        object_trees(messages, decode_utf8(F.col("message_data")))
+        object_trees(messages, message_text())
         .select(
             "message_id",
             "publish_time",
             F.to_date("publish_time").alias("day"),
+            # Inside an array, the events without a system join like those of any other.
             F.array(tree_field("source_system").as_string()).alias("system"),
             _traits().alias("traits"),
         )

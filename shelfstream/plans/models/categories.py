@@ -94,5 +94,6 @@ def predict_categories(brands: DataFrame) -> DataFrame:
         F.lit(None).cast("double").alias("confidence"),
     )
     for (fold, categories), model in zip(folds.items(), models):
-        predictions = predictions.union(_suggestions(model.transform(features.where(F.col("fold") == fold)), categories))
+        held_out = features.where(F.col("fold") == fold)
+        predictions = predictions.union(_suggestions(model.transform(held_out), categories))
     return predictions

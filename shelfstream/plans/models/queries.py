@@ -1,29 +1,21 @@
 """Queries that learn from the topic and its deliveries."""
 
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from shelfstream.functions.text import byte_count
-from shelfstream.operators.deliveries import DELIVERY_KEY, is_ack
 from shelfstream.operators.events import current_brands
-from shelfstream.operators.groups import first_by, salted_join
-from shelfstream.operators.messages import check_syntax
 from shelfstream.plans.models.anomalies import unusual_events
 from shelfstream.plans.models.categories import EVIDENCE_FIELDS, predict_categories
+from shelfstream.plans.models.delivery_risk import failure_risks
+from shelfstream.plans.models.load_forecast import hourly_forecast
 from shelfstream.plans.models.profiles import assign_profiles
-from shelfstream.sources.readers import load_table
-from shelfstream.sources.scratch import materialize
+from shelfstream.sources.readers import load_table, load_tables
 
 OPERATING_FIELDS = ["store_count", "online_only_sku_percentage", "average_alteration_time_days"]
 PROFILES = 5
 
 SCORING_START = datetime(2025, 3, 27, tzinfo=UTC)
-SIZE_BANDS_PER_DOUBLING = 4
-# How many cases a group needs before its own failure rate weighs as much as that of the wider group.
-PRIOR_CASES = 20
-
 FORECAST_START = datetime(2025, 3, 24, tzinfo=UTC)
 FORECAST_HOURS = 168
 
@@ -46,56 +38,10 @@ def flag_unusual_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_delivery_failure(spark: SparkSession, data_dir: str, start: datetime = SCORING_START) -> DataFrame:
-    """Score the risk that a message's first delivery to a subscription fails, for deliveries from `start` on.
-
-    The risk is the earlier failure rate of the same subscription for messages of the same readability and
-    size. Each narrower group is drawn towards the wider one, the more the fewer cases it has.
-    """
-    size_band = F.floor(F.log2(byte_count(F.col("message_data")) + 1) * SIZE_BANDS_PER_DOUBLING)
-    messages = check_syntax(load_table(spark, data_dir, "inbound_messages")).select(
-        "message_id", "is_accepted", size_band.alias("size_band")
-    )
-    cases = materialize(
-        first_by(load_table(spark, data_dir, "deliveries"), DELIVERY_KEY, ["delivered_at", "delivery_id"])
-        .select(*DELIVERY_KEY, (~is_ack()).alias("failed"), (F.col("delivered_at") < F.lit(start)).alias("is_past"))
-        .join(messages.distinct(), "message_id")
-    )
-    levels = ["is_accepted", "subscription_name", "size_band"]
-    risk = F.lit(0.5)
-    for depth in range(1, len(levels) + 1):
-        group = Window.partitionBy(*levels[:depth])
-        risk = (F.sum("failures").over(group) + PRIOR_CASES * risk) / (F.sum("cases").over(group) + PRIOR_CASES)
-    risks = (
-        cases.groupBy(levels)
-        .agg(F.count_if("is_past").alias("cases"), F.count_if(F.col("is_past") & F.col("failed")).alias("failures"))
-        .select(*levels, risk.alias("risk"))
-    )
-    scored = salted_join(cases.where(~F.col("is_past")), risks, levels, spread_by="message_id")
-    return scored.select(*DELIVERY_KEY, "failed", "risk")
+    """Score the risk that a message's first delivery to a subscription fails, for deliveries from `start` on."""
+    return failure_risks(*load_tables(spark, data_dir, "deliveries", "inbound_messages"), start)
 
 
 def forecast_topic_load(spark: SparkSession, data_dir: str, start: datetime = FORECAST_START) -> DataFrame:
-    """Forecast a week of hourly message volume from the hours before it.
-
-    An hour's forecast is the median of the same hour on earlier working days, or weekend days, so a single
-    burst does not carry over.
-    """
-    hour, is_past = F.lit(timedelta(hours=1)), F.col("hour_start") < F.lit(start)
-    last_hour = F.lit(start + timedelta(hours=FORECAST_HOURS - 1))
-    counts = (
-        load_table(spark, data_dir, "inbound_messages")
-        .groupBy(F.date_trunc("hour", "publish_time").alias("hour_start"))
-        .agg(F.count_distinct("message_id").alias("actual"))
-    )
-    calendar = counts.select(F.least(F.min("hour_start"), F.lit(start)).alias("first")).select(
-        F.explode(F.sequence("first", last_hour, hour)).alias("hour_start")
-    )
-    hours = calendar.join(counts, "hour_start", "left").fillna(0)
-    past = F.when(is_past, F.col("actual"))
-    is_weekend = F.weekday("hour_start") >= 5
-    forecast = F.coalesce(
-        F.median(past).over(Window.partitionBy(F.hour("hour_start"), is_weekend)),
-        F.median(past).over(Window.partitionBy(F.hour("hour_start"))),
-        F.lit(0.0),
-    )
-    return hours.withColumn("forecast", forecast).where(~is_past)
+    """Forecast a week of hourly message volume from the hours before it."""
+    return hourly_forecast(load_table(spark, data_dir, "inbound_messages"), start, FORECAST_HOURS)

@@ -1,6 +1,7 @@
 WITH RECURSIVE links AS (
     SELECT message_id, link
-    FROM (SELECT message_id, unnest(['m' || message_id, 't' || trace_id, 'c' || correlation_id]) AS link FROM topic_events)
+    FROM (SELECT message_id, unnest(['m' || message_id, 't' || trace_id, 'c' || correlation_id]) AS link
+        FROM topic_events)
     WHERE regexp_matches(link, '(?s)^m|..*[^ \t\r\n]')
 ),
 flows(link, flow_id) USING KEY (link) AS (

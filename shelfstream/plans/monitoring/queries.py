@@ -1,31 +1,12 @@
 """Queries that watch what senders put on the topic."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from shelfstream.functions.drift import layout_findings
-from shelfstream.functions.instants import millis_between
-from shelfstream.functions.json_text import canonical_json, is_deliverable, is_json_object
-from shelfstream.functions.text import decode_utf8, has_content, split_once
-from shelfstream.operators.components import connected_components
-from shelfstream.operators.events import brand_events, event_rows, events, with_event_fields
-from shelfstream.operators.fields import evaluate_once, fence, object_trees, tree, tree_field
-from shelfstream.operators.groups import salted_join
-from shelfstream.operators.messages import ARRIVAL_ORDER, attribute, distinct_messages, read_messages
-from shelfstream.operators.ordered import greatest_before, with_running
-from shelfstream.operators.requests import bind_events, require_event_type
+from pyspark.sql import DataFrame, SparkSession
+
+from shelfstream.plans.monitoring import flows, quality, sketches
 from shelfstream.sources.readers import load_table, table_path
-from shelfstream.sources.scratch import materialize, output_folder
+from shelfstream.sources.scratch import output_folder
 from shelfstream.streaming import metrics, sessions
 
-# 2^14 registers put the standard error of a distinct count below 1%.
-SKETCH_PRECISION = 14
-
-# Keys are reported from this share of the rows on. The sketch errs by less than a third of it.
-HOT_KEY_SHARE = 0.0015
-TRACKED_KEYS = 10_000
-SKETCH_MERGERS = 64
-
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "inbound_messages")
@@ -33,184 +14,47 @@ def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attribute_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find events whose routing attribute disagrees with their payload."""
-    attribute_type, payload_type = attribute("eventType"), F.col("event_type")
-    problem = (
-        F.when(attribute_type.isNull(), "no_attribute").when(payload_type.isNull(), "no_payload_type").otherwise("different")
-    )
-    return (
-        with_event_fields(_messages(spark, data_dir), "event_type")
-        .where(F.col("is_object") & ~attribute_type.eqNullSafe(payload_type))
-        .select(
-            "message_id",
-            problem.alias("problem"),
-            attribute_type.alias("attribute_type"),
-            payload_type.alias("payload_type"),
-            attribute("source").alias("source"),
-        )
-        .distinct()
-    )
+    return quality.routing_mismatches(_messages(spark, data_dir))
 
 
 def conflicting_event_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell harmless resends from event ids that were reused for different content.
-
-    Spelling a brand canonically is the costly step, so it is done only where an id is repeated.
-    """
-    messages = _messages(spark, data_dir)
-    labels = materialize(events(messages, "event_id", "is_replay").where(F.col("event_id").isNotNull()))
-    repeated = labels.groupBy("event_id").count().where(F.col("count") > 1)
-    resends = salted_join(labels, repeated, ["event_id"], spread_by="message_id")
-    payloads = distinct_messages(messages.select("message_id", "message_data"))
-    brand = F.coalesce(canonical_json(decode_utf8(F.col("message_data")), "brand"), F.lit("null"))
-    variant_count = F.count_distinct("variant")
-    return (
-        resends.join(payloads, "message_id")
-        .withColumn("variant", F.sha2(brand, 256))
-        .groupBy("event_id")
-        .agg(
-            F.count("*").alias("message_count"),
-            F.count_if("is_replay").alias("replay_count"),
-            variant_count.alias("variant_count"),
-            (variant_count > 1).alias("is_conflict"),
-            F.min_by("message_id", F.struct(*ARRIVAL_ORDER)).alias("first_message_id"),
-        )
-    )
+    """Tell harmless resends from event ids that were reused for different content."""
+    return quality.repeated_event_ids(_messages(spark, data_dir))
 
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report unknown and mistyped fields per event version, and when each first appeared."""
-    version = tree_field("event_version").as_string()
-    problem, json_path = split_once(F.col("finding"), " ")
-    return (
-        object_trees(_messages(spark, data_dir), decode_utf8(F.col("message_data")))
-        .select(*ARRIVAL_ORDER, version.alias("event_version"), layout_findings(tree()).alias("findings"))
-        .transform(fence, "findings")
-        .select(*ARRIVAL_ORDER, "event_version", F.explode("findings").alias("finding"))
-        .distinct()
-        .groupBy("event_version", json_path.alias("json_path"), problem.alias("problem"))
-        .agg(
-            F.count("*").alias("event_count"),
-            F.min("publish_time").alias("first_seen"),
-            F.max("publish_time").alias("last_seen"),
-        )
-    )
+    return quality.layout_drift(_messages(spark, data_dir))
 
 
 def compare_schema_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how the traffic fares under the typed, the schemaless and the syntax-only check."""
-    payloads = read_messages(_messages(spark, data_dir)).select("message_id", attribute("source").alias("source"), "payload")
-    judged = evaluate_once(require_event_type(bind_events(payloads)), ingest_accepts=is_json_object(F.col("payload")))
-    verdicts = judged.select(
-        "message_id",
-        "source",
-        F.col("status_code").alias("publish_status"),
-        "ingest_accepts",
-        (F.col("ingest_accepts") | is_deliverable(F.col("payload"))).alias("subscribe_accepts"),
-    )
-    return (
-        verdicts.distinct()
-        .groupBy("source", "publish_status", "ingest_accepts", "subscribe_accepts")
-        .agg(F.count("*").alias("message_count"), F.min("message_id").alias("example_message_id"))
-    )
+    return quality.verdicts_by_check(_messages(spark, data_dir))
 
 
 def out_of_order_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find events that arrived after a newer event of the same brand."""
-    arrivals = brand_events(_messages(spark, data_dir), "is_replay")
-    behind_ms = millis_between("event_time", "newest_seen").alias("behind_ms")
-    return (
-        with_running(arrivals, ["brand_id"], ARRIVAL_ORDER, newest_seen=greatest_before("event_time"))
-        .where(F.col("event_time") < F.col("newest_seen"))
-        .select("message_id", "brand_id", "event_time", "newest_seen", behind_ms, "is_replay")
-    )
+    return quality.overtaken_events(_messages(spark, data_dir))
 
 
 def trace_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assemble events into traces, with their span, reach, retries and replays."""
-    fields = ["trace_id", "event_id", "brand_id", "correlation_id", "event_type", "retry_count", "is_replay"]
-    return (
-        events(_messages(spark, data_dir), *fields)
-        .where(F.col("trace_id").isNotNull())
-        .groupBy("trace_id")
-        .agg(
-            F.count("*").alias("message_count"),
-            F.count_distinct("event_id").alias("event_id_count"),
-            F.count_distinct("brand_id").alias("brand_count"),
-            F.count_distinct("correlation_id").alias("correlation_count"),
-            F.min("publish_time").alias("started_at"),
-            F.max("publish_time").alias("ended_at"),
-            F.min_by("event_type", F.struct(*ARRIVAL_ORDER)).alias("first_event_type"),
-            F.max("retry_count").alias("max_retry_count"),
-            (F.count_if("is_replay") > 0).alias("has_replay"),
-        )
-    )
+    return flows.traces(_messages(spark, data_dir))
 
 
 def event_flow_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stitch events into business flows through shared trace and correlation ids.
-
-    The graph's nodes are the ids and its edges the events, so a busy id adds edges but never pairs.
-    """
-
-    def node(kind: str, name: str) -> Column:
-        return F.when(has_content(F.col(name)), F.concat(F.lit(kind), name))
-
-    linked = materialize(
-        events(_messages(spark, data_dir), "trace_id", "correlation_id").select(
-            *ARRIVAL_ORDER, node("t", "trace_id").alias("a"), node("c", "correlation_id").alias("b")
-        )
-    )
-    components = connected_components(linked.select("a", "b").dropna())
-    placed = linked.select(*ARRIVAL_ORDER, F.coalesce("a", "b", F.concat(F.lit("m"), "message_id")).alias("node"))
-    members = materialize(
-        salted_join(placed, components, ["node"], spread_by="message_id", how="left").select(
-            *ARRIVAL_ORDER, F.coalesce("component", "node").alias("flow")
-        )
-    )
-    flows = members.groupBy("flow").agg(
-        F.min("message_id").alias("flow_id"), F.count("*").alias("flow_size"), F.min("publish_time").alias("flow_start")
-    )
-    return salted_join(members, flows, ["flow"], spread_by="message_id").drop("flow", "publish_time")
+    """Stitch events into business flows through shared trace and correlation ids."""
+    return flows.business_flows(_messages(spark, data_dir))
 
 
 def approx_active_brands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many brands were edited on each day and in the week up to it.
-
-    Each day is sketched once, and a week is the union of seven sketches.
-    """
-    days = (
-        event_rows(_messages(spark, data_dir), "brand_id")
-        .where(F.col("brand_id").isNotNull())
-        .groupBy(F.to_date("publish_time").alias("day"))
-        .agg(F.hll_sketch_agg(F.xxhash64("brand_id"), SKETCH_PRECISION).alias("sketch"))
-    )
-    return (
-        days.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(6))))
-        .groupBy(F.date_add("day", "age").alias("publish_day"))
-        .agg(
-            F.max(F.when(F.col("age") == 0, F.hll_sketch_estimate("sketch"))).alias("day_brands"),
-            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("week_brands"),
-        )
-        .where(F.col("day_brands").isNotNull())
-    )
+    """Estimate how many brands were edited on each day and in the week up to it."""
+    return sketches.active_brands(_messages(spark, data_dir))
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the ordering keys that dominate the topic and would overload a single consumer.
-
-    Only frequent-item sketches are shuffled, and several tasks share the merging, so none has to take a
-    sketch from every file. Their estimates are then added up.
-    """
-    keyed = _messages(spark, data_dir).where(F.col("ordering_key").isNotNull())
-    return (
-        keyed.groupBy(F.pmod(F.spark_partition_id(), F.lit(SKETCH_MERGERS)))
-        .agg(F.expr(f"approx_top_k(ordering_key, {TRACKED_KEYS}, {TRACKED_KEYS})").alias("frequent"))
-        .select(F.inline("frequent"))
-        .groupBy(F.col("item").alias("ordering_key"))
-        .agg(F.sum("count").alias("estimated_rows"))
-        .withColumn("total_rows", keyed.select(F.count("*")).scalar())
-        .where(F.col("estimated_rows") >= HOT_KEY_SHARE * F.col("total_rows"))
-    )
+    """Find the ordering keys that dominate the topic and would overload a single consumer."""
+    return sketches.hot_keys(_messages(spark, data_dir))
 
 
 def stream_hourly_events(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

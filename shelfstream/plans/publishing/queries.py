@@ -4,17 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfstream.functions.json_text import count_values
-from shelfstream.functions.text import byte_count
 from shelfstream.jobs import publish
-from shelfstream.operators import requests as R
-from shelfstream.operators.events import brand_events, with_event_fields
+from shelfstream.operators import requests
+from shelfstream.operators.events import with_event_fields
 from shelfstream.operators.fields import field_text, parse_fields, parsed_field
 from shelfstream.operators.messages import attribute
-from shelfstream.operators.ordered import greatest_before, total_before, with_running
+from shelfstream.plans.publishing import reports
 from shelfstream.sources.readers import load_table, read_input, table_path
 from shelfstream.sources.schemas import MESSAGE
-from shelfstream.sources.scratch import cached, materialize, output_folder
-from shelfstream.sources.writers import replace_table
+from shelfstream.sources.scratch import output_folder
 
 BOUND_COLUMNS = [
     "event_id",
@@ -41,6 +39,10 @@ BOUND_COLUMNS = [
 ]
 
 
+def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_table(spark, data_dir, "publish_requests")
+
+
 def publish_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the requests, and show each one's receipt and message, or its error."""
     output = output_folder(spark, output)
@@ -58,15 +60,15 @@ def publish_job(spark: SparkSession, data_dir: str, output: str | None = None) -
 
 def bind_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bind each request to the event layout, converting scalars and filling defaults."""
-    market_count = F.array_size(R.bound("supported_markets"))
-    columns = [(market_count if name == "market_count" else R.bound(name)).alias(name) for name in BOUND_COLUMNS]
-    events = R.fill_defaults(R.bind_events(load_table(spark, data_dir, "publish_requests")))
+    market_count = F.array_size(requests.bound("supported_markets"))
+    columns = [(market_count if name == "market_count" else requests.bound(name)).alias(name) for name in BOUND_COLUMNS]
+    events = requests.fill_defaults(requests.bind_events(_requests(spark, data_dir)))
     return events.select("request_id", F.col("event").isNotNull().alias("is_bound"), *columns)
 
 
 def normalize_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the publishable requests in the form that goes on the wire."""
-    accepted = R.judge_requests(load_table(spark, data_dir, "publish_requests")).where(F.col("status_code") == R.OK)
+    accepted = requests.screen_requests(_requests(spark, data_dir)).where(requests.is_accepted())
     return parse_fields(accepted, "payload", "event_timestamp", "display_name").select(
         "request_id",
         "payload",
@@ -78,57 +80,16 @@ def normalize_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_requests(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Split the requests into valid and quarantined ones, and list the rules that each breaks."""
-    output = output_folder(spark, output)
-    requests = load_table(spark, data_dir, "publish_requests")
-    with cached(R.check_rules(R.require_event_type(R.bind_events(requests))).drop("event")) as checked:
-        is_valid = F.array_size("details").eqNullSafe(0)
-        replace_table(checked.where(is_valid).select(requests.columns), f"{output}/valid")
-        quarantine = replace_table(R.classify_rejects(checked.where(~is_valid)), f"{output}/quarantine")
-    return quarantine.where(F.col("error_code") == R.INVALID.error_code).select(
-        "request_id", "error_code", "status_code", "error_message", "details"
-    )
+    quarantine = publish.validate_requests(_requests(spark, data_dir), output_folder(spark, output))
+    invalid = quarantine.where(F.col("error_code") == requests.INVALID.error_code)
+    return invalid.select("request_id", "error_code", "status_code", "error_message", "details")
 
 
 def publish_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the hourly volume, failures and payload sizes of publishing."""
-    judged = R.require_event_type(R.bind_events(load_table(spark, data_dir, "publish_requests")))
-    status, size = F.col("status_code"), byte_count(F.col("payload"))
-    return judged.groupBy(F.date_trunc("hour", "received_at").alias("hour_start")).agg(
-        F.count("*").alias("request_count"),
-        F.count_if(status == R.OK).alias("published"),
-        F.count_if(status == R.MALFORMED.status_code).alias("malformed"),
-        F.count_if(status == R.UNTYPED.status_code).alias("untyped"),
-        (F.count_if(status != R.OK) / F.count("*")).alias("error_rate"),
-        F.sum(size).alias("byte_count"),
-        F.max(size).alias("max_bytes"),
-    )
+    return reports.hourly_metrics(_requests(spark, data_dir))
 
 
 def stale_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the requests that were older than what the topic already knew about their brand.
-
-    Requests and events are merged into one sequence per brand, so no request is paired with events.
-    """
-    requests = (
-        R.bind_events(load_table(spark, data_dir, "publish_requests"))
-        .select(
-            R.bound("brand_id").alias("brand_id"),
-            F.col("received_at").alias("at"),
-            "request_id",
-            R.bound("event_timestamp").alias("event_timestamp"),
-        )
-        .dropna()
-    )
-    events = brand_events(load_table(spark, data_dir, "inbound_messages")).withColumnRenamed("publish_time", "at")
-    # Events have no request id, and so sort before the requests of the same moment.
-    merged = with_running(
-        materialize(requests.unionByName(events, allowMissingColumns=True)),
-        ["brand_id"],
-        ["at", "request_id", "message_id"],
-        known_events=total_before(F.col("message_id").isNotNull().cast("bigint")),
-        known_time=greatest_before("event_time"),
-    )
-    is_stale = F.coalesce(F.col("known_time") > F.col("event_timestamp"), F.lit(False))
-    return merged.where(F.col("request_id").isNotNull()).select(
-        "request_id", "brand_id", "event_timestamp", "known_events", "known_time", is_stale.alias("is_stale")
-    )
+    """Flag the requests that were older than what the topic already knew about their brand."""
+    return reports.staleness(_requests(spark, data_dir), load_table(spark, data_dir, "inbound_messages"))

@@ -5,7 +5,8 @@ FROM bound_requests, (VALUES
     ('eventType', regexp_full_match(coalesce(event_type, ''), '[ \t\r\n]*')),
     ('brandId', regexp_full_match(coalesce(brand_id, ''), '[ \t\r\n]*')),
     ('eventTimestamp', event_timestamp IS NULL),
-    ('introducedDate', introduced_date IS DISTINCT FROM strftime(try_strptime(introduced_date, '%Y-%m-%d'), '%Y-%m-%d')),
+    ('introducedDate', introduced_date
+        IS DISTINCT FROM strftime(try_strptime(introduced_date, '%Y-%m-%d'), '%Y-%m-%d')),
     ('lastReviewedDate',
         last_reviewed_date IS DISTINCT FROM strftime(try_strptime(last_reviewed_date, '%Y-%m-%d'), '%Y-%m-%d')),
     ('storeCount', store_count < 0),

@@ -143,7 +143,8 @@ CREATE TABLE typed_nodes AS (
         CASE WHEN json_type = 'number' THEN value::DOUBLE END AS as_double,
         CASE WHEN as_double = trunc(as_double) THEN try_cast(as_double AS INTEGER) END AS as_int,
         CASE
-            WHEN regexp_full_match(as_string, '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:[0-5]\d(\.\d{1,9})?(Z|[+-]\d\d:\d\d)')
+            WHEN regexp_full_match(as_string,
+                '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:[0-5]\d(\.\d{1,9})?(Z|[+-]\d\d:\d\d)')
                 THEN epoch_us(try_cast(regexp_replace(as_string, '(\.\d{6})\d+', '\1') AS TIMESTAMPTZ))
             WHEN json_type = 'number' THEN floor(try_cast(value::VARCHAR AS DECIMAL(24, 12)) * 1000000)::BIGINT
         END AS micros,

@@ -12,7 +12,7 @@ from shelfstream.functions.binding import CONVERTED_FIELDS, DEFAULTS, field_of
 from shelfstream.functions.text import byte_count
 from shelfstream.operators import changes, documents, messages, requests
 from shelfstream.operators.messages import attribute
-from shelfstream.plans.store.queries import COLLECTION, DATABASE, LATER_COPY_TIME
+from shelfstream.plans.defaults import COLLECTION, DATABASE, LATER_COPY_TIME
 from shelfstream.sources import topics
 from shelfstream.sources.collections import Collection
 from shelfstream.sources.readers import load_table, read_output
@@ -26,8 +26,8 @@ def _bound(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _accepted(spark: SparkSession, data_dir: str) -> DataFrame:
-    judged = requests.judge_requests(load_table(spark, data_dir, "publish_requests"))
-    return requests.attach_attributes(judged.where(F.col("status_code") == requests.OK))
+    screened = requests.screen_requests(load_table(spark, data_dir, "publish_requests"))
+    return requests.attach_attributes(screened.where(requests.is_accepted()))
 
 
 def _routing(rows: DataFrame) -> DataFrame:
@@ -80,8 +80,8 @@ def publish_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classify_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the error record, payload included, that each refused request would get."""
-    judged = requests.require_event_type(_bound(spark, data_dir))
-    return requests.classify_rejects(judged.where(F.col("status_code") != requests.OK))
+    screened = requests.require_event_type(_bound(spark, data_dir))
+    return requests.classify_rejects(screened.where(~requests.is_accepted()))
 
 
 def split_ack_nack(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,8 @@ contents AS (
 ),
 decoded AS (
     SELECT object_id, json_path, kind,
-        CASE WHEN kind = '$oid' AND regexp_full_match(as_string, '[0-9a-fA-F]{24}') THEN lower(as_string) END AS oid_value,
+        CASE WHEN kind = '$oid' AND regexp_full_match(as_string, '[0-9a-fA-F]{24}')
+            THEN lower(as_string) END AS oid_value,
         CASE WHEN kind = '$numberLong' AND regexp_full_match(as_string, '[+-]?\d+')
             THEN try_cast(as_string AS BIGINT) END AS long_value,
         CASE WHEN kind = '$numberDecimal' AND regexp_full_match(as_string, '[+-]?\d{1,20}(\.\d{1,6})?')

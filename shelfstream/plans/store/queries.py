@@ -1,32 +1,21 @@
 """Queries that fill, read, clean and audit the document store."""
 
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfstream.functions.instants import millis_between
-from shelfstream.functions.json_text import count_root_keys, count_values, json_fingerprint
-from shelfstream.functions.json_trees import PATH_COUNTS, count_paths
-from shelfstream.functions.text import decode_utf8
-from shelfstream.jobs import loads, transfer
-from shelfstream.operators import documents as D
-from shelfstream.operators.changes import change_rows
-from shelfstream.operators.events import event_rows, events
+from shelfstream.functions.json_text import count_root_keys, count_values
+from shelfstream.jobs import cleaning, loads, transfer
+from shelfstream.operators import documents
 from shelfstream.operators.fields import with_fields
-from shelfstream.operators.groups import first_by, salted_join
-from shelfstream.operators.messages import ARRIVAL_ORDER, attribute
-from shelfstream.operators.ordered import exact_percentiles, greatest_before, with_running
-from shelfstream.plans.store.wrappers import decode_wrappers
-from shelfstream.sources.collections import Collection, replace_collections
+from shelfstream.plans.defaults import COLLECTION, DATABASE, LATER_COPY_TIME
+from shelfstream.plans.store import audits, wrappers
+from shelfstream.sources.collections import Collection
 from shelfstream.sources.readers import load_table, table_path
-from shelfstream.sources.scratch import cached, materialize, materialize_as_table, output_folder
+from shelfstream.sources.scratch import output_folder
 from shelfstream.streaming import ingest
 
-# The collection that the topic is loaded into, and when the later copy of the store was taken.
-DATABASE, COLLECTION = "catalog_db", "products"
-LATER_COPY_TIME = datetime(2025, 3, 24, tzinfo=UTC)
-
 SCANNED_FIELDS = [
     "event_id",
     "event_type",
@@ -39,7 +28,7 @@ SCANNED_FIELDS = [
 
 
 def _products(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return D.in_collection(load_table(spark, data_dir, table), DATABASE, COLLECTION)
+    return documents.in_collection(load_table(spark, data_dir, table), DATABASE, COLLECTION)
 
 
 def _ingest(spark: SparkSession, data_dir: str, output: str | None, streaming: bool) -> Collection:
@@ -54,8 +43,8 @@ def ingest_job(spark: SparkSession, data_dir: str, output: str | None = None) ->
 
 def ingest_batch_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the topic's backlog into the collection in one go, and show the collection."""
-    documents = _ingest(spark, data_dir, output, streaming=False).documents()
-    return with_fields(documents, "body", "brand_id").select(
+    collection = _ingest(spark, data_dir, output, streaming=False)
+    return with_fields(collection.documents(), "body", "brand_id").select(
         F.when(F.col("message_id").isNull(), "existing").otherwise("message").alias("origin"),
         F.coalesce("message_id", "doc_id").alias("origin_id"),
         "doc_id",
@@ -68,19 +57,9 @@ def ingest_batch_job(spark: SparkSession, data_dir: str, output: str | None = No
 def ingest_lenient_dialects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load requests in looser JSON into a collection as strict JSON, and show what each one needed."""
     collection = Collection(spark, output_folder(spark, output), DATABASE, COLLECTION)
-    with cached(loads.lenient_messages(load_table(spark, data_dir, "publish_requests"))) as messages:
-        collection.insert_documents(messages)
-        dialects = F.split(attribute("dialects"), ",").alias("dialects")
-        rewritten = materialize_as_table(messages.select("message_id", dialects).dropna())
-    outcomes = collection.outcomes().join(rewritten, "message_id", "left")
+    outcomes = loads.load_leniently(load_table(spark, data_dir, "publish_requests"), collection)
     return with_fields(outcomes, "body", "event_id", "brand_id").select(
-        F.col("message_id").cast("bigint").alias("request_id"),
-        "outcome",
-        F.coalesce("dialects", F.array()).alias("dialects"),
-        "doc_id",
-        "event_id",
-        "brand_id",
-        "body",
+        "request_id", "outcome", "dialects", "doc_id", "event_id", "brand_id", "body"
     )
 
 
@@ -96,136 +75,57 @@ def scan_collection(
     spark: SparkSession, data_dir: str, database: str = DATABASE, collection: str = COLLECTION
 ) -> DataFrame:
     """Scan one collection in full and read typed fields out of its documents."""
-    return D.scan_collection(load_table(spark, data_dir, "stored_documents"), database, collection, *SCANNED_FIELDS)
+    store = load_table(spark, data_dir, "stored_documents")
+    return documents.scan_collection(store, database, collection, *SCANNED_FIELDS)
 
 
 def first_document(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch the first document of every collection."""
-    return D.first_document(load_table(spark, data_dir, "stored_documents"))
+    return documents.first_document(load_table(spark, data_dir, "stored_documents"))
 
 
 def export_documents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export every collection as JSON lines, and show each document's line."""
-    documents = load_table(spark, data_dir, "stored_documents")
-    transfer.export_store(documents, output_folder(spark, output))
+    store = load_table(spark, data_dir, "stored_documents")
+    transfer.export_store(store, output_folder(spark, output))
     line = F.col("json_line")
     each_key_once = F.to_json(F.try_parse_json(line))
     return (
-        D.export_documents(documents)
+        documents.export_documents(store)
         .where(F.col("id_added").isNotNull())
-        .select(*D.DOCUMENT_KEY, "json_line", "id_added")
+        .select("ns", "doc_id", "json_line", "id_added")
         .withColumns({"root_key_count": count_root_keys(line), "value_count": count_values(each_key_once)})
     )
 
 
 def duplicate_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the messages that the collection refuses for a duplicate id, and whether content would be lost."""
-    parsed = D.parse_documents(load_table(spark, data_dir, "inbound_messages"))
-    claims = materialize(
-        parsed.where(F.col("supplied_id").isNotNull())
-        .select(
-            F.col("supplied_id").alias("doc_id"),
-            *ARRIVAL_ORDER,
-            json_fingerprint(decode_utf8(F.col("message_data"))).alias("content"),
-        )
-        .distinct()
-    )
-    stored = (
-        _products(spark, data_dir, "stored_documents")
-        .join(claims.select("doc_id").distinct(), "doc_id", "left_semi")
-        .select("doc_id", json_fingerprint(F.col("body")).alias("content"))
-    )
-    # A stored document has no place in arrival order, and so comes before every message.
-    holders = first_by(claims.unionByName(stored, allowMissingColumns=True), ["doc_id"], ARRIVAL_ORDER).select(
-        "doc_id", F.col("message_id").alias("holder_message_id"), F.col("content").alias("held")
-    )
-    return (
-        salted_join(claims, holders, ["doc_id"], spread_by="message_id")
-        .where(~F.col("message_id").eqNullSafe(F.col("holder_message_id")))
-        .select("message_id", "doc_id", "holder_message_id", (F.col("content") == F.col("held")).alias("same_content"))
-    )
+    messages = load_table(spark, data_dir, "inbound_messages")
+    return audits.id_conflicts(messages, _products(spark, data_dir, "stored_documents"))
 
 
 def remove_double_inserts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Clean the collections of copies that retried inserts left under fresh ids, and show each verdict."""
-    output = output_folder(spark, output)
-    documents = load_table(spark, data_dir, "later_documents")
-    kept_doc_id = F.coalesce("kept_doc_id", "doc_id")
-    judged = documents.join(materialize_as_table(D.find_double_inserts(documents)), D.DOCUMENT_KEY, "left").select(
-        *documents.columns,
-        kept_doc_id.alias("kept_doc_id"),
-        (kept_doc_id != F.col("doc_id")).alias("is_removed"),
-        F.coalesce("copies", F.lit(1)).alias("copies"),
-    )
-    replace_collections(judged.where(~F.col("is_removed")).select(documents.columns), f"{output}/documents")
-    replace_collections(judged.where("is_removed").select(*documents.columns, "kept_doc_id"), f"{output}/removed")
-    return judged.select(*D.DOCUMENT_KEY, "kept_doc_id", "is_removed", "copies")
+    return cleaning.remove_double_inserts(load_table(spark, data_dir, "later_documents"), output_folder(spark, output))
 
 
 def decode_extended_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the store's JSON wrappers for ids, dates, longs and decimals into typed values."""
-    return decode_wrappers(load_table(spark, data_dir, "later_documents"))
+    return wrappers.decode_wrappers(load_table(spark, data_dir, "later_documents"))
 
 
 def document_path_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover the shape of the collections: every path, the types found there and how common they are."""
-    documents = load_table(spark, data_dir, "later_documents")
-    profile = (
-        documents.select("ns", "body")
-        .mapInArrow(count_paths, PATH_COUNTS)
-        .groupBy("ns", "json_path", "json_type")
-        .agg(F.sum("value_count").alias("value_count"), F.sum("document_count").alias("document_count"))
-    )
-    share = F.col("document_count") / F.col("count")
-    return profile.join(documents.groupBy("ns").count(), "ns").select(*profile.columns, share.alias("document_share"))
+    return audits.path_profile(load_table(spark, data_dir, "later_documents"))
 
 
 def reconcile_topic_collection(spark: SparkSession, data_dir: str, until: datetime = LATER_COPY_TIME) -> DataFrame:
     """Reconcile topic and collection by event id, to find what was lost, doubled or came from elsewhere."""
     messages = load_table(spark, data_dir, "inbound_messages").where(F.col("publish_time") < F.lit(until))
-    stored = with_fields(_products(spark, data_dir, "later_documents"), "body", "event_id").select("event_id", "doc_id")
-    message_count, document_count = F.count("message_id"), F.count("doc_id")
-    verdict = (
-        F.when(document_count == 0, "not_stored")
-        .when(message_count == 0, "not_on_topic")
-        .when(document_count > message_count, "stored_too_often")
-        .otherwise("ok")
-    )
-    return (
-        events(messages, "event_id")
-        .unionByName(stored, allowMissingColumns=True)
-        .where(F.col("event_id").isNotNull())
-        .groupBy("event_id")
-        .agg(message_count.alias("message_count"), document_count.alias("document_count"), verdict.alias("verdict"))
-    )
+    return audits.reconcile(messages, _products(spark, data_dir, "later_documents"))
 
 
 def ingest_latency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure, day by day, how long events take from the topic into the collection.
-
-    An insert belongs to the latest message with its event id. Both are merged into one sequence per event
-    id, so a much resent event is not paired with each of its inserts.
-    """
-    inserted = change_rows(_products(spark, data_dir, "change_log")).where(F.col("op_type") == "insert")
-    inserts = with_fields(inserted, "full_document", "event_id").select(
-        "event_id", F.col("changed_at").alias("at"), "change_seq"
-    )
-    published = event_rows(load_table(spark, data_dir, "inbound_messages"), "event_id").dropna()
-    sequence = inserts.unionByName(
-        published.select("event_id", F.col("publish_time").alias("at"), "publish_time"), allowMissingColumns=True
-    )
-    matched = with_running(sequence.distinct(), ["event_id"], ["at", "change_seq"], sent=greatest_before("publish_time"))
-    histogram = materialize(
-        matched.where(F.col("change_seq").isNotNull())
-        .groupBy(F.to_date("at").alias("insert_day"), millis_between("sent", "at").alias("value"))
-        .agg(F.count("*").alias("frequency"))
-    )
-    totals = histogram.groupBy("insert_day").agg(
-        F.sum("frequency").alias("insert_count"),
-        F.sum(F.when(F.col("value").isNotNull(), F.col("frequency")).otherwise(0)).alias("matched"),
-        F.max("value").alias("max_ms"),
-    )
-    percentiles = exact_percentiles(histogram, ["insert_day"], p50_ms=50, p99_ms=99)
-    return totals.join(percentiles, "insert_day", "left").select(
-        "insert_day", "insert_count", "matched", "p50_ms", "p99_ms", "max_ms"
-    )
+    """Measure, day by day, how long events take from the topic into the collection."""
+    messages = load_table(spark, data_dir, "inbound_messages")
+    return audits.insert_latency(messages, _products(spark, data_dir, "change_log"))

@@ -8,6 +8,7 @@ that is too rare or too odd for a column is not lost.
 import hashlib
 import re
 from dataclasses import dataclass
+from datetime import timedelta
 from functools import cache
 from typing import NamedTuple
 
@@ -84,7 +85,8 @@ def _leaves(value: Json, keys: list[Column]) -> Column:
     if len(keys) == MAX_DEPTH:
         return leaf
     entries = F.filter(F.map_entries(value.members()), lambda entry: entry.key.rlike(PLAIN_KEY))
-    return F.coalesce(F.flatten(F.transform(entries, lambda entry: _leaves(Json(entry.value), [*keys, entry.key]))), leaf)
+    inside = F.transform(entries, lambda entry: _leaves(Json(entry.value), [*keys, entry.key]))
+    return F.coalesce(F.flatten(inside), leaf)
 
 
 @cache
@@ -124,9 +126,9 @@ class EvolvingTable:
     def load(self, messages: DataFrame) -> None:
         """Append the events that the table lacks, widening the schema first where they call for it."""
         version = max(versions(self.spark, self.path), default=0)
-        loaded = read_output(self.spark, self.path, "message_id STRING")
-        payloads = read_messages(unseen(distinct_messages(messages), loaded, ["message_id"])).select(FIXED_COLUMNS)
-        with cached(object_trees(payloads, F.col("payload"))) as events:
+        loaded = read_output(self.spark, self.path, "message_id STRING, publish_time TIMESTAMP")
+        pending = unseen(distinct_messages(messages), loaded, ["message_id"], rising="publish_time")
+        with cached(object_trees(read_messages(pending).select(FIXED_COLUMNS), F.col("payload"))) as events:
             event_count = events.count()
             if event_count == 0:
                 return
@@ -138,6 +140,13 @@ class EvolvingTable:
             else:
                 write_version(rows.withColumn("batch", F.lit("first")), self.path, ["batch"])
 
+    def load_by_week(self, messages: DataFrame) -> None:
+        """Load a backlog in weekly steps, so that a new field is weighed against the events of its own time."""
+        weeks = messages.select(F.trunc("publish_time", "week")).distinct()
+        for (monday,) in sorted(weeks.collect()):
+            time = F.col("publish_time")
+            self.load(messages.where((time >= F.lit(monday)) & (time < F.lit(monday + timedelta(weeks=1)))))
+
     def read(self) -> DataFrame:
         """All rows in the latest schema, with the `schema_version` that they were written in."""
         numbers = versions(self.spark, self.path)

@@ -1,19 +1,18 @@
 """Queries that write the warehouse's tables and return them as read back."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from shelfstream.functions.text import split_once
-from shelfstream.operators.events import EVENT_ORDER, current_brands, event_rows, events, with_event_fields
-from shelfstream.operators.groups import last_by, salted_join
-from shelfstream.operators.messages import distinct_messages
+from shelfstream.jobs import brand_table
+from shelfstream.plans.warehouse import tables
 from shelfstream.plans.warehouse.evolving import EvolvingTable
-from shelfstream.sources.readers import load_table, table_path
-from shelfstream.sources.scratch import cached, materialize, output_folder
+from shelfstream.sources.readers import load_table, load_tables, table_path
+from shelfstream.sources.scratch import output_folder
 from shelfstream.sources.writers import replace_table
 from shelfstream.streaming import ingest
 
-TAG_KINDS = {"segment": "segments", "fit": "standard_fit_types", "certification": "certifications"}
+
+def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_table(spark, data_dir, "inbound_messages")
 
 
 def warehouse_events(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -25,120 +24,32 @@ def warehouse_events(spark: SparkSession, data_dir: str, output: str | None = No
 
 def warehouse_markets(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Flatten every event's markets and sales channels into a child table."""
-    markets = (
-        events(load_table(spark, data_dir, "inbound_messages"), "brand_id", "supported_markets")
-        .select("message_id", "brand_id", F.posexplode("supported_markets").alias("market_place", "market"))
-        .select("*", F.posexplode_outer("market.channels").alias("channel_place", "channel"))
-        .select(
-            "message_id",
-            (F.col("market_place") + 1).alias("market_number"),
-            F.zeroifnull(F.col("channel_place") + 1).alias("channel_number"),
-            "brand_id",
-            "market.country",
-            "market.currency",
-            "channel",
-        )
-    )
-    return replace_table(markets, f"{output_folder(spark, output)}/markets")
+    return replace_table(tables.markets(_messages(spark, data_dir)), f"{output_folder(spark, output)}/markets")
 
 
 def warehouse_locales(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish each brand's current marketing texts as one row per locale."""
-    language, region = split_once(F.col("locale"), "_")
-    locales = (
-        current_brands(load_table(spark, data_dir, "inbound_messages"), "localization")
-        .select("brand_id", F.explode("localization").alias("locale", "texts"))
-        .where(F.col("texts").isNotNull())
-        .select(
-            "brand_id",
-            "locale",
-            language.alias("language"),
-            region.alias("region"),
-            F.col("texts.marketingName").alias("marketing_name"),
-            "texts.tagline",
-        )
-    )
-    return replace_table(locales, f"{output_folder(spark, output)}/locales")
+    return replace_table(tables.locales(_messages(spark, data_dir)), f"{output_folder(spark, output)}/locales")
 
 
 def warehouse_assets(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """List every logo and gallery asset that brands have used, and whether it is still in use."""
-    messages = load_table(spark, data_dir, "inbound_messages")
-    logo = F.struct(F.lit("logo").alias("asset_role"), F.col("logo_url").alias("url"))
-    gallery = F.transform("brand_gallery", lambda item: F.struct(F.lit("gallery").alias("asset_role"), item.url))
-    assets = F.array_distinct(F.array_append(F.coalesce(gallery, F.array()), logo))
-    mentions = materialize(
-        event_rows(messages, "brand_id", "event_time", "logo_url", "brand_gallery")
-        .where(F.col("brand_id").isNotNull())
-        .select("brand_id", F.struct(*EVENT_ORDER).alias("place"), assets.alias("assets"))
-        .distinct()
-    )
-    used = (
-        mentions.select("brand_id", "place", F.inline("assets"))
-        .where(F.col("url").isNotNull())
-        .groupBy("brand_id", "asset_role", "url")
-        .agg(F.count("*").alias("event_count"), F.min("place.event_time").alias("first_seen"), F.max("place").alias("last"))
-    )
-    table = used.join(mentions.groupBy("brand_id").agg(F.max("place").alias("last")).withColumn("in_use", F.lit(True)), ["brand_id", "last"], "left")
-    listed = table.select(
-        "brand_id",
-        "asset_role",
-        "url",
-        "event_count",
-        "first_seen",
-        F.col("last.event_time").alias("last_seen"),
-        F.col("in_use").isNotNull().alias("in_use"),
-    )
-    return replace_table(listed, f"{output_folder(spark, output)}/assets")
+    return replace_table(tables.assets(_messages(spark, data_dir)), f"{output_folder(spark, output)}/assets")
 
 
 def warehouse_tags(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Put each brand's current segments, fit types and certifications into one table for faceted search."""
-    lists = F.create_map(*[part for kind, field in TAG_KINDS.items() for part in (F.lit(kind), F.col(field))])
-    tags = materialize(
-        current_brands(load_table(spark, data_dir, "inbound_messages"), *TAG_KINDS.values())
-        .select("brand_id", F.explode(lists).alias("tag_kind", "tags"))
-        .withColumn("tag", F.explode(F.array_distinct(F.array_compact("tags"))))
-        .select("brand_id", "tag_kind", "tag", F.array_position("tags", F.col("tag")).cast("int").alias("first_position"))
-    )
-    counts = tags.groupBy("tag_kind", "tag").agg(F.count("*").alias("brands_with_tag"))
-    counted = salted_join(tags, counts, ["tag_kind", "tag"], spread_by="brand_id")
-    return replace_table(counted.select(*tags.columns, "brands_with_tag"), f"{output_folder(spark, output)}/tags")
+    return replace_table(tables.tags(_messages(spark, data_dir)), f"{output_folder(spark, output)}/tags")
 
 
 def warehouse_evolving_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the topic week by week into a table whose inferred schema widens as senders add fields."""
     table = EvolvingTable(spark, f"{output_folder(spark, output)}/events")
-    messages = load_table(spark, data_dir, "inbound_messages")
-    weeks = messages.select(F.trunc("publish_time", "week").alias("start")).distinct()
-    for week in sorted(weeks.collect()):
-        start, end = F.lit(week.start), F.date_add(F.lit(week.start), 7)
-        table.load(messages.where((F.col("publish_time") >= start) & (F.col("publish_time") < end)))
+    table.load_by_week(_messages(spark, data_dir))
     return table.read()
 
 
 def upsert_brands(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Insert or update each brand of the brand table from its latest event; older events change nothing."""
-    output = output_folder(spark, output)
-    registry = load_table(spark, data_dir, "brand_registry")
-    fields = registry.columns[1:]
-    has_brand = F.col("brand_id").isNotNull()
-    parsed = with_event_fields(load_table(spark, data_dir, "inbound_messages"), *registry.columns).select(
-        "message_id", "publish_time", *registry.columns, F.when(~has_brand, F.col("message_data")).alias("message_data")
-    )
-    action = (
-        F.when(F.col("old").isNull(), "inserted")
-        .when(F.col("new").isNull() | (F.col("new.event_time") <= F.col("old.event_time")), "kept")
-        .otherwise("updated")
-    )
-    with cached(parsed):
-        unusable = parsed.where(~has_brand).select("message_id", "publish_time", "message_data")
-        replace_table(distinct_messages(unusable), f"{output}/set_aside")
-        latest = last_by(parsed.where(has_brand).drop("message_data"), ["brand_id"], EVENT_ORDER)
-        merged = (
-            registry.select("brand_id", F.struct(*fields).alias("old"))
-            .join(latest.select("brand_id", F.struct(*fields).alias("new")), "brand_id", "full")
-            .withColumn("action", action)
-            .withColumn("row", F.when(F.col("action") == "kept", F.col("old")).otherwise(F.col("new")))
-        )
-        return replace_table(merged.select("brand_id", "action", "row.*"), f"{output}/brands")
+    registry, messages = load_tables(spark, data_dir, "brand_registry", "inbound_messages")
+    return brand_table.upsert_brands(registry, messages, output_folder(spark, output))

@@ -6,7 +6,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfstream.functions.text import decode_utf8, folder_name
+from shelfstream.functions.text import folder_name
 from shelfstream.operators.documents import (
     assign_document_ids,
     in_collection,
@@ -14,7 +14,7 @@ from shelfstream.operators.documents import (
     reject_duplicate_ids,
 )
 from shelfstream.operators.groups import unseen
-from shelfstream.operators.messages import distinct_messages
+from shelfstream.operators.messages import distinct_messages, message_text
 from shelfstream.sources.readers import read_output
 from shelfstream.sources.schemas import DOCUMENT, MESSAGE, MESSAGE_COLUMNS
 from shelfstream.sources.scratch import cached
@@ -86,7 +86,7 @@ class Collection:
                 "doc_id",
                 "ns",
                 F.col("publish_time").alias("inserted_at"),
-                decode_utf8(F.col("message_data")).alias("body"),
+                message_text().alias("body"),
                 "message_id",
                 "supplied_id",
             )

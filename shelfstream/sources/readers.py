@@ -30,6 +30,10 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_input(spark, table_path(data_dir, name), schemas.TABLES[name])
 
 
+def load_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    return [load_table(spark, data_dir, name) for name in names]
+
+
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty table that the optimizer knows to be empty, so that joins with it fall away."""
     columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in as_struct(schema)]

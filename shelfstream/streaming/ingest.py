@@ -9,7 +9,7 @@ from pyspark.sql.types import DateType
 
 from shelfstream.layout import FIELDS, INSTANT, SCALAR_FIELDS, TEXT, record
 from shelfstream.operators.events import with_event_fields
-from shelfstream.operators.messages import distinct_messages
+from shelfstream.operators.messages import distinct_messages, keep_content_where
 from shelfstream.sources.collections import Collection
 from shelfstream.sources.readers import read_input, read_output, read_subscription
 from shelfstream.sources.schemas import DOCUMENT, MESSAGE, MESSAGE_COLUMNS
@@ -91,8 +91,7 @@ def warehouse_events_job(spark: SparkSession, topic: str, output: str, pace: Pac
     A late event adds a file to its own day. Messages that are no JSON object go to `output/quarantine`.
     """
     parsed = with_event_fields(read_subscription(spark, topic, pace.max_files), "event_time", *SCALAR_FIELDS)
-    # Only what goes to the quarantine takes its bytes through the shuffle.
-    slim = parsed.withColumn("message_data", F.when(~F.col("is_object"), F.col("message_data")))
+    slim = keep_content_where(parsed, ~F.col("is_object"))
 
     def append(batch: Batch) -> None:
         events = batch.rows.where("is_object").withColumn("event_day", F.to_date("event_time"))

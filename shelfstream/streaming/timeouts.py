@@ -1,7 +1,7 @@
 """Matching the message stream with the delivery stream to find late acknowledgements.
 
 A stream-stream outer join needs watermarks, which would drop late rows and hold back the newest
-messages. Instead, both streams are recorded as narrow facts, and each batch judges anew the pairs of
+messages. Instead, both streams are recorded as narrow facts, and each batch checks anew the pairs of
 subscription and message that it touches. It therefore does not matter which stream is ahead.
 """
 
@@ -37,7 +37,7 @@ def read_timeouts(spark: SparkSession, output: str, as_of: datetime | None = Non
     return alerts if as_of is None else alerts.where(F.col("deadline") < F.lit(as_of))
 
 
-def judge_deadlines(facts: DataFrame) -> DataFrame:
+def check_deadlines(facts: DataFrame) -> DataFrame:
     """Per owed message among distinct facts: its `attempts` up to the deadline, and `is_on_time`."""
     deadline = F.col("deadline")
     deadlines = facts.where(deadline.isNotNull()).select(*DELIVERY_KEY, "deadline")
@@ -66,13 +66,13 @@ def ack_timeouts_job(
     )
     facts = owed.unionByName(attempts, allowMissingColumns=True)
 
-    def judge(batch: Batch) -> None:
+    def update(batch: Batch) -> None:
         # Against a finished table, Spark broadcasts few pairs, and splits the task of a much retried one.
         touched = materialize(batch.rows.select(DELIVERY_KEY).distinct())
         earlier = read_output(spark, f"{output}/facts", facts.schema).join(touched, DELIVERY_KEY, "left_semi")
         with cached(batch.rows.unionByName(earlier).distinct()) as known:
-            verdicts = judge_deadlines(known).withColumnRenamed("is_on_time", "is_deleted")
+            verdicts = check_deadlines(known).withColumnRenamed("is_on_time", "is_deleted")
             _alerts(spark, output).upsert(verdicts, batch.number)
         append_batch(batch.rows, f"{output}/facts", batch.name)
 
-    incremental_load(facts, judge, f"{output}/_checkpoint", pace)
+    incremental_load(facts, update, f"{output}/_checkpoint", pace)

@@ -12,10 +12,12 @@ from tests.builders import PRODUCTS, at, change, document, event, message, reque
 DAY = 24 * 60
 NAMESPACES = [PRODUCTS, PRODUCTS, PRODUCTS, "archive_db.products", "läden db.a/b.c"]
 TYPES = ["STATUS_CHANGED", "STATUS_CHANGED", "status_changed", "BRAND_UPDATED", "a/ü ", "a_ü ", "", None]
-NAMES = ["Heron Loom", " heron loom ", "Heron Looms", "Herön Lom", "Hern Lm", "Short", "Straße 😀 Nine", "Strase Nine", None]
+NAMES = ["Heron Loom", " heron loom ", "Heron Looms", "Herön Lom", "Hern Lm", "Short", "Straße 😀 9", "Strase 9", None]
 NO_OBJECTS = ["", " \r\n", "null", " null ", "42", "true", '"text"', "[]", "<brand/>", '{"a":1', '{"a":"x\ty"}', None]
-WRONG_VALUES = [None, "", "3", "3.7", "true", "yes", 0, 7, -1, 3.7, 4.0, 3_000_000_000, True, [], ["x", None, 5], {}, {"a": 1}]
-SPOILABLE_KEYS = """eventMetadata eventId eventType eventVersion eventTimestamp brand brandId displayName legalName status
+WRONG_SCALARS = [None, "", "3", "3.7", "true", "yes", 0, 7, -1, 3.7, 4.0, 3_000_000_000, True]
+WRONG_VALUES = [*WRONG_SCALARS, [], ["x", None, 5], {}, {"a": 1}]
+SPOILABLE_KEYS = """
+    eventMetadata eventId eventType eventVersion eventTimestamp brand brandId displayName legalName status
     isExclusive businessPriority qualityRating lifecycle introducedDate segments supportedMarkets standardFitTypes
     localization de_DE logo brandGallery operationalAttributes storeCount onlineOnlySkuPercentage processingContext
     retryCount isReplay x/y~z EventType""".split()
@@ -93,7 +95,8 @@ class _Maker:
             "isReplay": self.pick([True, False, None]),
         }
         if self.chance(0.3):
-            values["_id"] = self.pick([self.key("d", 60), {"$oid": self.key("d", 60)}, 17, "17", {"b": 1, "a": 2}, None])
+            ids = [self.key("d", 60), {"$oid": self.key("d", 60)}, 17, "17", {"b": 1, "a": 2}, None]
+            values["_id"] = self.pick(ids)
         if self.chance(0.4):
             values[self.pick(SPOILABLE_KEYS)] = self.pick(WRONG_VALUES)
         return event(**values)
@@ -147,7 +150,8 @@ class _Maker:
 
     def body(self, events: list[dict]) -> str:
         nested = {"audit": self.pick(WRAPPERS), "a/b": [[self.pick(WRAPPERS)], {"~": self.pick(WRONG_VALUES)}]}
-        other = self.pick([self.spell(nested), self.spell(nested), self.pick(NO_OBJECTS) or "{ }", self.spell(WRAPPERS[0])])
+        others = [self.spell(nested), self.spell(nested), self.pick(NO_OBJECTS) or "{ }", self.spell(WRAPPERS[0])]
+        other = self.pick(others)
         return other if self.chance(0.35) else self.spell(self.pick(events))
 
     def respelled(self, row: dict) -> dict:
@@ -188,14 +192,22 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
         "subscriptions": subscriptions,
         "deliveries": make.with_copies(make.deliveries(messages, [row["subscription_name"] for row in subscriptions])),
         "feed_sessions": [
-            {"session_id": n, "connected_at": at(make.minute()), "disconnected_at": make.pick([at(make.minute()), None])}
+            {
+                "session_id": n,
+                "connected_at": at(make.minute()),
+                "disconnected_at": make.pick([at(make.minute()), None]),
+            }
             for n in range(60)
         ],
         "stored_documents": list(stored.values()),
         "later_documents": list(later.values()),
         "change_log": make.with_copies(log),
         "brand_registry": [
-            {"brand_id": f"B-{n}", "event_time": make.pick([at(make.minute()), None]), "status": make.pick(["ACTIVE", None])}
+            {
+                "brand_id": f"B-{n}",
+                "event_time": make.pick([at(make.minute()), None]),
+                "status": make.pick(["ACTIVE", None]),
+            }
             for n in range(0, 50, 2)
         ],
     }

@@ -11,7 +11,9 @@ WORKERS = 5
 
 
 @contextmanager
-def computed_ahead(request: pytest.FixtureRequest, spark: SparkSession, compute: Callable) -> Iterator[dict[str, Future]]:
+def computed_ahead(
+    request: pytest.FixtureRequest, spark: SparkSession, compute: Callable
+) -> Iterator[dict[str, Future]]:
     """Call `compute` with the parameters of each selected test that uses the requesting fixture.
 
     A query on a few hundred rows leaves most cores idle, so several run at once. The futures are keyed by

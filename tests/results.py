@@ -41,7 +41,7 @@ def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
     """The rows are the same in any order. Doubles may differ by the order in which they were summed."""
 
     def exact_part(row: dict) -> str:
-        return str([(name, str(value), value is None) for name, value in sorted(row.items()) if type(value) is not float])
+        return str([(str(value), value is None) for _, value in sorted(row.items()) if type(value) is not float])
 
     for one, other in zip(sorted(actual, key=exact_part), sorted(expected, key=exact_part)):
         close = {

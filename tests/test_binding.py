@@ -11,9 +11,9 @@ import pytest
 from pyspark.sql.types import ArrayType, MapType, StructType
 
 from shelfstream.layout import BOOLEAN, DOUBLE, EVENT, INSTANT, INT, TEXT
-from shelfstream.operators.requests import judge_requests
+from shelfstream.operators.requests import screen_requests
 from shelfstream.plans.publishing.queries import normalize_events
-from tests.builders import event, full_event
+from tests.builders import event
 from tests.odd_tables import SPOILABLE_KEYS
 from tests.results import rows_of, select
 
@@ -62,7 +62,8 @@ PUBLISHED = {
     with_text(eventTimestamp="1709626150.123456999"): {"eventTimestamp": "2024-03-05T08:09:10.123456Z"},
 }
 REFUSED = {
-    **dict.fromkeys([None, "", " ", "null", "42", "[]", f"[{FULL}]", FULL[:-1], "{'a': 1}", "{a: 1}", '{"a": NaN}'], 400),
+    **dict.fromkeys([None, "", " ", "null", "42", "[]", f"[{FULL}]", FULL[:-1]], 400),
+    **dict.fromkeys(["{'a': 1}", "{a: 1}", '{"a": NaN}'], 400),
     **dict.fromkeys(["{}", with_text(eventType="null"), with_text(eventMetadata="null")], 500),
     FULL.replace("eventType", "EventType"): 500,
     **{with_text(businessPriority=text): 400 for text in ['"high"', "3000000000", "true", '" 3"', '"3d"', "[3]"]},
@@ -78,15 +79,15 @@ REFUSED = {
 }
 
 
-def judged(spark, payloads) -> list[dict]:
+def screened(spark, payloads) -> list[dict]:
     requests = spark.createDataFrame(list(enumerate(payloads)), "request_id BIGINT, payload STRING")
-    return sorted(rows_of(judge_requests(requests)), key=lambda row: row["request_id"])
+    return sorted(rows_of(screen_requests(requests)), key=lambda row: row["request_id"])
 
 
 @pytest.fixture(scope="module")
 def verdicts(spark):
     payloads = [*PUBLISHED, *REFUSED]
-    return dict(zip(payloads, judged(spark, payloads)))
+    return dict(zip(payloads, screened(spark, payloads)))
 
 
 @pytest.mark.parametrize("payload", PUBLISHED, ids=[json.dumps(values) for values in PUBLISHED.values()])
@@ -141,7 +142,7 @@ def bind_by_hand(value, data_type):
     return float(text) if data_type == DOUBLE else int(float(text))
 
 
-def judge_by_hand(payload: str | None) -> tuple[int, str | None]:
+def screen_by_hand(payload: str | None) -> tuple[int, str | None]:
     try:
         value, _ = json.JSONDecoder(parse_float=Number, parse_int=Number).raw_decode((payload or "").lstrip())
         require(isinstance(value, dict))
@@ -159,9 +160,9 @@ def test_spark_agrees_with_binding_by_hand(spark, small_dir):
     for key in SPOILABLE_KEYS:
         payloads += [with_text(**{key: text}) for text in texts]
         payloads += [with_text(**{key: f'{text}, "{key}": {draw.choice(texts)}'}) for text in texts]
-    for payload, row in zip(payloads, judged(spark, payloads)):
+    for payload, row in zip(payloads, screened(spark, payloads)):
         wire_form = json.dumps(json.loads(row["payload"])) if row["status_code"] == 200 else None
-        assert (row["status_code"], wire_form) == judge_by_hand(payload), payload
+        assert (row["status_code"], wire_form) == screen_by_hand(payload), payload
 
 
 def count_scalars(value) -> int:
@@ -173,5 +174,5 @@ def count_scalars(value) -> int:
 def test_normalising_again_changes_nothing(spark, odd_dir):
     rows = rows_of(normalize_events(spark, odd_dir))
     payloads = [row["payload"] for row in rows]
-    assert [row["payload"] for row in judged(spark, payloads)] == payloads
+    assert [row["payload"] for row in screened(spark, payloads)] == payloads
     assert [row["value_count"] for row in rows] == [count_scalars(json.loads(payload)) for payload in payloads]

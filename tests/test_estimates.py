@@ -54,7 +54,8 @@ def test_hot_keys_among_more_keys_than_the_sketch_tracks(spark, tmp_path):
     rows = rows_of(approx_hot_keys(spark, str(tmp_path)))
     assert {row["ordering_key"] for row in rows} == {"hot", "warm"}
     for row in rows:
-        assert (row["estimated_rows"], row["total_rows"]) == (pytest.approx(counts[row["ordering_key"]], abs=100), 100_000)
+        assert row["estimated_rows"] == pytest.approx(counts[row["ordering_key"]], abs=100)
+        assert row["total_rows"] == 100_000
 
 
 def test_categories_beat_the_commonest_label(spark, small_dir):
@@ -77,7 +78,7 @@ def test_operating_profiles_are_tight_and_repeatable(spark, small_dir):
     rows = rows_of(models.cluster_brand_operations(spark, small_dir))
     values = np.array([[row[name] for name in models.OPERATING_FIELDS] for row in rows])
     points, clusters = (values - values.mean(0)) / values.std(0), np.array([row["cluster_id"] for row in rows])
-    distances = [np.linalg.norm(point - points[clusters == cluster].mean(0)) for point, cluster in zip(points, clusters)]
+    distances = np.linalg.norm(points - [points[clusters == cluster].mean(0) for cluster in clusters], axis=1)
     assert set(clusters) == set(range(5))
     assert [row["distance"] for row in rows] == pytest.approx(distances)
     assert np.square(distances).sum() <= np.square(points).sum() / 4
@@ -98,14 +99,16 @@ def test_failed_deliveries_get_higher_risks(spark, large_dir):
 
 
 def test_the_forecast_beats_the_mean(spark, large_dir):
-    times = dict(load_table(spark, large_dir, "inbound_messages").selectExpr("message_id", "unix_seconds(publish_time)").collect())
+    messages = load_table(spark, large_dir, "inbound_messages")
+    times = dict(messages.selectExpr("message_id", "unix_seconds(publish_time)").collect())
     start = models.FORECAST_START.timestamp() // 3600
     hours = Counter(seconds // 3600 for seconds in times.values())
     mean = sum(count for hour, count in hours.items() if hour < start) / (start - min(hours))
     rows = rows_of(models.forecast_topic_load(spark, large_dir))
     assert sorted(row["hour_start"] for row in rows) == [models.FORECAST_START + timedelta(hours=n) for n in range(168)]
     assert all(row["actual"] == hours[row["hour_start"].timestamp() // 3600] for row in rows)
-    assert sum(abs(row["forecast"] - row["actual"]) for row in rows) <= 0.7 * sum(abs(mean - row["actual"]) for row in rows)
+    error = sum(abs(row["forecast"] - row["actual"]) for row in rows)
+    assert error <= 0.7 * sum(abs(mean - row["actual"]) for row in rows)
 
 
 def test_the_forecast_does_not_look_at_its_own_week(spark, tmp_path):

@@ -57,17 +57,24 @@ def test_landed_lines_that_are_no_request_are_quarantined(spark, tmp_path, outpu
     landing = Path(tmp_path, "landing")
     landing.mkdir()
     strays = ["not json", '{"payload": "{}"}', "[]"]
-    for name, lines in {"a": [line(1, json.dumps(event(), indent=1)), *strays], "b": [line(1, "{}"), line(2, None)]}.items():
+    files = {"a": [line(1, json.dumps(event(), indent=1)), *strays], "b": [line(1, "{}"), line(2, None)]}
+    for name, lines in files.items():
         Path(landing, f"{name}.jsonl").write_text("\n".join(lines))
         publishing.publish_landed_files_job(spark, str(landing), f"{output}/topic", output)
-    assert values(publish.read_answers(spark, output), "request_id", "run_number", "status_code") == [(1, 1, 200), (2, 2, 400)]
+    answers = publish.read_answers(spark, output)
+    assert values(answers, "request_id", "run_number", "status_code") == [(1, 1, 200), (2, 2, 400)]
     assert values(spark.read.parquet(f"{output}/quarantine"), "bad_line") == sorted(strays)
 
 
 def test_ingest_sets_aside_conflicts_and_unreadable_bytes(spark, tmp_path, output):
     copy = add_file(tmp_path, "stored_documents", [document("taken", {"n": 0}), document("x", {}, ns="other.products")])
     add_file(tmp_path, "inbound_messages", [message("2", 1, {"_id": "x"}), message("1", 1, {"_id": {"$oid": "x"}})])
-    later = [message("3", 2, {"_id": "x"}), message("4", 2, {"_id": "taken"}), message("5", -999, {}), message("6", 3, UNREADABLE)]
+    later = [
+        message("3", 2, {"_id": "x"}),
+        message("4", 2, {"_id": "taken"}),
+        message("5", -999, {}),
+        message("6", 3, UNREADABLE),
+    ]
     topic = add_file(tmp_path, "inbound_messages", later)
     arguments = (spark, topic, output, "catalog_db", "products")
     ingest.ingest_job(*arguments, initial_copy=copy, pace=Pace(max_files=1))
@@ -89,11 +96,14 @@ def test_a_second_backfill_stores_nothing(spark, table, output):
 
 
 def test_refused_messages_can_be_redelivered_with_a_repair_step(spark, tmp_path, output):
-    topic = add_file(tmp_path, "inbound_messages", [message("1", 0, {}), message("2", 0, "[]", source="a"), message("3", 0, UNREADABLE)])
+    messages = [message("1", 0, {}), message("2", 0, "[]", source="a"), message("3", 0, UNREADABLE)]
+    topic = add_file(tmp_path, "inbound_messages", messages)
     consumers.subscribe_job(spark, topic, "feed", [f"{output}/one"], output)
     nacked = read_output(spark, f"{output}/feed/nacked", consumers.NACKED_MESSAGE)
-    assert values(nacked, "message_data", "attributes", "attempt") == [(UNREADABLE, [], 1), (b"[]", [("source", "a")], 1)]
-    retried = retries.redeliver_failed(nacked, output, lambda rows: rows.withColumn("is_accepted", F.col("message_id") == "2"))
+    kept = values(nacked, "message_data", "attributes", "attempt")
+    assert kept == [(UNREADABLE, [], 1), (b"[]", [("source", "a")], 1)]
+    is_repaired = F.col("message_id") == "2"
+    retried = retries.redeliver_failed(nacked, output, lambda rows: rows.withColumn("is_accepted", is_repaired))
     assert values(retried, "message_id", "attempt", "result") == [("2", 2, "recovered"), ("3", 2, "failed")]
     assert values(spark.read.parquet(f"{output}/recovered"), "message_data") == [b"[]"]
 
@@ -122,16 +132,19 @@ def test_a_dead_letter_keeps_its_bytes_and_attributes(table, output):
 
 
 def test_repair_quarantines_what_yields_nothing(spark, table, output):
-    messages = table("inbound_messages", message("1", 0, [event()]), message("2", 0, "[1]"), message("3", 0, UNREADABLE), message("4", 0, {}))
+    contents = {"1": [event()], "2": "[1]", "3": UNREADABLE, "4": {}}
+    messages = table("inbound_messages", *[message(number, 0, content) for number, content in contents.items()])
     [repaired] = rows_of(retries.repair_wrapped_payloads(messages, f"{output}/retry", f"{output}/quarantine"))
-    assert (json.loads(repaired["message_data"]), dict(repaired["attributes"])["eventType"]) == (event(), "BRAND_CREATED")
+    assert json.loads(repaired["message_data"]) == event()
+    assert dict(repaired["attributes"])["eventType"] == "BRAND_CREATED"
     assert values(spark.read.parquet(f"{output}/quarantine"), "message_id") == ["2", "3"]
 
 
 def test_change_messages_have_an_envelope_and_a_folder_per_collection(spark, table, tmp_path, output):
     table("stored_documents", document("a", {"n": 1}, ns="shop.brands.old"))
     table("change_log", change(1, "replace", "b", {"_id": "b"}), change(2, "delete", "b", {"stale": True}))
-    payloads = [json.loads(text) for _, text in values(change_queries.cdc_job(spark, str(tmp_path), output), "op", "payload")]
+    messages = change_queries.cdc_job(spark, str(tmp_path), output)
+    payloads = [json.loads(text) for _, text in values(messages, "op", "payload")]
     source = {"name": "cdc", "db": "catalog_db", "collection": "products", "snapshot": False}
     common = {"key": "b", "before": None, "source": source, "ts_ms": 1_740_960_000_000}
     snapshot_source = {"name": "cdc", "db": "shop", "collection": "brands.old", "snapshot": True}
@@ -145,7 +158,8 @@ def test_change_messages_have_an_envelope_and_a_folder_per_collection(spark, tab
 
 def test_an_export_restores_what_the_store_lost_and_only_once(spark, table, output):
     odd_ns = "läden db.a/b+c"
-    exported = [document("kept", {"n": 1}), document("lost", '{\n"n": 9007199254740993}', ns=odd_ns), document("bad", "[]")]
+    lost = document("lost", '{\n"n": 9007199254740993}', ns=odd_ns)
+    exported = [document("kept", {"n": 1}), lost, document("bad", "[]")]
     documents = table("stored_documents", *exported)
     transfer.export_store(documents, f"{output}/export")
     export = transfer.export_store(documents, f"{output}/export")
@@ -155,10 +169,14 @@ def test_an_export_restores_what_the_store_lost_and_only_once(spark, table, outp
     live = table("later_documents", document("kept", {"n": 2}))
     for _ in range(2):
         outcomes = transfer.import_store(export, live, output)
-        assert values(outcomes, "ns", "doc_id", "line_count", "outcome") == [(PRODUCTS, "kept", 1, "conflict"), (odd_ns, "lost", 1, "restored")]
+        assert values(outcomes, "ns", "doc_id", "line_count", "outcome") == [
+            (PRODUCTS, "kept", 1, "conflict"),
+            (odd_ns, "lost", 1, "restored"),
+        ]
     bodies = [json.loads(body) for _, body in values(transfer.read_restored_store(spark, output), "doc_id", "body")]
     assert bodies == [{"n": 2}, {"_id": {"$oid": "lost"}, "n": 9007199254740993}]
-    assert values(spark.read.parquet(current_version(spark, f"{output}/quarantine")), "json_line") == ['{"no": "id"}', "{cut"]
+    quarantine = spark.read.parquet(current_version(spark, f"{output}/quarantine"))
+    assert values(quarantine, "json_line") == ['{"no": "id"}', "{cut"]
 
 
 def test_lenient_dialects_become_strict_json(spark, table, tmp_path):
@@ -173,13 +191,21 @@ def test_lenient_dialects_become_strict_json(spark, table, tmp_path):
             ["bare_keys", "shell_constructors", "single_quotes", "trailing_text"],
         ),
         '{"a": [ISODate("2025-03-05T08:09:10Z"), new Date(5), NumberInt("7"), NumberLong(9), NumberDecimal("1.50")]}': (
-            {"a": [{"$date": "2025-03-05T08:09:10Z"}, {"$date": 5}, 7, {"$numberLong": "9"}, {"$numberDecimal": "1.50"}]},
+            {
+                "a": [
+                    {"$date": "2025-03-05T08:09:10Z"},
+                    {"$date": 5},
+                    7,
+                    {"$numberLong": "9"},
+                    {"$numberDecimal": "1.50"},
+                ]
+            },
             ["shell_constructors"],
         ),
         **dict.fromkeys(["{'a': 1", "[{a: 1}]", "{a: Unknown(1)}", "", None], (None, [])),
     }
     table("publish_requests", *[request(number, payload) for number, payload in enumerate(cases)])
-    rows = sorted(rows_of(store_queries.ingest_lenient_dialects(spark, str(tmp_path))), key=lambda row: row["request_id"])
+    rows = rows_of(store_queries.ingest_lenient_dialects(spark, str(tmp_path)).orderBy("request_id"))
     assert [(row["body"] and json.loads(row["body"]), row["dialects"]) for row in rows] == list(cases.values())
     assert [row["outcome"] for row in rows] == ["stored"] * 6 + ["rejected"] * 5
     assert rows[4]["doc_id"] == oid
@@ -208,7 +234,8 @@ def test_a_late_event_unites_two_sessions(spark, tmp_path, output):
     def run(*minutes: int) -> list:
         edits = [message(str(n), 999, event(eventTimestamp=at(n).isoformat(), brandId=f"B-{n // 40}")) for n in minutes]
         sessions.edit_sessions_job(spark, add_file(tmp_path, "inbound_messages", edits), output)
-        return values(sessions.edit_sessions(spark, output).read(), "session_start", "session_end", "event_count", "brand_count")
+        current = sessions.edit_sessions(spark, output).read()
+        return values(current, "session_start", "session_end", "event_count", "brand_count")
 
     assert run(0, 60, 91) == [(at(0), at(0), 1, 1), (at(60), at(60), 1, 1), (at(91), at(91), 1, 1)]
     assert run(30) == [(at(0), at(60), 3, 2), (at(91), at(91), 1, 1)]

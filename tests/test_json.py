@@ -41,8 +41,9 @@ def test_the_schemaless_and_the_syntax_check(spark):
 
 def test_fields_are_null_unless_they_have_their_own_json_type(spark):
     spellings = ['"3"', "3", "3.0", "30e-1", "3.7", "2147483648", "true", "null", "[3]"]
-    bodies = [f'{{"brand": {{"status": {v}, "businessPriority": {v}, "qualityRating": {v}, "isExclusive": {v}}}}}' for v in spellings]
-    rows = rows_of(with_fields(texts(spark, bodies), "text", "status", "business_priority", "quality_rating", "is_exclusive"))
+    template = '{"brand": {"status": @, "businessPriority": @, "qualityRating": @, "isExclusive": @}}'
+    bodies = texts(spark, [template.replace("@", spelling) for spelling in spellings])
+    rows = rows_of(with_fields(bodies, "text", "status", "business_priority", "quality_rating", "is_exclusive"))
     assert [row["status"] for row in rows] == ["3"] + [None] * 8
     assert [row["business_priority"] for row in rows] == [None, 3, 3, 3] + [None] * 5
     assert [row["quality_rating"] for row in rows] == [None, 3, 3, 3, 3.7, 2**31, None, None, None]
@@ -50,7 +51,8 @@ def test_fields_are_null_unless_they_have_their_own_json_type(spark):
 
 
 def test_a_mistyped_parent_spoils_only_its_own_fields_and_the_last_repeated_key_counts(spark):
-    body = '{"brand": {"localization": {"de": {}, "de": {"tagline": "b"}}, "status": "A", "status": "B"}, "eventMetadata": %s}'
+    brand = '{"localization": {"de": {}, "de": {"tagline": "b"}}, "status": "A", "status": "B"}'
+    body = '{"brand": ' + brand + ', "eventMetadata": %s}'
     bodies = [body % '{"eventTimestamp": -0.0000001}', body % '[{"eventTimestamp": 1}]']
     rows = rows_of(with_fields(texts(spark, bodies), "text", "status", "localization", "event_timestamp"))
     assert [row["status"] for row in rows] == ["B", "B"]
@@ -95,15 +97,19 @@ def test_every_spelling_of_a_number_is_the_same_value(spark, numbers):
 
 
 def test_supplied_ids(spark):
-    ids = {'"a"': "a", '""': "", '{"$oid": "5e"}': "5e", '{"$oid": 5}': '{"$oid":5}', "17": "17", "true": "true", "null": None}
+    ids = {'"a"': "a", '""': "", '{"$oid": "5e"}': "5e", "17": "17", "true": "true", "null": None}
+    ids['{"$oid": 5}'] = '{"$oid":5}'
     ids['{"b": 1, "a": [2]}'] = '{"b":1,"a":[2]}'
-    messages = texts(spark, [f'{{"_id": {text}}}' for text in ids]).select(F.col("text").cast("binary").alias("message_data"))
+    bodies = texts(spark, [f'{{"_id": {text}}}' for text in ids])
+    messages = bodies.select(F.col("text").cast("binary").alias("message_data"))
     assert [row["supplied_id"] for row in rows_of(parse_documents(messages))] == list(ids.values())
 
 
 def test_an_exported_line_has_one_id_and_every_digit(spark):
-    rest = f'"n": [{10**45 + 1}, 1e400, 0.10], "s": "a\N{LINE SEPARATOR}\\n\\"_id\\":null", "in": {{"_id": null}}, "z": null'
-    bodies = ["{}", " {\r\n} ", f"{{\n{rest}}}", f'{{"_id": null, {rest}}}', '{"_id": null}', f'{{"_id": 1, {rest}, "_id": 2}}']
+    text = '"a\N{LINE SEPARATOR}\\n\\"_id\\":null"'
+    rest = f'"n": [{10**45 + 1}, 1e400, 0.10], "s": {text}, "in": {{"_id": null}}, "z": null'
+    bodies = ["{}", " {\r\n} ", '{"_id": null}']
+    bodies += [f"{{\n{rest}}}", f'{{"_id": null, {rest}}}', f'{{"_id": 1, {rest}, "_id": 2}}']
     documents = texts(spark, [*bodies, "[]"]).select(F.col("text").alias("body"), F.lit('d"1').alias("doc_id"))
     *rows, no_object = rows_of(export_documents(documents))
     assert no_object["json_line"] is None
@@ -137,7 +143,8 @@ def test_deltas_tell_true_from_one_but_not_four_from_four_point_zero(spark):
 
 
 def test_text_helpers(spark):
-    assert apply(spark, lambda text: decode_utf8(F.unhex(text)), ["61FF62", None]) == ["a\N{REPLACEMENT CHARACTER}b", ""]
+    decoded = apply(spark, lambda text: decode_utf8(F.unhex(text)), ["61FF62", None])
+    assert decoded == ["a\N{REPLACEMENT CHARACTER}b", ""]
     assert apply(spark, root_upper, ['{"ok":true,"s":"straße ﬁ i\\n"}']) == ['{"OK":TRUE,"S":"STRASSE FI I\\N"}']
 
 

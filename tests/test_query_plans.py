@@ -2,7 +2,7 @@
 
 from shelfstream.operators.events import current_brands
 from shelfstream.operators.messages import check_syntax, read_messages, uppercase_payloads
-from shelfstream.operators.requests import judge_requests
+from shelfstream.operators.requests import screen_requests
 from shelfstream.plans.registry import named_queries
 from shelfstream.sources.readers import load_table
 
@@ -17,7 +17,7 @@ def plan_of(rows, capsys) -> str:
 def test_publishing_checking_and_relaying_neither_shuffle_nor_leave_the_jvm(spark, small_dir, capsys):
     messages = load_table(spark, small_dir, "inbound_messages")
     requests = load_table(spark, small_dir, "publish_requests")
-    for rows in (judge_requests(requests), check_syntax(messages), uppercase_payloads(read_messages(messages))):
+    for rows in (screen_requests(requests), check_syntax(messages), uppercase_payloads(read_messages(messages))):
         plan = plan_of(rows, capsys)
         assert "Exchange" not in plan and "Python" not in plan
 

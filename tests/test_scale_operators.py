@@ -1,7 +1,7 @@
 """The operators that split hot keys agree with brute force, and really split them."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations
 from math import ceil
 
@@ -16,14 +16,17 @@ from tests.results import rows_of
 
 
 def largest_task_share(rows) -> float:
-    sizes = [row["count"] for row in rows_of(rows.groupBy(F.spark_partition_id()).agg(F.count(F.struct("*")).alias("count"), F.max(F.hash("*"))))]
+    sizes = Counter(row["task"] for row in rows_of(rows.withColumn("task", F.spark_partition_id()))).values()
     return max(sizes) / sum(sizes)
 
 
 @pytest.mark.parametrize("keys", [["brand"], []])
 def test_running_aggregates_match_brute_force(spark, keys):
     draw = random.Random(3)
-    rows = [(draw.choice(["hot", "hot", None, f"k{draw.randrange(40)}"]), n, draw.choice([None, draw.randrange(99)])) for n in range(600)]
+    rows = [
+        (draw.choice(["hot", "hot", None, f"k{draw.randrange(40)}"]), place, draw.choice([None, draw.randrange(99)]))
+        for place in range(600)
+    ]
     result = ordered.with_running(
         spark.createDataFrame(draw.sample(rows, len(rows)), "brand STRING, place INT, value INT"),
         keys,
@@ -63,11 +66,13 @@ def test_salted_join_spreads_a_hot_key_and_keeps_unmatched_rows(spark):
 def test_exact_percentiles_match_sorting(spark):
     draw = random.Random(5)
     values = {size: [draw.randrange(-9_000, 50_000) // 7 * 7 for _ in range(size)] for size in (1, 20, 21, 100, 2_000)}
-    rows = spark.createDataFrame([(size, value) for size in values for value in [*values[size], None]], "size INT, value BIGINT")
+    pairs = [(size, value) for size in values for value in [*values[size], None]]
+    rows = spark.createDataFrame(pairs, "size INT, value BIGINT")
     histogram = rows.groupBy(F.col("size").alias("group"), "value").agg(F.count("*").alias("frequency"))
     found = rows_of(ordered.exact_percentiles(histogram, ["group"], p50=50, p95=95))
     assert {row["group"]: (row["p50"], row["p95"]) for row in found} == {
-        size: tuple(sorted(group)[ceil(size * percent / 100) - 1] for percent in (50, 95)) for size, group in values.items()
+        size: tuple(sorted(group)[ceil(size * percent / 100) - 1] for percent in (50, 95))
+        for size, group in values.items()
     }
 
 
@@ -79,7 +84,8 @@ def test_components_of_chains_hubs_and_loops(spark, remainder_edges):
     members = defaultdict(list)
     for row in rows_of(connected_components(spark.createDataFrame(edges, "a STRING, b STRING"), remainder_edges)):
         members[row["component"]].append(row["node"])
-    assert sorted(map(sorted, members.values())) == sorted(map(sorted, [chain, ["hub", *spokes], ["x", "y"], ["alone"]]))
+    expected = [chain, ["hub", *spokes], ["x", "y"], ["alone"]]
+    assert sorted(map(sorted, members.values())) == sorted(map(sorted, expected))
 
 
 def edit_distance(one: str, other: str) -> int:

@@ -49,7 +49,11 @@ def test_a_failed_run_passes_its_number_on(spark, tmp_path):
 def test_keyed_table_across_snapshots_deletes_and_null_keys(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "name STRING, value INT", ["name"], snapshot_every=2)
     table.start_from(spark.createDataFrame([("a", 0), ("b", 0), (None, 0)], table.schema))
-    batches = [[("a", 1, False), (None, 1, False)], [("b", None, True), ("a", 2, False)], [("b", 3, False), ("a", 3, True)]]
+    batches = [
+        [("a", 1, False), (None, 1, False)],
+        [("b", None, True), ("a", 2, False)],
+        [("b", 3, False), ("a", 3, True)],
+    ]
     for version, rows in enumerate(batches, 1):
         table.upsert(spark.createDataFrame(rows, f"{table.schema}, is_deleted BOOLEAN"), version)
     assert dict(table.read().collect()) == {"b": 3, None: 1}
