@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfstream.operators.messages import ARRIVAL_ORDER
+from shelfstream.operators.messages import ARRIVAL_ORDER, distinct_messages
 from shelfstream.sources.writers import replace_table
 
 DEFAULT_RETENTION = timedelta(days=7)
@@ -21,8 +21,8 @@ def with_tier(messages: DataFrame, retention: timedelta = DEFAULT_RETENTION) ->
 def compact_topic(messages: DataFrame, table: str, retention: timedelta = DEFAULT_RETENTION) -> DataFrame:
     """Write each message once, in folders by tier and day, and return the rows as read back.
 
-    Copies agree in publish time. So one shuffle by time both brings them together and leaves each task
-    with few days to write, while a busy day spreads over many tasks.
+    Rebalancing gives a quiet day one file and spreads a busy one over many, each sorted by time.
     """
-    compacted = with_tier(messages, retention).repartitionByRange(*ARRIVAL_ORDER).dropDuplicates(ARRIVAL_ORDER)
+    by_day = with_tier(distinct_messages(messages), retention).hint("rebalance", "tier", "publish_day")
+    compacted = by_day.sortWithinPartitions("tier", "publish_day", *ARRIVAL_ORDER)
     return replace_table(compacted, table, ["tier", "publish_day"])

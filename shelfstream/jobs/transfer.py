@@ -7,7 +7,8 @@ from shelfstream.operators.documents import DOCUMENT_KEY, export_documents, pars
 from shelfstream.operators.groups import unseen
 from shelfstream.session import configure
 from shelfstream.sources.collections import with_collection_folder
-from shelfstream.sources.readers import read_output
+from shelfstream.sources.folders import Folder
+from shelfstream.sources.readers import no_rows, read_output
 from shelfstream.sources.schemas import DOCUMENT
 from shelfstream.sources.scratch import cached
 from shelfstream.sources.writers import append_batch, replace_table, write_version
@@ -32,7 +33,9 @@ def export_store(documents: DataFrame, output: str) -> str:
 
 def read_export(spark: SparkSession, export: str) -> DataFrame:
     """The lines of an export with their `ns`. They are read as text, so no field is lost."""
-    lines = configure(spark).read.schema("value STRING, ns STRING").text(export)
+    folder, schema = Folder(spark, export), "value STRING, ns STRING"
+    is_empty = folder.exists() and not folder.partitions("ns")
+    lines = no_rows(spark, schema) if is_empty else configure(spark).read.schema(schema).text(export)
     return lines.select(F.url_decode(F.coalesce("ns", F.lit(""))).alias("ns"), F.col("value").alias("json_line"))
 
 

@@ -123,7 +123,7 @@ def cdc_route(change_events: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFra
         source.alias("source"),
         F.unix_millis("changed_at").alias("ts_ms"),
     )
-    identity = F.to_json(F.struct(*DOCUMENT_KEY, "change_seq", "op", "changed_at"))
+    identity = F.to_json(F.struct(topic, "doc_id", "change_seq", "op", "changed_at"))
     return export_documents(change_events).select(
         F.substring(F.sha2(identity, 256), 1, 32).alias("message_id"),
         F.col("changed_at").alias("publish_time"),

@@ -45,7 +45,7 @@ def read_messages(messages: DataFrame) -> DataFrame:
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
-    """Drop redelivered rows. A stream remembers each id for good, as a copy may come at any time."""
+    """Drop the redelivered rows of a batch. Most go before the shuffle, however many copies there are."""
     return messages.dropDuplicates(["message_id"])
 
 

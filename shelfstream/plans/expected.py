@@ -21,9 +21,13 @@ def statement(query: Callable, suffix: str = ".sql") -> str | None:
 
 
 def expected_sql(query: Callable) -> str | None:
-    """A query's statement with the shared relations as common table expressions, so that it runs alone."""
+    """A query's statement with the shared relations it uses as common table expressions, so that it runs alone."""
     select = statement(query)
     if select is None:
         return None
-    relations = re.findall(r"^CREATE TABLE (.*?\));$", shared_relations(), flags=re.MULTILINE | re.DOTALL)
-    return "WITH " + ",\n".join(relations) + f"\nSELECT * FROM (\n{select})"
+    relations = re.findall(r"^CREATE TABLE ((\w+) .*?\));$", shared_relations(), flags=re.MULTILINE | re.DOTALL)
+    used = []
+    for definition, name in reversed(relations):
+        if re.search(rf"\b{name}\b", "\n".join([select, *used])):
+            used.insert(0, definition)
+    return "WITH " + ",\n".join(used) + f"\nSELECT * FROM (\n{select})" if used else select

@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 
 from shelfstream.functions.json_values import Json
 from shelfstream.operators.fields import object_trees, tree
-from shelfstream.operators.groups import unseen
-from shelfstream.operators.messages import distinct_messages, read_messages
-from shelfstream.sources.readers import no_rows, read_output
+from shelfstream.operators.messages import read_messages
+from shelfstream.sources.readers import no_rows
 from shelfstream.sources.scratch import cached
 from shelfstream.sources.writers import append_batch, versions, write_version
+from shelfstream.streaming.copies import new_messages
 
 FIXED_COLUMNS = ["message_id", "publish_time", "payload"]
 
@@ -126,8 +126,7 @@ class EvolvingTable:
     def load(self, messages: DataFrame) -> None:
         """Append the events that the table lacks, widening the schema first where they call for it."""
         version = max(versions(self.spark, self.path), default=0)
-        loaded = read_output(self.spark, self.path, "message_id STRING, publish_time TIMESTAMP")
-        pending = unseen(distinct_messages(messages), loaded, ["message_id"], rising="publish_time")
+        pending = new_messages(messages, self.path)
         with cached(object_trees(read_messages(pending).select(FIXED_COLUMNS), F.col("payload"))) as events:
             event_count = events.count()
             if event_count == 0:

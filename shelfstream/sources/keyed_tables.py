@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfstream.operators.groups import last_by, match_keys
+from shelfstream.sources.folders import Folder
 from shelfstream.sources.readers import as_struct, no_rows, read_input
 from shelfstream.sources.writers import versions, write_once
 
@@ -57,6 +58,9 @@ class KeyedTable:
         untouched = match_keys(rows, upserts, self.keys, "left_anti")
         return untouched.unionByName(upserts.where(~F.col("is_deleted")).select(rows.columns))
 
+    def has_version(self, version: int) -> bool:
+        return Folder(self.spark, f"{self.path}/upserts/version={version}").exists()
+
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Set one row per key. Where the rows have a column `is_deleted`, true removes the key."""
         is_deleted = F.col("is_deleted") if "is_deleted" in rows.columns else F.lit(False)

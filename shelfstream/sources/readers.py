@@ -46,7 +46,7 @@ def read_output(spark: SparkSession, table: str, schema: StructType | str) -> Da
 
 
 def read_stream(
-    spark: SparkSession, path: str, schema: str, max_files: int | None = None, file_format: str = "parquet"
+    spark: SparkSession, path: str, schema: StructType | str, max_files: int | None = None, file_format: str = "parquet"
 ) -> DataFrame:
     """The files under a path as a stream, oldest first and at most `max_files` per micro-batch."""
     reader = configure(spark).readStream.format(file_format).schema(schema).option("recursiveFileLookup", True)

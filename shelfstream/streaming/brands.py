@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 
 from shelfstream.operators.events import EVENT_ORDER, event_rows
 from shelfstream.operators.groups import last_by
-from shelfstream.operators.messages import ARRIVAL_ORDER, attribute_map, distinct_messages
+from shelfstream.operators.messages import ARRIVAL_ORDER, attribute_map
 from shelfstream.operators.ordered import least_before, with_running
 from shelfstream.sources.keyed_tables import KeyedTable
 from shelfstream.sources.readers import read_input, read_subscription
 from shelfstream.sources.schemas import BRAND, MESSAGE
 from shelfstream.sources.scratch import cached
 from shelfstream.sources.writers import append_batch
-from shelfstream.streaming.runner import DRAIN, Batch, Pace, incremental_load, keep_current
+from shelfstream.streaming.copies import aggregate_distinct
+from shelfstream.streaming.runner import DRAIN, Batch, Pace, incremental_load
 
 STATE_FIELDS = ["display_name", "status", "business_priority", "quality_rating"]
 
@@ -28,16 +29,18 @@ def brand_states(spark: SparkSession, output: str) -> KeyedTable:
     return KeyedTable(spark, f"{output}/brands", schema, ["brand_id"])
 
 
-def current_brands_job(spark: SparkSession, topic: str, output: str, pace: Pace = DRAIN) -> None:
-    """Keep a table of every brand's latest state. A late event is counted but replaces no newer one."""
-    rows = event_rows(read_subscription(spark, topic, pace.max_files), "brand_id", "event_time", *STATE_FIELDS)
-    states = (
-        distinct_messages(rows.where(F.col("brand_id").isNotNull()))
-        .groupBy("brand_id")
+def _latest_states(events: DataFrame) -> DataFrame:
+    return (
+        events.groupBy("brand_id")
         .agg(F.max(F.struct(*EVENT_ORDER, *STATE_FIELDS)).alias("last"), F.count("*").alias("event_count"))
         .select("brand_id", "last.*", "event_count")
     )
-    keep_current(states, brand_states(spark, output), pace)
+
+
+def current_brands_job(spark: SparkSession, topic: str, output: str, pace: Pace = DRAIN) -> None:
+    """Keep a table of every brand's latest state. A late event is counted but replaces no newer one."""
+    rows = event_rows(read_subscription(spark, topic, pace.max_files), "brand_id", "event_time", *STATE_FIELDS)
+    aggregate_distinct(rows.where(F.col("brand_id").isNotNull()), _latest_states, brand_states(spark, output), pace)
 
 
 def advancing_events(events: DataFrame, known: DataFrame) -> DataFrame:

@@ -19,17 +19,11 @@ from shelfstream.sources.folders import Folder
 from shelfstream.sources.readers import read_input, read_output, read_stream
 from shelfstream.sources.schemas import CHANGE, DOCUMENT, MESSAGE
 from shelfstream.sources.writers import append_batch
+from shelfstream.streaming.copies import new_messages
 from shelfstream.streaming.ingest import ingest_job
 from shelfstream.streaming.runner import DRAIN, Batch, Pace, incremental_load
 
 
-def _publish_changes(change_events: DataFrame, topics: str, prefix: str, checkpoint: str, pace: Pace) -> None:
-    def append(batch: Batch) -> None:
-        append_batch(cdc_route(batch.rows, prefix), topics, batch.name, folder_by="topic")
-
-    incremental_load(change_events, append, f"{topics}/_checkpoints/{checkpoint}", pace)
-
-
 def cdc_job(
     spark: SparkSession, store: str, log: str, topics: str, prefix: str = DEFAULT_PREFIX, pace: Pace = DRAIN
 ) -> None:
@@ -40,15 +34,24 @@ def cdc_job(
     """
     snapshot = cdc_route(cdc_snapshot(read_input(spark, store, DOCUMENT)), prefix)
     append_batch(snapshot, topics, f"{prefix}-snapshot", folder_by="topic")
-    changes = change_rows(read_stream(spark, log, CHANGE, pace.max_files)).dropDuplicates(["change_seq"])
-    _publish_changes(cdc_log_events(changes), topics, prefix, prefix, pace)
+
+    def append(batch: Batch) -> None:
+        append_batch(new_messages(batch.rows, topics), topics, folder_by="topic")
+
+    changes = cdc_log_events(change_rows(read_stream(spark, log, CHANGE, pace.max_files)))
+    incremental_load(cdc_route(changes, prefix), append, f"{topics}/_checkpoints/{prefix}", pace)
 
 
 def follow_inserts_job(collection: Collection, topics: str, prefix: str = DEFAULT_PREFIX, pace: Pace = DRAIN) -> None:
     """Publish a change message for every document that is inserted into a collection."""
+
+    def append(batch: Batch) -> None:
+        append_batch(batch.rows, topics, batch.name, folder_by="topic")
+
     Folder(collection.spark, collection.path("documents")).create()
-    documents = read_stream(collection.spark, collection.path("documents"), DOCUMENT, pace.max_files)
-    _publish_changes(cdc_inserts(documents), topics, prefix, f"{prefix}.{collection.namespace}", pace)
+    inserts = cdc_inserts(read_stream(collection.spark, collection.path("documents"), DOCUMENT, pace.max_files))
+    checkpoint = f"{topics}/_checkpoints/{prefix}.{collection.namespace}"
+    incremental_load(cdc_route(inserts, prefix), append, checkpoint, pace, cache=False)
 
 
 def request_to_change_feed_job(

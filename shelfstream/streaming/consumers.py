@@ -3,9 +3,8 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from shelfstream.functions.text import folder_name
 from shelfstream.operators.events import with_event_fields
@@ -14,7 +13,6 @@ from shelfstream.operators.messages import (
     ARRIVAL_ORDER,
     attribute,
     check_syntax,
-    distinct_messages,
     is_owed,
     read_messages,
     split_ack_nack,
@@ -24,6 +22,7 @@ from shelfstream.sources.readers import read_input, read_subscription, read_topi
 from shelfstream.sources.schemas import MESSAGE, MESSAGE_COLUMNS, SUBSCRIPTION
 from shelfstream.sources.topics import append_new, fan_out, write_topic
 from shelfstream.sources.writers import append_batch
+from shelfstream.streaming.copies import distinct_writer, new_messages
 from shelfstream.streaming.runner import DRAIN, Batch, Pace, incremental_load
 
 PAYLOAD = "message_id STRING, publish_time TIMESTAMP, payload STRING"
@@ -37,15 +36,11 @@ MAX_SUBSCRIPTIONS = 1_000
 FALLBACK_ROUTE = "-unrouted"
 
 
-def _start_copy(stream: DataFrame, folder: str, pace: Pace) -> StreamingQuery:
-    writer = stream.writeStream.format("parquet").option("checkpointLocation", f"{folder}/_checkpoint")
-    return pace.trigger(writer).start(f"{folder}/messages")
-
-
 def tail_topic_job(spark: SparkSession, topic: str, since: datetime, output: str, pace: Pace = DRAIN) -> None:
     """Copy the payloads published at or after a moment to `output/messages`, without their attributes."""
     messages = read_messages(read_topic(spark, topic, since, pace.max_files))
-    _start_copy(messages.select("message_id", "publish_time", "payload"), output, pace).awaitTermination()
+    writer = messages.select("message_id", "publish_time", "payload").writeStream.format("parquet")
+    pace.run(writer.options(path=f"{output}/messages", checkpointLocation=f"{output}/_checkpoint"))
 
 
 def serve_subscriptions_job(
@@ -62,17 +57,12 @@ def serve_subscriptions_job(
     if len(rows) > MAX_SUBSCRIPTIONS:
         raise ValueError(f"one application serves at most {MAX_SUBSCRIPTIONS} subscriptions")
     messages = read_subscription(spark, topic, pace.max_files)
-    tables, queries = {}, []
-    try:
-        for name, folder, start_micros, event_type in rows:
-            owed = messages.where(is_owed(F.timestamp_micros(F.lit(start_micros)), F.lit(event_type)))
-            queries.append(_start_copy(distinct_messages(owed), f"{output}/subscription={folder}", pace))
-            tables[name] = f"{output}/subscription={folder}/messages"
-        while not all([query.awaitTermination(1) for query in queries]):
-            continue
-    finally:
-        for query in queries:
-            query.stop()
+    tables, writers = {}, []
+    for name, folder, start_micros, event_type in rows:
+        tables[name] = f"{output}/subscription={folder}"
+        owed = messages.where(is_owed(F.timestamp_micros(F.lit(start_micros)), F.lit(event_type)))
+        writers.append(distinct_writer(owed, tables[name], cache=False))
+    pace.run(*writers)
     return tables
 
 
@@ -133,8 +123,8 @@ def dedupe_events_job(spark: SparkSession, topic: str, out_topic: str, output: s
     def forward(batch: Batch) -> None:
         events = batch.rows.where("is_object").select(*MESSAGE_COLUMNS, "event_id", identity.alias("identity"))
         append_new(first_by(events, ["identity"], ARRIVAL_ORDER), out_topic, ["identity"])
-        unreadable = distinct_messages(batch.rows.where(~F.col("is_object")).select(MESSAGE_COLUMNS))
-        append_new(unreadable, f"{output}/quarantine", ["message_id"], rising="publish_time")
+        unreadable = batch.rows.where(~F.col("is_object")).select(MESSAGE_COLUMNS)
+        append_batch(new_messages(unreadable, f"{output}/quarantine"), f"{output}/quarantine")
 
     parsed = with_event_fields(read_subscription(spark, topic, pace.max_files), "event_id")
     incremental_load(parsed, forward, f"{output}/_checkpoint", pace)

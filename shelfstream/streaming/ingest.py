@@ -9,11 +9,12 @@ from pyspark.sql.types import DateType
 
 from shelfstream.layout import FIELDS, INSTANT, SCALAR_FIELDS, TEXT, record
 from shelfstream.operators.events import with_event_fields
-from shelfstream.operators.messages import distinct_messages, keep_content_where
+from shelfstream.operators.messages import keep_content_where
 from shelfstream.sources.collections import Collection
 from shelfstream.sources.readers import read_input, read_output, read_subscription
 from shelfstream.sources.schemas import DOCUMENT, MESSAGE, MESSAGE_COLUMNS
 from shelfstream.sources.writers import append_batch, numbered_run
+from shelfstream.streaming.copies import new_messages
 from shelfstream.streaming.runner import DRAIN, Batch, Pace, incremental_load
 
 RAW_MESSAGE = f"{MESSAGE}, run_number INT"
@@ -90,17 +91,18 @@ def warehouse_events_job(spark: SparkSession, topic: str, output: str, pace: Pac
 
     A late event adds a file to its own day. Messages that are no JSON object go to `output/quarantine`.
     """
+    table, quarantine = f"{output}/events", f"{output}/quarantine"
     parsed = with_event_fields(read_subscription(spark, topic, pace.max_files), "event_time", *SCALAR_FIELDS)
     slim = keep_content_where(parsed, ~F.col("is_object"))
 
     def append(batch: Batch) -> None:
-        events = batch.rows.where("is_object").withColumn("event_day", F.to_date("event_time"))
-        by_day = events.select(WAREHOUSE_EVENT.names).repartitionByRange("event_day", "message_id")
-        append_batch(by_day, f"{output}/events", batch.name, folder_by="event_day")
+        dated = batch.rows.where("is_object").withColumn("event_day", F.to_date("event_time"))
+        events = new_messages(dated.select(WAREHOUSE_EVENT.names), table)
+        append_batch(events.repartitionByRange("event_day", "message_id"), table, folder_by="event_day")
         unreadable = batch.rows.where(~F.col("is_object")).select(MESSAGE_COLUMNS)
-        append_batch(unreadable, f"{output}/quarantine", batch.name)
+        append_batch(new_messages(unreadable, quarantine), quarantine)
 
-    incremental_load(distinct_messages(slim), append, f"{output}/_checkpoint", pace)
+    incremental_load(slim, append, f"{output}/_checkpoint", pace)
 
 
 def read_warehouse_events(spark: SparkSession, output: str) -> DataFrame:

@@ -6,15 +6,16 @@ with the calendar and not with the traffic.
 
 from datetime import timedelta
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfstream.functions.json_text import is_json_object
 from shelfstream.operators.events import event_rows
-from shelfstream.operators.messages import distinct_messages, read_messages
+from shelfstream.operators.messages import read_messages
 from shelfstream.sources.keyed_tables import KeyedTable
 from shelfstream.sources.readers import read_subscription
-from shelfstream.streaming.runner import DRAIN, Pace, keep_current
+from shelfstream.streaming.copies import aggregate_distinct
+from shelfstream.streaming.runner import DRAIN, Pace, upsert_writer
 
 LATE_AFTER = timedelta(minutes=10)
 
@@ -31,17 +32,20 @@ def hourly_events(spark: SparkSession, output: str) -> KeyedTable:
     return KeyedTable(spark, f"{output}/hours", schema, ["hour_start", "source_system"])
 
 
-def hourly_events_job(spark: SparkSession, topic: str, output: str, pace: Pace = DRAIN) -> None:
-    """Keep event counts per sending system and hour of event time."""
-    messages = read_subscription(spark, topic, pace.max_files)
-    events = distinct_messages(event_rows(messages, "event_time", "source_system", "retry_count", "is_replay"))
-    hours = events.groupBy(F.date_trunc("hour", "event_time").alias("hour_start"), "source_system").agg(
+def _hourly_counts(events: DataFrame) -> DataFrame:
+    return events.groupBy(F.date_trunc("hour", "event_time").alias("hour_start"), "source_system").agg(
         F.count("*").alias("event_count"),
         F.count_if(F.col("publish_time") > F.col("event_time") + F.lit(LATE_AFTER)).alias("late_count"),
         F.count_if(F.col("retry_count") > 0).alias("retried_count"),
         F.count_if("is_replay").alias("replay_count"),
     )
-    keep_current(hours, hourly_events(spark, output), pace)
+
+
+def hourly_events_job(spark: SparkSession, topic: str, output: str, pace: Pace = DRAIN) -> None:
+    """Keep event counts per sending system and hour of event time."""
+    messages = read_subscription(spark, topic, pace.max_files)
+    rows = event_rows(messages, "event_time", "source_system", "retry_count", "is_replay")
+    aggregate_distinct(rows, _hourly_counts, hourly_events(spark, output), pace)
 
 
 def reject_rates(spark: SparkSession, output: str) -> KeyedTable:
@@ -65,4 +69,4 @@ def reject_rate_job(spark: SparkSession, topic: str, output: str, pace: Pace = D
             }
         )
     )
-    keep_current(windows, reject_rates(spark, output), pace)
+    pace.run(upsert_writer(windows, reject_rates(spark, output)))

@@ -1,7 +1,7 @@
-"""Running a stream batch by batch."""
+"""Running streams batch by batch."""
 
-from collections.abc import Callable
-from contextlib import ExitStack
+from collections.abc import Callable, Sequence
+from contextlib import ExitStack, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -10,22 +10,33 @@ from pyspark.sql.streaming import DataStreamWriter
 from shelfstream.sources.keyed_tables import KeyedTable
 from shelfstream.sources.scratch import cached
 
-ADAPTIVE_EXECUTION = "spark.sql.adaptive.enabled"
-
 
 @dataclass(frozen=True)
 class Pace:
     """How a streaming job takes its input.
 
-    Without an `interval`, such as "1 second", it handles what is there and stops. `max_files` limits the
-    size of a micro-batch.
+    Without an `interval`, such as "1 minute", it handles what is there and stops. `max_files` limits the size
+    of a micro-batch.
     """
 
     interval: str | None = None
     max_files: int | None = None
 
-    def trigger(self, writer: DataStreamWriter) -> DataStreamWriter:
-        return writer.trigger(processingTime=self.interval) if self.interval else writer.trigger(availableNow=True)
+    def run(self, *writers: DataStreamWriter) -> None:
+        """Run streams side by side until all have ended. If one fails, the others are stopped."""
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        with ExitStack() as cleanup:
+            running = []
+            for writer in writers:
+                running.append(writer.trigger(**trigger).start())
+                cleanup.callback(running[-1].stop)
+            while running:
+                running = [query for query in running if not query.awaitTermination(timeout=1)]
+
+    def run_chain(self, writers: Sequence[DataStreamWriter]) -> None:
+        """Run streams of which each reads what the one before it writes."""
+        for stage in [writers] if self.interval else [[writer] for writer in writers]:
+            self.run(*stage)
 
 
 DRAIN = Pace()
@@ -43,41 +54,35 @@ class Batch:
     name: str
 
 
-def incremental_load(
-    stream: DataFrame,
-    sink: Callable[[Batch], None],
-    checkpoint: str,
-    pace: Pace = DRAIN,
-    output_mode: str = "append",
-    cache: bool = True,
-) -> None:
-    """Hand the sink everything that the checkpoint has not yet acknowledged.
+Sink = Callable[[Batch], None]
+
 
-    A batch is acknowledged once the sink has returned, so the sink must tolerate a repeat of it. With
-    `cache`, the rows are computed exactly once, before the sink runs. A stateful stream needs that: its
-    state only advances when its rows are computed, and a sink may skip a batch that it already wrote.
+def batch_writer(stream: DataFrame, sink: Sink, checkpoint: str, cache: bool = True) -> DataStreamWriter:
+    """A stream that hands its batches to a sink, cached unless reading them again costs less.
+
+    A batch is acknowledged once the sink has returned, so the sink must tolerate a repeat of it.
     """
 
     def handle(rows: DataFrame, batch_id: int) -> None:
-        session = rows.sparkSession
-        stream_id = session.sparkContext.getLocalProperty("sql.streaming.queryId")
-        with ExitStack() as cleanup:
-            if cache:
-                cleanup.enter_context(cached(rows)).write.format("noop").mode("append").save()
-            # Spark turns adaptive execution off for stateful streams. The sink runs plain batch queries,
-            # which need it to size their shuffles and output files.
-            cleanup.callback(session.conf.set, ADAPTIVE_EXECUTION, session.conf.get(ADAPTIVE_EXECUTION))
-            session.conf.set(ADAPTIVE_EXECUTION, stream.sparkSession.conf.get(ADAPTIVE_EXECUTION))
+        stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        with cached(rows) if cache else nullcontext():
             sink(Batch(rows, batch_id + 1, f"{stream_id}-{batch_id + 1}"))
 
-    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
-    pace.trigger(writer.foreachBatch(handle)).start().awaitTermination()
+    return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
+
+
+def incremental_load(stream: DataFrame, sink: Sink, checkpoint: str, pace: Pace = DRAIN, cache: bool = True) -> None:
+    """Hand the sink everything that the checkpoint has not yet acknowledged."""
+    pace.run(batch_writer(stream, sink, checkpoint, cache))
 
 
-def keep_current(aggregate: DataFrame, table: KeyedTable, pace: Pace = DRAIN) -> None:
-    """Upsert into a table the rows of a streaming aggregate that each batch changes."""
+def upsert_writer(aggregate: DataFrame, table: KeyedTable) -> DataStreamWriter:
+    """A stream that upserts into a table the rows of an aggregate that each batch changes."""
 
     def upsert(batch: Batch) -> None:
+        if table.has_version(batch.number):
+            # A repeat skips the write, but the aggregate's state advances only when its rows are computed.
+            batch.rows.write.format("noop").mode("append").save()
         table.upsert(batch.rows, batch.number)
 
-    incremental_load(aggregate, upsert, f"{table.path}/_checkpoint", pace, output_mode="update")
+    return batch_writer(aggregate, upsert, f"{table.path}/_checkpoint", cache=False).outputMode("update")

@@ -1,7 +1,7 @@
 """Editors' working sessions, kept current without a watermark.
 
 Spark's session windows either drop late events or rewrite all sessions in every batch, and they put all
-events of an editor into one task. Here events are counted into slots as long as the session gap. Two
+events of an editor into one task. Here events are sorted into slots as long as the session gap. Two
 events of one slot always share a session, so sessions are merged from slots, of which even the busiest
 editor has 48 a day.
 """
@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from shelfstream.operators.events import event_rows
 from shelfstream.operators.groups import salted_join
-from shelfstream.operators.messages import distinct_messages
 from shelfstream.sources.keyed_tables import KeyedTable
 from shelfstream.sources.readers import read_output, read_subscription
 from shelfstream.sources.scratch import materialize
 from shelfstream.sources.writers import append_batch
+from shelfstream.streaming.copies import new_messages
 from shelfstream.streaming.runner import DRAIN, Batch, Pace, incremental_load
 
 GAP_MICROS = 30 * 60 * 1_000_000
@@ -51,10 +51,9 @@ def _merge_spans(spans: DataFrame) -> DataFrame:
 def session_upserts(new_events: DataFrame, sessions: DataFrame, activity: DataFrame) -> DataFrame:
     """The sessions that new events open, extend or unite, and tombstones for those that they swallow.
 
-    `activity` has the event counts per editor, slot and brand, the new events included. Only the sessions
-    that change are recounted from it.
+    `activity` has every event once, the new ones included. Only the sessions that they touch are recounted.
     """
-    new_spans = new_events.groupBy("initiated_by", _slot("event_time")).agg(
+    new_spans = new_events.groupBy("initiated_by", "slot").agg(
         F.min("event_time").alias("first"), F.max("event_time").alias("last"), F.lit(True).alias("is_new")
     )
     old_spans = sessions.select("initiated_by", "session_start", "session_end", F.lit(False))
@@ -66,9 +65,9 @@ def session_upserts(new_events: DataFrame, sessions: DataFrame, activity: DataFr
     # The distinct slots grow with the calendar only, so they can be broadcast to cut the history in its scan.
     concurrent = activity.join(F.broadcast(covered.select("slot").distinct()), "slot", "left_semi")
     recounted = (
-        salted_join(concurrent, covered, ["initiated_by", "slot"], spread_by="brand_id")
+        salted_join(concurrent, covered, ["initiated_by", "slot"], spread_by="message_id")
         .groupBy(*SESSION_KEY, "session_end")
-        .agg(F.sum("events").alias("event_count"), F.count_distinct("brand_id").alias("brand_count"))
+        .agg(F.count("*").alias("event_count"), F.count_distinct("brand_id").alias("brand_count"))
         .withColumn("is_deleted", F.lit(False))
     )
     swallowed = touched.where(~F.col("is_new") & (F.col("first") != F.col("session_start"))).select(
@@ -82,14 +81,11 @@ def edit_sessions_job(spark: SparkSession, topic: str, output: str, pace: Pace =
     table = edit_sessions(spark, output)
 
     def update(batch: Batch) -> None:
-        counted = batch.rows.groupBy("initiated_by", _slot("event_time").alias("slot"), "brand_id").agg(
-            F.count("*").alias("events")
-        )
-        append_batch(counted, f"{output}/activity", batch.name)
-        activity = read_output(spark, f"{output}/activity", counted.schema)
+        append_batch(new_messages(batch.rows, f"{output}/activity"), f"{output}/activity")
+        activity = read_output(spark, f"{output}/activity", batch.rows.schema)
         sessions = table.read(before=batch.number, among=batch.rows.select("initiated_by").distinct())
         table.upsert(session_upserts(batch.rows, sessions, activity), batch.number)
 
     rows = event_rows(read_subscription(spark, topic, pace.max_files), "initiated_by", "event_time", "brand_id")
-    events = distinct_messages(rows.where(F.col("initiated_by").isNotNull()))
+    events = rows.where(F.col("initiated_by").isNotNull()).withColumn("slot", _slot("event_time"))
     incremental_load(events, update, f"{output}/_checkpoint", pace)

@@ -167,7 +167,8 @@ def add_file(data_dir: Path | str, table: str, rows: list[dict]) -> str:
     folder = Path(data_dir, f"{table}.parquet")
     folder.mkdir(parents=True, exist_ok=True)
     number = len(list(folder.iterdir()))
-    path = folder / f"part-{number}.parquet"
-    pq.write_table(pa.Table.from_pylist(rows, pa.schema(SCHEMAS[table])), path)
-    os.utime(path, (START.timestamp() + number,) * 2)
+    hidden = folder / ".incoming"
+    pq.write_table(pa.Table.from_pylist(rows, pa.schema(SCHEMAS[table])), hidden)
+    os.utime(hidden, (START.timestamp() + number,) * 2)
+    hidden.rename(folder / f"part-{number}.parquet")
     return str(folder)

@@ -1,6 +1,8 @@
 """What the jobs write beside their results. The unreadable inputs here are made up for the tests."""
 
 import json
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -15,7 +17,7 @@ from shelfstream.sources import schemas
 from shelfstream.sources.collections import Collection
 from shelfstream.sources.readers import read_input, read_output
 from shelfstream.sources.writers import current_version
-from shelfstream.streaming import consumers, ingest, publishing, sessions, timeouts
+from shelfstream.streaming import brands, consumers, ingest, publishing, sessions, timeouts
 from shelfstream.streaming.runner import Pace
 from tests.builders import PRODUCTS, add_file, at, change, document, event, message, request
 from tests.results import rows_of
@@ -250,6 +252,26 @@ def test_a_waiting_message_is_no_alert_until_its_deadline(spark, tmp_path, outpu
         assert values(timeouts.read_timeouts(spark, output, as_of=at(minute)), "message_id") == expected
 
 
+def test_a_job_with_an_interval_keeps_following_the_topic(spark, tmp_path, output):
+    def wait_for(expected: list) -> None:
+        deadline = time.monotonic() + 120
+        while values(brands.brand_states(spark, output).read(), "status", "event_count") != expected:
+            assert time.monotonic() < deadline and not job.done()
+            time.sleep(0.5)
+
+    first = message("1", 0, event(status="DRAFT"))
+    topic = add_file(tmp_path, "inbound_messages", [first])
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(brands.current_brands_job, spark, topic, output, Pace(interval="1 second"))
+        try:
+            wait_for([("DRAFT", 1)])
+            add_file(tmp_path, "inbound_messages", [first, message("2", 1, event(status="ACTIVE"))])
+            wait_for([("ACTIVE", 2)])
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+
+
 def test_the_command_line_passes_options_to_a_query(spark, table, tmp_path, output):
     table("stored_documents", document("a", {"n": 0}))
     table("change_log", change(1, "update", "a", {"n": 1}, minute=10), change(2, "update", "a", {"n": 2}, minute=20))
