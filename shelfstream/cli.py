@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
@@ -94,6 +95,8 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(build_parser().parse_args(argv))
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     function, is_query, result = arguments.pop("function"), "result" in arguments, arguments.pop("result", None)
     if "interval" in arguments:
         arguments["pace"] = Pace(arguments.pop("interval"), arguments.pop("max_files"))

@@ -7,8 +7,8 @@ from shelfstream.functions.json_text import STRICT, STRING_TOKEN, is_json_object
 
 LENIENT = {**STRICT, "allowSingleQuotes": "true", "allowUnquotedFieldNames": "true"}
 
-# Shell constructors and the strict JSON that stands for each. In these replacement patterns, `whole` is
-# the argument as written and `bare` the argument without quotes.
+# Shell constructors and the strict JSON that stands for each. In these replacement patterns, `whole` is the last
+# argument as written, `bare` that argument without quotes, and `lead` a number before it.
 CONSTRUCTORS = {
     "ObjectId": r'{"\$oid":"${bare}"}',
     "ISODate": r'{"\$date":${whole}}',
@@ -16,11 +16,14 @@ CONSTRUCTORS = {
     "NumberInt": r"${bare}",
     "NumberLong": r'{"\$numberLong":"${bare}"}',
     "NumberDecimal": r'{"\$numberDecimal":"${bare}"}',
+    "Timestamp": r'{"\$timestamp":{"t":${lead},"i":${bare}}}',
+    "BinData": r'{"\$binary":"${bare}","\$type":${lead}}',
     "UUID": r'{"\$uuid":"${bare}"}',
 }
 
 _ANY_STRING = rf"{STRING_TOKEN}|'(?:[^'\\]++|\\.)*+'"
-_ARGUMENT = r"""(?<whole>(?<quote>["']?)(?<bare>[\w.:+-]++)\k<quote>)"""
+_LEAD = r"(?<lead>\d++)\s*+,\s*+"
+_ARGUMENT = r"""(?<whole>(?<quote>["']?)(?<bare>[\w.:+/=-]++)\k<quote>)"""
 
 
 def expand_constructors(text: Column) -> Column:
@@ -28,7 +31,8 @@ def expand_constructors(text: Column) -> Column:
     for name, replacement in CONSTRUCTORS.items():
         call = rf"(?:new\s++)?{name}\s*+\("
         before = rf"""(?<before>(?:{_ANY_STRING}|(?!{call})\w++|[^"'\w]++)*+)"""
-        text = F.regexp_replace(text, rf"\G{before}{call}\s*+{_ARGUMENT}\s*+\)", "${before}" + replacement)
+        arguments = _LEAD + _ARGUMENT if "${lead}" in replacement else _ARGUMENT
+        text = F.regexp_replace(text, rf"\G{before}{call}\s*+{arguments}\s*+\)", "${before}" + replacement)
     return text
 
 

@@ -1,5 +1,7 @@
 """Checking, comparing and counting JSON text."""
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
@@ -22,19 +24,22 @@ UP_TO_A_NUMBER = rf'(?:[^"\d-]++|{STRING_TOKEN})*+'
 DECIMAL_DIGITS = 38
 INEXACT_NUMBER = rf"(?:\A|[:,\[])\s*+-?(?:[\d.]++[eE][+-]?\d++|[\d.]{{{DECIMAL_DIGITS},}}+)"
 
+# The key that closes a frame. No sender can know it, so no text can close its frame early.
+FRAME_END = f"end_{uuid.uuid4().hex[:16]}"
+
 
 def frame(text: Column) -> Column:
     """Embed the text in an outer object.
 
-    Spark's JSON readers stop after the first value and ignore what follows. Inside the frame they
-    must read on to reach `complete`, so text after the value is noticed.
+    Spark's JSON readers stop after the first value and ignore what follows. Inside the frame they must read
+    on to reach its last key, so text after the value is noticed.
     """
-    return F.concat(F.lit('{"values":['), text, F.lit('],"complete":true}'))
+    return F.concat(F.lit('{"values":['), text, F.lit(f'],"{FRAME_END}":true}}'))
 
 
 def frame_type(shape: StructType) -> StructType:
     """What a framed object of the given shape parses to."""
-    return record(values=ArrayType(shape), complete=BOOLEAN, corrupt=TEXT)
+    return record(values=ArrayType(shape), **{FRAME_END: BOOLEAN}, corrupt=TEXT)
 
 
 def _holds(text: Column, options: dict[str, str], *accepted: str) -> Column:
@@ -93,10 +98,14 @@ def canonical_json(text: Column, key: str | None = None) -> Column:
 
     Key order, white space, escapes and the spelling of numbers make no difference to the result.
     """
-    listed = F.concat(F.lit("["), text, F.lit(",null,null]"))
-    inexact = text.rlike(INEXACT_NUMBER) & F.try_parse_json(listed).isNotNull()
-    parsed = F.try_parse_json(F.when(inexact, _respell_numbers(listed)).otherwise(listed))
-    return F.to_json(F.try_variant_get(parsed, "$[0]" if key is None else f"$[0]['{key}']", "variant"))
+    framed = frame(text)
+    is_inexact = text.rlike(INEXACT_NUMBER) & F.try_parse_json(framed).isNotNull()
+    parsed = F.try_parse_json(F.when(is_inexact, _respell_numbers(framed)).otherwise(framed))
+    if key is not None:
+        return F.to_json(F.try_variant_get(parsed, f"$.values[0]['{key}']", "variant"))
+    # Cutting the frame off the text is cheaper than taking the value out of the VARIANT.
+    inside = rf'(?s)\A\{{"{FRAME_END}":true,"values":\[(.+)\]\}}\z'
+    return F.get(F.regexp_extract_all(F.to_json(parsed), F.lit(inside)), 0)
 
 
 def json_fingerprint(text: Column) -> Column:
@@ -110,7 +119,7 @@ def equal_as_json(left: Column, right: Column) -> Column:
 
 
 def count_values(json_object: Column) -> Column:
-    """The number of strings, numbers and booleans in the text of an object, keys not counted."""
+    """The number of strings, numbers and booleans in the text of a valid object, keys not counted."""
     without_strings = F.regexp_replace(json_object, STRING_TOKEN, "0")
     # What is left of a counted value ends in a digit, or in the e of true and false.
     return F.regexp_count(without_strings, F.lit(r"[\de]\s*+[,\]}]"))

@@ -81,7 +81,7 @@ def _equal(old, new) -> bool:
     return True
 
 
-def _paths(text: str) -> list[tuple[str, type]]:
+def _paths(text: str) -> list[tuple[str, str]]:
     root = _load(text)
     found = []
     pending = [("", root)] if isinstance(root, dict) else []
@@ -90,7 +90,7 @@ def _paths(text: str) -> list[tuple[str, type]]:
         is_object = isinstance(node, dict)
         for key, item in node.items() if is_object else enumerate(node):
             child, kind = path + (_step(key) if is_object else "/*"), type(item)
-            found.append((child, kind))
+            found.append((child, TYPE_NAMES[kind]))
             if kind is dict or kind is list:
                 pending.append((child, item))
     return found
@@ -156,9 +156,9 @@ def count_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             values[ns].update(found)
             documents[ns].update(set(found))
         rows = [
-            (ns, path, TYPE_NAMES[kind], count, documents[ns][path, kind])
+            (ns, *typed_path, count, documents[ns][typed_path])
             for ns, counts in values.items()
-            for (path, kind), count in counts.items()
+            for typed_path, count in counts.items()
         ]
         yield pa.RecordBatch.from_struct_array(pa.array(rows, to_arrow_type(PATH_COUNTS)))
 

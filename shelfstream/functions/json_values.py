@@ -1,6 +1,9 @@
 """Typed reads of JSON values held as VARIANT."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import reduce
+from operator import getitem
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,6 +27,9 @@ class Json:
     def __getitem__(self, key: str) -> "Json":
         return Json(self.root, f"{self.path}['{key}']")
 
+    def at(self, keys: Iterable[str]) -> "Json":
+        return reduce(getitem, keys, self)
+
     def cast(self, data_type: str) -> Column:
         """The value under Spark's own lenient conversions, null where they fail."""
         return F.try_variant_get(self.root, self.path, data_type)

@@ -70,7 +70,7 @@ def send_dead_letters(deliveries: DataFrame, subscriptions: DataFrame, messages:
     letters = dead.withColumns(
         {
             "source_message_id": dead["message_id"],
-            "message_id": F.concat_ws(":", "subscription_name", "message_id"),
+            "message_id": F.concat_ws(":", F.url_encode("subscription_name"), "message_id"),
             "publish_time": F.col("last_delivered_at"),
         }
     )

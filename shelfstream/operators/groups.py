@@ -7,9 +7,14 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfstream.sources.scratch import materialize
+
 # The number of tasks over which the rows of one hot key can spread.
 SALTS = 256
 
+MAX_BROADCAST_BYTES = 32 << 20
+ROW_OVERHEAD_BYTES = 48
+
 
 def _pick(choose, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     others = [name for name in rows.columns if name not in keys]
@@ -51,6 +56,13 @@ def match_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str
     return rows.join(other_keys, reduce(and_, [F.col(key).eqNullSafe(F.col(f"other_{key}")) for key in keys]), how)
 
 
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Compute a table of keys, and mark it for broadcast if it turns out small. The other side then stays put."""
+    keys = materialize(keys)
+    size = keys.select(F.sum(F.octet_length(F.concat_ws("", *keys.columns)) + ROW_OVERHEAD_BYTES)).first()[0]
+    return F.broadcast(keys) if (size or 0) <= MAX_BROADCAST_BYTES else keys
+
+
 def unseen(rows: DataFrame, history: DataFrame, keys: Sequence[str], rising: str | None = None) -> DataFrame:
     """The rows whose keys the history lacks.
 
@@ -58,7 +70,9 @@ def unseen(rows: DataFrame, history: DataFrame, keys: Sequence[str], rising: str
     so the history is read, key columns only, but not shuffled. `rising` names a column that follows from the
     keys and tends to grow over time; the scan then also skips the files that are older than all the rows.
     """
+    if history.isEmpty():
+        return rows
     if rising is not None:
         history = history.where(F.col(rising) >= rows.select(F.min(rising)).scalar())
     seen = history.select(*keys).join(rows.select(*keys), list(keys), "left_semi")
-    return rows.join(seen, list(keys), "left_anti")
+    return rows.join(broadcast_if_few(seen), list(keys), "left_anti").select(rows.columns)

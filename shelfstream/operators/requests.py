@@ -15,7 +15,7 @@ from shelfstream.functions.json_text import STRICT, quote_numbers
 from shelfstream.functions.json_values import Json
 from shelfstream.functions.nested import without_repeated_keys
 from shelfstream.functions.text import has_content
-from shelfstream.layout import EVENT, FIELDS, INSTANT, Field
+from shelfstream.layout import EVENT, FIELDS, INSTANT, Field, record
 from shelfstream.operators.fields import fence
 
 
@@ -40,6 +40,12 @@ def bound(name: str) -> Column:
     return field_of("event", FIELDS[name])
 
 
+def _converts(field: Field) -> Column:
+    """Empty text means null; any other text has to convert."""
+    text = field_of("texts", field)
+    return F.col(f"converted.{field.column}").isNotNull() | text.isNull() | (text == "")
+
+
 @cache
 def _binding_steps() -> list[dict[str, Column]]:
     """The columns that lead from `payload` to `event`; each step may use those before it."""
@@ -59,8 +65,7 @@ def _binding_steps() -> list[dict[str, Column]]:
         value = field_of("texts", field)
         return without_repeated_keys(value) if isinstance(field.data_type, MapType) else value
 
-    # Empty text means null; any other text has to convert.
-    converts = [value_of(field).isNotNull() | text.isNull() | (text == "") for field, text in texts.items()]
+    converts = map(_converts, binding.CONVERTED_FIELDS)
     return [
         {"quick": F.from_json(payload, binding.TEXT_EVENT, STRICT)},
         {"in_doubt": doubts.eqNullSafe(True)},
@@ -76,6 +81,10 @@ def _binding_steps() -> list[dict[str, Column]]:
     ]
 
 
+def _with_binding_steps(requests: DataFrame) -> DataFrame:
+    return reduce(lambda rows, columns: rows.withColumns(columns), _binding_steps(), requests)
+
+
 def bind_events(requests: DataFrame) -> DataFrame:
     """Add `event`: the column `payload` converted to the event layout, or null if it does not fit.
 
@@ -83,8 +92,28 @@ def bind_events(requests: DataFrame) -> DataFrame:
     every row. Only where that leaves doubt about a JSON type or the spelling of a number is the row read
     again.
     """
-    steps = reduce(lambda rows, columns: rows.withColumns(columns), _binding_steps(), requests)
-    return fence(steps.select(*requests.columns, "event"), "event")
+    return fence(_with_binding_steps(requests).select(*requests.columns, "event"), "event")
+
+
+def explain_bind_failures(unbound: DataFrame) -> DataFrame:
+    """Add `causes` to requests that did not bind: what is wrong with the whole text, or the paths at fault."""
+    tree = Json(F.col("tree"))
+    fits = {}
+    for field in FIELDS.values():
+        for depth in range(1, len(field.path)):
+            fits.setdefault(field.path[:depth], binding.has_shape(tree.at(field.path[:depth]), record()))
+        fits[field.path] = binding.has_shape(tree.at(field.path), field.data_type)
+        if field in binding.CONVERTED_FIELDS:
+            fits[field.path] &= _converts(field)
+    paths = F.array(*[F.when(~is_fit, "/" + "/".join(path)) for path, is_fit in fits.items()])
+    causes = (
+        F.when(~has_content(F.col("payload")), F.lit(["no content"]))
+        .when(F.col("tree").isNull(), F.lit(["broken JSON"]))
+        .when(~tree.is_object(), F.lit(["no object"]))
+        .otherwise(F.array_compact(paths))
+    )
+    parsed = _with_binding_steps(unbound).withColumn("tree", F.try_parse_json("payload"))
+    return fence(parsed.select(*unbound.columns, causes.alias("causes")), "causes")
 
 
 @cache

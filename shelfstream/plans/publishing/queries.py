@@ -90,6 +90,11 @@ def publish_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.hourly_metrics(_requests(spark, data_dir))
 
 
+def bind_failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell senders why their requests were refused as malformed, which the error record does not say."""
+    return reports.failure_causes(_requests(spark, data_dir))
+
+
 def stale_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the requests that were older than what the topic already knew about their brand."""
     return reports.staleness(_requests(spark, data_dir), load_table(spark, data_dir, "inbound_messages"))

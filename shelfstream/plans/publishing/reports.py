@@ -6,7 +6,15 @@ from pyspark.sql import functions as F
 from shelfstream.functions.text import byte_count
 from shelfstream.operators.events import brand_events
 from shelfstream.operators.ordered import greatest_before, total_before, with_running
-from shelfstream.operators.requests import MALFORMED, OK, UNTYPED, bind_events, bound, require_event_type
+from shelfstream.operators.requests import (
+    MALFORMED,
+    OK,
+    UNTYPED,
+    bind_events,
+    bound,
+    explain_bind_failures,
+    require_event_type,
+)
 from shelfstream.sources.scratch import materialize
 
 
@@ -28,6 +36,17 @@ def hourly_metrics(requests: DataFrame) -> DataFrame:
     )
 
 
+def failure_causes(requests: DataFrame) -> DataFrame:
+    """Per day and cause: how many requests did not bind, and one to look at. A request may have several causes."""
+    unbound = bind_events(requests).where(F.col("event").isNull()).drop("event")
+    return (
+        explain_bind_failures(unbound)
+        .withColumn("cause", F.explode("causes"))
+        .groupBy(F.to_date("received_at").alias("request_day"), "cause")
+        .agg(F.count("*").alias("request_count"), F.min("request_id").alias("example_request_id"))
+    )
+
+
 def staleness(requests: DataFrame, messages: DataFrame) -> DataFrame:
     """For each request with a brand and a timestamp, what the topic knew of that brand when it was received.
 

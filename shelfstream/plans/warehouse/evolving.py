@@ -8,26 +8,26 @@ that is too rare or too odd for a column is not lost.
 import hashlib
 import re
 from dataclasses import dataclass
-from datetime import timedelta
-from functools import cache
+from datetime import date, timedelta
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfstream.functions.json_values import Json
 from shelfstream.operators.fields import object_trees, tree
-from shelfstream.operators.messages import read_messages
+from shelfstream.operators.messages import message_text, read_messages
 from shelfstream.sources.readers import no_rows
-from shelfstream.sources.scratch import cached
-from shelfstream.sources.writers import append_batch, versions, write_version
+from shelfstream.sources.writers import append_batch, current_version, versions, write_version
 from shelfstream.streaming.copies import new_messages
 
 FIXED_COLUMNS = ["message_id", "publish_time", "payload"]
 
 # Objects are opened this many levels deep. Deeper ones, and all lists, become columns of JSON text.
 MAX_DEPTH = 4
-# A path and type must occur in this share of a load's events to shape a column.
+# A path and type must occur in this share of a week's events to shape a column.
 MIN_SHARE = 0.02
 MAX_COLUMNS = 500
 # Keys that can stand in a JSON path without escapes.
@@ -41,6 +41,8 @@ HOLDS = {
     "string": {"boolean", "bigint", "double", "string"},
 }
 
+TypedPath = tuple[tuple[str, ...], str]
+
 
 class InferredColumn(NamedTuple):
     keys: tuple[str, ...]
@@ -60,14 +62,20 @@ def _column_name(keys: tuple[str, ...], taken: set[str]) -> str:
     return words if words and words not in taken else f"{words}_{hashlib.sha256(repr(keys).encode()).hexdigest()[:8]}"
 
 
-def widen(columns: list[InferredColumn], common: list[tuple[tuple[str, ...], str]]) -> list[InferredColumn]:
-    """The columns that also hold the given paths and types. Existing columns keep their name and place."""
+def widen(columns: list[InferredColumn], common: list[TypedPath]) -> list[InferredColumn]:
+    """The columns that also hold the given paths and types, which come commonest first.
+
+    Existing columns keep their name and place. A column turns into text only for the type that its path has
+    most often, so a few stray values do not cost it its type.
+    """
     by_keys = {column.keys: column for column in columns}
-    for keys, value_type in sorted(common):
+    commonest = dict(reversed(common))
+    for keys, value_type in sorted(common, key=itemgetter(0)):
         column = by_keys.get(keys)
         if column is not None:
             wide_enough = next(name for name, held in HOLDS.items() if {column.data_type, value_type} <= held)
-            by_keys[keys] = column._replace(data_type=wide_enough)
+            if wide_enough != "string" or value_type == commonest[keys]:
+                by_keys[keys] = column._replace(data_type=wide_enough)
         elif len(by_keys) < MAX_COLUMNS:
             taken = {*FIXED_COLUMNS, "schema_version", "batch", *[known.name for known in by_keys.values()]}
             by_keys[keys] = InferredColumn(keys, _column_name(keys, taken), value_type)
@@ -89,25 +97,33 @@ def _leaves(value: Json, keys: list[Column]) -> Column:
     return F.coalesce(F.flatten(inside), leaf)
 
 
-@cache
-def _tree_leaves() -> Column:
-    return _leaves(tree(), [])
-
-
-def _common_types(events: DataFrame, event_count: int) -> list[tuple[tuple[str, ...], str]]:
-    """The paths and types that deserve a column. Events of one shape are counted, and only one is walked."""
-    shapes = events.groupBy(F.xxhash64(F.schema_of_variant("framed"))).agg(
-        F.count("*").alias("events"), F.any_value("framed").alias("framed")
+def _common_types(messages: DataFrame) -> dict[date, list[TypedPath]]:
+    """Per week, the paths and types that deserve a column. Events of one shape are counted, and one is walked."""
+    week = Window.partitionBy("week")
+    shapes = (
+        object_trees(messages, message_text())
+        .groupBy(F.trunc("publish_time", "week").alias("week"), F.xxhash64(F.schema_of_variant("framed")))
+        .agg(F.count("*").alias("events"), F.any_value("framed").alias("framed"))
     )
+    # The root counts as a path too: every event has it, so it comes first and gives the week's total.
+    root = F.struct(F.array().cast("array<string>").alias("keys"), F.lit("root").alias("type"))
+    by_frequency = week.orderBy(F.desc("events"), "keys", "type")
     common = (
-        shapes.select("events", F.inline(_tree_leaves()))
+        shapes.select("week", "events", F.inline(F.array_append(_leaves(tree(), []), root)))
         .where(F.col("type").isNotNull())
-        .groupBy("keys", "type")
+        .groupBy("week", "keys", "type")
         .agg(F.sum("events").alias("events"))
-        .where(F.col("events") >= MIN_SHARE * event_count)
-        .orderBy(F.desc("events"), "keys", "type")
+        .withColumn("place", F.row_number().over(by_frequency))
+        .where(F.col("place") < 2 * MAX_COLUMNS)
+        .withColumn("share", F.col("events") / F.max("events").over(week))
+        .where(F.col("share") >= MIN_SHARE)
+        .groupBy("week")
+        .agg(F.collect_list(F.when(F.col("type") != "root", F.struct("place", "keys", "type"))))
     )
-    return [(tuple(keys), value_type) for keys, value_type, _ in common.take(MAX_COLUMNS * len(HOLDS))]
+    return {
+        monday: [(tuple(keys), value_type) for _, keys, value_type in sorted(paths)]
+        for monday, paths in sorted(common.collect())
+    }
 
 
 @dataclass(frozen=True)
@@ -124,28 +140,25 @@ class EvolvingTable:
         return [InferredColumn(tuple(f.metadata["keys"]), f.name, f.dataType.simpleString()) for f in inferred]
 
     def load(self, messages: DataFrame) -> None:
-        """Append the events that the table lacks, widening the schema first where they call for it."""
-        version = max(versions(self.spark, self.path), default=0)
-        pending = new_messages(messages, self.path)
-        with cached(object_trees(read_messages(pending).select(FIXED_COLUMNS), F.col("payload"))) as events:
-            event_count = events.count()
-            if event_count == 0:
-                return
-            known = self._columns(version)
-            columns = widen(known, _common_types(events, event_count))
-            rows = events.select(*FIXED_COLUMNS, *[column.read() for column in columns])
-            if version and columns == known:
-                append_batch(rows, self._folder(version))
+        """Append the events that the table lacks, widening the schema where they call for it.
+
+        A field is weighed against the events of its own week, so a long backlog does not drown a new one.
+        Weeks that share a schema are written together.
+        """
+        columns = written = self._columns(max(versions(self.spark, self.path), default=0))
+        weekly = {}
+        for monday, common in _common_types(messages).items():
+            columns = weekly[monday] = widen(columns, common)
+        for columns, mondays in groupby(weekly, key=weekly.get):
+            mondays, time = list(mondays), F.col("publish_time")
+            in_weeks = (time >= F.lit(mondays[0])) & (time < F.lit(mondays[-1] + timedelta(weeks=1)))
+            pending = read_messages(new_messages(messages.where(in_weeks), self.path))
+            rows = object_trees(pending, F.col("payload")).select(*FIXED_COLUMNS, *map(InferredColumn.read, columns))
+            if columns == written and versions(self.spark, self.path):
+                append_batch(rows, current_version(self.spark, self.path))
             else:
                 write_version(rows.withColumn("batch", F.lit("first")), self.path, ["batch"])
 
-    def load_by_week(self, messages: DataFrame) -> None:
-        """Load a backlog in weekly steps, so that a new field is weighed against the events of its own time."""
-        weeks = messages.select(F.trunc("publish_time", "week")).distinct()
-        for (monday,) in sorted(weeks.collect()):
-            time = F.col("publish_time")
-            self.load(messages.where((time >= F.lit(monday)) & (time < F.lit(monday + timedelta(weeks=1)))))
-
     def read(self) -> DataFrame:
         """All rows in the latest schema, with the `schema_version` that they were written in."""
         numbers = versions(self.spark, self.path)

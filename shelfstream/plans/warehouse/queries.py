@@ -43,9 +43,9 @@ def warehouse_tags(spark: SparkSession, data_dir: str, output: str | None = None
 
 
 def warehouse_evolving_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load the topic week by week into a table whose inferred schema widens as senders add fields."""
+    """Load the topic into a table whose inferred schema widens as senders add fields."""
     table = EvolvingTable(spark, f"{output_folder(spark, output)}/events")
-    table.load_by_week(_messages(spark, data_dir))
+    table.load(_messages(spark, data_dir))
     return table.read()
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfstream.functions.text import split_once
 from shelfstream.operators.events import EVENT_ORDER, current_brands, event_rows, events
+from shelfstream.operators.fields import fence
 from shelfstream.operators.groups import salted_join
 from shelfstream.sources.scratch import materialize
 
@@ -15,6 +16,7 @@ def markets(messages: DataFrame) -> DataFrame:
     """One row per event, market and channel. A market without channels has one row, with channel number 0."""
     return (
         events(messages, "brand_id", "supported_markets")
+        .transform(fence, "supported_markets")
         .select("message_id", "brand_id", F.posexplode("supported_markets").alias("market_place", "market"))
         .select("*", F.posexplode_outer("market.channels").alias("channel_place", "channel"))
         .select(

@@ -4,6 +4,7 @@ Spark writes into a hidden folder, and one rename then makes the files visible.
 the output therefore never see the files of a failed attempt, and never see the same rows twice.
 """
 
+import logging
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -13,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfstream.sources.folders import Folder
 from shelfstream.sources.readers import read_input
 
+log = logging.getLogger(__name__)
+
 
 def write_once(
     rows: DataFrame, path: str, partition_by: list[str] | None = None, file_format: str = "parquet"
@@ -20,10 +23,12 @@ def write_once(
     """Write the rows as the folder `path`, unless an earlier attempt already has."""
     spark = rows.sparkSession
     if Folder(spark, path).exists():
+        log.info("%s was written before", path)
         return
     staging = f"{path.rpartition('/')[0]}/_staging/{uuid.uuid4().hex}"
     rows.write.save(staging, format=file_format, partitionBy=partition_by)
     Folder(spark, staging).move_to(path)
+    log.info("wrote %s", path)
 
 
 def append_batch(rows: DataFrame, table: str, name: str | None = None, folder_by: str | None = None) -> None:

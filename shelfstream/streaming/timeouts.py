@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfstream.operators.deliveries import DELIVERY_KEY, ack_time
-from shelfstream.operators.groups import salted_join
+from shelfstream.operators.groups import broadcast_if_few, salted_join
 from shelfstream.operators.messages import attribute, owed_messages
 from shelfstream.sources.keyed_tables import KeyedTable
 from shelfstream.sources.readers import read_input, read_output, read_stream, read_subscription
 from shelfstream.sources.schemas import DELIVERY, SUBSCRIPTION
-from shelfstream.sources.scratch import cached, materialize
+from shelfstream.sources.scratch import cached
 from shelfstream.sources.writers import append_batch
 from shelfstream.streaming.runner import DRAIN, Batch, Pace, incremental_load
 
@@ -67,8 +67,8 @@ def ack_timeouts_job(
     facts = owed.unionByName(attempts, allowMissingColumns=True)
 
     def update(batch: Batch) -> None:
-        # Against a finished table, Spark broadcasts few pairs, and splits the task of a much retried one.
-        touched = materialize(batch.rows.select(DELIVERY_KEY).distinct())
+        # If the pairs are too many to broadcast, adaptive execution splits the task of a much retried one.
+        touched = broadcast_if_few(batch.rows.select(DELIVERY_KEY).distinct())
         earlier = read_output(spark, f"{output}/facts", facts.schema).join(touched, DELIVERY_KEY, "left_semi")
         with cached(batch.rows.unionByName(earlier).distinct()) as known:
             verdicts = check_deadlines(known).withColumnRenamed("is_on_time", "is_deleted")

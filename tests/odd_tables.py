@@ -149,7 +149,7 @@ class _Maker:
         return rows
 
     def body(self, events: list[dict]) -> str:
-        nested = {"audit": self.pick(WRAPPERS), "a/b": [[self.pick(WRAPPERS)], {"~": self.pick(WRONG_VALUES)}]}
+        nested = {"audit": self.pick(WRAPPERS), "a/b": [[self.pick(WRAPPERS)], {"~": self.pick(WRONG_VALUES)}, 1, 2.5]}
         others = [self.spell(nested), self.spell(nested), self.pick(NO_OBJECTS) or "{ }", self.spell(WRAPPERS[0])]
         other = self.pick(others)
         return other if self.chance(0.35) else self.spell(self.pick(events))

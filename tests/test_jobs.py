@@ -204,12 +204,16 @@ def test_lenient_dialects_become_strict_json(spark, table, tmp_path):
             },
             ["shell_constructors"],
         ),
+        '{"at": Timestamp(7, 1), "data": BinData(0, "aGk/+w==")}': (
+            {"at": {"$timestamp": {"t": 7, "i": 1}}, "data": {"$binary": "aGk/+w==", "$type": 0}},
+            ["shell_constructors"],
+        ),
         **dict.fromkeys(["{'a': 1", "[{a: 1}]", "{a: Unknown(1)}", "", None], (None, [])),
     }
     table("publish_requests", *[request(number, payload) for number, payload in enumerate(cases)])
     rows = rows_of(store_queries.ingest_lenient_dialects(spark, str(tmp_path)).orderBy("request_id"))
     assert [(row["body"] and json.loads(row["body"]), row["dialects"]) for row in rows] == list(cases.values())
-    assert [row["outcome"] for row in rows] == ["stored"] * 6 + ["rejected"] * 5
+    assert [row["outcome"] for row in rows] == ["stored"] * 7 + ["rejected"] * 5
     assert rows[4]["doc_id"] == oid
 
 

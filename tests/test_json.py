@@ -1,6 +1,8 @@
 """Expressions over JSON text. The broken texts here are made up for the tests."""
 
 import json
+import random
+import re
 from datetime import UTC, datetime
 from decimal import Decimal
 
@@ -12,6 +14,7 @@ from shelfstream.functions import json_text, json_trees
 from shelfstream.functions.text import decode_utf8, folder_name, root_upper
 from shelfstream.operators.documents import export_documents, parse_documents
 from shelfstream.operators.fields import with_fields
+from tests.builders import full_event
 from tests.results import rows_of
 
 
@@ -39,6 +42,27 @@ def test_the_schemaless_and_the_syntax_check(spark):
     assert [row["is_object"] for row in read] == [value in objects for value in values]
 
 
+def test_damaged_events_are_read_exactly_as_a_strict_parser_reads_them(spark):
+    draw, tokens = random.Random(2), re.findall(r'"[^"]*"|[\w.]+|\S', json.dumps(full_event()))
+    pieces = [*'{}[]",:\\\t', "", "null", "[]", "{}", "01", "1.5e3", '"brand"', '"status"']
+    places = [draw.randrange(len(tokens)) for _ in range(3_000)]
+    damaged = ["".join([*tokens[:n], draw.choice(pieces), *tokens[n + draw.randrange(3) :]]) for n in places]
+    for row in rows_of(with_fields(texts(spark, damaged), "text", "status", "supported_markets")):
+        try:
+            brand, is_object = json.loads(row["text"]).get("brand"), True
+        except ValueError:
+            brand, is_object = None, False
+        status = brand.get("status") if isinstance(brand, dict) else None
+        assert (row["is_object"], row["status"]) == (is_object, status if isinstance(status, str) else None)
+
+
+def test_long_texts_are_handled_whole(spark):
+    content = {"text": 'a"\\\n1e5,' * 50_000, "numbers": [1.5e-9] * 5_000, "last": True}
+    [canonical] = apply(spark, json_text.canonical_json, [json.dumps(content)])
+    assert json.loads(canonical) == content
+    assert apply(spark, json_text.count_values, [canonical]) == [5_002]
+
+
 def test_fields_are_null_unless_they_have_their_own_json_type(spark):
     spellings = ['"3"', "3", "3.0", "30e-1", "3.7", "2147483648", "true", "null", "[3]"]
     template = '{"brand": {"status": @, "businessPriority": @, "qualityRating": @, "isExclusive": @}}'

@@ -8,9 +8,8 @@ from math import ceil
 import pytest
 from pyspark.sql import functions as F
 
-from shelfstream.operators import ordered
+from shelfstream.operators import groups, ordered
 from shelfstream.operators.components import connected_components
-from shelfstream.operators.groups import salted_join
 from shelfstream.operators.similarity import SHORT_TEXT, near_texts
 from tests.results import rows_of
 
@@ -58,11 +57,22 @@ def test_salted_join_spreads_a_hot_key_and_keeps_unmatched_rows(spark):
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     rows = session.range(20_000).withColumn("brand", F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")))
     lookup = session.range(100).select(F.col("id").alias("brand"), (F.col("id") + 1).alias("value"))
-    joined = salted_join(rows, lookup, ["brand"], spread_by="id", how="left")
+    joined = groups.salted_join(rows, lookup, ["brand"], spread_by="id", how="left")
     assert sorted(joined.collect()) == sorted(rows.join(lookup, "brand", "left").collect())
     assert largest_task_share(joined) < 0.2
 
 
+@pytest.mark.parametrize("limit, join", [(10_000, "BroadcastHashJoin"), (100, "SortMergeJoin")])
+def test_seen_keys_are_broadcast_only_while_they_are_few(spark, monkeypatch, capsys, limit, join):
+    monkeypatch.setattr(groups, "MAX_BROADCAST_BYTES", limit)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    fresh = groups.unseen(session.range(90, 110), session.range(100), ["id"], rising="id")
+    fresh.explain()
+    assert join in capsys.readouterr().out
+    assert sorted(row.id for row in fresh.collect()) == list(range(100, 110))
+
+
 def test_exact_percentiles_match_sorting(spark):
     draw = random.Random(5)
     values = {size: [draw.randrange(-9_000, 50_000) // 7 * 7 for _ in range(size)] for size in (1, 20, 21, 100, 2_000)}
