@@ -49,6 +49,7 @@ def assign_profiles(rows: DataFrame, columns: Sequence[str], count: int) -> Data
     point = _standardized(rows, columns)
     distances = F.array(*[_squared_distance(point, centre) for centre in _centres(rows, point, count)])
     assigned = rows.withColumn("cluster_id", (F.array_position(distances, F.array_min(distances)) - 1).cast("int"))
+    # One row per cluster, which bounds the broadcast.
     means = assigned.groupBy("cluster_id").agg(F.array(*map(F.avg, point)).alias("mean"))
     distance = F.sqrt(_squared_distance(point, [F.col("mean")[place] for place in range(len(point))]))
     return assigned.join(F.broadcast(means), "cluster_id").select(*assigned.columns, distance.alias("distance"))

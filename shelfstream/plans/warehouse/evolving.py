@@ -147,7 +147,7 @@ class EvolvingTable:
         """
         columns = written = self._columns(max(versions(self.spark, self.path), default=0))
         weekly = {}
-        for monday, common in _common_types(messages).items():
+        for monday, common in _common_types(new_messages(messages, self.path)).items():
             columns = weekly[monday] = widen(columns, common)
         for columns, mondays in groupby(weekly, key=weekly.get):
             mondays, time = list(mondays), F.col("publish_time")

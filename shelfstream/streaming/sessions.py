@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfstream.operators.events import event_rows
-from shelfstream.operators.groups import salted_join
+from shelfstream.operators.groups import broadcast_if_few, salted_join
 from shelfstream.sources.keyed_tables import KeyedTable
 from shelfstream.sources.readers import read_output, read_subscription
 from shelfstream.sources.scratch import materialize
@@ -62,8 +62,8 @@ def session_upserts(new_events: DataFrame, sessions: DataFrame, activity: DataFr
 
     slots = F.sequence(_slot("session_start"), _slot("session_end"), F.lit(GAP_MICROS))
     covered = touched.select(*SESSION_KEY, "session_end").distinct().withColumn("slot", F.explode(slots))
-    # The distinct slots grow with the calendar only, so they can be broadcast to cut the history in its scan.
-    concurrent = activity.join(F.broadcast(covered.select("slot").distinct()), "slot", "left_semi")
+    # The distinct slots are few, so this cuts the history down in its scan.
+    concurrent = activity.join(broadcast_if_few(covered.select("slot").distinct()), "slot", "left_semi")
     recounted = (
         salted_join(concurrent, covered, ["initiated_by", "slot"], spread_by="message_id")
         .groupBy(*SESSION_KEY, "session_end")
