@@ -81,6 +81,7 @@ def _add_command(commands, name: str, function: Callable) -> argparse.ArgumentPa
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A command per job, and one below `query` per named query."""
     parser = argparse.ArgumentParser(prog="shelfstream")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, job in JOBS.items():
@@ -94,6 +95,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the job or query that the arguments name."""
     arguments = vars(build_parser().parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)

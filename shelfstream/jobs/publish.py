@@ -32,10 +32,12 @@ ERROR = (
 
 
 def read_receipts(spark: SparkSession, output: str) -> DataFrame:
+    """One row per published request, with the id of its message."""
     return read_output(spark, f"{output}/receipts", RECEIPT)
 
 
 def read_errors(spark: SparkSession, output: str) -> DataFrame:
+    """One row per refused request, with its payload."""
     return read_output(spark, f"{output}/errors", ERROR)
 
 

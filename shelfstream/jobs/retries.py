@@ -9,6 +9,7 @@ from shelfstream.functions.json_text import is_json_object
 from shelfstream.functions.json_trees import wrapped_objects
 from shelfstream.operators.deliveries import DELIVERY_KEY, never_acknowledged
 from shelfstream.operators.fields import with_fields
+from shelfstream.operators.groups import last_by
 from shelfstream.operators.messages import add_attributes, check_syntax, distinct_messages, read_messages, with_message
 from shelfstream.sources.readers import read_output
 from shelfstream.sources.schemas import MESSAGE_COLUMNS
@@ -42,7 +43,8 @@ def redeliver_failed(
         .when(F.col("is_accepted"), "recovered")
         .otherwise("failed")
     )
-    retried = step(failed).withColumns({"attempt": F.col("attempt") + 1, "result": result}).drop("is_accepted")
+    checked = step(last_by(failed, DELIVERY_KEY, ["attempt"]))
+    retried = checked.withColumns({"attempt": F.col("attempt") + 1, "result": result}).drop("is_accepted")
     with cached(retried):
         is_recovered = F.col("result") == "recovered"
         append_new(retried.where(is_recovered), f"{output}/recovered", DELIVERY_KEY)

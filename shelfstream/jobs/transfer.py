@@ -40,6 +40,7 @@ def read_export(spark: SparkSession, export: str) -> DataFrame:
 
 
 def read_restored_store(spark: SparkSession, output: str) -> DataFrame:
+    """The documents of the store that `import_store` writes to."""
     return read_output(spark, f"{output}/documents", RESTORED_DOCUMENT)
 
 

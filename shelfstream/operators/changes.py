@@ -24,6 +24,7 @@ def is_delete() -> Column:
 
 
 def is_update() -> Column:
+    """Whether a change is an update or a replace, which count alike."""
     return F.col("op_type").isin("update", "replace")
 
 

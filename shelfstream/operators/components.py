@@ -1,5 +1,7 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
+from collections.abc import Iterator
+
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,12 +35,13 @@ def _contract(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
 def _label_remainder(edges: DataFrame) -> DataFrame:
     """Union-find over an edge list whose size has been checked."""
 
-    def label(batches):
+    def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         parent = {}
 
-        def root(node):
+        def root(node: str) -> str:
             while parent.setdefault(node, node) != node:
-                parent[node] = node = parent[parent[node]]
+                parent[node] = parent[parent[node]]
+                node = parent[node]
             return node
 
         for batch in batches:

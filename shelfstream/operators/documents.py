@@ -7,7 +7,7 @@ from shelfstream.functions.document_ids import ID_SHAPE, generated_id, supplied_
 from shelfstream.functions.json_text import count_root_keys, json_fingerprint
 from shelfstream.functions.json_values import Json
 from shelfstream.operators.fields import parse_object, with_fields
-from shelfstream.operators.groups import first_by, salted_join, unseen
+from shelfstream.operators.groups import broadcast_if_few, first_by, salted_join, unseen
 from shelfstream.operators.messages import ARRIVAL_ORDER, message_text
 from shelfstream.sources.scratch import materialize
 
@@ -34,17 +34,15 @@ def assign_document_ids(parsed: DataFrame, namespace: str) -> DataFrame:
 
 
 def reject_duplicate_ids(offered: DataFrame, existing: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split distinct messages into those to insert and those whose supplied id is taken.
+    """Split distinct messages into those to insert and those whose id is taken.
 
-    An id goes to the first message in arrival order, unless the collection has it. That is decided by an
-    aggregate and joined back by message id, so a much repeated id loads no task. Generated ids are
-    unique by construction, and their rows are not shuffled.
+    An id goes to the first message in arrival order, unless the collection has it. That is decided on the ids
+    alone, by an aggregate, and joined back by message id, so a much repeated id loads no task.
     """
-    claims = offered.where(F.col("supplied_id").isNotNull())
-    firsts = first_by(claims.select("doc_id", *ARRIVAL_ORDER), ["doc_id"], ARRIVAL_ORDER)
-    granted = materialize(unseen(firsts, existing, ["doc_id"]).select("message_id"))
-    fresh = offered.where(F.col("supplied_id").isNull()).unionByName(claims.join(granted, "message_id", "left_semi"))
-    return fresh, claims.join(granted, "message_id", "left_anti")
+    claims = offered.select("doc_id", *ARRIVAL_ORDER)
+    granted = unseen(first_by(claims, ["doc_id"], ARRIVAL_ORDER), existing, ["doc_id"])
+    refused = broadcast_if_few(claims.join(granted, "message_id", "left_anti").select("message_id"))
+    return offered.join(refused, "message_id", "left_anti"), offered.join(refused, "message_id", "left_semi")
 
 
 def scan_collection(documents: DataFrame, database: str, collection: str, *fields: str) -> DataFrame:

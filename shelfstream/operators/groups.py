@@ -7,10 +7,11 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfstream.session import shuffle_partitions
 from shelfstream.sources.scratch import materialize
 
-# The number of tasks over which the rows of one hot key can spread.
-SALTS = 256
+# The rows of a hot key are split into at least this many parts.
+MIN_SALTS = 256
 
 MAX_BROADCAST_BYTES = 32 << 20
 ROW_OVERHEAD_BYTES = 48
@@ -32,9 +33,9 @@ def last_by(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataF
     return _pick(F.max_by, rows, keys, order)
 
 
-def with_salt(rows: DataFrame, spread_by: str) -> DataFrame:
+def with_salt(rows: DataFrame, spread_by: str, salts: int = MIN_SALTS) -> DataFrame:
     """Add `salt`, which spreads the rows of a key evenly and is the same when a task is retried."""
-    return rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
+    return rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
 
 
 def salted_join(
@@ -45,7 +46,7 @@ def salted_join(
     A lookup row is copied only to the salts that its key really has, so rare keys cost nothing extra.
     `rows` is read twice and should be cheap to read.
     """
-    salted = with_salt(rows, spread_by)
+    salted = with_salt(rows, spread_by, max(MIN_SALTS, shuffle_partitions(rows.sparkSession)))
     copies = salted.select(*keys, "salt").distinct().join(lookup, list(keys))
     return salted.join(copies, [*keys, "salt"], how).drop("salt")
 

@@ -12,10 +12,12 @@ CONTENT_COLUMNS = ["ordering_key", "message_data", "attributes"]
 
 
 def message_text() -> Column:
+    """A message's data as UTF-8 text; never null."""
     return decode_utf8(F.col("message_data"))
 
 
 def message_size() -> Column:
+    """The bytes of a message's data, 0 without any."""
     return byte_count(F.col("message_data"))
 
 

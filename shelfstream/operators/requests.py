@@ -142,6 +142,7 @@ def require_event_type(events: DataFrame) -> DataFrame:
 
 
 def is_accepted() -> Column:
+    """Whether `require_event_type` has let the request pass."""
     return F.col("status_code") == OK
 
 

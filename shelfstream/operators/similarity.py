@@ -4,11 +4,14 @@ Texts meet on signatures that cover all but a small part of them, so a word that
 not bring them together.
 """
 
+from collections.abc import Iterable
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfstream.session import shuffle_partitions
+
 MAX_EDITS = 2
 
 # A text has quadratically many deletion signatures, so longer texts leave out whole blocks instead.
@@ -63,7 +66,7 @@ def _long_candidates(texts: DataFrame) -> DataFrame:
     return signatures([(0, 0)]).join(others.hint("merge"), "signature").where(F.col("text") != F.col("other"))
 
 
-def _pairs(pairs) -> Column:
+def _pairs(pairs: Iterable[tuple[int, int]]) -> Column:
     return F.expr("array(" + ", ".join(f"array({a}, {b})" for a, b in pairs) + ")")
 
 
@@ -74,7 +77,7 @@ def near_texts(texts: DataFrame) -> DataFrame:
     into many signatures, and might otherwise broadcast them.
     """
     # Few bytes of text make much work, so their number of partitions must not follow their size.
-    texts = texts.repartition(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), F.xxhash64("text"))
+    texts = texts.repartition(shuffle_partitions(texts.sparkSession), F.xxhash64("text"))
     candidates = _short_candidates(texts).unionByName(_long_candidates(texts))
     return (
         candidates.select(

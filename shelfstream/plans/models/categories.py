@@ -1,7 +1,7 @@
 """Brand categories from cross-fitted naive Bayes."""
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,11 +19,11 @@ EVIDENCE_FIELDS = [
     "supports_alterations",
 ]
 FOLDS = 5
-SMOOTHING = 0.1
 
-# A model has one weight per category and hashed term. Categories are free text, so only the commonest
-# ones are suggested; every brand still gets a prediction.
-HASHED_TERMS = 1 << 13
+# A model has one weight per category and term. Both are free text, so it knows only the commonest of each;
+# every brand still gets a prediction.
+MIN_TERM_SHARE = 0.0001
+MAX_TERMS = 20_000
 MAX_CATEGORIES = 200
 
 
@@ -43,6 +43,12 @@ def _terms() -> Column:
     return F.array_distinct(F.array_compact(terms))
 
 
+def _with_features(brands: DataFrame) -> DataFrame:
+    """Add the term vector `features`. The vocabulary sees no labels, and is sorted so that reruns agree."""
+    vocabulary = CountVectorizer(inputCol="terms", minDF=MIN_TERM_SHARE, vocabSize=MAX_TERMS).fit(brands).vocabulary
+    return CountVectorizerModel.from_vocabulary(sorted(vocabulary) or [""], "terms", "features").transform(brands)
+
+
 def _categories_outside(brands: DataFrame) -> dict[int, list[str]]:
     """For each fold, the categories that the brands of the other folds have."""
     other_folds = F.array_remove(F.sequence(F.lit(0), F.lit(FOLDS - 1)), F.col("fold"))
@@ -82,10 +88,9 @@ def predict_categories(brands: DataFrame) -> DataFrame:
         F.pmod(F.xxhash64("brand_id"), F.lit(FOLDS)).cast("int").alias("fold"),
         _terms().alias("terms"),
     )
-    hashing = HashingTF(numFeatures=HASHED_TERMS, inputCol="terms", outputCol="features")
-    features = hashing.transform(materialize(described))
+    features = _with_features(materialize(described))
     folds = _categories_outside(features)
-    models = fit_all([(NaiveBayes(smoothing=SMOOTHING), _training_rows(features, *fold)) for fold in folds.items()])
+    models = fit_all([(NaiveBayes(), _training_rows(features, *fold)) for fold in folds.items()])
     # Without any labelled brand outside their fold, brands get no suggestion.
     predictions = features.where(~F.col("fold").isin(*folds)).select(
         "brand_id",

@@ -45,6 +45,8 @@ TypedPath = tuple[tuple[str, ...], str]
 
 
 class InferredColumn(NamedTuple):
+    """A column, and the keys that lead to its value in an event."""
+
     keys: tuple[str, ...]
     name: str
     data_type: str
@@ -128,6 +130,8 @@ def _common_types(messages: DataFrame) -> dict[date, list[TypedPath]]:
 
 @dataclass(frozen=True)
 class EvolvingTable:
+    """The table under `path`, with a folder `version=N` per schema."""
+
     spark: SparkSession
     path: str
 

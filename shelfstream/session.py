@@ -12,6 +12,8 @@ REQUIRED_SETTINGS = {
 PREFERRED_SETTINGS = {
     # A megabyte of compressed JSON takes far longer to parse than a file takes to open.
     "spark.sql.files.openCostInBytes": "1m",
+    # The JVM does not compile longer methods, and reading all fields of an event can make one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # These timestamps carry the statistics by which time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Streaming state stays off the heap, and a batch uploads only what it changed.
@@ -37,6 +39,10 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the library's settings to a session. Every reader in `sources` calls this."""
     preferred = dict(PREFERRED_SETTINGS)

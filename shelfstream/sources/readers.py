@@ -49,7 +49,9 @@ def read_stream(
     spark: SparkSession, path: str, schema: StructType | str, max_files: int | None = None, file_format: str = "parquet"
 ) -> DataFrame:
     """The files under a path as a stream, oldest first and at most `max_files` per micro-batch."""
-    reader = configure(spark).readStream.format(file_format).schema(schema).option("recursiveFileLookup", True)
+    # By default Spark ignores a file that arrives with a timestamp a week older than the newest it has seen.
+    options = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
+    reader = configure(spark).readStream.format(file_format).schema(schema).options(**options)
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
     if Folder(spark, path).is_file():

@@ -22,6 +22,7 @@ STATUS_ALERT = f"{MESSAGE}, brand_id STRING, event_time TIMESTAMP, old_status ST
 
 
 def brand_states(spark: SparkSession, output: str) -> KeyedTable:
+    """The table that `current_brands_job` keeps."""
     schema = (
         "brand_id STRING, message_id STRING, event_time TIMESTAMP, display_name STRING, status STRING, "
         "business_priority INT, quality_rating DOUBLE, event_count BIGINT"

@@ -83,6 +83,7 @@ def raw_load_job(
 
 
 def read_raw_messages(spark: SparkSession, output: str) -> DataFrame:
+    """What `raw_load_job` has loaded."""
     return read_output(spark, f"{output}/messages", RAW_MESSAGE)
 
 
@@ -106,4 +107,5 @@ def warehouse_events_job(spark: SparkSession, topic: str, output: str, pace: Pac
 
 
 def read_warehouse_events(spark: SparkSession, output: str) -> DataFrame:
+    """What `warehouse_events_job` has loaded. A filter on `event_day` reads only those days."""
     return read_output(spark, f"{output}/events", WAREHOUSE_EVENT)

@@ -25,6 +25,7 @@ ALERT_PERCENT = 10
 
 
 def hourly_events(spark: SparkSession, output: str) -> KeyedTable:
+    """The table that `hourly_events_job` keeps."""
     schema = (
         "hour_start TIMESTAMP, source_system STRING, event_count BIGINT, late_count BIGINT, "
         "retried_count BIGINT, replay_count BIGINT"
@@ -49,6 +50,7 @@ def hourly_events_job(spark: SparkSession, topic: str, output: str, pace: Pace =
 
 
 def reject_rates(spark: SparkSession, output: str) -> KeyedTable:
+    """The table that `reject_rate_job` keeps."""
     schema = "window_start TIMESTAMP, row_count BIGINT, rejected BIGINT, reject_rate DOUBLE, is_alert BOOLEAN"
     return KeyedTable(spark, f"{output}/windows", schema, ["window_start"])
 

@@ -30,6 +30,7 @@ def _shares(spark: SparkSession, output: str) -> KeyedTable:
 
 
 def live_counts(spark: SparkSession, output: str) -> KeyedTable:
+    """The table that `live_counts_job` keeps."""
     schema = "ns STRING, status STRING, document_count BIGINT, priority_sum BIGINT"
     return KeyedTable(spark, f"{output}/counts", schema, ["ns", "status"])
 

@@ -23,6 +23,7 @@ SESSION_KEY = ["initiated_by", "session_start"]
 
 
 def edit_sessions(spark: SparkSession, output: str) -> KeyedTable:
+    """The table that `edit_sessions_job` keeps."""
     schema = (
         "initiated_by STRING, session_start TIMESTAMP, session_end TIMESTAMP, event_count BIGINT, "
         "brand_count BIGINT"

@@ -1,6 +1,7 @@
 """What the jobs write beside their results. The unreadable inputs here are made up for the tests."""
 
 import json
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
@@ -86,6 +87,25 @@ def test_ingest_sets_aside_conflicts_and_unreadable_bytes(spark, tmp_path, outpu
     assert values(collection.rejected(), "message_data") == [UNREADABLE]
 
 
+def test_replaying_the_topic_into_a_restored_collection_repeats_no_id(spark, table, output):
+    original, restored = (Collection(spark, f"{output}/{store}", "catalog_db", "products") for store in "ab")
+    original.insert_documents(table("inbound_messages", message("1", 1, {}), message("2", 2, {})))
+    ids = dict(values(original.documents(), "message_id", "doc_id"))
+    restored.start_from(table("stored_documents", document(ids["1"], {})))
+    restored.insert_documents(table("inbound_messages", message("3", 3, {"_id": {"$oid": ids["2"]}})))
+    assert values(restored.documents(), "doc_id") == sorted(ids.values())
+    assert values(restored.conflicts(), "message_id") == ["1", "3"]
+
+
+def test_a_file_that_arrives_with_an_old_timestamp_is_loaded(spark, tmp_path, output):
+    topic = add_file(tmp_path, "inbound_messages", [message("1", 0, {})])
+    ingest.raw_load_job(spark, topic, output)
+    add_file(tmp_path, "inbound_messages", [message("2", 0, {})])
+    os.utime(Path(topic, "part-1.parquet"), (1, 1))
+    ingest.raw_load_job(spark, topic, output)
+    assert values(ingest.read_raw_messages(spark, output), "message_id", "run_number") == [("1", 1), ("2", 2)]
+
+
 def test_a_second_backfill_stores_nothing(spark, table, output):
     collection = Collection(spark, output, "catalog_db", "products")
     collection.start_from(table("later_documents", document("taken", event(eventId="old"))))
@@ -105,7 +125,8 @@ def test_refused_messages_can_be_redelivered_with_a_repair_step(spark, tmp_path,
     kept = values(nacked, "message_data", "attributes", "attempt")
     assert kept == [(UNREADABLE, [], 1), (b"[]", [("source", "a")], 1)]
     is_repaired = F.col("message_id") == "2"
-    retried = retries.redeliver_failed(nacked, output, lambda rows: rows.withColumn("is_accepted", is_repaired))
+    twice = nacked.union(nacked)
+    retried = retries.redeliver_failed(twice, output, lambda rows: rows.withColumn("is_accepted", is_repaired))
     assert values(retried, "message_id", "attempt", "result") == [("2", 2, "recovered"), ("3", 2, "failed")]
     assert values(spark.read.parquet(f"{output}/recovered"), "message_data") == [b"[]"]
 
