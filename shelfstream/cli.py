@@ -36,6 +36,7 @@ JOBS = {
     "route-by-type": consumers.route_by_type_job,
     "dedupe-events": consumers.dedupe_events_job,
     "cdc": change_feed.cdc_job,
+    "follow-inserts": change_feed.follow_inserts_job,
     "request-to-change-feed": change_feed.request_to_change_feed_job,
     "replica": replicas.replica_job,
     "live-counts": replicas.live_counts_job,

@@ -15,7 +15,7 @@ from shelfstream.operators.messages import attribute
 from shelfstream.plans.defaults import COLLECTION, DATABASE, LATER_COPY_TIME
 from shelfstream.sources import topics
 from shelfstream.sources.collections import Collection
-from shelfstream.sources.readers import load_table, read_output
+from shelfstream.sources.readers import load_table, read_output, table_path
 from shelfstream.sources.schemas import MESSAGE
 from shelfstream.sources.scratch import materialize, output_folder
 from shelfstream.streaming import change_feed
@@ -147,12 +147,10 @@ def cdc_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cdc_inserts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Copy the collection into a new one that is followed as a stream, and show the create events."""
-    output = output_folder(spark, output)
-    collection = Collection(spark, f"{output}/store", DATABASE, COLLECTION)
-    collection.start_from(load_table(spark, data_dir, "stored_documents"))
-    change_feed.follow_inserts_job(collection, f"{output}/changes")
-    return change_feed.read_change_messages(spark, f"{output}/changes").select("topic", "doc_id", "op", "ts_ms")
+    """Follow the stored documents as a stream of inserts, and show the create events."""
+    folder = f"{output_folder(spark, output)}/changes"
+    change_feed.follow_inserts_job(spark, table_path(data_dir, "stored_documents"), "store", folder)
+    return change_feed.read_change_messages(spark, folder).select("topic", "doc_id", "op", "ts_ms")
 
 
 def cdc_updates_deletes(spark: SparkSession, data_dir: str, taken_at: datetime = LATER_COPY_TIME) -> DataFrame:

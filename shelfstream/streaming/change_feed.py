@@ -15,7 +15,6 @@ from shelfstream.operators.changes import (
 from shelfstream.operators.fields import evaluate_once
 from shelfstream.operators.messages import attribute, read_messages
 from shelfstream.sources.collections import Collection
-from shelfstream.sources.folders import Folder
 from shelfstream.sources.readers import read_input, read_output, read_stream
 from shelfstream.sources.schemas import CHANGE, DOCUMENT, MESSAGE
 from shelfstream.sources.writers import append_batch
@@ -42,16 +41,19 @@ def cdc_job(
     incremental_load(cdc_route(changes, prefix), append, f"{topics}/_checkpoints/{prefix}", pace)
 
 
-def follow_inserts_job(collection: Collection, topics: str, prefix: str = DEFAULT_PREFIX, pace: Pace = DRAIN) -> None:
-    """Publish a change message for every document that is inserted into a collection."""
+def follow_inserts_job(
+    spark: SparkSession, documents: str, feed: str, topics: str, prefix: str = DEFAULT_PREFIX, pace: Pace = DRAIN
+) -> None:
+    """Publish a change message for every row of an insert-only table of documents.
+
+    `feed` names the job's position, so that several tables can publish to the same topics.
+    """
 
     def append(batch: Batch) -> None:
         append_batch(batch.rows, topics, batch.name, folder_by="topic")
 
-    Folder(collection.spark, collection.path("documents")).create()
-    inserts = cdc_inserts(read_stream(collection.spark, collection.path("documents"), DOCUMENT, pace.max_files))
-    checkpoint = f"{topics}/_checkpoints/{prefix}.{collection.namespace}"
-    incremental_load(cdc_route(inserts, prefix), append, checkpoint, pace, cache=False)
+    inserts = cdc_inserts(read_stream(spark, documents, DOCUMENT, pace.max_files))
+    incremental_load(cdc_route(inserts, prefix), append, f"{topics}/_checkpoints/{prefix}.{feed}", pace, cache=False)
 
 
 def request_to_change_feed_job(
@@ -64,7 +66,7 @@ def request_to_change_feed_job(
     topic = f"{output}/inbound"
     publish_job(spark, requests, topic, f"{output}/publish")
     target = ingest_job(spark, topic, f"{output}/store", database, collection)
-    follow_inserts_job(target, f"{output}/changes", prefix)
+    follow_inserts_job(spark, target.path("documents"), target.namespace, f"{output}/changes", prefix)
     return target
 
 

@@ -21,6 +21,7 @@ def computed_ahead(
     """
 
     def run(parameters: dict):
+        # Makes the session the active one of this thread too.
         spark.builder.getOrCreate()
         return compute(**parameters)
 
