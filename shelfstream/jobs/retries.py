@@ -9,7 +9,7 @@ from shelfstream.functions.json_text import is_json_object
 from shelfstream.functions.json_trees import wrapped_objects
 from shelfstream.operators.deliveries import DELIVERY_KEY, never_acknowledged
 from shelfstream.operators.fields import with_fields
-from shelfstream.operators.groups import last_by
+from shelfstream.operators.groups import broadcast_if_few, last_by
 from shelfstream.operators.messages import add_attributes, check_syntax, distinct_messages, read_messages, with_message
 from shelfstream.sources.readers import read_output
 from shelfstream.sources.schemas import MESSAGE_COLUMNS
@@ -60,7 +60,7 @@ def send_dead_letters(deliveries: DataFrame, subscriptions: DataFrame, messages:
     limit = F.coalesce("max_attempts", F.lit(DEFAULT_MAX_ATTEMPTS))
     exhausted = (
         never_acknowledged(deliveries)
-        .join(subscriptions.select("subscription_name", "max_attempts"), "subscription_name")
+        .join(broadcast_if_few(subscriptions.select("subscription_name", "max_attempts")), "subscription_name")
         .where(F.col("attempts") >= limit)
     )
     dead = add_attributes(

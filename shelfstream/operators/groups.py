@@ -57,11 +57,11 @@ def match_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str
     return rows.join(other_keys, reduce(and_, [F.col(key).eqNullSafe(F.col(f"other_{key}")) for key in keys]), how)
 
 
-def broadcast_if_few(keys: DataFrame) -> DataFrame:
-    """Compute a table of keys, and mark it for broadcast if it turns out small. The other side then stays put."""
-    keys = materialize(keys)
-    size = keys.select(F.sum(F.octet_length(F.concat_ws("", *keys.columns)) + ROW_OVERHEAD_BYTES)).first()[0]
-    return F.broadcast(keys) if (size or 0) <= MAX_BROADCAST_BYTES else keys
+def broadcast_if_few(rows: DataFrame) -> DataFrame:
+    """Compute one side of a join, and mark it for broadcast if it turns out small. The other then stays put."""
+    rows = materialize(rows)
+    size = rows.select(F.sum(F.octet_length(F.concat_ws("", *rows.columns)) + ROW_OVERHEAD_BYTES)).first()[0]
+    return F.broadcast(rows) if (size or 0) <= MAX_BROADCAST_BYTES else rows
 
 
 def unseen(rows: DataFrame, history: DataFrame, keys: Sequence[str], rising: str | None = None) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfstream.functions.json_text import is_deliverable
 from shelfstream.functions.text import byte_count, decode_utf8, root_upper
+from shelfstream.operators.groups import broadcast_if_few
 from shelfstream.sources.scratch import materialize_as_table
 
 ARRIVAL_ORDER = ["publish_time", "message_id"]
@@ -99,6 +100,6 @@ def owed_messages(messages: DataFrame, subscriptions: DataFrame) -> DataFrame:
     is_match = F.col("offered").eqNullSafe(F.col("wanted")) & (F.col("publish_time") >= F.col("start_time"))
     return (
         messages.withColumn("offered", F.explode(filters))
-        .join(cursors, is_match)
+        .join(broadcast_if_few(cursors), is_match)
         .select("subscription_name", *messages.columns)
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfstream.layout import DOUBLE, FIELDS, INT
 from shelfstream.operators.fields import object_trees, tree_field, tree_findings
-from shelfstream.operators.groups import salted_join
+from shelfstream.operators.groups import broadcast_if_few, salted_join
 from shelfstream.operators.messages import attribute, message_size, message_text
 from shelfstream.sources.scratch import materialize_as_table
 
@@ -63,7 +63,7 @@ def _baselines(events: DataFrame) -> DataFrame:
     )
     is_current = (F.col("since") < F.col("day")) & (F.col("until").isNull() | (F.col("day") <= F.col("until")))
     return (
-        tallies.join(history.where(F.col("history") >= MIN_HISTORY), "system")
+        tallies.join(broadcast_if_few(history.where(F.col("history") >= MIN_HISTORY)), "system")
         .where(is_current & (F.col("seen") >= USUAL_SHARE * F.col("history")))
         .groupBy("system", "day", "history")
         .agg(F.collect_list("trait").alias("usual"))

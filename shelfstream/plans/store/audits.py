@@ -10,7 +10,7 @@ from shelfstream.operators.changes import change_rows, is_insert
 from shelfstream.operators.documents import parse_documents
 from shelfstream.operators.events import event_rows, events
 from shelfstream.operators.fields import with_fields
-from shelfstream.operators.groups import first_by, salted_join
+from shelfstream.operators.groups import broadcast_if_few, first_by, salted_join
 from shelfstream.operators.messages import ARRIVAL_ORDER, message_text
 from shelfstream.operators.ordered import exact_percentiles, greatest_before, with_running
 from shelfstream.sources.scratch import materialize
@@ -25,7 +25,8 @@ def path_profile(documents: DataFrame) -> DataFrame:
         .agg(F.sum("value_count").alias("value_count"), F.sum("document_count").alias("document_count"))
     )
     share = F.col("document_count") / F.col("count")
-    return profile.join(documents.groupBy("ns").count(), "ns").select(*profile.columns, share.alias("document_share"))
+    sizes = broadcast_if_few(documents.groupBy("ns").count())
+    return profile.join(sizes, "ns").select(*profile.columns, share.alias("document_share"))
 
 
 def id_conflicts(messages: DataFrame, collection: DataFrame) -> DataFrame:
