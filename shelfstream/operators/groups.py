@@ -57,11 +57,35 @@ def match_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str
     return rows.join(other_keys, reduce(and_, [F.col(key).eqNullSafe(F.col(f"other_{key}")) for key in keys]), how)
 
 
+def _size_in_bytes(rows: DataFrame) -> int:
+    return rows.select(F.sum(F.octet_length(F.struct("*").cast("string")) + ROW_OVERHEAD_BYTES)).first()[0] or 0
+
+
 def broadcast_if_few(rows: DataFrame) -> DataFrame:
     """Compute one side of a join, and mark it for broadcast if it turns out small. The other then stays put."""
     rows = materialize(rows)
-    size = rows.select(F.sum(F.octet_length(F.concat_ws("", *rows.columns)) + ROW_OVERHEAD_BYTES)).first()[0]
-    return F.broadcast(rows) if (size or 0) <= MAX_BROADCAST_BYTES else rows
+    return F.broadcast(rows) if _size_in_bytes(rows) <= MAX_BROADCAST_BYTES else rows
+
+
+class Lookup:
+    """A table of any size with one row per key, computed and measured once, to be joined to rows with hot keys."""
+
+    def __init__(self, table: DataFrame, keys: Sequence[str]):
+        self.table, self.keys = materialize(table), list(keys)
+        self.size = _size_in_bytes(self.table)
+
+    def join(self, rows: DataFrame, spread_by: str, how: str = "inner") -> DataFrame:
+        """A broadcast join if the table is small, and a salted one if not."""
+        if self.size <= MAX_BROADCAST_BYTES:
+            return rows.join(F.broadcast(self.table), self.keys, how)
+        return salted_join(rows, self.table, self.keys, spread_by, how)
+
+
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Join rows with a `Lookup` that is used only once."""
+    return Lookup(lookup, keys).join(rows, spread_by, how)
 
 
 def unseen(rows: DataFrame, history: DataFrame, keys: Sequence[str], rising: str | None = None) -> DataFrame:

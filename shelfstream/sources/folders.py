@@ -1,5 +1,8 @@
 """Folders on whatever file system the cluster uses."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -11,6 +14,14 @@ class Folder:
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def qualified(self) -> str:
+        """The path with its scheme and host, as Spark reports it."""
+        return self._system.makeQualified(self._path).toString()
+
+    def uri(self) -> str:
+        """The same with its special characters escaped, as other libraries need it."""
+        return self._system.makeQualified(self._path).toUri().toString()
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
@@ -27,6 +38,16 @@ class Folder:
         self.create()
         self._system.deleteOnExit(self._path)
 
+    @contextmanager
+    def created_for_now(self) -> Iterator[None]:
+        """Create a folder that is not there yet, and remove it again on leaving."""
+        self.create_temporary()
+        try:
+            yield
+        finally:
+            self._system.delete(self._path, True)
+            self._system.cancelDeleteOnExit(self._path)
+
     def partitions(self, column: str) -> list[str]:
         """The values of the subfolders named `column=value`."""
         if not self.exists():

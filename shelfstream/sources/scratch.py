@@ -18,7 +18,8 @@ def shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if not is_local(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="shelfstream-")
+        folder = f"{tempfile.gettempdir()}/shelfstream-{uuid.uuid4().hex}"
+        Folder(spark, folder).create_temporary()
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -31,6 +32,14 @@ def scratch_folder(spark: SparkSession) -> str:
     return path
 
 
+@contextmanager
+def working_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder in the shared folder for the steps of one computation. It is removed when that ends."""
+    path = f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
+    with Folder(spark, path).created_for_now():
+        yield path
+
+
 def output_folder(spark: SparkSession, output: str | None) -> str:
     """The given folder, or a scratch folder for a run whose files need not last."""
     return scratch_folder(spark) if output is None else output
@@ -42,9 +51,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_as_table(rows: DataFrame) -> DataFrame:
-    """Like `materialize`, through Parquet: later plans prune its columns and know its true size."""
-    path = f"{scratch_folder(rows.sparkSession)}/rows"
+def materialize_as_table(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Like `materialize`, through Parquet: later plans prune its columns and know its true size.
+
+    The table lies in the given `working_folder`, or else in a scratch folder of its own.
+    """
+    path = f"{folder or scratch_folder(rows.sparkSession)}/rows-{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
