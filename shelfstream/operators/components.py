@@ -1,73 +1,43 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfstream.operators.groups import salted_join
-from shelfstream.sources.scratch import materialize_as_table
-
-# Once contraction has left at most this many edges, one task is faster than further shuffles.
-REMAINDER_EDGES = 100_000
+from shelfstream.operators.groups import Lookup, lookup_join
+from shelfstream.sources.scratch import materialize
 
 
 def _contract(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
     """Merge each node into the node of lowest hash among itself and its neighbours.
 
-    Returns each node's leader and the edges that remain between different leaders.
+    The first pass goes by the nodes' own order instead, which finishes every group that is linked through its
+    smallest node. Returns each node's leader and the edges that remain between different leaders.
     """
-    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.struct("a", "b").alias("edge"))
-    candidates = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("id")) for end in ("edge.a", "edge.b")]
-    leaders = materialize_as_table(ends.groupBy("node").agg(F.min(F.least(*candidates))["id"].alias("leader")))
+    ranked = [F.struct(F.xxhash64(F.lit(seed), end) if seed else F.lit(0), F.col(end).alias("id")) for end in "ab"]
+    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("lowest"))
+    leaders = Lookup(ends.groupBy("node").agg(F.min("lowest")["id"].alias("leader")), ["node"])
+    half = leaders.join(edges.toDF("node", "b"), spread_by="b").select("b", "leader", "node")
     remaining = (
-        salted_join(ends, leaders, ["node"], spread_by="edge")
-        .groupBy("edge")
-        .agg(F.min("leader").alias("a"), F.max("leader").alias("b"))
-        .where(F.col("a") != F.col("b"))
-        .select("a", "b")
-        .distinct()
+        leaders.join(half.toDF("node", "other", "origin"), spread_by="origin")
+        .where(F.col("leader") != F.col("other"))
+        .select(F.least("leader", "other").alias("a"), F.greatest("leader", "other").alias("b"))
     )
-    return leaders, materialize_as_table(remaining)
-
-
-def _label_remainder(edges: DataFrame) -> DataFrame:
-    """Union-find over an edge list whose size has been checked."""
-
-    def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parent = {}
-
-        def root(node: str) -> str:
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for batch in batches:
-            for a, b in zip(batch["a"], batch["b"]):
-                low, high = sorted((root(a), root(b)))
-                parent[high] = low
-        yield pd.DataFrame([(node, root(node)) for node in parent], columns=["node", "component"])
-
-    return edges.coalesce(1).mapInPandas(label, "node STRING, component STRING")
+    return leaders.table, materialize(remaining.distinct())
 
 
-def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """One row (`node`, `component`) per node of the undirected edges (`a`, `b`).
 
     A component is named by one of its nodes. Each pass removes a constant share of the nodes, so chains
-    of any length need a logarithmic number of passes, and hubs are spread by salting.
+    of any length need a logarithmic number of passes, and no task holds all edges of a hub.
     """
-    edges = materialize_as_table(edges.distinct())
+    edges = materialize(edges.select("a", "b").distinct())
     passes = []
-    while not passes or edges.count() > remainder_edges:
+    while not passes or edges.count():
         leaders, edges = _contract(edges, seed=len(passes))
         passes.append(leaders)
-    labels = _label_remainder(edges)
+    labels = passes.pop().toDF("node", "component")
     for leaders in reversed(passes):
-        of_leader = labels.withColumnRenamed("node", "leader")
-        labels = salted_join(leaders, of_leader, ["leader"], spread_by="node", how="left").select(
-            "node", F.coalesce("component", "leader").alias("component")
-        )
+        labels = lookup_join(leaders, labels.toDF("leader", "component"), ["leader"], spread_by="node", how="left")
+        labels = labels.select("node", F.coalesce("component", "leader").alias("component"))
     return labels
