@@ -9,6 +9,9 @@ import numpy as np
 
 _TOLERANCE = 1e-9
 
+# A unit with more than this share of what is undecided is too heavy for a team of its neighbours to move.
+_HEAVY_SHARE = 0.02
+
 
 def undecided(probabilities: np.ndarray) -> np.ndarray:
     return np.flatnonzero((probabilities > 0) & (probabilities < 1))
@@ -20,6 +23,15 @@ def _null_directions(amounts: np.ndarray) -> np.ndarray:
     return np.linalg.qr(scaled, mode="complete").Q[:, :, -1]
 
 
+def _against_all(probabilities: np.ndarray, amounts: np.ndarray) -> np.ndarray:
+    """The direction of that kind in which the first unit moves, and all others give way as little as they can."""
+    leeway = np.sqrt(probabilities * (1 - probabilities))
+    basis = np.linalg.qr(amounts * leeway[:, None]).Q
+    direction = -basis @ basis[0]
+    direction[0] += 1
+    return direction * leeway
+
+
 def _room(probabilities: np.ndarray, directions: np.ndarray) -> np.ndarray:
     """How far each team can move in its direction before a unit reaches 0 or 1."""
     gaps = np.where(directions > 0, 1 - probabilities, probabilities)
@@ -29,15 +41,21 @@ def _room(probabilities: np.ndarray, directions: np.ndarray) -> np.ndarray:
 def fly(probabilities: np.ndarray, amounts: np.ndarray, leave: int, random: np.random.Generator) -> np.ndarray:
     """Decide all units but `leave`, or as many as there are constraints if those are more.
 
-    Neighbouring undecided units form teams, which all move at once. Each move decides a unit of its team.
+    Units should come in falling order of their first amount. Neighbours form teams, which all move at once, and each
+    move decides a unit of its team. A heavy unit moves against all others, so that only light ones are left to land.
     """
     probabilities, team_size = probabilities.astype(np.float64), amounts.shape[1] + 1
     units = undecided(probabilities)
     while (count := min(len(units) // team_size, len(units) - leave)) > 0:
-        teams = units[: count * team_size].reshape(count, team_size)
-        current, directions = probabilities[teams], _null_directions(amounts[teams])
+        is_heavy = amounts[units[0], 0] > _HEAVY_SHARE * amounts[units, 0].sum()
+        if is_heavy and (direction := _against_all(probabilities[units], amounts[units]))[0] > _TOLERANCE:
+            teams, directions = units[None], direction[None]
+        else:
+            teams = units[: count * team_size].reshape(count, team_size)
+            directions = _null_directions(amounts[teams])
+        current = probabilities[teams]
         forward, backward = _room(current, directions), _room(current, -directions)
-        steps = np.where(random.random(count) * (forward + backward) < backward, forward, -backward)
+        steps = np.where(random.random(len(teams)) * (forward + backward) < backward, forward, -backward)
         moved = current + steps[:, None] * directions
         probabilities[teams] = np.where(np.abs(moved - np.round(moved)) < _TOLERANCE, np.abs(np.round(moved)), moved)
         units = units[undecided(probabilities[units])]

@@ -17,8 +17,10 @@ from shelfstream.llm.words import measure_texts, split_words
 from shelfstream.operators.groups import broadcast_if_few, lookup_join
 from shelfstream.operators.ordered import total_before, with_running
 
-# A block of about this many documents flies in one task, and leaves at most `LANDING_UNITS` of them undecided.
+# A block of about this many documents flies in one task, and leaves at most `PASSED_ON_UNITS` of them undecided.
+# A source's last block flies until `LANDING_UNITS` are left.
 BLOCK_UNITS = 2_000
+PASSED_ON_UNITS = 50
 LANDING_UNITS = 12
 
 # The landing tries to end within this share of a source's target, and within one document of the expected number.
@@ -79,8 +81,9 @@ def _sample_block(block: pa.Table, seed: int) -> pa.Table:
     keys, n_rows = block["row_key"].to_numpy().view(np.uint64), block["n_rows"].to_numpy()
     random = np.random.default_rng([seed, int(keys.sum()), len(keys)])
     amounts = np.column_stack([block["size"].to_numpy() * n_rows, n_rows]).astype(np.float64)
-    chances = cube.fly(block["chance"].to_numpy(), amounts, LANDING_UNITS, random)
-    if block["blocks"][0].as_py() == 1:
+    is_last = block["blocks"][0].as_py() == 1
+    chances = cube.fly(block["chance"].to_numpy(), amounts, LANDING_UNITS if is_last else PASSED_ON_UNITS, random)
+    if is_last:
         chances = cube.land(chances, amounts, np.array([block["slack"][0].as_py(), 1.0]), random)
     return block.set_column(block.schema.get_field_index("chance"), "chance", pa.array(chances))
 
@@ -92,7 +95,7 @@ def _draw(units: DataFrame, most_blocks: int, block_units: int, seed: int) -> Da
     if most_blocks <= 1:
         return flown
     flown, is_open = staged(flown), ~F.col("chance").isin(0.0, 1.0)
-    fan_in = max(2, block_units // LANDING_UNITS)
+    fan_in = max(2, block_units // PASSED_ON_UNITS)
     rest = flown.where(is_open).withColumn("blocks", F.ceil(F.col("blocks") / fan_in))
     return flown.where(~is_open).unionByName(_draw(rest, -(-most_blocks // fan_in), block_units, seed))
 
