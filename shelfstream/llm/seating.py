@@ -70,8 +70,11 @@ class Restaurants:
         return tables
 
     def _draw_in_the_limit(self, customers: np.ndarray, pulls: np.ndarray, random: np.random.Generator) -> np.ndarray:
-        """Tables beyond the first, as a binomial with the mean and variance at the saddle point of their generating
-        function exp(pull / discount * (1 - (1 - z)^discount))."""
+        """Tables with the mean and variance at the saddle point of their generating function.
+
+        That function is exp(pull / discount * (1 - (1 - z)^discount)), and `odds` is z / (1 - z). Where the spread is
+        too small for a normal distribution, a binomial one stands in.
+        """
         others, low, high = customers - 1, np.full(len(pulls), -200.0), np.full(len(pulls), 200.0)
         for _ in range(40):
             middle = (low + high) / 2
@@ -81,4 +84,6 @@ class Restaurants:
         mean = np.minimum(-pulls / self.discount * np.expm1(-self.discount * np.log1p(odds)), others)
         explained = others / (1 + (1 - self.discount) * odds)
         trials = np.clip(np.ceil(mean**2 / explained), np.ceil(mean), others).astype(np.int64)
-        return 1 + random.binomial(trials, mean / trials)
+        spread = np.sqrt(np.maximum(mean - explained, 0))
+        normal = np.clip(np.rint(random.normal(mean, spread)), 0, others)
+        return 1 + np.where(spread > 3, normal, random.binomial(trials, mean / trials))
