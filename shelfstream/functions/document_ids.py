@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
 
-from shelfstream.functions.json_text import quote_numbers
+from shelfstream.functions.json_text import with_exact_numbers
 from shelfstream.functions.json_values import Json
 from shelfstream.layout import record
 
@@ -17,7 +17,7 @@ UNICODE_LINE_ENDS = "\N{NEXT LINE}\N{LINE SEPARATOR}\N{PARAGRAPH SEPARATOR}"
 def supplied_id(value: Json, text: Column) -> Column:
     """The root `_id` of a text: a string itself, the string under `$oid`, or else compact JSON."""
     # Read from the text, because VARIANT would sort the keys of a compound id.
-    compact = F.from_json(text, "_id STRING")["_id"]
+    compact = with_exact_numbers(lambda exact: F.from_json(exact, "_id STRING")["_id"], text)
     as_text = F.coalesce(value.as_string(), value["$oid"].as_string(), compact)
     return F.when(value.is_present(), as_text)
 
@@ -33,12 +33,14 @@ def _put_first(id_json: Column, body: Column) -> Column:
     return F.concat(F.lit('{"_id":'), id_json, comma, rest)
 
 
+def _each_key_once(body: Column) -> Column:
+    members = Json(F.try_parse_json(body)).members()
+    return F.to_json(F.map_filter(members, lambda key, value: (key != "_id") | Json(value).is_present()))
+
+
 def _rewritten(body: Column) -> Column:
-    """The object with each key once and without a null `_id`. Numbers pass as strings to stay exact."""
-    marker = F.md5(body)
-    members = Json(F.try_parse_json(quote_numbers(body, marker))).members()
-    kept = F.to_json(F.map_filter(members, lambda key, value: (key != "_id") | Json(value).is_present()))
-    return F.regexp_replace(kept, F.concat(F.lit('"'), marker, F.lit('([^"]*)"')), F.lit("$1"))
+    """The object with each key once and without a null `_id`."""
+    return with_exact_numbers(_each_key_once, body)
 
 
 def with_root_id(body: Column, id_value: Column, doc_id: Column) -> Column:

@@ -1,11 +1,13 @@
 """Checking, comparing and counting JSON text."""
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from shelfstream.functions.text import has_content
 from shelfstream.layout import BOOLEAN, TEXT, record
 
 # Options that make `from_json` read RFC 8259 only and report failures in the field `corrupt`.
@@ -24,39 +26,45 @@ UP_TO_A_NUMBER = rf'(?:[^"\d-]++|{STRING_TOKEN})*+'
 DECIMAL_DIGITS = 38
 INEXACT_NUMBER = rf"(?:\A|[:,\[])\s*+-?(?:[\d.]++[eE][+-]?\d++|[\d.]{{{DECIMAL_DIGITS},}}+)"
 
-# The key that closes a frame. No sender can know it, so no text can close its frame early.
-FRAME_END = f"end_{uuid.uuid4().hex[:16]}"
+# The key of a frame and of the marker that ends it. No sender can know it, so no text can imitate either.
+FRAME = f"frame_{uuid.uuid4().hex[:16]}"
 
 
 def frame(text: Column) -> Column:
-    """Embed the text in an outer object.
+    """Embed the text in a list, before a marker.
 
-    Spark's JSON readers stop after the first value and ignore what follows. Inside the frame they must read
-    on to reach its last key, so text after the value is noticed.
+    Spark's JSON readers stop after the first value and ignore what follows. The marker is the second item of that
+    list only if the text is exactly one value: more values push it back, and closing the list leaves it outside.
     """
-    return F.concat(F.lit('{"values":['), text, F.lit(f'],"{FRAME_END}":true}}'))
+    return F.concat(F.lit(f'{{"{FRAME}":['), text, F.lit(f',{{"{FRAME}":true}}]}}'))
 
 
 def frame_type(shape: StructType) -> StructType:
     """What a framed object of the given shape parses to."""
-    return record(values=ArrayType(shape), **{FRAME_END: BOOLEAN}, corrupt=TEXT)
+    item = StructType([*shape, *record(**{FRAME: BOOLEAN})])
+    return record(**{FRAME: ArrayType(item)}, corrupt=TEXT)
 
 
-def _holds(text: Column, options: dict[str, str], *accepted: str) -> Column:
-    """Whether the text parses without fault to one of the accepted value lists. No field is built."""
+def is_whole(framed: Column) -> Column:
+    """Whether a frame that was parsed to VARIANT holds exactly one value; null if not."""
+    return F.try_variant_get(framed, f"$.{FRAME}[1].{FRAME}", "boolean")
+
+
+def _holds(text: Column, *accepted: str) -> Column:
+    """Whether the text parses without fault to one of the accepted values. No field is built."""
     parsed_type = frame_type(record())
-    outcomes = [F.expr(f"struct(array({values}), true, null)").cast(parsed_type) for values in accepted]
-    return F.coalesce(F.from_json(frame(text), parsed_type, options).isin(*outcomes), F.lit(False))
+    outcomes = [F.expr(f"struct(array({value}, struct(true)), null)").cast(parsed_type) for value in accepted]
+    return F.coalesce(F.from_json(frame(text), parsed_type, STRICT).isin(*outcomes), F.lit(False))
 
 
-def is_json_object(text: Column, options: dict[str, str] = STRICT) -> Column:
+def is_json_object(text: Column) -> Column:
     """Whether the text is one JSON object and nothing else."""
-    return _holds(text, options, "struct()")
+    return _holds(text, "struct(null)")
 
 
 def is_deliverable(text: Column) -> Column:
     """The subscriber's syntax check: a JSON object, JSON null or blank text."""
-    return _holds(text, STRICT, "struct()", "null", "")
+    return _holds(text, "struct(null)", "null") | (text.isNotNull() & ~has_content(text))
 
 
 def quote_numbers(text: Column, marker: Column | None = None) -> Column:
@@ -65,6 +73,11 @@ def quote_numbers(text: Column, marker: Column | None = None) -> Column:
     return F.regexp_replace(text, F.lit(rf"\G({UP_TO_A_NUMBER})({NUMBER_TOKEN})"), replacement)
 
 
+def with_exact_numbers(rewrite: Callable[[Column], Column], text: Column) -> Column:
+    """Apply a function from JSON text to JSON text, with the numbers disguised as strings so that no digit changes."""
+    return F.regexp_replace(rewrite(quote_numbers(text, F.lit(FRAME))), rf'"?{FRAME}([-+.\deE]++)"?', "$1")
+
+
 def _exact_spelling(number: Column) -> Column:
     """One spelling per value: a plain decimal where that fits, else a string of digits and exponent."""
     sign = F.regexp_extract(number, r"^-?", 0)
@@ -101,11 +114,14 @@ def canonical_json(text: Column, key: str | None = None) -> Column:
     framed = frame(text)
     is_inexact = text.rlike(INEXACT_NUMBER) & F.try_parse_json(framed).isNotNull()
     parsed = F.try_parse_json(F.when(is_inexact, _respell_numbers(framed)).otherwise(framed))
-    if key is not None:
-        return F.to_json(F.try_variant_get(parsed, f"$.values[0]['{key}']", "variant"))
-    # Cutting the frame off the text is cheaper than taking the value out of the VARIANT.
-    inside = rf'(?s)\A\{{"{FRAME_END}":true,"values":\[(.+)\]\}}\z'
-    return F.get(F.regexp_extract_all(F.to_json(parsed), F.lit(inside)), 0)
+
+    def spelled(whole: Column) -> Column:
+        if key is not None:
+            return F.to_json(F.try_variant_get(whole, f"$.{FRAME}[0]['{key}']", "variant"))
+        # Cutting the frame off the text is cheaper than taking the value out of the VARIANT.
+        return F.regexp_extract(F.to_json(whole), rf'(?s)\A\{{"{FRAME}":\[(.+),\{{"{FRAME}":true\}}\]\}}\z', 1)
+
+    return F.transform(F.array(parsed), lambda once: F.when(is_whole(once), spelled(once)))[0]
 
 
 def json_fingerprint(text: Column) -> Column:

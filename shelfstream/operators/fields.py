@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType, VariantType
 
 from shelfstream.functions.drift import layout_findings
-from shelfstream.functions.json_text import FRAME_END, STRICT, frame, frame_type
+from shelfstream.functions.json_text import FRAME, STRICT, frame, frame_type, is_whole
 from shelfstream.functions.json_values import Json
 from shelfstream.functions.nested import convert_leaves, with_leaf_type
 from shelfstream.layout import FIELDS, Field, record
@@ -38,9 +38,9 @@ def parse_object(rows: DataFrame, text: Column, shape: StructType) -> DataFrame:
     quick = F.from_json(frame(text), frame_type(shape), STRICT)
     thorough = F.try_parse_json(frame(text)).try_cast(frame_type(shape))
     settled = F.when(F.col("quick.corrupt").isNull(), F.col("quick")).otherwise(thorough)
-    is_one_value = F.col("settled")[FRAME_END] & (F.array_size("settled.values") == 1)
+    value, marker = (F.get(F.col("settled")[FRAME], place) for place in (0, 1))
     read = rows.withColumn("quick", quick).withColumn("settled", settled)
-    return evaluate_once(read, parsed=F.when(is_one_value, F.get("settled.values", 0))).drop("quick", "settled")
+    return evaluate_once(read, parsed=F.when(marker[FRAME], value)).drop("quick", "settled")
 
 
 def _shape(fields: Iterable[Field]) -> DataType:
@@ -85,14 +85,12 @@ def with_fields(rows: DataFrame, text: Column | str, *names: str) -> DataFrame:
 
 def object_trees(rows: DataFrame, text: Column) -> DataFrame:
     """The rows whose text is a JSON object, parsed in full for reads through `tree`."""
-    framed = Json(F.col("framed"))
-    is_one_value = framed[FRAME_END].as_boolean() & (F.array_size(framed["values"].cast("array<struct<>>")) == 1)
-    return evaluate_once(rows, framed=F.try_parse_json(frame(text))).where(is_one_value & tree().is_object())
+    return evaluate_once(rows, framed=F.try_parse_json(frame(text))).where(is_whole(F.col("framed")) & tree().is_object())
 
 
 def tree(*keys: str) -> Json:
     """The object that `object_trees` has parsed, or the value that the keys lead to."""
-    return Json(F.col("framed"), "$.values[0]").at(keys)
+    return Json(F.col("framed"), f"$.{FRAME}[0]").at(keys)
 
 
 def tree_field(name: str) -> Json:
