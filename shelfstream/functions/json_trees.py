@@ -39,17 +39,22 @@ TYPE_NAMES = {
 }
 _MARKER = uuid.uuid4().hex
 
+# What a walk reports, at the root's path, for a text that is nested too deeply for the parser.
+TOO_DEEP = "too_deep"
+
 
 def _refuse(constant: str):
     raise ValueError(f"{constant} is no JSON")
 
 
 def _load(text: str | None):
-    """The value of strict JSON, with exact numbers; None for anything else."""
+    """The value of strict JSON, with exact numbers; None for anything else, and `...` if it is too deep to tell."""
     try:
         return None if text is None else json.loads(text, parse_float=Decimal, parse_constant=_refuse)
-    except (ValueError, ArithmeticError, RecursionError):
+    except (ValueError, ArithmeticError):
         return None
+    except RecursionError:
+        return ...
 
 
 def _dump(value) -> str:
@@ -83,7 +88,7 @@ def _equal(old, new) -> bool:
 
 def _paths(text: str) -> list[tuple[str, str]]:
     root = _load(text)
-    found = []
+    found = [("", TOO_DEEP)] if root is ... else []
     pending = [("", root)] if isinstance(root, dict) else []
     while pending:
         path, node = pending.pop()
@@ -96,8 +101,29 @@ def _paths(text: str) -> list[tuple[str, str]]:
     return found
 
 
+def _leaves(text: str) -> Iterator[tuple]:
+    root = _load(text)
+    if root is ... or isinstance(root, dict):
+        yield "", TOO_DEEP if root is ... else "object", None
+    pending = [("", root)] if isinstance(root, dict) else []
+    while pending:
+        path, node = pending.pop()
+        for step, item in {_step(key): item for key, item in node.items()}.items():
+            kind = type(item)
+            if kind is dict:
+                pending.append((path + step, item))
+            elif kind is str or kind is list:
+                yield path + step, "string", _text(item) if kind is str else _dump(item)
+            elif kind is bool:
+                yield path + step, "boolean", "true" if item else "false"
+            elif item is not None:
+                yield path + step, "bigint" if kind is int and -(2**63) <= item < 2**63 else "double", str(item)
+
+
 def _wrappers(text: str) -> Iterator[tuple]:
     root = _load(text)
+    if root is ...:
+        yield "", TOO_DEEP, None
     pending = [("", root)] if isinstance(root, dict) else []
     while pending:
         path, node = pending.pop()
@@ -110,6 +136,8 @@ def _wrappers(text: str) -> Iterator[tuple]:
 
 def _deltas(old_text: str, new_text: str) -> Iterator[tuple]:
     old, new = _load(old_text), _load(new_text)
+    if old is ... or new is ...:
+        yield "", TOO_DEEP, None, None
     pending = [("", old, new)] if isinstance(old, dict) and isinstance(new, dict) else []
     while pending:
         path, old, new = pending.pop()
@@ -163,6 +191,11 @@ def count_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_struct_array(pa.array(rows, to_arrow_type(PATH_COUNTS)))
 
 
+def leaves(body: Column | str) -> Column:
+    """The root of an object, and then each value below it that is no object and not null. A list is its JSON text."""
+    return _findings(_leaves, "json_path STRING, data_type STRING, text STRING", body)
+
+
 def typed_wrappers(body: Column | str) -> Column:
     """The outermost wrappers below the root of an object, each with its content as JSON text."""
     return _findings(_wrappers, "json_path STRING, kind STRING, content STRING", body)

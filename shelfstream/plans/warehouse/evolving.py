@@ -1,37 +1,36 @@
 """A typed table for schemaless events, whose columns are inferred and only ever widen.
 
-Each schema has a folder of its own. Files are never rewritten: a reader gives older ones the columns that
-were added since as nulls, and casts those that were widened. Every row also keeps its payload, so a value
-that is too rare or too odd for a column is not lost.
+Every value of an event, at any depth and under any key, is stored with its type. Common paths have a column. What no
+column holds, because its path is sparse or its type is a stray, goes to the row's `sparse_values`.
+
+Each schema has a folder of its own. Files are never rewritten: a reader casts the columns that were widened since, and
+fills those that were added from the sparse values.
 """
 
 import hashlib
 import re
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date
+from functools import reduce
 from itertools import groupby
-from operator import itemgetter
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfstream.functions.json_values import Json
-from shelfstream.operators.fields import object_trees, tree
-from shelfstream.operators.messages import message_text, read_messages
+from shelfstream.functions.json_trees import leaves
+from shelfstream.operators.fields import evaluate_once
+from shelfstream.operators.groups import lookup_join
+from shelfstream.operators.messages import read_messages
 from shelfstream.sources.readers import no_rows
+from shelfstream.sources.scratch import materialize_as_table, working_folder
 from shelfstream.sources.writers import append_batch, current_version, versions, write_version
 from shelfstream.streaming.copies import new_messages
 
 FIXED_COLUMNS = ["message_id", "publish_time", "payload"]
 
-# Objects are opened this many levels deep. Deeper ones, and all lists, become columns of JSON text.
-MAX_DEPTH = 4
-# A path and type must occur in this share of a week's events to shape a column.
-MIN_SHARE = 0.02
-MAX_COLUMNS = 500
-# Keys that can stand in a JSON path without escapes.
-PLAIN_KEY = r"\A[^'\"?\\]+\z"
+# A path is common if it has one in this many of a week's values. That bounds how many are common at once.
+COMMON_ONE_IN = 1_000
 
 # The types of values that a column of each type holds, narrowest first.
 HOLDS = {
@@ -41,91 +40,78 @@ HOLDS = {
     "string": {"boolean", "bigint", "double", "string"},
 }
 
-TypedPath = tuple[tuple[str, ...], str]
+_VALUE = "STRUCT<data_type: STRING, " + ", ".join(f"{name}_value: {name}" for name in HOLDS) + ">"
+_EMPTY = (
+    "message_id STRING, publish_time TIMESTAMP, payload STRING, schema_version INT, "
+    f"sparse_values MAP<STRING, {_VALUE}>"
+)
+
+
+def _typed_value(data_type: Column, text: Column) -> Column:
+    typed = [F.when(data_type == name, text.try_cast(name)).alias(f"{name}_value") for name in HOLDS]
+    return F.struct(data_type.alias("data_type"), *typed)
 
 
 class InferredColumn(NamedTuple):
-    """A column, and the keys that lead to its value in an event."""
+    """A column, and the JSON Pointer to its value in an event."""
 
-    keys: tuple[str, ...]
+    path: str
     name: str
     data_type: str
 
-    def read(self) -> Column:
-        """The column's value. Its keys go into the files as metadata, which is how a schema is recorded."""
-        value = tree(*self.keys)
-        readers = {"boolean": value.as_boolean, "bigint": value.as_long, "double": value.as_double}
-        typed = readers[self.data_type]() if self.data_type in readers else value.cast("string")
-        return typed.alias(self.name, metadata={"keys": list(self.keys)})
+    def read(self, values: Column) -> Column:
+        """The column's value in a map of typed values. Its path goes into the files, which is how a schema is kept."""
+        held = [values[self.path][f"{name}_value"].cast(self.data_type) for name in sorted(HOLDS[self.data_type])]
+        return F.coalesce(*held).alias(self.name, metadata={"path": self.path})
 
 
-def _column_name(keys: tuple[str, ...], taken: set[str]) -> str:
-    words = re.sub(r"(?<=[a-z0-9])(?=[A-Z])|[^A-Za-z0-9]+", "_", "_".join(keys)).strip("_").lower()
-    return words if words and words not in taken else f"{words}_{hashlib.sha256(repr(keys).encode()).hexdigest()[:8]}"
+def _column_name(path: str, taken: set[str]) -> str:
+    words = re.sub(r"(?<=[a-z0-9])(?=[A-Z])|[^A-Za-z0-9]+", "_", path).strip("_").lower()
+    return words if words and words not in taken else f"{words}_{hashlib.sha256(path.encode()).hexdigest()[:8]}"
 
 
-def widen(columns: list[InferredColumn], common: list[TypedPath]) -> list[InferredColumn]:
-    """The columns that also hold the given paths and types, which come commonest first.
+def widen(columns: list[InferredColumn], common: dict[str, list[str]]) -> list[InferredColumn]:
+    """The columns that also hold the given paths, whose types come commonest first.
 
-    Existing columns keep their name and place. A column turns into text only for the type that its path has
-    most often, so a few stray values do not cost it its type.
+    Existing columns keep their name and place. One fraction is enough to widen whole numbers. A column turns into text
+    only for its path's commonest type, so that a stray value, which is kept as a sparse one, does not cost it its type.
     """
-    by_keys = {column.keys: column for column in columns}
-    commonest = dict(reversed(common))
-    for keys, value_type in sorted(common, key=itemgetter(0)):
-        column = by_keys.get(keys)
-        if column is not None:
-            wide_enough = next(name for name, held in HOLDS.items() if {column.data_type, value_type} <= held)
-            if wide_enough != "string" or value_type == commonest[keys]:
-                by_keys[keys] = column._replace(data_type=wide_enough)
-        elif len(by_keys) < MAX_COLUMNS:
-            taken = {*FIXED_COLUMNS, "schema_version", "batch", *[known.name for known in by_keys.values()]}
-            by_keys[keys] = InferredColumn(keys, _column_name(keys, taken), value_type)
-    return list(by_keys.values())
-
-
-def _leaves(value: Json, keys: list[Column]) -> Column:
-    """The keys and the type of each non-null value inside an object."""
-    value_type = (
-        F.when(value.type_name().isin("BOOLEAN", "BIGINT"), F.lower(value.type_name()))
-        .when(value.is_number(), "double")
-        .when(value.is_present(), "string")
-    )
-    leaf = F.array(F.struct(F.array(*keys).cast("array<string>").alias("keys"), value_type.alias("type")))
-    if len(keys) == MAX_DEPTH:
-        return leaf
-    entries = F.filter(F.map_entries(value.members()), lambda entry: entry.key.rlike(PLAIN_KEY))
-    inside = F.transform(entries, lambda entry: _leaves(Json(entry.value), [*keys, entry.key]))
-    return F.coalesce(F.flatten(inside), leaf)
-
-
-def _common_types(messages: DataFrame) -> dict[date, list[TypedPath]]:
-    """Per week, the paths and types that deserve a column. Events of one shape are counted, and one is walked."""
-    week = Window.partitionBy("week")
-    shapes = (
-        object_trees(messages, message_text())
-        .groupBy(F.trunc("publish_time", "week").alias("week"), F.xxhash64(F.schema_of_variant("framed")))
-        .agg(F.count("*").alias("events"), F.any_value("framed").alias("framed"))
+    by_path = {column.path: column for column in columns}
+    for path, types in sorted(common.items()):
+        taken = {*FIXED_COLUMNS, "schema_version", "sparse_values", "batch", *(known.name for known in by_path.values())}
+        column = by_path.get(path, InferredColumn(path, _column_name(path, taken), types[0]))
+        needed = {column.data_type, types[0]}
+        needed |= HOLDS["double"].intersection(types) if needed <= HOLDS["double"] else set()
+        by_path[path] = column._replace(data_type=next(name for name, held in HOLDS.items() if needed <= held))
+    return list(by_path.values())
+
+
+def _common_paths(events: DataFrame) -> dict[date, dict[str, list[str]]]:
+    """Per week, its common paths, each with the types found there, commonest first."""
+    paths = (
+        events.select("week", F.inline("leaves"))
+        .groupBy("week", "json_path", "data_type")
+        .count()
+        .groupBy("week", "json_path")
+        .agg(
+            F.sum("count").alias("values"),
+            F.sort_array(F.collect_list(F.struct(-F.col("count"), "data_type")))["data_type"].alias("types"),
+        )
     )
-    # The root counts as a path too: every event has it, so it comes first and gives the week's total.
-    root = F.struct(F.array().cast("array<string>").alias("keys"), F.lit("root").alias("type"))
-    by_frequency = week.orderBy(F.desc("events"), "keys", "type")
-    common = (
-        shapes.select("week", "events", F.inline(F.array_append(_leaves(tree(), []), root)))
-        .where(F.col("type").isNotNull())
-        .groupBy("week", "keys", "type")
-        .agg(F.sum("events").alias("events"))
-        .withColumn("place", F.row_number().over(by_frequency))
-        .where(F.col("place") < 2 * MAX_COLUMNS)
-        .withColumn("share", F.col("events") / F.max("events").over(week))
-        .where(F.col("share") >= MIN_SHARE)
-        .groupBy("week")
-        .agg(F.collect_list(F.when(F.col("type") != "root", F.struct("place", "keys", "type"))))
+    totals = events.groupBy("week").agg(F.sum("size").alias("all_values"))
+    is_common = (F.col("values") * COMMON_ONE_IN >= F.col("all_values")) | (F.col("json_path") == "")
+    rows = sorted(lookup_join(paths, totals, ["week"], spread_by="json_path").where(is_common).collect())
+    weeks = groupby(rows, key=lambda row: row.week)
+    return {week: {row.json_path: row.types for row in found if row.json_path} for week, found in weeks}
+
+
+def _in_columns(events: DataFrame, columns: list[InferredColumn]) -> DataFrame:
+    held = ["object", *(name + column.path for column in columns for name in HOLDS[column.data_type])]
+    entries = F.transform("leaves", lambda leaf: F.struct(leaf.json_path, _typed_value(leaf.data_type, leaf.text)))
+    sparse = F.map_filter("values", lambda path, value: ~F.concat(value.data_type, path).isin(held))
+    return evaluate_once(events, values=F.map_from_entries(entries)).select(
+        *FIXED_COLUMNS, sparse.alias("sparse_values"), *(column.read(F.col("values")) for column in columns)
     )
-    return {
-        monday: [(tuple(keys), value_type) for _, keys, value_type in sorted(paths)]
-        for monday, paths in sorted(common.collect())
-    }
 
 
 @dataclass(frozen=True)
@@ -135,42 +121,66 @@ class EvolvingTable:
     spark: SparkSession
     path: str
 
-    def _folder(self, version: int) -> str:
-        return f"{self.path}/version={version}"
+    def _versions(self) -> dict[int, tuple[DataFrame, list[InferredColumn]]]:
+        found = {}
+        for version in versions(self.spark, self.path):
+            rows = self.spark.read.parquet(f"{self.path}/version={version}")
+            fields = [field for field in rows.schema if "path" in field.metadata]
+            found[version] = rows, [InferredColumn(f.metadata["path"], f.name, f.dataType.simpleString()) for f in fields]
+        return found
 
-    def _columns(self, version: int) -> list[InferredColumn]:
-        fields = self.spark.read.parquet(self._folder(version)).schema if version else []
-        inferred = [field for field in fields if "keys" in field.metadata]
-        return [InferredColumn(tuple(f.metadata["keys"]), f.name, f.dataType.simpleString()) for f in inferred]
+    def columns(self) -> list[InferredColumn]:
+        """The inferred columns of the latest schema."""
+        return next((columns for _, columns in reversed(self._versions().values())), [])
 
     def load(self, messages: DataFrame) -> None:
         """Append the events that the table lacks, widening the schema where they call for it.
 
-        A field is weighed against the events of its own week, so a long backlog does not drown a new one.
-        Weeks that share a schema are written together.
+        Payloads are shuffled and parsed once. A path is weighed against its own week, so a long backlog does not drown
+        a new one, and weeks that share a schema are written together. An event that is nested too deeply to parse has
+        only its payload, and a sparse value that says so.
         """
-        columns = written = self._columns(max(versions(self.spark, self.path), default=0))
-        weekly = {}
-        for monday, common in _common_types(new_messages(messages, self.path)).items():
-            columns = weekly[monday] = widen(columns, common)
-        for columns, mondays in groupby(weekly, key=weekly.get):
-            mondays, time = list(mondays), F.col("publish_time")
-            in_weeks = (time >= F.lit(mondays[0])) & (time < F.lit(mondays[-1] + timedelta(weeks=1)))
-            pending = read_messages(new_messages(messages.where(in_weeks), self.path))
-            rows = object_trees(pending, F.col("payload")).select(*FIXED_COLUMNS, *map(InferredColumn.read, columns))
-            if columns == written and versions(self.spark, self.path):
-                append_batch(rows, current_version(self.spark, self.path))
-            else:
-                write_version(rows.withColumn("batch", F.lit("first")), self.path, ["batch"])
+        pending = read_messages(new_messages(messages, self.path)).select(FIXED_COLUMNS)
+        parsed = evaluate_once(pending, leaves=leaves("payload")).withColumn("size", F.size("leaves"))
+        weekly = parsed.where(F.col("size") > 0).withColumn("week", F.trunc("publish_time", "week"))
+        with working_folder(self.spark) as folder:
+            events, schemas = materialize_as_table(weekly, folder), {}
+            columns = written = self.columns()
+            for week, common in _common_paths(events).items():
+                columns = schemas[week] = widen(columns, common)
+            for columns, weeks in groupby(schemas, key=schemas.get):
+                rows = _in_columns(events.where(F.col("week").isin(list(weeks))), columns)
+                if columns == written and versions(self.spark, self.path):
+                    append_batch(rows, current_version(self.spark, self.path))
+                else:
+                    write_version(rows.withColumn("batch", F.lit("first")), self.path, ["batch"])
 
     def read(self) -> DataFrame:
         """All rows in the latest schema, with the `schema_version` that they were written in."""
-        numbers = versions(self.spark, self.path)
-        table = no_rows(self.spark, "message_id STRING, publish_time TIMESTAMP, payload STRING, schema_version INT")
-        latest = self._columns(max(numbers, default=0))
-        for version in numbers:
-            rows = self.spark.read.parquet(self._folder(version))
-            widened = [F.col(column.name).cast(column.data_type) for column in latest if column.name in rows.columns]
-            rows = rows.select(*FIXED_COLUMNS, F.lit(version).alias("schema_version"), *widened)
+        table, latest = no_rows(self.spark, _EMPTY), self.columns()
+        for version, (rows, _) in self._versions().items():
+            widened = {
+                column.name: F.coalesce(
+                    *([F.col(column.name).cast(column.data_type)] if column.name in rows.columns else []),
+                    column.read(F.col("sparse_values")),
+                )
+                for column in latest
+            }
+            rows = rows.withColumns({"schema_version": F.lit(version), **widened}).drop("batch")
             table = table.unionByName(rows, allowMissingColumns=True)
         return table
+
+    def values(self) -> DataFrame:
+        """One row per value of every event: `message_id`, `json_path`, `data_type`, and a column per type."""
+        parts = [no_rows(self.spark, _EMPTY).select("message_id", F.explode("sparse_values"))]
+        for rows, columns in self._versions().values():
+            entries = [
+                F.when(
+                    F.col(name).isNotNull(),
+                    F.struct(F.lit(path), _typed_value(F.lit(data_type), F.col(name).cast("string"))),
+                ).cast(f"STRUCT<key: STRING, value: {_VALUE}>")
+                for path, name, data_type in columns
+            ]
+            both = F.concat(F.map_entries("sparse_values"), F.array_compact(F.array(*entries)))
+            parts.append(rows.select("message_id", F.inline(both)))
+        return reduce(DataFrame.union, parts).select("message_id", F.col("key").alias("json_path"), "value.*")

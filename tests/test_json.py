@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shelfstream.functions import json_text, json_trees
 from shelfstream.functions.text import decode_utf8, folder_name, root_upper
 from shelfstream.operators.documents import export_documents, parse_documents
-from shelfstream.operators.fields import with_fields
+from shelfstream.operators.fields import object_trees, with_fields
 from tests.builders import full_event
 from tests.results import rows_of
 
@@ -35,11 +35,14 @@ def test_the_schemaless_and_the_syntax_check(spark):
     empties = ["", " \r\n\t", "null", " null "]
     others = ["[]", "[{}]", "42", '""', "{", '{"a": 1,}', "{'a': 1}", "{a: 1}", '{"a": NaN}', '{"a": "\t"}', "\f"]
     trailing = ["{} x", "{}}", "{},{}", "{}]}", "null,null"]
+    trailing += ['1],"values":[{"brand":{"brandId":"X"}}', '],"x":[', '{"a":1}],"x":[', '{},{}],"x":[1', "{},{}]}"]
     values = objects + empties + others + trailing
     assert apply(spark, json_text.is_json_object, values) == [value in objects for value in values]
     assert apply(spark, json_text.is_deliverable, values) == [value in objects + empties for value in values]
     read = rows_of(with_fields(texts(spark, values), "text", "brand_id"))
     assert [row["is_object"] for row in read] == [value in objects for value in values]
+    assert [row.text for row in object_trees(texts(spark, values), F.col("text")).select("text").collect()] == objects
+    assert apply(spark, json_text.canonical_json, trailing) == [None] * len(trailing)
 
 
 def test_damaged_events_are_read_exactly_as_a_strict_parser_reads_them(spark):
@@ -47,10 +50,12 @@ def test_damaged_events_are_read_exactly_as_a_strict_parser_reads_them(spark):
     pieces = [*'{}[]",:\\\t', "", "null", "[]", "{}", "01", "1.5e3", '"brand"', '"status"']
     places = [draw.randrange(len(tokens)) for _ in range(3_000)]
     damaged = ["".join([*tokens[:n], draw.choice(pieces), *tokens[n + draw.randrange(3) :]]) for n in places]
+    splices = [*"{}[],:", "1", "null", "true", "{}", '"values":', '"corrupt":', '"x":', "],", "]}", '{"brand":{}}']
+    damaged += ["".join(draw.choices(splices, k=draw.randint(1, 7))) for _ in range(20_000)]
     for row in rows_of(with_fields(texts(spark, damaged), "text", "status", "supported_markets")):
         try:
             brand, is_object = json.loads(row["text"]).get("brand"), True
-        except ValueError:
+        except (ValueError, AttributeError):
             brand, is_object = None, False
         status = brand.get("status") if isinstance(brand, dict) else None
         assert (row["is_object"], row["status"]) == (is_object, status if isinstance(status, str) else None)
@@ -124,6 +129,8 @@ def test_supplied_ids(spark):
     ids = {'"a"': "a", '""': "", '{"$oid": "5e"}': "5e", "17": "17", "true": "true", "null": None}
     ids['{"$oid": 5}'] = '{"$oid":5}'
     ids['{"b": 1, "a": [2]}'] = '{"b":1,"a":[2]}'
+    ids |= {number: number for number in ("9007199254740992.5", "9007199254740992.25", "1e400", "2e400", "12345678.5")}
+    ids['[1e400, "2", {"3": -0.10}]'] = '[1e400,"2",{"3":-0.10}]'
     bodies = texts(spark, [f'{{"_id": {text}}}' for text in ids])
     messages = bodies.select(F.col("text").cast("binary").alias("message_data"))
     assert [row["supplied_id"] for row in rows_of(parse_documents(messages))] == list(ids.values())
@@ -178,3 +185,11 @@ def test_folder_names_are_safe_and_distinct(spark):
     assert names[0] == values[0]
     assert len(set(names)) == len(values)
     assert all(name.isascii() and "/" not in name and 0 < len(name) <= 100 for name in names)
+
+
+def test_texts_too_deep_to_parse_are_reported(spark):
+    deep = '{"a":' * 200_000 + "1" + "}" * 200_000
+    assert apply(spark, json_trees.typed_wrappers, [deep]) == [[{"json_path": "", "kind": "too_deep", "content": None}]]
+    assert apply(spark, json_trees.leaves, [deep]) == [[{"json_path": "", "data_type": "too_deep", "text": None}]]
+    counts = texts(spark, [deep]).select(F.lit("ns"), "text").mapInArrow(json_trees.count_paths, json_trees.PATH_COUNTS)
+    assert list(map(tuple, counts.collect())) == [("ns", "", "too_deep", 1, 1)]
