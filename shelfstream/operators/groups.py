@@ -41,7 +41,7 @@ def with_salt(rows: DataFrame, spread_by: str, salts: int = MIN_SALTS) -> DataFr
 def salted_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
-    """Join rows with a lookup table of any size that has one row per key.
+    """Join rows with a lookup table of any size that has few rows per key.
 
     A lookup row is copied only to the salts that its key really has, so rare keys cost nothing extra.
     `rows` is read twice and should be cheap to read.

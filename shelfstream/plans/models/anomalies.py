@@ -3,7 +3,7 @@
 An event is described by traits: its coded values, the shapes of its ids and dates, the magnitudes of its
 numbers, and its departures from the layout. No trait is good or bad in itself. One is odd if the system's
 events of earlier days hardly ever had it, so a faulty release stands out on its first day however many
-events it sends.
+events it sends. A system without enough history of its own is held against what all systems have sent so far.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 
 from shelfstream.layout import DOUBLE, FIELDS, INT
 from shelfstream.operators.fields import object_trees, tree_field, tree_findings
-from shelfstream.operators.groups import broadcast_if_few, salted_join
+from shelfstream.operators.groups import Lookup, broadcast_if_few, lookup_join
 from shelfstream.operators.messages import attribute, message_size, message_text
 from shelfstream.sources.scratch import materialize_as_table
 
-# A trait is usual from this share of a system's earlier events on, and systems with fewer earlier events
-# than the minimum are not checked yet.
+# A trait is usual if this share of a baseline's events have it, and at least two.
 USUAL_SHARE = 0.005
-MIN_HISTORY = 100
+# With this many events on earlier days, a system is its own baseline.
+OWN_BASELINE_FROM = 100
 
 CODED_FIELDS = ["event_type", "event_version", "environment", "status", "ownership_type", "tax_category"]
 SHAPED_FIELDS = ["event_id", "brand_id", "trace_id", "event_timestamp", "introduced_date", "last_reviewed_date"]
@@ -51,27 +51,36 @@ def _traits() -> Column:
 def _baselines(events: DataFrame) -> DataFrame:
     """Per system and day: the number of earlier events, and the traits that were usual among them.
 
-    The list is bounded, as a usual trait takes up a fixed share of the traits that events have.
+    The empty list stands for all systems, and their baseline includes the day itself. A list of traits is bounded, as
+    a usual trait takes up a fixed share of the traits that events have.
     """
-    earlier_days = Window.partitionBy("system").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    history = events.groupBy("system", "day").agg(F.sum(F.count("*")).over(earlier_days).alias("history"))
+    pooled = F.struct(F.array().cast("array<string>").alias("system"), F.date_sub("day", 1).alias("since"))
+    counted = events.select("day", "traits", F.inline(F.array(F.struct("system", F.col("day").alias("since")), pooled)))
+    so_far = F.sum("count").over(Window.partitionBy("system").orderBy("day"))
+    history = (
+        counted.groupBy("system", "day")
+        .count()
+        .select("system", "day", (so_far - F.col("count") * F.size("system")).alias("history"))
+        .where((F.size("system") == 0) | (F.col("history") >= OWN_BASELINE_FROM))
+    )
     trait = Window.partitionBy("system", "trait").orderBy("since")
     tallies = (
-        events.select("system", F.col("day").alias("since"), F.explode("traits").alias("trait"))
+        counted.select("system", "since", F.explode("traits").alias("trait"))
         .groupBy("system", "trait", "since")
         .agg(F.sum(F.count("*")).over(trait).alias("seen"), F.lead("since").over(trait).alias("until"))
     )
     is_current = (F.col("since") < F.col("day")) & (F.col("until").isNull() | (F.col("day") <= F.col("until")))
+    enough = F.greatest(USUAL_SHARE * F.col("history"), F.least(F.lit(2), F.col("history")))
+    usual = tallies.join(broadcast_if_few(history), "system").where(is_current & (F.col("seen") >= enough))
     return (
-        tallies.join(broadcast_if_few(history.where(F.col("history") >= MIN_HISTORY)), "system")
-        .where(is_current & (F.col("seen") >= USUAL_SHARE * F.col("history")))
+        usual.unionByName(history, allowMissingColumns=True)
         .groupBy("system", "day", "history")
         .agg(F.collect_list("trait").alias("usual"))
     )
 
 
 def unusual_events(messages: DataFrame) -> DataFrame:
-    """The events that have odd traits, with those traits and the size of the history behind them."""
+    """Every event with its odd traits, their number as `score`, and which `baseline` it was held against."""
     events = materialize_as_table(
         object_trees(messages, message_text())
         .select(
@@ -84,16 +93,22 @@ def unusual_events(messages: DataFrame) -> DataFrame:
         )
         .distinct()
     )
+    baselines = Lookup(_baselines(events), ["system", "day"])
+    has_own = baselines.table.select("system", "day", F.lit(True).alias("has_own"))
+    assigned = lookup_join(events, has_own, ["system", "day"], spread_by="message_id", how="left").withColumns(
+        {"source_system": F.col("system")[0], "system": F.when(F.col("has_own"), F.col("system")).otherwise(F.array())}
+    )
     return (
-        salted_join(events, _baselines(events), ["system", "day"], spread_by="message_id")
+        baselines.join(assigned, spread_by="message_id")
         .withColumn("odd_traits", F.sort_array(F.array_except("traits", "usual")))
-        .where(F.size("odd_traits") > 0)
         .select(
             "message_id",
-            F.col("system")[0].alias("source_system"),
+            "source_system",
             "publish_time",
+            (F.size("odd_traits") > 0).alias("is_unusual"),
             F.size("odd_traits").alias("score"),
             "odd_traits",
+            F.when(F.col("has_own"), "own system").otherwise("all systems").alias("baseline"),
             F.col("history").alias("baseline_events"),
         )
     )

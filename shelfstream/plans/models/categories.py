@@ -1,13 +1,14 @@
-"""Brand categories from cross-fitted naive Bayes."""
+"""Brand categories from cross-fitted naive Bayes.
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+The model is two tables of counts, so it has room for any number of categories and terms. A fold's model is the counts
+of all other folds.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfstream.functions.text import root_lower
-from shelfstream.plans.models.fitting import fit_all
+from shelfstream.operators.groups import lookup_join, salted_join
 from shelfstream.sources.scratch import materialize
 
 EVIDENCE_FIELDS = [
@@ -20,11 +21,8 @@ EVIDENCE_FIELDS = [
 ]
 FOLDS = 5
 
-# A model has one weight per category and term. Both are free text, so it knows only the commonest of each;
-# every brand still gets a prediction.
-MIN_TERM_SHARE = 0.0001
-MAX_TERMS = 20_000
-MAX_CATEGORIES = 200
+# Sums of this type do not depend on the order of their terms, so reruns agree.
+EXACT = "decimal(28, 12)"
 
 
 def _terms() -> Column:
@@ -43,62 +41,47 @@ def _terms() -> Column:
     return F.array_distinct(F.array_compact(terms))
 
 
-def _with_features(brands: DataFrame) -> DataFrame:
-    """Add the term vector `features`. The vocabulary sees no labels, and is sorted so that reruns agree."""
-    vocabulary = CountVectorizer(inputCol="terms", minDF=MIN_TERM_SHARE, vocabSize=MAX_TERMS).fit(brands).vocabulary
-    return CountVectorizerModel.from_vocabulary(sorted(vocabulary) or [""], "terms", "features").transform(brands)
-
-
-def _categories_outside(brands: DataFrame) -> dict[int, list[str]]:
-    """For each fold, the categories that the brands of the other folds have."""
-    other_folds = F.array_remove(F.sequence(F.lit(0), F.lit(FOLDS - 1)), F.col("fold"))
-    place = F.row_number().over(Window.partitionBy("fold").orderBy(F.desc("count"), "brand_category"))
-    listed = (
-        brands.where(F.col("brand_category").isNotNull())
-        .select("brand_category", F.explode(other_folds).alias("fold"))
-        .groupBy("fold", "brand_category")
-        .count()
-        .withColumn("place", place)
-        .where(F.col("place") <= MAX_CATEGORIES)
-        .groupBy("fold")
-        .agg(F.sort_array(F.collect_list("brand_category")))
-    )
-    return dict(listed.collect())
-
-
-def _training_rows(brands: DataFrame, fold: int, categories: list[str]) -> DataFrame:
-    label = F.array_position(F.lit(categories), F.col("brand_category")) - 1
-    return brands.withColumn("label", label).where((F.col("fold") != fold) & (F.col("label") >= 0))
-
-
-def _suggestions(scored: DataFrame, categories: list[str]) -> DataFrame:
-    return scored.select(
-        "brand_id",
-        "brand_category",
-        F.get(F.lit(categories), F.col("prediction").cast("int")).alias("predicted_category"),
-        F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
+def _in_other_folds(counts: DataFrame, *keys: str) -> DataFrame:
+    """For each fold and key, the totals of the remaining columns over the other folds."""
+    others = F.array_remove(F.sequence(F.lit(0), F.lit(FOLDS - 1)), F.col("fold"))
+    totals = [F.sum(name).alias(name) for name in counts.columns if name not in ("fold", *keys)]
+    return counts.withColumn("fold", F.explode(others)).groupBy("fold", *keys).agg(*totals)
+
+
+def _scores(brands: DataFrame) -> DataFrame:
+    """The log probability, up to a constant, of each `category` for each `profile`, with add-one smoothing."""
+    labelled = brands.withColumnRenamed("brand_category", "category").where(F.col("category").isNotNull())
+    # Every brand has the empty term, which weighs nothing but makes every category a candidate.
+    term = F.explode(F.array_append("terms", "")).alias("term")
+    sizes = labelled.groupBy("fold", "category").agg(F.count("*").alias("brands"), F.sum(F.size("terms")).alias("uses"))
+    counts = labelled.select("fold", "category", term).groupBy("fold", "category", "term").count()
+    asked = brands.dropDuplicates(["profile"]).select("profile", "fold", F.size("terms").alias("length"), term)
+    vocabulary = brands.select(term).distinct().count()
+    evidence = (
+        salted_join(asked, _in_other_folds(counts, "category", "term"), ["fold", "term"], spread_by="profile")
+        .groupBy("profile", "fold", "length", "category")
+        .agg(F.sum(F.when(F.col("term") != "", F.log1p("count")).otherwise(0).cast(EXACT)).alias("evidence"))
     )
+    score = F.log("brands") + F.col("evidence") - F.col("length") * F.log(F.col("uses") + vocabulary)
+    sized = lookup_join(evidence, _in_other_folds(sizes, "category"), ["fold", "category"], spread_by="profile")
+    return materialize(sized.select("profile", "category", score.alias("score")))
 
 
 def predict_categories(brands: DataFrame) -> DataFrame:
-    """Predict each brand's category with a model that was trained without the brand's fold."""
-    described = brands.select(
-        "brand_id",
-        "brand_category",
-        F.pmod(F.xxhash64("brand_id"), F.lit(FOLDS)).cast("int").alias("fold"),
-        _terms().alias("terms"),
-    )
-    features = _with_features(materialize(described))
-    folds = _categories_outside(features)
-    models = fit_all([(NaiveBayes(), _training_rows(features, *fold)) for fold in folds.items()])
-    # Without any labelled brand outside their fold, brands get no suggestion.
-    predictions = features.where(~F.col("fold").isin(*folds)).select(
-        "brand_id",
-        "brand_category",
-        F.lit(None).cast("string").alias("predicted_category"),
-        F.lit(None).cast("double").alias("confidence"),
+    """Predict each brand's category with a model that never saw the brand's fold.
+
+    Brands with the same fold and terms are scored once. Without any labelled brand in another fold there is no
+    suggestion.
+    """
+    fold = F.pmod(F.xxhash64("brand_id"), F.lit(FOLDS)).cast("int")
+    described = brands.select("brand_id", "brand_category", fold.alias("fold"), F.sort_array(_terms()).alias("terms"))
+    described = materialize(described.withColumn("profile", F.sha2(F.to_json(F.struct("fold", "terms")), 256)))
+    scores = _scores(described)
+    best = scores.groupBy("profile").agg(F.max(F.struct("score", "category")).alias("best"))
+    suggestions = (
+        scores.join(best, "profile")
+        .groupBy("profile", F.col("best.category").alias("predicted_category"))
+        .agg((1 / F.sum(F.exp(F.col("score") - F.col("best.score")).cast(EXACT)).cast("double")).alias("confidence"))
     )
-    for (fold, categories), model in zip(folds.items(), models):
-        held_out = features.where(F.col("fold") == fold)
-        predictions = predictions.union(_suggestions(model.transform(held_out), categories))
-    return predictions
+    suggested = lookup_join(described, suggestions, ["profile"], spread_by="brand_id", how="left")
+    return suggested.select("brand_id", "brand_category", "predicted_category", "confidence")

@@ -33,7 +33,7 @@ def cluster_brand_operations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flag_unusual_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag events that look unlike what their sending system has sent before, and say how."""
+    """Check every event against what its sending system has sent before, and say how the odd ones differ."""
     return unusual_events(load_table(spark, data_dir, "inbound_messages"))
 
 

@@ -124,11 +124,29 @@ def test_a_faulty_release_is_flagged_for_its_own_system_only(spark, tmp_path):
     usual = sent("STARS", 0, 3.5) + sent("STARS", 1, 4.5) + sent("PERCENT", 0, 70) + sent("PERCENT", 3, 90)
     release = sent("STARS", 3, 90)
     add_file(tmp_path, "inbound_messages", usual + release)
-    rows = rows_of(models.flag_unusual_events(spark, str(tmp_path)))
+    scored = rows_of(models.flag_unusual_events(spark, str(tmp_path)))
+    rows = [row for row in scored if row["is_unusual"]]
+    assert len(scored) == len(usual + release)
     assert sorted(row["message_id"] for row in rows) == sorted(row["message_id"] for row in release)
     assert {(*row["odd_traits"], row["baseline_events"]) for row in rows} == {("quality_rating is about +1e1", 300)}
 
 
+def test_a_new_sender_is_held_against_all_systems(spark, tmp_path, small_dir):
+    contents = [event(sourceSystem="OLD")] * 20 + [event(sourceSystem="NEW"), event(sourceSystem=None, status="???")]
+    add_file(tmp_path, "inbound_messages", [message(str(n), 0, content) for n, content in enumerate(contents)])
+    rows = rows_of(models.flag_unusual_events(spark, str(tmp_path)))
+    assert {(row["baseline"], row["baseline_events"]) for row in rows} == {("all systems", 22)}
+    assert {row["message_id"]: row["odd_traits"] for row in rows if row["score"]} == {"21": ["status is ???"]}
+    assert models.flag_unusual_events(spark, small_dir).count() == len(select(small_dir, "SELECT 1 FROM topic_events"))
+
+
+def test_every_one_of_many_categories_can_be_predicted(spark, tmp_path):
+    brands = [event(brandId=f"B-{n}", brandCategory=f"kind-{n % 210}", segments=[f"S-{n % 210}"]) for n in range(2_520)]
+    add_file(tmp_path, "inbound_messages", [message(str(n), n, brand) for n, brand in enumerate(brands)])
+    rows = rows_of(models.predict_brand_category(spark, str(tmp_path)))
+    assert len({row["brand_category"] for row in rows if row["predicted_category"] == row["brand_category"]}) == 210
+
+
 @pytest.mark.parametrize("name", [name for name, query in named_queries().items() if not stated(query)])
 def test_empty_tables_give_no_rows(spark, empty_dir, name):
     expected = models.FORECAST_HOURS if name == "forecast_topic_load" else 0
