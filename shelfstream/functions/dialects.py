@@ -1,56 +1,96 @@
-"""Reading the looser JSON of database shells and hand-written clients."""
+"""Reading the looser JSON of database shells and hand-written clients.
+
+The text is respelled token by token and never parsed into values, so keys keep their order and numbers their digits.
+A token that cannot be respelled stays as it is, and the result then fails the check for strict JSON.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfstream.functions.json_text import STRICT, STRING_TOKEN, is_json_object
+from shelfstream.functions.instants import parse_instant
+from shelfstream.functions.json_text import NUMBER_TOKEN, STRING_TOKEN
+
+_SPACE = r"[ \t\r\n]*+"
+_STRING = rf"{STRING_TOKEN}|'(?:[^'\\]++|\\.)*+'"
+_NAME = r"[\p{L}_$][\p{L}\p{M}\p{Nd}_$]*+"
+_CALL = (
+    rf"(?:new[ \t\r\n]++)?(\w++){_SPACE}\({_SPACE}(?:(\d++){_SPACE},{_SPACE})?({_STRING}|{NUMBER_TOKEN}){_SPACE}\)"
+)
+_CLOSING_COMMA = rf",{_SPACE}[\]}}]"
+# An opening bracket takes a comma that follows it along, so that "[,]" does not pass for a list.
+_TOKEN = rf"(?s){_STRING}|{_CALL}|{_NAME}(?:{_SPACE}:)?|{_CLOSING_COMMA}|[\[{{]{_SPACE},?|[\s\d:.+-]++|."
+
+
+def _is(token: Column, pattern: str) -> Column:
+    return token.rlike(rf"(?s)\A(?:{pattern})\z")
+
+
+def _double_quoted(string: Column) -> Column:
+    escaped = F.regexp_replace(F.substr(string, F.lit(2), F.length(string) - 2), r'(?s)\\(.)|(")', r"\\$1$2")
+    return F.concat(F.lit('"'), F.regexp_replace(escaped, r"(?s)\\(')|(\\.)", "$1$2"), F.lit('"'))
+
+
+def _constructed(call: Column) -> Column:
+    """The JSON that stands for a constructor; null for an unknown name or a bad argument."""
+    name, lead, written = (F.regexp_extract(call, f"(?s){_CALL}", group) for group in (1, 2, 3))
+    is_quoted, is_single = _is(written, _STRING), lead == ""
+    argument = F.when(is_quoted, F.try_parse_json(_double_quoted(written)).cast("string")).otherwise(written)
+    whole = F.when(_is(argument, r"-?(?:0|[1-9]\d*+)"), argument)
+    # Each constructor, what its argument must be, and the JSON for the argument and the number before it.
+    constructors = {
+        "ObjectId": (is_single & is_quoted & _is(argument, r"\p{XDigit}{24}"), '{"$oid":"%1$s"}'),
+        "ISODate": (is_single & parse_instant(argument).isNotNull(), '{"$date":"%1$s"}'),
+        "Date": (is_single & ~is_quoted & call.startswith("new") & whole.try_cast("long").isNotNull(), '{"$date":%1$s}'),
+        "NumberInt": (is_single & whole.try_cast("int").isNotNull(), " %1$s "),
+        "NumberLong": (is_single & whole.try_cast("long").isNotNull(), '{"$numberLong":"%1$s"}'),
+        "NumberDecimal": (is_single & _is(argument, NUMBER_TOKEN), '{"$numberDecimal":"%1$s"}'),
+        "Timestamp": (~is_single & ~is_quoted & whole.isNotNull(), '{"$timestamp":{"t":%2$s,"i":%1$s}}'),
+        "BinData": (~is_single & is_quoted & _is(argument, "[A-Za-z0-9+/=]*+"), '{"$binary":"%1$s","$type":%2$s}'),
+        "UUID": (is_single & is_quoted & _is(argument, r"[\p{XDigit}-]{32,36}"), '{"$uuid":"%1$s"}'),
+    }
+    template = F.coalesce(*[F.when((name == known) & fits, json) for known, (fits, json) in constructors.items()])
+    return F.printf(template, F.when(name == "ObjectId", F.lower(argument)).otherwise(argument), lead)
+
 
-LENIENT = {**STRICT, "allowSingleQuotes": "true", "allowUnquotedFieldNames": "true"}
+def _respelled(token: Column) -> Column:
+    return (
+        F.when(_is(token, _STRING), _double_quoted(token))
+        .when(token.endswith(")"), F.coalesce(_constructed(token), token))
+        .when(_is(token, _CLOSING_COMMA), F.substr(token, F.lit(2)))
+        .otherwise(F.regexp_replace(token, rf"\A({_NAME})(?={_SPACE}:)", '"$1"'))
+    )
 
-# Shell constructors and the strict JSON that stands for each. In these replacement patterns, `whole` is the last
-# argument as written, `bare` that argument without quotes, and `lead` a number before it.
-CONSTRUCTORS = {
-    "ObjectId": r'{"\$oid":"${bare}"}',
-    "ISODate": r'{"\$date":${whole}}',
-    "Date": r'{"\$date":${whole}}',
-    "NumberInt": r"${bare}",
-    "NumberLong": r'{"\$numberLong":"${bare}"}',
-    "NumberDecimal": r'{"\$numberDecimal":"${bare}"}',
-    "Timestamp": r'{"\$timestamp":{"t":${lead},"i":${bare}}}',
-    "BinData": r'{"\$binary":"${bare}","\$type":${lead}}',
-    "UUID": r'{"\$uuid":"${bare}"}',
-}
 
-_ANY_STRING = rf"{STRING_TOKEN}|'(?:[^'\\]++|\\.)*+'"
-_LEAD = r"(?<lead>\d++)\s*+,\s*+"
-_ARGUMENT = r"""(?<whole>(?<quote>["']?)(?<bare>[\w.:+/=-]++)\k<quote>)"""
+def shell_tokens(text: Column) -> Column:
+    """The text as a list of tokens that add up to it."""
+    return F.regexp_extract_all(text, F.lit(_TOKEN), 0)
 
 
-def expand_constructors(text: Column) -> Column:
-    """Replace shell constructors by JSON. Their names inside strings are left alone."""
-    for name, replacement in CONSTRUCTORS.items():
-        call = rf"(?:new\s++)?{name}\s*+\("
-        before = rf"""(?<before>(?:{_ANY_STRING}|(?!{call})\w++|[^"'\w]++)*+)"""
-        arguments = _LEAD + _ARGUMENT if "${lead}" in replacement else _ARGUMENT
-        text = F.regexp_replace(text, rf"\G{before}{call}\s*+{arguments}\s*+\)", "${before}" + replacement)
-    return text
+def first_object(tokens: Column) -> Column:
+    """The tokens up to the brace that closes the first object."""
 
+    def step(state: Column, token: Column) -> Column:
+        depth = state["depth"] + token.startswith("{").cast("int") - token.endswith("}").cast("int")
+        moved = F.struct(state["count"] + 1, depth, token.endswith("}") & (depth == 0))
+        return F.when(state["closed"], state).otherwise(moved.cast(progress))
 
-def _members(text: Column, options: dict[str, str]) -> Column:
-    return F.from_json(text, "variant", options).try_cast("map<string, variant>")
+    progress = "struct<count: int, depth: int, closed: boolean>"
+    return F.slice(tokens, 1, F.aggregate(tokens, F.expr("(0, 0, false)").cast(progress), step)["count"])
 
 
-def to_strict_json(expanded: Column) -> Column:
-    """The object that the text starts with, as strict JSON; null if even a lenient reader fails."""
-    return F.to_json(_members(expanded, LENIENT))
+def to_strict_json(tokens: Column) -> Column:
+    """The tokens in the spelling of strict JSON. Whether they make a value is left to the caller to check."""
+    return F.array_join(F.transform(tokens, _respelled), "")
 
 
-def dialects_used(text: Column, expanded: Column) -> Column:
-    """The liberties that a leniently readable text takes, given the text with its constructors expanded."""
-    used = {
-        "bare_keys": _members(expanded, {**LENIENT, "allowUnquotedFieldNames": "false"}).isNull(),
-        "shell_constructors": text != expanded,
-        "single_quotes": _members(expanded, {**LENIENT, "allowSingleQuotes": "false"}).isNull(),
-        "trailing_text": ~is_json_object(expanded, LENIENT),
+def dialects_used(tokens: Column, used: Column) -> Column:
+    """The liberties that a text takes, given all its tokens and those of its first object."""
+    unused = F.slice(tokens, F.size(used) + 1, F.size(tokens))
+    found = {
+        "bare_keys": F.exists(used, lambda token: _is(token, f"{_NAME}{_SPACE}:")),
+        "shell_constructors": F.exists(used, lambda token: token.endswith(")")),
+        "single_quotes": F.exists(used, lambda token: token.rlike(r"""\A(?:'|"(?:[^\\]++|\\[^'])*+\\')""")),
+        "trailing_commas": F.exists(used, lambda token: _is(token, _CLOSING_COMMA)),
+        "trailing_text": F.exists(unused, lambda token: ~_is(token, _SPACE)),
     }
-    return F.array_compact(F.array(*[F.when(is_used, name) for name, is_used in used.items()]))
+    return F.array_compact(F.array(*[F.when(is_used, name) for name, is_used in found.items()]))

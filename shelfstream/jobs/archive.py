@@ -5,15 +5,18 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfstream.operators.messages import ARRIVAL_ORDER, distinct_messages
+from shelfstream.operators.key_filters import count_copies
+from shelfstream.operators.messages import ARRIVAL_ORDER
 from shelfstream.sources.writers import replace_table
 
 DEFAULT_RETENTION = timedelta(days=7)
 
 
-def with_tier(messages: DataFrame, retention: timedelta = DEFAULT_RETENTION) -> DataFrame:
-    """Add `publish_day`, and `tier`: "archive" beyond the retention of the newest message, else "live"."""
-    newest = messages.select(F.max("publish_time")).scalar()
+def with_tier(
+    messages: DataFrame, retention: timedelta = DEFAULT_RETENTION, topic: DataFrame | None = None
+) -> DataFrame:
+    """Add `publish_day`, and `tier`: "archive" beyond the retention of the topic's newest message, else "live"."""
+    newest = (messages if topic is None else topic).select(F.max("publish_time")).scalar()
     tier = F.when(F.col("publish_time") < newest - F.lit(retention), "archive").otherwise("live")
     return messages.withColumns({"tier": tier, "publish_day": F.to_date("publish_time")})
 
@@ -21,8 +24,10 @@ def with_tier(messages: DataFrame, retention: timedelta = DEFAULT_RETENTION) ->
 def compact_topic(messages: DataFrame, table: str, retention: timedelta = DEFAULT_RETENTION) -> DataFrame:
     """Write each message once, in folders by tier and day, and return the rows as read back.
 
-    Rebalancing gives a quiet day one file and spreads a busy one over many, each sorted by time.
+    Rebalancing gives a quiet day one file and spreads a busy one over many, each sorted by time. That is the
+    only shuffle for a message that has no copies.
     """
-    by_day = with_tier(distinct_messages(messages), retention).hint("rebalance", "tier", "publish_day")
+    distinct = count_copies(messages, ["message_id"]).drop("copies")
+    by_day = with_tier(distinct, retention, topic=messages).hint("rebalance", "tier", "publish_day")
     compacted = by_day.sortWithinPartitions("tier", "publish_day", *ARRIVAL_ORDER)
     return replace_table(compacted, table, ["tier", "publish_day"])

@@ -3,12 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfstream.functions.dialects import dialects_used, expand_constructors, to_strict_json
-from shelfstream.functions.json_text import is_json_object
 from shelfstream.operators.events import event_rows
-from shelfstream.operators.fields import evaluate_once, with_fields
+from shelfstream.operators.fields import with_fields
 from shelfstream.operators.groups import first_by
-from shelfstream.operators.messages import ARRIVAL_ORDER, attribute, attribute_map, with_message
+from shelfstream.operators.messages import ARRIVAL_ORDER, no_attributes, read_leniently, with_message
 from shelfstream.sources.collections import Collection
 from shelfstream.sources.scratch import cached, materialize, materialize_as_table
 
@@ -23,32 +21,17 @@ def backfill_missing_events(messages: DataFrame, collection: Collection) -> Data
     return missing.join(collection.outcomes().select("message_id", "outcome"), "message_id")
 
 
-def lenient_messages(requests: DataFrame) -> DataFrame:
-    """Requests as messages in strict JSON, with the attribute `dialects` naming the liberties they took.
-
-    Strict objects pass unchanged and unread by the slower lenient steps. So does text that even those
-    cannot read, which the collection then rejects.
-    """
-    payload, expanded, rewritten = F.col("payload"), F.col("expanded"), F.col("rewritten")
-    dialects = F.when(rewritten.isNotNull(), F.array_join(dialects_used(payload, expanded), ","))
-    return (
-        requests.transform(evaluate_once, expanded=F.when(~is_json_object(payload), expand_constructors(payload)))
-        .transform(evaluate_once, rewritten=to_strict_json(expanded))
-        .select(
-            F.col("request_id").cast("string").alias("message_id"),
-            F.col("received_at").alias("publish_time"),
-            F.lit(None).cast("string").alias("ordering_key"),
-            F.coalesce(rewritten, payload).cast("binary").alias("message_data"),
-            attribute_map(dialects=dialects).alias("attributes"),
-        )
-    )
-
-
 def load_leniently(requests: DataFrame, collection: Collection) -> DataFrame:
     """Insert the requests as documents, and return the collection's outcomes with each request's `dialects`."""
-    with cached(lenient_messages(requests)) as messages:
+    as_messages = requests.select(
+        F.col("request_id").cast("string").alias("message_id"),
+        F.col("received_at").alias("publish_time"),
+        F.lit(None).cast("string").alias("ordering_key"),
+        F.col("payload").cast("binary").alias("message_data"),
+        no_attributes().alias("attributes"),
+    )
+    with cached(read_leniently(as_messages)) as messages:
         collection.insert_documents(messages)
-        dialects = F.split(attribute("dialects"), ",").alias("dialects")
-        rewritten = materialize_as_table(messages.select("message_id", dialects).dropna())
+        rewritten = materialize_as_table(messages.select("message_id", "dialects").dropna())
     columns = {"request_id": F.col("message_id").try_cast("bigint"), "dialects": F.coalesce("dialects", F.array())}
     return collection.outcomes().join(rewritten, "message_id", "left").withColumns(columns)

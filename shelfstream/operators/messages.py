@@ -3,10 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfstream.functions.json_text import is_deliverable
+from shelfstream.functions.dialects import dialects_used, first_object, shell_tokens, to_strict_json
+from shelfstream.functions.json_text import is_deliverable, is_json_object
 from shelfstream.functions.text import byte_count, decode_utf8, root_upper
+from shelfstream.operators.fields import evaluate_once
 from shelfstream.operators.groups import broadcast_if_few
-from shelfstream.sources.scratch import materialize_as_table
+from shelfstream.operators.key_filters import KeyFilter
+from shelfstream.sources.scratch import materialize
 
 ARRIVAL_ORDER = ["publish_time", "message_id"]
 CONTENT_COLUMNS = ["ordering_key", "message_data", "attributes"]
@@ -47,6 +50,22 @@ def read_messages(messages: DataFrame) -> DataFrame:
     return messages.withColumn("payload", message_text())
 
 
+def read_leniently(messages: DataFrame) -> DataFrame:
+    """Turn the data that is an object in shell notation into strict JSON, and name its liberties in `dialects`.
+
+    Strict objects pass unchanged and unread by the slower lenient steps. So does data that even those cannot read.
+    """
+    tokens, used, rewritten = F.col("tokens"), F.col("used"), F.col("rewritten")
+    read = (
+        evaluate_once(messages, tokens=F.when(~is_json_object(message_text()), shell_tokens(message_text())))
+        .transform(evaluate_once, used=first_object(tokens))
+        .transform(evaluate_once, rewritten=to_strict_json(used))
+        .transform(evaluate_once, dialects=F.when(is_json_object(rewritten), dialects_used(tokens, used)))
+    )
+    data = F.when(F.col("dialects").isNotNull(), rewritten.cast("binary")).otherwise(F.col("message_data"))
+    return read.withColumn("message_data", data).select(*messages.columns, "dialects")
+
+
 def distinct_messages(messages: DataFrame) -> DataFrame:
     """Drop the redelivered rows of a batch. Most go before the shuffle, however many copies there are."""
     return messages.dropDuplicates(["message_id"])
@@ -57,15 +76,16 @@ def keep_content_where(messages: DataFrame, condition: Column) -> DataFrame:
     return messages.withColumns({name: F.when(condition, F.col(name)) for name in CONTENT_COLUMNS})
 
 
-def with_message(rows: DataFrame, messages: DataFrame, how: str = "inner") -> DataFrame:
-    """Add to a batch of rows the columns of the message that each one names.
+def with_message(rows: DataFrame, messages: DataFrame, how: str = "inner", **derived: Column) -> DataFrame:
+    """Add to a batch of rows the columns of the message that each one names, or only those derived from it.
 
-    The rows are written out first so that Spark knows their size. If they are few, it then picks their
-    messages while scanning, and the rest of the topic is not shuffled.
+    The topic is thinned while it is scanned, so few messages beyond the named ones are shuffled.
     """
-    rows = materialize_as_table(rows)
-    named = distinct_messages(messages).join(rows.select("message_id"), "message_id", "left_semi")
-    return rows.join(named, "message_id", how)
+    rows = materialize(rows)
+    named = KeyFilter(rows, ["message_id"]).passing(messages)
+    if derived:
+        named = named.withColumns(derived).select(*ARRIVAL_ORDER, *derived)
+    return rows.join(distinct_messages(named), "message_id", how)
 
 
 def check_syntax(messages: DataFrame) -> DataFrame:

@@ -48,8 +48,7 @@ def repeated_event_ids(messages: DataFrame) -> DataFrame:
     brand = F.coalesce(canonical_json(message_text(), "brand"), F.lit("null"))
     variant_count = F.count_distinct("variant")
     return (
-        with_message(resends, messages)
-        .withColumn("variant", F.sha2(brand, 256))
+        with_message(resends, messages, variant=F.sha2(brand, 256))
         .groupBy("event_id")
         .agg(
             F.count("*").alias("message_count"),

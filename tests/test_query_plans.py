@@ -1,7 +1,9 @@
 """Properties of the physical plans that matter at scale."""
 
+import re
+
 from shelfstream.operators.events import current_brands
-from shelfstream.operators.messages import check_syntax, read_messages, uppercase_payloads
+from shelfstream.operators.messages import check_syntax, read_messages, uppercase_payloads, with_message
 from shelfstream.operators.requests import screen_requests
 from shelfstream.plans.registry import named_queries
 from shelfstream.sources.readers import load_table
@@ -42,3 +44,13 @@ def test_ranges_and_filters_are_matched_without_nested_loops(spark, small_dir, c
     for name in ("subscription_backlog", "live_feed_fan_out", "daily_status_counts", "similar_brand_names"):
         plan = plan_of(QUERIES[name](spark, small_dir), capsys)
         assert "NestedLoop" not in plan and "Cartesian" not in plan
+
+
+def test_the_topic_is_thinned_before_any_payload_is_shuffled(spark, small_dir, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    ids = load_table(session, small_dir, "deliveries").select("message_id")
+    with_message(ids, load_table(session, small_dir, "inbound_messages")).explain()
+    nodes = re.findall(r"\bExchange|BroadcastHashJoin|FileScan parquet \[[^]]*message_data", capsys.readouterr().out)
+    scan = next(place for place, node in enumerate(nodes) if node.startswith("FileScan"))
+    assert nodes[scan - 2 : scan] == ["Exchange", "BroadcastHashJoin"]
