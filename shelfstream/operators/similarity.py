@@ -1,7 +1,8 @@
 """An exact self-join of texts that are at most two edits apart.
 
 Texts meet on signatures that cover all but a small part of them, so a word that many texts share does
-not bring them together.
+not bring them together. Where many long texts do agree on all the rest, the search starts over on the part
+that was left out.
 """
 
 from collections.abc import Iterable
@@ -10,7 +11,9 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfstream.operators.groups import Lookup
 from shelfstream.session import shuffle_partitions
+from shelfstream.sources.scratch import materialize
 
 MAX_EDITS = 2
 
@@ -18,6 +21,9 @@ MAX_EDITS = 2
 SHORT_TEXT = 32
 BLOCKS = 12
 
+# Up to this many texts with one block signature are simply compared.
+CROWD = 16
+
 # By how many characters two edited blocks can each have grown, if the text has not become shorter.
 BLOCK_GROWTH = [(0, 0), (1, -1), (-1, 1), (1, 0), (0, 1), (1, 1), (2, 0), (0, 2)]
 
@@ -29,61 +35,82 @@ def _cut_out(first: Column, first_end: Column, second: Column, second_end: Colum
     return F.concat(F.left(text, first), between, F.substr(text, second_end + 1))
 
 
-def _short_candidates(texts: DataFrame) -> DataFrame:
-    """Pairs that become equal when up to two characters are deleted from each."""
+def _pairs(pairs: Iterable[tuple[int, int]]) -> Column:
+    return F.expr("array(" + ", ".join(f"array({a}, {b})" for a, b in pairs) + ")")
+
+
+def _deletion_signatures(parts: DataFrame) -> DataFrame:
+    """What each short text becomes when up to two characters are deleted."""
     length, i, j = F.length("text"), F.col("i"), F.col("j")
-    # Offsets past the end delete nothing, which also yields the text itself and its single deletions.
-    signatures = (
-        texts.where(length <= SHORT_TEXT + MAX_EDITS)
+
+    def starts_a_run(offset: Column) -> Column:
+        return (offset == 0) | (F.substr("text", offset + 1, F.lit(1)) != F.substr("text", offset, F.lit(1)))
+
+    # Offsets past the end delete nothing. Of equal characters in a row, it is enough to delete the first ones.
+    return (
+        parts.where(length <= SHORT_TEXT + MAX_EDITS)
         .withColumn("i", F.explode(F.sequence(F.lit(0), length)))
+        .where(starts_a_run(i))
         .withColumn("j", F.explode(F.sequence(i + 1, F.greatest(length, i + 1))))
-        .select("text", F.xxhash64(_cut_out(i, i + 1, j, j + 1)).alias("signature"))
+        .where((j == i + 1) | starts_a_run(j))
+        .select("whole", F.xxhash64("context", _cut_out(i, i + 1, j, j + 1)).alias("signature"))
     )
-    others = signatures.withColumnRenamed("text", "other")
-    return signatures.join(others.hint("merge"), "signature").where(F.col("text") < F.col("other"))
 
 
-def _long_candidates(texts: DataFrame) -> DataFrame:
-    """Pairs that agree outside two blocks of the shorter text."""
+def _block_signatures(parts: DataFrame, growths: list[tuple[int, int]]) -> DataFrame:
+    """Each long text without two blocks of a text that is no longer, and as `left_out` those blocks."""
+    rows = (
+        parts.where(F.length("text") > SHORT_TEXT)
+        .withColumn("blocks", F.explode(_pairs(combinations(range(BLOCKS), 2))))
+        .withColumn("growth", F.explode(_pairs(growths)))
+    )
+    i, j = F.col("blocks")[0], F.col("blocks")[1]
+    first_growth, growth = F.col("growth")[0], F.col("growth")[0] + F.col("growth")[1]
+    shorter = F.length("text") - growth
 
-    def signatures(growths: list[tuple[int, int]]) -> DataFrame:
-        rows = (
-            texts.where(F.length("text") > SHORT_TEXT)
-            .withColumn("blocks", F.explode(_pairs(combinations(range(BLOCKS), 2))))
-            .withColumn("growth", F.explode(_pairs(growths)))
-        )
-        i, j = F.col("blocks")[0], F.col("blocks")[1]
-        first_growth, growth = F.col("growth")[0], F.col("growth")[0] + F.col("growth")[1]
-        shorter = F.length("text") - growth
+    def start(block: Column) -> Column:
+        return F.floor(block * shorter / BLOCKS).cast("int")
 
-        def start(block: Column) -> Column:
-            return F.floor(block * shorter / BLOCKS).cast("int")
+    spans = [(start(i), start(i + 1) + first_growth), (start(j) + first_growth, start(j + 1) + growth)]
+    signature = F.xxhash64("context", shorter, "blocks", _cut_out(*spans[0], *spans[1]))
+    left_out = F.concat(*[F.substr("text", first + 1, end - first) for first, end in spans])
+    return rows.select("whole", signature.alias("signature"), left_out.alias("left_out"))
 
-        rest = _cut_out(start(i), start(i + 1) + first_growth, start(j) + first_growth, start(j + 1) + growth)
-        return rows.select("text", F.xxhash64(shorter, "blocks", rest).alias("signature"))
 
-    others = signatures(BLOCK_GROWTH).withColumnRenamed("text", "other")
-    return signatures([(0, 0)]).join(others.hint("merge"), "signature").where(F.col("text") != F.col("other"))
+def _meetings(signed: DataFrame, others: DataFrame) -> DataFrame:
+    """A sort-merge join by hint: Spark does not see that a text makes many signatures, and might broadcast them."""
+    others = others.select("signature", F.col("whole").alias("other"))
+    return signed.join(others.hint("merge"), "signature").select("whole", "other")
 
 
-def _pairs(pairs: Iterable[tuple[int, int]]) -> Column:
-    return F.expr("array(" + ", ".join(f"array({a}, {b})" for a, b in pairs) + ")")
+def _candidates(parts: DataFrame) -> DataFrame:
+    """Pairs (`whole`, `other`) that include all whose parts `text` share a `context` and are two edits apart at most."""
+    # Few bytes of text make much work, so their number of partitions must not follow their size.
+    parts = materialize(parts.repartition(shuffle_partitions(parts.sparkSession), F.xxhash64("whole", "context")))
+    short = _deletion_signatures(parts)
+    found = _meetings(short, short).where(F.col("whole") < F.col("other"))
+    if parts.where(F.length("text") > SHORT_TEXT).isEmpty():
+        return found
+    long, as_shorter = _block_signatures(parts, BLOCK_GROWTH), _block_signatures(parts, [(0, 0)])
+    crowded = Lookup(long.groupBy("signature").count().where(F.col("count") > CROWD), ["signature"])
+    few = _meetings(*[crowded.join(signed, "whole", "left_anti") for signed in (as_shorter, long)])
+    crowds = crowded.join(long, "whole", "left_semi").select("whole", "signature", "left_out").distinct()
+    return found.union(few.where(F.col("whole") != F.col("other"))).union(_candidates(crowds.toDF(*parts.columns)))
 
 
-def near_texts(texts: DataFrame) -> DataFrame:
-    """Every pair (`text`, `other`, `distance`) of the distinct values `text` one or two edits apart.
+def near_candidates(texts: DataFrame) -> DataFrame:
+    """The pairs (`whole`, `other`) of the distinct values `text` whose distance has to be worked out."""
+    return _candidates(texts.select(F.col("text").alias("whole"), F.lit(0).cast("bigint").alias("context"), "text"))
 
-    The joins are sort-merge joins by hint: Spark's size estimates do not see that each text multiplies
-    into many signatures, and might otherwise broadcast them.
-    """
-    # Few bytes of text make much work, so their number of partitions must not follow their size.
-    texts = texts.repartition(shuffle_partitions(texts.sparkSession), F.xxhash64("text"))
-    candidates = _short_candidates(texts).unionByName(_long_candidates(texts))
+
+def near_texts(texts: DataFrame) -> DataFrame:
+    """Every pair (`text`, `other`, `distance`) of the distinct values `text` one or two edits apart."""
     return (
-        candidates.select(
-            F.least("text", "other").alias("text"),
-            F.greatest("text", "other").alias("other"),
-            F.levenshtein("text", "other", MAX_EDITS).alias("distance"),
+        near_candidates(texts)
+        .select(
+            F.least("whole", "other").alias("text"),
+            F.greatest("whole", "other").alias("other"),
+            F.levenshtein("whole", "other", MAX_EDITS).alias("distance"),
         )
         .where(F.col("distance") > 0)
         .distinct()

@@ -8,9 +8,9 @@ from math import ceil
 import pytest
 from pyspark.sql import functions as F
 
-from shelfstream.operators import groups, ordered
+from shelfstream.operators import groups, key_filters, ordered
 from shelfstream.operators.components import connected_components
-from shelfstream.operators.similarity import SHORT_TEXT, near_texts
+from shelfstream.operators.similarity import SHORT_TEXT, near_candidates, near_texts
 from tests.results import rows_of
 
 
@@ -86,13 +86,14 @@ def test_exact_percentiles_match_sorting(spark):
     }
 
 
-@pytest.mark.parametrize("remainder_edges", [10, 100_000])
-def test_components_of_chains_hubs_and_loops(spark, remainder_edges):
+@pytest.mark.parametrize("broadcast_bytes", [-1, groups.MAX_BROADCAST_BYTES])
+def test_components_of_chains_hubs_and_loops(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(groups, "MAX_BROADCAST_BYTES", broadcast_bytes)
     chain = [f"c{n}" for n in random.Random(1).sample(range(120), 120)]
     spokes = [f"s{n}" for n in range(200)]
     edges = [*zip(chain, chain[1:]), *[("hub", spoke) for spoke in spokes], ("x", "y"), ("y", "x"), ("alone", "alone")]
     members = defaultdict(list)
-    for row in rows_of(connected_components(spark.createDataFrame(edges, "a STRING, b STRING"), remainder_edges)):
+    for row in rows_of(connected_components(spark.createDataFrame(edges, "a STRING, b STRING"))):
         members[row["component"]].append(row["node"])
     expected = [chain, ["hub", *spokes], ["x", "y"], ["alone"]]
     assert sorted(map(sorted, members.values())) == sorted(map(sorted, expected))
@@ -120,3 +121,26 @@ def test_near_texts_miss_no_pair_at_any_length(spark):
     pairs = [(*pair, edit_distance(*pair)) for family in families for pair in combinations(family, 2)]
     texts = spark.createDataFrame([(text,) for family in families for text in family], "text STRING")
     assert sorted(map(tuple, near_texts(texts).collect())) == sorted(pair for pair in pairs if pair[2] <= 2)
+
+
+def test_a_long_shared_prefix_does_not_make_candidates_quadratic(spark):
+    def names(count: int) -> list[str]:
+        draw = random.Random(count)
+        prefix = "the very long and very common opening of a name "
+        return [prefix + "".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=8)) for _ in range(count)]
+
+    few, many = (near_candidates(spark.createDataFrame(zip(names(n)), "text STRING")).count() for n in (250, 1_000))
+    assert many < 6 * few + 20_000 and many < 100 * 1_000
+    crowd = names(120)
+    crowd += [crowd[0][:-2], crowd[1][:50] + "12" + crowd[1][50:], "T" + crowd[2][1:-1] + "3"]
+    distances = {(a, b): edit_distance(a[44:], b[44:]) + (a[0] != b[0]) for a in crowd for b in crowd if a < b}
+    found = near_texts(spark.createDataFrame(zip(crowd), "text STRING")).collect()
+    assert {(a, b): distance for a, b, distance in found} == {pair: d for pair, d in distances.items() if d <= 2}
+
+
+@pytest.mark.parametrize("words", [1, key_filters.FILTER_WORDS])
+def test_copies_are_counted_exactly_however_full_the_filter_is(spark, monkeypatch, words):
+    monkeypatch.setattr(key_filters, "FILTER_WORDS", words)
+    rows = spark.createDataFrame([(n, f"v{n}") for n in range(200) for _ in range(1 + n % 3)], "key INT, value STRING")
+    counted = key_filters.count_copies(rows, ["key"]).collect()
+    assert sorted(map(tuple, counted)) == [(n, f"v{n}", 1 + n % 3) for n in range(200)]
