@@ -17,18 +17,27 @@ from shelfstream.sources.writers import append_batch, replace_table, write_versi
 RESTORED_DOCUMENT = f"{DOCUMENT}, restored_from STRING"
 
 
-def export_store(documents: DataFrame, output: str) -> str:
-    """Replace the export under `output/lines`, and return the folder that holds it.
+def export_lines(documents: DataFrame) -> DataFrame:
+    """The documents with their `json_line` and `id_added`. Only those without a line keep their body."""
+    return export_documents(documents).withColumn("body", F.when(F.col("id_added").isNull(), F.col("body")))
+
+
+def write_export(exported: DataFrame, output: str) -> str:
+    """Replace the export under `output/lines` by the rows of `export_lines`, and return the folder that holds it.
 
     Each collection has a folder `ns=<URL-encoded name>`. Bodies that are no JSON object go to
     `output/set_aside`.
     """
-    exported = export_documents(documents).withColumn("body", F.when(F.col("id_added").isNull(), F.col("body")))
-    with cached(exported):
-        is_line = F.col("json_line").isNotNull()
-        write_version(exported.where(~is_line).select(documents.columns), f"{output}/set_aside")
-        lines = exported.where(is_line).select(F.url_encode("ns").alias("ns"), "json_line")
-        return write_version(lines, f"{output}/lines", ["ns"], file_format="text")
+    is_line = F.col("json_line").isNotNull()
+    write_version(exported.where(~is_line).drop("json_line", "id_added"), f"{output}/set_aside")
+    lines = exported.where(is_line).select(F.url_encode("ns").alias("ns"), "json_line")
+    return write_version(lines, f"{output}/lines", ["ns"], file_format="text")
+
+
+def export_store(documents: DataFrame, output: str) -> str:
+    """Export the documents of a store, as `write_export` describes."""
+    with cached(export_lines(documents)) as exported:
+        return write_export(exported, output)
 
 
 def read_export(spark: SparkSession, export: str) -> DataFrame:

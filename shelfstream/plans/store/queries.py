@@ -13,7 +13,7 @@ from shelfstream.plans.defaults import COLLECTION, DATABASE, LATER_COPY_TIME
 from shelfstream.plans.store import audits, wrappers
 from shelfstream.sources.collections import Collection
 from shelfstream.sources.readers import load_table, table_path
-from shelfstream.sources.scratch import output_folder
+from shelfstream.sources.scratch import materialize_as_table, output_folder
 from shelfstream.streaming import ingest
 
 SCANNED_FIELDS = [
@@ -86,13 +86,12 @@ def first_document(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_documents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export every collection as JSON lines, and show each document's line."""
-    store = load_table(spark, data_dir, "stored_documents")
-    transfer.export_store(store, output_folder(spark, output))
+    exported = materialize_as_table(transfer.export_lines(load_table(spark, data_dir, "stored_documents")))
+    transfer.write_export(exported, output_folder(spark, output))
     line = F.col("json_line")
     each_key_once = F.to_json(F.try_parse_json(line))
     return (
-        documents.export_documents(store)
-        .where(F.col("id_added").isNotNull())
+        exported.where(F.col("id_added").isNotNull())
         .select("ns", "doc_id", "json_line", "id_added")
         .withColumns({"root_key_count": count_root_keys(line), "value_count": count_values(each_key_once)})
     )
