@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfstream.operators.groups import Lookup, lookup_join
-from shelfstream.sources.scratch import materialize
+from shelfstream.sources.scratch import materialize_as_table
 
 
 def _contract(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
@@ -22,7 +22,8 @@ def _contract(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
         .where(F.col("leader") != F.col("other"))
         .select(F.least("leader", "other").alias("a"), F.greatest("leader", "other").alias("b"))
     )
-    return leaders.table, materialize(remaining.distinct())
+    # A checkpoint would keep the size estimate, and those multiply from pass to pass until planning stalls.
+    return leaders.table, materialize_as_table(remaining.distinct())
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -31,7 +32,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     A component is named by one of its nodes. Each pass removes a constant share of the nodes, so chains
     of any length need a logarithmic number of passes, and no task holds all edges of a hub.
     """
-    edges = materialize(edges.select("a", "b").distinct())
+    edges = materialize_as_table(edges.select("a", "b").distinct())
     passes = []
     while not passes or edges.count():
         leaders, edges = _contract(edges, seed=len(passes))
