@@ -9,19 +9,23 @@ from datetime import UTC, datetime
 from shelfstream.jobs.publish import publish_job
 from shelfstream.plans.registry import named_queries
 from shelfstream.session import build_session
+from shelfstream.sources.endpoints import Place
 from shelfstream.sources.writers import write_version
 from shelfstream.streaming import (
     brands,
     change_feed,
+    configured,
     consumers,
     ingest,
     metrics,
     publishing,
     replicas,
     sessions,
+    subscriptions,
     timeouts,
+    warehouse,
 )
-from shelfstream.streaming.runner import Pace
+from shelfstream.streaming.runner import MAX_BATCH_BYTES, Pace
 
 JOBS = {
     "publish": publish_job,
@@ -29,15 +33,18 @@ JOBS = {
     "ingest": ingest.ingest_job,
     "raw-load": ingest.raw_load_job,
     "warehouse-events": ingest.warehouse_events_job,
-    "subscribe": consumers.subscribe_job,
+    "subscribe": subscriptions.subscribe_job,
+    "retry-nacked": subscriptions.retry_nacked_job,
     "relay": consumers.relay_job,
     "tail": consumers.tail_topic_job,
-    "serve-subscriptions": consumers.serve_subscriptions_job,
+    "serve-subscriptions": subscriptions.serve_subscriptions_job,
     "route-by-type": consumers.route_by_type_job,
     "dedupe-events": consumers.dedupe_events_job,
     "cdc": change_feed.cdc_job,
     "follow-inserts": change_feed.follow_inserts_job,
     "request-to-change-feed": change_feed.request_to_change_feed_job,
+    "change-feed-to-warehouse": warehouse.change_feed_to_warehouse_job,
+    "configured": configured.configured_job,
     "replica": replicas.replica_job,
     "live-counts": replicas.live_counts_job,
     "current-brands": brands.current_brands_job,
@@ -59,7 +66,7 @@ _OPTION_KINDS = {
     bool: {"action": argparse.BooleanOptionalAction},
     datetime: {"type": instant},
     datetime | None: {"type": instant},
-    Sequence[str]: {"nargs": "+"},
+    Sequence[Place]: {"nargs": "+"},
 }
 
 
@@ -71,7 +78,8 @@ def _add_command(commands, name: str, function: Callable) -> argparse.ArgumentPa
         if parameter.annotation is Pace:
             parser.add_argument("--interval", help='keep running, with a batch this often, such as "10 seconds"')
             parser.add_argument("--max-files", type=int, help="the most input files to take into one batch")
-        else:
+            parser.add_argument("--max-bytes", type=int, default=MAX_BATCH_BYTES, help="or else the most bytes")
+        elif "Callable" not in str(parameter.annotation):
             parser.add_argument(
                 f"--{parameter.name.replace('_', '-')}",
                 required=parameter.default is parameter.empty,
@@ -102,7 +110,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger(__package__).setLevel(logging.INFO)
     function, is_query, result = arguments.pop("function"), "result" in arguments, arguments.pop("result", None)
     if "interval" in arguments:
-        arguments["pace"] = Pace(arguments.pop("interval"), arguments.pop("max_files"))
+        arguments["pace"] = Pace(*map(arguments.pop, ["interval", "max_files", "max_bytes"]))
     rows = function(build_session(f"shelfstream {function.__name__}"), **arguments)
     if result is not None:
         print(write_version(rows, result))

@@ -9,13 +9,15 @@ from shelfstream.jobs.publish import read_receipts
 from shelfstream.operators.changes import DEFAULT_PREFIX, cdc_route, cdc_updates_deletes
 from shelfstream.operators.documents import DOCUMENT_KEY
 from shelfstream.operators.fields import field_text, parse_fields, parsed_field, with_fields
+from shelfstream.operators.groups import unseen
 from shelfstream.plans.change_feed import audits, history
 from shelfstream.plans.defaults import COLLECTION, DATABASE, LATER_COPY_TIME
 from shelfstream.sources.collections import replace_collections
-from shelfstream.sources.readers import load_table, load_tables, table_path
+from shelfstream.sources.readers import load_table, load_tables, read_output, table_path
+from shelfstream.sources.schemas import MESSAGE
 from shelfstream.sources.scratch import materialize_as_table, output_folder
 from shelfstream.sources.writers import append_batch, replace_table
-from shelfstream.streaming import change_feed, replicas
+from shelfstream.streaming import change_feed, replicas, warehouse
 
 STORE_AND_LOG = ("stored_documents", "change_log")
 RESTORE_POINT = datetime(2025, 3, 17, tzinfo=UTC)
@@ -60,11 +62,25 @@ def cdc_diff_versions(
     old, new = load_tables(spark, data_dir, "stored_documents", "later_documents")
     events = materialize_as_table(cdc_updates_deletes(old, new, F.lit(taken_at)))
     topics = f"{output_folder(spark, output)}/changes"
-    append_batch(cdc_route(events), topics, f"copy-{taken_at:%Y%m%dT%H%M%S}", folder_by="topic")
+    missing = unseen(cdc_route(events), read_output(spark, topics, MESSAGE), ["message_id"], rising="publish_time")
+    append_batch(missing, topics, folder_by="topic")
     topic = F.concat(F.lit(f"{DEFAULT_PREFIX}."), "ns")
     return events.select(*DOCUMENT_KEY, "op", topic.alias("topic"), F.col("body").alias("after_body"))
 
 
+def change_feed_to_warehouse_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Consume the collection's change topic into typed tables, and show each document with its markets."""
+    output = output_folder(spark, output)
+    change_feed.cdc_job(spark, *_store_and_log(data_dir), f"{output}/changes")
+    topic = f"{output}/changes/topic={DEFAULT_PREFIX}.{DATABASE}.{COLLECTION}"
+    documents, markets = warehouse.change_feed_to_warehouse_job(spark, topic, f"{output}/warehouse").read()
+    return documents.join(markets, "doc_id", "left").select(
+        "doc_id",
+        F.zeroifnull("market_number").alias("market_number"),
+        *("op", "change_seq", "ts_ms", *warehouse.DOCUMENT_FIELDS, "country", "currency"),
+    )
+
+
 def cdc_replica(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the change stream into the first copy of the store, and show the replica."""
     output = output_folder(spark, output)

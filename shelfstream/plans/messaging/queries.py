@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from shelfstream.jobs import archive, retries
 from shelfstream.operators.fields import with_fields
 from shelfstream.operators.messages import attribute, message_size, read_messages
-from shelfstream.sources.readers import load_table, no_rows, read_output, table_path
+from shelfstream.plans.messaging.feeds import LIVE_FEED, feed_folders, received
+from shelfstream.sources.readers import load_table, read_output, table_path
 from shelfstream.sources.schemas import MESSAGE
 from shelfstream.sources.scratch import output_folder
 from shelfstream.sources.topics import DERIVED_MESSAGE
-from shelfstream.streaming import consumers
+from shelfstream.streaming import consumers, subscriptions
 
-FEEDS = ("feed_1", "feed_2", "feed_3")
 TAIL_START = datetime(2025, 3, 10, tzinfo=UTC)
 
 
@@ -43,33 +43,19 @@ def read_topic_since(
 
 def read_subscriptions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Give every subscription its own copy of the messages it is owed, and list those copies."""
-    tables = consumers.serve_subscriptions_job(
-        spark,
-        table_path(data_dir, "inbound_messages"),
-        table_path(data_dir, "subscriptions"),
-        output_folder(spark, output),
-    )
-    copies = no_rows(spark, f"{MESSAGE}, subscription_name STRING")
-    for name, table in tables.items():
-        copies = copies.union(read_output(spark, table, MESSAGE).withColumn("subscription_name", F.lit(name)))
-    return copies.select(
-        "subscription_name", "message_id", "publish_time", message_size().alias("byte_count")
-    )
+    output = output_folder(spark, output)
+    topic, cursors = table_path(data_dir, "inbound_messages"), table_path(data_dir, "subscriptions")
+    subscriptions.serve_subscriptions_job(spark, topic, cursors, output)
+    copies = subscriptions.read_copies(spark, output)
+    return copies.select("subscription_name", "message_id", "publish_time", message_size().alias("byte_count"))
 
 
 def subscribe_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Hand readable payloads to three feeds, keep the others, and show what each destination got."""
     output = output_folder(spark, output)
-    folders = [f"{output}/{feed}" for feed in FEEDS]
-    consumers.subscribe_job(spark, table_path(data_dir, "inbound_messages"), "live-feed", folders, output)
-    nacked = read_messages(read_output(spark, f"{output}/live-feed/nacked", MESSAGE))
-    received = nacked.select(F.lit("nacked").alias("destination"), "message_id", "payload")
-    for feed, folder in zip(FEEDS, folders):
-        received = received.union(
-            read_output(spark, folder, consumers.PAYLOAD).select(F.lit(feed), "message_id", "payload")
-        )
-    counted = received.groupBy("destination", "message_id", "payload").agg(F.count("*").alias("copies"))
-    return counted.select("destination", "message_id", "copies", "payload")
+    topic, feeds = table_path(data_dir, "inbound_messages"), feed_folders(output)
+    nacked = subscriptions.subscribe_job(spark, topic, LIVE_FEED, list(feeds.values()), output)
+    return received(feeds, nacked).drop("attempt")
 
 
 def relay_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

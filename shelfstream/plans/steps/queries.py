@@ -15,10 +15,11 @@ from shelfstream.operators.messages import attribute
 from shelfstream.plans.defaults import COLLECTION, DATABASE, LATER_COPY_TIME
 from shelfstream.sources import topics
 from shelfstream.sources.collections import Collection
-from shelfstream.sources.readers import load_table, read_output, table_path
+from shelfstream.sources.readers import load_table, read_output, read_subscription, table_path
 from shelfstream.sources.schemas import MESSAGE
 from shelfstream.sources.scratch import materialize, output_folder
 from shelfstream.streaming import change_feed
+from shelfstream.streaming.runner import DRAIN, Sink, incremental_load
 
 
 def _bound(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,9 +37,13 @@ def _routing(rows: DataFrame) -> DataFrame:
     )
 
 
-def _payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = messages.read_messages(load_table(spark, data_dir, "inbound_messages"))
-    return rows.select("message_id", "publish_time", "payload")
+def _payloads(rows: DataFrame) -> DataFrame:
+    return messages.read_messages(rows).select("message_id", "publish_time", "payload")
+
+
+def _follow_payloads(spark: SparkSession, data_dir: str, sink: Sink, output: str) -> None:
+    topic = read_subscription(spark, table_path(data_dir, "inbound_messages"), DRAIN.limit)
+    incremental_load(_payloads(topic), sink, f"{output}/_checkpoint", cache=False)
 
 
 def fill_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +98,8 @@ def split_ack_nack(spark: SparkSession, data_dir: str) -> DataFrame:
 def fan_out(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Copy every payload of the topic to two consumers' folders, and count what each of them holds."""
     output = output_folder(spark, output)
-    topics.fan_out(_payloads(spark, data_dir), [f"{output}/consumer={name}" for name in ("a", "b")], "backlog")
+    consumers = [f"{output}/consumer={name}" for name in ("a", "b")]
+    _follow_payloads(spark, data_dir, lambda batch: topics.fan_out(batch.rows, consumers, batch.name), output)
     return (
         read_output(spark, output, "payload STRING, consumer STRING")
         .groupBy("consumer")
@@ -103,13 +109,13 @@ def fan_out(spark: SparkSession, data_dir: str, output: str | None = None) -> Da
 
 def uppercase_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show every payload of the topic as the relay would send it on."""
-    return messages.uppercase_payloads(_payloads(spark, data_dir))
+    return messages.uppercase_payloads(_payloads(load_table(spark, data_dir, "inbound_messages")))
 
 
 def write_topic(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Mirror the topic's payloads to another topic, which drops their attributes, and show the mirror."""
     mirror = f"{output_folder(spark, output)}/mirror"
-    topics.write_topic(_payloads(spark, data_dir), mirror, writer="mirror", batch_name="backlog")
+    _follow_payloads(spark, data_dir, lambda batch: topics.write_topic(batch.rows, mirror, "mirror", batch.name), mirror)
     return messages.read_messages(read_output(spark, mirror, MESSAGE)).select(
         "message_id", "payload", F.size("attributes").alias("attribute_count")
     )

@@ -15,14 +15,16 @@ from shelfstream.operators.documents import (
 )
 from shelfstream.operators.groups import unseen
 from shelfstream.operators.messages import distinct_messages, message_text
-from shelfstream.sources.readers import read_output
+from shelfstream.sources.endpoints import Endpoint, Place
+from shelfstream.sources.indexed_tables import IndexedTable
 from shelfstream.sources.schemas import DOCUMENT, MESSAGE, MESSAGE_COLUMNS
 from shelfstream.sources.scratch import cached
-from shelfstream.sources.writers import append_batch, replace_table
+from shelfstream.sources.writers import replace_table
 
 # `message_id` and `supplied_id` are null for the documents that a collection started with.
 STORED_DOCUMENT = f"{DOCUMENT}, message_id STRING, supplied_id STRING"
 CONFLICT = f"{MESSAGE}, supplied_id STRING"
+TABLES = {"documents": STORED_DOCUMENT, "conflicts": CONFLICT, "rejected": MESSAGE}
 
 
 @dataclass(frozen=True)
@@ -34,7 +36,7 @@ class Collection:
     """
 
     spark: SparkSession
-    store: str
+    store: Place
     database: str
     name: str
 
@@ -42,19 +44,22 @@ class Collection:
     def namespace(self) -> str:
         return f"{self.database}.{self.name}"
 
-    def path(self, table: str) -> str:
-        return f"{self.store}/{self.database}/{self.name}/{table}"
+    def path(self, table: str) -> Endpoint:
+        return Endpoint.of(self.store) / f"{self.database}/{self.name}/{table}"
+
+    def _table(self, name: str) -> IndexedTable:
+        return IndexedTable(self.spark, self.path(name), TABLES[name])
 
     def documents(self) -> DataFrame:
-        return read_output(self.spark, self.path("documents"), STORED_DOCUMENT)
+        return self._table("documents").read()
 
     def conflicts(self) -> DataFrame:
         """The messages that were refused because their id was taken."""
-        return read_output(self.spark, self.path("conflicts"), CONFLICT)
+        return self._table("conflicts").read()
 
     def rejected(self) -> DataFrame:
         """The messages that are no JSON object, with their bytes."""
-        return read_output(self.spark, self.path("rejected"), MESSAGE)
+        return self._table("rejected").read()
 
     def outcomes(self) -> DataFrame:
         """What became of each message that was offered."""
@@ -69,8 +74,10 @@ class Collection:
         return outcomes.select("message_id", "publish_time", "outcome", "supplied_id", "doc_id", "body")
 
     def start_from(self, store_copy: DataFrame) -> None:
-        """Take over this collection's documents from a copy of a store. Only the first call has an effect."""
-        append_batch(in_collection(store_copy, self.database, self.name), self.path("documents"), "initial")
+        """Take over this collection's documents from a copy of a store, unless it has been written to before."""
+        if not self._table("documents").batches():
+            unknown = dict.fromkeys(["message_id", "supplied_id"], F.lit(None).cast("string"))
+            self._table("documents").append(in_collection(store_copy, self.database, self.name).withColumns(unknown))
 
     def insert_documents(self, messages: DataFrame) -> None:
         """Insert one document per new message; nothing is ever updated.
@@ -78,10 +85,11 @@ class Collection:
         Messages that one of the three tables already has are skipped. So after a failure between the
         writes, the same call finishes the work and comes to the same verdicts.
         """
-        pending = unseen(distinct_messages(messages), self.outcomes(), ["message_id"], rising="publish_time")
+        handled = [self._table(name).values(messages.select("message_id")) for name in TABLES]
+        pending = unseen(distinct_messages(messages), reduce(DataFrame.union, handled).dropna(), ["message_id"])
         with cached(parse_documents(pending)) as parsed:
             offered = assign_document_ids(parsed.where("is_object"), self.namespace)
-            fresh, conflicts = reject_duplicate_ids(offered, self.documents())
+            fresh, conflicts = reject_duplicate_ids(offered, self._table("documents").values(offered.select("doc_id")))
             documents = fresh.select(
                 "doc_id",
                 "ns",
@@ -90,9 +98,9 @@ class Collection:
                 "message_id",
                 "supplied_id",
             )
-            append_batch(documents, self.path("documents"))
-            append_batch(conflicts.select(*MESSAGE_COLUMNS, "supplied_id"), self.path("conflicts"))
-            append_batch(parsed.where(~F.col("is_object")).select(MESSAGE_COLUMNS), self.path("rejected"))
+            self._table("documents").append(documents)
+            self._table("conflicts").append(conflicts.select(*MESSAGE_COLUMNS, "supplied_id"))
+            self._table("rejected").append(parsed.where(~F.col("is_object")).select(MESSAGE_COLUMNS))
 
 
 def with_collection_folder(rows: DataFrame) -> DataFrame:

@@ -5,13 +5,15 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+from shelfstream.sources.endpoints import Endpoint, Place
+
 
 class Folder:
     """A path, reached through the session's Hadoop configuration."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: Place):
         self._spark = spark
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._path = spark._jvm.org.apache.hadoop.fs.Path(Endpoint.of(path).path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def qualified(self) -> str:
@@ -28,6 +30,10 @@ class Folder:
     def is_file(self) -> bool:
         return self._system.isFile(self._path)
 
+    def size(self) -> int:
+        """The bytes of all files below the folder."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def create(self) -> None:
         self._system.mkdirs(self._path)
 

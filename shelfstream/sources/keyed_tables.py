@@ -2,69 +2,132 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfstream.operators.groups import last_by, match_keys
 from shelfstream.sources.folders import Folder
-from shelfstream.sources.readers import as_struct, no_rows, read_input
+from shelfstream.sources.readers import as_struct, no_rows
 from shelfstream.sources.writers import versions, write_once
 
+# Merged rows lie in folders of at most about this size, and looking up a key reads one of them per span.
+BUCKET_BYTES = 8 << 20
+# This many spans of like size are merged into one.
+MERGE_WIDTH = 8
+
+
+class _Span(NamedTuple):
+    """The last word on each key in the versions `first` to `last`. A plain upsert has no `buckets`."""
+
+    first: int
+    last: int
+    buckets: int = 0
+
+    @property
+    def folder(self) -> str:
+        return f"merged/span={'-'.join(map(str, self))}" if self.buckets else f"upserts/version={self.last}"
+
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per key, where a micro-batch writes only the rows that it changes.
+    """A table with one row per key, where a micro-batch reads and writes only around the keys that it touches.
 
-    Readers lay the upserts over the latest snapshot. A new snapshot after every `snapshot_every` batches
-    keeps the number of folders that they need small. Versions are micro-batch numbers, so a batch that
-    is run again reads the same rows and writes nothing twice.
+    Upserts are merged with their predecessors once they have grown to a like volume, so a row is rewritten a
+    logarithmic number of times and readers need few folders. Merged rows are laid out by a hash of `looked_up_by`,
+    which is all keys unless stated. Versions are micro-batch numbers, so a batch that is run again reads the same rows
+    and writes nothing twice.
     """
 
     spark: SparkSession
     path: str
     schema: str
     keys: Sequence[str]
-    snapshot_every: int = 50
+    looked_up_by: Sequence[str] | None = None
 
     def start_from(self, rows: DataFrame) -> None:
         """Set the rows that the table has before the first batch. Only the first call has an effect."""
-        write_once(rows, f"{self.path}/snapshots/version=0")
+        self.upsert(rows, 0)
+
+    def has_version(self, version: int) -> bool:
+        return Folder(self.spark, f"{self.path}/upserts/version={version}").exists()
+
+    def latest_version(self) -> int:
+        """-1 for a table that was never written."""
+        return max(versions(self.spark, f"{self.path}/upserts"), default=-1)
 
     def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
         """The current rows, or those before a version.
 
-        `among` holds some or all of the key columns and limits the rows to its values before they are
-        merged, so looking up a batch's keys does not shuffle the table.
+        `among` holds the columns `looked_up_by`, and limits the rows to its values. Only their buckets are read.
         """
-
-        def visible(table: str) -> list[int]:
-            return [n for n in versions(self.spark, f"{self.path}/{table}") if before is None or n < before]
-
-        def limited(rows: DataFrame) -> DataFrame:
-            return rows if among is None else match_keys(rows, among, among.columns, "left_semi")
-
-        base = max(visible("snapshots"), default=-1)
-        rows = no_rows(self.spark, self.schema)
-        if base >= 0:
-            rows = limited(read_input(self.spark, f"{self.path}/snapshots/version={base}", self.schema))
-        folders = [f"{self.path}/upserts/version={n}" for n in visible("upserts") if n > base]
-        if not folders:
-            return rows
-        reader = self.spark.read.schema(f"{self.schema}, is_deleted BOOLEAN, version BIGINT")
-        upserts = limited(reader.option("basePath", f"{self.path}/upserts").parquet(*folders))
-        if len(folders) > 1:
-            upserts = last_by(upserts, self.keys, ["version"])
-        untouched = match_keys(rows, upserts, self.keys, "left_anti")
-        return untouched.unionByName(upserts.where(~F.col("is_deleted")).select(rows.columns))
-
-    def has_version(self, version: int) -> bool:
-        return Folder(self.spark, f"{self.path}/upserts/version={version}").exists()
+        spans = self._spans(before)
+        if not spans:
+            return no_rows(self.spark, self.schema)
+        return self._overlay(spans, among).where(~F.col("is_deleted")).drop("is_deleted")
 
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Set one row per key. Where the rows have a column `is_deleted`, true removes the key."""
         is_deleted = F.col("is_deleted") if "is_deleted" in rows.columns else F.lit(False)
         upserts = rows.select(*as_struct(self.schema).names, is_deleted.alias("is_deleted"))
-        write_once(upserts, f"{self.path}/upserts/version={version}")
-        if version % self.snapshot_every == 0:
-            write_once(self.read(), f"{self.path}/snapshots/version={version}")
+        write_once(upserts, f"{self.path}/{_Span(version, version).folder}")
+        self._merge_if_due()
+
+    def _spans(self, before: int | None = None) -> list[_Span]:
+        """The fewest spans that cover the versions, newest first."""
+        merged = Folder(self.spark, f"{self.path}/merged").partitions("span")
+        known = [_Span(*map(int, name.split("-"))) for name in merged]
+        known += [_Span(version, version) for version in versions(self.spark, f"{self.path}/upserts")]
+        chosen = []
+        for span in sorted(known, key=lambda span: (-span.last, span.first, -span.buckets)):
+            if before is None or span.last < before:
+                chosen.append(span)
+                before = span.first
+        return chosen
+
+    def _bucket(self, buckets: int) -> Column:
+        fields = as_struct(self.schema)
+        keys = [F.col(key).cast(fields[key].dataType) for key in self.looked_up_by or self.keys]
+        return F.pmod(F.xxhash64(*keys), F.lit(buckets))
+
+    def _overlay(self, spans: list[_Span], among: DataFrame | None) -> DataFrame:
+        """Each key's newest row, tombstones included. The oldest span, which is the largest, is not aggregated."""
+        most = max(span.buckets for span in spans)
+        wanted = among.select(self._bucket(most)).distinct().collect() if among is not None and most > 1 else None
+
+        def rows_of(span: _Span) -> DataFrame:
+            folder, schema = f"{self.path}/{span.folder}", f"{self.schema}, is_deleted BOOLEAN"
+            folders = [folder]
+            if wanted is not None and span.buckets > 1:
+                # Bucket counts are powers of two, so a key's bucket among few follows from its bucket among many.
+                names = {str(bucket % span.buckets) for (bucket,) in wanted}
+                names &= set(Folder(self.spark, folder).partitions("bucket"))
+                folders = [f"{folder}/bucket={name}" for name in names]
+            rows = self.spark.read.schema(schema).parquet(*folders) if folders else no_rows(self.spark, schema)
+            rows = rows.select(as_struct(schema).names)
+            return rows if among is None else match_keys(rows, among, among.columns, "left_semi")
+
+        *newer, oldest = spans
+        if not newer:
+            return rows_of(oldest)
+        upserts = reduce(DataFrame.union, [rows_of(span).withColumn("version", F.lit(span.last)) for span in newer])
+        upserts = (last_by(upserts, self.keys, ["version"]) if len(newer) > 1 else upserts).drop("version")
+        return match_keys(rows_of(oldest), upserts, self.keys, "left_anti").unionByName(upserts)
+
+    def _merge_if_due(self) -> None:
+        """Merge the newest spans that are of like size, if they are many or if one is too large to go unbucketed."""
+        spans, alike, total, is_due = self._spans(), [], 0, False
+        for span in spans:
+            size = Folder(self.spark, f"{self.path}/{span.folder}").size()
+            if alike and size > 2 * total:
+                break
+            alike.append(span)
+            total += size
+            is_due |= len(alike) >= MERGE_WIDTH or (not span.buckets and size > 2 * BUCKET_BYTES)
+        if is_due:
+            merged = _Span(alike[-1].first, alike[0].last, 1 << (total // BUCKET_BYTES).bit_length())
+            rows = self._overlay(alike, None).where(~F.col("is_deleted") | F.lit(alike != spans))
+            bucketed = rows.withColumn("bucket", self._bucket(merged.buckets)).hint("rebalance", "bucket")
+            write_once(bucketed, f"{self.path}/{merged.folder}", ["bucket"])

@@ -1,5 +1,6 @@
 """Batch and streaming reads. Schemas are always declared, never inferred."""
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,8 +9,12 @@ from pyspark.sql.types import StructType
 
 from shelfstream.session import configure
 from shelfstream.sources import schemas
+from shelfstream.sources.endpoints import Endpoint, Place
 from shelfstream.sources.folders import Folder
 
+Limit = Mapping[str, int]
+NO_LIMIT: Limit = {}
+
 
 def as_struct(schema: StructType | str) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -20,9 +25,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_input(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Parquet input, which must exist."""
-    return configure(spark).read.schema(schema).parquet(path).select(as_struct(schema).names)
+def read_input(spark: SparkSession, place: Place, schema: StructType | str) -> DataFrame:
+    """Input that must exist."""
+    source = Endpoint.of(place)
+    rows = configure(spark).read.load(source.path, source.format, schema, **source.read_options)
+    return rows.select(as_struct(schema).names)
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -40,32 +47,28 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return configure(spark).range(1).select(columns).limit(0)
 
 
-def read_output(spark: SparkSession, table: str, schema: StructType | str) -> DataFrame:
+def read_output(spark: SparkSession, table: Place, schema: StructType | str) -> DataFrame:
     """A table that a job appends to; empty until the job has written something."""
     return read_input(spark, table, schema) if Folder(spark, table).exists() else no_rows(spark, schema)
 
 
-def read_stream(
-    spark: SparkSession, path: str, schema: StructType | str, max_files: int | None = None, file_format: str = "parquet"
-) -> DataFrame:
-    """The files under a path as a stream, oldest first and at most `max_files` per micro-batch."""
+def read_stream(spark: SparkSession, place: Place, schema: StructType | str, limit: Limit = NO_LIMIT) -> DataFrame:
+    """The files of an endpoint as a stream, oldest first. `limit` holds the options that bound a micro-batch."""
+    source = Endpoint.of(place)
     # By default Spark ignores a file that arrives with a timestamp a week older than the newest it has seen.
-    options = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
-    reader = configure(spark).readStream.format(file_format).schema(schema).options(**options)
-    if max_files is not None:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    if Folder(spark, path).is_file():
+    options = {"recursiveFileLookup": True, "maxFileAge": "36500d", **limit, **source.read_options}
+    if Folder(spark, source).is_file():
         # The file source takes folders and patterns only; this pattern matches the one file.
-        parent, slash, name = path.rpartition("/")
-        path = f"{parent}{slash}{{{name}}}"
-    return reader.load(path)
+        parent, slash, name = source.path.rpartition("/")
+        source = source.at(f"{parent}{slash}{{{name}}}")
+    return configure(spark).readStream.load(source.path, source.format, schema, **options)
 
 
-def read_subscription(spark: SparkSession, topic: str, max_files: int | None = None) -> DataFrame:
+def read_subscription(spark: SparkSession, topic: Place, limit: Limit = NO_LIMIT) -> DataFrame:
     """A topic as a stream, backlog included. The checkpoint of the consuming query is its cursor."""
-    return read_stream(spark, topic, schemas.MESSAGE, max_files)
+    return read_stream(spark, topic, schemas.MESSAGE, limit)
 
 
-def read_topic(spark: SparkSession, topic: str, since: datetime, max_files: int | None = None) -> DataFrame:
+def read_topic(spark: SparkSession, topic: Place, since: datetime, limit: Limit = NO_LIMIT) -> DataFrame:
     """A topic as a stream of the messages published at or after a moment."""
-    return read_subscription(spark, topic, max_files).where(F.col("publish_time") >= F.lit(since))
+    return read_subscription(spark, topic, limit).where(F.col("publish_time") >= F.lit(since))

@@ -1,4 +1,4 @@
-"""Writing to topics. A topic is an append-only Parquet folder of messages, open to several writers."""
+"""Writing to topics. A topic is an append-only folder of messages, open to several writers."""
 
 from collections.abc import Sequence
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfstream.operators.groups import unseen
 from shelfstream.operators.messages import no_attributes
+from shelfstream.sources.endpoints import Place
 from shelfstream.sources.readers import read_output
 from shelfstream.sources.schemas import MESSAGE, MESSAGE_COLUMNS
 from shelfstream.sources.writers import append_batch
@@ -15,17 +16,17 @@ from shelfstream.sources.writers import append_batch
 DERIVED_MESSAGE = f"{MESSAGE}, source_message_id STRING"
 
 
-def append_new(rows: DataFrame, table: str, keys: Sequence[str], rising: str | None = None) -> None:
+def append_new(rows: DataFrame, table: Place, keys: Sequence[str], rising: str | None = None) -> None:
     """Append the rows whose keys the table lacks, so that offering them again adds nothing."""
     append_batch(unseen(rows, read_output(rows.sparkSession, table, rows.schema), keys, rising), table)
 
 
-def publish_messages(messages: DataFrame, topic: str) -> None:
+def publish_messages(messages: DataFrame, topic: Place) -> None:
     """Append messages with their attributes to a topic, each message id once."""
     append_new(messages.select(MESSAGE_COLUMNS), topic, ["message_id"], rising="message_id")
 
 
-def write_topic(payloads: DataFrame, topic: str, writer: str, batch_name: str) -> None:
+def write_topic(payloads: DataFrame, topic: Place, writer: str, batch_name: str) -> None:
     """Append bare payloads to a topic, under ids made of the writer's name and their former ids."""
     messages = payloads.select(
         F.concat(F.lit(f"{writer}:"), "message_id").alias("message_id"),
@@ -38,7 +39,7 @@ def write_topic(payloads: DataFrame, topic: str, writer: str, batch_name: str) -
     append_batch(messages, topic, batch_name)
 
 
-def fan_out(payloads: DataFrame, consumers: Sequence[str], batch_name: str) -> None:
+def fan_out(payloads: DataFrame, consumers: Sequence[Place], batch_name: str) -> None:
     """Give the same rows to every consumer's folder. A repeat skips those that already have them."""
     for consumer in consumers:
         append_batch(payloads, consumer, batch_name)

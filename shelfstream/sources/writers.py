@@ -7,47 +7,53 @@ the output therefore never see the files of a failed attempt, and never see the
 import logging
 import uuid
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfstream.sources.endpoints import Endpoint, Place
 from shelfstream.sources.folders import Folder
 from shelfstream.sources.readers import read_input
 
 log = logging.getLogger(__name__)
 
+CONCURRENT_RENAMES = 32
 
-def write_once(
-    rows: DataFrame, path: str, partition_by: list[str] | None = None, file_format: str = "parquet"
-) -> None:
-    """Write the rows as the folder `path`, unless an earlier attempt already has."""
-    spark = rows.sparkSession
-    if Folder(spark, path).exists():
-        log.info("%s was written before", path)
+
+def write_once(rows: DataFrame, place: Place, partition_by: list[str] | None = None) -> None:
+    """Write the rows as a folder, unless an earlier attempt already has."""
+    spark, target = rows.sparkSession, Endpoint.of(place)
+    if Folder(spark, target).exists():
+        log.info("%s was written before", target)
         return
-    staging = f"{path.rpartition('/')[0]}/_staging/{uuid.uuid4().hex}"
-    rows.write.save(staging, format=file_format, partitionBy=partition_by)
-    Folder(spark, staging).move_to(path)
-    log.info("wrote %s", path)
+    staging = f"{target.path.rpartition('/')[0]}/_staging/{uuid.uuid4().hex}"
+    rows.write.save(staging, format=target.format, partitionBy=partition_by, **target.write_options)
+    Folder(spark, staging).move_to(target.path)
+    log.info("wrote %s", target)
 
 
-def append_batch(rows: DataFrame, table: str, name: str | None = None, folder_by: str | None = None) -> None:
+def append_batch(rows: DataFrame, table: Place, name: str | None = None, folder_by: str | None = None) -> None:
     """Append rows to a table, optionally in one folder per value of the column `folder_by`.
 
     A batch with a name is appended only once, however often it is offered.
     """
-    name = name or f"run-{uuid.uuid4().hex}"
+    table, name = Endpoint.of(table), name or f"run-{uuid.uuid4().hex}"
     if folder_by is None:
-        write_once(rows, f"{table}/batch={name}")
+        write_once(rows, table / f"batch={name}")
         return
     # The batch is complete before any of it shows; a repeat only moves the folders that are left.
-    spark, complete = rows.sparkSession, f"{table}/_batches/{name}"
+    spark, complete = rows.sparkSession, table / f"_batches/{name}"
     write_once(rows, complete, [folder_by])
-    for value in Folder(spark, complete).partitions(folder_by):
-        Folder(spark, f"{complete}/{folder_by}={value}").move_to(f"{table}/{folder_by}={value}/batch={name}")
+
+    def reveal(value: str) -> None:
+        Folder(spark, complete / f"{folder_by}={value}").move_to(f"{table}/{folder_by}={value}/batch={name}")
+
+    with ThreadPoolExecutor(CONCURRENT_RENAMES) as pool:
+        list(pool.map(reveal, Folder(spark, complete).partitions(folder_by)))
 
 
-def versions(spark: SparkSession, table: str) -> list[int]:
+def versions(spark: SparkSession, table: Place) -> list[int]:
     """The numbers of a table's versions, oldest first."""
     return sorted(map(int, Folder(spark, table).partitions("version")))
 
@@ -68,7 +74,7 @@ def write_version(
     Until the write has succeeded, the previous version stays current.
     """
     path = f"{table}/version={max(versions(rows.sparkSession, table), default=0) + 1}"
-    write_once(rows, path, partition_by, file_format)
+    write_once(rows, Endpoint(path, file_format), partition_by)
     return path
 
 

@@ -12,8 +12,9 @@ from shelfstream.sources.readers import read_input, read_subscription
 from shelfstream.sources.schemas import BRAND, MESSAGE
 from shelfstream.sources.scratch import cached
 from shelfstream.sources.writers import append_batch
+from shelfstream.streaming.arrival import arrival_order_writer
 from shelfstream.streaming.copies import aggregate_distinct
-from shelfstream.streaming.runner import DRAIN, Batch, Pace, incremental_load
+from shelfstream.streaming.runner import DRAIN, Batch, Pace
 
 STATE_FIELDS = ["display_name", "status", "business_priority", "quality_rating"]
 
@@ -40,7 +41,7 @@ def _latest_states(events: DataFrame) -> DataFrame:
 
 def current_brands_job(spark: SparkSession, topic: str, output: str, pace: Pace = DRAIN) -> None:
     """Keep a table of every brand's latest state. A late event is counted but replaces no newer one."""
-    rows = event_rows(read_subscription(spark, topic, pace.max_files), "brand_id", "event_time", *STATE_FIELDS)
+    rows = event_rows(read_subscription(spark, topic, pace.limit), "brand_id", "event_time", *STATE_FIELDS)
     aggregate_distinct(rows.where(F.col("brand_id").isNotNull()), _latest_states, brand_states(spark, output), pace)
 
 
@@ -84,10 +85,11 @@ def status_alerts_job(
     statuses.start_from(read_input(spark, registry, BRAND).select("brand_id", "event_time", "status"))
 
     def alert(batch: Batch) -> None:
-        known = statuses.read(before=batch.number, among=batch.rows.select("brand_id").distinct())
-        with cached(advancing_events(batch.rows.distinct(), known)) as advances:
-            append_batch(_alert_messages(advances), out_topic, batch.name)
-            statuses.upsert(last_by(advances, ["brand_id"], ["event_time"]), batch.number)
-
-    rows = event_rows(read_subscription(spark, topic, pace.max_files), "brand_id", "event_time", "status")
-    incremental_load(rows.dropna(subset=["brand_id", "status"]), alert, f"{output}/_checkpoint", pace)
+        rows = event_rows(batch.rows, "brand_id", "event_time", "status").dropna(subset=["brand_id", "status"])
+        with cached(rows.distinct()) as events:
+            known = statuses.read(before=batch.number, among=events.select("brand_id").distinct())
+            with cached(advancing_events(events, known)) as advances:
+                append_batch(_alert_messages(advances), out_topic, batch.name)
+                statuses.upsert(last_by(advances, ["brand_id"], ["event_time"]), batch.number)
+
+    pace.run(arrival_order_writer(spark, topic, alert, f"{output}/_checkpoint", pace))

@@ -1,9 +1,12 @@
 """Publishing a store's changes as messages."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
-from shelfstream.jobs.publish import publish_job
 from shelfstream.operators.changes import (
     DEFAULT_PREFIX,
     cdc_inserts,
@@ -15,16 +18,19 @@ from shelfstream.operators.changes import (
 from shelfstream.operators.fields import evaluate_once
 from shelfstream.operators.messages import attribute, read_messages
 from shelfstream.sources.collections import Collection
+from shelfstream.sources.endpoints import Endpoint, Place
+from shelfstream.sources.folders import Folder
 from shelfstream.sources.readers import read_input, read_output, read_stream
 from shelfstream.sources.schemas import CHANGE, DOCUMENT, MESSAGE
-from shelfstream.sources.writers import append_batch
+from shelfstream.sources.writers import append_batch, numbered_run
 from shelfstream.streaming.copies import new_messages
-from shelfstream.streaming.ingest import ingest_job
-from shelfstream.streaming.runner import DRAIN, Batch, Pace, incremental_load
+from shelfstream.streaming.ingest import ingest_writer
+from shelfstream.streaming.publishing import publish_writer
+from shelfstream.streaming.runner import DRAIN, Batch, Pace, Streams, batch_writer, incremental_load
 
 
 def cdc_job(
-    spark: SparkSession, store: str, log: str, topics: str, prefix: str = DEFAULT_PREFIX, pace: Pace = DRAIN
+    spark: SparkSession, store: Place, log: Place, topics: Place, prefix: str = DEFAULT_PREFIX, pace: Pace = DRAIN
 ) -> None:
     """Publish a store's change feed to one topic per collection, `topics/topic=<prefix>.<ns>`.
 
@@ -37,40 +43,79 @@ def cdc_job(
     def append(batch: Batch) -> None:
         append_batch(new_messages(batch.rows, topics), topics, folder_by="topic")
 
-    changes = cdc_log_events(change_rows(read_stream(spark, log, CHANGE, pace.max_files)))
-    incremental_load(cdc_route(changes, prefix), append, f"{topics}/_checkpoints/{prefix}", pace)
+    changes = cdc_log_events(change_rows(read_stream(spark, log, CHANGE, pace.limit)))
+    incremental_load(cdc_route(changes, prefix), append, f"{Endpoint.of(topics)}/_checkpoints/{prefix}", pace)
+
+
+def _inserts_writer(
+    spark: SparkSession, documents: Place, feed: str, topics: str, prefix: str, pace: Pace
+) -> DataStreamWriter:
+    def append(batch: Batch) -> None:
+        append_batch(batch.rows, topics, batch.name, folder_by="topic")
+
+    inserts = cdc_inserts(read_stream(spark, documents, DOCUMENT, pace.limit))
+    return batch_writer(cdc_route(inserts, prefix), append, f"{topics}/_checkpoints/{prefix}.{feed}", cache=False)
 
 
 def follow_inserts_job(
-    spark: SparkSession, documents: str, feed: str, topics: str, prefix: str = DEFAULT_PREFIX, pace: Pace = DRAIN
+    spark: SparkSession, documents: Place, feed: str, topics: str, prefix: str = DEFAULT_PREFIX, pace: Pace = DRAIN
 ) -> None:
     """Publish a change message for every row of an insert-only table of documents.
 
     `feed` names the job's position, so that several tables can publish to the same topics.
     """
+    pace.run(_inserts_writer(spark, documents, feed, topics, prefix, pace))
 
-    def append(batch: Batch) -> None:
-        append_batch(batch.rows, topics, batch.name, folder_by="topic")
 
-    inserts = cdc_inserts(read_stream(spark, documents, DOCUMENT, pace.max_files))
-    incremental_load(cdc_route(inserts, prefix), append, f"{topics}/_checkpoints/{prefix}.{feed}", pace, cache=False)
+@contextmanager
+def _three_stages(requests: Place, output: str, target: Collection, prefix: str, pace: Pace) -> Iterator[list]:
+    """The streams that publish, ingest and emit changes, each reading the folder that the one before it writes."""
+    spark, topic, documents = target.spark, f"{output}/inbound", target.path("documents")
+    for folder in (topic, documents):
+        Folder(spark, folder).create()
+    with numbered_run(spark, f"{output}/publish") as run_number:
+        yield [
+            publish_writer(spark, requests, topic, f"{output}/publish", run_number, pace),
+            ingest_writer(topic, target, pace),
+            _inserts_writer(spark, documents, target.namespace, f"{output}/changes", prefix, pace),
+        ]
 
 
 def request_to_change_feed_job(
-    spark: SparkSession, requests: str, output: str, database: str, collection: str, prefix: str = DEFAULT_PREFIX
+    spark: SparkSession,
+    requests: Place,
+    output: str,
+    database: str,
+    collection: str,
+    prefix: str = DEFAULT_PREFIX,
+    pace: Pace = DRAIN,
 ) -> Collection:
     """Publish requests, ingest the topic into a collection and publish that collection's inserts.
 
-    The stages share only the folders under `output`, and each resumes by itself after a stop.
+    The stages share only the folders under `output`, and each resumes by itself after a stop. With an interval they
+    keep running side by side, and if one fails the others are stopped.
     """
-    topic = f"{output}/inbound"
-    publish_job(spark, requests, topic, f"{output}/publish")
-    target = ingest_job(spark, topic, f"{output}/store", database, collection)
-    follow_inserts_job(spark, target.path("documents"), target.namespace, f"{output}/changes", prefix)
+    target = Collection(spark, f"{output}/store", database, collection)
+    with _three_stages(requests, output, target, prefix, pace) as writers:
+        pace.run_chain(writers)
     return target
 
 
-def read_change_messages(spark: SparkSession, topics: str) -> DataFrame:
+@contextmanager
+def running_architecture(
+    spark: SparkSession, requests: Place, output: str, database: str, collection: str, pace: Pace
+) -> Iterator[Streams]:
+    """Keep the stages of `request_to_change_feed_job` running while the caller goes on, and stop them on leaving."""
+    if pace.interval is None:
+        raise ValueError("stages that keep running need a pace with an interval")
+    target = Collection(spark, f"{output}/store", database, collection)
+    with _three_stages(requests, output, target, DEFAULT_PREFIX, pace) as writers, pace.started(*writers) as streams:
+        yield streams
+        for failure in filter(None, (query.exception() for query in streams.queries)):
+            raise failure
+
+
+def read_change_messages(spark: SparkSession, topics: Place) -> DataFrame:
     """The messages of change topics, with their envelope unpacked into columns."""
     envelope = F.from_json("payload", "key STRING, op STRING, after STRING, ts_ms BIGINT")
     return evaluate_once(read_messages(read_output(spark, topics, MESSAGE)), envelope=envelope).select(

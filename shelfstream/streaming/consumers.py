@@ -1,6 +1,5 @@
 """Jobs that consume a topic and hand its messages on."""
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, SparkSession
@@ -8,91 +7,41 @@ from pyspark.sql import functions as F
 
 from shelfstream.functions.text import folder_name
 from shelfstream.operators.events import with_event_fields
-from shelfstream.operators.groups import first_by
-from shelfstream.operators.messages import (
-    ARRIVAL_ORDER,
-    attribute,
-    check_syntax,
-    is_owed,
-    read_messages,
-    split_ack_nack,
-    uppercase_payloads,
-)
+from shelfstream.operators.groups import first_by, unseen
+from shelfstream.operators.messages import ARRIVAL_ORDER, attribute, read_messages, uppercase_payloads
+from shelfstream.sources.endpoints import Endpoint, Place
+from shelfstream.sources.keyed_tables import KeyedTable
 from shelfstream.sources.readers import read_input, read_subscription, read_topic
-from shelfstream.sources.schemas import MESSAGE, MESSAGE_COLUMNS, SUBSCRIPTION
-from shelfstream.sources.topics import append_new, fan_out, write_topic
+from shelfstream.sources.schemas import MESSAGE, MESSAGE_COLUMNS
+from shelfstream.sources.scratch import cached
+from shelfstream.sources.topics import write_topic
 from shelfstream.sources.writers import append_batch
-from shelfstream.streaming.copies import distinct_writer, new_messages
+from shelfstream.streaming.arrival import arrival_order_writer
+from shelfstream.streaming.copies import new_messages
 from shelfstream.streaming.runner import DRAIN, Batch, Pace, incremental_load
 
 PAYLOAD = "message_id STRING, publish_time TIMESTAMP, payload STRING"
-NACKED_MESSAGE = f"{MESSAGE}, subscription_name STRING, attempt BIGINT"
 FORWARDED_EVENT = f"{MESSAGE}, event_id STRING"
 
-# Each subscription runs a query of its own; more than this many belong in several applications.
-MAX_SUBSCRIPTIONS = 1_000
-
 # No event type can have this folder name, because plain names start with a letter or digit.
 FALLBACK_ROUTE = "-unrouted"
 
 
 def tail_topic_job(spark: SparkSession, topic: str, since: datetime, output: str, pace: Pace = DRAIN) -> None:
     """Copy the payloads published at or after a moment to `output/messages`, without their attributes."""
-    messages = read_messages(read_topic(spark, topic, since, pace.max_files))
+    messages = read_messages(read_topic(spark, topic, since, pace.limit))
     writer = messages.select("message_id", "publish_time", "payload").writeStream.format("parquet")
     pace.run(writer.options(path=f"{output}/messages", checkpointLocation=f"{output}/_checkpoint"))
 
 
-def serve_subscriptions_job(
-    spark: SparkSession, topic: str, subscriptions: str, output: str, pace: Pace = DRAIN
-) -> dict[str, str]:
-    """Give each subscription its own copy of the messages it is owed, and return each one's table.
-
-    Every subscription has its own checkpoint, so one that is added later still gets its backlog.
-    """
-    cursors = read_input(spark, subscriptions, SUBSCRIPTION).select(
-        "subscription_name", folder_name(F.col("subscription_name")), F.unix_micros("start_time"), "event_type"
-    )
-    rows = cursors.take(MAX_SUBSCRIPTIONS + 1)
-    if len(rows) > MAX_SUBSCRIPTIONS:
-        raise ValueError(f"one application serves at most {MAX_SUBSCRIPTIONS} subscriptions")
-    messages = read_subscription(spark, topic, pace.max_files)
-    tables, writers = {}, []
-    for name, folder, start_micros, event_type in rows:
-        tables[name] = f"{output}/subscription={folder}"
-        owed = messages.where(is_owed(F.timestamp_micros(F.lit(start_micros)), F.lit(event_type)))
-        writers.append(distinct_writer(owed, tables[name], cache=False))
-    pace.run(*writers)
-    return tables
-
-
-def subscribe_job(
-    spark: SparkSession, topic: str, subscription: str, consumers: Sequence[str], output: str, pace: Pace = DRAIN
-) -> None:
-    """Hand every readable payload to each consumer's folder, and keep the others for a retry.
-
-    Refused messages and the subscription's position lie under `output/subscription`. The position moves on
-    only after every consumer has the batch.
-    """
-
-    def deliver(batch: Batch) -> None:
-        acked, nacked = split_ack_nack(batch.rows)
-        fan_out(acked, consumers, batch.name)
-        first_attempt = {"subscription_name": F.lit(subscription), "attempt": F.lit(1).cast("bigint")}
-        append_batch(nacked.withColumns(first_attempt), f"{output}/{subscription}/nacked", batch.name)
-
-    checked = check_syntax(read_subscription(spark, topic, pace.max_files))
-    incremental_load(checked, deliver, f"{output}/{subscription}/_checkpoint", pace)
-
-
-def relay_job(spark: SparkSession, topic: str, subscription: str, out_topic: str, pace: Pace = DRAIN) -> None:
+def relay_job(spark: SparkSession, topic: Place, subscription: str, out_topic: Place, pace: Pace = DRAIN) -> None:
     """Relay a subscription to another topic, with every payload in upper case and without attributes."""
 
     def forward(batch: Batch) -> None:
         write_topic(batch.rows, out_topic, subscription, batch.name)
 
-    payloads = read_messages(read_subscription(spark, topic, pace.max_files)).select(*ARRIVAL_ORDER, "payload")
-    checkpoint = f"{out_topic}/_checkpoints/{subscription}"
+    payloads = read_messages(read_subscription(spark, topic, pace.limit)).select(*ARRIVAL_ORDER, "payload")
+    checkpoint = f"{Endpoint.of(out_topic)}/_checkpoints/{subscription}"
     incremental_load(uppercase_payloads(payloads), forward, checkpoint, pace, cache=False)
 
 
@@ -108,23 +57,27 @@ def route_by_type_job(spark: SparkSession, topic: str, output: str, pace: Pace =
         append_batch(batch.rows, output, batch.name, folder_by="route")
 
     route = F.coalesce(folder_name(route_of_message()), F.lit(FALLBACK_ROUTE))
-    routed = read_subscription(spark, topic, pace.max_files).withColumn("route", route)
+    routed = read_subscription(spark, topic, pace.limit).withColumn("route", route)
     incremental_load(routed, forward, f"{output}/_checkpoint", pace, cache=False)
 
 
 def dedupe_events_job(spark: SparkSession, topic: str, out_topic: str, output: str, pace: Pace = DRAIN) -> None:
     """Forward the first event of each event id, however late its resends come.
 
-    The outbound topic itself is the memory of what has been seen. Spark's own deduplication would not do,
-    as it keeps any one row of a batch and not the first. Unreadable messages go to `output/quarantine`.
+    A keyed table remembers what has been forwarded. Spark's own deduplication would not do, as it keeps
+    any one row of a batch and not the first. Unreadable messages go to `output/quarantine`.
     """
     identity = F.coalesce(F.concat(F.lit("event:"), "event_id"), F.concat(F.lit("message:"), "message_id"))
+    forwarded = KeyedTable(spark, f"{output}/forwarded", "identity STRING", ["identity"])
 
     def forward(batch: Batch) -> None:
-        events = batch.rows.where("is_object").select(*MESSAGE_COLUMNS, "event_id", identity.alias("identity"))
-        append_new(first_by(events, ["identity"], ARRIVAL_ORDER), out_topic, ["identity"])
-        unreadable = batch.rows.where(~F.col("is_object")).select(MESSAGE_COLUMNS)
-        append_batch(new_messages(unreadable, f"{output}/quarantine"), f"{output}/quarantine")
-
-    parsed = with_event_fields(read_subscription(spark, topic, pace.max_files), "event_id")
-    incremental_load(parsed, forward, f"{output}/_checkpoint", pace)
+        with cached(with_event_fields(batch.rows, "event_id")) as parsed:
+            events = parsed.where("is_object").select(*MESSAGE_COLUMNS, "event_id", identity.alias("identity"))
+            known = forwarded.read(before=batch.number, among=events.select("identity").distinct())
+            firsts = first_by(events, ["identity"], ARRIVAL_ORDER)
+            append_batch(unseen(firsts, known, ["identity"]), out_topic, batch.name)
+            forwarded.upsert(read_input(spark, f"{out_topic}/batch={batch.name}", forwarded.schema), batch.number)
+            unreadable = parsed.where(~F.col("is_object")).select(MESSAGE_COLUMNS)
+            append_batch(new_messages(unreadable, f"{output}/quarantine"), f"{output}/quarantine")
+
+    pace.run(arrival_order_writer(spark, topic, forward, f"{output}/_checkpoint", pace))

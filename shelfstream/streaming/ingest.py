@@ -5,15 +5,18 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import DateType
 
 from shelfstream.layout import FIELDS, INSTANT, SCALAR_FIELDS, TEXT, record
 from shelfstream.operators.events import with_event_fields
-from shelfstream.operators.messages import keep_content_where
+from shelfstream.operators.messages import keep_content_where, read_leniently
 from shelfstream.sources.collections import Collection
+from shelfstream.sources.endpoints import Place
 from shelfstream.sources.readers import read_input, read_output, read_subscription
 from shelfstream.sources.schemas import DOCUMENT, MESSAGE, MESSAGE_COLUMNS
 from shelfstream.sources.writers import append_batch, numbered_run
+from shelfstream.streaming.arrival import arrival_order_writer
 from shelfstream.streaming.copies import new_messages
 from shelfstream.streaming.runner import DRAIN, Batch, Pace, incremental_load
 
@@ -26,36 +29,47 @@ WAREHOUSE_EVENT = record(
 )
 
 
+def _offered(messages: DataFrame, since: datetime | None, lenient: bool) -> DataFrame:
+    messages = messages if since is None else messages.where(F.col("publish_time") >= F.lit(since))
+    return read_leniently(messages) if lenient else messages
+
+
+def ingest_writer(
+    topic: Place, target: Collection, pace: Pace, since: datetime | None = None, lenient: bool = False
+) -> DataStreamWriter:
+    """The stream of `ingest_job`."""
+
+    def insert(batch: Batch) -> None:
+        target.insert_documents(_offered(batch.rows, since, lenient))
+
+    return arrival_order_writer(target.spark, topic, insert, target.path("_checkpoint").path, pace)
+
+
 def ingest_job(
     spark: SparkSession,
-    topic: str,
-    store: str,
+    topic: Place,
+    store: Place,
     database: str,
     collection: str,
     streaming: bool = True,
-    initial_copy: str | None = None,
+    initial_copy: Place | None = None,
     since: datetime | None = None,
+    lenient: bool = False,
     pace: Pace = DRAIN,
 ) -> Collection:
     """Load a topic into a schemaless, insert-only collection, as a stream or in one go.
 
     Unreadable messages and duplicate ids are set aside. `initial_copy` is a table of documents that the
-    collection starts from, and `since` leaves out what was published earlier.
+    collection starts from, and `since` leaves out what was published earlier. With `lenient`, objects in
+    the notation of the store's shell are stored too, as strict JSON.
     """
     target = Collection(spark, store, database, collection)
     if initial_copy is not None:
         target.start_from(read_input(spark, initial_copy, DOCUMENT))
-    messages = read_subscription(spark, topic, pace.max_files) if streaming else read_input(spark, topic, MESSAGE)
-    if since is not None:
-        messages = messages.where(F.col("publish_time") >= F.lit(since))
-
-    def insert(batch: Batch) -> None:
-        target.insert_documents(batch.rows)
-
     if streaming:
-        incremental_load(messages, insert, target.path("_checkpoint"), pace, cache=False)
+        pace.run(ingest_writer(topic, target, pace, since, lenient))
     else:
-        target.insert_documents(messages)
+        target.insert_documents(_offered(read_input(spark, topic, MESSAGE), since, lenient))
     return target
 
 
@@ -78,7 +92,7 @@ def raw_load_job(
             if on_written is not None:
                 on_written(batch)
 
-        messages = read_subscription(spark, topic, pace.max_files)
+        messages = read_subscription(spark, topic, pace.limit)
         incremental_load(messages, append, f"{output}/_checkpoint", pace, cache=False)
 
 
@@ -93,7 +107,7 @@ def warehouse_events_job(spark: SparkSession, topic: str, output: str, pace: Pac
     A late event adds a file to its own day. Messages that are no JSON object go to `output/quarantine`.
     """
     table, quarantine = f"{output}/events", f"{output}/quarantine"
-    parsed = with_event_fields(read_subscription(spark, topic, pace.max_files), "event_time", *SCALAR_FIELDS)
+    parsed = with_event_fields(read_subscription(spark, topic, pace.limit), "event_time", *SCALAR_FIELDS)
     slim = keep_content_where(parsed, ~F.col("is_object"))
 
     def append(batch: Batch) -> None:

@@ -44,7 +44,7 @@ def _hourly_counts(events: DataFrame) -> DataFrame:
 
 def hourly_events_job(spark: SparkSession, topic: str, output: str, pace: Pace = DRAIN) -> None:
     """Keep event counts per sending system and hour of event time."""
-    messages = read_subscription(spark, topic, pace.max_files)
+    messages = read_subscription(spark, topic, pace.limit)
     rows = event_rows(messages, "event_time", "source_system", "retry_count", "is_replay")
     aggregate_distinct(rows, _hourly_counts, hourly_events(spark, output), pace)
 
@@ -59,7 +59,7 @@ def reject_rate_job(spark: SparkSession, topic: str, output: str, pace: Pace = D
     """Keep the share of unreadable rows per sliding hour, and flag the hours in which it climbs."""
     row_count, rejected = F.col("row_count"), F.col("rejected")
     windows = (
-        read_messages(read_subscription(spark, topic, pace.max_files))
+        read_messages(read_subscription(spark, topic, pace.limit))
         .select("publish_time", is_json_object(F.col("payload")).alias("is_object"))
         .groupBy(F.window("publish_time", "1 hour", "15 minutes"))
         .agg(F.count("*").alias("row_count"), F.count_if(~F.col("is_object")).alias("rejected"))

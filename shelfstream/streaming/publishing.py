@@ -1,17 +1,43 @@
 """Publishing requests as they land in a folder."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import VariantType
 
-from shelfstream.functions.json_text import STRICT
+from shelfstream.functions.json_values import Json
 from shelfstream.jobs.publish import publish_requests
-from shelfstream.operators.fields import evaluate_once
+from shelfstream.layout import record
+from shelfstream.operators.fields import parse_object
 from shelfstream.operators.groups import first_by
 from shelfstream.operators.requests import DEFAULT_SOURCE
+from shelfstream.sources.endpoints import Endpoint, Place
 from shelfstream.sources.readers import read_stream
 from shelfstream.sources.schemas import REQUEST
 from shelfstream.sources.writers import append_batch, numbered_run
-from shelfstream.streaming.runner import DRAIN, Batch, Pace, incremental_load
+from shelfstream.streaming.runner import DRAIN, Batch, Pace, batch_writer, incremental_load
+
+REQUEST_COLUMNS = ["request_id", "received_at", "payload"]
+
+
+def _read_lines(lines: DataFrame) -> DataFrame:
+    """The request in each line, or else the line itself as `bad_line`."""
+    parsed = parse_object(lines, F.col("value"), record(**dict.fromkeys(REQUEST_COLUMNS, VariantType())))
+    request_id, received_at, payload = (Json(F.col("parsed")[name]) for name in REQUEST_COLUMNS)
+    fields = [request_id.as_long(), received_at.as_instant(), payload.as_string()]
+    is_request = fields[0].isNotNull() & fields[1].isNotNull() & (fields[2].isNotNull() | ~payload.is_present())
+    return parsed.select(*fields, F.when(~is_request, F.col("value"))).toDF(*REQUEST_COLUMNS, "bad_line")
+
+
+def publish_writer(
+    spark: SparkSession, requests: Place, topic: str, output: str, run_number: int, pace: Pace
+) -> DataStreamWriter:
+    """A stream that publishes the rows of a growing table of requests."""
+
+    def publish(batch: Batch) -> None:
+        publish_requests(batch.rows, topic, output, run_number, DEFAULT_SOURCE)
+
+    return batch_writer(read_stream(spark, requests, REQUEST, pace.limit), publish, f"{output}/_checkpoint", cache=False)
 
 
 def publish_landed_files_job(
@@ -19,26 +45,16 @@ def publish_landed_files_job(
 ) -> None:
     """Publish the requests in a folder of JSON-lines files; a restart reads only new files.
 
-    A line is an object with `request_id`, `received_at` and `payload`. Other lines go to
-    `output/quarantine`. A request that lands twice is published once.
+    A line is one object with a whole `request_id`, an instant `received_at`, and a string or null as `payload`.
+    Other lines go to `output/quarantine`. A request that lands twice is published once.
     """
-    request = F.from_json("value", f"{REQUEST}, corrupt STRING", STRICT)
-    is_request = (
-        F.col("request.corrupt").isNull()
-        & F.col("request.request_id").isNotNull()
-        & F.col("request.received_at").isNotNull()
-    )
-    lines = (
-        read_stream(spark, landing, "value STRING", pace.max_files, file_format="text")
-        .transform(evaluate_once, request=request)
-        .select("request.*", F.when(~is_request, F.col("value")).alias("bad_line"))
-    )
+    lines = _read_lines(read_stream(spark, Endpoint(landing, "text"), "value STRING", pace.limit))
     with numbered_run(spark, output) as run_number:
 
         def publish(batch: Batch) -> None:
             is_bad = F.col("bad_line").isNotNull()
             append_batch(batch.rows.where(is_bad).select("bad_line"), f"{output}/quarantine", batch.name)
-            requests = batch.rows.where(~is_bad).select("request_id", "received_at", "payload")
+            requests = batch.rows.where(~is_bad).select(REQUEST_COLUMNS)
             distinct = first_by(requests, ["request_id"], ["received_at", "payload"])
             publish_requests(distinct, topic, output, run_number, source)
 

@@ -54,7 +54,7 @@ def _follow_log(
         is_newer = F.coalesce(F.col("last_change_seq") > F.col("replaced.last_change_seq"), F.lit(True))
         merge(last_writes(batch.rows).join(replaced, DOCUMENT_KEY, "left").where(is_newer), batch)
 
-    changes = change_rows(read_stream(table.spark, log, CHANGE, pace.max_files))
+    changes = change_rows(read_stream(table.spark, log, CHANGE, pace.limit))
     incremental_load(changes, handle, f"{output}/_checkpoint", pace)
 
 

@@ -1,37 +1,70 @@
 """Running streams batch by batch."""
 
-from collections.abc import Callable, Sequence
-from contextlib import ExitStack, nullcontext
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shelfstream.sources.keyed_tables import KeyedTable
+from shelfstream.sources.readers import Limit
 from shelfstream.sources.scratch import cached
 
+MAX_BATCH_BYTES = 64 << 30
+
+
+@dataclass(frozen=True)
+class Streams:
+    """Streams that are running. The failure of any of them is raised by both methods."""
+
+    queries: list[StreamingQuery]
+
+    def wait(self) -> None:
+        """Return once all have ended."""
+        running = self.queries
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
+
+    def catch_up(self) -> None:
+        """Return once each stream in turn has handled all input that is there, and leave them running."""
+        for query in self.queries:
+            # The first call may be answered by a look at the source that began before it.
+            query.processAllAvailable()
+            query.processAllAvailable()
+
 
 @dataclass(frozen=True)
 class Pace:
     """How a streaming job takes its input.
 
-    Without an `interval`, such as "1 minute", it handles what is there and stops. `max_files` limits the size
-    of a micro-batch.
+    Without an `interval`, such as "1 minute", it handles what is there and stops. A backlog is worked off in
+    micro-batches of at most `max_files` files, or else `max_bytes`, so a failure repeats only one of them.
     """
 
     interval: str | None = None
     max_files: int | None = None
+    max_bytes: int = MAX_BATCH_BYTES
 
-    def run(self, *writers: DataStreamWriter) -> None:
-        """Run streams side by side until all have ended. If one fails, the others are stopped."""
+    @property
+    def limit(self) -> Limit:
+        return {"maxFilesPerTrigger": self.max_files} if self.max_files else {"maxBytesPerTrigger": self.max_bytes}
+
+    @contextmanager
+    def started(self, *writers: DataStreamWriter) -> Iterator[Streams]:
+        """Start streams side by side, and stop them all on leaving."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         with ExitStack() as cleanup:
-            running = []
+            streams = Streams([])
             for writer in writers:
-                running.append(writer.trigger(**trigger).start())
-                cleanup.callback(running[-1].stop)
-            while running:
-                running = [query for query in running if not query.awaitTermination(timeout=1)]
+                streams.queries.append(writer.trigger(**trigger).start())
+                cleanup.callback(streams.queries[-1].stop)
+            yield streams
+
+    def run(self, *writers: DataStreamWriter) -> None:
+        """Run streams side by side until all have ended. If one fails, the others are stopped."""
+        with self.started(*writers) as streams:
+            streams.wait()
 
     def run_chain(self, writers: Sequence[DataStreamWriter]) -> None:
         """Run streams of which each reads what the one before it writes."""
@@ -46,7 +79,7 @@ DRAIN = Pace()
 class Batch:
     """A micro-batch. After a failure it comes again with the same rows, number and name.
 
-    `number` counts from 1. `name` also tells streams apart, for outputs that several of them share.
+    `number` is positive and rises. `name` also tells streams apart, for outputs that several of them share.
     """
 
     rows: DataFrame

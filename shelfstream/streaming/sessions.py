@@ -10,12 +10,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfstream.operators.events import event_rows
-from shelfstream.operators.groups import broadcast_if_few, salted_join
+from shelfstream.operators.groups import salted_join
+from shelfstream.operators.messages import distinct_messages
 from shelfstream.sources.keyed_tables import KeyedTable
-from shelfstream.sources.readers import read_output, read_subscription
+from shelfstream.sources.readers import read_subscription
 from shelfstream.sources.scratch import materialize
-from shelfstream.sources.writers import append_batch
-from shelfstream.streaming.copies import new_messages
 from shelfstream.streaming.runner import DRAIN, Batch, Pace, incremental_load
 
 GAP_MICROS = 30 * 60 * 1_000_000
@@ -28,7 +27,7 @@ def edit_sessions(spark: SparkSession, output: str) -> KeyedTable:
         "initiated_by STRING, session_start TIMESTAMP, session_end TIMESTAMP, event_count BIGINT, "
         "brand_count BIGINT"
     )
-    return KeyedTable(spark, f"{output}/sessions", schema, SESSION_KEY)
+    return KeyedTable(spark, f"{output}/sessions", schema, SESSION_KEY, looked_up_by=["initiated_by"])
 
 
 def _slot(instant: str) -> Column:
@@ -49,7 +48,7 @@ def _merge_spans(spans: DataFrame) -> DataFrame:
     )
 
 
-def session_upserts(new_events: DataFrame, sessions: DataFrame, activity: DataFrame) -> DataFrame:
+def session_upserts(new_events: DataFrame, sessions: DataFrame, activity: KeyedTable) -> DataFrame:
     """The sessions that new events open, extend or unite, and tombstones for those that they swallow.
 
     `activity` has every event once, the new ones included. Only the sessions that they touch are recounted.
@@ -63,8 +62,7 @@ def session_upserts(new_events: DataFrame, sessions: DataFrame, activity: DataFr
 
     slots = F.sequence(_slot("session_start"), _slot("session_end"), F.lit(GAP_MICROS))
     covered = touched.select(*SESSION_KEY, "session_end").distinct().withColumn("slot", F.explode(slots))
-    # The distinct slots are few, so this cuts the history down in its scan.
-    concurrent = activity.join(broadcast_if_few(covered.select("slot").distinct()), "slot", "left_semi")
+    concurrent = activity.read(among=covered.select("slot").distinct())
     recounted = (
         salted_join(concurrent, covered, ["initiated_by", "slot"], spread_by="message_id")
         .groupBy(*SESSION_KEY, "session_end")
@@ -80,13 +78,14 @@ def session_upserts(new_events: DataFrame, sessions: DataFrame, activity: DataFr
 def edit_sessions_job(spark: SparkSession, topic: str, output: str, pace: Pace = DRAIN) -> None:
     """Keep a table of each editor's sessions. A gap of more than 30 minutes starts a new one."""
     table = edit_sessions(spark, output)
+    schema = "slot BIGINT, message_id STRING, initiated_by STRING, brand_id STRING"
+    activity = KeyedTable(spark, f"{output}/activity", schema, ["slot", "message_id"], looked_up_by=["slot"])
 
     def update(batch: Batch) -> None:
-        append_batch(new_messages(batch.rows, f"{output}/activity"), f"{output}/activity")
-        activity = read_output(spark, f"{output}/activity", batch.rows.schema)
+        activity.upsert(distinct_messages(batch.rows), batch.number)
         sessions = table.read(before=batch.number, among=batch.rows.select("initiated_by").distinct())
         table.upsert(session_upserts(batch.rows, sessions, activity), batch.number)
 
-    rows = event_rows(read_subscription(spark, topic, pace.max_files), "initiated_by", "event_time", "brand_id")
+    rows = event_rows(read_subscription(spark, topic, pace.limit), "initiated_by", "event_time", "brand_id")
     events = rows.where(F.col("initiated_by").isNotNull()).withColumn("slot", _slot("event_time"))
     incremental_load(events, update, f"{output}/_checkpoint", pace)

@@ -11,17 +11,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfstream.operators.deliveries import DELIVERY_KEY, ack_time
-from shelfstream.operators.groups import broadcast_if_few, salted_join
+from shelfstream.operators.groups import salted_join
 from shelfstream.operators.messages import attribute, owed_messages
 from shelfstream.sources.keyed_tables import KeyedTable
-from shelfstream.sources.readers import read_input, read_output, read_stream, read_subscription
+from shelfstream.sources.readers import read_input, read_stream, read_subscription
 from shelfstream.sources.schemas import DELIVERY, SUBSCRIPTION
 from shelfstream.sources.scratch import cached
-from shelfstream.sources.writers import append_batch
 from shelfstream.streaming.runner import DRAIN, Batch, Pace, incremental_load
 
 ACK_DEADLINE = timedelta(minutes=10)
 
+# That a message is owed, with its deadline, or one attempt to deliver it.
+FACT = (
+    "subscription_name STRING, message_id STRING, deadline TIMESTAMP, delivery_id BIGINT, delivered_at TIMESTAMP, "
+    "acked_at TIMESTAMP"
+)
+
 
 def _alerts(spark: SparkSession, output: str) -> KeyedTable:
     schema = "subscription_name STRING, message_id STRING, deadline TIMESTAMP, attempts BIGINT"
@@ -54,25 +59,29 @@ def check_deadlines(facts: DataFrame) -> DataFrame:
 def ack_timeouts_job(
     spark: SparkSession, topic: str, deliveries: str, subscriptions: str, output: str, pace: Pace = DRAIN
 ) -> None:
-    """Keep an alert table of the messages that a subscription has not acknowledged within ten minutes."""
-    messages = read_subscription(spark, topic, pace.max_files).select(
+    """Keep an alert table of the messages that a subscription has not acknowledged within ten minutes.
+
+    The subscriptions are read anew for each batch, so one that is added is watched from then on.
+    """
+    messages = read_subscription(spark, topic, pace.limit).select(
         "message_id", "publish_time", attribute("eventType").alias("event_type")
     )
-    owed = owed_messages(messages, read_input(spark, subscriptions, SUBSCRIPTION)).select(
-        *DELIVERY_KEY, (F.col("publish_time") + F.lit(ACK_DEADLINE)).alias("deadline")
-    )
-    attempts = read_stream(spark, deliveries, DELIVERY, pace.max_files).select(
+    attempts = read_stream(spark, deliveries, DELIVERY, pace.limit).select(
         *DELIVERY_KEY, "delivery_id", "delivered_at", ack_time().alias("acked_at")
     )
-    facts = owed.unionByName(attempts, allowMissingColumns=True)
+    facts = KeyedTable(spark, f"{output}/facts", FACT, [*DELIVERY_KEY, "delivery_id"], looked_up_by=DELIVERY_KEY)
 
     def update(batch: Batch) -> None:
-        # If the pairs are too many to broadcast, adaptive execution splits the task of a much retried one.
-        touched = broadcast_if_few(batch.rows.select(DELIVERY_KEY).distinct())
-        earlier = read_output(spark, f"{output}/facts", facts.schema).join(touched, DELIVERY_KEY, "left_semi")
-        with cached(batch.rows.unionByName(earlier).distinct()) as known:
-            verdicts = check_deadlines(known).withColumnRenamed("is_on_time", "is_deleted")
-            _alerts(spark, output).upsert(verdicts, batch.number)
-        append_batch(batch.rows, f"{output}/facts", batch.name)
-
-    incremental_load(facts, update, f"{output}/_checkpoint", pace)
+        is_attempt = F.col("delivery_id").isNotNull()
+        published = batch.rows.where(~is_attempt).select(messages.columns)
+        owed = owed_messages(published, read_input(spark, subscriptions, SUBSCRIPTION)).select(
+            *DELIVERY_KEY, (F.col("publish_time") + F.lit(ACK_DEADLINE)).alias("deadline")
+        )
+        tried = batch.rows.where(is_attempt).select(attempts.columns)
+        with cached(owed.unionByName(tried, allowMissingColumns=True).distinct()) as new:
+            facts.upsert(new, batch.number)
+            with cached(facts.read(among=new.select(DELIVERY_KEY).distinct())) as known:
+                verdicts = check_deadlines(known).withColumnRenamed("is_on_time", "is_deleted")
+                _alerts(spark, output).upsert(verdicts, batch.number)
+
+    incremental_load(messages.unionByName(attempts, allowMissingColumns=True), update, f"{output}/_checkpoint", pace)

@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from shelfstream.cli import main
 from shelfstream.jobs import loads, publish, retries, transfer
 from shelfstream.plans.change_feed import queries as change_queries
+from shelfstream.plans.registry import named_queries
 from shelfstream.plans.store import queries as store_queries
 from shelfstream.plans.warehouse.evolving import EvolvingTable
 from shelfstream.sources import schemas
 from shelfstream.sources.collections import Collection
 from shelfstream.sources.readers import read_input, read_output
 from shelfstream.sources.writers import current_version
-from shelfstream.streaming import brands, consumers, ingest, publishing, sessions, timeouts
+from shelfstream.streaming import brands, ingest, publishing, sessions, subscriptions, timeouts
 from shelfstream.streaming.runner import Pace
 from tests.builders import PRODUCTS, add_file, at, change, document, event, message, request
 from tests.results import rows_of
@@ -54,12 +55,12 @@ def test_publish_writes_messages_receipts_and_errors_once(spark, tmp_path, outpu
 
 
 def test_landed_lines_that_are_no_request_are_quarantined(spark, tmp_path, output):
-    def line(request_id: int, payload: str | None) -> str:
+    def line(request_id, payload) -> str:
         return json.dumps({"request_id": request_id, "received_at": "2025-03-03T00:00:00.000001Z", "payload": payload})
 
     landing = Path(tmp_path, "landing")
     landing.mkdir()
-    strays = ["not json", '{"payload": "{}"}', "[]"]
+    strays = ["not json", '{"payload": "{}"}', "[]", line(7, "{}") + line(8, "{}"), line(9, {}), line("10", "{}")]
     files = {"a": [line(1, json.dumps(event(), indent=1)), *strays], "b": [line(1, "{}"), line(2, None)]}
     for name, lines in files.items():
         Path(landing, f"{name}.jsonl").write_text("\n".join(lines))
@@ -120,8 +121,7 @@ def test_a_second_backfill_stores_nothing(spark, table, output):
 def test_refused_messages_can_be_redelivered_with_a_repair_step(spark, tmp_path, output):
     messages = [message("1", 0, {}), message("2", 0, "[]", source="a"), message("3", 0, UNREADABLE)]
     topic = add_file(tmp_path, "inbound_messages", messages)
-    consumers.subscribe_job(spark, topic, "feed", [f"{output}/one"], output)
-    nacked = read_output(spark, f"{output}/feed/nacked", consumers.NACKED_MESSAGE)
+    nacked = subscriptions.subscribe_job(spark, topic, "feed", [f"{output}/one"], output).waiting()
     kept = values(nacked, "message_data", "attributes", "attempt")
     assert kept == [(UNREADABLE, [], 1), (b"[]", [("source", "a")], 1)]
     is_repaired = F.col("message_id") == "2"
@@ -135,10 +135,12 @@ def test_a_subscription_added_later_gets_its_backlog(spark, tmp_path, output):
     for number, name in enumerate(["early", "late"]):
         topic = add_file(tmp_path, "inbound_messages", [message(str(number), number, UNREADABLE, eventType="A")])
         cursors = add_file(tmp_path, "subscriptions", [{"subscription_name": name, "start_time": at(0)}])
-        tables = consumers.serve_subscriptions_job(spark, topic, cursors, output)
+        subscriptions.serve_subscriptions_job(spark, topic, cursors, output)
     expected = [(number, UNREADABLE, [("eventType", "A")]) for number in "01"]
     for name in ("early", "late"):
-        assert values(spark.read.parquet(tables[name]), "message_id", "message_data", "attributes") == expected
+        copies = subscriptions.read_copies(spark, output, name)
+        assert values(copies, "message_id", "message_data", "attributes") == expected
+    assert len(list(Path(output).rglob("_checkpoint"))) == 1
 
 
 def test_a_dead_letter_keeps_its_bytes_and_attributes(table, output):
@@ -238,6 +240,68 @@ def test_lenient_dialects_become_strict_json(spark, table, tmp_path):
     assert rows[4]["doc_id"] == oid
 
 
+def test_lenient_ingest_keeps_digits_and_key_order(spark, tmp_path, output):
+    digits = "1234567890" * 4 + "123"
+    stored = {
+        f"{{_id:{{b:1,a:2}},big:1e400,long:{digits},}}": f'{{"_id":{{"b":1,"a":2}},"big":1e400,"long":{digits}}}',
+        "{größe:[1,],new:new ObjectId( 'AB" + "0" * 22 + "' )}": '{"größe":[1],"new":{"$oid":"ab' + "0" * 22 + '"}}',
+        r"""{true:'\\\'"}',b:"\'"} {""": r"""{"true":"\\'\"}","b":"'"}""",
+    }
+    refused = ["{a:[,]}", "{a:1,,}", "{1a:1}", "{a-b:1}", "{a:b}", "{a:NumberInt(2147483648)}", "{a:Date(1)}"]
+    refused += ["{a:ObjectId('12')}", "{a:ISODate('2025-02-30T00:00:00Z')}", "{a:NumberLong(1.0)}", "{a:1NumberInt(2)}"]
+    texts = [*stored, '{"_id": {"b": 1, "a": 2}}', *refused]
+    topic = add_file(tmp_path, "inbound_messages", [message(f"{n:02}", n, text) for n, text in enumerate(texts)])
+    collection = ingest.ingest_job(spark, topic, output, "catalog_db", "products", lenient=True)
+    assert [row[1:] for row in values(collection.outcomes(), "message_id", "outcome", "body")] == [
+        *(("stored", body) for body in stored.values()),
+        ("conflict", None),
+        *[("rejected", None)] * len(refused),
+    ]
+    assert values(collection.rejected(), "message_data") == sorted(text.encode() for text in refused)
+
+
+def test_text_that_closes_and_reopens_a_list_passes_nowhere(spark, table, tmp_path):
+    broken = ['1],"values":[{"brand":{"brandId":"X"}}', '],"x":[', '{"a":1}],"x":[']
+    table("inbound_messages", *[message(str(n), n, text) for n, text in enumerate(broken)])
+    table("stored_documents", *[document(str(n), text) for n, text in enumerate(broken)])
+    table("change_log")
+    expected = {
+        "ingest_job": ("outcome", ["rejected"] * 3),
+        "subscribe_job": ("destination", ["nacked"] * 3),
+        "scan_collection": ("brand_id", [None] * 3),
+        "export_documents": ("json_line", []),
+        "cdc_job": ("has_after", [False] * 3),
+    }
+    for name, (column, outcomes) in expected.items():
+        assert [row[column] for row in rows_of(named_queries()[name](spark, str(tmp_path)))] == outcomes
+
+
+def test_a_repeated_comparison_writes_the_events_that_are_new(spark, table, tmp_path, output):
+    table("stored_documents")
+    for doc_id in "ab":
+        table("later_documents", document(doc_id, {}))
+        change_queries.cdc_diff_versions(spark, str(tmp_path), output)
+    assert values(spark.read.parquet(f"{output}/changes"), "ordering_key") == ["a", "b"]
+
+
+def test_the_evolving_table_types_every_value(spark, table, output):
+    odd = {"n": 2.5, "rare": 7, "a": {"b": {"c": {"d": {"e": True}}}}, 'why? "\\/': {"x": "y"}}
+    wide = {f"k{n:04}": n for n in range(1_500)}
+    contents = [{"n": 1}] * 99 + [odd, {"n": "stray"}, wide]
+    evolving = EvolvingTable(spark, output)
+    evolving.load(table("inbound_messages", *[message(str(n), n, content) for n, content in enumerate(contents)]))
+    assert [tuple(column) for column in evolving.columns()] == [("/n", "n", "double")]
+    typed = {(row[0], row[1]): next(value for value in row[3:] if value is not None) for row in evolving.values().collect()}
+    assert typed == {
+        **{(str(n), "/n"): 1 for n in range(99)},
+        **{("99", "/n"): 2.5, ("99", "/rare"): 7, ("99", "/a/b/c/d/e"): True, ("99", '/why? "\\~1/x'): "y"},
+        ("100", "/n"): "stray",
+        **{("101", f"/{key}"): value for key, value in wide.items()},
+    }
+    evolving.load(table("inbound_messages", message("later", 20_000, {"rare": 8})))
+    assert values(evolving.read().dropna(subset="rare"), "message_id", "rare") == [("99", 7), ("later", 8)]
+
+
 def test_the_evolving_table_widens_and_keeps_old_rows_readable(spark, table, output):
     evolving = EvolvingTable(spark, output)
     loads_in_turn = [

@@ -37,6 +37,9 @@ INCREMENTAL = [
     "cdc_job",
     "cdc_replica",
     "cdc_live_counts",
+    "change_feed_to_warehouse_job",
+    "fan_out",
+    "write_topic",
 ]
 RERUN = ["dead_letter_topic", "redeliver_failed", "compact_topic_archive", "upsert_brands", "warehouse_locales"]
 OUTAGE = "simulated outage"

@@ -5,7 +5,9 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from shelfstream.sources import writers
+from shelfstream.sources import keyed_tables, writers
+from shelfstream.sources.endpoints import Endpoint
+from shelfstream.sources.indexed_tables import IndexedTable
 from shelfstream.sources.keyed_tables import KeyedTable
 from shelfstream.sources.readers import read_output
 from shelfstream.sources.scratch import scratch_folder, shared_folder
@@ -46,8 +48,11 @@ def test_a_failed_run_passes_its_number_on(spark, tmp_path):
             assert number == expected
 
 
-def test_keyed_table_across_snapshots_deletes_and_null_keys(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), "name STRING, value INT", ["name"], snapshot_every=2)
+@pytest.mark.parametrize("bucket_bytes", [500, keyed_tables.BUCKET_BYTES])
+def test_keyed_table_across_merges_deletes_and_null_keys(spark, tmp_path, monkeypatch, bucket_bytes):
+    monkeypatch.setattr(keyed_tables, "MERGE_WIDTH", 2)
+    monkeypatch.setattr(keyed_tables, "BUCKET_BYTES", bucket_bytes)
+    table = KeyedTable(spark, str(tmp_path), "name STRING, value INT", ["name"])
     table.start_from(spark.createDataFrame([("a", 0), ("b", 0), (None, 0)], table.schema))
     batches = [
         [("a", 1, False), (None, 1, False)],
@@ -62,6 +67,30 @@ def test_keyed_table_across_snapshots_deletes_and_null_keys(spark, tmp_path):
     assert dict(table.read(among=spark.createDataFrame([(None,), ("a",)], "name STRING")).collect()) == {None: 1}
 
 
+def test_a_lookup_reads_little_more_from_ten_times_the_history(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_tables, "BUCKET_BYTES", 10_000)
+    asked, rows_read = spark.createDataFrame([("7",), ("unknown",), ("recent",)], "key STRING"), []
+    for size in (20_000, 200_000):
+        table = IndexedTable(spark, Endpoint(f"{tmp_path}/{size}"), "key STRING")
+        table.append(spark.range(size).select(F.col("id").cast("string").alias("key")))
+        table.values(asked)
+        table.append(asked.where("key = 'recent'"))
+        found = table.values(asked)
+        assert sorted(row.key for row in found.collect()) == ["7", "recent"]
+        rows_read.append(spark.read.parquet(*found.inputFiles()).count())
+    assert rows_read[1] < 2 * rows_read[0] < 20_000
+
+
+def test_small_upserts_are_merged_with_each_other_and_leave_the_bulk_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_tables, "MERGE_WIDTH", 3)
+    table = KeyedTable(spark, str(tmp_path), "id BIGINT", ["id"])
+    table.start_from(spark.range(100_000))
+    for version in range(1, 8):
+        table.upsert(spark.range(version, version + 1, 1, 1).withColumn("is_deleted", F.lit(True)), version)
+    folders = {path.split(f"{tmp_path}/")[1].split("/")[1] for path in table.read().inputFiles()}
+    assert "version=0" in folders and len(folders) <= 4 and table.read().count() == 100_000 - 7
+
+
 def test_scratch_lies_in_the_shared_folder(spark):
     configured = spark.conf.get("spark.checkpoint.dir", None)
     assert scratch_folder(spark).startswith(configured or shared_folder(spark))
