@@ -2,33 +2,36 @@
 
 import json
 import os
+import re
 from functools import lru_cache
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from shelfstream.llm.arrays import offsets_of
-from shelfstream.llm.words import split_words
+from shelfstream.llm.arrays import from_lists
+from shelfstream.llm.words import Spans, between, split_words
 
-# A worker forgets the words that it has encoded once they are this many, which is some 250 MB.
-MAX_CACHED_WORDS = 1_800_000
+# A worker remembers about this many encoded words, which is some 80 MB.
+MAX_CACHED_WORDS = 600_000
 MAX_CACHED_WORD_BYTES = 256
 
-_WORDS_PER_CALL = 4096
+_WORDS_PER_CALL = 256
+_CLOSING_SIGNS = ".,!?;:)]*#$%&"
 
-# A split rule that discards white space and whose matches never span it, and normalizers that keep it in place.
-_SPLIT_AT_WHITE_SPACE = {
+# A split rule that discards white space and ends a match where letters end, and normalizers that keep both in place.
+_SPLIT_RULE = {
     "type": "Split",
     "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
     "behavior": "Removed",
     "invert": True,
 }
-_SPLITTERS = [_SPLIT_AT_WHITE_SPACE, {"type": "Whitespace"}, {"type": "WhitespaceSplit"}]
 _NORMALIZERS = [
     {"type": "NFC"},
-    {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
 ]
 
 
@@ -40,22 +43,34 @@ def tokenizer_path(name: str) -> str:
 
 
 def encodes_words_alone(definition: dict) -> bool:
-    """Whether the ids of a text are known to be those of its words, one after another."""
-
-    def steps(kind: str, plural: str) -> list[dict]:
-        return definition[kind].get(plural, [definition[kind]]) if definition.get(kind) else []
-
-    splitters = steps("pre_tokenizer", "pretokenizers")
+    """Whether the ids of a text are known to be those of its words, one after another, whatever their case."""
+    splitters = (definition.get("pre_tokenizer") or {}).get("pretokenizers", [])
     return (
-        all(step in _NORMALIZERS for step in steps("normalizer", "normalizers"))
-        and bool(splitters)
-        and splitters[0] in _SPLITTERS
+        (definition.get("normalizer") or {}).get("normalizers") == _NORMALIZERS
+        and splitters[:1] == [_SPLIT_RULE]
         and all(step["type"] == "ByteLevel" for step in splitters[1:])
-        and all(token["content"].split() == [token["content"]] for token in definition.get("added_tokens", []))
+        and all(re.fullmatch("[!-~]+", token["content"]) for token in definition.get("added_tokens", []))
+        and not any(token["normalized"] for token in definition.get("added_tokens", []))
         and not definition["model"].get("dropout")
     )
 
 
+def _stems_and_signs(words: pa.Array) -> pa.Array:
+    """Two strings per word that such a tokenizer encodes like the word, and that recur far more often.
+
+    A to Z are put in lower case unless an accent may follow, and closing signs are cut off after a Latin letter.
+    """
+    spans = split_words(words)
+    data, following = spans.data, np.roll(spans.data, -1)
+    lowered = data | (between(data, "A", "Z") & (following <= 0xC3)) * np.uint8(0x20)
+    cuts = spans.starts + pc.binary_length(pc.ascii_rtrim(words, _CLOSING_SIGNS)).to_numpy()
+    last = data[cuts - 1] | 0x20
+    after_letter = between(last, "a", "z") | ((data[cuts - 2] == 0xC3) & (last != 0xB7))
+    cuts = np.where(after_letter, cuts, spans.ends)
+    starts, ends = np.column_stack([spans.starts, cuts]), np.column_stack([cuts, spans.ends])
+    return Spans(lowered, spans.text_offsets, starts.ravel(), ends.ravel()).strings()
+
+
 class Encoder:
     """Encodes whole texts without adding special tokens. Where that is exact, each distinct word is encoded once."""
 
@@ -64,38 +79,50 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = encodes_words_alone(json.loads(definition))
+        self._added = [token.content.lower().encode() for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._dtype = np.min_scalar_type(max(self._tokenizer.get_vocab().values()))
         self._cache: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offsets at which each text's begin. Null is empty."""
         if not self._by_word:
-            return self._as_ids(pa.array(self._encode(texts.fill_null("").to_pylist()), pa.large_binary()))
+            encodings = self._tokenizer.encode_batch_fast(texts.fill_null("").to_pylist(), add_special_tokens=False)
+            return from_lists(pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32())))
         words = split_words(texts)
         distinct = words.strings().dictionary_encode()
         ids, offsets = self._as_ids(self._encode_words(distinct.dictionary).take(distinct.indices))
         return ids, offsets[words.offsets]
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        encodings = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        data = np.array([id_ for ids in encodings for id_ in ids], self._dtype).tobytes()
-        edges = (offsets_of(list(map(len, encodings))) * self._dtype.itemsize).tolist()
-        return [data[start:end] for start, end in zip(edges, edges[1:])]
-
-    def _encode_words(self, distinct: pa.Array) -> pa.Array:
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """The ids of each word, as bytes. Words are taken as they are where one might spell an added token."""
+        spelled = split_words(words, lower=True).data.tobytes()
+        if any(token in spelled for token in self._added):
+            return self._look_up(words)
+        parts = _stems_and_signs(words).dictionary_encode()
+        encoded, places = self._look_up(parts.dictionary), parts.indices.to_numpy()
+        nothing = pa.scalar(b"", encoded.type)
+        return pc.binary_join_element_wise(encoded.take(places[::2]), encoded.take(places[1::2]), nothing)
+
+    def _look_up(self, distinct: pa.Array) -> pa.Array:
         if len(self._cache) > MAX_CACHED_WORDS:
-            self._cache.clear()
+            # Common words are met first, so it is the latest that make room.
+            self._cache = dict(islice(self._cache.items(), MAX_CACHED_WORDS * 3 // 4))
         words = distinct.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        encoded = list(map(self._cache.get, words))
-        missing = [place for place, ids in enumerate(encoded) if ids is None]
+        encoded = np.fromiter(map(self._cache.get, words), object, len(words))
+        missing = np.flatnonzero(np.equal(encoded, None))
         for start in range(0, len(missing), _WORDS_PER_CALL):
             places = missing[start : start + _WORDS_PER_CALL]
-            for place, word, ids in zip(places, words[places], self._encode([w.decode() for w in words[places]])):
-                encoded[place] = ids
-                if len(word) <= MAX_CACHED_WORD_BYTES:
-                    self._cache[word] = ids
+            encoded[places] = np.fromiter(self._encode_anew(words[places]), object)
+        kept = missing[pc.binary_length(distinct).to_numpy()[missing] <= MAX_CACHED_WORD_BYTES]
+        self._cache.update(zip(words[kept], encoded[kept]))
         return pa.array(encoded, pa.large_binary())
 
+    def _encode_anew(self, words: np.ndarray) -> list[bytes]:
+        encoding = self._tokenizer.encode(list(map(bytes.decode, words)), is_pretokenized=True, add_special_tokens=False)
+        data = np.array(encoding.ids, self._dtype).tobytes()
+        edges = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * self._dtype.itemsize
+        return [data[start:end] for start, end in pairwise(edges.tolist())]
+
     def _as_ids(self, encoded: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         _, offsets, data = encoded.buffers()
         offsets = np.frombuffer(offsets, np.int64, len(encoded) + 1) // self._dtype.itemsize
@@ -106,4 +133,7 @@ class Encoder:
 def worker_encoder(definition: str) -> Encoder:
     """The encoder of this Python worker, kept from task to task. It uses the one core that a task has."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    # The cache cannot reuse the memory that earlier tasks of this worker have freed, so that is handed back first.
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
     return Encoder(definition)
