@@ -1,6 +1,6 @@
 """Learning which words and stems are insults, in any language, from documents labelled as toxic or not.
 
-An entry is a word, or a stem followed by `*`, which stands for all words that begin with it.
+An entry is a word, or a stem followed by `*`, which stands for all longer words that begin with it.
 """
 
 from collections.abc import Iterable, Iterator
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfstream.llm.abuse_grammar import INSULT_WORTHS, ROLES, SEED_INSULTS
-from shelfstream.llm.arrays import from_lists, offsets_of, owners_of, reduce_lists, sorted_distinct, to_lists
+from shelfstream.llm.arrays import from_lists, offsets_of, owners_of, reduce_lists, sorted_distinct, to_lists, totals
 from shelfstream.llm.shingles import shingle_hashes
 from shelfstream.llm.words import measure_texts, pieces, split_terms
 from shelfstream.operators.groups import first_by
@@ -20,16 +20,18 @@ from shelfstream.sources.scratch import materialize
 
 STEM_LENGTHS = range(3, 9)
 
-# At most this many entries are considered, and each must be in this many toxic documents.
+# At most this many entries are considered. Each must be in this many toxic documents, and must lift the share of toxic
+# ones by this much of the way to all.
 MAX_CANDIDATES = 2_000
-MIN_TOXIC_DOCUMENTS = 3
+MIN_TOXIC_DOCUMENTS = 2
+MIN_LIFT = 0.15
 
-# An entry is taken if nearly all its documents are toxic, and the log likelihood that it adds reaches `MIN_GAIN`.
-MIN_PRECISION = 0.8
+# Insults come in bursts. While entries are chosen, a document with one, two, or more is taken to be toxic with these
+# chances, and an entry is chosen if it raises the log likelihood of the labels by `MIN_GAIN`.
+TOXIC_CHANCES = (0.3, 0.85, 0.98)
 MIN_GAIN = 7.5
 
-# A toxic document speaks for further entries until this many chosen ones explain it.
-EXPLAINED_AFTER = 2
+_PIECE_BYTES = 4 << 20
 
 SEEDS = {word: worth for worth, words in SEED_INSULTS.items() for word in words.split()}
 
@@ -39,27 +41,27 @@ def entries_of(terms: pa.Array) -> list[pa.Array]:
     star, nothing = pa.scalar("*", terms.type), pa.scalar("", terms.type)
     lengths = pc.utf8_length(terms)
     stems = [
-        pc.if_else(pc.greater_equal(lengths, length), pc.utf8_slice_codeunits(terms, 0, length), None)
+        pc.if_else(pc.greater(lengths, length), pc.utf8_slice_codeunits(terms, 0, length), None)
         for length in STEM_LENGTHS
     ]
     return [*(pc.binary_join_element_wise(stem, star, nothing) for stem in stems), terms]
 
 
-def _entries_by_document(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct entries of some texts, and which text has which of them, ordered by text."""
+def _entries_by_document(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct entries of some texts, and ordered by text: which text has which entry, in how many words."""
     terms = split_terms(texts)
     distinct = terms.strings().dictionary_encode()
     entries = pa.concat_arrays(entries_of(distinct.dictionary)).dictionary_encode()
     codes = entries.indices.fill_null(-1).to_numpy().reshape(len(STEM_LENGTHS) + 1, -1)
     pairs = sorted_distinct(owners_of(terms.offsets) << 32 | distinct.indices.to_numpy())
     found = codes[:, pairs & 0xFFFFFFFF]
-    pairs = sorted_distinct((pairs >> 32 << 32 | found)[found >= 0])
-    return entries.dictionary, pairs >> 32, pairs & 0xFFFFFFFF
+    pairs, words = np.unique((pairs >> 32 << 32 | found)[found >= 0], return_counts=True)
+    return entries.dictionary, pairs >> 32, pairs & 0xFFFFFFFF, words
 
 
 def _count_entries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for piece in pieces(batches, 4 << 20):
-        entries, owners, codes = _entries_by_document(piece["text"])
+    for piece in pieces(batches, _PIECE_BYTES):
+        entries, owners, codes, _ = _entries_by_document(piece["text"])
         toxic = np.bincount(codes[piece["label"].to_numpy()[owners] == 1], minlength=len(entries))
         documents = np.bincount(codes, minlength=len(entries))
         yield pa.record_batch({"entry": entries.cast(pa.string()), "toxic": toxic, "documents": documents})
@@ -75,31 +77,33 @@ def without_copies(examples: DataFrame) -> DataFrame:
     return materialize(first_by(marked, ["least", "label"], ["doc_id"]).drop("least"))
 
 
-def _candidates(examples: DataFrame) -> dict[str, tuple[int, int]]:
-    """The numbers of toxic and of all documents, for the seeds and the entries that are nearly always toxic."""
+def _candidates(examples: DataFrame, toxic_share: float) -> dict[str, tuple[int, int]]:
+    """The numbers of toxic and of all documents, for the seeds and the entries that lean towards toxic ones."""
     counts = (
         examples.mapInArrow(_count_entries, "entry STRING, toxic LONG, documents LONG")
         .groupBy("entry")
         .agg(F.sum("toxic").alias("toxic"), F.sum("documents").alias("documents"))
     )
     is_seed, has_role = F.col("entry").isin(list(SEEDS)), F.col("entry").isin(" ".join(ROLES.values()).split())
-    telling = (F.col("toxic") >= MIN_TOXIC_DOCUMENTS) & (F.col("toxic") >= MIN_PRECISION * F.col("documents"))
-    best = counts.where(is_seed | (telling & ~has_role)).orderBy(~is_seed, F.desc("toxic"), "entry")
+    excess = F.col("toxic") - toxic_share * F.col("documents")
+    telling = (F.col("toxic") >= MIN_TOXIC_DOCUMENTS) & (excess >= MIN_LIFT * (1 - toxic_share) * F.col("documents"))
+    best = counts.where(is_seed | (telling & ~has_role)).orderBy(~is_seed, -excess / F.sqrt("documents"), "entry")
     return {row.entry: (row.toxic, row.documents) for row in best.limit(MAX_CANDIDATES).collect()}
 
 
-def _occurrences(examples: DataFrame, candidates: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Which toxic example has which of the candidates."""
+def _occurrences(examples: DataFrame, candidates: list[str]) -> pa.Table:
+    """Per example its `label`, the candidates `found` in it, and in how many `words`."""
 
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches):
-            entries, owners, codes = _entries_by_document(piece["text"])
+        for piece in pieces(batches, _PIECE_BYTES):
+            entries, owners, codes, words = _entries_by_document(piece["text"])
             places = pc.index_in(entries, pa.array(candidates, entries.type)).fill_null(-1).to_numpy()[codes]
             offsets = offsets_of(np.bincount(owners[places >= 0], minlength=len(piece)))
-            yield pa.record_batch({"found": to_lists(places[places >= 0], offsets)})
+            lists = {"found": to_lists(places[places >= 0], offsets), "words": to_lists(words[places >= 0], offsets)}
+            yield pa.record_batch({"doc_id": piece["doc_id"], "label": piece["label"], **lists})
 
-    found, offsets = from_lists(examples.where("label = 1").mapInArrow(find, "found ARRAY<INT>").toArrow()["found"])
-    return owners_of(offsets), found
+    found = examples.mapInArrow(find, "doc_id LONG, label INT, found ARRAY<INT>, words ARRAY<LONG>")
+    return found.toArrow().sort_by("doc_id")
 
 
 def _worth(toxic: int, documents: int, prior: float, toxic_share: float) -> float:
@@ -111,23 +115,24 @@ def _worth(toxic: int, documents: int, prior: float, toxic_share: float) -> floa
 def learn_insults(examples: DataFrame) -> dict[str, float]:
     """The worth of each insult: the seeds, weighed anew, and the entries that explain the other toxic examples.
 
-    Entries are chosen one at a time, by what they add for the toxic examples that are not yet explained. A word that
+    Entries are chosen one at a time, by how much better they explain the labels than those before them. A word that
     only keeps company with insults therefore stays out.
     """
     toxic_count, count = examples.select(F.count_if(F.col("label") == 1), F.count("*")).first()
-    toxic_share, counts = (toxic_count + 0.5) / (count + 1), _candidates(examples)
+    toxic_share = (toxic_count + 0.5) / (count + 1)
+    counts = _candidates(examples, toxic_share)
     # Of entries that are equally good, the longest reaches least far beyond what was seen.
     names = sorted(counts, key=lambda name: (-len(name.rstrip("*")), name))
-    owners, found = _occurrences(examples, names)
-    clean = np.array([counts[name][1] - counts[name][0] for name in names])
-    chosen = np.isin(names, list(SEEDS))
+    table = _occurrences(examples, names)
+    (found, offsets), (words, _) = from_lists(table["found"]), from_lists(table["words"])
+    owners, chances = owners_of(offsets), np.array([toxic_share / 2, *TOXIC_CHANCES])
+    labels, likelihoods = table["label"].to_numpy()[owners], np.log([1 - chances, chances])
+    chosen = np.array([name in SEEDS and _worth(*counts[name], SEEDS[name], toxic_share) > 0 for name in names], bool)
     spent = np.array([any(seed.startswith(name.rstrip("*")) for seed in SEEDS) for name in names], bool)
     while not spent.all():
-        unexplained = np.bincount(owners, chosen[found]) < EXPLAINED_AFTER
-        toxic = np.bincount(found, unexplained[owners], len(names))
-        precision = np.clip(toxic / np.maximum(toxic + clean, 1), 1e-9, 1 - 1e-9)
-        gains = toxic * np.log(precision / toxic_share) + clean * np.log((1 - precision) / (1 - toxic_share))
-        gains[spent | (precision < MIN_PRECISION)] = 0
+        before = totals(words * chosen[found], offsets)[owners]
+        without, with_it = (likelihoods[labels, np.minimum(n, len(TOXIC_CHANCES))] for n in (before, before + words))
+        gains = np.bincount(found, with_it - without, len(names)) * ~spent
         if gains.max() < MIN_GAIN:
             break
         chosen[gains.argmax()], stem = True, names[gains.argmax()].rstrip("*")
