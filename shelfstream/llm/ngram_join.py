@@ -25,12 +25,16 @@ from shelfstream.llm.runtime import staged, texts_of
 from shelfstream.llm.shingles import as_fraction, shingle_hashes, shingle_sets, signatures
 from shelfstream.llm.words import pieces
 from shelfstream.operators.components import connected_components
-from shelfstream.operators.groups import broadcast_if_few, lookup_join
+from shelfstream.operators.groups import Lookup, broadcast_if_few, lookup_join
+from shelfstream.session import shuffle_partitions
 
 # A block of a group has about this many sets at most, and this many shingles. A tile holds two blocks.
 BLOCK_SETS = 1_024
 BLOCK_SHINGLES = 500_000
+# Where that would leave tasks idle beside a hot group, blocks shrink, down to this many sets.
+_FEWEST_BLOCK_SETS = 128
 
+_SHINGLES_PER_SHARD = 4_000_000
 _POSTINGS_PER_SHARD = 2_000_000
 _POSTING = np.dtype([("signature", "<i8"), ("doc_id", "<i8"), ("shared", "?")])
 
@@ -101,12 +105,18 @@ def _groups(shared: DataFrame) -> DataFrame:
     return lookup_join(led, firsts, ["leader"], spread_by="doc_id").select("doc_id", "group").distinct()
 
 
-def _seats(groups: DataFrame, documents: DataFrame, block_sets: int) -> DataFrame:
+def _blocks(members: DataFrame, block_sets: int) -> DataFrame:
+    """Per group the number of `blocks` that it is cut into, and the `shingles` of all its tiles."""
+    fair_share = 2 * members.count() // shuffle_partitions(members.sparkSession)
+    block_sets = min(block_sets, max(fair_share, _FEWEST_BLOCK_SETS))
+    blocks = F.ceil(F.greatest(F.count("*") / block_sets, F.sum("n_shingles") / BLOCK_SHINGLES))
+    return members.groupBy("group").agg(blocks.alias("blocks"), (blocks * F.sum("n_shingles")).alias("shingles"))
+
+
+def _seats(members: DataFrame, blocks: Lookup) -> DataFrame:
     """Per set in any group its `copies`, and as `seats` those groups in order, each with its number of blocks."""
-    members = staged(groups.join(documents, "doc_id"))
-    blocks = F.ceil(F.greatest(F.count("*") / block_sets, F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks")
     return (
-        lookup_join(members, members.groupBy("group").agg(blocks), ["group"], spread_by="doc_id")
+        blocks.join(members, spread_by="doc_id")
         .groupBy("doc_id", "copies")
         .agg(F.sort_array(F.collect_list(F.struct("group", "blocks"))).alias("seats"))
     )
@@ -162,6 +172,17 @@ def _join_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
     return pa.table({"doc_id": ids, "root": ids[roots], "links": links}).filter(links > 0)
 
 
+def _join_groups(texts: DataFrame, members: DataFrame, width: int, threshold: Fraction, block_sets: int) -> DataFrame:
+    """Join all tiles. Those of one group are dealt to the shards in turn, so a hot group spreads evenly."""
+    blocks = Lookup(_blocks(members, block_sets), ["group"])
+    shingles = blocks.table.select(F.sum("shingles")).first()[0] or 0
+    shards = shard_count(texts.sparkSession, shingles, _SHINGLES_PER_SHARD)
+    turn = F.pmod(F.xxhash64("group"), F.lit(shards)) + F.shiftright(F.col("high") * (F.col("high") + 1), 1)
+    tiles = _tiles(texts, _seats(members, blocks), width).withColumn("shard", (turn + F.col("low")) % shards)
+    grouped = by_shard(tiles, shards, "group", "low", "high")
+    return staged(grouped.applyInArrow(lambda tile: _join_tile(tile, threshold), "doc_id LONG, root LONG, links LONG"))
+
+
 def _link_groups(docs: DataFrame, width: int, threshold: Fraction, block_sets: int) -> DataFrame:
     texts = texts_of(docs)
     summaries = _summaries(texts, width, threshold)
@@ -169,12 +190,8 @@ def _link_groups(docs: DataFrame, width: int, threshold: Fraction, block_sets: i
     folded_away = documents.where(F.col("doc_id") != F.col("set_id")).select("doc_id")
     distinct = summaries.where(F.col("doc_id").isNotNull()).join(broadcast_if_few(folded_away), "doc_id", "left_anti")
     expected = documents.select(F.sum(1 + F.col("n_shingles") * float(1 / threshold - 1))).first()[0] or 0
-    seats = _seats(_groups(_shared_signatures(distinct, expected)), documents, block_sets)
-    linked = staged(
-        _tiles(texts, seats, width)
-        .groupBy("group", "low", "high")
-        .applyInArrow(lambda tile: _join_tile(tile, threshold), "doc_id LONG, root LONG, links LONG")
-    )
+    members = staged(_groups(_shared_signatures(distinct, expected)).join(documents, "doc_id"))
+    linked = _join_groups(texts, members, width, threshold, block_sets)
     components = connected_components(linked.select("doc_id", "root").toDF("a", "b"))
     smallest = components.groupBy("component").agg(F.min("node").alias("component_id"))
     per_set = (
