@@ -102,17 +102,17 @@ def _as_warc(archive: str, record: ArcRecord, original: dict | None) -> tuple[di
         "WARC-Payload-Digest": None if record.describes_file else warc.digest(payload),
         "Content-Type": warc.HTTP_RESPONSE if head else declared if "/" in declared else "application/octet-stream",
     }
-    fields |= {name: record.header[field] for field, name in _EXTENSIONS.items() if record.header.get(field, "-") != "-"}
+    fields |= {name: record.header.get(key) for key, name in _EXTENSIONS.items() if record.header.get(key) != "-"}
     if original is None:
         return fields, record.block
-    reference = {
+    as_revisit = {
         "WARC-Type": "revisit",
         "WARC-Profile": warc.IDENTICAL_PAYLOAD,
         "WARC-Refers-To": original["record_id"],
         "WARC-Refers-To-Target-URI": original["url"],
         "WARC-Refers-To-Date": original["date"],
     }
-    return fields | reference, head
+    return fields | as_revisit, head
 
 
 def _warc_records(archive: str, name: str, content: bytes, originals: dict[int, dict]) -> Iterator[tuple[dict, bytes]]:
@@ -179,7 +179,7 @@ def convert_archives(
 def list_captures(spark: SparkSession, warc_folder: str) -> DataFrame:
     """The captures in a folder of WARC files, with `payload_bytes` and `payload_sha256` of their full payloads.
 
-    Both are measured on the stored bytes. A revisit gets those of the record it refers to, and nulls if that is missing.
+    Both are measured on the stored bytes. A revisit gets those of its original, and nulls if that is missing.
     """
     records = warc.read_warc(spark, warc_folder).where(F.col("record_type").isin("response", "resource", "revisit"))
     measures = {"payload_bytes": F.length("payload").cast("long"), "payload_sha256": F.sha2("payload", 256)}

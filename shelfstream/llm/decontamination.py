@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfstream.llm.arrays import GOLDEN, offsets_of, owners_of, ranges, sorted_distinct
-from shelfstream.llm.runtime import prepare, staged, texts_of
+from shelfstream.llm.runtime import decodable, prepare, staged, texts_of
 from shelfstream.llm.wand import BlockMaxIndex
 from shelfstream.llm.words import pieces, split_terms
 from shelfstream.operators.groups import broadcast_if_few, lookup_join, match_keys
@@ -154,8 +154,8 @@ class _Searcher:
         return best
 
     def _verify(self, doc_terms: np.ndarray, item: int) -> dict:
-        settings = self._settings
-        question, answer = (self._items[part][item].values.to_numpy().view(np.uint64) for part in ("question", "answer"))
+        settings, row = self._settings, self._items.slice(item, 1)
+        question, answer = (row[part][0].values.to_numpy().view(np.uint64) for part in ("question", "answer"))
         length = min(settings.ngram, len(question) + len(answer))
         found = np.isin(_ngrams(np.append(question, answer), length), _ngrams(doc_terms, length), kind="sort")
         overlaps = np.convolve(found, np.ones(length)) > 0
@@ -198,7 +198,7 @@ def find_leaks(
     for number in range(indexes):
         own = F.pmod("item", F.lit(indexes)) == number
         searcher = _Searcher(termed.where(own).toArrow(), postings.where(own).toArrow(), settings)
-        found.append(_search(_with_text_hash(docs), searcher))
+        found.append(_search(decodable(_with_text_hash(docs)), searcher))
     return reduce(DataFrame.unionByName, found)
 
 

@@ -86,6 +86,6 @@ def candidates(postings: np.ndarray, threshold: Fraction) -> Iterator[tuple[np.n
             same_doc = doc_id[long] == doc_id[short]
             long_is_later = np.where(same_doc, line[long] > line[short], doc_id[long] > doc_id[short])
             later, earlier = np.where(long_is_later, long, short), np.where(long_is_later, short, long)
-            # Lines of one size meet both ways round, and each meets itself.
+            # Lines of one size meet in both orders, and each meets itself.
             wanted = (long_is_later | (size[long] > size[short])) & asking[later] & column["answering"][earlier]
             yield later[wanted], earlier[wanted], distance[wanted]

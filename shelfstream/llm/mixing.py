@@ -89,7 +89,7 @@ def _sample_block(block: pa.Table, seed: int) -> pa.Table:
 
 
 def _draw(units: DataFrame, most_blocks: int, block_units: int, seed: int) -> DataFrame:
-    """Bring each unit's `chance` to 0 or 1. What the blocks leave undecided forms the fewer blocks of the next level."""
+    """Bring each unit's `chance` to 0 or 1. What the blocks leave undecided forms fewer blocks for a next pass."""
     blocked = units.withColumn("block", F.pmod("row_key", "blocks"))
     flown = blocked.groupBy("source_key", "block").applyInArrow(lambda block: _sample_block(block, seed), _UNIT)
     if most_blocks <= 1:

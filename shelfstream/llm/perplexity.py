@@ -93,8 +93,8 @@ class _Scorer:
         probabilities = self._own_weights(tokens, known)
         for start in range(0, len(tokens), _TOKENS_AT_ONCE):
             lot = slice(start, start + _TOKENS_AT_ONCE)
-            probabilities[lot] += np.einsum("ts,ts->t", to_parent.take(contexts[lot], 0), in_parent.take(served[lot], 0))
-            probabilities[lot] /= customers[contexts[lot]]
+            by_parent = np.einsum("ts,ts->t", to_parent.take(contexts[lot], 0), in_parent.take(served[lot], 0))
+            probabilities[lot] = (probabilities[lot] + by_parent) / customers[contexts[lot]]
 
         def columns() -> Iterator[np.ndarray]:
             yield np.ones(len(tokens), np.int64)

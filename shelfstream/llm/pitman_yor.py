@@ -143,7 +143,10 @@ def for_each_shard(table: DataFrame, send: Callable[[int, pa.RecordBatch], pa.Re
     )
 
 
-def _tallies(grid: PairGrid, cell: int, dishes: np.ndarray, tables: np.ndarray | int, counts: np.ndarray | int):
+def _tallies(
+    grid: PairGrid, cell: int, dishes: np.ndarray, tables: np.ndarray | int, counts: np.ndarray | int
+) -> pa.RecordBatch:
+    """A cell's sums for each word that is the context or the word of a dish, dealt to the words' homes."""
     groups, words = pd.factorize(np.concatenate([dishes["context"], dishes["word"]]), sort=True)
     hosts, served = np.split(groups, 2)
     sums = {"hosted": (hosts, tables), "served": (served, tables), "count": (served, counts)}
@@ -161,7 +164,8 @@ def _first_words(cells: DataFrame, grid: PairGrid, sampling: Sampling) -> DataFr
 
     def send(cell: int, row: pa.RecordBatch) -> pa.RecordBatch:
         lone, dishes = unpack(row["lone"], PAIR), unpack(row["dishes"], DISH)
-        return pa.concat_batches([_tallies(grid, cell, lone, 1, 1), _tallies(grid, cell, dishes, 0, dishes["customers"])])
+        counts_only = _tallies(grid, cell, dishes, tables=0, counts=dishes["customers"])
+        return pa.concat_batches([_tallies(grid, cell, lone, tables=1, counts=1), counts_only])
 
     def gather(home: pa.Table) -> pa.Table:
         tallies = unpack(home["records"], _TALLY)

@@ -34,11 +34,16 @@ def prepare(spark: SparkSession) -> SparkSession:
     return configure(spark)
 
 
-def texts_of(docs: DataFrame, *others: str) -> DataFrame:
-    """`doc_id`, the `text` with null as empty, and the other columns named."""
+def texts_of(docs: DataFrame) -> DataFrame:
+    """`doc_id`, and the `text` with null as empty."""
     prepare(docs.sparkSession)
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), *others)
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"))
+
+
+def decodable(texts: DataFrame) -> DataFrame:
+    """Put U+FFFD for the invalid bytes that a Spark string may hold, for work that needs characters and not bytes."""
+    return texts.withColumn("text", F.make_valid_utf8("text"))
 
 
 def staged(rows: DataFrame, folder: str | None = None) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from shelfstream.llm.arrays import offsets_of
 from shelfstream.llm.files import new_file, new_folder, read_files
-from shelfstream.llm.runtime import staged, texts_of
+from shelfstream.llm.runtime import decodable, staged, texts_of
 from shelfstream.llm.simple8b import CodedIds
 from shelfstream.llm.tokenizing import Encoder, worker_encoder
 from shelfstream.llm.words import pieces
@@ -67,14 +67,14 @@ def read_chunks(content: bytes | memoryview) -> Iterator[tuple[np.ndarray, Coded
 def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int) -> None:
     """Encode every whole text, append `end_id` to each, and write the ids by ascending `doc_id` to a new folder.
 
-    Only the driver needs to reach `tokenizer_file`. Every row is a document: rows with a null id come first, and
+    The executors need not reach `tokenizer_file`. Every row is a document: rows with a null id come first, and
     rows that share an id follow each other in the order of their texts' hashes. A null or empty text is just the
     end id, and a very long one gets a chunk to itself. No rows give a folder with an empty index.
     """
     spark = docs.sparkSession
     definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
     order = ["doc_id", F.xxhash64("text")]
-    ordered = texts_of(docs).repartitionByRange(*order).sortWithinPartitions(*order)
+    ordered = decodable(texts_of(docs).repartitionByRange(*order).sortWithinPartitions(*order))
     with new_folder(spark, folder) as target:
 
         def write_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

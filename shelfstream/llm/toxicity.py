@@ -5,6 +5,7 @@ weights of a text's clauses add up to its evidence. Labelled documents teach fur
 makes a text toxic.
 """
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -20,12 +21,14 @@ from shelfstream.llm.arrays import sorted_distinct
 from shelfstream.llm.insult_lexicon import SEEDS, entries_of, learn_insults, without_copies
 from shelfstream.llm.labelled import labelled_sample
 from shelfstream.llm.rule_fitting import sigmoid
-from shelfstream.llm.runtime import texts_of
+from shelfstream.llm.runtime import decodable, texts_of
 from shelfstream.llm.words import byte_class, measure_texts, split_terms
 
 THRESHOLD = 0.5
 
 _CLAUSE_ENDS = byte_class(".!?;\n")
+# One plain word ends every pattern, so several in a row weigh like one.
+_PLAIN_RUN = re.compile(b"\0\0+")
 _IS_CUE = np.array([symbol.role in CUES for symbol in ALPHABET])
 
 # What is assumed before any label is seen: (evidence, share of toxic texts), each counting as two examples.
@@ -87,7 +90,7 @@ class ToxicityModel:
         evidence, counts = np.zeros(len(texts)), np.zeros(len(texts), np.int64)
         patterns = [frozenset()] * len(texts)
         for owner, start, end in zip(owners.tolist(), edges[clauses].tolist(), edges[clauses + 1].tolist()):
-            weight, found = _weigh_clause(symbols[start:end].tobytes())
+            weight, found = _weigh_clause(_PLAIN_RUN.sub(b"\0", symbols[start:end].tobytes()))
             evidence[owner] += weight
             counts[owner] += weight > 0
             patterns[owner] |= found
@@ -102,7 +105,7 @@ def train_toxicity_model(
 
     Null labels are ignored, and without any label the result is the default model.
     """
-    examples = without_copies(labelled_sample(docs, labels, label, max_examples))
+    examples = without_copies(decodable(labelled_sample(docs, labels, label, max_examples)))
     insults = learn_insults(examples)
     evidence = ToxicityModel(insults).matches("text")["evidence"].alias("evidence")
     weighed = examples.select("doc_id", evidence, "label").toArrow().sort_by("doc_id")
@@ -115,6 +118,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel = ToxicityModel(), thre
     One pass and no shuffle. The score depends on the whole text and nothing else. Every row gets one, also if its id
     is null or repeated. A null or empty text has no evidence. No rows give no rows.
     """
-    matched = texts_of(docs).select("doc_id", model.matches("text").alias("matches"))
+    matched = decodable(texts_of(docs)).select("doc_id", model.matches("text").alias("matches"))
     score = model.probability(F.col("matches.evidence"))
-    return matched.select("doc_id", score.alias("score"), (score >= threshold).cast("int").alias("predicted"), "matches.*")
+    predicted = (score >= threshold).cast("int")
+    return matched.select("doc_id", score.alias("score"), predicted.alias("predicted"), "matches.*")

@@ -59,8 +59,8 @@ def parse_records(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
     stream = gzip.GzipFile(fileobj=io.BytesIO(content)) if content[:2] == b"\x1f\x8b" else io.BytesIO(content)
     stream = io.BufferedReader(stream, 1 << 20)
     while version := stream.readline():
-        lines = (line.decode("utf-8", "replace").partition(":") for line in iter(lambda: stream.readline().strip(), b""))
-        fields = {name.lower(): value.strip() for name, _, value in lines}
+        lines = iter(lambda: stream.readline().decode("utf-8", "replace").strip(), "")
+        fields = {name.lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
         if not version.startswith(b"WARC/") or not fields.get("content-length", "").isdecimal():
             raise ValueError(f"no WARC record starts with {version[:40]!r}")
         block, stated = stream.read(int(fields["content-length"])), fields.get("warc-block-digest", "")

@@ -42,7 +42,8 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     long = np.flatnonzero(lengths > 8)
     counts = (lengths[long] - 1) >> 3
     owners, skips = np.repeat(long, counts), ranges(1, counts) << 3
-    hashes[long] += reduce_lists(np.add, hash_eight(starts[owners] + skips, lengths[owners] - skips), offsets_of(counts))
+    further = hash_eight(starts[owners] + skips, lengths[owners] - skips)
+    hashes[long] += reduce_lists(np.add, further, offsets_of(counts))
     return hashes
 
 

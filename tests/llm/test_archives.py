@@ -29,7 +29,7 @@ VERSION_1 = [
 ]
 VERSION_2 = [
     record("filedesc://new.arc 0.0.0.0 19960923142103 text/plain 200 - - 0 new.arc", b"2 0 Test\nURL\n"),
-    record("http://b.example/é 192.0.2.2 19961001000000 text/html 200 f00d - 90 new.arc", b"HTTP/1.1 200 OK\n\n" + PAGE),
+    record("http://b.example/é 192.0.2.2 19961001000000 text/html 200 f00d - 90 new.arc", b"HTTP/1.1 200\n\n" + PAGE),
     record("http://b.example/small 192.0.2.2 19970101000000 text/html 302 - /to 99 new.arc", HEAD + b"s" * 99),
     record("http://b.example/long 192.0.2.2 19970101000000 text/html 200 - - 99 new.arc", HEAD + b"l" * 3_000_000),
 ]
@@ -102,7 +102,8 @@ def test_conversion_keeps_every_record_and_stores_a_payload_once(spark, tmp_path
     assert sorted(row["payload_bytes"] for row in captures) == [0, 28, 99, 99, *[len(PAGE)] * 3, 3_000_000]
 
     convert_archives(spark, str(source), str(tmp_path / "again"))
-    first, second = ({path.name: path.read_bytes() for path in (tmp_path / name).iterdir()} for name in ("warc", "again"))
+    folders = [tmp_path / "warc", tmp_path / "again"]
+    first, second = ({path.name: path.read_bytes() for path in folder.iterdir()} for folder in folders)
     assert first == second and len(first) == 2
 
 

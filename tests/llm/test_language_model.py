@@ -25,7 +25,8 @@ def seat_one_by_one(customers: str, level: Restaurants, base: dict[str, float])
             longer[(*tables, (dish, 1))] += weight * (level.strength + level.discount * len(tables)) * base[dish]
             for place, (served, size) in enumerate(tables):
                 if served == dish:
-                    longer[(*tables[:place], (dish, size + 1), *tables[place + 1 :])] += weight * (size - level.discount)
+                    joined = (*tables[:place], (dish, size + 1), *tables[place + 1 :])
+                    longer[joined] += weight * (size - level.discount)
         ways = longer
     counts = Counter()
     for tables, weight in ways.items():
@@ -50,7 +51,8 @@ def test_the_limit_for_many_customers_is_close_to_the_exact_distribution(discoun
     logs = log_stirling_numbers(discount, 1_000)[1_000] + counts * math.log(pull)
     exact = np.exp(logs - logs.max()) / np.exp(logs - logs.max()).sum()
     mean, spread = exact @ counts, math.sqrt(exact @ (counts - exact @ counts) ** 2)
-    drawn = Restaurants(discount, 1.0).draw_tables(np.full(8_000, 1_000), np.full(8_000, pull), np.random.default_rng(1))
+    customers, pulls = np.full(8_000, 1_000), np.full(8_000, pull)
+    drawn = Restaurants(discount, 1.0).draw_tables(customers, pulls, np.random.default_rng(1))
     assert abs(drawn.mean() - mean) < 0.25 * spread and drawn.std() == pytest.approx(spread, rel=0.1)
 
 
@@ -105,5 +107,6 @@ def test_where_the_seating_is_certain_the_formula_holds(spark, training):
         return (((context, word) in seen) * 0.3 + 1.7 * parent) / 2 if context in known else parent
 
     expected = sum(math.log10(probability(*pair)) for pair in pairwise([None, *"abza", None]))
-    assert score_perplexity(documents(spark, [(5, "a b z a")]), model).first().score == pytest.approx(expected, abs=1e-6)
+    [scored] = score_perplexity(documents(spark, [(5, "a b z a")]), model).collect()
+    assert scored.score == pytest.approx(expected, abs=1e-6)
     assert score_perplexity(documents(spark, []), model).collect() == []

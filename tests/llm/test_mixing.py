@@ -28,7 +28,7 @@ def test_the_landing_puts_the_first_constraint_first():
 
 def test_targets_stop_at_the_cap_and_the_excess_is_shared_again(spark):
     sizes = {"B": 10, "a": 1_000, "b": 300, "é": 0, None: 690}
-    units = measure_documents(documents(spark, [(n, "w " * size, name) for n, (name, size) in enumerate(sizes.items())]))
+    units = measure_documents(documents(spark, [(size, "w " * size, name) for name, size in sizes.items()]))
     weights = cyclic_weights(units, [3, 1, 2])
     assert dict(weights.collect()) == {"B": 3, "a": 1, "b": 2, "é": 3, None: 1}
     targets = dict(source_targets(units, weights, 1.5, 2).select("source", "target").collect())

@@ -88,7 +88,9 @@ def corpus() -> list[tuple]:
     return [*enumerate(texts), *odd_rows()]
 
 
-@pytest.mark.parametrize(("width", "threshold", "block_sets", "broadcast"), [(3, 0.9, 1_024, True), (5, 0.8, 16, False)])
+@pytest.mark.parametrize(
+    ("width", "threshold", "block_sets", "broadcast"), [(3, 0.9, 1_024, True), (5, 0.8, 16, False)]
+)
 def test_groups_and_link_counts_match_brute_force(spark, monkeypatch, width, threshold, block_sets, broadcast):
     if not broadcast:
         monkeypatch.setattr(groups, "MAX_BROADCAST_BYTES", -1)

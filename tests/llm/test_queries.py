@@ -1,10 +1,12 @@
 """The queries on realistic tables."""
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfstream.llm import queries
 from shelfstream.llm.tables import load
+from shelfstream.llm.toxicity import score_toxicity
 from tests.llm.corpus import stated_rows
 from tests.results import rows_of
 
@@ -20,11 +22,22 @@ def test_query_returns_what_its_sql_states(spark, small_dir, query):
             assert row[name] == (pytest.approx(value, rel=1e-9) if isinstance(value, float) else value)
 
 
-@pytest.mark.parametrize(("query", "label"), [(queries.quality_scores, "quality"), (queries.toxicity_scores, "toxic")])
-def test_classifiers_are_right_on_held_out_labels(spark, large_dir, query, label):
-    judged = query(spark, large_dir).where("held_out").join(load(spark, large_dir, "labels"), "doc_id")
-    recalls = dict(judged.groupBy(label).agg(F.avg((F.col("predicted") == F.col(label)).cast("int"))).collect())
-    assert recalls[0] > 0.97 and recalls[1] > 0.95
+def recalls(judged: DataFrame, label: str) -> dict[int, float]:
+    return dict(judged.groupBy(label).agg(F.avg((F.col("predicted") == F.col(label)).cast("int"))).collect())
+
+
+def test_quality_is_right_on_held_out_labels(spark, large_dir):
+    judged = queries.quality_scores(spark, large_dir).where("held_out").join(load(spark, large_dir, "labels"), "doc_id")
+    assert min(recalls(judged, "quality").values()) > 0.97
+
+
+def test_toxicity_is_right_on_held_out_labels(spark, large_dir):
+    scores = queries.toxicity_scores(spark, large_dir)
+    judged = scores.where("held_out").join(load(spark, large_dir, "labels"), "doc_id")
+    overall = recalls(judged, "toxic")
+    assert overall[0] > 0.97 and overall[1] > 0.9
+    # Some junk is labelled toxic although no insult is left in its text. Well-formed documents have no such excuse.
+    assert min(recalls(judged.where("quality = 1"), "toxic").values()) > 0.97
 
 
 def test_documents_that_quote_an_item_are_contaminated_and_few_others(spark, small_dir):
@@ -35,6 +48,14 @@ def test_documents_that_quote_an_item_are_contaminated_and_few_others(spark, sma
     assert quoting and quoting <= flagged and len(flagged) <= 1.1 * len(quoting)
 
 
+def test_invalid_utf8_stops_no_operator_that_decodes_text(spark, small_dir):
+    # Deliberately corrupted text.
+    docs = spark.sql("SELECT 1L AS doc_id, string(x'ff20c3') || ' you idiot ' || string(x'e280') AS text")
+    assert score_toxicity(docs).first().predicted == 1
+    assert queries.leaks_in(docs, small_dir).collect() == []
+    assert queries.tokenized(docs).first().n_tokens > 3
+
+
 def test_every_source_comes_near_its_target(spark, small_dir):
     mixed = queries.source_mix(spark, small_dir).join(load(spark, small_dir, "documents"), "doc_id")
     sources = mixed.groupBy("source", "source_size", "target").agg(F.sum("taken").alias("taken")).collect()

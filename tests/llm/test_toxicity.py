@@ -70,13 +70,15 @@ def example(number: int) -> str:
 
 def test_insults_are_learned_from_labels_and_copies_do_not_mislead(spark):
     copies = [(1_000 + n, edited(example(0), n, 1)) for n in range(40)]
-    labels = [(n, int(n % 5 == 0)) for n in range(300)] + [(n, 1) for n, _ in copies] + [(1, None), (None, 1), (9_000, 0)]
+    labels = [(n, int(n % 5 == 0)) for n in range(300)] + [(n, 1) for n, _ in copies]
+    labels += [(1, None), (None, 1), (9_000, 0)]
     docs = documents(spark, [(n, example(n)) for n in range(300)] + copies + odd_rows())
     model = train_toxicity_model(docs, spark.createDataFrame(labels, LABELS))
     assert model.insults.keys() - ToxicityModel().insults.keys() == {"grulp*", "ñarfo*"}
     assert "trash" not in model.insults
     unseen = [(n, example(n)) for n in range(300, 400)] + [(400, "You are an idiot"), (401, "You are not an idiot")]
-    assert all(row.predicted == (row.doc_id % 5 == 0) for row in score_toxicity(documents(spark, unseen), model).collect())
+    scores = score_toxicity(documents(spark, unseen), model).collect()
+    assert all(row.predicted == (row.doc_id % 5 == 0) for row in scores)
 
 
 def test_odd_rows_and_the_end_of_a_long_text(spark):
