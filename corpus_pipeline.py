@@ -1,7 +1,7 @@
 """From raw documents to token files: quality, near duplicates, benchmark leaks, mixing and tokenization.
 
 Each stage takes what the one before it kept, and its result is written as Parquet before the next one starts. Run it as
-`spark-submit corpus_pipeline.py DATA_DIR OUTPUT`. Given the same output again, it resumes after the last finished stage.
+`spark-submit corpus_pipeline.py DATA_DIR OUTPUT`. Given the same output again, it skips the finished stages.
 """
 
 import argparse
