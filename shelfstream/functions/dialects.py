@@ -36,13 +36,14 @@ def _constructed(call: Column) -> Column:
     is_quoted, is_single = _is(written, _STRING), lead == ""
     argument = F.when(is_quoted, F.try_parse_json(_double_quoted(written)).cast("string")).otherwise(written)
     whole = F.when(_is(argument, r"-?(?:0|[1-9]\d*+)"), argument)
+    is_long = whole.try_cast("long").isNotNull()
     # Each constructor, what its argument must be, and the JSON for the argument and the number before it.
     constructors = {
         "ObjectId": (is_single & is_quoted & _is(argument, r"\p{XDigit}{24}"), '{"$oid":"%1$s"}'),
         "ISODate": (is_single & parse_instant(argument).isNotNull(), '{"$date":"%1$s"}'),
-        "Date": (is_single & ~is_quoted & call.startswith("new") & whole.try_cast("long").isNotNull(), '{"$date":%1$s}'),
+        "Date": (is_single & ~is_quoted & call.startswith("new") & is_long, '{"$date":%1$s}'),
         "NumberInt": (is_single & whole.try_cast("int").isNotNull(), " %1$s "),
-        "NumberLong": (is_single & whole.try_cast("long").isNotNull(), '{"$numberLong":"%1$s"}'),
+        "NumberLong": (is_single & is_long, '{"$numberLong":"%1$s"}'),
         "NumberDecimal": (is_single & _is(argument, NUMBER_TOKEN), '{"$numberDecimal":"%1$s"}'),
         "Timestamp": (~is_single & ~is_quoted & whole.isNotNull(), '{"$timestamp":{"t":%2$s,"i":%1$s}}'),
         "BinData": (~is_single & is_quoted & _is(argument, "[A-Za-z0-9+/=]*+"), '{"$binary":"%1$s","$type":%2$s}'),

@@ -85,7 +85,8 @@ def with_fields(rows: DataFrame, text: Column | str, *names: str) -> DataFrame:
 
 def object_trees(rows: DataFrame, text: Column) -> DataFrame:
     """The rows whose text is a JSON object, parsed in full for reads through `tree`."""
-    return evaluate_once(rows, framed=F.try_parse_json(frame(text))).where(is_whole(F.col("framed")) & tree().is_object())
+    parsed = evaluate_once(rows, framed=F.try_parse_json(frame(text)))
+    return parsed.where(is_whole(F.col("framed")) & tree().is_object())
 
 
 def tree(*keys: str) -> Json:

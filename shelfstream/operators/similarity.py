@@ -84,7 +84,7 @@ def _meetings(signed: DataFrame, others: DataFrame) -> DataFrame:
 
 
 def _candidates(parts: DataFrame) -> DataFrame:
-    """Pairs (`whole`, `other`) that include all whose parts `text` share a `context` and are two edits apart at most."""
+    """Pairs (`whole`, `other`) that include all whose parts `text` share a `context` and are near each other."""
     # Few bytes of text make much work, so their number of partitions must not follow their size.
     parts = materialize(parts.repartition(shuffle_partitions(parts.sparkSession), F.xxhash64("whole", "context")))
     short = _deletion_signatures(parts)

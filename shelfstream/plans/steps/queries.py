@@ -19,7 +19,7 @@ from shelfstream.sources.readers import load_table, read_output, read_subscripti
 from shelfstream.sources.schemas import MESSAGE
 from shelfstream.sources.scratch import materialize, output_folder
 from shelfstream.streaming import change_feed
-from shelfstream.streaming.runner import DRAIN, Sink, incremental_load
+from shelfstream.streaming.runner import DRAIN, Batch, Sink, incremental_load
 
 
 def _bound(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +115,11 @@ def uppercase_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_topic(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Mirror the topic's payloads to another topic, which drops their attributes, and show the mirror."""
     mirror = f"{output_folder(spark, output)}/mirror"
-    _follow_payloads(spark, data_dir, lambda batch: topics.write_topic(batch.rows, mirror, "mirror", batch.name), mirror)
+
+    def forward(batch: Batch) -> None:
+        topics.write_topic(batch.rows, mirror, writer="mirror", batch_name=batch.name)
+
+    _follow_payloads(spark, data_dir, forward, mirror)
     return messages.read_messages(read_output(spark, mirror, MESSAGE)).select(
         "message_id", "payload", F.size("attributes").alias("attribute_count")
     )

@@ -28,6 +28,7 @@ from shelfstream.sources.writers import append_batch, current_version, versions,
 from shelfstream.streaming.copies import new_messages
 
 FIXED_COLUMNS = ["message_id", "publish_time", "payload"]
+_RESERVED_NAMES = [*FIXED_COLUMNS, "schema_version", "sparse_values", "batch"]
 
 # A path is common if it has one in this many of a week's values. That bounds how many are common at once.
 COMMON_ONE_IN = 1_000
@@ -78,7 +79,7 @@ def widen(columns: list[InferredColumn], common: dict[str, list[str]]) -> list[I
     """
     by_path = {column.path: column for column in columns}
     for path, types in sorted(common.items()):
-        taken = {*FIXED_COLUMNS, "schema_version", "sparse_values", "batch", *(known.name for known in by_path.values())}
+        taken = {*_RESERVED_NAMES, *(known.name for known in by_path.values())}
         column = by_path.get(path, InferredColumn(path, _column_name(path, taken), types[0]))
         needed = {column.data_type, types[0]}
         needed |= HOLDS["double"].intersection(types) if needed <= HOLDS["double"] else set()
@@ -126,7 +127,8 @@ class EvolvingTable:
         for version in versions(self.spark, self.path):
             rows = self.spark.read.parquet(f"{self.path}/version={version}")
             fields = [field for field in rows.schema if "path" in field.metadata]
-            found[version] = rows, [InferredColumn(f.metadata["path"], f.name, f.dataType.simpleString()) for f in fields]
+            columns = [InferredColumn(f.metadata["path"], f.name, f.dataType.simpleString()) for f in fields]
+            found[version] = rows, columns
         return found
 
     def columns(self) -> list[InferredColumn]:

@@ -41,8 +41,8 @@ class IndexedTable:
         if recent:
             options = self.endpoint.read_options
             rest = self.spark.read.load([*recent.values()], self.endpoint.format, self.schema, **options).select(column)
-        sizes = (Folder(self.spark, folder).size() for folder in recent.values())
-        if len(recent) < keyed_tables.MERGE_WIDTH and sum(sizes) <= keyed_tables.MERGE_WIDTH * keyed_tables.BUCKET_BYTES:
+        size = sum(Folder(self.spark, folder).size() for folder in recent.values())
+        if max(len(recent), size / keyed_tables.BUCKET_BYTES) < keyed_tables.MERGE_WIDTH:
             return index.read(among=among).union(rest)
         index.upsert(rest.dropna().distinct(), max(recent))
         return index.read(among=among)

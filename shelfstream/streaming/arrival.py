@@ -37,7 +37,9 @@ def _cuts(messages: DataFrame, lots: int, table: str) -> list[int]:
     return sorted({row.cut for row in read_input(messages.sparkSession, table, "cut BIGINT").collect()})
 
 
-def arrival_order_writer(spark: SparkSession, topic: Place, sink: Sink, checkpoint: str, pace: Pace) -> DataStreamWriter:
+def arrival_order_writer(
+    spark: SparkSession, topic: Place, sink: Sink, checkpoint: str, pace: Pace
+) -> DataStreamWriter:
     """A stream that hands a sink a topic's messages, no batch before one that was waiting with an earlier message."""
 
     def handle(backlog: Batch) -> None:

@@ -1,7 +1,7 @@
 """Running jobs from settings that name each source and sink with its format and options.
 
-The settings have a section per job, whose keys are the parameters of that job's function. Wherever one takes a place, it
-may be a path, for Parquet, or `{"path": ..., "format": ..., "options": {...}}`:
+The settings have a section per job, whose keys are the parameters of that job's function. A place may be a path,
+for Parquet, or `{"path": ..., "format": ..., "options": {...}}`:
 
     {"relay": {"topic": {"path": "landing/inbound", "format": "json"}, "subscription": "relay",
                "out_topic": {"path": "topics/outbound", "format": "orc", "options": {"compression": "zlib"}}}}

@@ -37,7 +37,8 @@ def publish_writer(
     def publish(batch: Batch) -> None:
         publish_requests(batch.rows, topic, output, run_number, DEFAULT_SOURCE)
 
-    return batch_writer(read_stream(spark, requests, REQUEST, pace.limit), publish, f"{output}/_checkpoint", cache=False)
+    stream = read_stream(spark, requests, REQUEST, pace.limit)
+    return batch_writer(stream, publish, f"{output}/_checkpoint", cache=False)
 
 
 def publish_landed_files_job(

@@ -35,7 +35,9 @@ def read_copies(spark: SparkSession, output: str, subscription: str | None = Non
     return own.drop("subscription")
 
 
-def serve_subscriptions_job(spark: SparkSession, topic: Place, subscriptions: str, output: str, pace: Pace = DRAIN) -> None:
+def serve_subscriptions_job(
+    spark: SparkSession, topic: Place, subscriptions: str, output: str, pace: Pace = DRAIN
+) -> None:
     """Give each subscription its own copy of the messages it is owed.
 
     One pass over the topic serves all subscriptions that have reached the same position. Those that are new or
@@ -85,8 +87,8 @@ class Nacked:
     def begin(self, number: int) -> int:
         """Fix the reach of the next retry, unless an interrupted attempt at it has."""
         if self.reach(number) is None:
-            latest = self.waiting().select(F.max("batch_number")).first()[0] or 0
-            Folder(self.spark, self.folder / f"_retries/{number}/reach={max(latest, self.reach(number - 1) or 0)}").create()
+            latest = self.waiting().select(F.max("batch_number")).first()[0] or self.reach(number - 1) or 0
+            Folder(self.spark, self.folder / f"_retries/{number}/reach={latest}").create()
         return self.reach(number)
 
     def waiting(self) -> DataFrame:

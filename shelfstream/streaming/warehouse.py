@@ -98,7 +98,9 @@ class ChangeWarehouse:
             self._documents.upsert(writes, batch.number)
 
 
-def change_feed_to_warehouse_job(spark: SparkSession, topic: Place, warehouse: str, pace: Pace = DRAIN) -> ChangeWarehouse:
+def change_feed_to_warehouse_job(
+    spark: SparkSession, topic: Place, warehouse: str, pace: Pace = DRAIN
+) -> ChangeWarehouse:
     """Keep a typed table of a collection's documents, and one of their markets, current from its change topic.
 
     Of a document's messages the one with the highest sequence number decides, whatever the order in which they come.

@@ -291,7 +291,7 @@ def test_the_evolving_table_types_every_value(spark, table, output):
     evolving = EvolvingTable(spark, output)
     evolving.load(table("inbound_messages", *[message(str(n), n, content) for n, content in enumerate(contents)]))
     assert [tuple(column) for column in evolving.columns()] == [("/n", "n", "double")]
-    typed = {(row[0], row[1]): next(value for value in row[3:] if value is not None) for row in evolving.values().collect()}
+    typed = {row[:2]: next(value for value in row[3:] if value is not None) for row in evolving.values().collect()}
     assert typed == {
         **{(str(n), "/n"): 1 for n in range(99)},
         **{("99", "/n"): 2.5, ("99", "/rare"): 7, ("99", "/a/b/c/d/e"): True, ("99", '/why? "\\~1/x'): "y"},

@@ -116,15 +116,17 @@ def top_brands_by_country():
         fields = {"qualityRating": rating, "status": status, "displayName": None}
         return edit(name, 0, brandId=name, supportedMarkets=markets("DE", "DE"), **fields)
 
-    rows = [*(brand(name, 1.0) for name in "Zabcdefghij"), brand("top", 2.0), brand("x", None), brand("y", 9.0, "active")]
+    rows = [brand(name, 1.0) for name in "Zabcdefghij"]
+    rows += [brand("top", 2.0), brand("x", None), brand("y", 9.0, "active")]
     tied = [("DE", place, name, None, 1.0) for place, name in enumerate("Zabcdefgh", 2)]
     return {"inbound_messages": rows}, [("DE", 1, "top", None, 2.0), *tied]
 
 
 @case
 def subscription_backlog():
-    rows = [message("0", 4, "x", eventType="T"), message("1", 5, "é", eventType="T"), message("2", 6, None, eventType="T")]
-    rows += [message("3", 7, "x", eventType="T"), message("4", 7, "x", eventType="t")]
+    rows = [message("0", 4, "x", eventType="T"), message("1", 5, "é", eventType="T")]
+    rows += [message("2", 6, None, eventType="T"), message("3", 7, "x", eventType="T")]
+    rows += [message("4", 7, "x", eventType="t")]
     cursors = [{"subscription_name": "s", "start_time": at(5), "event_type": "T"}]
     cursors += [{"subscription_name": "idle", "start_time": at(8)}]
     log = [delivery(1, "1", "ACK"), delivery(2, "3", "ack"), delivery(3, "2", "ack", "idle"), delivery(4, "gone", None)]
@@ -142,16 +144,17 @@ def delivery_attempt_histogram():
 def live_feed_fan_out():
     rows = [message("9", 1, "null"), message("10", 1, None), message("2", 2, "[]"), message("3", 3, {})] * 2
     spans = [(at(1), at(3)), (at(1), None), (at(3), at(1))]
-    sessions = [{"session_id": n, "connected_at": start, "disconnected_at": end} for n, (start, end) in enumerate(spans)]
+    sessions = [{"session_id": n, "connected_at": on, "disconnected_at": off} for n, (on, off) in enumerate(spans)]
     expected = [(0, 2, 4, "10", "9"), (1, 3, 6, "10", "3"), (2, 0, 0, None, None)]
     return {"inbound_messages": rows, "feed_sessions": sessions}, expected
 
 
 @case
 def stale_requests():
-    times = [(5, 9), (5, 10), (6, 10)]
-    requests = [request(n, event(brandId="a", eventTimestamp=at(t).isoformat()), now) for n, (t, now) in enumerate(times)]
-    tables = {"publish_requests": [*requests, request(7, event(brandId=None))], "inbound_messages": [edit("1", 10, 6)] * 2}
+    times = [(0, 5, 9), (1, 5, 10), (2, 6, 10)]
+    requests = [request(n, event(brandId="a", eventTimestamp=at(t).isoformat()), now) for n, t, now in times]
+    requests += [request(7, event(brandId=None))]
+    tables = {"publish_requests": requests, "inbound_messages": [edit("1", 10, 6)] * 2}
     return tables, [(0, "a", at(5), 0, None, False), (1, "a", at(5), 1, at(6), True), (2, "a", at(6), 1, at(6), False)]
 
 

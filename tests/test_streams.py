@@ -29,7 +29,7 @@ def listed(rows, *names: str) -> list[tuple]:
 
 
 def edit(number: int, key: str, status: str) -> dict:
-    return message(str(number), number, event(_id=key, eventId=key, status=status, eventTimestamp=at(number).isoformat()))
+    return message(str(number), number, event(_id=key, eventId=key, status=status, eventTimestamp=None))
 
 
 @pytest.fixture(scope="module")
@@ -80,9 +80,10 @@ def test_a_recovered_nack_reaches_every_feed_once(spark, tmp_path, monkeypatch):
     outages.writes_left[output] = 1
     with pytest.raises(OSError):
         subscriptions.retry_nacked_job(spark, *arguments)
-    subscriptions.subscribe_job(spark, add_file(tmp_path, "inbound_messages", [message("3", 1, {})]), *arguments, check=refuse)
-    assert listed(subscriptions.retry_nacked_job(spark, *arguments).waiting(), "message_id", "attempt") == [("2", 2), ("3", 1)]
-    assert listed(subscriptions.retry_nacked_job(spark, *arguments).waiting(), "message_id", "attempt") == [("2", 3)]
+    add_file(tmp_path, "inbound_messages", [message("3", 1, {})])
+    subscriptions.subscribe_job(spark, topic, *arguments, check=refuse)
+    for waiting in ([("2", 2), ("3", 1)], [("2", 3)]):
+        assert listed(subscriptions.retry_nacked_job(spark, *arguments).waiting(), "message_id", "attempt") == waiting
     for feed in arguments[1]:
         delivered = read_output(spark, feed, subscriptions.DELIVERED)
         assert listed(delivered, "message_id", "attempt", "payload") == [("1", 2, "{}"), ("1", 2, "{}"), ("3", 2, "{}")]
@@ -90,8 +91,8 @@ def test_a_recovered_nack_reaches_every_feed_once(spark, tmp_path, monkeypatch):
 
 def test_the_three_stages_follow_new_requests_and_report_a_failure(spark, tmp_path):
     requests, output = add_file(tmp_path, "publish_requests", []), f"{tmp_path}/output"
-    pace = Pace("100 milliseconds", max_files=1)
-    with pytest.raises(StreamingQueryException), change_feed.running_architecture(spark, requests, output, "db", "c", pace) as stages:
+    running = change_feed.running_architecture(spark, requests, output, "db", "c", Pace("100 milliseconds", 1))
+    with pytest.raises(StreamingQueryException), running as stages:
         for number in (1, 2):
             add_file(tmp_path, "publish_requests", [request(number, event())])
             stages.catch_up()
@@ -121,7 +122,8 @@ def test_a_settings_file_chooses_formats_and_options(spark, tmp_path):
 
 def test_markets_follow_the_highest_change_in_any_order(spark, tmp_path):
     def change(seq: int | None, op: str, key: str, *countries: str) -> dict:
-        after = json.dumps(event(supportedMarkets=[{"country": country} for country in countries])) if countries else None
+        markets = [{"country": country} for country in countries]
+        after = json.dumps(event(supportedMarkets=markets)) if countries else None
         return message(f"{key}{seq}", 0, {"key": key, "op": op, "after": after, "ts_ms": 5}, changeSeq=seq and str(seq))
 
     def run(*messages: dict) -> tuple[list, list]:
