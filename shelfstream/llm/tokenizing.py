@@ -3,23 +3,23 @@
 import json
 import os
 import re
-from functools import lru_cache
-from itertools import islice, pairwise
+from collections.abc import Callable
+from functools import cached_property, lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from shelfstream.llm.arrays import from_lists
-from shelfstream.llm.words import Spans, between, split_words
+from shelfstream.llm.arrays import from_lists, offsets_of
+from shelfstream.llm.words import Spans, between, span_hashes, split_words
 
-# A worker remembers about this many encoded words, which is some 80 MB.
-MAX_CACHED_WORDS = 600_000
-MAX_CACHED_WORD_BYTES = 256
+# What a worker spends on remembering the words that it has encoded.
+CACHE_BYTES = 32 << 20
 
 _WORDS_PER_CALL = 256
 _CLOSING_SIGNS = ".,!?;:)]*#$%&"
+_PLAIN_WORD = "^[a-zß-öø-ÿ]+$"
 
 # A split rule that discards white space and ends a match where letters end, and normalizers that keep both in place.
 _SPLIT_RULE = {
@@ -43,18 +43,26 @@ def tokenizer_path(name: str) -> str:
 
 
 def encodes_words_alone(definition: dict) -> bool:
-    """Whether the ids of a text are known to be those of its words, one after another, whatever their case."""
+    """Whether the ids of a text fit 16 bits and are known to be those of its words in turn, whatever their case."""
     splitters = (definition.get("pre_tokenizer") or {}).get("pretokenizers", [])
     return (
         (definition.get("normalizer") or {}).get("normalizers") == _NORMALIZERS
         and splitters[:1] == [_SPLIT_RULE]
-        and all(step["type"] == "ByteLevel" for step in splitters[1:])
+        and [step["type"] for step in splitters[1:]] == ["ByteLevel"]
         and all(re.fullmatch("[!-~]+", token["content"]) for token in definition.get("added_tokens", []))
         and not any(token["normalized"] for token in definition.get("added_tokens", []))
         and not definition["model"].get("dropout")
+        and len(definition["model"]["vocab"]) + len(definition.get("added_tokens", [])) <= 1 << 16
     )
 
 
+def _bytes_of(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes and offsets of a whole array of large strings or binaries."""
+    _, offsets, data = strings.buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(strings) + 1)
+    return np.frombuffer(data, np.uint8, offsets[-1]), offsets
+
+
 def _stems_and_signs(words: pa.Array) -> pa.Array:
     """Two strings per word that such a tokenizer encodes like the word, and that recur far more often.
 
@@ -71,17 +79,65 @@ def _stems_and_signs(words: pa.Array) -> pa.Array:
     return Spans(lowered, spans.text_offsets, starts.ravel(), ends.ravel()).strings()
 
 
+def _encode_each(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
+    """The ids of each word, as the bytes of 16-bit integers."""
+    ids, counts = [np.empty(0, np.uint16)], [np.empty(0, np.int64)]
+    for start in range(0, len(words), _WORDS_PER_CALL):
+        some = words[start : start + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
+        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+        ids.append(np.array(encoding.ids, np.uint16))
+        counts.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
+    buffers = map(pa.py_buffer, [2 * offsets_of(np.concatenate(counts)), np.concatenate(ids)])
+    return pa.Array.from_buffers(pa.large_binary(), len(words), [None, *buffers])
+
+
+class _WordCache:
+    """Byte strings by word, in buffers of fixed size. A word has two slots, chosen by its hash."""
+
+    def __init__(self, size: int):
+        self._slots, self._count = np.zeros(size // 16, np.int32), 1
+        # Entry n has its word from edge 2n on and its value from edge 2n + 1. Entry 0 is the empty word.
+        self._edges, self._data = np.zeros(size // 16, np.int32), np.zeros(size // 2, np.uint8)
+
+    def get(self, words: pa.Array, compute: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The value of each of some distinct words. Those that are not at hand are computed, and kept."""
+        data, offsets = _bytes_of(words)
+        hashes = span_hashes(data, offsets[:-1], offsets[1:])
+        first, second = (np.stack([hashes, hashes >> 32]) % len(self._slots)).view(np.int64)
+        buffers = [None, pa.py_buffer(self._edges), pa.py_buffer(self._data)]
+        stored, entries = pa.Array.from_buffers(pa.binary(), 2 * self._count, buffers), np.full(len(words), -1)
+        for held in (self._slots[first], self._slots[second]):
+            entries = np.where(pc.equal(stored.take(2 * held), words.cast(pa.binary())), held, entries)
+        missing = np.flatnonzero(entries < 0)
+        computed = compute(words.take(missing))
+        values = pa.concat_arrays([stored.take(2 * np.maximum(entries, 0) + 1).cast(computed.type), computed])
+        self._keep(words.take(missing), computed, np.where(self._slots[first] == 0, first, second)[missing])
+        return values.take(np.where(entries < 0, len(words) - 1 + np.cumsum(entries < 0), np.arange(len(words))))
+
+    def _keep(self, words: pa.Array, values: pa.Array, slots: np.ndarray) -> None:
+        in_turn = np.arange(2 * len(words)).reshape(2, -1).T.ravel()
+        data, offsets = _bytes_of(pa.concat_arrays([words.cast(values.type), values]).take(in_turn))
+        edge, start = 2 * self._count, int(self._edges[2 * self._count])
+        if edge + len(offsets) > len(self._edges) or start + len(data) > len(self._data):
+            # Common words are met first, so it is the latest that make room.
+            self._count -= self._count // 4
+            self._slots[self._slots >= self._count] = 0
+            return
+        self._edges[edge : edge + len(offsets)], self._data[start : start + len(data)] = start + offsets, data
+        self._slots[slots] = self._count + np.arange(len(words))
+        self._count += len(words)
+
+
 class Encoder:
     """Encodes whole texts without adding special tokens. Where that is exact, each distinct word is encoded once."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, cache_bytes: int = CACHE_BYTES):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = encodes_words_alone(json.loads(definition))
         self._added = [token.content.lower().encode() for token in self._tokenizer.get_added_tokens_decoder().values()]
-        self._dtype = np.min_scalar_type(max(self._tokenizer.get_vocab().values()))
-        self._cache: dict[bytes, bytes] = {}
+        self._cache = _WordCache(cache_bytes)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offsets at which each text's begin. Null is empty."""
@@ -90,50 +146,38 @@ class Encoder:
             return from_lists(pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32())))
         words = split_words(texts)
         distinct = words.strings().dictionary_encode()
-        ids, offsets = self._as_ids(self._encode_words(distinct.dictionary).take(distinct.indices))
-        return ids, offsets[words.offsets]
+        data, offsets = _bytes_of(self._encode_words(distinct.dictionary).take(distinct.indices))
+        return data.view(np.uint16).astype(np.uint32), offsets[words.offsets] // 2
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """The ids of each word, as bytes. Words are taken as they are where one might spell an added token."""
         spelled = split_words(words, lower=True).data.tobytes()
         if any(token in spelled for token in self._added):
-            return self._look_up(words)
+            return self._cache.get(words, partial(_encode_each, self._tokenizer))
         parts = _stems_and_signs(words).dictionary_encode()
-        encoded, places = self._look_up(parts.dictionary), parts.indices.to_numpy()
+        encoded, places = self._cache.get(parts.dictionary, self._encode_parts), parts.indices.to_numpy()
         nothing = pa.scalar(b"", encoded.type)
         return pc.binary_join_element_wise(encoded.take(places[::2]), encoded.take(places[1::2]), nothing)
 
-    def _look_up(self, distinct: pa.Array) -> pa.Array:
-        if len(self._cache) > MAX_CACHED_WORDS:
-            # Common words are met first, so it is the latest that make room.
-            self._cache = dict(islice(self._cache.items(), MAX_CACHED_WORDS * 3 // 4))
-        words = distinct.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        encoded = np.fromiter(map(self._cache.get, words), object, len(words))
-        missing = np.flatnonzero(np.equal(encoded, None))
-        for start in range(0, len(missing), _WORDS_PER_CALL):
-            places = missing[start : start + _WORDS_PER_CALL]
-            encoded[places] = np.fromiter(self._encode_anew(words[places]), object)
-        kept = missing[pc.binary_length(distinct).to_numpy()[missing] <= MAX_CACHED_WORD_BYTES]
-        self._cache.update(zip(words[kept], encoded[kept]))
-        return pa.array(encoded, pa.large_binary())
-
-    def _encode_anew(self, words: np.ndarray) -> list[bytes]:
-        encoding = self._tokenizer.encode(list(map(bytes.decode, words)), is_pretokenized=True, add_special_tokens=False)
-        data = np.array(encoding.ids, self._dtype).tobytes()
-        edges = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * self._dtype.itemsize
-        return [data[start:end] for start, end in pairwise(edges.tolist())]
-
-    def _as_ids(self, encoded: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        _, offsets, data = encoded.buffers()
-        offsets = np.frombuffer(offsets, np.int64, len(encoded) + 1) // self._dtype.itemsize
-        return np.frombuffer(data, self._dtype, offsets[-1]).astype(np.uint32), offsets
+    def _encode_parts(self, parts: pa.Array) -> pa.Array:
+        is_plain = np.asarray(pc.match_substring_regex(parts, _PLAIN_WORD))
+        plain = _encode_each(self._bare, parts.filter(is_plain))
+        others = _encode_each(self._tokenizer, parts.filter(~is_plain))
+        return pa.concat_arrays([others, plain]).take(np.argsort(np.argsort(is_plain, kind="stable")))
+
+    @cached_property
+    def _bare(self) -> Tokenizer:
+        """The tokenizer without the steps that leave a plain word as it is."""
+        bare = Tokenizer(self._tokenizer.model)
+        bare.pre_tokenizer = self._tokenizer.pre_tokenizer[1]
+        return bare
 
 
 @lru_cache(maxsize=1)
 def worker_encoder(definition: str) -> Encoder:
     """The encoder of this Python worker, kept from task to task. It uses the one core that a task has."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    # The cache cannot reuse the memory that earlier tasks of this worker have freed, so that is handed back first.
+    # The tokenizer cannot reuse all memory that earlier tasks of this worker have freed, so that is handed back first.
     for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
         pool.release_unused()
     return Encoder(definition)

@@ -49,7 +49,7 @@ def test_ids_out_of_range_are_refused():
 @pytest.mark.parametrize(("name", "by_word"), [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
 def test_the_encoder_agrees_with_the_library(name, by_word):
     definition = Path(tokenizer_path(name)).read_text(encoding="utf-8")
-    encoder, library = Encoder(definition), Tokenizer.from_str(definition)
+    encoder, library = Encoder(definition, cache_bytes=4_096), Tokenizer.from_str(definition)
     assert encodes_words_alone(json.loads(definition)) == by_word
     characters = "aAJéÉ×÷Σİ1.!*)@`'sS \t\n\r\x0b\x0c\x1c\x85\xa0\u0301\u030c\u2028\u1100\u1161"
     parts = st.sampled_from([*characters, "<|endoftext|>", "<|ENDOFTEXT|>", "'LL"])
