@@ -43,6 +43,6 @@ class IndexedTable:
             rest = self.spark.read.load([*recent.values()], self.endpoint.format, self.schema, **options).select(column)
         size = sum(Folder(self.spark, folder).size() for folder in recent.values())
         if max(len(recent), size / keyed_tables.BUCKET_BYTES) < keyed_tables.MERGE_WIDTH:
-            return index.read(among=among).union(rest)
+            return index.read(among=among.distinct()).union(rest)
         index.upsert(rest.dropna().distinct(), max(recent))
-        return index.read(among=among)
+        return index.read(among=among.distinct())

@@ -87,8 +87,9 @@ class Nacked:
     def begin(self, number: int) -> int:
         """Fix the reach of the next retry, unless an interrupted attempt at it has."""
         if self.reach(number) is None:
-            latest = self.waiting().select(F.max("batch_number")).first()[0] or self.reach(number - 1) or 0
-            Folder(self.spark, self.folder / f"_retries/{number}/reach={latest}").create()
+            latest = self.waiting().select(F.max("batch_number")).first()[0] or 0
+            reach = max(latest, self.reach(number - 1) or 0)
+            Folder(self.spark, self.folder / f"_retries/{number}/reach={reach}").create()
         return self.reach(number)
 
     def waiting(self) -> DataFrame:

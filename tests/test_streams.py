@@ -82,7 +82,7 @@ def test_a_recovered_nack_reaches_every_feed_once(spark, tmp_path, monkeypatch):
         subscriptions.retry_nacked_job(spark, *arguments)
     add_file(tmp_path, "inbound_messages", [message("3", 1, {})])
     subscriptions.subscribe_job(spark, topic, *arguments, check=refuse)
-    for waiting in ([("2", 2), ("3", 1)], [("2", 3)]):
+    for waiting in ([("2", 2), ("3", 1)], [("2", 3)], [("2", 4)]):
         assert listed(subscriptions.retry_nacked_job(spark, *arguments).waiting(), "message_id", "attempt") == waiting
     for feed in arguments[1]:
         delivered = read_output(spark, feed, subscriptions.DELIVERED)
