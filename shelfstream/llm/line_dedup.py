@@ -7,9 +7,9 @@ so that a large group of similar lines is never written out as all its pairs:
 2. the lines still open are verified against all their candidates.
 
 The lines of a hot token are dealt into blocks. In the first pass they look within their block, in the second in all.
+Where only a few of those lines can be the shorter of a pair, as with a template, just those few visit all blocks.
 """
 
-import string
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
@@ -28,7 +28,8 @@ from shelfstream.llm.identity import one_row_per_id
 from shelfstream.llm.packed import PACKED, by_shard, deal, records_of, shard_count, unpack
 from shelfstream.llm.runtime import staged, texts_of
 from shelfstream.llm.shingles import as_fraction
-from shelfstream.llm.words import WORD_PATTERN, pieces, split_words
+from shelfstream.llm.words import WORD_PATTERN, measure_texts, pieces, split_words
+from shelfstream.operators.fields import evaluate_once
 from shelfstream.operators.groups import broadcast_if_few, first_by, salted_join
 
 BLOCK_LINES = 2_048
@@ -78,11 +79,11 @@ def _distinct_lines(texts: DataFrame, threshold: Fraction) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Search:
-    """One pass over lines that say whether they are `open`. `blocks` holds the number of blocks of each hot token."""
+    """One pass over lines that say whether they are `open`. `hot` comes from `_hot_tokens`."""
 
     threshold: Fraction
     shards: int
-    blocks: Broadcast
+    hot: Broadcast
     exhaustive: bool
 
     def run(self, lines: DataFrame) -> DataFrame:
@@ -94,36 +95,40 @@ class _Search:
         doc_id, line, size = (lines[name].to_numpy() for name in ("doc_id", "line", "size"))
         is_open, lots = np.asarray(lines["open"]), (mix(mix(doc_id) + line.astype(np.uint64)) >> 1).view(np.int64)
         (tokens, offsets), (bitmaps, bitmap_offsets) = from_lists(lines["prefix"]), from_lists(lines["bitmap"])
-        block_counts = self.blocks.value.reindex(tokens, fill_value=1).to_numpy()
-        widths, narrowest = np.diff(bitmap_offsets), filters.bitmap_widths(filters.smallest_partners(size, self.threshold))
+        hot = self.hot.value.index.get_indexer(tokens)
+        block_counts = np.append(self.hot.value["blocks"], 1)[hot]
+        few_indexed = np.append(self.hot.value["few_indexed"], False)[hot]
+        widths = np.diff(bitmap_offsets)
+        narrowest = filters.bitmap_widths(filters.smallest_partners(size, self.threshold))
         for width in filters.BITMAP_WIDTHS:
             chosen = np.flatnonzero((narrowest <= width) & (width <= widths))
             if not len(chosen):
                 continue
             lengths = np.diff(offsets)[chosen]
             rows, places = np.repeat(np.arange(len(chosen)), lengths), ranges(offsets[chosen], lengths)
-            visits = np.where(self.exhaustive & is_open[chosen[rows]], block_counts[places], 1)
+            index_ends = offsets[:-1] + filters.index_prefixes(size, self.threshold) * (widths == width)
+            is_indexed, is_searching = places < index_ends[chosen[rows]], self.exhaustive & is_open[chosen[rows]]
+            visits = np.where(np.where(few_indexed[places], is_indexed, is_searching), block_counts[places], 1)
             rows, places, away = np.repeat(rows, visits), np.repeat(places, visits), ranges(0, visits)
             owners = chosen[rows]
             lists = mix((lots[owners] + away) % block_counts[places] << 32 ^ tokens[places])
-            positions = places - offsets[owners]
             postings = records_of(
                 filters.posting_type(width),
                 token=lists >> 32,
                 doc_id=doc_id[owners],
                 line=line[owners],
                 size=size[owners],
-                position=positions,
-                indexed=positions < (filters.index_prefixes(size, self.threshold) * (widths == width))[owners],
+                position=places - offsets[owners],
+                indexed=places < index_ends[owners],
                 asking=is_open[owners],
-                answering=away == 0,
+                answering=(away == 0) | few_indexed[places],
                 bitmap=filters.folded(bitmaps, bitmap_offsets[chosen], widths[chosen], width)[rows],
             )
             dealt = deal(postings, lists % self.shards)
             yield dealt.append_column("width", pa.array(np.full(len(dealt), width)))
 
     def _match(self, shard: pa.Table) -> pa.Table:
-        """All candidate pairs, or else each line's nearest, and a row without a partner for the other lines involved."""
+        """All candidate pairs, or else each line's nearest, and a row without a distance for the others involved."""
         postings = unpack(shard["records"], filters.posting_type(shard["width"][0].as_py()))
         lots = filters.candidates(postings, self.threshold)
         if self.exhaustive:
@@ -141,45 +146,52 @@ class _Search:
         return pa.table([*places, distance], [*_PLACE, *_EARLIER, "distance"])
 
 
-def _hot_tokens(lines: DataFrame, postings: int, block_lines: int) -> Broadcast:
-    """The number of blocks, by token, for the tokens that lead many lines."""
+def _hot_tokens(lines: DataFrame, threshold: Fraction, postings: int, block_lines: int) -> Broadcast:
+    """A table by token, for those that lead many lines: the number of `blocks`, and whether `few_indexed` have it."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        prefixes = [batch["prefix"].flatten() for batch in batches]
-        counts = pa.chunked_array(prefixes, pa.int32()).value_counts()
-        yield pa.record_batch(counts.flatten(), ["token", "lines"])
+        for batch in batches:
+            tokens, offsets = from_lists(batch["prefix"])
+            codes, distinct = pd.factorize(tokens)
+            indexed = codes[ranges(offsets[:-1], filters.index_prefixes(batch["size"].to_numpy(), threshold))]
+            counts = {"lines": np.bincount(codes), "indexed": np.bincount(indexed, minlength=len(distinct))}
+            yield pa.record_batch({"token": distinct, **counts}).filter(counts["lines"] > 1)
 
-    counted = lines.select("prefix").mapInArrow(count, "token INT, lines LONG").where(F.col("lines") > 1)
     hot = (
-        counted.groupBy("token")
-        .agg(F.sum("lines").alias("lines"))
+        lines.select("prefix", "size")
+        .mapInArrow(count, "token INT, lines LONG, indexed LONG")
+        .groupBy("token")
+        .agg(F.sum("lines").alias("lines"), (F.sum("indexed") <= block_lines).alias("few_indexed"))
         .where(F.col("lines") > max(block_lines, postings // _MAX_HOT_TOKENS))
-        .toArrow()
+        .select("token", F.ceil(F.col("lines") / block_lines).alias("blocks"), "few_indexed")
     )
-    blocks = pd.Series(-(-hot["lines"].to_numpy() // block_lines), hot["token"].to_numpy())
-    return lines.sparkSession.sparkContext.broadcast(blocks)
+    return lines.sparkSession.sparkContext.broadcast(hot.toArrow().to_pandas().set_index("token"))
 
 
-def _with_hot_token(lines: DataFrame, blocks: Broadcast) -> DataFrame:
+def _partly_compared(lines: DataFrame, hot: Broadcast) -> DataFrame:
     """The places of the lines that the first pass compares with only a part of the lines of some token."""
 
     def pick(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        divided = hot.value.index[~hot.value["few_indexed"]]
         for batch in batches:
             tokens, offsets = from_lists(batch["prefix"])
-            is_hot = blocks.value.index.get_indexer(tokens) >= 0
-            yield batch.select(_PLACE).filter(reduce_lists(np.logical_or, is_hot, offsets))
+            yield batch.select(_PLACE).filter(reduce_lists(np.logical_or, divided.get_indexer(tokens) >= 0, offsets))
 
     places = lines.select(*_PLACE, "prefix").mapInArrow(pick, "doc_id LONG, line INT")
-    return places if len(blocks.value) else places.limit(0)
+    return places.limit(0) if hot.value["few_indexed"].all() else places
+
+
+def _word_lists(texts: pa.Array) -> dict[str, pa.Array]:
+    words = split_words(texts, lower=True)
+    return {"words": to_lists(words.strings().cast(pa.string()), words.offsets)}
 
 
 def _words_at(texts: DataFrame, places: DataFrame) -> DataFrame:
     """The distinct `words` of the lines at some places."""
     wanted = broadcast_if_few(places.groupBy("doc_id").agg(F.collect_set("line").alias("numbers")))
-    split = texts.join(wanted, "doc_id").select("doc_id", "numbers", F.explode(F.array(F.split("text", "\n"))).alias("all"))
+    split = evaluate_once(texts.join(wanted, "doc_id"), all=F.split("text", "\n"))
     picked = F.transform("numbers", lambda number: F.struct(number.alias("line"), F.col("all")[number].alias("text")))
-    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
-    words = F.array_distinct(F.regexp_extract_all(lowered, F.lit(WORD_PATTERN), 0))
+    words = F.array_distinct(measure_texts("text", _word_lists, "words ARRAY<STRING>")["words"])
     return staged(split.select("doc_id", F.inline(picked)).select(*_PLACE, words.alias("words")))
 
 
@@ -197,16 +209,16 @@ def _kept_lines(texts: DataFrame, threshold: Fraction, block_lines: int) -> Data
     lines = _distinct_lines(texts, threshold)
     postings = int(lines.select(F.sum(1 + F.col("size") * float(1 - threshold))).first()[0] or 0)
     shards = shard_count(texts.sparkSession, postings, _POSTINGS_PER_SHARD)
-    blocks = _hot_tokens(lines, postings, block_lines)
+    hot = _hot_tokens(lines, threshold, postings, block_lines)
 
-    met = staged(_Search(threshold, shards, blocks, exhaustive=False).run(lines.withColumn("open", F.lit(True))))
-    words = _words_at(texts, met.select(_PLACE).union(_with_hot_token(lines, blocks)))
+    met = staged(_Search(threshold, shards, hot, exhaustive=False).run(lines.withColumn("open", F.lit(True))))
+    words = _words_at(texts, met.select(_PLACE).union(_partly_compared(lines, hot)))
     nearest = first_by(met.where(F.col("distance").isNotNull()), _PLACE, ["distance", *_EARLIER])
     settled = staged(_verified(nearest, words, threshold))
 
     states = words.join(settled.withColumn("settled", F.lit(True)), _PLACE, "left")
     involved = lines.join(broadcast_if_few(states.select(*_PLACE, F.col("settled").isNull().alias("open"))), _PLACE)
-    others = staged(_Search(threshold, shards, blocks, exhaustive=True).run(involved).drop("distance").distinct())
+    others = staged(_Search(threshold, shards, hot, exhaustive=True).run(involved).drop("distance").distinct())
     matched = broadcast_if_few(settled.union(_verified(others, words, threshold)))
     return lines.select(_PLACE).join(matched, _PLACE, "left_anti")
 
@@ -233,5 +245,6 @@ def dedupe_lines(docs: DataFrame, threshold: float = 0.8, block_lines: int = BLO
         texts.join(kept, "doc_id", "left")
         .withColumn("lines", F.split("text", "\n"))
         .withColumn("removed_lines", removed)
-        .select("doc_id", F.array_join(remaining, "\n").alias("text"), F.size("lines").alias("n_lines"), "removed_lines")
+        .withColumns({"text": F.array_join(remaining, "\n"), "n_lines": F.size("lines")})
+        .select("doc_id", "text", "n_lines", "removed_lines")
     )

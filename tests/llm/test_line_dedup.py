@@ -49,5 +49,15 @@ def test_a_hot_group_is_not_paired_up_and_a_removed_line_still_counts(spark, mon
     assert sum(verified) < 2 * len(rows)
 
 
+def test_lines_of_a_template_that_match_nothing_are_not_sent_to_every_block(spark, monkeypatch):
+    searched, run = [], line_dedup._Search.run
+    monkeypatch.setattr(line_dedup._Search, "run", lambda *args: searched.append(args[1].count()) or run(*args))
+    template = "posted by on in the forum of members"
+    rows = [(n, f"{template} user{n} day{n}") for n in range(1_200)] + [(1_200, f"{template} user7")]
+    result = dedupe_lines(documents(spark, rows), block_lines=100)
+    assert [row.doc_id for row in result.where("text = ''").collect()] == [1_200]
+    assert searched[1] < 10
+
+
 def test_no_rows(spark):
     assert dedupe_lines(documents(spark, [])).collect() == []
