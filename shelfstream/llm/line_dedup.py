@@ -18,7 +18,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfstream.llm import line_filters as filters
@@ -28,9 +28,8 @@ from shelfstream.llm.identity import one_row_per_id
 from shelfstream.llm.packed import PACKED, by_shard, deal, records_of, shard_count, unpack
 from shelfstream.llm.runtime import staged, texts_of
 from shelfstream.llm.shingles import as_fraction
-from shelfstream.llm.words import WORD_PATTERN, measure_texts, pieces, split_words
-from shelfstream.operators.fields import evaluate_once
-from shelfstream.operators.groups import broadcast_if_few, first_by, salted_join
+from shelfstream.llm.words import WORD_PATTERN, pieces, split_lines, split_words
+from shelfstream.operators.groups import broadcast_if_few, salted_join
 
 BLOCK_LINES = 2_048
 
@@ -68,13 +67,19 @@ def _describe_lines(piece: pa.RecordBatch, levels: np.ndarray, threshold: Fracti
     )
 
 
+def _firsts(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """Each key's first row. Spark cuts such a ranking before the shuffle too, so a task sends one row per key."""
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("rank", rank).where(F.col("rank") == 1).drop("rank")
+
+
 def _distinct_lines(texts: DataFrame, threshold: Fraction) -> DataFrame:
     """The first line with each set of words."""
     levels = count_tokens(texts, lambda column: split_words(column, lower=True).hashes())
     lines = texts.mapInArrow(
         lambda batches: (_describe_lines(piece, levels.value, threshold) for piece in pieces(batches)), _LINE
     )
-    return staged(first_by(lines, ["sum_1", "sum_2"], _PLACE).drop("sum_1", "sum_2"))
+    return staged(_firsts(lines, ["sum_1", "sum_2"], _PLACE).drop("sum_1", "sum_2"))
 
 
 @dataclass(frozen=True)
@@ -181,18 +186,19 @@ def _partly_compared(lines: DataFrame, hot: Broadcast) -> DataFrame:
     return places.limit(0) if hot.value["few_indexed"].all() else places
 
 
-def _word_lists(texts: pa.Array) -> dict[str, pa.Array]:
-    words = split_words(texts, lower=True)
-    return {"words": to_lists(words.strings().cast(pa.string()), words.offsets)}
+def _words_at(texts: DataFrame, places: DataFrame) -> DataFrame:
+    """The distinct `words`, as hashes, of the lines at some places."""
 
+    def pick(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            (numbers, offsets), lines = from_lists(batch["numbers"]), split_lines(batch["text"])
+            owners = owners_of(offsets)
+            words = split_words(lines.strings().take(lines.offsets[owners] + numbers), lower=True)
+            sets = to_lists(*sorted_sets(words.hashes().view(np.int64), words.offsets))
+            yield pa.record_batch({"doc_id": batch["doc_id"].take(owners), "line": numbers, "words": sets})
 
-def _words_at(texts: DataFrame, places: DataFrame) -> DataFrame:
-    """The distinct `words` of the lines at some places."""
-    wanted = broadcast_if_few(places.groupBy("doc_id").agg(F.collect_set("line").alias("numbers")))
-    split = evaluate_once(texts.join(wanted, "doc_id"), all=F.split("text", "\n"))
-    picked = F.transform("numbers", lambda number: F.struct(number.alias("line"), F.col("all")[number].alias("text")))
-    words = F.array_distinct(measure_texts("text", _word_lists, "words ARRAY<STRING>")["words"])
-    return staged(split.select("doc_id", F.inline(picked)).select(*_PLACE, words.alias("words")))
+    wanted = broadcast_if_few(places.distinct().groupBy("doc_id").agg(F.collect_list("line").alias("numbers")))
+    return staged(texts.join(wanted, "doc_id").mapInArrow(pick, "doc_id LONG, line INT, words ARRAY<LONG>"))
 
 
 def _verified(pairs: DataFrame, words: DataFrame, threshold: Fraction) -> DataFrame:
@@ -213,7 +219,7 @@ def _kept_lines(texts: DataFrame, threshold: Fraction, block_lines: int) -> Data
 
     met = staged(_Search(threshold, shards, hot, exhaustive=False).run(lines.withColumn("open", F.lit(True))))
     words = _words_at(texts, met.select(_PLACE).union(_partly_compared(lines, hot)))
-    nearest = first_by(met.where(F.col("distance").isNotNull()), _PLACE, ["distance", *_EARLIER])
+    nearest = staged(_firsts(met.where(F.col("distance").isNotNull()), _PLACE, ["distance", *_EARLIER]))
     settled = staged(_verified(nearest, words, threshold))
 
     states = words.join(settled.withColumn("settled", F.lit(True)), _PLACE, "left")
@@ -227,8 +233,8 @@ def dedupe_lines(docs: DataFrame, threshold: float = 0.8, block_lines: int = BLO
     """Remove each line whose set of words has a Jaccard similarity of `threshold` or more with an earlier line's.
 
     Lines are ordered by `doc_id` and then by their place, and a line counts as earlier even if it is removed itself.
-    Words are compared with A to Z in lower case. Returns `doc_id`, the remaining `text`, `n_lines` as they were, and
-    `removed_lines`, numbered from 0.
+    Words are compared by their hashes, with A to Z in lower case. Returns `doc_id`, the remaining `text`, `n_lines` as
+    they were, and `removed_lines`, numbered from 0.
 
     Lines without a word stay, and a null text is empty. Lines of any length count whole. Of rows that share an id,
     the greatest text counts. A row without an id has no place in the order: it stays as it is and removes nothing.

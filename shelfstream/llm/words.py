@@ -78,8 +78,7 @@ class Spans:
 
     def lines(self) -> "Spans":
         """What splitting the same texts at line feeds gives, empty lines included."""
-        ends = np.flatnonzero(self.data == ord("\n"))
-        return Spans(self.data, self.text_offsets, np.append(0, ends + 1)[:-1], ends)
+        return _lines(self.data, self.text_offsets)
 
 
 def _terminated_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -95,6 +94,16 @@ def _runs(data: np.ndarray, text_offsets: np.ndarray, inside: np.ndarray) -> Spa
     return Spans(data, text_offsets, edges[::2].copy(), edges[1::2].copy())
 
 
+def _lines(data: np.ndarray, text_offsets: np.ndarray) -> Spans:
+    ends = np.flatnonzero(data == ord("\n"))
+    return Spans(data, text_offsets, np.append(0, ends + 1)[:-1], ends)
+
+
+def split_lines(texts: pa.Array) -> Spans:
+    """The parts between line feeds, empty ones included. Null has one."""
+    return _lines(*_terminated_bytes(texts))
+
+
 def split_words(texts: pa.Array, lower: bool = False) -> Spans:
     """The matches of `WORD_PATTERN`, with A to Z in lower case if asked for. Null has none."""
     data, offsets = _terminated_bytes(pc.ascii_lower(texts) if lower else texts)
