@@ -3,6 +3,7 @@
 import os
 from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,3 +57,9 @@ def staged(rows: DataFrame, folder: str | None = None) -> DataFrame:
         return materialize_as_table(rows, folder)
     finally:
         conf.unset(_FREE_SHUFFLES)
+
+
+def release_unused_memory() -> None:
+    """Hand back what earlier tasks of this Python worker have freed and its allocators still hold."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()

@@ -23,15 +23,15 @@ from pyspark.sql import functions as F
 
 from shelfstream.llm.arrays import offsets_of
 from shelfstream.llm.files import new_file, new_folder, read_files
-from shelfstream.llm.runtime import decodable, staged, texts_of
+from shelfstream.llm.runtime import decodable, release_unused_memory, staged, texts_of
 from shelfstream.llm.simple8b import CodedIds
 from shelfstream.llm.tokenizing import Encoder, worker_encoder
 from shelfstream.llm.words import pieces
 from shelfstream.operators.groups import broadcast_if_few
 from shelfstream.operators.ordered import total_before, with_running
 
-CHUNK_TEXT_BYTES = 2 << 20
-CHUNKS_PER_FILE = 16
+CHUNK_TEXT_BYTES = 1 << 20
+CHUNKS_PER_FILE = 32
 
 _MAGIC = b"S8B1"
 _CHUNK_HEADER = struct.Struct("<4sIQQ")
@@ -78,6 +78,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     with new_folder(spark, folder) as target:
 
         def write_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            release_unused_memory()
             numbered = enumerate(pieces(batches, CHUNK_TEXT_BYTES))
             for number, group in groupby(numbered, lambda item: item[0] // CHUNKS_PER_FILE):
                 name, n_documents, n_tokens = f"tokens-{TaskContext.get().partitionId():07}-{number:05}.s8b", 0, 0
@@ -93,6 +94,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
 
 
 def _decode_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    release_unused_memory()
     for batch in batches:
         for start, content in zip(batch["start"].to_pylist(), batch["content"]):
             for documents, coded in read_chunks(content.as_buffer()):

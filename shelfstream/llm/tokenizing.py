@@ -177,7 +177,4 @@ class Encoder:
 def worker_encoder(definition: str) -> Encoder:
     """The encoder of this Python worker, kept from task to task. It uses the one core that a task has."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    # The tokenizer cannot reuse all memory that earlier tasks of this worker have freed, so that is handed back first.
-    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
-        pool.release_unused()
     return Encoder(definition)
