@@ -72,11 +72,11 @@ class Lookup:
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
         self.table, self.keys = materialize(table), list(keys)
-        self.size = _size_in_bytes(self.table)
+        self.is_small = _size_in_bytes(self.table) <= MAX_BROADCAST_BYTES
 
     def join(self, rows: DataFrame, spread_by: str, how: str = "inner") -> DataFrame:
         """A broadcast join if the table is small, and a salted one if not."""
-        if self.size <= MAX_BROADCAST_BYTES:
+        if self.is_small:
             return rows.join(F.broadcast(self.table), self.keys, how)
         return salted_join(rows, self.table, self.keys, spread_by, how)
 

@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfstream.operators.groups import Lookup, match_keys
+
 # The filter has at most this many words of 64 bits, which keeps it selective up to some 30 million keys.
 FILTER_WORDS = 1 << 21
 BITS_PER_KEY = 3
@@ -18,7 +20,9 @@ class KeyFilter:
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        hashed, one = F.xxhash64(*keys), F.lit(1).cast("bigint")
+        # A hash depends on the type, and the filtered rows may hold the same keys in another.
+        hashed = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
+        one = F.lit(1).cast("bigint")
         places = [F.shiftright(hashed, 58 - 6 * number).cast("int") for number in range(BITS_PER_KEY)]
         self._word = F.pmod(hashed, F.lit(FILTER_WORDS))
         self._bits = reduce(type(one).bitwiseOR, [F.call_function("shiftleft", one, place) for place in places])
@@ -35,6 +39,29 @@ class KeyFilter:
         return self._match(rows, "left_anti")
 
 
+def join_named(rows: DataFrame, names: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join of wide rows with a narrow table of any size that names some of them by their keys.
+
+    A small table is broadcast. With a larger one, hardly more than the named rows are shuffled.
+    """
+    named = Lookup(names, keys)
+    if named.is_small:
+        return rows.join(F.broadcast(named.table), named.keys)
+    return KeyFilter(named.table, keys).passing(rows).join(named.table, named.keys)
+
+
+def drop_named(rows: DataFrame, names: DataFrame) -> DataFrame:
+    """The wide rows that a table of keys, of any size, does not name. Null is a key like any other.
+
+    A small table is broadcast. With a larger one the rows are read twice, and nearly all that stay are not shuffled.
+    """
+    named = Lookup(names, names.columns)
+    if named.is_small:
+        return match_keys(rows, F.broadcast(named.table), named.keys, "left_anti")
+    suspects = KeyFilter(named.table, named.keys)
+    return suspects.failing(rows).union(match_keys(suspects.passing(rows), named.table, named.keys, "left_anti"))
+
+
 def count_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key, with its number of `copies`, where rows that share a key are equal.
 

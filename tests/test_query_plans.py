@@ -2,7 +2,11 @@
 
 import re
 
+import pytest
+
+from shelfstream.operators import groups
 from shelfstream.operators.events import current_brands
+from shelfstream.operators.key_filters import drop_named, join_named
 from shelfstream.operators.messages import check_syntax, read_messages, uppercase_payloads, with_message
 from shelfstream.operators.requests import screen_requests
 from shelfstream.plans.registry import named_queries
@@ -54,3 +58,23 @@ def test_the_topic_is_thinned_before_any_payload_is_shuffled(spark, small_dir, c
     nodes = re.findall(r"\bExchange|BroadcastHashJoin|FileScan parquet \[[^]]*message_data", capsys.readouterr().out)
     scan = next(place for place, node in enumerate(nodes) if node.startswith("FileScan"))
     assert nodes[scan - 2 : scan] == ["Exchange", "BroadcastHashJoin"]
+
+
+@pytest.mark.parametrize("filter_words", [1, 1 << 21])
+@pytest.mark.parametrize("broadcast_bytes", [-1, groups.MAX_BROADCAST_BYTES])
+def test_named_rows_are_exact_and_no_wide_row_is_shuffled_unfiltered(
+    spark, monkeypatch, capsys, broadcast_bytes, filter_words
+):
+    monkeypatch.setattr(groups, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr("shelfstream.operators.key_filters.FILTER_WORDS", filter_words)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = session.range(300).selectExpr("INT(NULLIF(id, 0)) AS key", "id AS content")
+    names = session.range(0, 400, 3).selectExpr("NULLIF(id, 0) AS key")
+    joined, others = join_named(rows, names, ["key"]), drop_named(rows, names)
+    for result in (joined, others):
+        result.explain()
+        nodes = re.findall(r"\bExchange|BroadcastHashJoin|Range", capsys.readouterr().out)
+        assert {nodes[place - 1] for place, node in enumerate(nodes) if node == "Range"} == {"BroadcastHashJoin"}
+    assert sorted(row.content for row in joined.collect()) == list(range(3, 300, 3))
+    assert sorted(row.content for row in others.collect()) == [n for n in range(300) if n % 3]
