@@ -53,7 +53,7 @@ def stream_ack_timeouts(spark: SparkSession, data_dir: str, output: str | None =
     output = output_folder(spark, output)
     inputs = [table_path(data_dir, name) for name in ("inbound_messages", "deliveries", "subscriptions")]
     timeouts.ack_timeouts_job(spark, *inputs, output)
-    return timeouts.read_timeouts(spark, output)
+    return timeouts.read_timeouts(spark, output, ended=True)
 
 
 def live_feed_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,11 +3,14 @@
 A stream-stream outer join needs watermarks, which would drop late rows and hold back the newest
 messages. Instead, both streams are recorded as narrow facts, and each batch checks anew the pairs of
 subscription and message that it touches. It therefore does not matter which stream is ahead.
+
+An unacknowledged message is kept in the table `waiting` until the streams have passed its deadline, and
+only then moves to `alerts`. A timely acknowledgement that is reported late takes the alert back.
 """
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfstream.operators.deliveries import DELIVERY_KEY, ack_time
@@ -28,18 +31,44 @@ FACT = (
 )
 
 
-def _alerts(spark: SparkSession, output: str) -> KeyedTable:
+def _tables(spark: SparkSession, output: str) -> list[KeyedTable]:
+    """The waiting messages and the alerts."""
     schema = "subscription_name STRING, message_id STRING, deadline TIMESTAMP, attempts BIGINT"
-    return KeyedTable(spark, f"{output}/alerts", schema, DELIVERY_KEY)
+    return [KeyedTable(spark, f"{output}/{name}", schema, DELIVERY_KEY) for name in ("waiting", "alerts")]
 
 
-def read_timeouts(spark: SparkSession, output: str, as_of: datetime | None = None) -> DataFrame:
+def read_timeouts(spark: SparkSession, output: str, as_of: datetime | None = None, ended: bool = False) -> DataFrame:
     """The owed messages that were not acknowledged in time.
 
-    While the streams run, pass `as_of` to leave out the messages that are still waiting for their deadline.
+    Quiet streams do not show that time passes. `as_of` therefore adds the waiting messages that were due before a
+    moment, and `ended` adds them all, for streams that will bring nothing more.
     """
-    alerts = _alerts(spark, output).read()
-    return alerts if as_of is None else alerts.where(F.col("deadline") < F.lit(as_of))
+    tables = _tables(spark, output)
+    finished = min(table.latest_version() for table in tables)
+    waiting, alerts = (table.read(before=finished + 1) for table in tables)
+    return alerts.unionByName(waiting.where(F.lit(ended) | (F.col("deadline") < F.lit(as_of))))
+
+
+def _progress(rows: DataFrame) -> Column:
+    """The time that the slower stream has reached in a batch. A stream that brought no rows has caught up."""
+    return rows.select(F.least(F.max("publish_time"), F.max("delivered_at"))).scalar()
+
+
+def _file_verdicts(verdicts: DataFrame, batch: Batch, output: str) -> None:
+    """Sort a batch's verdicts, and the waiting messages whose deadline it has passed, into the two tables."""
+    waiting, alerts = _tables(verdicts.sparkSession, output)
+    is_due, is_on_time = F.col("deadline") < _progress(batch.rows), F.col("is_on_time")
+    expired = waiting.read(before=batch.number).where(is_due).join(verdicts, DELIVERY_KEY, "left_anti")
+    raised = alerts.read(before=batch.number, among=verdicts.where(~is_on_time).select(DELIVERY_KEY))
+    changed = (
+        verdicts.unionByName(expired.withColumn("is_on_time", F.lit(False)))
+        .join(raised.select(*DELIVERY_KEY, F.lit(True).alias("was_due")), DELIVERY_KEY, "left")
+        .withColumn("is_due", F.coalesce("was_due", is_due))
+    )
+    with cached(changed):
+        waiting.upsert(changed.withColumn("is_deleted", is_on_time | F.col("is_due")), batch.number)
+        settled = changed.where(is_on_time | F.col("is_due"))
+        alerts.upsert(settled.withColumn("is_deleted", is_on_time), batch.number)
 
 
 def check_deadlines(facts: DataFrame) -> DataFrame:
@@ -81,7 +110,7 @@ def ack_timeouts_job(
         with cached(owed.unionByName(tried, allowMissingColumns=True).distinct()) as new:
             facts.upsert(new, batch.number)
             with cached(facts.read(among=new.select(DELIVERY_KEY).distinct())) as known:
-                verdicts = check_deadlines(known).withColumnRenamed("is_on_time", "is_deleted")
-                _alerts(spark, output).upsert(verdicts, batch.number)
+                with cached(check_deadlines(known)) as verdicts:
+                    _file_verdicts(verdicts, batch, output)
 
     incremental_load(messages.unionByName(attempts, allowMissingColumns=True), update, f"{output}/_checkpoint", pace)

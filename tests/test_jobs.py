@@ -341,6 +341,25 @@ def test_a_waiting_message_is_no_alert_until_its_deadline(spark, tmp_path, outpu
         assert values(timeouts.read_timeouts(spark, output, as_of=at(minute)), "message_id") == expected
 
 
+def test_an_alert_is_raised_once_the_streams_pass_the_deadline(spark, tmp_path, output):
+    cursors = add_file(tmp_path, "subscriptions", [{"subscription_name": "s", "start_time": at(0)}])
+
+    def attempt(message_id: str, minute: int, outcome: str) -> dict:
+        key = {"subscription_name": "s", "message_id": message_id}
+        return {"delivery_id": minute, **key, "delivered_at": at(minute), "outcome": outcome}
+
+    def alerts_after(messages: list[dict], attempts: list[dict]) -> list:
+        inputs = add_file(tmp_path, "inbound_messages", messages), add_file(tmp_path, "deliveries", attempts)
+        timeouts.ack_timeouts_job(spark, *inputs, cursors, output)
+        return values(timeouts.read_timeouts(spark, output), "message_id", "attempts")
+
+    backlog = [message("1", 0, {}), message("2", 0, {}), message("3", 30, {})]
+    assert alerts_after(backlog, [attempt("1", 10, "nack")]) == []
+    assert alerts_after([], [attempt("1", 11, "ack")]) == [("1", 1), ("2", 0)]
+    assert alerts_after([], [attempt("1", 2, "nack"), attempt("2", 3, "ack")]) == [("1", 2)]
+    assert values(timeouts.read_timeouts(spark, output, ended=True), "message_id") == ["1", "3"]
+
+
 def test_a_job_with_an_interval_keeps_following_the_topic(spark, tmp_path, output):
     def wait_for(expected: list) -> None:
         deadline = time.monotonic() + 120
