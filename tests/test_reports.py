@@ -1,6 +1,7 @@
 """Reports on a few rows with ties, nulls and boundaries, against results that were worked out by hand."""
 
 from datetime import date, timedelta
+from decimal import Decimal
 
 import pytest
 
@@ -245,6 +246,154 @@ def publish_metrics():
     return {"publish_requests": rows}, [(at(0), 2, 1, 1, 0, 0.5, 36, 36), (at(60), 1, 0, 0, 1, 1.0, 2, 2)]
 
 
+@case
+def decode_messages():
+    rows = [message("1", 0, b"a\xffb", eventtype="T", source="")] * 2 + [message("2", 1, None) | {"attributes": None}]
+    rows += [message("3", 2, " \ufffd", eventType="T")]
+    expected = [("1", at(0), "a\ufffdb", False, 3, None, "", 2)] * 2 + [("2", at(1), "", True, 0, None, None, 0)]
+    return {"inbound_messages": rows}, [*expected, ("3", at(2), " \ufffd", True, 4, "T", None, 1)]
+
+
+@case
+def compare_schema_regimes():
+    rows = [message("9", 0, event(), source="s"), message("10", 0, event(), source="s"), message("3", 0, {})]
+    rows += [message("4", 0, " "), message("5", 0, "[]"), message("6", 0, event(storeCount="many"))]
+    expected = [("s", 200, True, True, 2, "10"), (None, 500, True, True, 1, "3"), (None, 400, False, True, 1, "4")]
+    expected += [(None, 400, False, False, 1, "5"), (None, 400, True, True, 1, "6")]
+    return {"inbound_messages": rows * 2}, expected
+
+
+@case
+def duplicate_id_conflicts():
+    rows = [message("9", 1, '{"n":4.0, "_id":7}'), message("10", 1, {"_id": 7, "n": 4}), message("3", 2, {"_id": "7"})]
+    rows += [message("4", 0, {"_id": {"$oid": "a"}}), message("5", 0, {"_id": None}), message("6", 1, {"_id": None})]
+    stored = [document("a", {}), document("7", {}, ns="x.y")]
+    expected = [("9", "7", "10", True), ("3", "7", "10", False), ("4", "a", None, False)]
+    return {"inbound_messages": rows * 2, "stored_documents": stored}, expected
+
+
+@case
+def decode_extended_json():
+    body = {
+        "a/b": [{"$oid": "AB" * 12}, {"$oid": "ab", "other": {"$numberLong": str(2**63)}}],
+        "long": {"$numberLong": str(-(2**63))},
+        "time": {"$date": {"$numberLong": str(int(at(1).timestamp()) * 1_000)}},
+        "sums": [{"$numberDecimal": "0.000001"}, {"$numberDecimal": "0.0000001"}],
+    }
+    found = [("/a~1b/0", "$oid", True, "ab" * 12, None, None, None), ("/time", "$date", True, None, None, None, at(1))]
+    found += [("/long", "$numberLong", True, None, -(2**63), None, None)]
+    found += [("/sums/0", "$numberDecimal", True, None, None, Decimal("0.000001"), None)]
+    found += [("/sums/1", "$numberDecimal", False, *[None] * 4), ("/a~1b/1/other", "$numberLong", False, *[None] * 4)]
+    rows = [document("a", body), document("b", {"$oid": "ab" * 12}), document("c", [body])]
+    return {"later_documents": rows}, [(PRODUCTS, "a", *wrapper) for wrapper in found]
+
+
+@case
+def document_path_profile():
+    bodies = [{"a": [1, 2.5, None]}, {"a": {"~": True}}, {}, "no JSON"]
+    paths = [("/a", "array", 1), ("/a/*", "number", 2), ("/a/*", "null", 1), ("/a", "object", 1)]
+    rows = [document(str(n), body) for n, body in enumerate(bodies)]
+    return {"later_documents": rows}, [(PRODUCTS, *path, 1, 0.25) for path in [*paths, ("/a/~0", "boolean", 1)]]
+
+
+@case
+def cdc_replica_audit():
+    log = [change(1, "replace", "same", {"a": 4, "b": 1}), change(2, "delete", "gone"), change(3, "update", "old")]
+    log += [change(4, "insert", "late", {}, 21 * DAY), change(5, "insert", "extra", {}, 21 * DAY - 1)]
+    later = [document("same", '{"b":1,"a":4.0}'), document("gone", {}), document("old", {"a": 1}), document("late", {})]
+    tables = {"stored_documents": [document(name, {}) for name in ("gone", "old")], "later_documents": later}
+    found = [("gone", "missing_in_replica", 2), ("late", "missing_in_replica", None), ("old", "different", None)]
+    return tables | {"change_log": log * 2}, [(PRODUCTS, *row) for row in [*found, ("extra", "only_in_replica", 5)]]
+
+
+@case
+def cdc_compact_log():
+    log = [change(1, "insert", "a", {}, 9), change(2, "update", "a", "[]", 1), change(3, "update", "a")]
+    log += [change(4, "delete", "b", {}), change(5, "update", "c"), change(6, "drop", "a")]
+    expected = [(PRODUCTS, "a", 2, "update", at(1), "[]", 2), (PRODUCTS, "b", 4, "delete", at(0), None, 0)]
+    return {"change_log": log * 2}, expected
+
+
+@case
+def cdc_field_deltas():
+    first, second = {"n": 4, "in": {"x": "old", "y": None}, "on": 1}, {"in": {"x": "new", "z": {"a": 1}}, "on": True}
+    log = [change(1, "update", "a"), change(2, "replace", "a", second | {"n": 4.0}), change(3, "delete", "a")]
+    tables = {"stored_documents": [document("a", first)], "change_log": [*log, *log, change(4, "update", "a", {})]}
+    deltas = [("/in/x", "changed", "old", "new"), ("/in/y", "removed", None, None), ("/in/z", "added", None, None)]
+    return tables, [(2, path, PRODUCTS, "a", *rest) for path, *rest in [*deltas, ("/on", "changed", None, None)]]
+
+
+@case
+def collection_as_of():
+    log = [change(1, "update", "a", None, 14 * DAY), change(2, "delete", "b", minute=1)]
+    log += [change(4, "update", "c", "[2]", 3), change(3, "insert", "c", "[1]", 7)]
+    tables = {"stored_documents": [document("a", {}, -5), document("b", {})], "change_log": log * 2}
+    return tables, [(PRODUCTS, "a", at(-5), True, "{}"), (PRODUCTS, "c", at(3), False, "[2]")]
+
+
+@case
+def warehouse_markets():
+    offer = [None, {"country": "DE", "currency": 5, "channels": ["WEB", None, "WEB"]}, {"country": " ", "channels": []}]
+    rows = [edit("1", 0, brandId=None, supportedMarkets=offer), edit("2", 0, supportedMarkets=[])]
+    expected = [("1", 2, place, None, "DE", None, channel) for place, channel in enumerate(["WEB", None, "WEB"], 1)]
+    return {"inbound_messages": rows * 2}, [*expected, ("1", 1, 0, *[None] * 4), ("1", 3, 0, None, " ", None, None)]
+
+
+@case
+def warehouse_locales():
+    locales = {"zh_Hant_TW": {"tagline": "t", "marketingName": 5}, "de": {}, "_": {}, "fr_FR": None, "it_IT": "text"}
+    rows = [edit("1", 0, 9, localization=locales), edit("2", 5), edit("3", 0, brandId=None)]
+    expected = [("a", "zh_Hant_TW", "zh", "Hant_TW", None, "t"), ("a", "de", "de", None, None, None)]
+    return {"inbound_messages": rows}, [*expected, ("a", "_", "", "", None, None)]
+
+
+@case
+def warehouse_assets():
+    rows = [edit("1", 9, 1, logo={"url": "u"}, brandGallery=[{"url": "u"}, {"url": "u"}, None, {"url": 5}])]
+    rows += [edit("2", 4, logo=None, brandGallery=[{"url": "u"}]), edit("3", 0, brandId=None)]
+    expected = [("a", "logo", "u", 1, at(1), at(1), False), ("a", "gallery", "u", 2, at(1), at(4), True)]
+    return {"inbound_messages": rows * 2}, expected
+
+
+@case
+def warehouse_tags():
+    rows = [edit("1", 0), edit("2", 1, segments=[None, "x", 5, "x", "X"], standardFitTypes="x", certifications=["x"])]
+    rows += [edit("3", 0, brandId="b", segments=["x"], fitCapabilities=None, certifications=[])]
+    expected = [("a", "segment", "x", 2, 2), ("a", "segment", "X", 5, 1), ("a", "certification", "x", 1, 1)]
+    return {"inbound_messages": rows}, [*expected, ("b", "segment", "x", 1, 2)]
+
+
+@case
+def brand_identity_groups():
+    codes = [("a", "1"), ("b", "1"), ("b", "2"), ("Z", "2"), ("c", " "), ("d", " "), ("1", "3"), (None, "3")]
+    rows = [edit(str(n), 0, brandId=brand, enterpriseBrandCode=code) for n, (brand, code) in enumerate(codes)]
+    alone = [("c", "c", 1, 0), ("d", "d", 1, 0), ("1", "1", 1, 1)]
+    return {"inbound_messages": rows}, [*((brand, "Z", 3, 2) for brand in "abZ"), *alone]
+
+
+@case
+def event_flow_groups():
+    ids = [("t", "c"), ("t", None), ("u", "c"), ("c", " "), (" ", " ")]
+    rows = [edit(str(9 + n), n, traceId=trace, correlationId=other) for n, (trace, other) in enumerate(ids)]
+    linked = [(message_id, "10", 3, at(0)) for message_id in ("9", "10", "11")]
+    return {"inbound_messages": rows * 2}, [*linked, ("12", "12", 1, at(3)), ("13", "13", 1, at(4))]
+
+
+@case
+def stream_reject_rate():
+    rows = [message("1", 14.999, "[]")] * 3 + [message("2", 15, {})] * 27
+    shared = [(at(start), 30, 3, 0.1, False) for start in (-30, -15, 0)]
+    return {"inbound_messages": rows}, [(at(-45), 3, 3, 1.0, True), *shared, (at(15), 27, 0, 0.0, False)]
+
+
+@case
+def stream_hourly_events():
+    rows = [edit("1", 69, 59, retryCount=1), edit("2", 69.001, 59, isReplay=True), edit("3", 60, sourceSystem=None)]
+    rows += [edit("4", 0, -365 * DAY, retryCount="1"), message("5", 0, "{")]
+    expected = [(at(0), "CATALOG", 2, 1, 1, 1), (at(60), None, 1, 0, 0, 0), (at(-365 * DAY), "CATALOG", 1, 1, 0, 0)]
+    return {"inbound_messages": rows * 2}, expected
+
+
 @pytest.fixture(scope="module")
 def results(request, spark, tmp_path_factory):
     root = tmp_path_factory.mktemp("reports")
