@@ -33,12 +33,12 @@ _RESERVED_NAMES = [*FIXED_COLUMNS, "schema_version", "sparse_values", "batch"]
 # A path is common if it has one in this many of a week's values. That bounds how many are common at once.
 COMMON_ONE_IN = 1_000
 
-# The types of values that a column of each type holds, narrowest first.
+# The column types, narrowest first, and the types of values that each holds, likeliest first.
 HOLDS = {
-    "boolean": {"boolean"},
-    "bigint": {"bigint"},
-    "double": {"bigint", "double"},
-    "string": {"boolean", "bigint", "double", "string"},
+    "boolean": ["boolean"],
+    "bigint": ["bigint"],
+    "double": ["double", "bigint"],
+    "string": ["string", "bigint", "double", "boolean"],
 }
 
 _VALUE = "STRUCT<data_type: STRING, " + ", ".join(f"{name}_value: {name}" for name in HOLDS) + ">"
@@ -60,10 +60,12 @@ class InferredColumn(NamedTuple):
     name: str
     data_type: str
 
-    def read(self, values: Column) -> Column:
+    def read(self, values: str) -> Column:
         """The column's value in a map of typed values. Its path goes into the files, which is how a schema is kept."""
-        held = [values[self.path][f"{name}_value"].cast(self.data_type) for name in sorted(HOLDS[self.data_type])]
-        return F.coalesce(*held).alias(self.name, metadata={"path": self.path})
+        # The path is any text, so it enters the expression as bytes.
+        value = f"{values}[STRING(X'{self.path.encode().hex()}')]"
+        held = ", ".join(f"CAST({value}.{name}_value AS {self.data_type})" for name in HOLDS[self.data_type])
+        return F.expr(f"coalesce({held})").alias(self.name, metadata={"path": self.path})
 
 
 def _column_name(path: str, taken: set[str]) -> str:
@@ -82,8 +84,9 @@ def widen(columns: list[InferredColumn], common: dict[str, list[str]]) -> list[I
         taken = {*_RESERVED_NAMES, *(known.name for known in by_path.values())}
         column = by_path.get(path, InferredColumn(path, _column_name(path, taken), types[0]))
         needed = {column.data_type, types[0]}
-        needed |= HOLDS["double"].intersection(types) if needed <= HOLDS["double"] else set()
-        by_path[path] = column._replace(data_type=next(name for name, held in HOLDS.items() if needed <= held))
+        if needed.issubset(HOLDS["double"]):
+            needed.update(set(types).intersection(HOLDS["double"]))
+        by_path[path] = column._replace(data_type=next(name for name, held in HOLDS.items() if needed.issubset(held)))
     return list(by_path.values())
 
 
@@ -111,7 +114,7 @@ def _in_columns(events: DataFrame, columns: list[InferredColumn]) -> DataFrame:
     entries = F.transform("leaves", lambda leaf: F.struct(leaf.json_path, _typed_value(leaf.data_type, leaf.text)))
     sparse = F.map_filter("values", lambda path, value: ~F.concat(value.data_type, path).isin(held))
     return evaluate_once(events, values=F.map_from_entries(entries)).select(
-        *FIXED_COLUMNS, sparse.alias("sparse_values"), *(column.read(F.col("values")) for column in columns)
+        *FIXED_COLUMNS, sparse.alias("sparse_values"), *(column.read("values") for column in columns)
     )
 
 
@@ -158,15 +161,20 @@ class EvolvingTable:
                     write_version(rows.withColumn("batch", F.lit("first")), self.path, ["batch"])
 
     def read(self) -> DataFrame:
-        """All rows in the latest schema, with the `schema_version` that they were written in."""
-        table, latest = no_rows(self.spark, _EMPTY), self.columns()
-        for version, (rows, _) in self._versions().items():
+        """All rows in the latest schema, with the `schema_version` that they were written in.
+
+        A column that has not changed since a file was written is read from it as it is, so filters reach the scan.
+        """
+        table, written = no_rows(self.spark, _EMPTY), self._versions()
+        latest = written[max(written)][1] if written else []
+        for version, (rows, columns) in written.items():
             widened = {
                 column.name: F.coalesce(
                     *([F.col(column.name).cast(column.data_type)] if column.name in rows.columns else []),
-                    column.read(F.col("sparse_values")),
+                    column.read("sparse_values"),
                 )
                 for column in latest
+                if column not in columns
             }
             rows = rows.withColumns({"schema_version": F.lit(version), **widened}).drop("batch")
             table = table.unionByName(rows, allowMissingColumns=True)

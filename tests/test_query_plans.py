@@ -11,6 +11,7 @@ from shelfstream.operators.messages import check_syntax, read_messages, uppercas
 from shelfstream.operators.requests import screen_requests
 from shelfstream.plans.registry import named_queries
 from shelfstream.sources.readers import load_table
+from tests.builders import add_file, message
 
 QUERIES = named_queries()
 
@@ -40,6 +41,13 @@ def test_a_collection_is_picked_in_the_scan(spark, small_dir, capsys):
     assert "EqualTo(ns,catalog_db.products)" in plan_of(QUERIES["scan_collection"](spark, small_dir), capsys)
 
 
+def test_a_filter_on_an_inferred_column_reaches_the_scan(spark, tmp_path, capsys):
+    add_file(tmp_path, "inbound_messages", [message("1", 0, {"size": 1})])
+    table = QUERIES["warehouse_evolving_table"](spark, str(tmp_path))
+    plan = plan_of(table.where("size > 5").select("size"), capsys)
+    assert "GreaterThan(size,5)" in plan and "ReadSchema: struct<size:bigint>" in plan
+
+
 def test_a_ranking_is_cut_before_its_shuffle(spark, small_dir, capsys):
     assert "row_number(), 10, Partial" in plan_of(QUERIES["top_brands_by_country"](spark, small_dir), capsys)
 
