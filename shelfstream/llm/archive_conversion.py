@@ -1,17 +1,20 @@
 """Converting legacy ARC files to WARC, storing each payload once.
 
 A first pass lists the records with their payload digests, and only that narrow list is shuffled to find the repeats.
-A second pass turns each ARC file into one WARC file. Record ids follow from what a record is and where it lay, so a
-conversion can be repeated and gives the same bytes.
+A second pass turns each ARC file into one WARC file, and looks up that file's repeats in a list left for it, so no
+archive is ever shuffled. Record ids follow from what a record is and where it lay, so a conversion can be repeated and
+gives the same bytes.
 """
 
 import hashlib
 import ipaddress
+import json
 import re
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import lru_cache
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,9 +23,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelfstream.llm import warc
 from shelfstream.llm.arc import ArcRecord, Damage, read_arc
-from shelfstream.llm.files import new_file, new_folder, read_files
+from shelfstream.llm.files import new_file, new_folder, read_files, read_if_present
 from shelfstream.llm.runtime import staged
-from shelfstream.operators.groups import broadcast_if_few, lookup_join
+from shelfstream.operators.groups import lookup_join
 from shelfstream.sources.folders import Folder
 
 MIN_REVISIT_BYTES = 100
@@ -89,6 +92,31 @@ def _revisits(records: DataFrame, order: Sequence[Column | str], min_bytes: int)
     )
 
 
+@contextmanager
+def _revisit_lists(revisits: DataFrame, parent: str) -> Iterator[Callable[[str], dict[int, dict]]]:
+    """Write one list per archive to a temporary folder. Yields the function by which a task reads such a list."""
+    folder = Folder(revisits.sparkSession, f"{unquote(parent)}/_revisits")
+    uri = folder.uri()
+
+    def list_name(archive: str) -> str:
+        return f"{hashlib.sha256(archive.encode()).hexdigest()}.json"
+
+    def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for archive, found in zip(batch["archive"].to_pylist(), batch["revisits"]):
+                with new_file(uri, list_name(archive)) as stream:
+                    stream.write(json.dumps(found.as_py()).encode())
+            yield batch.select(["archive"])
+
+    def originals_by_offset(archive: str) -> dict[int, dict]:
+        listed = json.loads(read_if_present(uri, list_name(archive)) or "[]")
+        return {revisit["offset"]: revisit["original"] for revisit in listed}
+
+    with folder.created_for_now():
+        revisits.mapInArrow(write, "archive STRING").write.format("noop").mode("append").save()
+        yield originals_by_offset
+
+
 def _as_warc(archive: str, record: ArcRecord, original: dict | None) -> tuple[dict, bytes]:
     """The header fields and block of the WARC record that stands for an ARC record."""
     identity, (head, payload) = _identity(archive, record), _head_and_payload(record)
@@ -160,19 +188,18 @@ def convert_archives(
     records = staged(
         archives.mapInArrow(lambda files: warc.in_batches(_list_records(files), _LISTING), from_arrow_schema(_LISTING))
     )
-    work = archives.join(broadcast_if_few(_revisits(records, order, min_revisit_bytes)), "archive", "left")
-    with new_folder(spark, warc_folder) as target:
+    revisits = _revisits(records, order, min_revisit_bytes)
+    with new_folder(spark, warc_folder) as target, _revisit_lists(revisits, target) as originals_in:
 
         def convert(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for row in (row for batch in batches for row in batch.to_pylist()):
-                name = _warc_name(row["archive"])
-                originals = {revisit["offset"]: revisit["original"] for revisit in row["revisits"] or []}
+                name, originals = _warc_name(row["archive"]), originals_in(row["archive"])
                 with new_file(target, name) as stream:
                     for fields, block in _warc_records(row["archive"], name, row["content"], originals):
                         stream.write(warc.gzipped_record(fields, block, gzip_level))
                 yield pa.record_batch({"name": [name]})
 
-        work.mapInArrow(convert, "name STRING").write.format("noop").mode("append").save()
+        archives.mapInArrow(convert, "name STRING").write.format("noop").mode("append").save()
     return records.where(F.col("problem").isNotNull()).select("archive", "offset", "problem")
 
 

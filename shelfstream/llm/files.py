@@ -34,6 +34,15 @@ def new_file(folder_uri: str, name: str) -> Iterator[pa.NativeFile]:
     system.move(attempt, f"{folder}/{name}")
 
 
+def read_if_present(folder_uri: str, name: str) -> bytes | None:
+    """The content of a file that another task may have written."""
+    system, folder = FileSystem.from_uri(folder_uri)
+    if not system.get_file_info(f"{folder}/{name}").is_file:
+        return None
+    with system.open_input_stream(f"{folder}/{name}", compression=None) as stream:
+        return stream.read()
+
+
 def read_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     """`path` and `content` of the files whose names match. Spark reads files of up to 2 GB this way."""
     reader = prepare(spark).read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True)

@@ -101,8 +101,8 @@ def test_conversion_keeps_every_record_and_stores_a_payload_once(spark, tmp_path
     captures = rows_of(list_captures(spark, str(tmp_path / "warc")))
     assert sorted(row["payload_bytes"] for row in captures) == [0, 28, 99, 99, *[len(PAGE)] * 3, 3_000_000]
 
-    convert_archives(spark, str(source), str(tmp_path / "again"))
-    folders = [tmp_path / "warc", tmp_path / "again"]
+    convert_archives(spark, str(source), str(tmp_path / "once + 100% more" / "again"))
+    folders = [tmp_path / "warc", tmp_path / "once + 100% more" / "again"]
     first, second = ({path.name: path.read_bytes() for path in folder.iterdir()} for folder in folders)
     assert first == second and len(first) == 2
 
