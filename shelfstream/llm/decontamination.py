@@ -18,7 +18,8 @@ from shelfstream.llm.arrays import GOLDEN, offsets_of, owners_of, ranges, sorted
 from shelfstream.llm.runtime import decodable, prepare, staged, texts_of
 from shelfstream.llm.wand import BlockMaxIndex
 from shelfstream.llm.words import pieces, split_terms
-from shelfstream.operators.groups import broadcast_if_few, lookup_join, match_keys
+from shelfstream.operators.groups import lookup_join
+from shelfstream.operators.key_filters import drop_named
 
 # The usual BM25 constants for term saturation and length normalisation.
 K1, B = 1.2, 0.75
@@ -227,5 +228,4 @@ def drop_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     """The rows, with all their columns, in which no item has leaked."""
     text_hash = F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash")
     rows = docs.select(F.struct("*").alias("row"), "doc_id", text_hash)
-    leaked = broadcast_if_few(leaks.where("leaked").select("doc_id", "text_hash").distinct())
-    return match_keys(rows, leaked, ["doc_id", "text_hash"], "left_anti").select("row.*")
+    return drop_named(rows, leaks.where("leaked").select("doc_id", "text_hash").distinct()).select("row.*")

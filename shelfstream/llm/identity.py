@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfstream.operators.groups import broadcast_if_few
+from shelfstream.operators.key_filters import drop_named, join_named
 
 
 def one_row_per_id(docs: DataFrame) -> DataFrame:
@@ -15,7 +15,7 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
     repeated = counts.where(F.col("n_rows") > 1).select("doc_id")
     if not repeated.count():
         return docs
-    repeated, rows = broadcast_if_few(repeated), docs.select("doc_id", F.struct("*").alias("row"))
+    rows = docs.select("doc_id", F.struct("*").alias("row"))
     greatest = F.max_by("row", F.struct("row.text", F.to_json("row"))).alias("row")
-    chosen = rows.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(greatest)
-    return rows.join(repeated, "doc_id", "left_anti").unionByName(chosen).select("row.*")
+    chosen = join_named(rows, repeated, ["doc_id"]).groupBy("doc_id").agg(greatest)
+    return drop_named(rows, repeated).unionByName(chosen).select("row.*")

@@ -30,6 +30,7 @@ from shelfstream.llm.runtime import staged, texts_of
 from shelfstream.llm.shingles import as_fraction
 from shelfstream.llm.words import WORD_PATTERN, pieces, split_lines, split_words
 from shelfstream.operators.groups import broadcast_if_few, salted_join
+from shelfstream.operators.key_filters import join_named
 
 BLOCK_LINES = 2_048
 
@@ -197,8 +198,8 @@ def _words_at(texts: DataFrame, places: DataFrame) -> DataFrame:
             sets = to_lists(*sorted_sets(words.hashes().view(np.int64), words.offsets))
             yield pa.record_batch({"doc_id": batch["doc_id"].take(owners), "line": numbers, "words": sets})
 
-    wanted = broadcast_if_few(places.distinct().groupBy("doc_id").agg(F.collect_list("line").alias("numbers")))
-    return staged(texts.join(wanted, "doc_id").mapInArrow(pick, "doc_id LONG, line INT, words ARRAY<LONG>"))
+    wanted = places.distinct().groupBy("doc_id").agg(F.collect_list("line").alias("numbers"))
+    return staged(join_named(texts, wanted, ["doc_id"]).mapInArrow(pick, "doc_id LONG, line INT, words ARRAY<LONG>"))
 
 
 def _verified(pairs: DataFrame, words: DataFrame, threshold: Fraction) -> DataFrame:
@@ -223,7 +224,7 @@ def _kept_lines(texts: DataFrame, threshold: Fraction, block_lines: int) -> Data
     settled = staged(_verified(nearest, words, threshold))
 
     states = words.join(settled.withColumn("settled", F.lit(True)), _PLACE, "left")
-    involved = lines.join(broadcast_if_few(states.select(*_PLACE, F.col("settled").isNull().alias("open"))), _PLACE)
+    involved = join_named(lines, states.select(*_PLACE, F.col("settled").isNull().alias("open")), _PLACE)
     others = staged(_Search(threshold, shards, hot, exhaustive=True).run(involved).drop("distance").distinct())
     matched = broadcast_if_few(settled.union(_verified(others, words, threshold)))
     return lines.select(_PLACE).join(matched, _PLACE, "left_anti")

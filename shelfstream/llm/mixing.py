@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from shelfstream.llm import cube
 from shelfstream.llm.runtime import prepare, staged
 from shelfstream.llm.words import measure_texts, split_words
-from shelfstream.operators.groups import broadcast_if_few, lookup_join
+from shelfstream.operators.groups import lookup_join
+from shelfstream.operators.key_filters import join_named
 from shelfstream.operators.ordered import total_before, with_running
 
 # A block of about this many documents flies in one task, and leaves at most `PASSED_ON_UNITS` of them undecided.
@@ -140,7 +141,7 @@ def plan_mix(
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """The rows of the documents, with all their columns, each as often as the plan says."""
     key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), "row_key").alias("key")
-    wanted = broadcast_if_few(plan.where(F.col("copies") > 0).select("doc_id", "row_key", "copies"))
+    wanted = plan.where(F.col("copies") > 0).select(key, "copies")
     rows = docs.select(F.struct("*").alias("row"), "doc_id", _row_key().alias("row_key")).select("row", key)
-    repeated = rows.join(wanted.select(key, "copies"), "key").select("row", F.explode(F.sequence(F.lit(1), "copies")))
+    repeated = join_named(rows, wanted, ["key"]).select("row", F.explode(F.sequence(F.lit(1), "copies")))
     return repeated.select("row.*")

@@ -25,7 +25,8 @@ from shelfstream.llm.runtime import staged, texts_of
 from shelfstream.llm.shingles import as_fraction, shingle_hashes, shingle_sets, signatures
 from shelfstream.llm.words import pieces
 from shelfstream.operators.components import connected_components
-from shelfstream.operators.groups import Lookup, broadcast_if_few, lookup_join
+from shelfstream.operators.groups import Lookup, lookup_join
+from shelfstream.operators.key_filters import drop_named, join_named
 from shelfstream.session import shuffle_partitions
 
 # A block of a group has about this many sets at most, and this many shingles. A tile holds two blocks.
@@ -133,7 +134,7 @@ def _tiles(texts: DataFrame, seats: DataFrame, width: int) -> DataFrame:
 
     columns = "doc_id LONG, copies LONG, seats ARRAY<STRUCT<group: LONG, blocks: LONG>>, shingles BINARY"
     return (
-        texts.join(broadcast_if_few(seats), "doc_id")
+        join_named(texts, seats, ["doc_id"])
         .mapInArrow(with_sets, columns)
         .select("*", F.posexplode("seats").alias("rank", "seat"))
         .withColumn("block", F.pmod(F.xxhash64("doc_id"), "seat.blocks"))
@@ -188,7 +189,7 @@ def _link_groups(docs: DataFrame, width: int, threshold: Fraction, block_sets: i
     summaries = _summaries(texts, width, threshold)
     documents = _fold_equal_sets(summaries)
     folded_away = documents.where(F.col("doc_id") != F.col("set_id")).select("doc_id")
-    distinct = summaries.where(F.col("doc_id").isNotNull()).join(broadcast_if_few(folded_away), "doc_id", "left_anti")
+    distinct = drop_named(summaries.where(F.col("doc_id").isNotNull()), folded_away)
     expected = documents.select(F.sum(1 + F.col("n_shingles") * float(1 / threshold - 1))).first()[0] or 0
     members = staged(_groups(_shared_signatures(distinct, expected)).join(documents, "doc_id"))
     linked = _join_groups(texts, members, width, threshold, block_sets)
@@ -226,5 +227,5 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
     """Of each group of `near_duplicate_groups` the one row with the smallest id, with all its columns."""
     docs = one_row_per_id(docs)
     groups = _link_groups(docs, width, as_fraction(threshold), BLOCK_SETS)
-    later = broadcast_if_few(groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id"))
-    return docs.select("doc_id", F.struct("*").alias("row")).join(later, "doc_id", "left_anti").select("row.*")
+    later = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
+    return drop_named(docs.select("doc_id", F.struct("*").alias("row")), later).select("row.*")

@@ -3,8 +3,10 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
+from shelfstream.operators import groups
 from tests.llm.corpus import document_table, edited, odd_rows, prose, write_tables
 from tests.results import rows_of
 
@@ -21,7 +23,9 @@ def data_folder(folder: Path, rows: list[tuple], labels: dict[int, int | None])
     )
 
 
-def test_each_stage_takes_effect_and_a_rerun_resumes(spark, tmp_path):
+@pytest.mark.parametrize("broadcast_bytes", [groups.MAX_BROADCAST_BYTES, -1], ids=["few decisions", "many decisions"])
+def test_each_stage_takes_effect_and_a_rerun_resumes(spark, tmp_path, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(groups, "MAX_BROADCAST_BYTES", broadcast_bytes)
     good = [(n, prose(n, 60 + n), ["a", "b", None][n % 3]) for n in range(60)]
     # Deliberately corrupted texts.
     junk = [(n, prose(n, n - 40).replace(" ", "### "), "a") for n in range(100, 160)]
