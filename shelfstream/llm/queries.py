@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfstream.llm.collocations import best_collocations, find_collocations
 from shelfstream.llm.decontamination import find_leaks, leak_report, split_question_and_answer
+from shelfstream.llm.infilling import fill_in_middle, with_parts
 from shelfstream.llm.labelled import fold
 from shelfstream.llm.line_dedup import dedupe_lines
 from shelfstream.llm.mixing import cyclic_weights, measure_documents, plan_mix
@@ -12,6 +14,7 @@ from shelfstream.llm.perplexity import score_perplexity
 from shelfstream.llm.pitman_yor import train_language_model
 from shelfstream.llm.quality import RuleEnsemble, score_quality, train_quality_classifier
 from shelfstream.llm.repetition import check_repetition
+from shelfstream.llm.substring_dedup import remove_repeated_passages
 from shelfstream.llm.tables import load
 from shelfstream.llm.token_files import read_token_files, write_token_files
 from shelfstream.llm.tokenizing import tokenizer_path
@@ -109,3 +112,31 @@ def perplexity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = load(spark, data_dir, "documents")
     model = train_language_model(docs.where(fold(TEXT_FOLDS) != HELD_OUT_TEXTS))
     return _with_held_out(score_perplexity(docs, model), TEXT_FOLDS, HELD_OUT_TEXTS)
+
+
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut every run of 50 words that an earlier document has too, and give a digest of the words that are left."""
+    kept = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}+|[\x09-\x0D]", " "))
+    cleaned = remove_repeated_passages(load(spark, data_dir, "documents"), min_words=50)
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each language's 2,000 strongest phrases with their count `a`, their parts' `l` and `r`, and all words' `n`."""
+    found = find_collocations(load(spark, data_dir, "documents"), min_count=100, max_words=5)
+    letters = {"occurrences": "a", "left_count": "l", "right_count": "r", "lang_words": "n"}
+    best = best_collocations(found, per_language=2_000).withColumnsRenamed(letters)
+    return best.select("lang", "rank", "phrase", *letters.values(), "score")
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rearrange nine tenths of the documents for infilling, with digests of the result and of its inverse."""
+    return with_parts(fill_in_middle(load(spark, data_dir, "documents"))).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        F.length("prefix").cast("long").alias("prefix_chars"),
+        F.length("middle").cast("long").alias("middle_chars"),
+        F.sha2("text", 256).alias("output_sha256"),
+        F.sha2("restored", 256).alias("restored_sha256"),
+    )

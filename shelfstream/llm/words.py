@@ -110,6 +110,25 @@ def split_words(texts: pa.Array, lower: bool = False) -> Spans:
     return _runs(data, offsets, (data != ord(" ")) & ~between(data, "\t", "\r"))
 
 
+def split_at_stops(texts: pa.Array, stops: str) -> tuple[Spans, np.ndarray]:
+    """The words between spaces, tabs and stops, with A to Z in lower case, and whether a stop comes before each.
+
+    The stops are ASCII characters and include the line feed, so a text's first word follows one.
+    """
+    data, offsets = _terminated_bytes(pc.ascii_lower(texts))
+    is_stop = byte_class(stops)[data]
+    words = _runs(data, offsets, ~is_stop & (data != ord(" ")) & (data != ord("\t")))
+    follows_stop = np.zeros(len(words.starts) + 1, bool)
+    follows_stop[np.searchsorted(words.starts, np.append(0, np.flatnonzero(is_stop)))] = True
+    return words, follows_stop[:-1]
+
+
+def string_hashes(strings: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each whole string."""
+    data, offsets = _terminated_bytes(strings)
+    return span_hashes(data, offsets[:-1], offsets[1:] - 1)
+
+
 def split_terms(texts: pa.Array) -> Spans:
     """The runs of letters and digits, of any script, in lower case. The texts must be valid UTF-8.
 

@@ -8,9 +8,16 @@ from shelfstream.llm import queries
 from shelfstream.llm.tables import load
 from shelfstream.llm.toxicity import score_toxicity
 from tests.llm.corpus import stated_rows
-from tests.results import rows_of
+from tests.results import assert_same_rows, rows_of
 
-STATED = [queries.repetition_verdicts, queries.perplexity_scores, queries.similar_documents, queries.deduplicated_lines]
+STATED = [
+    queries.repetition_verdicts,
+    queries.perplexity_scores,
+    queries.similar_documents,
+    queries.deduplicated_lines,
+    queries.deduplicated_passages,
+    queries.infilling_examples,
+]
 
 
 @pytest.mark.parametrize("query", STATED, ids=lambda query: query.__name__)
@@ -22,6 +29,12 @@ def test_query_returns_what_its_sql_states(spark, small_dir, query):
             assert row[name] == (pytest.approx(value, rel=1e-9) if isinstance(value, float) else value)
 
 
+def test_top_collocations_are_what_their_sql_states(spark, small_dir):
+    expected = stated_rows(queries.top_collocations, small_dir)
+    assert expected
+    assert_same_rows(rows_of(queries.top_collocations(spark, small_dir)), expected)
+
+
 def recalls(judged: DataFrame, label: str) -> dict[int, float]:
     return dict(judged.groupBy(label).agg(F.avg((F.col("predicted") == F.col(label)).cast("int"))).collect())
 
