@@ -48,23 +48,52 @@ def _in_other_folds(counts: DataFrame, *keys: str) -> DataFrame:
     return counts.withColumn("fold", F.explode(others)).groupBy("fold", *keys).agg(*totals)
 
 
-def _scores(brands: DataFrame) -> DataFrame:
-    """The log probability, up to a constant, of each `category` for each `profile`, with add-one smoothing."""
+def _prior() -> Column:
+    """The score of a category for a profile of some `length` that has none of the category's terms."""
+    return F.log("brands") - F.col("length") * F.log("smoothed_uses")
+
+
+def _best_and_mass(scores: DataFrame, keys: list[str]) -> DataFrame:
+    """Per key the `best` score with its category, and the sum of the odds against that one, each times its `share`."""
+    best = scores.groupBy(*keys).agg(F.max(F.struct("score", "category")).alias("best"))
+    odds = F.exp(F.col("score") - F.col("best.score")) * F.col("share")
+    return scores.join(best, keys).groupBy(*keys, "best").agg(F.sum(odds.cast(EXACT)).cast("double").alias("mass"))
+
+
+def _suggestions(brands: DataFrame) -> DataFrame:
+    """The likeliest category of each `profile` and its probability, with add-one smoothing.
+
+    A profile meets only the categories with which it shares a term. What all categories score without any evidence
+    follows from the fold and the number of terms, and is added up once for each of those.
+    """
     labelled = brands.withColumnRenamed("brand_category", "category").where(F.col("category").isNotNull())
-    # Every brand has the empty term, which weighs nothing but makes every category a candidate.
-    term = F.explode(F.array_append("terms", "")).alias("term")
+    term = F.explode("terms").alias("term")
+    # One more than were seen, for the terms that no brand has.
+    vocabulary = brands.select(term).distinct().count() + 1
     sizes = labelled.groupBy("fold", "category").agg(F.count("*").alias("brands"), F.sum(F.size("terms")).alias("uses"))
+    sizes = _in_other_folds(sizes, "category").withColumn("smoothed_uses", F.col("uses") + vocabulary)
     counts = labelled.select("fold", "category", term).groupBy("fold", "category", "term").count()
-    asked = brands.dropDuplicates(["profile"]).select("profile", "fold", F.size("terms").alias("length"), term)
-    vocabulary = brands.select(term).distinct().count()
+    profiles = brands.dropDuplicates(["profile"]).withColumn("length", F.size("terms"))
+
+    lengths = profiles.groupBy("fold").agg(F.collect_set("length").alias("lengths"))
+    by_length = lookup_join(sizes, lengths, ["fold"], spread_by="category").withColumn("length", F.explode("lengths"))
+    priors = _best_and_mass(by_length.withColumns({"score": _prior(), "share": F.lit(1)}), ["fold", "length"])
+
+    asked = profiles.select("profile", "fold", "length", term)
     evidence = (
         salted_join(asked, _in_other_folds(counts, "category", "term"), ["fold", "term"], spread_by="profile")
         .groupBy("profile", "fold", "length", "category")
-        .agg(F.sum(F.when(F.col("term") != "", F.log1p("count")).otherwise(0).cast(EXACT)).alias("evidence"))
+        .agg(F.sum(F.log1p("count").cast(EXACT)).cast("double").alias("evidence"))
     )
-    score = F.log("brands") + F.col("evidence") - F.col("length") * F.log(F.col("uses") + vocabulary)
-    sized = lookup_join(evidence, _in_other_folds(sizes, "category"), ["fold", "category"], spread_by="profile")
-    return materialize(sized.select("profile", "category", score.alias("score")))
+    # The priors have counted these categories too, so only what the evidence adds to their odds is new.
+    gains = [(_prior() + F.col("evidence")).alias("score"), (-F.expm1(-F.col("evidence"))).alias("share")]
+    scores = lookup_join(evidence, sizes, ["fold", "category"], spread_by="profile").select("profile", "category", *gains)
+
+    unaided = lookup_join(profiles.select("profile", "fold", "length"), priors, ["fold", "length"], spread_by="profile")
+    both = _best_and_mass(materialize(scores), ["profile"]).unionByName(unaided.drop("fold", "length"))
+    whole = _best_and_mass(both.select("profile", "best.*", F.col("mass").alias("share")), ["profile"])
+    confidence = F.least(1 / F.col("mass"), F.lit(1.0)).alias("confidence")
+    return whole.select("profile", F.col("best.category").alias("predicted_category"), confidence)
 
 
 def predict_categories(brands: DataFrame) -> DataFrame:
@@ -76,12 +105,5 @@ def predict_categories(brands: DataFrame) -> DataFrame:
     fold = F.pmod(F.xxhash64("brand_id"), F.lit(FOLDS)).cast("int")
     described = brands.select("brand_id", "brand_category", fold.alias("fold"), F.sort_array(_terms()).alias("terms"))
     described = materialize(described.withColumn("profile", F.sha2(F.to_json(F.struct("fold", "terms")), 256)))
-    scores = _scores(described)
-    best = scores.groupBy("profile").agg(F.max(F.struct("score", "category")).alias("best"))
-    suggestions = (
-        scores.join(best, "profile")
-        .groupBy("profile", F.col("best.category").alias("predicted_category"))
-        .agg((1 / F.sum(F.exp(F.col("score") - F.col("best.score")).cast(EXACT)).cast("double")).alias("confidence"))
-    )
-    suggested = lookup_join(described, suggestions, ["profile"], spread_by="brand_id", how="left")
+    suggested = lookup_join(described, _suggestions(described), ["profile"], spread_by="brand_id", how="left")
     return suggested.select("brand_id", "brand_category", "predicted_category", "confidence")

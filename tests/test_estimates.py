@@ -1,5 +1,7 @@
 """Sketches stay within their error bounds, and models beat their baselines on held-out data."""
 
+import math
+import random
 from collections import Counter
 from datetime import timedelta
 
@@ -151,3 +153,20 @@ def test_every_one_of_many_categories_can_be_predicted(spark, tmp_path):
 def test_empty_tables_give_no_rows(spark, empty_dir, name):
     expected = models.FORECAST_HOURS if name == "forecast_topic_load" else 0
     assert len(rows_of(named_queries()[name](spark, empty_dir))) == expected
+
+
+def test_categories_and_confidences_equal_scoring_every_category(spark, tmp_path):
+    draw = random.Random(3)
+    brands = {f"B-{n}": (f"kind-{draw.randrange(9)}", draw.sample("abcdefghijklmno", n % 4)) for n in range(60)}
+    events = [{"brand": {"brandId": key, "brandCategory": kind, "segments": terms}} for key, (kind, terms) in brands.items()]
+    add_file(tmp_path, "inbound_messages", [message(str(n), n, content) for n, content in enumerate(events)])
+    rows = models.predict_brand_category(spark, str(tmp_path)).selectExpr("*", "pmod(xxhash64(brand_id), 5) AS fold").collect()
+    vocabulary = len({term for _, terms in brands.values() for term in terms}) + 1
+    for row in rows:
+        known, odds = [brands[other.brand_id] for other in rows if other.fold != row.fold], {}
+        for category, size in Counter(kind for kind, _ in known).items():
+            uses = Counter(term for kind, terms in known if kind == category for term in terms)
+            chances = [(uses[term] + 1) / (uses.total() + vocabulary) for term in brands[row.brand_id][1]]
+            odds[category] = size * math.prod(chances)
+        assert odds[row.predicted_category] == pytest.approx(max(odds.values()))
+        assert row.confidence == pytest.approx(max(odds.values()) / sum(odds.values()))
