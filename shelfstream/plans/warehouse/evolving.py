@@ -1,7 +1,8 @@
 """A typed table for schemaless events, whose columns are inferred and only ever widen.
 
 Every value of an event, at any depth and under any key, is stored with its type. Common paths have a column. What no
-column holds, because its path is sparse or its type is a stray, goes to the row's `sparse_values`.
+column holds goes to the row's `sparse_values`: a value of a sparse path or of a stray type, or a whole number that a
+column of doubles would round.
 
 Each schema has a folder of its own. Files are never rewritten: a reader casts the columns that were widened since, and
 fills those that were added from the sparse values.
@@ -12,7 +13,7 @@ import re
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
-from itertools import groupby
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,18 +21,22 @@ from pyspark.sql import functions as F
 
 from shelfstream.functions.json_trees import leaves
 from shelfstream.operators.fields import evaluate_once
-from shelfstream.operators.groups import lookup_join
-from shelfstream.operators.messages import read_messages
-from shelfstream.sources.readers import no_rows
+from shelfstream.operators.groups import lookup_join, unseen
+from shelfstream.operators.messages import distinct_messages, read_messages
+from shelfstream.sources.readers import no_rows, read_output
 from shelfstream.sources.scratch import materialize_as_table, working_folder
 from shelfstream.sources.writers import append_batch, current_version, versions, write_version
-from shelfstream.streaming.copies import new_messages
 
 FIXED_COLUMNS = ["message_id", "publish_time", "payload"]
 _RESERVED_NAMES = [*FIXED_COLUMNS, "schema_version", "sparse_values", "batch"]
 
-# A path is common if it has one in this many of a week's values. That bounds how many are common at once.
-COMMON_ONE_IN = 1_000
+# A path is common if one in this many of a week's events has it.
+COMMON_ONE_IN = 50
+# Of more common paths than this, a load gives columns to those that most events have. The others stay sparse.
+MAX_COLUMNS_PER_LOAD = 1_000
+
+# A double holds every whole number up to this size.
+EXACT_IN_DOUBLE = 2**53
 
 # The column types, narrowest first, and the types of values that each holds, likeliest first.
 HOLDS = {
@@ -53,6 +58,10 @@ def _typed_value(data_type: Column, text: Column) -> Column:
     return F.struct(data_type.alias("data_type"), *typed)
 
 
+def _fits_double(whole_number: Column) -> Column:
+    return whole_number.between(-EXACT_IN_DOUBLE, EXACT_IN_DOUBLE)
+
+
 class InferredColumn(NamedTuple):
     """A column, and the JSON Pointer to its value in an event."""
 
@@ -64,9 +73,22 @@ class InferredColumn(NamedTuple):
         """The column's value in a map of typed values. Its path goes into the files, which is how a schema is kept."""
         # The path is any text, so it enters the expression as bytes.
         value = f"{values}[STRING(X'{self.path.encode().hex()}')]"
-        held = ", ".join(f"CAST({value}.{name}_value AS {self.data_type})" for name in HOLDS[self.data_type])
+        typed = {name: f"{value}.{name}_value" for name in HOLDS[self.data_type]}
+        if self.data_type == "double":
+            whole = typed["bigint"]
+            typed["bigint"] = f"if({whole} >= -{EXACT_IN_DOUBLE} AND {whole} <= {EXACT_IN_DOUBLE}, {whole}, NULL)"
+        held = ", ".join(f"CAST({each} AS {self.data_type})" for each in typed.values())
         return F.expr(f"coalesce({held})").alias(self.name, metadata={"path": self.path})
 
+    def entry(self, condition: Column) -> Column:
+        """The column's value as an entry of a map of typed values, where a condition holds."""
+        value = _typed_value(F.lit(self.data_type), F.col(self.name).cast("string"))
+        return F.when(condition, F.struct(F.lit(self.path), value)).cast(f"STRUCT<key: STRING, value: {_VALUE}>")
+
+
+def _sparse_entries_and(entries: list[Column]) -> Column:
+    return F.concat(F.map_entries("sparse_values"), F.array_compact(F.array(*entries)))
+
 
 def _column_name(path: str, taken: set[str]) -> str:
     words = re.sub(r"(?<=[a-z0-9])(?=[A-Z])|[^A-Za-z0-9]+", "_", path).strip("_").lower()
@@ -91,20 +113,29 @@ def widen(columns: list[InferredColumn], common: dict[str, list[str]]) -> list[I
 
 
 def _common_paths(events: DataFrame) -> dict[date, dict[str, list[str]]]:
-    """Per week, its common paths, each with the types found there, commonest first."""
+    """The common paths with their types, commonest first, under the first week in which they are found so."""
     paths = (
         events.select("week", F.inline("leaves"))
         .groupBy("week", "json_path", "data_type")
         .count()
         .groupBy("week", "json_path")
         .agg(
-            F.sum("count").alias("values"),
+            F.sum("count").alias("events"),
             F.sort_array(F.collect_list(F.struct(-F.col("count"), "data_type")))["data_type"].alias("types"),
         )
     )
-    totals = events.groupBy("week").agg(F.sum("size").alias("all_values"))
-    is_common = (F.col("values") * COMMON_ONE_IN >= F.col("all_values")) | (F.col("json_path") == "")
-    rows = sorted(lookup_join(paths, totals, ["week"], spread_by="json_path").where(is_common).collect())
+    totals = events.groupBy("week").agg(F.count("*").alias("all_events"))
+    commonest = (
+        lookup_join(paths, totals, ["week"], spread_by="json_path")
+        .where(F.col("events") * COMMON_ONE_IN >= F.col("all_events"))
+        .groupBy("json_path", "types")
+        .agg(F.min("week").alias("week"), F.sum("events").alias("events"))
+        .groupBy("json_path")
+        .agg(F.sum("events").alias("events"), F.collect_list(F.struct("week", "json_path", "types")).alias("findings"))
+        .orderBy(F.desc("events"), "json_path")
+        .limit(MAX_COLUMNS_PER_LOAD + 1)
+    )
+    rows = sorted(finding for path in commonest.collect() for finding in path.findings)
     weeks = groupby(rows, key=lambda row: row.week)
     return {week: {row.json_path: row.types for row in found if row.json_path} for week, found in weeks}
 
@@ -112,7 +143,13 @@ def _common_paths(events: DataFrame) -> dict[date, dict[str, list[str]]]:
 def _in_columns(events: DataFrame, columns: list[InferredColumn]) -> DataFrame:
     held = ["object", *(name + column.path for column in columns for name in HOLDS[column.data_type])]
     entries = F.transform("leaves", lambda leaf: F.struct(leaf.json_path, _typed_value(leaf.data_type, leaf.text)))
-    sparse = F.map_filter("values", lambda path, value: ~F.concat(value.data_type, path).isin(held))
+    doubles = [column.path for column in columns if column.data_type == "double"]
+
+    def is_sparse(path: Column, value: Column) -> Column:
+        would_round = _fits_double(value.bigint_value).eqNullSafe(False) & path.isin(doubles)
+        return ~F.concat(value.data_type, path).isin(held) | would_round
+
+    sparse = F.map_filter("values", is_sparse)
     return evaluate_once(events, values=F.map_from_entries(entries)).select(
         *FIXED_COLUMNS, sparse.alias("sparse_values"), *(column.read("values") for column in columns)
     )
@@ -145,16 +182,19 @@ class EvolvingTable:
         a new one, and weeks that share a schema are written together. An event that is nested too deeply to parse has
         only its payload, and a sparse value that says so.
         """
-        pending = read_messages(new_messages(messages, self.path)).select(FIXED_COLUMNS)
-        parsed = evaluate_once(pending, leaves=leaves("payload")).withColumn("size", F.size("leaves"))
-        weekly = parsed.where(F.col("size") > 0).withColumn("week", F.trunc("publish_time", "week"))
+        loaded = read_output(self.spark, self.path, "message_id STRING, publish_time TIMESTAMP")
+        pending = unseen(distinct_messages(messages), loaded, ["message_id"], rising="publish_time")
+        parsed = evaluate_once(read_messages(pending).select(FIXED_COLUMNS), leaves=leaves("payload"))
+        weekly = parsed.where(F.size("leaves") > 0).withColumn("week", F.trunc("publish_time", "week"))
         with working_folder(self.spark) as folder:
             events, schemas = materialize_as_table(weekly, folder), {}
             columns = written = self.columns()
             for week, common in _common_paths(events).items():
-                columns = schemas[week] = widen(columns, common)
-            for columns, weeks in groupby(schemas, key=schemas.get):
-                rows = _in_columns(events.where(F.col("week").isin(list(weeks))), columns)
+                if (widened := widen(columns, common)) != columns or not schemas:
+                    columns = schemas[week] = widened
+            for start, end in pairwise([*schemas, date.max]):
+                columns = schemas[start]
+                rows = _in_columns(events.where((F.col("week") >= start) & (F.col("week") < end)), columns)
                 if columns == written and versions(self.spark, self.path):
                     append_batch(rows, current_version(self.spark, self.path))
                 else:
@@ -176,6 +216,12 @@ class EvolvingTable:
                 for column in latest
                 if column not in columns
             }
+            doubles = {column.name for column in latest if column.data_type == "double"}
+            if whole := [column for column in columns if column.data_type == "bigint" and column.name in doubles]:
+                rounded = {column: _fits_double(F.col(column.name)).eqNullSafe(False) for column in whole}
+                widened |= {column.name: F.when(~rounded[column], widened[column.name]) for column in whole}
+                entries = [column.entry(rounded[column]) for column in whole]
+                widened["sparse_values"] = F.map_from_entries(_sparse_entries_and(entries))
             rows = rows.withColumns({"schema_version": F.lit(version), **widened}).drop("batch")
             table = table.unionByName(rows, allowMissingColumns=True)
         return table
@@ -184,13 +230,6 @@ class EvolvingTable:
         """One row per value of every event: `message_id`, `json_path`, `data_type`, and a column per type."""
         parts = [no_rows(self.spark, _EMPTY).select("message_id", F.explode("sparse_values"))]
         for rows, columns in self._versions().values():
-            entries = [
-                F.when(
-                    F.col(name).isNotNull(),
-                    F.struct(F.lit(path), _typed_value(F.lit(data_type), F.col(name).cast("string"))),
-                ).cast(f"STRUCT<key: STRING, value: {_VALUE}>")
-                for path, name, data_type in columns
-            ]
-            both = F.concat(F.map_entries("sparse_values"), F.array_compact(F.array(*entries)))
-            parts.append(rows.select("message_id", F.inline(both)))
+            entries = [column.entry(F.col(column.name).isNotNull()) for column in columns]
+            parts.append(rows.select("message_id", F.inline(_sparse_entries_and(entries))))
         return reduce(DataFrame.union, parts).select("message_id", F.col("key").alias("json_path"), "value.*")

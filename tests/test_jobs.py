@@ -321,6 +321,19 @@ def test_the_evolving_table_widens_and_keeps_old_rows_readable(spark, table, out
     assert [json.loads(payload) for _, payload in values(result, "message_id", "payload")] == loads_in_turn
 
 
+def test_a_wide_event_costs_no_column_and_no_whole_number_is_rounded(spark, table, output):
+    evolving, large = EvolvingTable(spark, output), 2**53 + 1
+    contents = [{"n": large}, *[{"n": 1}] * 59, {"n": 1, **{f"k{n}": n for n in range(62_000)}}]
+    evolving.load(table("inbound_messages", *[message(str(n), 0, content) for n, content in enumerate(contents)]))
+    assert [tuple(column) for column in evolving.columns()] == [("/n", "n", "bigint")]
+    evolving.load(table("inbound_messages", message("a", 1, {"n": 2.5}), message("b", 1, {"n": -large})))
+    some = F.col("message_id").isin("0", "1", "a", "b")
+    rows = evolving.read().where(some).withColumn("whole", F.col("sparse_values")["/n"].bigint_value)
+    expected = [("0", None, large), ("1", 1, None), ("a", 2.5, None), ("b", None, -large)]
+    assert values(rows, "message_id", "n", "whole") == expected
+    assert values(evolving.values().where(some).dropna(subset="bigint_value"), "bigint_value") == [-large, 1, large]
+
+
 def test_a_late_event_unites_two_sessions(spark, tmp_path, output):
     def run(*minutes: int) -> list:
         edits = [message(str(n), 999, event(eventTimestamp=at(n).isoformat(), brandId=f"B-{n // 40}")) for n in minutes]
