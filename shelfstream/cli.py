@@ -4,12 +4,11 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from shelfstream.jobs.publish import publish_job
 from shelfstream.plans.registry import named_queries
 from shelfstream.session import build_session
-from shelfstream.sources.endpoints import Place
 from shelfstream.sources.writers import write_version
 from shelfstream.streaming import (
     brands,
@@ -25,6 +24,8 @@ from shelfstream.streaming import (
     timeouts,
     warehouse,
 )
+from shelfstream.streaming.deliveries import Consumers
+from shelfstream.streaming.nacks import Backoff
 from shelfstream.streaming.runner import MAX_BATCH_BYTES, Pace
 
 JOBS = {
@@ -41,6 +42,7 @@ JOBS = {
     "route-by-type": consumers.route_by_type_job,
     "dedupe-events": consumers.dedupe_events_job,
     "cdc": change_feed.cdc_job,
+    "snapshot-then-follow": change_feed.snapshot_then_follow_job,
     "follow-inserts": change_feed.follow_inserts_job,
     "request-to-change-feed": change_feed.request_to_change_feed_job,
     "change-feed-to-warehouse": warehouse.change_feed_to_warehouse_job,
@@ -62,11 +64,17 @@ def instant(text: str) -> datetime:
     return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
+def backoff(text: str) -> Backoff:
+    """The first wait in seconds, and after a comma the longest."""
+    return Backoff(*[timedelta(seconds=float(seconds)) for seconds in text.split(",")])
+
+
 _OPTION_KINDS = {
     bool: {"action": argparse.BooleanOptionalAction},
     datetime: {"type": instant},
     datetime | None: {"type": instant},
-    Sequence[Place]: {"nargs": "+"},
+    Consumers: {"nargs": "+"},
+    Backoff | None: {"type": backoff, "metavar": "SECONDS[,LONGEST]"},
 }
 
 
@@ -79,7 +87,7 @@ def _add_command(commands, name: str, function: Callable) -> argparse.ArgumentPa
             parser.add_argument("--interval", help='keep running, with a batch this often, such as "10 seconds"')
             parser.add_argument("--max-files", type=int, help="the most input files to take into one batch")
             parser.add_argument("--max-bytes", type=int, default=MAX_BATCH_BYTES, help="or else the most bytes")
-        elif "Callable" not in str(parameter.annotation):
+        elif parameter.annotation in _OPTION_KINDS or "Callable" not in str(parameter.annotation):
             parser.add_argument(
                 f"--{parameter.name.replace('_', '-')}",
                 required=parameter.default is parameter.empty,

@@ -1,25 +1,30 @@
 """Publishing requests to a topic."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfstream.operators.groups import unseen
 from shelfstream.operators.requests import (
     DEFAULT_SOURCE,
+    OK,
     attach_attributes,
     bind_events,
     check_rules,
     classify_rejects,
-    is_accepted,
     publish_receipts,
     require_event_type,
     screen_requests,
 )
-from shelfstream.sources.readers import read_input, read_output
-from shelfstream.sources.schemas import REQUEST
+from shelfstream.sources.endpoints import Endpoint, Place
+from shelfstream.sources.folders import Folder
+from shelfstream.sources.indexed_tables import IndexedTable
+from shelfstream.sources.journals import Journal
+from shelfstream.sources.readers import Source, as_struct, read_input, read_output
+from shelfstream.sources.schemas import MESSAGE, REQUEST
 from shelfstream.sources.scratch import cached
-from shelfstream.sources.topics import publish_messages
-from shelfstream.sources.writers import append_batch, numbered_run, replace_table
+from shelfstream.sources.writers import numbered_run, replace_table, write_once
 
 RECEIPT = (
     "request_id BIGINT, received_at TIMESTAMP, status_code INT, result STRING, message_id STRING, "
@@ -29,6 +34,8 @@ ERROR = (
     "request_id BIGINT, status_code INT, error_code STRING, error_message STRING, error_time TIMESTAMP, "
     "error_path STRING, details ARRAY<STRING>, payload STRING, run_number INT"
 )
+# A request in the form of a message. The data of a refused one is its payload as it came.
+_SCREENED = f"{MESSAGE}, request_id BIGINT, status_code INT"
 
 
 def read_receipts(spark: SparkSession, output: str) -> DataFrame:
@@ -48,25 +55,55 @@ def read_answers(spark: SparkSession, output: str) -> DataFrame:
     return read_receipts(spark, output).unionByName(errors, allowMissingColumns=True)
 
 
-def publish_requests(requests: DataFrame, topic: str, output: str, run_number: int, source: str) -> None:
-    """Give each request that has no answer yet a message and a receipt, or an error record.
+class Publisher:
+    """Gives each request a message and a receipt, or an error record, and none of them twice.
 
-    The topic is written first and takes each message id once. So a receipt always has its message, and
-    a failure before the receipts does not lead to a second message.
+    A batch is parsed in one pass, by one write with a hidden folder per status code. The folder of the accepted requests
+    then becomes a batch of the topic by a rename. Receipts are read off its narrow columns, and errors off the other
+    folders. The errors come last and so mark a batch as done; one that is not is finished before the next begins.
     """
-    waiting = unseen(requests, read_answers(requests.sparkSession, output), ["request_id"], rising="request_id")
-    run = {"run_number": F.lit(run_number)}
-    with cached(screen_requests(waiting)) as screened:
-        messages = attach_attributes(screened.where(is_accepted()), source)
-        publish_messages(messages, topic)
-        append_batch(publish_receipts(messages).withColumns(run), f"{output}/receipts")
-        append_batch(classify_rejects(screened.where(~is_accepted())).withColumns(run), f"{output}/errors")
-
 
-def publish_job(spark: SparkSession, requests: str, topic: str, output: str, source: str = DEFAULT_SOURCE) -> None:
+    def __init__(self, spark: SparkSession, topic: Place, output: str, run_number: int, source: str = DEFAULT_SOURCE):
+        self._spark, self._topic, self._source = spark, Endpoint.of(topic), source
+        self._run = {"run_number": F.lit(run_number)}
+        self._receipts = IndexedTable(spark, Endpoint(f"{output}/receipts"), RECEIPT)
+        self._errors = IndexedTable(spark, Endpoint(f"{output}/errors"), ERROR)
+        # Tells this output's batches from those of the topic's other writers.
+        self._name = Journal(spark, f"{output}/_publisher").first(uuid.uuid4().hex)
+
+    def publish(self, requests: DataFrame) -> None:
+        """Publish those of the requests that have no answer yet."""
+        number = self._errors.last_batch() + 1
+        if Folder(self._spark, self._outcomes(number)).exists():
+            self._answer(number)
+            number += 1
+        ids = requests.select("request_id")
+        waiting = unseen(requests, self._receipts.values(ids).union(self._errors.values(ids)), ids.columns)
+        screened = attach_attributes(screen_requests(waiting), self._source).select(as_struct(_SCREENED).names)
+        write_once(screened, self._outcomes(number), ["status_code"])
+        self._answer(number)
+
+    def _outcomes(self, number: int) -> Endpoint:
+        return self._topic / f"_outcomes/{self._name}-{number}"
+
+    def _requests_in(self, folder: Endpoint) -> DataFrame:
+        rows = read_output(self._spark, folder, _SCREENED)
+        return rows.withColumns({"received_at": F.col("publish_time"), "payload": F.col("message_data").cast("string")})
+
+    def _answer(self, number: int) -> None:
+        outcomes, published = self._outcomes(number), self._topic / f"batch={self._name}-{number}"
+        accepted = Folder(self._spark, outcomes / f"status_code={OK}")
+        if accepted.exists():
+            accepted.move_to(published.path)
+        messages = self._requests_in(published).withColumn("status_code", F.lit(OK))
+        self._receipts.append(publish_receipts(messages).withColumns(self._run), number)
+        self._errors.append(classify_rejects(self._requests_in(outcomes)).withColumns(self._run), number)
+
+
+def publish_job(spark: SparkSession, requests: Source, topic: Place, output: str, source: str = DEFAULT_SOURCE) -> None:
     """Publish a table of raw requests as normalised messages, with a receipt or an error for each."""
     with numbered_run(spark, output) as run_number:
-        publish_requests(read_input(spark, requests, REQUEST), topic, output, run_number, source)
+        Publisher(spark, topic, output, run_number, source).publish(read_input(spark, requests, REQUEST))
 
 
 def validate_requests(requests: DataFrame, output: str) -> DataFrame:

@@ -7,7 +7,9 @@ from shelfstream.functions.json_text import equal_as_json
 from shelfstream.functions.text import folder_name, split_once
 from shelfstream.operators.documents import DOCUMENT_KEY, export_documents
 from shelfstream.operators.groups import last_by
+from shelfstream.operators.key_filters import KeyFilter
 from shelfstream.operators.messages import attribute_map
+from shelfstream.sources.scratch import materialize
 
 # The letters by which change events name a write, and a document read for the snapshot.
 OPS = {"insert": "c", "update": "u", "replace": "u", "delete": "d"}
@@ -59,7 +61,20 @@ def timeline(documents: DataFrame, log: DataFrame) -> DataFrame:
     return change_rows(log).drop("captured_at").unionByName(stored, allowMissingColumns=True)
 
 
-def store_differences(old: DataFrame, new: DataFrame) -> DataFrame:
+def digest(body: str) -> Column:
+    """What stands in for a body in a shuffle: 16 bytes of its SHA-256."""
+    return F.unhex(F.substring(F.sha2(body, 256), 1, 32))
+
+
+def changed_documents(old_digests: DataFrame, new_digests: DataFrame) -> KeyFilter:
+    """A filter for the documents whose digest, in `body`, is not the same in two copies of a store."""
+    old = old_digests.select(*DOCUMENT_KEY, F.col("body").alias("old_digest"))
+    both = old.join(new_digests.select(*DOCUMENT_KEY, "body"), DOCUMENT_KEY, "full")
+    changed = both.where(~F.col("old_digest").eqNullSafe(F.col("body"))).select(DOCUMENT_KEY)
+    return KeyFilter(materialize(changed), DOCUMENT_KEY)
+
+
+def compare_bodies(old: DataFrame, new: DataFrame) -> DataFrame:
     """The documents whose `before_body` and `after_body` are not equal as JSON; null stands for absent."""
     before, after = F.col("before_body"), F.col("after_body")
     agrees = F.when(before.isNull(), after.isNull()).when(after.isNull(), False).otherwise(equal_as_json(before, after))
@@ -70,6 +85,12 @@ def store_differences(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+def store_differences(old: DataFrame, new: DataFrame) -> DataFrame:
+    """`compare_bodies` for whole copies. Digests are joined first, so hardly a body is shuffled that kept its text."""
+    changed = changed_documents(*[copy.withColumn("body", digest("body")) for copy in (old, new)])
+    return compare_bodies(changed.passing(old), changed.passing(new))
+
+
 def _change_events(rows: DataFrame, op: Column, at: Column, body: Column, seq: Column) -> DataFrame:
     return rows.select(
         *DOCUMENT_KEY,
@@ -90,6 +111,12 @@ def cdc_inserts(documents: DataFrame) -> DataFrame:
     return cdc_snapshot(documents).withColumn("op", F.lit(OPS["insert"]))
 
 
+def cdc_snapshot_or_insert(documents: DataFrame, was_there: Column) -> DataFrame:
+    """A read event for each document that was there when the feed started, and a create event for each other."""
+    op = F.when(was_there, SNAPSHOT_OP).otherwise(OPS["insert"])
+    return _change_events(documents, op, F.col("inserted_at"), F.col("body"), F.lit(None))
+
+
 def cdc_log_events(changes: DataFrame) -> DataFrame:
     """An event for each change of the log."""
     op = F.coalesce(*[F.when(F.col("op_type") == op_type, letter) for op_type, letter in OPS.items()])

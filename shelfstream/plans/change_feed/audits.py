@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from shelfstream.functions.instants import millis_between
 from shelfstream.operators.changes import (
     change_rows,
+    changed_documents,
+    compare_bodies,
+    digest,
     is_delete,
     is_effective,
     is_insert,
     is_update,
     last_writes,
-    store_differences,
     timeline,
 )
 from shelfstream.operators.documents import DOCUMENT_KEY
@@ -25,14 +27,20 @@ POLL_INTERVAL_MS = 1_000
 
 
 def replay_differences(first_copy: DataFrame, log: DataFrame, later_copy: DataFrame, taken_at: datetime) -> DataFrame:
-    """Where the first copy, with the log applied up to the later copy's time, differs from that copy."""
-    replica = last_writes(timeline(first_copy, log.where(F.col("changed_at") < F.lit(taken_at))))
+    """Where the first copy, with the log applied up to the later copy's time, differs from that copy.
+
+    The log is first replayed on digests, and then on the bodies of just those documents whose digests disagree.
+    """
+    writes = timeline(first_copy, log.where(F.col("changed_at") < F.lit(taken_at)))
+    replayed = last_writes(writes.withColumn("full_document", digest("full_document")))
+    changed = changed_documents(replayed, later_copy.withColumn("body", digest("body")))
+    differences = compare_bodies(last_writes(changed.passing(writes)), changed.passing(later_copy))
     finding = (
         F.when(F.col("before_body").isNull(), "missing_in_replica")
         .when(F.col("after_body").isNull(), "only_in_replica")
         .otherwise("different")
     )
-    return store_differences(replica, later_copy).select(*DOCUMENT_KEY, finding.alias("finding"), "last_change_seq")
+    return differences.select(*DOCUMENT_KEY, finding.alias("finding"), "last_change_seq")
 
 
 def sequence_faults(documents: DataFrame, log: DataFrame) -> DataFrame:

@@ -7,7 +7,8 @@ from shelfstream.operators.key_filters import count_copies
 from shelfstream.operators.messages import read_messages
 from shelfstream.sources.endpoints import Endpoint, Place
 from shelfstream.sources.readers import read_output
-from shelfstream.streaming.subscriptions import DELIVERED, Nacked
+from shelfstream.streaming.nacks import Nacked
+from shelfstream.streaming.subscriptions import DELIVERED
 
 LIVE_FEED = "live-feed"
 FEEDS = ("feed_1", "feed_2", "feed_3")

@@ -1,7 +1,7 @@
 """Insert-only collections of schemaless documents."""
 
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from shelfstream.operators.groups import unseen
 from shelfstream.operators.messages import distinct_messages, message_text
 from shelfstream.sources.endpoints import Endpoint, Place
 from shelfstream.sources.indexed_tables import IndexedTable
+from shelfstream.sources.readers import Limit
 from shelfstream.sources.schemas import DOCUMENT, MESSAGE, MESSAGE_COLUMNS
 from shelfstream.sources.scratch import cached
 from shelfstream.sources.writers import replace_table
@@ -47,19 +48,28 @@ class Collection:
     def path(self, table: str) -> Endpoint:
         return Endpoint.of(self.store) / f"{self.database}/{self.name}/{table}"
 
-    def _table(self, name: str) -> IndexedTable:
-        return IndexedTable(self.spark, self.path(name), TABLES[name])
+    @cached_property
+    def _tables(self) -> dict[str, IndexedTable]:
+        return {name: IndexedTable(self.spark, self.path(name), schema) for name, schema in TABLES.items()}
+
+    def position(self) -> int:
+        """How many batches of documents have been inserted."""
+        return self._tables["documents"].last_batch()
+
+    def follow(self, limit: Limit) -> DataFrame:
+        """All documents as a stream, each with the position of the `batch` that inserted it."""
+        return self._tables["documents"].follow(limit)
 
     def documents(self) -> DataFrame:
-        return self._table("documents").read()
+        return self._tables["documents"].read()
 
     def conflicts(self) -> DataFrame:
         """The messages that were refused because their id was taken."""
-        return self._table("conflicts").read()
+        return self._tables["conflicts"].read()
 
     def rejected(self) -> DataFrame:
         """The messages that are no JSON object, with their bytes."""
-        return self._table("rejected").read()
+        return self._tables["rejected"].read()
 
     def outcomes(self) -> DataFrame:
         """What became of each message that was offered."""
@@ -75,9 +85,18 @@ class Collection:
 
     def start_from(self, store_copy: DataFrame) -> None:
         """Take over this collection's documents from a copy of a store, unless it has been written to before."""
-        if not self._table("documents").batches():
+        if not self.position():
             unknown = dict.fromkeys(["message_id", "supplied_id"], F.lit(None).cast("string"))
-            self._table("documents").append(in_collection(store_copy, self.database, self.name).withColumns(unknown))
+            self._tables["documents"].append(in_collection(store_copy, self.database, self.name).withColumns(unknown))
+
+    def _handled(self, messages: DataFrame) -> DataFrame:
+        """Message ids that one of the tables has. Copies share their publish time, so only those days are looked at."""
+        times = {"documents": "inserted_at", "conflicts": "publish_time", "rejected": "publish_time"}
+        found = [
+            self._tables[name].values(messages.select(F.col("publish_time").alias(time), "message_id"))
+            for name, time in times.items()
+        ]
+        return reduce(DataFrame.union, found).select("message_id")
 
     def insert_documents(self, messages: DataFrame) -> None:
         """Insert one document per new message; nothing is ever updated.
@@ -85,11 +104,10 @@ class Collection:
         Messages that one of the three tables already has are skipped. So after a failure between the
         writes, the same call finishes the work and comes to the same verdicts.
         """
-        handled = [self._table(name).values(messages.select("message_id")) for name in TABLES]
-        pending = unseen(distinct_messages(messages), reduce(DataFrame.union, handled).dropna(), ["message_id"])
+        pending = unseen(distinct_messages(messages), self._handled(messages), ["message_id"])
         with cached(parse_documents(pending)) as parsed:
             offered = assign_document_ids(parsed.where("is_object"), self.namespace)
-            fresh, conflicts = reject_duplicate_ids(offered, self._table("documents").values(offered.select("doc_id")))
+            fresh, conflicts = reject_duplicate_ids(offered, self._tables["documents"].values(offered.select("doc_id")))
             documents = fresh.select(
                 "doc_id",
                 "ns",
@@ -98,9 +116,9 @@ class Collection:
                 "message_id",
                 "supplied_id",
             )
-            self._table("documents").append(documents)
-            self._table("conflicts").append(conflicts.select(*MESSAGE_COLUMNS, "supplied_id"))
-            self._table("rejected").append(parsed.where(~F.col("is_object")).select(MESSAGE_COLUMNS))
+            self._tables["documents"].append(documents)
+            self._tables["conflicts"].append(conflicts.select(*MESSAGE_COLUMNS, "supplied_id"))
+            self._tables["rejected"].append(parsed.where(~F.col("is_object")).select(MESSAGE_COLUMNS))
 
 
 def with_collection_folder(rows: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """Folders on whatever file system the cluster uses."""
 
+from bisect import bisect_left
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -61,6 +62,30 @@ class Folder:
         names = (status.getPath().getName() for status in self._system.listStatus(self._path))
         return [name.removeprefix(f"{column}=") for name in names if name.startswith(f"{column}=")]
 
+    def last_number(self, column: str, known: int = 0) -> int:
+        """The last of the entries `column=1`, `column=2` and so on, which must have no gap; 0 without any.
+
+        It is found from a `known` one by doubling and halving, so a million entries take forty requests and no listing.
+        """
+
+        def is_absent(step: int) -> bool:
+            return not self._system.exists(self._path.suffix(f"/{column}={known + step}"))
+
+        beyond = 1
+        while not is_absent(beyond):
+            beyond *= 2
+        return known + bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_absent) - 1
+
+    def read_text(self) -> str:
+        """The content of a small file at this path."""
+        with closing(self._system.open(self._path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, text: str) -> None:
+        """Create a small file at this path, which must be free."""
+        with closing(self._system.create(self._path, False)) as stream:
+            stream.write(text.encode())
+
     def move_to(self, path: str) -> None:
         """Rename the folder to a path that must be free."""
         target = Folder(self._spark, path)

@@ -1,48 +1,65 @@
 """Append-only tables in which a batch can look up values without reading the whole history."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
 from shelfstream.sources import keyed_tables
 from shelfstream.sources.endpoints import Endpoint
 from shelfstream.sources.folders import Folder
-from shelfstream.sources.readers import no_rows, read_output
-from shelfstream.sources.writers import append_batch
+from shelfstream.sources.keyed_tables import KeyedTable
+from shelfstream.sources.readers import Limit, as_struct, read_folders, read_output, read_stream
+from shelfstream.sources.writers import write_once
 
 
 @dataclass(frozen=True)
 class IndexedTable:
-    """A table with one writer, in numbered batches, and a narrow index per text column that is looked up.
+    """A table with one writer, in batches numbered from 1, and a narrow index per set of columns that is looked up.
 
     An index is brought up to date by the lookup that finds it too far behind, so a failure can never leave it wrong.
+    Until then the few latest batches are read as they are, unless the table is `eager`.
     """
 
     spark: SparkSession
     endpoint: Endpoint
     schema: str
+    eager: bool = False
+    _indexes: dict[str, KeyedTable] = field(default_factory=dict, init=False, repr=False, compare=False)
 
-    def batches(self) -> list[int]:
-        return sorted(map(int, Folder(self.spark, self.endpoint).partitions("batch")))
+    def last_batch(self) -> int:
+        """0 for a table that was never written."""
+        return Folder(self.spark, self.endpoint).last_number("batch")
 
     def read(self) -> DataFrame:
         return read_output(self.spark, self.endpoint, self.schema)
 
-    def append(self, rows: DataFrame) -> None:
-        append_batch(rows, self.endpoint, str(max(self.batches(), default=0) + 1))
+    def follow(self, limit: Limit) -> DataFrame:
+        """All rows as a stream, present and future, each with the number of its `batch`."""
+        Folder(self.spark, self.endpoint).create()
+        number = F.regexp_extract("_metadata.file_path", r".*/batch=(\d+)/", 1).cast("bigint")
+        return read_stream(self.spark, self.endpoint, self.schema, limit).withColumn("batch", number)
+
+    def append(self, rows: DataFrame, number: int | None = None, partition_by: list[str] | None = None) -> None:
+        """Add a batch. One with a number is added only once, however often it is offered."""
+        write_once(rows, self.endpoint / f"batch={number or self.last_batch() + 1}", partition_by)
+
+    def _index(self, columns: list[str]) -> KeyedTable:
+        """Where the first column is an instant, the index is laid out by its day."""
+        path, fields = f"{self.endpoint}_by_{'_'.join(columns)}", as_struct(self.schema)
+        schema = ", ".join(f"{name} {fields[name].dataType.simpleString()}" for name in columns)
+        by_day = fields[columns[0]].dataType == TimestampType()
+        return self._indexes.setdefault(path, KeyedTable(self.spark, path, schema, columns, by_day=by_day))
 
     def values(self, among: DataFrame) -> DataFrame:
-        """Values of the one column of `among`: all that the table has of those, and maybe some others that it has."""
-        (column,) = among.columns
-        index = keyed_tables.KeyedTable(self.spark, f"{self.endpoint}_by_{column}", f"{column} STRING", [column])
-        indexed = index.latest_version()
-        recent = {number: f"{self.endpoint}/batch={number}" for number in self.batches() if number > indexed}
-        rest = no_rows(self.spark, index.schema)
-        if recent:
-            options = self.endpoint.read_options
-            rest = self.spark.read.load([*recent.values()], self.endpoint.format, self.schema, **options).select(column)
-        size = sum(Folder(self.spark, folder).size() for folder in recent.values())
-        if max(len(recent), size / keyed_tables.BUCKET_BYTES) < keyed_tables.MERGE_WIDTH:
+        """Values of the columns of `among`: all that the table has of those, and maybe some others that it has."""
+        index, width = self._index(among.columns), keyed_tables.MERGE_WIDTH
+        recent = range(max(index.latest_version(), 0) + 1, self.last_batch() + 1)
+        folders = [f"batch={number}" for number in recent]
+        rest = read_folders(self.spark, self.endpoint, folders, index.schema).dropna()
+        sizes = (Folder(self.spark, self.endpoint / folder).size() for folder in folders)
+        if len(recent) < (1 if self.eager else width) and sum(sizes) < width * keyed_tables.BUCKET_BYTES:
             return index.read(among=among.distinct()).union(rest)
-        index.upsert(rest.dropna().distinct(), max(recent))
+        index.upsert(rest.distinct(), recent[-1])
         return index.read(among=among.distinct())

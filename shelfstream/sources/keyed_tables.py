@@ -1,8 +1,9 @@
 """Parquet tables that a stream keeps current by key."""
 
+from bisect import bisect_left
 from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import reduce
+from dataclasses import dataclass, field
+from functools import cached_property, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,11 +11,13 @@ from pyspark.sql import functions as F
 
 from shelfstream.operators.groups import last_by, match_keys
 from shelfstream.sources.folders import Folder
+from shelfstream.sources.journals import Journal
 from shelfstream.sources.readers import as_struct, no_rows
-from shelfstream.sources.writers import versions, write_once
+from shelfstream.sources.scratch import materialize
+from shelfstream.sources.writers import write_once
 
 # Merged rows lie in folders of at most about this size, and looking up a key reads one of them per span.
-BUCKET_BYTES = 8 << 20
+BUCKET_BYTES = 64 << 20
 # This many spans of like size are merged into one.
 MERGE_WIDTH = 8
 
@@ -25,10 +28,11 @@ class _Span(NamedTuple):
     first: int
     last: int
     buckets: int = 0
+    size: int = 0
 
     @property
     def folder(self) -> str:
-        return f"merged/span={'-'.join(map(str, self))}" if self.buckets else f"upserts/version={self.last}"
+        return f"merged/span={self.first}-{self.last}-{self.buckets}" if self.buckets else f"upserts/version={self.last}"
 
 
 @dataclass(frozen=True)
@@ -36,9 +40,11 @@ class KeyedTable:
     """A table with one row per key, where a micro-batch reads and writes only around the keys that it touches.
 
     Upserts are merged with their predecessors once they have grown to a like volume, so a row is rewritten a
-    logarithmic number of times and readers need few folders. Merged rows are laid out by a hash of `looked_up_by`,
-    which is all keys unless stated. Versions are micro-batch numbers, so a batch that is run again reads the same rows
-    and writes nothing twice.
+    logarithmic number of times. Each version notes the few spans that make it up, and nothing else is ever listed.
+    Versions are micro-batch numbers, so a batch that is run again reads the same rows and writes nothing twice.
+
+    Rows are sorted by `looked_up_by`, which is all keys unless stated, and lie in folders by a hash of those. With
+    `by_day` they lie in folders by the day of the first, an instant.
     """
 
     spark: SparkSession
@@ -46,88 +52,134 @@ class KeyedTable:
     schema: str
     keys: Sequence[str]
     looked_up_by: Sequence[str] | None = None
+    by_day: bool = False
+    # Spans never change, so the files of each are listed once in a stream's life.
+    _scans: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def start_from(self, rows: DataFrame) -> None:
         """Set the rows that the table has before the first batch. Only the first call has an effect."""
         self.upsert(rows, 0)
 
     def has_version(self, version: int) -> bool:
-        return Folder(self.spark, f"{self.path}/upserts/version={version}").exists()
+        return Folder(self.spark, f"{self.path}/{_Span(version, version).folder}").exists()
 
-    def latest_version(self) -> int:
-        """-1 for a table that was never written."""
-        return max(versions(self.spark, f"{self.path}/upserts"), default=-1)
+    def latest_version(self, before: int | None = None) -> int:
+        """-1 for a table that was never written, or not before a version."""
+        return max((span.last for span in self._spans(before)), default=-1)
 
     def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
         """The current rows, or those before a version.
 
-        `among` holds the columns `looked_up_by`, and limits the rows to its values. Only their buckets are read.
+        `among` holds the columns `looked_up_by`, and limits the rows to its values. Only their folders are read.
         """
         spans = self._spans(before)
+        for folder in self._scans.keys() - {span.folder for span in spans}:
+            del self._scans[folder]
         if not spans:
             return no_rows(self.spark, self.schema)
-        return self._overlay(spans, among).where(~F.col("is_deleted")).drop("is_deleted")
+        rows = self._overlay(spans) if among is None else self._newest(spans, among)
+        return rows.where(~F.col("is_deleted")).select(as_struct(self.schema).names)
 
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Set one row per key. Where the rows have a column `is_deleted`, true removes the key."""
+        entry = self._journal.last_number()
+        spans = self._spans_of(entry)
+        if spans and spans[0].last >= version:
+            return
         is_deleted = F.col("is_deleted") if "is_deleted" in rows.columns else F.lit(False)
         upserts = rows.select(*as_struct(self.schema).names, is_deleted.alias("is_deleted"))
-        write_once(upserts, f"{self.path}/{_Span(version, version).folder}")
-        self._merge_if_due()
-
-    def _spans(self, before: int | None = None) -> list[_Span]:
-        """The fewest spans that cover the versions, newest first."""
-        merged = Folder(self.spark, f"{self.path}/merged").partitions("span")
-        known = [_Span(*map(int, name.split("-"))) for name in merged]
-        known += [_Span(version, version) for version in versions(self.spark, f"{self.path}/upserts")]
-        chosen = []
-        for span in sorted(known, key=lambda span: (-span.last, span.first, -span.buckets)):
-            if before is None or span.last < before:
-                chosen.append(span)
-                before = span.first
-        return chosen
-
-    def _bucket(self, buckets: int) -> Column:
-        fields = as_struct(self.schema)
-        keys = [F.col(key).cast(fields[key].dataType) for key in self.looked_up_by or self.keys]
-        return F.pmod(F.xxhash64(*keys), F.lit(buckets))
-
-    def _overlay(self, spans: list[_Span], among: DataFrame | None) -> DataFrame:
-        """Each key's newest row, tombstones included. The oldest span, which is the largest, is not aggregated."""
-        most = max(span.buckets for span in spans)
-        wanted = among.select(self._bucket(most)).distinct().collect() if among is not None and most > 1 else None
-
-        def rows_of(span: _Span) -> DataFrame:
-            folder, schema = f"{self.path}/{span.folder}", f"{self.schema}, is_deleted BOOLEAN"
-            folders = [folder]
-            if wanted is not None and span.buckets > 1:
-                # Bucket counts are powers of two, so a key's bucket among few follows from its bucket among many.
-                names = {str(bucket % span.buckets) for (bucket,) in wanted}
-                names &= set(Folder(self.spark, folder).partitions("bucket"))
-                folders = [f"{folder}/bucket={name}" for name in names]
-            rows = self.spark.read.schema(schema).parquet(*folders) if folders else no_rows(self.spark, schema)
-            rows = rows.select(as_struct(schema).names)
-            return rows if among is None else match_keys(rows, among, among.columns, "left_semi")
+        self._journal.write(entry + 1, self._merged_if_due([self._write(upserts, _Span(version, version)), *spans]))
+
+    @cached_property
+    def _journal(self) -> Journal:
+        return Journal(self.spark, f"{self.path}/_spans")
 
+    @property
+    def _lookup(self) -> Sequence[str]:
+        return self.looked_up_by or self.keys
+
+    def _spans_of(self, entry: int) -> list[_Span]:
+        return [_Span(*span) for span in self._journal.read(entry)] if entry else []
+
+    def _spans(self, before: int | None) -> list[_Span]:
+        """The spans of the last version, or of the last before one, newest first."""
+        last = self._journal.last_number()
+        # A batch asks for the last version, or for the one before it if it has written its own.
+        for entry in (last, last - 1):
+            spans = self._spans_of(entry)
+            if before is None or not spans or spans[0].last < before:
+                return spans
+        return self._spans_of(bisect_left(range(1, last), before, key=lambda entry: self._spans_of(entry)[0].last))
+
+    def _partitioning(self, span: _Span) -> dict[str, Column]:
+        """The column, if any, by which the rows of a span lie in folders."""
+        fields = as_struct(self.schema)
+        keys = [F.col(key).cast(fields[key].dataType) for key in self._lookup]
+        if self.by_day:
+            return {"day": F.to_date(F.coalesce(keys[0], F.timestamp_seconds(F.lit(0))))}
+        return {"bucket": F.pmod(F.xxhash64(*keys), F.lit(span.buckets))} if span.buckets > 1 else {}
+
+    def _write(self, rows: DataFrame, span: _Span) -> _Span:
+        path, partitioning = f"{self.path}/{span.folder}", self._partitioning(span)
+        if partitioning or span.buckets:
+            rows = rows.withColumns(partitioning).hint("rebalance", *partitioning)
+            rows = rows.sortWithinPartitions(*partitioning, *self._lookup)
+        write_once(rows, path, list(partitioning) or None)
+        return span._replace(size=Folder(self.spark, path).size())
+
+    def _touched(self, spans: list[_Span], among: DataFrame) -> DataFrame | None:
+        """A row for each of the finest folders that some values fall into; None if the spans have no folders.
+
+        It is computed beforehand, because Spark does not prune by a join whose other side reads a cache.
+        """
+        finest = self._partitioning(max(spans, key=lambda span: span.buckets))
+        extent = [F.count("*").alias("hits"), F.min(self._lookup[0]).alias("low"), F.max(self._lookup[0]).alias("high")]
+        return materialize(among.withColumns(finest).groupBy(*finest).agg(*extent)) if finest else None
+
+    def _rows_of(self, span: _Span, touched: DataFrame | None = None) -> DataFrame:
+        """The rows of a span, or of those of its folders and row groups that are touched."""
+        if span.folder not in self._scans:
+            schema = f"{self.schema}, is_deleted BOOLEAN, {'day DATE' if self.by_day else 'bucket BIGINT'}"
+            self._scans[span.folder] = self.spark.read.schema(schema).parquet(f"{self.path}/{span.folder}")
+        rows = self._scans[span.folder]
+        if touched is not None and (self.by_day or span.buckets > 1):
+            # Bucket counts are powers of two, so a key's bucket among few follows from its bucket among many.
+            folder = F.col("day") if self.by_day else (F.col("bucket") % span.buckets).alias("bucket")
+            # Dynamic partition pruning needs a side that is both filtered and broadcast.
+            folders = touched.where(F.col("hits") > 0).select(folder)
+            rows = rows.join(F.broadcast(folders), folders.columns, "left_semi")
+            if span.size > BUCKET_BYTES:
+                key, limits = F.col(self._lookup[0]), (F.min("low"), F.max("high"))
+                rows = rows.where(key.isNull() | key.between(*[touched.select(limit).scalar() for limit in limits]))
+        return rows.select(*as_struct(self.schema).names, "is_deleted")
+
+    def _newest(self, spans: list[_Span], among: DataFrame | None = None) -> DataFrame:
+        """Each key's newest row, tombstones included."""
+        touched = None if among is None else self._touched(spans, among)
+        parts = [self._rows_of(span, touched).withColumn("version", F.lit(span.last)) for span in spans]
+        rows = reduce(DataFrame.union, parts)
+        rows = rows if among is None else match_keys(rows, among, among.columns, "left_semi")
+        return (last_by(rows, self.keys, ["version"]) if len(spans) > 1 else rows).drop("version")
+
+    def _overlay(self, spans: list[_Span]) -> DataFrame:
+        """The same for all keys, without aggregating the oldest span, which is the largest."""
         *newer, oldest = spans
         if not newer:
-            return rows_of(oldest)
-        upserts = reduce(DataFrame.union, [rows_of(span).withColumn("version", F.lit(span.last)) for span in newer])
-        upserts = (last_by(upserts, self.keys, ["version"]) if len(newer) > 1 else upserts).drop("version")
-        return match_keys(rows_of(oldest), upserts, self.keys, "left_anti").unionByName(upserts)
+            return self._rows_of(oldest)
+        upserts = self._newest(newer)
+        return match_keys(self._rows_of(oldest), upserts, self.keys, "left_anti").unionByName(upserts)
 
-    def _merge_if_due(self) -> None:
+    def _merged_if_due(self, spans: list[_Span]) -> list[_Span]:
         """Merge the newest spans that are of like size, if they are many or if one is too large to go unbucketed."""
-        spans, alike, total, is_due = self._spans(), [], 0, False
+        alike, total, is_due = [], 0, False
         for span in spans:
-            size = Folder(self.spark, f"{self.path}/{span.folder}").size()
-            if alike and size > 2 * total:
+            if alike and span.size > 2 * total:
                 break
             alike.append(span)
-            total += size
-            is_due |= len(alike) >= MERGE_WIDTH or (not span.buckets and size > 2 * BUCKET_BYTES)
-        if is_due:
-            merged = _Span(alike[-1].first, alike[0].last, 1 << (total // BUCKET_BYTES).bit_length())
-            rows = self._overlay(alike, None).where(~F.col("is_deleted") | F.lit(alike != spans))
-            bucketed = rows.withColumn("bucket", self._bucket(merged.buckets)).hint("rebalance", "bucket")
-            write_once(bucketed, f"{self.path}/{merged.folder}", ["bucket"])
+            total += span.size
+            is_due |= len(alike) >= MERGE_WIDTH or (span.size > 2 * BUCKET_BYTES and not (span.buckets or self.by_day))
+        if not is_due:
+            return spans
+        merged = _Span(alike[-1].first, alike[0].last, 1 << (total // BUCKET_BYTES).bit_length())
+        rows = self._overlay(alike).where(~F.col("is_deleted") | F.lit(alike != spans))
+        return [self._write(rows, merged), *spans[len(alike) :]]

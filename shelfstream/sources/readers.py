@@ -1,6 +1,6 @@
 """Batch and streaming reads. Schemas are always declared, never inferred."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +12,9 @@ from shelfstream.sources import schemas
 from shelfstream.sources.endpoints import Endpoint, Place
 from shelfstream.sources.folders import Folder
 
+# Files, or a DataFrame of the caller's own, from any of Spark's sources, that has the declared columns.
+Source = Place | DataFrame
+
 Limit = Mapping[str, int]
 NO_LIMIT: Limit = {}
 
@@ -25,8 +28,20 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_input(spark: SparkSession, place: Place, schema: StructType | str) -> DataFrame:
+def _as_declared(rows: DataFrame, schema: StructType | str, streaming: bool) -> DataFrame:
+    fields = as_struct(schema)
+    if rows.isStreaming != streaming:
+        raise ValueError(f"this input must be a {'streaming' if streaming else 'batch'} DataFrame")
+    if missing := [name for name in fields.names if name not in rows.columns]:
+        raise ValueError(f"the given DataFrame lacks the columns {', '.join(missing)}")
+    configure(rows.sparkSession)
+    return rows.select([F.col(field.name).cast(field.dataType) for field in fields])
+
+
+def read_input(spark: SparkSession, place: Source, schema: StructType | str) -> DataFrame:
     """Input that must exist."""
+    if isinstance(place, DataFrame):
+        return _as_declared(place, schema, streaming=False)
     source = Endpoint.of(place)
     rows = configure(spark).read.load(source.path, source.format, schema, **source.read_options)
     return rows.select(as_struct(schema).names)
@@ -52,8 +67,21 @@ def read_output(spark: SparkSession, table: Place, schema: StructType | str) ->
     return read_input(spark, table, schema) if Folder(spark, table).exists() else no_rows(spark, schema)
 
 
-def read_stream(spark: SparkSession, place: Place, schema: StructType | str, limit: Limit = NO_LIMIT) -> DataFrame:
-    """The files of an endpoint as a stream, oldest first. `limit` holds the options that bound a micro-batch."""
+def read_folders(spark: SparkSession, table: Endpoint, folders: Sequence[str], schema: str) -> DataFrame:
+    """Some folders of a table. The others are not even listed."""
+    if not folders:
+        return no_rows(spark, schema)
+    paths = [f"{table}/{folder}" for folder in folders]
+    return configure(spark).read.load(paths, table.format, schema, **{"recursiveFileLookup": True, **table.read_options})
+
+
+def read_stream(spark: SparkSession, place: Source, schema: StructType | str, limit: Limit = NO_LIMIT) -> DataFrame:
+    """The files of an endpoint as a stream, oldest first, or the declared columns of a stream that the caller made.
+
+    `limit` holds the options that bound a micro-batch of files.
+    """
+    if isinstance(place, DataFrame):
+        return _as_declared(place, schema, streaming=True)
     source = Endpoint.of(place)
     # By default Spark ignores a file that arrives with a timestamp a week older than the newest it has seen.
     options = {"recursiveFileLookup": True, "maxFileAge": "36500d", **limit, **source.read_options}
@@ -64,11 +92,11 @@ def read_stream(spark: SparkSession, place: Place, schema: StructType | str, lim
     return configure(spark).readStream.load(source.path, source.format, schema, **options)
 
 
-def read_subscription(spark: SparkSession, topic: Place, limit: Limit = NO_LIMIT) -> DataFrame:
+def read_subscription(spark: SparkSession, topic: Source, limit: Limit = NO_LIMIT) -> DataFrame:
     """A topic as a stream, backlog included. The checkpoint of the consuming query is its cursor."""
     return read_stream(spark, topic, schemas.MESSAGE, limit)
 
 
-def read_topic(spark: SparkSession, topic: Place, since: datetime, limit: Limit = NO_LIMIT) -> DataFrame:
+def read_topic(spark: SparkSession, topic: Source, since: datetime, limit: Limit = NO_LIMIT) -> DataFrame:
     """A topic as a stream of the messages published at or after a moment."""
     return read_subscription(spark, topic, limit).where(F.col("publish_time") >= F.lit(since))

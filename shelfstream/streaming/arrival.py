@@ -1,18 +1,22 @@
 """Streams in which the first message wins, and which therefore take a backlog in arrival order.
 
 The order of a topic's files says little about the order of their messages. So all waiting files are taken as one
-backlog. If that is more than a batch, it is cut by publish time, and each lot is handled and recorded by itself.
+backlog; of a caller's own stream, each batch is one. If that is more than a batch should hold, it is cut into lots of
+equal bytes by publish time and message id, and each lot is handled and recorded by itself.
 """
 
 import math
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from shelfstream.sources.endpoints import Place
+from shelfstream.operators.groups import ROW_OVERHEAD_BYTES
+from shelfstream.operators.messages import ARRIVAL_ORDER, message_size
+from shelfstream.operators.ordered import total_before, with_running
 from shelfstream.sources.folders import Folder
-from shelfstream.sources.readers import read_input, read_subscription
+from shelfstream.sources.readers import Source, read_input, read_subscription
 from shelfstream.sources.schemas import MESSAGE, MESSAGE_COLUMNS
 from shelfstream.sources.scratch import working_folder
 from shelfstream.sources.writers import write_once
@@ -22,7 +26,14 @@ from shelfstream.streaming.runner import Batch, Pace, Sink, batch_writer
 _NUMBERS_PER_BACKLOG = 10**9
 
 
+def _weight() -> Column:
+    return message_size() + ROW_OVERHEAD_BYTES
+
+
 def _lots_needed(backlog: DataFrame, pace: Pace) -> int:
+    """Files are measured as they are stored, and rows from elsewhere by their data."""
+    if "file_path" not in backlog.columns:
+        return math.ceil((backlog.select(F.sum(_weight())).first()[0] or 0) / pace.max_bytes)
     split_bytes = backlog.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
     if not pace.max_files and backlog.rdd.getNumPartitions() * split_bytes <= pace.max_bytes:
         return 1
@@ -30,15 +41,37 @@ def _lots_needed(backlog: DataFrame, pace: Pace) -> int:
     return math.ceil(files / pace.max_files if pace.max_files else (size or 0) / pace.max_bytes)
 
 
-def _cuts(messages: DataFrame, lots: int, table: str) -> list[int]:
-    """The publish times that divide a backlog evenly. They are kept, so that a restart cuts at the same places."""
-    cuts = F.percentile_approx(F.unix_micros("publish_time"), [number / lots for number in range(1, lots)])
-    write_once(messages.select(F.explode(cuts).alias("cut")), table)
-    return sorted({row.cut for row in read_input(messages.sparkSession, table, "cut BIGINT").collect()})
+def _place(micros: Column, message_id: Column) -> Column:
+    """A place in arrival order."""
+    return F.struct(micros.cast("bigint").alias("micros"), message_id.cast("string").alias("message_id"))
+
+
+def _own_place() -> Column:
+    return _place(F.unix_micros("publish_time"), F.col("message_id"))
+
+
+def _lot_starts(messages: DataFrame, lots: int, table: str) -> list[Row]:
+    """The place of each lot's first message. They are kept, so that a restart cuts at the same places."""
+    if not Folder(messages.sparkSession, table).exists():
+        weights = messages.groupBy(ARRIVAL_ORDER).agg(F.sum(_weight()).alias("weight"))
+        running = with_running(weights, [], ARRIVAL_ORDER, earlier=total_before("weight"))
+        lot = F.floor(F.col("earlier") / running.select(F.sum("weight")).scalar() * lots)
+        starts = running.withColumn("lot", lot).groupBy("lot").agg(F.min(_own_place()).alias("start"))
+        write_once(starts.select("lot", "start.*"), table)
+    return sorted(read_input(messages.sparkSession, table, "lot BIGINT, micros BIGINT, message_id STRING").collect())
+
+
+def _lot_of_message(starts: Sequence[Row]) -> Column:
+    """A binary search of the starts."""
+    if len(starts) <= 1:
+        return F.lit(starts[0].lot if starts else 0)
+    earlier, later = starts[: len(starts) // 2], starts[len(starts) // 2 :]
+    is_earlier = _own_place() < _place(F.lit(later[0].micros), F.lit(later[0].message_id))
+    return F.when(is_earlier, _lot_of_message(earlier)).otherwise(_lot_of_message(later))
 
 
 def arrival_order_writer(
-    spark: SparkSession, topic: Place, sink: Sink, checkpoint: str, pace: Pace
+    spark: SparkSession, topic: Source, sink: Sink, checkpoint: str, pace: Pace
 ) -> DataStreamWriter:
     """A stream that hands a sink a topic's messages, no batch before one that was waiting with an earlier message."""
 
@@ -51,8 +84,7 @@ def arrival_order_writer(
             whole.create()
             sink(Batch(messages, first_number, backlog.name))
             return
-        cuts = F.lit(_cuts(messages, max(lots, 2), f"{progress}/cuts"))
-        lot_of_message = F.size(F.filter(cuts, lambda time: time < F.unix_micros("publish_time")))
+        lot_of_message = _lot_of_message(_lot_starts(messages, max(lots, 2), f"{progress}/cuts"))
         with working_folder(spark) as folder:
             messages.withColumn("lot", lot_of_message).write.parquet(f"{folder}/lots", partitionBy="lot")
             done = Folder(spark, progress).partitions("done")
@@ -61,5 +93,5 @@ def arrival_order_writer(
                 sink(Batch(rows, first_number + lot, f"{backlog.name}-{lot}"))
                 Folder(spark, f"{progress}/done={lot}").create()
 
-    waiting = read_subscription(spark, topic).select(*MESSAGE_COLUMNS, "_metadata.file_path", "_metadata.file_size")
-    return batch_writer(waiting, handle, checkpoint, cache=False)
+    files = [] if isinstance(topic, DataFrame) else ["_metadata.file_path", "_metadata.file_size"]
+    return batch_writer(read_subscription(spark, topic).select(*MESSAGE_COLUMNS, *files), handle, checkpoint, cache=False)

@@ -13,6 +13,7 @@ from shelfstream.operators.changes import (
     cdc_log_events,
     cdc_route,
     cdc_snapshot,
+    cdc_snapshot_or_insert,
     change_rows,
 )
 from shelfstream.operators.fields import evaluate_once
@@ -20,17 +21,22 @@ from shelfstream.operators.messages import attribute, read_messages
 from shelfstream.sources.collections import Collection
 from shelfstream.sources.endpoints import Endpoint, Place
 from shelfstream.sources.folders import Folder
-from shelfstream.sources.readers import read_input, read_output, read_stream
+from shelfstream.sources.journals import Journal
+from shelfstream.sources.readers import Source, read_input, read_output, read_stream
 from shelfstream.sources.schemas import CHANGE, DOCUMENT, MESSAGE
 from shelfstream.sources.writers import append_batch, numbered_run
-from shelfstream.streaming.copies import new_messages
+from shelfstream.streaming.copies import SeenMessages, first_copies
 from shelfstream.streaming.ingest import ingest_writer
 from shelfstream.streaming.publishing import publish_writer
 from shelfstream.streaming.runner import DRAIN, Batch, Pace, Streams, batch_writer, incremental_load
 
 
+def _checkpoint(topics: Place, feed: str) -> str:
+    return f"{Endpoint.of(topics)}/_checkpoints/{feed}"
+
+
 def cdc_job(
-    spark: SparkSession, store: Place, log: Place, topics: Place, prefix: str = DEFAULT_PREFIX, pace: Pace = DRAIN
+    spark: SparkSession, store: Source, log: Source, topics: Place, prefix: str = DEFAULT_PREFIX, pace: Pace = DRAIN
 ) -> None:
     """Publish a store's change feed to one topic per collection, `topics/topic=<prefix>.<ns>`.
 
@@ -39,22 +45,49 @@ def cdc_job(
     """
     snapshot = cdc_route(cdc_snapshot(read_input(spark, store, DOCUMENT)), prefix)
     append_batch(snapshot, topics, f"{prefix}-snapshot", folder_by="topic")
+    checkpoint = _checkpoint(topics, prefix)
+    seen = SeenMessages(spark, checkpoint)
 
     def append(batch: Batch) -> None:
-        append_batch(new_messages(batch.rows, topics), topics, folder_by="topic")
+        messages = first_copies(batch.rows, seen.note(batch.rows, batch.number))
+        append_batch(messages, topics, batch.name, folder_by="topic")
 
     changes = cdc_log_events(change_rows(read_stream(spark, log, CHANGE, pace.limit)))
-    incremental_load(cdc_route(changes, prefix), append, f"{Endpoint.of(topics)}/_checkpoints/{prefix}", pace)
+    incremental_load(cdc_route(changes, prefix), append, checkpoint, pace)
+
+
+def _events_writer(events: DataFrame, feed: str, topics: Place, prefix: str) -> DataStreamWriter:
+    def append(batch: Batch) -> None:
+        append_batch(batch.rows, topics, batch.name, folder_by="topic")
+
+    return batch_writer(cdc_route(events, prefix), append, _checkpoint(topics, f"{prefix}.{feed}"), cache=False)
 
 
 def _inserts_writer(
     spark: SparkSession, documents: Place, feed: str, topics: str, prefix: str, pace: Pace
 ) -> DataStreamWriter:
-    def append(batch: Batch) -> None:
-        append_batch(batch.rows, topics, batch.name, folder_by="topic")
+    return _events_writer(cdc_inserts(read_stream(spark, documents, DOCUMENT, pace.limit)), feed, topics, prefix)
 
-    inserts = cdc_inserts(read_stream(spark, documents, DOCUMENT, pace.limit))
-    return batch_writer(cdc_route(inserts, prefix), append, f"{topics}/_checkpoints/{prefix}.{feed}", cache=False)
+
+def snapshot_then_follow_job(
+    spark: SparkSession,
+    store: Place,
+    database: str,
+    collection: str,
+    topics: Place,
+    prefix: str = DEFAULT_PREFIX,
+    pace: Pace = DRAIN,
+) -> None:
+    """Attach a change feed to a live collection: a snapshot of what it holds, and then every later insert.
+
+    The first start records the collection's position. Snapshot and inserts are then one stream over its documents,
+    which that position tells apart, so nothing can fall between the two or into both. Ingest may go on all the while,
+    and a large snapshot is published in bounded batches and resumed after a stop like any other backlog.
+    """
+    source = Collection(spark, store, database, collection)
+    start = Journal(spark, _checkpoint(topics, f"{prefix}.{source.namespace}/snapshot")).first(source.position())
+    events = cdc_snapshot_or_insert(source.follow(pace.limit), F.col("batch") <= start)
+    pace.run(_events_writer(events, source.namespace, topics, prefix))
 
 
 def follow_inserts_job(
@@ -111,8 +144,7 @@ def running_architecture(
     target = Collection(spark, f"{output}/store", database, collection)
     with _three_stages(requests, output, target, DEFAULT_PREFIX, pace) as writers, pace.started(*writers) as streams:
         yield streams
-        for failure in filter(None, (query.exception() for query in streams.queries)):
-            raise failure
+        streams.raise_failure()
 
 
 def read_change_messages(spark: SparkSession, topics: Place) -> DataFrame:

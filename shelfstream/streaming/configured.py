@@ -10,41 +10,28 @@ for Parquet, or `{"path": ..., "format": ..., "options": {...}}`:
 import inspect
 import json
 from collections.abc import Mapping
-from dataclasses import asdict, dataclass, field
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from shelfstream.streaming.change_feed import cdc_job
 from shelfstream.streaming.consumers import relay_job
 from shelfstream.streaming.ingest import ingest_job
-from shelfstream.streaming.runner import DRAIN, Pace
+from shelfstream.streaming.runner import DRAIN, Pace, running
 from shelfstream.streaming.subscriptions import subscribe_job
 
 JOBS = {"ingest": ingest_job, "subscribe": subscribe_job, "relay": relay_job, "cdc": cdc_job}
 
 
-@dataclass(frozen=True)
-class _HeldBack(Pace):
-    """A pace that collects a job's streams, so that those of several jobs can be started together."""
-
-    writers: list[DataStreamWriter] = field(default_factory=list)
-
-    def run(self, *writers: DataStreamWriter) -> None:
-        self.writers.extend(writers)
-
-
 def run_configured(spark: SparkSession, settings: Mapping[str, Mapping], pace: Pace = DRAIN) -> None:
     """Run the jobs of the settings side by side. Each keeps its own position; if one fails, the others are stopped."""
     for name, arguments in settings.items():
         if name not in JOBS:
             raise ValueError(f"the settings name an unknown job, {name!r}; known are {', '.join(JOBS)}")
         inspect.signature(JOBS[name]).bind(spark, pace=pace, **arguments)
-    held_back = _HeldBack(**asdict(pace))
-    for name, arguments in settings.items():
-        JOBS[name](spark, pace=held_back, **arguments)
-    pace.run(*held_back.writers)
+    with running(pace, *[partial(JOBS[name], spark, **arguments) for name, arguments in settings.items()]) as streams:
+        streams.wait()
 
 
 def configured_job(spark: SparkSession, settings: str, pace: Pace = DRAIN) -> None:

@@ -11,13 +11,13 @@ from shelfstream.operators.groups import first_by, unseen
 from shelfstream.operators.messages import ARRIVAL_ORDER, attribute, read_messages, uppercase_payloads
 from shelfstream.sources.endpoints import Endpoint, Place
 from shelfstream.sources.keyed_tables import KeyedTable
-from shelfstream.sources.readers import read_input, read_subscription, read_topic
+from shelfstream.sources.readers import Source, read_input, read_subscription, read_topic
 from shelfstream.sources.schemas import MESSAGE, MESSAGE_COLUMNS
 from shelfstream.sources.scratch import cached
 from shelfstream.sources.topics import write_topic
 from shelfstream.sources.writers import append_batch
 from shelfstream.streaming.arrival import arrival_order_writer
-from shelfstream.streaming.copies import new_messages
+from shelfstream.streaming.copies import SeenMessages, first_copies
 from shelfstream.streaming.runner import DRAIN, Batch, Pace, incremental_load
 
 PAYLOAD = "message_id STRING, publish_time TIMESTAMP, payload STRING"
@@ -34,7 +34,7 @@ def tail_topic_job(spark: SparkSession, topic: str, since: datetime, output: str
     pace.run(writer.options(path=f"{output}/messages", checkpointLocation=f"{output}/_checkpoint"))
 
 
-def relay_job(spark: SparkSession, topic: Place, subscription: str, out_topic: Place, pace: Pace = DRAIN) -> None:
+def relay_job(spark: SparkSession, topic: Source, subscription: str, out_topic: Place, pace: Pace = DRAIN) -> None:
     """Relay a subscription to another topic, with every payload in upper case and without attributes."""
 
     def forward(batch: Batch) -> None:
@@ -69,6 +69,7 @@ def dedupe_events_job(spark: SparkSession, topic: str, out_topic: str, output: s
     """
     identity = F.coalesce(F.concat(F.lit("event:"), "event_id"), F.concat(F.lit("message:"), "message_id"))
     forwarded = KeyedTable(spark, f"{output}/forwarded", "identity STRING", ["identity"])
+    quarantined = SeenMessages(spark, f"{output}/_checkpoint")
 
     def forward(batch: Batch) -> None:
         with cached(with_event_fields(batch.rows, "event_id")) as parsed:
@@ -78,6 +79,7 @@ def dedupe_events_job(spark: SparkSession, topic: str, out_topic: str, output: s
             append_batch(unseen(firsts, known, ["identity"]), out_topic, batch.name)
             forwarded.upsert(read_input(spark, f"{out_topic}/batch={batch.name}", forwarded.schema), batch.number)
             unreadable = parsed.where(~F.col("is_object")).select(MESSAGE_COLUMNS)
-            append_batch(new_messages(unreadable, f"{output}/quarantine"), f"{output}/quarantine")
+            repeated = quarantined.note(unreadable, batch.number)
+            append_batch(first_copies(unreadable, repeated), f"{output}/quarantine", batch.name)
 
     pace.run(arrival_order_writer(spark, topic, forward, f"{output}/_checkpoint", pace))

@@ -1,38 +1,55 @@
 """Dropping the redelivered rows of a stream, however late they come.
 
-Without a watermark, Spark's own streaming deduplication keeps every id in its state for good, and it sends
-all copies of a message to one task. Here each batch is deduplicated as an aggregate, which drops copies before
-the shuffle, and the written table is the memory. Copies share their publish time, so only the table's files
-from that time on are read.
+Without a watermark, Spark's own streaming deduplication keeps every id in its state for good, and it sends all copies
+of a message to one task. Here each batch is deduplicated as an aggregate, which drops copies before the shuffle, and
+the ids of earlier batches lie in a narrow table. Copies share their publish time, so that table is laid out by publish
+day, and a batch opens only its own days. Its small files are merged as it grows. The job's output is never rewritten,
+so a stream that follows that sees each row once.
 """
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from shelfstream.operators.groups import unseen
-from shelfstream.operators.messages import distinct_messages
+from shelfstream.operators.groups import broadcast_if_few
+from shelfstream.operators.messages import ARRIVAL_ORDER, distinct_messages
 from shelfstream.sources.folders import Folder
 from shelfstream.sources.keyed_tables import KeyedTable
-from shelfstream.sources.readers import read_output, read_stream
+from shelfstream.sources.readers import read_stream
 from shelfstream.sources.writers import append_batch
 from shelfstream.streaming.runner import Batch, Pace, batch_writer, upsert_writer
 
 
-def new_messages(rows: DataFrame, table: str) -> DataFrame:
-    """One row for each message of a batch that a table does not have yet."""
-    written = read_output(rows.sparkSession, table, "message_id STRING, publish_time TIMESTAMP")
-    return unseen(distinct_messages(rows), written, ["message_id"], rising="publish_time")
+class SeenMessages:
+    """The messages that a stream has handled. They are kept with its checkpoint, whose batch numbers they go by."""
 
+    def __init__(self, spark: SparkSession, checkpoint: str):
+        schema = "publish_time TIMESTAMP, message_id STRING"
+        self._table = KeyedTable(spark, f"{checkpoint}/seen", schema, ARRIVAL_ORDER, by_day=True)
 
-def distinct_writer(stream: DataFrame, table: str, cache: bool = True) -> DataStreamWriter:
+    def note(self, rows: DataFrame, batch_number: int) -> DataFrame:
+        """Remember the messages of a batch, and return the ids of those that an earlier batch brought."""
+        keys = rows.select(ARRIVAL_ORDER).distinct()
+        self._table.upsert(keys, batch_number)
+        repeated = self._table.read(before=batch_number, among=keys).select("message_id")
+        return repeated if self._table.latest_version(before=batch_number) < 0 else broadcast_if_few(repeated)
+
+
+def first_copies(rows: DataFrame, repeated: DataFrame) -> DataFrame:
+    """One row for each message whose id is not among the repeated ones."""
+    return distinct_messages(rows).join(repeated, "message_id", "left_anti").select(rows.columns)
+
+
+def distinct_writer(stream: DataFrame, table: str) -> DataStreamWriter:
     """A stream that appends each message to a table once."""
+    checkpoint = f"{table}/_checkpoint"
+    seen = SeenMessages(stream.sparkSession, checkpoint)
 
     def append(batch: Batch) -> None:
-        append_batch(new_messages(batch.rows, table), table)
+        append_batch(first_copies(batch.rows, seen.note(batch.rows, batch.number)), table, batch.name)
 
-    return batch_writer(stream, append, f"{table}/_checkpoint", cache)
+    return batch_writer(stream, append, checkpoint)
 
 
 def aggregate_distinct(

@@ -13,11 +13,11 @@ from shelfstream.operators.events import with_event_fields
 from shelfstream.operators.messages import keep_content_where, read_leniently
 from shelfstream.sources.collections import Collection
 from shelfstream.sources.endpoints import Place
-from shelfstream.sources.readers import read_input, read_output, read_subscription
+from shelfstream.sources.readers import Source, read_input, read_output, read_subscription
 from shelfstream.sources.schemas import DOCUMENT, MESSAGE, MESSAGE_COLUMNS
 from shelfstream.sources.writers import append_batch, numbered_run
 from shelfstream.streaming.arrival import arrival_order_writer
-from shelfstream.streaming.copies import new_messages
+from shelfstream.streaming.copies import SeenMessages, first_copies
 from shelfstream.streaming.runner import DRAIN, Batch, Pace, incremental_load
 
 RAW_MESSAGE = f"{MESSAGE}, run_number INT"
@@ -35,7 +35,7 @@ def _offered(messages: DataFrame, since: datetime | None, lenient: bool) -> Data
 
 
 def ingest_writer(
-    topic: Place, target: Collection, pace: Pace, since: datetime | None = None, lenient: bool = False
+    topic: Source, target: Collection, pace: Pace, since: datetime | None = None, lenient: bool = False
 ) -> DataStreamWriter:
     """The stream of `ingest_job`."""
 
@@ -47,12 +47,12 @@ def ingest_writer(
 
 def ingest_job(
     spark: SparkSession,
-    topic: Place,
+    topic: Source,
     store: Place,
     database: str,
     collection: str,
     streaming: bool = True,
-    initial_copy: Place | None = None,
+    initial_copy: Source | None = None,
     since: datetime | None = None,
     lenient: bool = False,
     pace: Pace = DRAIN,
@@ -62,6 +62,8 @@ def ingest_job(
     Unreadable messages and duplicate ids are set aside. `initial_copy` is a table of documents that the
     collection starts from, and `since` leaves out what was published earlier. With `lenient`, objects in
     the notation of the store's shell are stored too, as strict JSON.
+
+    The topic may be a stream of the caller's own. Ids are then claimed batch by batch, in arrival order within each.
     """
     target = Collection(spark, store, database, collection)
     if initial_copy is not None:
@@ -106,18 +108,20 @@ def warehouse_events_job(spark: SparkSession, topic: str, output: str, pace: Pac
 
     A late event adds a file to its own day. Messages that are no JSON object go to `output/quarantine`.
     """
-    table, quarantine = f"{output}/events", f"{output}/quarantine"
+    table, quarantine, checkpoint = f"{output}/events", f"{output}/quarantine", f"{output}/_checkpoint"
+    seen = SeenMessages(spark, checkpoint)
     parsed = with_event_fields(read_subscription(spark, topic, pace.limit), "event_time", *SCALAR_FIELDS)
     slim = keep_content_where(parsed, ~F.col("is_object"))
 
     def append(batch: Batch) -> None:
+        repeated = seen.note(batch.rows, batch.number)
         dated = batch.rows.where("is_object").withColumn("event_day", F.to_date("event_time"))
-        events = new_messages(dated.select(WAREHOUSE_EVENT.names), table)
-        append_batch(events.repartitionByRange("event_day", "message_id"), table, folder_by="event_day")
+        events = first_copies(dated.select(WAREHOUSE_EVENT.names), repeated)
+        append_batch(events.repartitionByRange("event_day", "message_id"), table, batch.name, folder_by="event_day")
         unreadable = batch.rows.where(~F.col("is_object")).select(MESSAGE_COLUMNS)
-        append_batch(new_messages(unreadable, quarantine), quarantine)
+        append_batch(first_copies(unreadable, repeated), quarantine, batch.name)
 
-    incremental_load(slim, append, f"{output}/_checkpoint", pace)
+    incremental_load(slim, append, checkpoint, pace)
 
 
 def read_warehouse_events(spark: SparkSession, output: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import VariantType
 
 from shelfstream.functions.json_values import Json
-from shelfstream.jobs.publish import publish_requests
+from shelfstream.jobs.publish import Publisher
 from shelfstream.layout import record
 from shelfstream.operators.fields import parse_object
 from shelfstream.operators.groups import first_by
@@ -33,12 +33,8 @@ def publish_writer(
     spark: SparkSession, requests: Place, topic: str, output: str, run_number: int, pace: Pace
 ) -> DataStreamWriter:
     """A stream that publishes the rows of a growing table of requests."""
-
-    def publish(batch: Batch) -> None:
-        publish_requests(batch.rows, topic, output, run_number, DEFAULT_SOURCE)
-
-    stream = read_stream(spark, requests, REQUEST, pace.limit)
-    return batch_writer(stream, publish, f"{output}/_checkpoint", cache=False)
+    publisher, stream = Publisher(spark, topic, output, run_number), read_stream(spark, requests, REQUEST, pace.limit)
+    return batch_writer(stream, lambda batch: publisher.publish(batch.rows), f"{output}/_checkpoint", cache=False)
 
 
 def publish_landed_files_job(
@@ -51,12 +47,12 @@ def publish_landed_files_job(
     """
     lines = _read_lines(read_stream(spark, Endpoint(landing, "text"), "value STRING", pace.limit))
     with numbered_run(spark, output) as run_number:
+        publisher = Publisher(spark, topic, output, run_number, source)
 
         def publish(batch: Batch) -> None:
             is_bad = F.col("bad_line").isNotNull()
             append_batch(batch.rows.where(is_bad).select("bad_line"), f"{output}/quarantine", batch.name)
             requests = batch.rows.where(~is_bad).select(REQUEST_COLUMNS)
-            distinct = first_by(requests, ["request_id"], ["received_at", "payload"])
-            publish_requests(distinct, topic, output, run_number, source)
+            publisher.publish(first_by(requests, ["request_id"], ["received_at", "payload"]))
 
         incremental_load(lines, publish, f"{output}/_checkpoint", pace)

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager, nullcontext
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -16,7 +16,7 @@ MAX_BATCH_BYTES = 64 << 30
 
 @dataclass(frozen=True)
 class Streams:
-    """Streams that are running. The failure of any of them is raised by both methods."""
+    """Streams that are running. The failure of any of them is raised by each method."""
 
     queries: list[StreamingQuery]
 
@@ -33,6 +33,10 @@ class Streams:
             query.processAllAvailable()
             query.processAllAvailable()
 
+    def raise_failure(self) -> None:
+        for failure in filter(None, (query.exception() for query in self.queries)):
+            raise failure
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -75,6 +79,30 @@ class Pace:
 DRAIN = Pace()
 
 
+@dataclass(frozen=True)
+class _HeldBack(Pace):
+    """A pace that collects a job's streams instead of running them."""
+
+    writers: list[DataStreamWriter] = field(default_factory=list)
+
+    def run(self, *writers: DataStreamWriter) -> None:
+        self.writers.extend(writers)
+
+
+@contextmanager
+def running(pace: Pace, *jobs: Callable[..., object]) -> Iterator[Streams]:
+    """Start the streams of some jobs side by side while the caller goes on, and stop them on leaving.
+
+    Each job is a function that lacks only its `pace`.
+    """
+    held_back = _HeldBack(**asdict(pace))
+    for job in jobs:
+        job(pace=held_back)
+    with pace.started(*held_back.writers) as streams:
+        yield streams
+        streams.raise_failure()
+
+
 @dataclass(frozen=True)
 class Batch:
     """A micro-batch. After a failure it comes again with the same rows, number and name.

@@ -1,36 +1,46 @@
-"""Durable subscriptions: their copies of a topic, their consumers, and the retries of what those refuse."""
+"""Durable subscriptions: their copies of a topic, their consumers, and the retries of what those have missed."""
 
 import hashlib
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+import json
+from collections.abc import Callable, Mapping
+from dataclasses import replace
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfstream.functions.text import folder_name
 from shelfstream.operators.deliveries import DELIVERY_KEY
-from shelfstream.operators.groups import unseen
-from shelfstream.operators.messages import attribute, check_syntax, distinct_messages, owed_messages, split_ack_nack
+from shelfstream.operators.groups import broadcast_if_few, unseen
+from shelfstream.operators.messages import attribute, check_syntax, distinct_messages, owed_messages, read_messages
 from shelfstream.sources.endpoints import Endpoint, Place
 from shelfstream.sources.folders import Folder
-from shelfstream.sources.readers import read_input, read_output, read_subscription
+from shelfstream.sources.indexed_tables import IndexedTable
+from shelfstream.sources.readers import Source, as_struct, read_input, read_subscription
 from shelfstream.sources.schemas import MESSAGE, SUBSCRIPTION
-from shelfstream.sources.scratch import cached, materialize
-from shelfstream.sources.topics import fan_out
-from shelfstream.sources.writers import append_batch, current_version, versions, write_once, write_version
-from shelfstream.streaming.runner import DRAIN, Batch, Pace, incremental_load
+from shelfstream.sources.scratch import materialize, working_folder
+from shelfstream.sources.writers import current_version, versions, write_version
+from shelfstream.streaming.deliveries import Consumers, by_name, offer
+from shelfstream.streaming.nacks import NACKED_MESSAGE, Backoff, Nacked
+from shelfstream.streaming.runner import DRAIN, Batch, Pace, Sink, incremental_load
 
 COPY = f"{MESSAGE}, subscription_name STRING, subscription STRING"
 DELIVERED = "message_id STRING, publish_time TIMESTAMP, attempt BIGINT, payload STRING"
-NACKED_MESSAGE = f"{MESSAGE}, subscription_name STRING, attempt BIGINT, batch_number BIGINT"
 
 # Adds `is_accepted` to messages.
 Check = Callable[[DataFrame], DataFrame]
+Clock = Callable[[], datetime]
+# Per delivery, the error of each consumer that did not take it.
+Failures = dict[str, dict[str, str]]
+
+
+def _copies(spark: SparkSession, output: str) -> IndexedTable:
+    return IndexedTable(spark, Endpoint(f"{output}/copies"), COPY, eager=True)
 
 
 def read_copies(spark: SparkSession, output: str, subscription: str | None = None) -> DataFrame:
     """What `serve_subscriptions_job` has given all subscriptions, or one, whose folders alone are then read."""
-    copies = read_output(spark, f"{output}/copies", COPY)
+    copies = _copies(spark, output).read()
     own = copies if subscription is None else copies.where(F.col("subscription") == folder_name(F.lit(subscription)))
     return own.drop("subscription")
 
@@ -41,14 +51,16 @@ def serve_subscriptions_job(
     """Give each subscription its own copy of the messages it is owed.
 
     One pass over the topic serves all subscriptions that have reached the same position. Those that are new or
-    changed since the last run first catch up on their backlog, together.
+    changed since the last run first catch up on their backlog, together. Redeliveries are looked up in an index by
+    publish day.
     """
+    table = _copies(spark, output)
 
     def serve(messages: DataFrame, cursors: DataFrame) -> None:
-        typed = distinct_messages(messages).withColumn("event_type", attribute("eventType"))
-        owed = unseen(owed_messages(typed, cursors), read_copies(spark, output), DELIVERY_KEY, rising="publish_time")
-        copies = owed.drop("event_type").withColumn("subscription", folder_name(F.col("subscription_name")))
-        write_version(copies, f"{output}/copies", ["subscription"])
+        owed = owed_messages(distinct_messages(messages).withColumn("event_type", attribute("eventType")), cursors)
+        missing = unseen(owed, table.values(owed.select("publish_time", *DELIVERY_KEY)), DELIVERY_KEY)
+        copies = missing.drop("event_type").withColumn("subscription", folder_name(F.col("subscription_name")))
+        table.append(copies, partition_by=["subscription"])
 
     cursors, served = materialize(read_input(spark, subscriptions, SUBSCRIPTION)), f"{output}/served"
     if versions(spark, served):
@@ -61,90 +73,97 @@ def serve_subscriptions_job(
     incremental_load(messages, lambda batch: serve(batch.rows, cursors), f"{output}/_checkpoint", pace, cache=False)
 
 
-@dataclass(frozen=True)
-class Nacked:
-    """The messages that a subscription has refused.
-
-    The stream appends to the table `nacked`. Each retry notes up to which batch of that table it reaches, and
-    ends by writing what is still waiting of those.
-    """
+def _now() -> datetime:
+    return datetime.now(UTC)
 
-    spark: SparkSession
-    output: Place
-    subscription: str
 
-    @property
-    def folder(self) -> Endpoint:
-        return Endpoint.of(self.output) / self.subscription
+def _payloads(accepted: DataFrame) -> DataFrame:
+    return read_messages(accepted).select(as_struct(DELIVERED).names)
 
-    def last_retry(self) -> int:
-        return max(versions(self.spark, self.folder / "waiting"), default=0)
 
-    def reach(self, number: int) -> int | None:
-        """The last batch that a retry takes; None until that retry has begun."""
-        return max(map(int, Folder(self.spark, self.folder / f"_retries/{number}").partitions("reach")), default=None)
+def _in_delivery(checked: DataFrame, name: str) -> DataFrame:
+    return checked.withColumn("delivery", F.when(F.col("is_accepted"), name)).drop("is_accepted")
 
-    def begin(self, number: int) -> int:
-        """Fix the reach of the next retry, unless an interrupted attempt at it has."""
-        if self.reach(number) is None:
-            latest = self.waiting().select(F.max("batch_number")).first()[0] or 0
-            reach = max(latest, self.reach(number - 1) or 0)
-            Folder(self.spark, self.folder / f"_retries/{number}/reach={reach}").create()
-        return self.reach(number)
 
-    def waiting(self) -> DataFrame:
-        """The rows that no consumer has yet, each with its last `attempt`."""
-        number = self.last_retry()
-        left_over = read_output(self.spark, self.folder / f"waiting/version={number}", NACKED_MESSAGE)
-        refused = read_output(self.spark, self.folder / "nacked", NACKED_MESSAGE)
-        return left_over.union(refused.where(F.col("batch_number") > (self.reach(number) or 0)))
-
-
-def _deliver(checked: DataFrame, consumers: Sequence[Place], batch_name: str) -> DataFrame:
-    """Hand the accepted payloads to every consumer, and return the refused messages."""
-    acked, refused = split_ack_nack(checked)
-    fan_out(acked.drop("subscription_name", "batch_number"), consumers, batch_name)
-    return refused
+def _unacknowledged(offered: DataFrame, failures: Failures, backoff: Backoff | None, now: datetime) -> DataFrame:
+    """The rows that were refused or that a consumer has missed, with their `errors` and `due_at`."""
+    failed = {delivery: errors for delivery, errors in failures.items() if errors}
+    noted = F.from_json(F.lit(json.dumps(failed)), "MAP<STRING, MAP<STRING, STRING>>")
+    errors = offered.sparkSession.range(1, numPartitions=1).select(F.explode(noted).alias("delivery", "errors"))
+    judged = offered.drop("errors").join(broadcast_if_few(errors) if failed else errors.limit(0), "delivery", "left")
+    due_at = F.lit(None).cast("timestamp") if backoff is None else backoff.due_at(now, F.col("attempt"))
+    return judged.where(F.col("delivery").isNull() | F.col("errors").isNotNull()).withColumn("due_at", due_at)
 
 
 def subscribe_job(
     spark: SparkSession,
-    topic: Place,
+    topic: Source,
     subscription: str,
-    consumers: Sequence[Place],
+    consumers: Consumers,
     output: Place,
     pace: Pace = DRAIN,
     check: Check = check_syntax,
+    backoff: Backoff | None = None,
+    clock: Clock = _now,
 ) -> Nacked:
-    """Hand every readable payload to each consumer's folder, and keep the others for a retry.
+    """Hand every readable payload to each consumer, and keep for a retry what is refused or missed.
 
-    Refused messages and the subscription's position lie under `output/subscription`. The position moves on
-    only after every consumer has the batch.
+    A consumer is a folder or a function. If one fails, the others are served and the stream goes on; the rows wait
+    with its error until it has them too. Waiting rows and the subscription's position lie under `output/subscription`.
+    With a `backoff` they are not due for the very next retry.
     """
-    nacked = Nacked(spark, output, subscription)
+    nacked, sinks = Nacked(spark, output, subscription), by_name(spark, consumers)
 
     def deliver(batch: Batch) -> None:
-        numbers = {"attempt": F.lit(1).cast("bigint"), "batch_number": F.lit(batch.number).cast("bigint")}
-        first_attempts = batch.rows.withColumns({"subscription_name": F.lit(subscription), **numbers})
-        append_batch(_deliver(first_attempts, consumers, batch.name), nacked.folder / "nacked", batch.name)
+        # A batch that was settled before the stream could record it now belongs to the retries.
+        if batch.number <= nacked.last_batch():
+            return
+        first_attempt = {"subscription_name": F.lit(subscription), "attempt": F.lit(1).cast("bigint")}
+        offered = _in_delivery(batch.rows.withColumns(first_attempt), batch.name)
+        accepted = offered.where(F.col("delivery").isNotNull())
+        # Counting fills the batch's cache once, before all consumers read it at the same time.
+        errors = offer(replace(batch, rows=_payloads(accepted)), sinks) if accepted.count() else {}
+        nacked.settle_batch(batch.number, _unacknowledged(offered, {batch.name: errors}, backoff, clock()))
 
     incremental_load(check(read_subscription(spark, topic, pace.limit)), deliver, f"{nacked.folder}/_checkpoint", pace)
     return nacked
 
 
+def _redeliver(offered: DataFrame, sinks: Mapping[str, Sink], number: int) -> Failures:
+    """Offer each delivery, oldest first, to the consumers that lack it. One that is not here goes on lacking it."""
+    deliveries = offered.where(F.col("delivery").isNotNull()).groupBy("delivery")
+    summary = deliveries.agg(F.any_value("errors").alias("errors"), F.min("publish_time").alias("since"))
+    failures = {}
+    for name, earlier in summary.orderBy("since", "delivery").drop("since").collect():
+        lacking = {consumer: sink for consumer, sink in sinks.items() if earlier is None or consumer in earlier}
+        absent = {consumer: error for consumer, error in (earlier or {}).items() if consumer not in sinks}
+        failures[name] = absent | offer(Batch(_payloads(offered.where(F.col("delivery") == name)), number, name), lacking)
+    return failures
+
+
 def retry_nacked_job(
-    spark: SparkSession, subscription: str, consumers: Sequence[Place], output: Place, check: Check = check_syntax
+    spark: SparkSession,
+    subscription: str,
+    consumers: Consumers,
+    output: Place,
+    check: Check = check_syntax,
+    backoff: Backoff | None = None,
+    clock: Clock = _now,
 ) -> Nacked:
-    """Offer a subscription's waiting messages to its consumers once more.
+    """Offer a subscription's waiting messages to its consumers once more, as far as they are due.
 
-    What is accepted now goes to the same folders as first deliveries. A retry that was interrupted is finished by the
-    next call, which delivers nothing twice. The subscription's stream may be running meanwhile.
+    Refused rows are checked again. Rows that a consumer has missed go to that one alone, in the batches and under the
+    names that they had at first. A retry that was interrupted is finished by the next call, which delivers nothing
+    twice. The subscription's stream may be running meanwhile.
     """
     nacked = Nacked(spark, output, subscription)
-    number = nacked.last_retry() + 1
-    reach = nacked.begin(number)
-    due = nacked.waiting().where(F.col("batch_number") <= reach).withColumn("attempt", F.col("attempt") + 1)
+    retry = nacked.begin_retry(clock())
     owner = hashlib.sha256(Folder(spark, nacked.folder).qualified().encode()).hexdigest()[:16]
-    with cached(check(due)) as checked:
-        write_once(_deliver(checked, consumers, f"retry-{owner}-{number}"), nacked.folder / f"waiting/version={number}")
+    due, was_refused = nacked.read(retry.due).withColumn("attempt", F.col("attempt") + 1), F.col("delivery").isNull()
+    checked = _in_delivery(check(due.where(was_refused)), f"retry-{owner}-{retry.number}").select(due.columns)
+    with working_folder(spark) as folder:
+        checked.union(due.where(~was_refused)).write.parquet(f"{folder}/offered", partitionBy="delivery")
+        offered = read_input(spark, f"{folder}/offered", NACKED_MESSAGE)
+        failures = _redeliver(offered, by_name(spark, consumers), retry.number)
+        nacked.end_retry(retry, _unacknowledged(offered, failures, backoff, clock()))
     return nacked

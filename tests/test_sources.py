@@ -17,6 +17,16 @@ def ids(rows) -> list[int]:
     return sorted(row.id for row in rows.collect())
 
 
+def rows_scanned(plan) -> int:
+    """How many rows the file scans of a plan that has run have read."""
+    name, children = plan.nodeName(), plan.children()
+    if name.startswith("Scan parquet"):
+        return plan.metrics().apply("numOutputRows").value()
+    if name == "AdaptiveSparkPlan" or name.endswith("QueryStage"):
+        return rows_scanned(plan.executedPlan() if name == "AdaptiveSparkPlan" else plan.plan())
+    return sum(rows_scanned(children.apply(place)) for place in range(children.size()))
+
+
 def failing_rows(spark):
     return spark.range(0, 100, 1, 4).where(F.assert_true(F.col("id") < 99).isNull())
 
@@ -64,6 +74,7 @@ def test_keyed_table_across_merges_deletes_and_null_keys(spark, tmp_path, monkey
     assert dict(table.read().collect()) == {"b": 3, None: 1}
     assert dict(table.read(before=3).collect()) == {"a": 2, None: 1}
     assert dict(table.read(before=2).collect()) == {"a": 1, "b": 0, None: 1}
+    assert dict(table.read(before=1).collect()) == {"a": 0, "b": 0, None: 0} and table.read(before=0).isEmpty()
     assert dict(table.read(among=spark.createDataFrame([(None,), ("a",)], "name STRING")).collect()) == {None: 1}
 
 
@@ -77,8 +88,8 @@ def test_a_lookup_reads_little_more_from_ten_times_the_history(spark, tmp_path,
         table.append(asked.where("key = 'recent'"))
         found = table.values(asked)
         assert sorted(row.key for row in found.collect()) == ["7", "recent"]
-        rows_read.append(spark.read.parquet(*found.inputFiles()).count())
-    assert rows_read[1] < 2 * rows_read[0] < 20_000
+        rows_read.append(rows_scanned(found._jdf.queryExecution().executedPlan()))
+    assert 0 < rows_read[1] < 2 * rows_read[0] < 20_000
 
 
 def test_small_upserts_are_merged_with_each_other_and_leave_the_bulk_alone(spark, tmp_path, monkeypatch):

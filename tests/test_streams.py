@@ -2,6 +2,7 @@
 
 import json
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,6 +12,7 @@ from shelfstream.cli import main
 from shelfstream.sources import keyed_tables
 from shelfstream.sources.readers import read_output
 from shelfstream.streaming import brands, change_feed, configured, consumers, ingest, subscriptions, warehouse
+from shelfstream.streaming.nacks import Nacked
 from shelfstream.streaming.runner import Pace
 from tests.builders import add_file, at, event, message, request
 from tests.parallel import computed_ahead
@@ -80,6 +82,8 @@ def test_a_recovered_nack_reaches_every_feed_once(spark, tmp_path, monkeypatch):
     outages.writes_left[output] = 1
     with pytest.raises(OSError):
         subscriptions.retry_nacked_job(spark, *arguments)
+    with mock.patch.object(Nacked, "end_retry", side_effect=OSError), pytest.raises(OSError):
+        subscriptions.retry_nacked_job(spark, *arguments)
     add_file(tmp_path, "inbound_messages", [message("3", 1, {})])
     subscriptions.subscribe_job(spark, topic, *arguments, check=refuse)
     for waiting in ([("2", 2), ("3", 1)], [("2", 3)], [("2", 4)]):
