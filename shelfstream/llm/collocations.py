@@ -11,6 +11,9 @@ from shelfstream.sources.scratch import working_folder
 
 UNKNOWN_LANGUAGE = "und"
 
+# The best phrases of so many parts of a language are merged at a time.
+_FAN_IN = 16
+
 
 def _after(key: str, words: Column | int) -> Column:
     """A key without its first so many words."""
@@ -49,7 +52,9 @@ def _weakest_cuts(parts: DataFrame, languages: DataFrame) -> DataFrame:
     )
 
 
-def find_collocations(docs: DataFrame, min_count: int = 100, max_words: int = 5, nested_percent: int = 100) -> DataFrame:
+def find_collocations(
+    docs: DataFrame, min_count: int = 100, max_words: int = 5, nested_percent: int = 100
+) -> DataFrame:
     """Score each language's phrases of 2 to `max_words` words that occur at least `min_count` times.
 
     Texts are read with A to Z in lower case, and no phrase crosses a line's end or one of `.,;:!?`. A phrase is only
@@ -82,5 +87,8 @@ def best_collocations(collocations: DataFrame, per_language: int) -> DataFrame:
         order = Window.partitionBy(*keys).orderBy(F.desc("score"), F.desc("occurrences"), "phrase")
         return rows.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= per_language)
 
-    salted = with_salt(collocations, "phrase", max(MIN_SALTS, shuffle_partitions(collocations.sparkSession)))
-    return leading(leading(salted, "lang", "salt").drop("salt"), "lang")
+    parts = max(MIN_SALTS, shuffle_partitions(collocations.sparkSession))
+    while parts > 1:
+        collocations = leading(with_salt(collocations, "phrase", parts), "lang", "salt").drop("salt")
+        parts //= _FAN_IN
+    return leading(collocations, "lang")

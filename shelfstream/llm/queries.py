@@ -122,7 +122,7 @@ def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each language's 2,000 strongest phrases with their count `a`, their parts' `l` and `r`, and all words' `n`."""
+    """List each language's 2,000 strongest phrases. `a` counts a phrase, `l` and `r` its parts, `n` all words."""
     found = find_collocations(load(spark, data_dir, "documents"), min_count=100, max_words=5)
     letters = {"occurrences": "a", "left_count": "l", "right_count": "r", "lang_words": "n"}
     best = best_collocations(found, per_language=2_000).withColumnsRenamed(letters)
