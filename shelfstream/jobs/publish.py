@@ -58,7 +58,7 @@ def read_answers(spark: SparkSession, output: str) -> DataFrame:
 class Publisher:
     """Gives each request a message and a receipt, or an error record, and none of them twice.
 
-    A batch is parsed in one pass, by one write with a hidden folder per status code. The folder of the accepted requests
+    A batch is parsed in one pass, by one write with a hidden folder per status code. The accepted requests' folder
     then becomes a batch of the topic by a rename. Receipts are read off its narrow columns, and errors off the other
     folders. The errors come last and so mark a batch as done; one that is not is finished before the next begins.
     """

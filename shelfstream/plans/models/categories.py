@@ -87,10 +87,11 @@ def _suggestions(brands: DataFrame) -> DataFrame:
     )
     # The priors have counted these categories too, so only what the evidence adds to their odds is new.
     gains = [(_prior() + F.col("evidence")).alias("score"), (-F.expm1(-F.col("evidence"))).alias("share")]
-    scores = lookup_join(evidence, sizes, ["fold", "category"], spread_by="profile").select("profile", "category", *gains)
+    sized = lookup_join(evidence, sizes, ["fold", "category"], spread_by="profile")
+    scores = materialize(sized.select("profile", "category", *gains))
 
     unaided = lookup_join(profiles.select("profile", "fold", "length"), priors, ["fold", "length"], spread_by="profile")
-    both = _best_and_mass(materialize(scores), ["profile"]).unionByName(unaided.drop("fold", "length"))
+    both = _best_and_mass(scores, ["profile"]).unionByName(unaided.drop("fold", "length"))
     whole = _best_and_mass(both.select("profile", "best.*", F.col("mass").alias("share")), ["profile"])
     confidence = F.least(1 / F.col("mass"), F.lit(1.0)).alias("confidence")
     return whole.select("profile", F.col("best.category").alias("predicted_category"), confidence)

@@ -32,7 +32,8 @@ class _Span(NamedTuple):
 
     @property
     def folder(self) -> str:
-        return f"merged/span={self.first}-{self.last}-{self.buckets}" if self.buckets else f"upserts/version={self.last}"
+        merged = f"merged/span={self.first}-{self.last}-{self.buckets}"
+        return merged if self.buckets else f"upserts/version={self.last}"
 
 
 @dataclass(frozen=True)

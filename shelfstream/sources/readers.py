@@ -71,8 +71,8 @@ def read_folders(spark: SparkSession, table: Endpoint, folders: Sequence[str], s
     """Some folders of a table. The others are not even listed."""
     if not folders:
         return no_rows(spark, schema)
-    paths = [f"{table}/{folder}" for folder in folders]
-    return configure(spark).read.load(paths, table.format, schema, **{"recursiveFileLookup": True, **table.read_options})
+    paths, options = [f"{table}/{folder}" for folder in folders], {"recursiveFileLookup": True, **table.read_options}
+    return configure(spark).read.load(paths, table.format, schema, **options)
 
 
 def read_stream(spark: SparkSession, place: Source, schema: StructType | str, limit: Limit = NO_LIMIT) -> DataFrame:

@@ -94,4 +94,5 @@ def arrival_order_writer(
                 Folder(spark, f"{progress}/done={lot}").create()
 
     files = [] if isinstance(topic, DataFrame) else ["_metadata.file_path", "_metadata.file_size"]
-    return batch_writer(read_subscription(spark, topic).select(*MESSAGE_COLUMNS, *files), handle, checkpoint, cache=False)
+    waiting = read_subscription(spark, topic).select(*MESSAGE_COLUMNS, *files)
+    return batch_writer(waiting, handle, checkpoint, cache=False)

@@ -137,7 +137,8 @@ def _redeliver(offered: DataFrame, sinks: Mapping[str, Sink], number: int) -> Fa
     for name, earlier in summary.orderBy("since", "delivery").drop("since").collect():
         lacking = {consumer: sink for consumer, sink in sinks.items() if earlier is None or consumer in earlier}
         absent = {consumer: error for consumer, error in (earlier or {}).items() if consumer not in sinks}
-        failures[name] = absent | offer(Batch(_payloads(offered.where(F.col("delivery") == name)), number, name), lacking)
+        batch = Batch(_payloads(offered.where(F.col("delivery") == name)), number, name)
+        failures[name] = absent | offer(batch, lacking)
     return failures
 
 

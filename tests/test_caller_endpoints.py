@@ -49,19 +49,22 @@ def test_a_failing_consumer_is_nacked_and_completed_once(spark, tmp_path):
     nacked = subscribe_job(spark, topic, "shop", feeds, str(tmp_path), Pace(max_files=1))
     errors = {"down": "ConnectionError: failed before the write", "unsure": "ConnectionError: failed after the write"}
     waiting = nacked.waiting().orderBy("message_id").select("message_data", "attributes", "attempt", "errors")
-    assert waiting.collect() == [(b"{}", {"source": "a"}, 1, errors)] * 2 + [(b"[]", {}, 1, None), (b"{}", {}, 1, errors)]
+    repeated = (b"{}", {"source": "a"}, 1, errors)
+    assert waiting.collect() == [repeated, repeated, (b"[]", {}, 1, None), (b"{}", {}, 1, errors)]
 
     feeds["unsure"].fails = feeds["down"].fails = None
     retry_nacked_job(spark, "shop", {name: feeds[name] for name in ("sound", "unsure")}, str(tmp_path))
     still = {(row.message_id, row.attempt, *(row.errors or ())) for row in nacked.waiting().collect()}
     assert still == {("1", 2, "down"), ("2", 2), ("3", 2, "down")}
-    assert listed(retry_nacked_job(spark, "shop", feeds, str(tmp_path)).waiting(), "message_id", "attempt") == [("2", 3)]
+    retry_nacked_job(spark, "shop", feeds, str(tmp_path))
+    assert listed(nacked.waiting(), "message_id", "attempt") == [("2", 3)]
     assert feeds["sound"].rows == feeds["unsure"].rows == [("1", 1), ("1", 1), ("3", 1)]
     assert (feeds["down"].rows, feeds["sound"].calls) == ([("1", 3), ("1", 3), ("3", 3)], 2)
 
 
 def test_a_batch_that_comes_again_after_its_nack_is_left_to_the_retry(spark, tmp_path, monkeypatch):
-    topic, blocked, feed = add_file(tmp_path, "inbound_messages", [message("1", 0, {})]), tmp_path / "feed", Feed("before")
+    topic = add_file(tmp_path, "inbound_messages", [message("1", 0, {})])
+    blocked, feed = tmp_path / "feed", Feed("before")
     blocked.write_text("a file where the consumer's folder should be")
     arguments = ("shop", [str(blocked), feed], f"{tmp_path}/output")
     Outages(monkeypatch).writes_left[f"{tmp_path}/output"] = 1

@@ -158,9 +158,10 @@ def test_empty_tables_give_no_rows(spark, empty_dir, name):
 def test_categories_and_confidences_equal_scoring_every_category(spark, tmp_path):
     draw = random.Random(3)
     brands = {f"B-{n}": (f"kind-{draw.randrange(9)}", draw.sample("abcdefghijklmno", n % 4)) for n in range(60)}
-    events = [{"brand": {"brandId": key, "brandCategory": kind, "segments": terms}} for key, (kind, terms) in brands.items()]
-    add_file(tmp_path, "inbound_messages", [message(str(n), n, content) for n, content in enumerate(events)])
-    rows = models.predict_brand_category(spark, str(tmp_path)).selectExpr("*", "pmod(xxhash64(brand_id), 5) AS fold").collect()
+    states = [{"brandId": key, "brandCategory": kind, "segments": terms} for key, (kind, terms) in brands.items()]
+    add_file(tmp_path, "inbound_messages", [message(str(n), n, {"brand": state}) for n, state in enumerate(states)])
+    predicted = models.predict_brand_category(spark, str(tmp_path))
+    rows = predicted.selectExpr("*", "pmod(xxhash64(brand_id), 5) AS fold").collect()
     vocabulary = len({term for _, terms in brands.values() for term in terms}) + 1
     for row in rows:
         known, odds = [brands[other.brand_id] for other in rows if other.fold != row.fold], {}

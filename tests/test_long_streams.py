@@ -1,4 +1,7 @@
-"""What a batch costs does not grow with the stream's past. Files are deliberately corrupted to show that none reads them."""
+"""What a batch costs does not grow with the stream's past.
+
+All messages are made up, and files are deliberately corrupted to show that nothing reads them.
+"""
 
 import json
 from collections import Counter
@@ -128,7 +131,8 @@ def test_publishing_reads_each_request_once_without_a_cache(spark, tmp_path, mon
     publisher.publish(requests)
     answers = read_answers(spark, str(tmp_path)).select("request_id", "status_code")
     assert sorted(answers.collect()) == [(1, 200), (2, 500), (3, 400), (4, 400)]
-    assert [json.loads(row.message_data) for row in read_output(spark, f"{tmp_path}/topic", MESSAGE).collect()] == [event()]
+    [published] = read_output(spark, f"{tmp_path}/topic", MESSAGE).collect()
+    assert json.loads(published.message_data) == event()
 
 
 def test_comparing_copies_takes_only_the_bodies_whose_text_changed(spark):
