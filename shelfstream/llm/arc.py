@@ -4,13 +4,14 @@ A file starts with a `filedesc://` record whose block names the version. Every r
 bytes as that line declares, then a line feed.
 """
 
-import gzip
 import io
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import partial
+from itertools import groupby
 from typing import BinaryIO
 
 # The fields of a header line, by version.
@@ -44,7 +45,10 @@ _HEADER_LINES = {
     for version, fields in HEADER_FIELDS.items()
 }
 _MAX_LINE_BYTES = 1 << 20
-_READ_BYTES = 1 << 24
+_READ_BYTES = 1 << 14
+# So much of a gzip member is held back until its checksum has been seen.
+_UNVERIFIED_BYTES = 1 << 26
+_GZIP_START = b"\x1f\x8b\x08"
 _LINE_ENDS = (b"\n", b"\r\n")
 
 
@@ -89,21 +93,78 @@ def _parse_header(line: bytes, version: int) -> tuple[int, dict[str, str], datet
     return None
 
 
-def _read_block(stream: BinaryIO, length: int) -> bytes:
-    """Up to `length` bytes. A wrong length may be huge, so no more is reserved than the file turns out to have."""
-    parts = []
-    while length and (part := stream.read(min(length, _READ_BYTES))):
-        parts.append(part)
-        length -= len(part)
-    return b"".join(parts)
-
-
-def read_arc(content: bytes) -> Iterator[ArcRecord | Damage]:
-    """The records of a file, and each stretch that is none. After damage, reading goes on at the next header line."""
-    stream = gzip.GzipFile(fileobj=io.BytesIO(content)) if content[:2] == b"\x1f\x8b" else io.BytesIO(content)
+def _inflate(file: BinaryIO) -> Iterator[bytes]:
+    """The content of the gzip member at the file's position, which then moves to the member's end."""
+    inflater, held = zlib.decompressobj(wbits=31), bytearray()
+    while not inflater.eof:
+        if len(held) > _UNVERIFIED_BYTES:
+            yield bytes(held)
+            held.clear()
+        if not (compressed := file.read(_READ_BYTES)):
+            raise zlib.error("the file ends inside a member")
+        held += inflater.decompress(compressed)
+    file.seek(file.tell() - len(inflater.unused_data))
+    yield bytes(held)
+
+
+def _members(file: BinaryIO) -> Iterator[bytes | zlib.error]:
+    """The content of all sound gzip members, and an error for each other, after which the next is searched for."""
+    start, size = 0, file.seek(0, io.SEEK_END)
+    while file.seek(start) < size:
+        try:
+            yield from _inflate(file)
+            start = file.tell()
+        except zlib.error as error:
+            yield error
+            file.seek(start + 1)
+            found = file.read(_READ_BYTES + len(_GZIP_START)).find(_GZIP_START)
+            start = min(start + 1 + (found if found >= 0 else _READ_BYTES), size)
+
+
+class _Stream:
+    """Chunks of bytes as one stream, to which bytes can be handed back."""
+
+    def __init__(self, chunks: Iterable[bytes]):
+        self._chunks, self._open = iter(chunks), []
+
+    def read(self, size: int, line: bool = False) -> bytes:
+        """Up to so many bytes. A wrong length may be huge, so no more is reserved than the file turns out to have."""
+        parts = [b""]
+        while size and not (line and parts[-1].endswith(b"\n")):
+            if not self._open:
+                if (chunk := next(self._chunks, None)) is None:
+                    break
+                self.hand_back(chunk)
+            if part := self._open[-1].readline(size) if line else self._open[-1].read(size):
+                parts.append(part)
+                size -= len(part)
+            else:
+                self._open.pop()
+        return b"".join(parts)
+
+    def hand_back(self, data: bytes) -> None:
+        self._open.append(io.BytesIO(data))
+
+
+def read_arc(content: bytes | BinaryIO) -> Iterator[ArcRecord | Damage]:
+    """The records of a file, and each stretch that is none.
+
+    After damage, reading goes on at the next header line, in the next sound gzip member if need be.
+    """
+    file = io.BytesIO(content) if isinstance(content, bytes) else content
+    before, has_member, _ = file.read(_READ_BYTES).partition(_GZIP_START)
+    file.seek(0)
+    # The first member may be damaged too, while in a plain file a header line comes before any gzipped payload.
+    is_gzipped = has_member and not any(_parse_header(line, version=1) for line in before.splitlines())
+    chunks = _members(file) if is_gzipped else iter(partial(file.read, _MAX_LINE_BYTES), b"")
     version, offset, lost = 1, 0, False
-    try:
-        while line := stream.readline(_MAX_LINE_BYTES):
+    for is_sound, run in groupby(chunks, lambda chunk: isinstance(chunk, bytes)):
+        if not is_sound:
+            yield Damage(offset, f"the compressed data breaks off: {next(run)}")
+            lost = True
+            continue
+        stream = _Stream(run)
+        while line := stream.read(_MAX_LINE_BYTES, line=True):
             start, offset = offset, offset + len(line)
             if line in _LINE_ENDS:
                 continue
@@ -113,16 +174,14 @@ def read_arc(content: bytes) -> Iterator[ArcRecord | Damage]:
                 lost = True
                 continue
             version, header, date = parsed
-            record = ArcRecord(start, version, header, date, _read_block(stream, int(header["length"])))
+            record = ArcRecord(start, version, header, date, stream.read(int(header["length"])))
             # Writers differ on whether the length of a file description includes its closing line feed.
-            closing = b"" if record.describes_file else stream.readline(2)
+            closing = b"" if record.describes_file else stream.read(2, line=True)
             if lost := len(record.block) < int(header["length"]) or closing not in (b"", *_LINE_ENDS):
                 yield Damage(start, f"the block does not end after the {header['length']} bytes declared")
-                stream.seek(offset)
+                stream.hand_back(record.block + closing)
                 continue
             if record.describes_file and record.block[:2] in (b"1 ", b"2 "):
                 version = int(record.block[:1])
             offset += len(record.block) + len(closing)
             yield record
-    except (EOFError, gzip.BadGzipFile, zlib.error) as error:
-        yield Damage(offset, f"the compressed data breaks off: {error}")

@@ -9,7 +9,6 @@ gives the same bytes.
 import hashlib
 import ipaddress
 import json
-import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -23,7 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelfstream.llm import warc
 from shelfstream.llm.arc import ArcRecord, Damage, read_arc
-from shelfstream.llm.files import new_file, new_folder, read_files, read_if_present
+from shelfstream.llm.files import new_file, new_folder, open_archive, read_archives, read_if_present
 from shelfstream.llm.runtime import staged
 from shelfstream.operators.groups import lookup_join
 from shelfstream.sources.folders import Folder
@@ -62,17 +61,21 @@ def _address(text: str) -> str | None:
         return None
 
 
+def _records_of(file: dict) -> Iterator[ArcRecord | Damage]:
+    with open_archive(file["path"], file["content"]) as content:
+        yield from read_arc(content)
+
+
 def _list_records(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-    for batch in batches:
-        for archive, content in zip(batch["archive"].to_pylist(), batch["content"]):
-            for record in read_arc(content.as_py()):
-                place = {"archive": archive, "offset": record.offset}
-                if isinstance(record, Damage):
-                    yield place | {"problem": record.problem}
-                elif not record.describes_file:
-                    _, payload = _head_and_payload(record)
-                    sizes = {"payload_digest": warc.digest(payload), "payload_bytes": len(payload)}
-                    yield place | sizes | _identity(archive, record)
+    for file in (row for batch in batches for row in batch.to_pylist()):
+        for record in _records_of(file):
+            place = {"archive": file["archive"], "offset": record.offset}
+            if isinstance(record, Damage):
+                yield place | {"problem": record.problem}
+            elif not record.describes_file:
+                _, payload = _head_and_payload(record)
+                sizes = {"payload_digest": warc.digest(payload), "payload_bytes": len(payload)}
+                yield place | sizes | _identity(file["archive"], record)
 
 
 def _revisits(records: DataFrame, order: Sequence[Column | str], min_bytes: int) -> DataFrame:
@@ -143,10 +146,10 @@ def _as_warc(archive: str, record: ArcRecord, original: dict | None) -> tuple[di
     return fields | as_revisit, head
 
 
-def _warc_records(archive: str, name: str, content: bytes, originals: dict[int, dict]) -> Iterator[tuple[dict, bytes]]:
+def _warc_records(file: dict, name: str, originals: dict[int, dict]) -> Iterator[tuple[dict, bytes]]:
     """A `warcinfo` record, dated like the first record of the archive, and then all of its records."""
-    info_id = None
-    for record in read_arc(content):
+    archive, info_id = file["archive"], None
+    for record in _records_of(file):
         if isinstance(record, Damage):
             continue
         fields, block = _as_warc(archive, record, originals.get(record.offset))
@@ -159,10 +162,11 @@ def _warc_records(archive: str, name: str, content: bytes, originals: dict[int,
 
 
 def _warc_name(archive: str) -> str:
-    """Archives in subfolders get a hash of that subfolder in their name, so that equal names stay apart."""
+    """Archives get a hash in their name where another's could be the same: in subfolders, or with `.arc` twice."""
     parent, _, name = archive.rpartition("/")
-    suffix = f"-{hashlib.sha256(parent.encode()).hexdigest()[:16]}" if parent else ""
-    return re.sub(r"\.arc\.gz$", "", name) + f"{suffix}.warc.gz"
+    origin = archive if name.endswith(".arc.arc.gz") else parent
+    suffix = f"-{hashlib.sha256(origin.encode()).hexdigest()[:16]}" if origin else ""
+    return f"{name.removesuffix('.arc.gz')}{suffix}.warc.gz"
 
 
 def convert_archives(
@@ -184,7 +188,7 @@ def convert_archives(
     """
     root = F.length(F.lit(Folder(spark, arc_folder).qualified().rstrip("/")))
     relative = F.substr("path", root + 2).alias("archive")
-    archives = read_files(spark, arc_folder, "*.{arc,arc.gz}").select(relative, "content")
+    archives = read_archives(spark, arc_folder, "*.{arc,arc.gz}").select(relative, "*")
     records = staged(
         archives.mapInArrow(lambda files: warc.in_batches(_list_records(files), _LISTING), from_arrow_schema(_LISTING))
     )
@@ -195,7 +199,7 @@ def convert_archives(
             for row in (row for batch in batches for row in batch.to_pylist()):
                 name, originals = _warc_name(row["archive"]), originals_in(row["archive"])
                 with new_file(target, name) as stream:
-                    for fields, block in _warc_records(row["archive"], name, row["content"], originals):
+                    for fields, block in _warc_records(row, name, originals):
                         stream.write(warc.gzipped_record(fields, block, gzip_level))
                 yield pa.record_batch({"name": [name]})
 

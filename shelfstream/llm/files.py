@@ -1,16 +1,23 @@
 """Binary files that tasks write to shared storage, and that Spark reads back."""
 
+import io
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import BinaryIO
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfstream.llm.runtime import prepare
 from shelfstream.sources.folders import Folder
 
+# An archive up to this size reaches its task as a value. A larger one is streamed by the task itself.
+ARCHIVE_VALUE_BYTES = 128 << 20
+
 
 @contextmanager
 def new_folder(spark: SparkSession, path: str) -> Iterator[str]:
@@ -43,7 +50,23 @@ def read_if_present(folder_uri: str, name: str) -> bytes | None:
         return stream.read()
 
 
+def _files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    return prepare(spark).read.format("binaryFile").load(folder, pathGlobFilter=pattern, recursiveFileLookup=True)
+
+
 def read_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     """`path` and `content` of the files whose names match. Spark reads files of up to 2 GB this way."""
-    reader = prepare(spark).read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True)
-    return reader.load(folder).select("path", "content")
+    return _files(spark, folder, pattern).select("path", "content")
+
+
+def read_archives(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """The same for files of any size, to be opened with `open_archive`. Large ones have no `content`."""
+    files, is_small = _files(spark, folder, pattern), F.col("length") <= ARCHIVE_VALUE_BYTES
+    return files.where(is_small).select("path", "content").union(files.where(~is_small).select("path", F.lit(None)))
+
+
+def open_archive(path: str, content: bytes | None) -> BinaryIO:
+    if content is not None:
+        return io.BytesIO(content)
+    system, name = FileSystem.from_uri(quote(path, safe=":/@"))
+    return io.BufferedReader(system.open_input_file(name), 8 << 20)

@@ -7,12 +7,13 @@ import re
 import zlib
 from collections.abc import Iterable, Iterator
 from itertools import islice
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfstream.llm.files import read_files
+from shelfstream.llm.files import open_archive, read_archives
 
 HTTP_RESPONSE = "application/http;msgtype=response"
 IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -54,10 +55,13 @@ def gzipped_record(fields: dict[str, str | None], block: bytes, level: int) -> b
     return zlib.compress(record, level, wbits=31)
 
 
-def parse_records(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
+def parse_records(content: bytes | BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
     """The header fields, by lower-case name, and block of each record. Raises `ValueError` on a damaged one."""
-    stream = gzip.GzipFile(fileobj=io.BytesIO(content)) if content[:2] == b"\x1f\x8b" else io.BytesIO(content)
-    stream = io.BufferedReader(stream, 1 << 20)
+    stream = io.BytesIO(content) if isinstance(content, bytes) else content
+    is_gzipped = stream.read(2) == b"\x1f\x8b"
+    stream.seek(0)
+    if is_gzipped:
+        stream = io.BufferedReader(gzip.GzipFile(fileobj=stream, mode="rb"), 1 << 20)
     while version := stream.readline():
         lines = iter(lambda: stream.readline().decode("utf-8", "replace").strip(), "")
         fields = {name.lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
@@ -76,12 +80,12 @@ def in_batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBat
 
 
 def _rows_of_files(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-    for batch in batches:
-        for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-            for fields, block in parse_records(content.as_py()):
+    for file in (row for batch in batches for row in batch.to_pylist()):
+        with open_archive(**file) as content:
+            for fields, block in parse_records(content):
                 is_http = fields.get("content-type", "").startswith("application/http")
                 row = {column: fields.get(name.lower()) for column, name in COLUMNS.items()}
-                yield row | {"path": path, "payload": split_http(block)[1] if is_http else block}
+                yield row | {"path": file["path"], "payload": split_http(block)[1] if is_http else block}
 
 
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,6 +93,6 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     names = ["path", *COLUMNS]
     schema = pa.schema([*((name, pa.string()) for name in names), ("payload", pa.binary())])
     columns = ", ".join([*(f"{name} STRING" for name in names), "payload BINARY"])
-    files = read_files(spark, folder, "*.{warc,warc.gz}")
+    files = read_archives(spark, folder, "*.{warc,warc.gz}")
     records = files.mapInArrow(lambda batches: in_batches(_rows_of_files(batches), schema), columns)
     return records.withColumn("date", F.try_to_timestamp("date"))

@@ -6,6 +6,7 @@ from datetime import UTC, datetime
 
 import pytest
 
+from shelfstream.llm import files
 from shelfstream.llm.arc import ArcRecord, Damage, read_arc
 from shelfstream.llm.archive_conversion import convert_archives, list_captures
 from shelfstream.llm.warc import gzipped_record, parse_records, read_warc
@@ -107,6 +108,29 @@ def test_conversion_keeps_every_record_and_stores_a_payload_once(spark, tmp_path
     assert first == second and len(first) == 2
 
 
+@pytest.mark.parametrize("broken", [0, 3, 100])
+def test_a_flipped_bit_costs_only_its_own_gzip_member(broken):
+    pages = [record(f"http://a.example/{n} 192.0.2.1 19961104142103 text/html", HEAD + PAGE) for n in range(100)]
+    members = [gzip.compress(each) for each in [VERSION_1[0], *pages]]
+    sound = [item.url for number, item in enumerate(read_arc(b"".join(members))) if number != broken]
+    for place in (0, 2, 10, 40, -6, -1):
+        flipped = bytearray(members[broken])
+        flipped[place] ^= 4
+        items = list(read_arc(b"".join([*members[:broken], flipped, *members[broken + 1 :]])))
+        assert [item.url for item in items if isinstance(item, ArcRecord)] == sound and len(items) == 101
+
+
+def test_large_archives_are_streamed_and_like_names_stay_apart(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "ARCHIVE_VALUE_BYTES", 10)
+    source, target = tmp_path / "old + 100%", tmp_path / "new + 100%"
+    source.mkdir()
+    (source / "a.arc").write_bytes(b"".join(VERSION_1))
+    (source / "a.arc.arc.gz").write_bytes(gzip.compress(b"".join(VERSION_2)))
+    assert convert_archives(spark, str(source), str(target)).collect() == []
+    sizes = [row.payload_bytes for row in list_captures(spark, str(target)).collect()]
+    assert sorted(sizes) == [0, 28, 99, 99, len(PAGE), len(PAGE), 3_000_000]
+
+
 def test_no_archives(spark, tmp_path):
     (tmp_path / "arc").mkdir()
     assert convert_archives(spark, str(tmp_path / "arc"), str(tmp_path / "warc")).collect() == []
