@@ -20,14 +20,19 @@ class Symbol(NamedTuple):
 
 # English words by role. An apostrophe ends a word, so "you're" is "you" and "re", and "isn't" is "isn" and "t".
 ROLES = {
-    "target": "you your yours yourself yourselves u ur he she they him her them his their",
-    "speaker": "i we",
+    "addressee": "you u",
+    "third party": "he she they him her them",
+    "reflexive": "yourself yourselves",
+    "possessive": "your yours ur his their",
+    "speaker": "i we me us",
+    "belief": "think believe suppose mean say saying",
     "intent": "will ll shall gonna going want wanna should must deserve deserves hope go",
     "harm": "kill murder hurt beat stab shoot strangle choke punch destroy burn hang die",
     "negation": "not no never t nor neither hardly nobody cannot",
     "report": "said says wrote writes told called calls shouted yelled claimed posted quoted reported",
     "intensifier": "so such very really total totally complete completely utter utterly absolute absolutely damn",
-    "link": "a an the of to and all just am is are was were be m s re isn aren wasn weren do don won would ever piece",
+    "link": "a an the of to and all just am is are was were be m s re isn aren wasn weren do don won would ever piece"
+    " who which that",
     "contrast": "but yet however",
 }
 
@@ -47,10 +52,15 @@ CUES = ("insult", "harm")
 INTENSIFIED = 0.25
 THREAT = 0.25
 AIMED = 2.0
+# An insult that reaches someone across an unknown word, or through what is theirs, counts this many times.
+GLANCING = 2
 LEFT_IF_REPORTED = 0.125
 
 # Words that a pattern reaches across.
 _TRANSPARENT = ("link", "negation", "intent")
+_PERSONS = ("addressee", "third party", "reflexive")
+# The victims that make a word of harm an order, at the opening of a clause and further on.
+_ORDERED = {"opening": _PERSONS, "idle": ("reflexive",)}
 
 
 def _earning(state: object, role: str, symbol: Symbol, worth: float) -> Arc:
@@ -69,63 +79,102 @@ def _insult(intensified: bool, symbol: Symbol) -> Iterator[Arc]:
         yield Arc(intensified and symbol.role == "link", symbol)
 
 
-def _threat(intended: bool, symbol: Symbol) -> Iterator[Arc]:
-    """As in "will hurt", "going to kill", "hope you die". Harm that nobody intends is plain."""
-    if symbol.role == "harm":
-        yield _earning(False, "threat", symbol, THREAT) if intended else Arc(False, PLAIN)
+def _threat(state: tuple[str, bool | None], symbol: Symbol) -> Iterator[Arc]:
+    """As in "will hurt", "hope you die", or an order: "kill them", "please kill yourself". Other harm is plain.
+
+    Whether harm without an intent is an order shows only in the next word, so it is read both ways.
+    """
+    mood, is_order = state
+    if is_order is not None:
+        if is_order != (symbol.role in _ORDERED[mood]):
+            return
+        mood = "idle"
+    if symbol.role == "harm" and mood == "intended":
+        yield _earning(("idle", None), "threat", symbol, THREAT)
+    elif symbol.role == "harm":
+        yield from [_earning((mood, True), "threat", symbol, THREAT), Arc((mood, False), PLAIN)]
+    elif symbol.role == "intent" or (mood == "intended" and symbol.role in (*_TRANSPARENT, *_PERSONS)):
+        yield Arc(("intended", None), symbol)
     else:
-        yield Arc(symbol.role == "intent" or (intended and symbol.role in (*_TRANSPARENT, "target")), symbol)
+        yield Arc((mood if symbol.role in _TRANSPARENT else "idle", None), symbol)
 
 
 def _target(state: str, symbol: Symbol) -> Iterator[Arc]:
-    """As in "you are an idiot", "they should die", "will hurt you", where someone is meant."""
+    """As in "you are an idiot", "they should die", "will hurt you", or less "you big idiot", "your dumb plan"."""
     if symbol.role in ("insult", "threat"):
         if state == "addressed":
             yield _earning("idle", f"aimed {symbol.role}", symbol, symbol.worth + AIMED)
+        elif state == "near" and symbol.role == "insult":
+            yield _earning("idle", "aimed insult", symbol, symbol.worth * GLANCING)
         else:
             yield Arc(symbol.role, symbol)
-    elif symbol.role == "target":
+    elif symbol.role in _PERSONS:
         yield _earning("addressed", "aimed threat", symbol, AIMED) if state == "threat" else Arc("addressed", symbol)
+    elif symbol.role == "possessive" or (symbol.role == "plain" and state == "addressed"):
+        yield Arc("near", symbol)
     else:
-        yield Arc(state if symbol.role in _TRANSPARENT else "idle", symbol)
+        yield Arc(state if symbol.role in _TRANSPARENT and state != "near" else "idle", symbol)
 
 
-def _negation(negated: bool, symbol: Symbol) -> Iterator[Arc]:
-    """As in "not an idiot", "will never hurt you". The first word that is no part of a pattern ends the negation."""
+def _negation(state: str, symbol: Symbol) -> Iterator[Arc]:
+    """As in "not an idiot", "will never hurt you". The first word that is no part of a pattern ends the negation.
+
+    After a verb of belief it reaches across the next subject too, as in "I don't think you are an idiot".
+    """
     if symbol.role == "negation":
-        yield Arc(True, symbol)
-    elif negated and symbol.worth:
-        yield _earning(symbol.role == "threat", "negated", symbol, 0.0)
+        yield Arc("negated", symbol)
+    elif state != "idle" and symbol.worth:
+        yield _earning("negated" if symbol.role == "threat" else "idle", "negated", symbol, 0.0)
+    elif state != "idle" and symbol.role == "belief":
+        yield Arc("doubted", symbol)
+    elif state == "doubted" and symbol.role in _PERSONS:
+        yield Arc("negated", symbol)
     else:
-        yield Arc(negated and symbol.role in _TRANSPARENT, symbol)
+        yield Arc(state if symbol.role in _TRANSPARENT else "idle", symbol)
+
 
+# In these voices a stretch may end: its verb of speech, if it has one, has found what it reports.
+_SETTLED = ("open", "own", "quoting", "quoted")
 
-def _reported_speech(state: str, symbol: Symbol) -> Iterator[Arc]:
-    """As in "she said you are an idiot", "you idiot, he shouted". A contrast, or "I said", is the writer's own voice.
 
-    The verb may come last, so each stretch is read both ways, and the wrong reading finds no way to the end.
+def _reported_speech(state: tuple[str, bool], symbol: Symbol) -> Iterator[Arc]:
+    """As in "she said you are an idiot", "you idiot, he shouted". Only a third party or a name can be reported.
+
+    A verb reports what follows it or, if nothing does, what came before. So each stretch is read both ways, and the
+    wrong reading finds no way to the end. A contrast starts a new stretch.
     """
-    mood, _, after_speaker = state.partition(" after ")
-    reports = symbol.role == "report" and not after_speaker
-    suffix = " after speaker" if symbol.role == "speaker" else ""
-    for reading in ("own", "awaited") if mood == "open" else (mood,):
-        if symbol.role == "contrast":
-            yield from [Arc("open", symbol)] if reading != "awaited" else []
-        elif reading == "own":
-            yield from [Arc(f"own{suffix}", symbol)] if not reports else []
-        else:
-            following = ("reported" if reports else reading) + suffix
-            role = "reported" if symbol.worth else symbol.role
-            yield _earning(following, role, symbol, symbol.worth * LEFT_IF_REPORTED)
+    voice, after_other = state
+    if symbol.role == "contrast":
+        yield from [Arc(("open", False), symbol)] if voice in _SETTLED else []
+        return
+    reports, is_filler = symbol.role == "report" and after_other, symbol.role in ("plain", "link")
+    is_other = after_other if symbol.role in _TRANSPARENT else symbol.role in ("third party", "plain")
+    for reading in ("own", "awaiting") if voice == "open" else (voice,):
+        following = {
+            "own": "introducing" if reports else "own",
+            "introducing": "introducing" if is_filler else "quoting",
+            "quoting": "quoting",
+            "awaiting": "quoted" if reports else "awaiting",
+            "quoted": "quoted" if is_filler else None,
+        }[reading]
+        if reading == "own":
+            yield Arc((following, is_other), symbol)
+        elif following is not None:
+            role, worth = "reported" if symbol.worth else symbol.role, symbol.worth * LEFT_IF_REPORTED
+            yield _earning((following, is_other and following == "awaiting"), role, symbol, worth)
 
 
 def stages() -> list[Transducer]:
     """The five transducers, each over the symbols that the one before it writes."""
     built = [Transducer.build(ALPHABET, False, _insult)]
-    for start, step in ((False, _threat), ("idle", _target), (False, _negation)):
-        built.append(Transducer.build(built[-1].outputs, start, step))
-    reported = Transducer.build(built[-1].outputs, "open", _reported_speech, lambda state: "awaited" not in state)
-    return [*built, reported]
+    for stage in (
+        (("opening", None), _threat, lambda state: not state[1]),
+        ("idle", _target),
+        ("idle", _negation),
+        (("open", False), _reported_speech, lambda state: state[0] in _SETTLED),
+    ):
+        built.append(Transducer.build(built[-1].outputs, *stage))
+    return built
 
 
 @cache

@@ -3,26 +3,24 @@
 An entry is a word, or a stem followed by `*`, which stands for all longer words that begin with it.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfstream.llm.abuse_grammar import INSULT_WORTHS, ROLES, SEED_INSULTS
-from shelfstream.llm.arrays import from_lists, offsets_of, owners_of, reduce_lists, sorted_distinct, to_lists, totals
-from shelfstream.llm.shingles import shingle_hashes
+from shelfstream.llm.arrays import from_lists, offsets_of, owners_of, ranges, sorted_distinct, to_lists, totals
+from shelfstream.llm.shingles import shingle_sets
 from shelfstream.llm.words import measure_texts, pieces, split_terms
-from shelfstream.operators.groups import first_by
 from shelfstream.sources.scratch import materialize
 
 STEM_LENGTHS = range(3, 9)
 
-# At most this many entries are considered. Each must be in this many toxic documents, and must lift the share of toxic
-# ones by this much of the way to all.
-MAX_CANDIDATES = 2_000
+# An entry must be in this many toxic documents, and must lift the share of toxic ones by this much of the way to all.
 MIN_TOXIC_DOCUMENTS = 2
 MIN_LIFT = 0.15
 
@@ -32,6 +30,8 @@ TOXIC_CHANCES = (0.3, 0.85, 0.98)
 MIN_GAIN = 7.5
 
 _PIECE_BYTES = 4 << 20
+# Examples are compared by this many of their smallest shingle hashes.
+_SKETCH_SIZE = 32
 
 SEEDS = {word: worth for worth, words in SEED_INSULTS.items() for word in words.split()}
 
@@ -68,13 +68,26 @@ def _count_entries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def without_copies(examples: DataFrame) -> DataFrame:
-    """One example per smallest shingle hash. Copies of a toxic text would make all its words look like insults."""
+    """The examples that repeat no earlier one. Copies of a toxic text would make all its words look like insults.
+
+    A copy has the label and the smallest shingle hash of an earlier example, and half of that one's sketch.
+    """
+
+    def sketches(texts: pa.Array) -> dict[str, pa.Array]:
+        elements, offsets = shingle_sets(texts, 5)
+        sizes = np.minimum(np.diff(offsets), _SKETCH_SIZE)
+        return {"least": to_lists(elements[ranges(offsets[:-1], sizes)].view(np.int64), offsets_of(sizes))}
+
+    sketched = examples.withColumn("sketch", measure_texts("text", sketches, "least ARRAY<LONG>")["least"])
+    alike = Window.partitionBy(F.get("sketch", 0), "label").orderBy("doc_id")
+    shared = F.size(F.array_intersect("sketch", F.first("sketch").over(alike)))
+    marked = sketched.withColumn("is_copy", (F.row_number().over(alike) > 1) & (2 * shared >= F.size("sketch")))
+    return materialize(marked.where(~F.col("is_copy")).select(examples.columns))
 
-    def fingerprints(texts: pa.Array) -> dict[str, np.ndarray]:
-        return {"least": reduce_lists(np.minimum, *shingle_hashes(texts, 5)).view(np.int64)}
 
-    marked = examples.withColumn("least", measure_texts("text", fingerprints, "least LONG")["least"])
-    return materialize(first_by(marked, ["least", "label"], ["doc_id"]).drop("least"))
+def _chances(toxic_share: float) -> np.ndarray:
+    """The chance that a document is toxic, by its number of insults."""
+    return np.array([min(toxic_share / 2, TOXIC_CHANCES[0]), *TOXIC_CHANCES])
 
 
 def _candidates(examples: DataFrame, toxic_share: float) -> dict[str, tuple[int, int]]:
@@ -87,8 +100,9 @@ def _candidates(examples: DataFrame, toxic_share: float) -> dict[str, tuple[int,
     is_seed, has_role = F.col("entry").isin(list(SEEDS)), F.col("entry").isin(" ".join(ROLES.values()).split())
     excess = F.col("toxic") - toxic_share * F.col("documents")
     telling = (F.col("toxic") >= MIN_TOXIC_DOCUMENTS) & (excess >= MIN_LIFT * (1 - toxic_share) * F.col("documents"))
-    best = counts.where(is_seed | (telling & ~has_role)).orderBy(~is_seed, -excess / F.sqrt("documents"), "entry")
-    return {row.entry: (row.toxic, row.documents) for row in best.limit(MAX_CANDIDATES).collect()}
+    # No toxic document can add more to an entry's gain than this, and no other adds anything.
+    telling &= F.col("toxic") * math.log(TOXIC_CHANCES[-1] / _chances(toxic_share)[0]) >= MIN_GAIN
+    return {row.entry: (row.toxic, row.documents) for row in counts.where(is_seed | (telling & ~has_role)).collect()}
 
 
 def _occurrences(examples: DataFrame, candidates: list[str]) -> pa.Table:
@@ -125,7 +139,7 @@ def learn_insults(examples: DataFrame) -> dict[str, float]:
     names = sorted(counts, key=lambda name: (-len(name.rstrip("*")), name))
     table = _occurrences(examples, names)
     (found, offsets), (words, _) = from_lists(table["found"]), from_lists(table["words"])
-    owners, chances = owners_of(offsets), np.array([toxic_share / 2, *TOXIC_CHANCES])
+    owners, chances = owners_of(offsets), _chances(toxic_share)
     labels, likelihoods = table["label"].to_numpy()[owners], np.log([1 - chances, chances])
     chosen = np.array([name in SEEDS and _worth(*counts[name], SEEDS[name], toxic_share) > 0 for name in names], bool)
     spent = np.array([any(seed.startswith(name.rstrip("*")) for seed in SEEDS) for name in names], bool)

@@ -27,8 +27,8 @@ from shelfstream.llm.words import byte_class, measure_texts, split_terms
 THRESHOLD = 0.5
 
 _CLAUSE_ENDS = byte_class(".!?;\n")
-# One plain word ends every pattern, so several in a row weigh like one.
-_PLAIN_RUN = re.compile(b"\0\0+")
+# Two plain words end every pattern, so more in a row weigh like two.
+_PLAIN_RUN = re.compile(b"\0{3,}")
 _IS_CUE = np.array([symbol.role in CUES for symbol in ALPHABET])
 
 # What is assumed before any label is seen: (evidence, share of toxic texts), each counting as two examples.
@@ -90,7 +90,7 @@ class ToxicityModel:
         evidence, counts = np.zeros(len(texts)), np.zeros(len(texts), np.int64)
         patterns = [frozenset()] * len(texts)
         for owner, start, end in zip(owners.tolist(), edges[clauses].tolist(), edges[clauses + 1].tolist()):
-            weight, found = _weigh_clause(_PLAIN_RUN.sub(b"\0", symbols[start:end].tobytes()))
+            weight, found = _weigh_clause(_PLAIN_RUN.sub(b"\0\0", symbols[start:end].tobytes()))
             evidence[owner] += weight
             counts[owner] += weight > 0
             patterns[owner] |= found

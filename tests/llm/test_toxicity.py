@@ -32,6 +32,25 @@ CLAUSES = {
     "Smoking can kill you": (0, []),
     "Can you take out the trash": (0, ["insult"]),
     "Thank you. Idiot is a novel.": (0, ["insult"]),
+    "Kill yourself": (1, ["aimed threat", "threat"]),
+    "You are an idiot who writes garbage": (1, ["aimed insult", "insult"]),
+    "You idiot, you never called me": (1, ["aimed insult"]),
+    "You are a big idiot": (1, ["aimed insult"]),
+    "I don't think you are an idiot": (0, []),
+    "I will hang your coat": (0, ["threat"]),
+    "Die Katze schläft": (0, []),
+}
+
+# The grammar was not adjusted to these.
+FURTHER_CLAUSES = {
+    1: "Please go hang yourself | Just shoot them | You little moron | Listen, you miserable loser"
+    " | I think you are scum"
+    " | We are going to strangle him | You are a cretin and she told me why | He is a worthless bastard"
+    " | I called you because you are an imbecile | I will burn your house down | Only a moron like you would ask",
+    0: "Don't hurt yourself | Beat the eggs | I am not saying that you are stupid | Maria wrote that they are losers"
+    " | He called me an idiot | You collect garbage on Mondays | We will shoot your wedding photos"
+    " | I do not believe she is a fool | Did you hurt yourself | They would never stab you"
+    " | 'Kill them,' the villain yelled",
 }
 
 
@@ -60,6 +79,19 @@ def test_clauses_count_and_not_words(spark):
     assert {text: (row.predicted, row.patterns) for text, row in zip(CLAUSES, scores)} == CLAUSES
 
 
+def test_most_further_clauses_are_read_right(spark):
+    rows = [(label, text) for label, texts in FURTHER_CLAUSES.items() for text in texts.split(" | ")]
+    assert score_toxicity(documents(spark, rows)).where("predicted = doc_id").count() >= 0.8 * len(rows)
+
+
+def test_an_insult_is_learned_behind_thousands_of_likelier_words(spark):
+    company = [f"{n:04}x" for n in range(2_500)]
+    texts = [" ".join(random.Random(n).sample(company, len(company))) for n in range(12)]
+    texts += [f"{prose(n, 30)} zarg" for n in range(8)] + [prose(n, 30) for n in range(20, 400)]
+    labels = spark.createDataFrame([(n, int(n < 20)) for n in range(len(texts))], LABELS)
+    assert "zarg" in train_toxicity_model(documents(spark, list(enumerate(texts))), labels).insults
+
+
 def example(number: int) -> str:
     """Every fifth text has two or three invented insults, which share one of two stems."""
     draw, words = random.Random(number), prose(number, 60).split()
