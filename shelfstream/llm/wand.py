@@ -2,11 +2,13 @@
 
 The method is that of Ding and Suel (2011), with blocks over fixed ranges of entries and live-block filtering as in
 Dimopoulos, Nepomnyachiy and Suel (2013): the block maxima of many queries are added up at once, and a query's cursors
-only ever stop in the blocks whose sum reaches the threshold. Both steps use upper bounds, so nothing is missed.
+only ever stop in the blocks whose sum reaches the threshold. Sums are formed only for the blocks that a query's own
+posting lists lead to, so unrelated entries cost nothing. All steps use upper bounds, so nothing is missed.
 """
 
 from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -15,7 +17,7 @@ from shelfstream.llm.arrays import offsets_of, owners_of, portions, ranges, redu
 
 BLOCK_ENTRIES = 4
 
-# The block maxima of this many of the commonest terms are kept as a dense matrix, and added up by one product.
+# The block maxima of this many of the commonest terms are kept as a dense matrix. Their lists lead to no block.
 _DENSE_TERMS = 96
 # At most about this many sums are held at a time.
 _MAX_CELLS = 1 << 21
@@ -46,9 +48,12 @@ class BlockMaxIndex:
         block_terms, self._blocks = codes[runs[:-1]], blocks[runs[:-1]]
         self._block_maxima = reduce_lists(np.maximum, self._weights, runs)
         self._block_offsets = offsets_of(np.bincount(block_terms))
-        self._dense = np.zeros((_DENSE_TERMS, self._block_count), np.float32)
+        self._dense = np.zeros((self._block_count, _DENSE_TERMS), np.float32)
         common = block_terms < _DENSE_TERMS
-        self._dense[block_terms[common], self._blocks[common]] = self._block_maxima[common]
+        self._dense[self._blocks[common], block_terms[common]] = self._block_maxima[common]
+        # The most that an entry of each block can score with the commonest terms alone.
+        scores = np.bincount(self._entries, self._weights * (codes < _DENSE_TERMS), self._block_count * BLOCK_ENTRIES)
+        self._common_ceilings = scores.reshape(-1, BLOCK_ENTRIES).max(axis=1)
 
     def search(self, terms: np.ndarray, offsets: np.ndarray, threshold: float) -> Iterator[tuple[int, int, float]]:
         """(query, entry, score) for all that reach a positive threshold.
@@ -56,24 +61,38 @@ class BlockMaxIndex:
         Each query is a list of distinct places in `vocabulary`.
         """
         work = np.where(terms < _DENSE_TERMS, 0, np.diff(self._block_offsets)[terms])
-        for portion in portions(reduce_lists(np.add, work, offsets) + self._block_count + _DENSE_TERMS, _MAX_CELLS):
+        least = threshold - _LEEWAY
+        always = np.flatnonzero(self._common_ceilings >= least)
+        for portion in portions(reduce_lists(np.add, work, offsets) + len(always) + _DENSE_TERMS, _MAX_CELLS):
             edges = offsets[portion.start : portion.stop + 1]
-            live = self._block_bounds(terms[edges[0] : edges[-1]], edges - edges[0]) >= threshold - _LEEWAY
-            for query in np.flatnonzero(live.any(axis=1)).tolist():
-                found = self._wand(terms[edges[query] : edges[query + 1]], np.flatnonzero(live[query]), threshold)
+            queries, blocks = self._live_blocks(terms[edges[0] : edges[-1]], edges - edges[0], always, least)
+            for start, end in pairwise(run_offsets(queries).tolist()):
+                query = int(queries[start])
+                found = self._wand(terms[edges[query] : edges[query + 1]], blocks[start:end], threshold)
                 yield from ((portion.start + query, entry, score) for entry, score in found)
 
-    def _block_bounds(self, terms: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """For each query and block, the sum of the block maxima of the query's terms."""
+    def _live_blocks(
+        self, terms: np.ndarray, offsets: np.ndarray, always: np.ndarray, least: float
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The queries and blocks, in order, whose maxima add up to `least`. Common terms suffice for those `always`."""
         count, queries, common = len(offsets) - 1, owners_of(offsets), terms < _DENSE_TERMS
         present = np.zeros((count, _DENSE_TERMS), np.float32)
         present[queries[common], terms[common]] = 1
         rare = terms[~common]
         sizes = self._block_offsets[rare + 1] - self._block_offsets[rare]
         places = ranges(self._block_offsets[rare], sizes)
-        cells = np.repeat(queries[~common] * self._block_count, sizes) + self._blocks[places]
-        sums = np.bincount(cells, self._block_maxima[places], count * self._block_count)
-        return present @ self._dense + sums.reshape(count, -1)
+        reached = np.repeat(queries[~common] * self._block_count, sizes) + self._blocks[places]
+        asking, unaided = np.nonzero(present @ self._dense[always].T >= least)
+        cells, sums = _sums_by_cell(
+            np.append(reached, asking * self._block_count + always[unaided]),
+            np.append(self._block_maxima[places], np.full(len(asking), _LEEWAY)),
+        )
+        queries, blocks = np.divmod(cells, self._block_count)
+        hopeful = np.flatnonzero(sums + self._common_ceilings[blocks] >= least)
+        for lot in np.array_split(hopeful, len(hopeful) * _DENSE_TERMS // _MAX_CELLS + 1):
+            sums[lot] += np.vecdot(present[queries[lot]], self._dense[blocks[lot]])
+        live = hopeful[sums[hopeful] >= least]
+        return queries[live], blocks[live]
 
     def _wand(self, terms: np.ndarray, live_blocks: np.ndarray, threshold: float) -> Iterator[tuple[int, float]]:
         entries, weights, live = memoryview(self._entries), memoryview(self._weights), live_blocks.tolist()
@@ -97,6 +116,15 @@ class BlockMaxIndex:
             cursors.sort()
 
 
+def _sums_by_cell(cells: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct cells and their positive weights added up, in time that follows how many are given."""
+    if cells.max(initial=0) < 4 * len(cells):
+        sums = np.bincount(cells, weights)
+        return np.flatnonzero(sums), sums[sums != 0]
+    distinct, places = np.unique(cells, return_inverse=True)
+    return distinct, np.bincount(places, weights).astype(np.float64)
+
+
 def _pivot(cursors: list[tuple[int, int, int, float]], threshold: float) -> int | None:
     """The first entry that the lists which have not passed it could lift to the threshold."""
     bound = 0.0

@@ -4,6 +4,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from shelfstream.llm import wand
 from shelfstream.llm.arrays import offsets_of
 from shelfstream.llm.decontamination import (
     LeakSettings,
@@ -35,6 +36,17 @@ def test_wand_retrieves_what_scoring_every_entry_does(threshold):
     assert expected and {(query, entry): score for query, entry, score in found} == pytest.approx(expected)
 
 
+def test_unrelated_entries_add_no_sums_to_a_search(monkeypatch):
+    formed, sums_by_cell = [], wand._sums_by_cell
+    monkeypatch.setattr(wand, "_sums_by_cell", lambda *given: formed.append(len(given[0])) or sums_by_cell(*given))
+    for count in (250, 25_000):
+        terms = np.column_stack([np.arange(count) % 96, 100 + np.arange(count)]).ravel()
+        index = BlockMaxIndex(terms, np.arange(count).repeat(2), np.tile([0.2, 0.8], count))
+        found = index.search(index.vocabulary.get_indexer(terms[:400]), np.arange(0, 401, 2), 0.6)
+        assert list(found) == [(n, n, 1.0) for n in range(200)]
+    assert formed == [200, 200]
+
+
 def test_scores_are_bm25_relative_to_the_item_itself(spark):
     items = ["a a b c", "a d", "b e f g h e"]
     rows = spark.createDataFrame([(n, item, None) for n, item in enumerate(items)], ITEMS)
