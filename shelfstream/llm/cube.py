@@ -12,6 +12,8 @@ _TOLERANCE = 1e-9
 # A unit with more than this share of what is undecided is too heavy for a team of its neighbours to move.
 _HEAVY_SHARE = 0.02
 
+_RAKING_SWEEPS = 50
+
 
 def undecided(probabilities: np.ndarray) -> np.ndarray:
     return np.flatnonzero((probabilities > 0) & (probabilities < 1))
@@ -62,18 +64,29 @@ def fly(probabilities: np.ndarray, amounts: np.ndarray, leave: int, random: np.r
     return probabilities
 
 
+def _raked(ways: np.ndarray, probabilities: np.ndarray) -> np.ndarray:
+    """Chances for some ways to round that keep each unit's probability as far as they can, by proportional fitting."""
+    chances = np.full(len(ways), 1 / len(ways))
+    free = [(drawn == 1, wanted) for drawn, wanted in zip(ways.T, probabilities) if 0 < drawn.sum() < len(ways)]
+    for drawn, wanted in free * _RAKING_SWEEPS:
+        reached = np.clip(chances @ drawn, _TOLERANCE, 1 - _TOLERANCE)
+        # Half steps share out what cannot be met, where whole ones would leave it all to the first units.
+        chances *= np.sqrt(np.where(drawn, wanted / reached, (1 - wanted) / (1 - reached)))
+        chances /= chances.sum()
+    return chances
+
+
 def land(probabilities: np.ndarray, amounts: np.ndarray, slack: np.ndarray, random: np.random.Generator) -> np.ndarray:
     """Round the few undecided units, by going through all ways to do so.
 
-    The ways that keep each total within its `slack` are drawn from, each by its likelihood. If none does, the nearest
-    stay in the draw. Earlier constraints go before later ones.
+    The ways that keep each total within its `slack` are drawn from, so that the units keep their probabilities as
+    well as those ways allow. If none does, the nearest stay in the draw. Earlier constraints go before later ones.
     """
     units = undecided(probabilities)
     ways = (np.arange(1 << len(units))[:, None] >> np.arange(len(units))) & 1
     for column, allowed in zip(amounts[units].T, slack):
         errors = np.abs((ways - probabilities[units]) @ column)
         ways = ways[errors <= max(allowed, errors.min()) + _TOLERANCE]
-    likelihoods = np.where(ways, probabilities[units], 1 - probabilities[units]).prod(axis=1)
     landed = probabilities.copy()
-    landed[units] = ways[random.choice(len(ways), p=likelihoods / likelihoods.sum())]
+    landed[units] = ways[random.choice(len(ways), p=_raked(ways, probabilities[units]))]
     return landed

@@ -10,6 +10,14 @@ from tests.llm.corpus import documents, odd_rows, tuples, words_of
 from tests.results import rows_of
 
 
+def test_the_landing_keeps_probabilities_as_far_as_the_balance_allows():
+    draw, chances = np.random.default_rng(0), np.full(12, 0.3)
+    amounts = np.column_stack([np.geomspace(50, 400, 12), np.ones(12)])
+    landed = np.array([cube.land(chances, amounts, np.array([10, 1]), draw) for _ in range(400)])
+    assert np.abs(landed.mean(axis=0) - chances).max() < 0.07
+    assert (np.abs((landed - chances) @ amounts) <= [10, 1]).all()
+
+
 def test_the_flight_keeps_totals_and_probabilities():
     draw = np.random.default_rng(0)
     chances = np.append(draw.random(28), [0, 1])
