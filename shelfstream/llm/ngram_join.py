@@ -4,6 +4,10 @@
 2. Sets that share a signature are sent to the same group. Most share none, and their text goes no further.
 3. A group is cut into tiles of bounded size, and each tile is joined through a prefix tree.
 4. A tile reports link counts and a spanning forest, never its pairs, and the forests are merged into components.
+
+Counting the links takes every pair of a group's blocks. Components alone take less: each block is joined with itself
+and a few envoys of its group, and only the sets that this leaves outside the group's largest component are then joined
+with all others. A group of near copies therefore travels about once.
 """
 
 from collections.abc import Iterable, Iterator
@@ -13,7 +17,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfstream.llm.arrays import from_lists, is_repeated, mix, seen_before, to_lists
@@ -25,19 +29,23 @@ from shelfstream.llm.runtime import staged, texts_of
 from shelfstream.llm.shingles import as_fraction, shingle_hashes, shingle_sets, signatures
 from shelfstream.llm.words import pieces
 from shelfstream.operators.components import connected_components
-from shelfstream.operators.groups import Lookup, lookup_join
+from shelfstream.operators.groups import lookup_join
 from shelfstream.operators.key_filters import drop_named, join_named
 from shelfstream.session import shuffle_partitions
+from shelfstream.sources.readers import no_rows
 
 # A block of a group has about this many sets at most, and this many shingles. A tile holds two blocks.
 BLOCK_SETS = 1_024
 BLOCK_SHINGLES = 500_000
 # Where that would leave tasks idle beside a hot group, blocks shrink, down to this many sets.
 _FEWEST_BLOCK_SETS = 128
+# About this many sets of a group visit all of its blocks, and so link them.
+_ENVOYS = 8
 
 _SHINGLES_PER_SHARD = 4_000_000
 _POSTINGS_PER_SHARD = 2_000_000
 _POSTING = np.dtype([("signature", "<i8"), ("doc_id", "<i8"), ("shared", "?")])
+_LINKED = "doc_id LONG, root LONG, links LONG"
 
 
 def _summaries(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
@@ -106,24 +114,53 @@ def _groups(shared: DataFrame) -> DataFrame:
     return lookup_join(led, firsts, ["leader"], spread_by="doc_id").select("doc_id", "group").distinct()
 
 
-def _blocks(members: DataFrame, block_sets: int) -> DataFrame:
-    """Per group the number of `blocks` that it is cut into, and the `shingles` of all its tiles."""
-    fair_share = 2 * members.count() // shuffle_partitions(members.sparkSession)
-    block_sets = min(block_sets, max(fair_share, _FEWEST_BLOCK_SETS))
-    blocks = F.ceil(F.greatest(F.count("*") / block_sets, F.sum("n_shingles") / BLOCK_SHINGLES))
-    return members.groupBy("group").agg(blocks.alias("blocks"), (blocks * F.sum("n_shingles")).alias("shingles"))
+def _block_count(sets: Column, shingles: Column, block_sets: int) -> Column:
+    return F.ceil(F.greatest(sets / block_sets, shingles / BLOCK_SHINGLES))
 
 
-def _seats(members: DataFrame, blocks: Lookup) -> DataFrame:
-    """Per set in any group its `copies`, and as `seats` those groups in order, each with its number of blocks."""
-    return (
-        blocks.join(members, spread_by="doc_id")
-        .groupBy("doc_id", "copies")
-        .agg(F.sort_array(F.collect_list(F.struct("group", "blocks"))).alias("seats"))
+def _one_of(blocks: str) -> Column:
+    return F.pmod(F.xxhash64("doc_id"), F.col(blocks))
+
+
+def _with_blocks(members: DataFrame, block_sets: int) -> DataFrame:
+    """Add how many `sets` each member's group has, and into how many `blocks` it is cut."""
+    blocks = _block_count(F.count("*"), F.sum("n_shingles"), block_sets)
+    sizes = members.groupBy("group").agg(F.count("*").alias("sets"), blocks.alias("blocks"))
+    return lookup_join(members, sizes, ["group"], spread_by="doc_id")
+
+
+def _seats_for_all_pairs(members: DataFrame) -> DataFrame:
+    """A seat puts a set into a `block` of a group, which is joined with the blocks `first` to `last`."""
+    return members.withColumns({"block": _one_of("blocks"), "first": F.lit(0), "last": F.col("blocks") - 1})
+
+
+def _seats_within_blocks(members: DataFrame) -> DataFrame:
+    is_envoy = F.pmod(F.xxhash64("group", "doc_id"), F.col("sets")) < _ENVOYS
+    visited = F.when(is_envoy, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(_one_of("blocks")))
+    return members.withColumn("block", F.explode(visited)).withColumns(dict.fromkeys(["first", "last"], F.col("block")))
+
+
+def _seats_for_strays(members: DataFrame, components: DataFrame, block_sets: int) -> DataFrame:
+    """The sets outside a group's largest component fill its first blocks, which are joined with all of its blocks."""
+    placed = members.where(F.col("blocks") > 1).join(components.toDF("doc_id", "component"), "doc_id", "left")
+    placed = placed.withColumn("component", F.coalesce("component", "doc_id"))
+    sizes = placed.groupBy("group", "component").agg(F.count("*").alias("sets"), F.sum("n_shingles").alias("shingles"))
+    core = F.max(F.struct("sets", "shingles", "component"))
+    layouts = sizes.groupBy("group").agg(
+        core["component"].alias("core"),
+        _block_count(core["sets"], core["shingles"], block_sets).alias("core_blocks"),
+        _block_count(F.sum("sets") - core["sets"], F.sum("shingles") - core["shingles"], block_sets).alias("strays"),
     )
+    is_stray, strays = F.col("component") != F.col("core"), F.col("strays")
+    seat = {
+        "block": F.when(is_stray, _one_of("strays")).otherwise(strays + _one_of("core_blocks")),
+        "first": F.lit(0),
+        "last": strays + F.when(is_stray, F.col("core_blocks")).otherwise(0) - 1,
+    }
+    return lookup_join(placed, layouts.where(strays > 0), ["group"], spread_by="doc_id").withColumns(seat)
 
 
-def _tiles(texts: DataFrame, seats: DataFrame, width: int) -> DataFrame:
+def _tiles(texts: DataFrame, seats: DataFrame, width: int, count_links: bool) -> DataFrame:
     """Each seated set's `shingles`, once for every pair of blocks (`low`, `high`) that its `block` is part of."""
 
     def with_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,19 +169,20 @@ def _tiles(texts: DataFrame, seats: DataFrame, width: int) -> DataFrame:
             sets = pa.array([elements[start:end].tobytes() for start, end in pairwise(offsets)])
             yield piece.drop_columns("text").append_column("shingles", sets)
 
-    columns = "doc_id LONG, copies LONG, seats ARRAY<STRUCT<group: LONG, blocks: LONG>>, shingles BINARY"
+    seat = F.struct(*[F.col(name).cast("long").alias(name) for name in ("group", "block", "first", "last")])
+    per_set = seats.groupBy("doc_id", "copies").agg(F.sort_array(F.collect_list(seat)).alias("seats"))
+    columns = f"doc_id LONG, copies LONG, seats {per_set.schema['seats'].dataType.simpleString()}, shingles BINARY"
     return (
-        join_named(texts, seats, ["doc_id"])
+        join_named(texts, per_set, ["doc_id"])
         .mapInArrow(with_sets, columns)
         .select("*", F.posexplode("seats").alias("rank", "seat"))
-        .withColumn("block", F.pmod(F.xxhash64("doc_id"), "seat.blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("seat.blocks") - 1)))
+        .withColumn("other", F.explode(F.sequence("seat.first", "seat.last")))
         .select(
             "seat.group",
-            F.least("block", "other").alias("low"),
-            F.greatest("block", "other").alias("high"),
-            F.slice("seats.group", 1, "rank").alias("earlier_groups"),
-            *("block", "doc_id", "copies", "shingles"),
+            F.least("seat.block", "other").alias("low"),
+            F.greatest("seat.block", "other").alias("high"),
+            F.slice("seats.group", 1, "rank" if count_links else 0).alias("earlier_groups"),
+            *("seat.block", "doc_id", "copies", "shingles"),
         )
     )
 
@@ -173,18 +211,23 @@ def _join_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
     return pa.table({"doc_id": ids, "root": ids[roots], "links": links}).filter(links > 0)
 
 
-def _join_groups(texts: DataFrame, members: DataFrame, width: int, threshold: Fraction, block_sets: int) -> DataFrame:
+def _join_seats(texts: DataFrame, seats: DataFrame, width: int, threshold: Fraction, count_links: bool) -> DataFrame:
     """Join all tiles. Those of one group are dealt to the shards in turn, so a hot group spreads evenly."""
-    blocks = Lookup(_blocks(members, block_sets), ["group"])
-    shingles = blocks.table.select(F.sum("shingles")).first()[0] or 0
+    shingles = seats.select(F.sum(F.col("n_shingles") * (F.col("last") - F.col("first") + 1))).first()[0]
+    if not shingles:
+        return no_rows(texts.sparkSession, _LINKED)
     shards = shard_count(texts.sparkSession, shingles, _SHINGLES_PER_SHARD)
     turn = F.pmod(F.xxhash64("group"), F.lit(shards)) + F.shiftright(F.col("high") * (F.col("high") + 1), 1)
-    tiles = _tiles(texts, _seats(members, blocks), width).withColumn("shard", (turn + F.col("low")) % shards)
+    tiles = _tiles(texts, seats, width, count_links).withColumn("shard", (turn + F.col("low")) % shards)
     grouped = by_shard(tiles, shards, "group", "low", "high")
-    return staged(grouped.applyInArrow(lambda tile: _join_tile(tile, threshold), "doc_id LONG, root LONG, links LONG"))
+    return staged(grouped.applyInArrow(lambda tile: _join_tile(tile, threshold), _LINKED))
 
 
-def _link_groups(docs: DataFrame, width: int, threshold: Fraction, block_sets: int) -> DataFrame:
+def _components(linked: DataFrame) -> DataFrame:
+    return connected_components(linked.select("doc_id", "root").toDF("a", "b"))
+
+
+def _link_groups(docs: DataFrame, width: int, threshold: Fraction, block_sets: int, count_links: bool) -> DataFrame:
     texts = texts_of(docs)
     summaries = _summaries(texts, width, threshold)
     documents = _fold_equal_sets(summaries)
@@ -192,40 +235,50 @@ def _link_groups(docs: DataFrame, width: int, threshold: Fraction, block_sets: i
     distinct = drop_named(summaries.where(F.col("doc_id").isNotNull()), folded_away)
     expected = documents.select(F.sum(1 + F.col("n_shingles") * float(1 / threshold - 1))).first()[0] or 0
     members = staged(_groups(_shared_signatures(distinct, expected)).join(documents, "doc_id"))
-    linked = _join_groups(texts, members, width, threshold, block_sets)
-    components = connected_components(linked.select("doc_id", "root").toDF("a", "b"))
+    fair_share = 2 * members.count() // shuffle_partitions(docs.sparkSession)
+    block_sets = min(block_sets, max(fair_share, _FEWEST_BLOCK_SETS))
+    members = _with_blocks(members, block_sets)
+    seats = _seats_for_all_pairs(members) if count_links else _seats_within_blocks(members)
+    linked = _join_seats(texts, seats, width, threshold, count_links)
+    components = _components(linked)
+    if not count_links and not members.where(F.col("blocks") > 1).isEmpty():
+        further = _join_seats(texts, _seats_for_strays(members, components, block_sets), width, threshold, False)
+        if not further.isEmpty():
+            components = _components(linked := linked.union(further))
     smallest = components.groupBy("component").agg(F.min("node").alias("component_id"))
     per_set = (
         lookup_join(components, smallest, ["component"], spread_by="node")
         .join(linked.groupBy(F.col("doc_id").alias("node")).agg(F.sum("links").alias("links")), "node")
         .select(F.col("node").alias("set_id"), "component_id", "links")
     )
-    return lookup_join(documents, per_set, ["set_id"], spread_by="doc_id", how="left").select(
+    groups = lookup_join(documents, per_set, ["set_id"], spread_by="doc_id", how="left").select(
         "doc_id",
         "n_shingles",
         F.coalesce("component_id", "set_id").alias("component_id"),
         (F.col("copies") - 1 + F.zeroifnull("links")).alias("n_links"),
     )
+    return groups if count_links else groups.drop("n_links")
 
 
 def near_duplicate_groups(
-    docs: DataFrame, width: int = 5, threshold: float = 0.8, block_sets: int = BLOCK_SETS
+    docs: DataFrame, width: int = 5, threshold: float = 0.8, block_sets: int = BLOCK_SETS, count_links: bool = True
 ) -> DataFrame:
     """Link the documents whose sets of `width`-word shingles have a Jaccard similarity of `threshold` or more.
 
     Returns `doc_id`, `n_shingles`, `component_id` (the smallest id that links lead to, its own included) and `n_links`
-    (how many other documents it is linked with). Shingles are compared by 64-bit hashes; no link is missed.
+    (how many other documents it is linked with). Counting those is quadratic in a group of near copies, and is left out
+    without `count_links`. Shingles are compared by 64-bit hashes; no link is missed.
 
     Texts count whole. One with fewer words is a single shingle, and a null or blank one is linked with nothing. Of
     rows that share an id, the greatest text counts. A row without an id is linked with nothing and has no component.
     No rows give no rows.
     """
-    return _link_groups(one_row_per_id(texts_of(docs)), width, as_fraction(threshold), block_sets)
+    return _link_groups(one_row_per_id(texts_of(docs)), width, as_fraction(threshold), block_sets, count_links)
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """Of each group of `near_duplicate_groups` the one row with the smallest id, with all its columns."""
     docs = one_row_per_id(docs)
-    groups = _link_groups(docs, width, as_fraction(threshold), BLOCK_SETS)
+    groups = _link_groups(docs, width, as_fraction(threshold), BLOCK_SETS, count_links=False)
     later = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
     return drop_named(docs.select("doc_id", F.struct("*").alias("row")), later).select("row.*")

@@ -5,8 +5,8 @@ ranges of like size, from a sample. Each task sorts the n-grams of a shard of te
 and each range's transducers are then united with their weights summed. A range may end inside a common prefix, so no
 language, word or pair of words is ever left to one task.
 
-Words and pairs are counted first. Longer phrases are then counted only where all of their pairs may be frequent, which a
-bit table of fixed size tells. The fuller that gets, the less it saves, but it never loses a phrase.
+Words and pairs are counted first. Longer phrases are then counted only where all of their pairs may be frequent, which
+a bit table of fixed size tells. The fuller that gets, the less it saves, but it never loses a phrase.
 """
 
 import math

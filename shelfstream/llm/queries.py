@@ -19,6 +19,7 @@ from shelfstream.llm.tables import load
 from shelfstream.llm.token_files import read_token_files, write_token_files
 from shelfstream.llm.tokenizing import tokenizer_path
 from shelfstream.llm.toxicity import score_toxicity, train_toxicity_model
+from shelfstream.sources.folders import Folder
 from shelfstream.sources.scratch import output_folder
 
 TOKENIZER = "word_bpe_49k.json"
@@ -51,9 +52,13 @@ def mix_of(docs: DataFrame) -> DataFrame:
 
 
 def tokenized(docs: DataFrame, output: str | None = None, tokenizer_file: str | None = None) -> DataFrame:
-    """Write the documents' token files, and return per document what they hold, with a checksum of its ids."""
+    """Write the documents' token files, and return per document what they hold, with a checksum of its ids.
+
+    The folder of the files appears whole, so one that an earlier run has left is a finished step and is only read.
+    """
     folder = f"{output_folder(docs.sparkSession, output)}/tokens"
-    write_token_files(docs, folder, tokenizer_file or tokenizer_path(TOKENIZER), END_ID)
+    if not Folder(docs.sparkSession, folder).exists():
+        write_token_files(docs, folder, tokenizer_file or tokenizer_path(TOKENIZER), END_ID)
     return read_token_files(docs.sparkSession, folder).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
@@ -86,7 +91,7 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that share nine tenths of their three-word shingles."""
-    return near_duplicate_groups(load(spark, data_dir, "documents"), width=3, threshold=0.9)
+    return near_duplicate_groups(load(spark, data_dir, "documents"), width=3, threshold=0.9, count_links=False)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

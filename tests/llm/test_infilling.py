@@ -45,7 +45,7 @@ def test_graphemes_stay_whole_and_sentinels_may_hold_any_sign(spark):
         assert (row.n_units, row.restored, len(row.prefix) % 2, len(row.middle) % 2) == (70, "é" * 70, 0, 0)
 
 
-@pytest.mark.parametrize("markers", [("<P>", "<P>", "<M>"), ("|p|", "<S>", "<M>"), ("", "<S>", "<M>"), ("ab", "bc", "d")])
+@pytest.mark.parametrize("markers", [("<P>", "<P>", "m"), ("|p|", "s", "m"), ("", "s", "m"), ("ab", "bc", "d")])
 def test_sentinels_that_a_cut_could_spell_are_refused(markers):
     with pytest.raises(ValueError, match="overlap"):
         Sentinels(*markers)

@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from shelfstream.llm import ngram_join
 from shelfstream.llm.arrays import mix, offsets_of
 from shelfstream.llm.ngram_join import drop_near_duplicates, near_duplicate_groups
 from shelfstream.llm.prefix_tree import PrefixTree, SetFamily
@@ -99,6 +100,21 @@ def test_groups_and_link_counts_match_brute_force(spark, monkeypatch, width, thr
     assert tuples(result, "doc_id", "n_shingles", "component_id", "n_links") == expected
 
 
+def test_components_stay_exact_without_link_counts(spark):
+    result = near_duplicate_groups(documents(spark, corpus()), 3, 0.9, block_sets=4, count_links=False)
+    expected = Counter(row[:3] for row in by_brute_force(corpus(), 3, Fraction(9, 10)).elements())
+    assert tuples(result, *result.columns) == expected
+
+
+def test_a_group_of_near_copies_travels_about_once(spark, monkeypatch):
+    sent, tiles = [], ngram_join._tiles
+    monkeypatch.setattr(ngram_join, "_tiles", lambda *arguments: sent.append(tiles(*arguments)) or sent[-1])
+    template = prose(1, 200)
+    copies = documents(spark, [(n, edited(template, n, 1) + f" own{n}") for n in range(3_000)])
+    result = near_duplicate_groups(copies, block_sets=128, count_links=False)
+    assert tuples(result, "component_id") == {(0,): 3_000} and sum(rows.count() for rows in sent) < 1.5 * 3_000
+
+
 def test_one_row_of_each_group_stays(spark):
     docs = documents(spark, corpus())
     kept = drop_near_duplicates(docs)

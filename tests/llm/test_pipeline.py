@@ -1,3 +1,4 @@
+import shutil
 from collections import Counter
 from pathlib import Path
 
@@ -8,7 +9,7 @@ import pytest
 import corpus_pipeline
 from shelfstream.operators import groups
 from tests.llm.corpus import document_table, edited, odd_rows, prose, write_tables
-from tests.results import rows_of
+from tests.results import assert_same_rows, rows_of
 
 ITEM = prose(500, 40)
 
@@ -45,6 +46,11 @@ def test_each_stage_takes_effect_and_a_rerun_resumes(spark, tmp_path, monkeypatc
     assert Counter(row["doc_id"] for row in tokens) == mixed and list((output / "tokens").glob("*.s8b"))
     assert rows_of(corpus_pipeline.run(spark, data, str(output))) == tokens
 
+    # As after a failure between the token files and the last stage's table.
+    shutil.copytree(output / "tokens", tmp_path / "interrupted" / "tokens")
+    shutil.copytree(output / "stages", tmp_path / "interrupted" / "stages", ignore=shutil.ignore_patterns("tokens"))
+    assert_same_rows(rows_of(corpus_pipeline.run(spark, data, f"{tmp_path}/interrupted")), tokens)
+
 
 def test_no_documents(spark, tmp_path):
     result = corpus_pipeline.run(spark, data_folder(tmp_path, [], {}))
