@@ -42,7 +42,7 @@ PAIR_TABLE_BITS = 1 << 27
 PHRASES_PER_TASK = 200_000
 
 _SAMPLED_TEXTS_PER_RANGE = 64
-_SAMPLED_BYTES_PER_RANGE = 1 << 13
+_SAMPLED_KEYS_PER_RANGE = 100
 _SLICE = "first_range LONG, transducer BINARY"
 _COUNT = "key ARRAY<STRING>, count LONG"
 
@@ -96,11 +96,15 @@ def _range_starts(keys: DataFrame, ranges: int) -> list[Key]:
     return [[], *sorted(row.key for row in firsts.collect())[1:]]
 
 
-def _sample_keys(texts: DataFrame, read: Reader, share: float, stride: int) -> DataFrame:
+def _sample_keys(texts: DataFrame, read: Reader, share: float, keys_per_byte: float) -> DataFrame:
+    """Some keys of a share of the texts. As in a transducer, a key counts once however often a piece has it."""
+
     def sample(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for docs in pieces(batches):
             vocabulary, rows = read(docs)
-            yield pa.record_batch({"key": _spelled(vocabulary, rows[::stride])})
+            distinct = np.sort(np.unique(row_keys(rows), return_index=True)[1])
+            stride = max(1, len(distinct) // math.ceil(keys_per_byte * docs["text"].nbytes))
+            yield pa.record_batch({"key": _spelled(vocabulary, rows[distinct[stride // 2 :: stride]])})
 
     is_sampled = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 40)) < share * (1 << 40)
     return texts.where(is_sampled).mapInArrow(sample, "key ARRAY<STRING>")
@@ -187,11 +191,11 @@ def count_phrases(texts: DataFrame, min_count: int, max_words: int, folder: str)
     documents, size = texts.select(F.count("*"), F.zeroifnull(F.sum(F.octet_length("text")))).first()
     ranges = shard_count(texts.sparkSession, size, RANGE_BYTES)
     share = min(1.0, _SAMPLED_TEXTS_PER_RANGE * ranges / max(documents, 1))
-    stride = max(1, math.floor(share * size / (_SAMPLED_BYTES_PER_RANGE * ranges)))
+    keys_per_byte = _SAMPLED_KEYS_PER_RANGE * ranges / max(share * size, 1)
 
     def count(fewest: int, most: int, pairs: Broadcast | None = None) -> DataFrame:
         read = partial(_read_ngrams, most, pairs)
-        starts = _range_starts(staged(_sample_keys(texts, read, share, stride), folder), ranges)
+        starts = _range_starts(staged(_sample_keys(texts, read, share, keys_per_byte), folder), ranges)
         counts = _count_in_ranges(texts, read, most + 1, starts, min_count).where(F.size("key") > fewest)
         totals = counts.groupBy("key").agg(F.sum("count").alias("count"))
         return staged(totals.where(F.col("count") >= min_count), folder)
