@@ -5,9 +5,11 @@ are retrieved, and each is verified by how much of its question and its answer t
 """
 
 import math
-from collections.abc import Iterable, Iterator
+import pickle
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,18 +17,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfstream.llm.arrays import GOLDEN, offsets_of, owners_of, ranges, sorted_distinct
+from shelfstream.llm.files import new_file, read_if_present
 from shelfstream.llm.runtime import decodable, prepare, staged, texts_of
 from shelfstream.llm.wand import BlockMaxIndex
 from shelfstream.llm.words import pieces, split_terms
 from shelfstream.operators.groups import lookup_join
 from shelfstream.operators.key_filters import drop_named
+from shelfstream.sources.folders import Folder
+from shelfstream.sources.scratch import working_folder
 
 # The usual BM25 constants for term saturation and length normalisation.
 K1, B = 1.2, 0.75
 
-# About the most postings that are broadcast as one index, which is some 50 MB.
+# About the most postings of one index, which is some 50 MB.
 MAX_INDEX_POSTINGS = 1_000_000
 
+# A task holds about so many terms, at 8 bytes each, while it loads one further index after another.
+HELD_TERMS = 8_000_000
+
 _MATCH = pa.schema(
     [
         *((name, pa.int64()) for name in ("doc_id", "item_id", "text_hash")),
@@ -110,6 +118,20 @@ def _ngrams(terms: np.ndarray, length: int) -> np.ndarray:
     return reduce(lambda rolled, shift: rolled * GOLDEN + terms[shift : shift + count], range(1, length), terms[:count])
 
 
+class _Terms(NamedTuple):
+    """Some documents without their texts, and the hashes of their terms."""
+
+    docs: pa.RecordBatch
+    hashes: np.ndarray
+    offsets: np.ndarray
+
+    @classmethod
+    def of(cls, docs: pa.RecordBatch) -> "_Terms":
+        terms = split_terms(docs["text"])
+        # Taking the rows copies them, so that they do not keep the texts' buffer alive.
+        return cls(docs.drop_columns("text").take(np.arange(len(docs))), terms.hashes(), terms.offsets)
+
+
 class _Searcher:
     """The index of some items, with their terms for verifying what it retrieves."""
 
@@ -122,9 +144,8 @@ class _Searcher:
         relative = weights / np.bincount(entries, weights)[entries]
         self._index = BlockMaxIndex(postings["term"].to_numpy().view(np.uint64), entries, relative)
 
-    def matches(self, docs: pa.RecordBatch) -> pa.RecordBatch:
-        terms = split_terms(docs["text"])
-        hashes, offsets = terms.hashes(), terms.offsets
+    def matches(self, terms: _Terms) -> pa.RecordBatch:
+        docs, hashes, offsets = terms
         rows = [
             {name: docs[name][doc].as_py() for name in ("doc_id", "text_hash")}
             | {"item_id": self._items["item_id"][item].as_py(), "score": score}
@@ -167,10 +188,36 @@ class _Searcher:
         return result | {"overlap": overlap, "leaked": asked or overlap >= settings.min_overlap}
 
 
-def _search(texts: DataFrame, searcher: _Searcher) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast(searcher)
-    found = staged(texts.mapInArrow(lambda batches: map(shared.value.matches, pieces(batches)), _MATCH_COLUMNS))
-    shared.unpersist()
+def _lots(batches: Iterable[pa.RecordBatch], held_terms: int) -> Iterator[list[_Terms]]:
+    lot, size = [], 0
+    for terms in map(_Terms.of, pieces(batches)):
+        lot.append(terms)
+        size += len(terms.hashes) + len(terms.offsets)
+        if size >= held_terms:
+            yield lot
+            lot, size = [], 0
+    if lot:
+        yield lot
+
+
+def _search(texts: DataFrame, indexes: int, build: Callable[[int], _Searcher]) -> DataFrame:
+    """One pass over the texts for all indexes. The first is broadcast, and any others lie in the shared folder."""
+    spark, held_terms = texts.sparkSession, HELD_TERMS if indexes > 1 else 0
+    first = spark.sparkContext.broadcast(build(0))
+    with working_folder(spark) as folder:
+        uri = Folder(spark, folder).uri()
+        for number in range(1, indexes):
+            with new_file(uri, f"index-{number}") as stream:
+                stream.write(pickle.dumps(build(number)))
+
+        def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for lot in _lots(batches, held_terms):
+                for number in range(indexes):
+                    searcher = pickle.loads(read_if_present(uri, f"index-{number}")) if number else first.value
+                    yield from map(searcher.matches, lot)
+
+        found = staged(texts.mapInArrow(search, _MATCH_COLUMNS))
+    first.unpersist()
     return found
 
 
@@ -184,8 +231,8 @@ def find_leaks(
     """One row per document and retrieved item; `items` have `item_id`, `question` and `answer`.
 
     Returns `doc_id`, `item_id`, `text_hash`, `score`, `question_overlap`, `answer_overlap`, `overlap` and whether the
-    item has `leaked`. Case, punctuation and spacing play no part. Documents are read where they lie and never
-    shuffled. Items with more than `max_postings` are searched as several indexes in turn, with the same result.
+    item has `leaked`. Case, punctuation and spacing play no part. Documents are read and split once, where they lie.
+    Items with more than `max_postings` make several indexes, which each task loads in turn, with the same result.
 
     Null texts, questions and answers are empty; an empty part has no overlap, and an empty item or text matches
     nothing. Ids may be null or repeated: each row of `docs` is searched, whole, and equal rows of `items` count once.
@@ -195,12 +242,13 @@ def find_leaks(
     termed = parts.mapInArrow(_item_terms, "item_id LONG, question ARRAY<LONG>, answer ARRAY<LONG>").distinct()
     termed = staged(termed.withColumn("item", F.xxhash64("item_id", F.size("question"), "question", "answer")))
     postings = staged(_bm25_postings(_pieces_of(termed, settings)))
-    indexes, found = max(1, math.ceil(postings.count() / max_postings)), []
-    for number in range(indexes):
+    indexes = max(1, math.ceil(postings.count() / max_postings))
+
+    def build(number: int) -> _Searcher:
         own = F.pmod("item", F.lit(indexes)) == number
-        searcher = _Searcher(termed.where(own).toArrow(), postings.where(own).toArrow(), settings)
-        found.append(_search(decodable(_with_text_hash(docs)), searcher))
-    return reduce(DataFrame.unionByName, found)
+        return _Searcher(termed.where(own).toArrow(), postings.where(own).toArrow(), settings)
+
+    return _search(decodable(_with_text_hash(docs)), indexes, build)
 
 
 def leak_report(docs: DataFrame, leaks: DataFrame) -> DataFrame:

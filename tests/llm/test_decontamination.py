@@ -1,10 +1,11 @@
 import math
+import re
 from collections import Counter
 
 import numpy as np
 import pytest
 
-from shelfstream.llm import wand
+from shelfstream.llm import decontamination, wand
 from shelfstream.llm.arrays import offsets_of
 from shelfstream.llm.decontamination import (
     LeakSettings,
@@ -14,7 +15,7 @@ from shelfstream.llm.decontamination import (
     split_question_and_answer,
 )
 from shelfstream.llm.wand import BlockMaxIndex
-from tests.llm.corpus import documents, odd_rows, prose, tuples
+from tests.llm.corpus import documents, edited, odd_rows, prose, tuples
 from tests.results import rows_of
 
 ITEMS = "item_id LONG, question STRING, answer STRING"
@@ -109,3 +110,72 @@ def test_no_items_or_no_documents(spark):
     docs, items = documents(spark, [(1, "some text")]), spark.createDataFrame([(1, "some", "text")], ITEMS)
     assert drop_contaminated(docs, find_leaks(docs, items.limit(0))).count() == 1
     assert leak_report(docs.limit(0), find_leaks(docs.limit(0), items)).collect() == []
+
+
+def leaks_by_brute_force(docs: list[tuple], items: list[tuple], settings: LeakSettings) -> dict[tuple, tuple]:
+    """The score, the overlap and the verdict of each retrieved pair, from every passage against every piece."""
+
+    def terms(text: str) -> list[str]:
+        return re.findall(r"\w+", text)
+
+    def cut(words: list[str]) -> set[tuple]:
+        size = math.ceil(len(words) / math.ceil(len(words) / settings.stride))
+        return {tuple(words[start : start + size]) for start in range(0, len(words), size)}
+
+    def windows(words: list[str]) -> list[tuple]:
+        return [tuple(words[start : start + settings.ngram]) for start in range(len(words) - settings.ngram + 1)]
+
+    parts = {item_id: (terms(question), terms(f"{question} {answer}")) for item_id, question, answer in items}
+    pieces = [
+        (item_id, piece)
+        for item_id, (question, whole) in parts.items()
+        for piece in cut(whole) | (cut(question) if len(question) >= settings.min_question_terms else set())
+    ]
+    having, mean = Counter(t for _, piece in pieces for t in set(piece)), np.mean([len(piece) for _, piece in pieces])
+    found = {}
+    for item_id, piece in pieces:
+        (question, whole), damping = parts[item_id], 1.2 * (0.25 + 0.75 * len(piece) / mean)
+        rarity = {term: math.log((len(pieces) + 1) / (having[term] + 0.5)) for term in piece}
+        weights = {term: rarity[term] * count / (count + damping) for term, count in Counter(piece).items()}
+        for doc_id, words in ((doc_id, terms(text)) for doc_id, text in docs):
+            passages = [set(words[at : at + 2 * settings.stride]) for at in range(0, len(words), settings.stride)]
+            score = max(sum(weights.get(term, 0) for term in passage) for passage in passages) / sum(weights.values())
+            if score >= settings.min_score:
+                starts = [start for start, window in enumerate(windows(whole)) if window in windows(words)]
+                covered = [any(0 <= place - start < settings.ngram for start in starts) for place in range(len(whole))]
+                asked = np.mean(covered[: len(question)]) * (len(question) >= settings.min_question_terms)
+                verdict = (score, np.mean(covered), float(max(asked, np.mean(covered)) >= settings.min_overlap))
+                found[doc_id, item_id] = max(verdict, found.get((doc_id, item_id), verdict))
+    return found
+
+
+def test_several_indexes_read_the_text_once_and_agree_with_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "HELD_TERMS", 500)
+    settings, items = LeakSettings(stride=16), [(n, prose(n, 8 + 3 * n), prose(50 + n, 4)) for n in range(10)]
+    quotes = [edited(" ".join(items[n % 10][1:]), n, n // 10) for n in range(120)]
+    docs = [(n, f"{prose(100 + n, n % 37)} {quote} {prose(300 + n, 20)}") for n, quote in enumerate(quotes)]
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    texts = documents(spark, docs).select("doc_id", "text").mapInArrow(counted, "doc_id LONG, text STRING")
+    leaks = find_leaks(texts, spark.createDataFrame(items, ITEMS), settings, max_postings=150).collect()
+    expected = leaks_by_brute_force(docs, items, settings)
+    assert rows_read.value == len(docs) and {row.leaked for row in leaks} == {True, False}
+    assert sorted((row.doc_id, row.item_id) for row in leaks) == sorted(expected)
+    for row in leaks:
+        assert (row.score, row.overlap, float(row.leaked)) == pytest.approx(expected[row.doc_id, row.item_id])
+
+
+def test_lightly_edited_items_are_recalled(spark, record_property):
+    items = [(n, prose(n, 34), prose(500 + n, 6)) for n in range(100)]
+    quotes = {1_000 * edits + n: edited(f"{q} {a}", n, edits) for edits in (1, 2, 4, 8) for n, q, a in items}
+    docs = documents(spark, [(n, f"{prose(n, n % 90)} {quote} {prose(n + 100, 50)}") for n, quote in quotes.items()])
+    leaks = find_leaks(docs, spark.createDataFrame(items, ITEMS)).where("leaked").collect()
+    recalled = Counter(row.doc_id // 1_000 for row in leaks)
+    record_property("recalled_of_100_by_edits", dict(recalled))
+    assert all(row.item_id == row.doc_id % 1_000 for row in leaks)
+    assert recalled[1] == recalled[2] == 100 and recalled[4] >= 90
