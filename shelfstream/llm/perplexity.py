@@ -6,7 +6,6 @@ words, works out the probabilities, and sends each document its sum. A cell with
 
 import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -17,9 +16,11 @@ from pyspark.sql import functions as F
 
 from shelfstream.llm.arrays import mix, offsets_of, ranges
 from shelfstream.llm.identity import one_row_per_id
-from shelfstream.llm.packed import PACKED, by_shard, deal, records_of, unpack
-from shelfstream.llm.pitman_yor import DISH, PAIR, Franchise, LanguageModel, code_kinds, pair_keys, places_in
+from shelfstream.llm.packed import PACKED, by_shard, records_of, unpack
+from shelfstream.llm.pitman_yor import PAIR, Franchise, LanguageModel, customers_of
+from shelfstream.llm.routes import Route
 from shelfstream.llm.runtime import texts_of
+from shelfstream.llm.word_pairs import code_kinds, pair_keys
 
 # Logarithms are added up as whole numbers of these units, so that a sum does not depend on its order.
 _BASE_UNIT = 2.0**-32
@@ -28,11 +29,18 @@ _SCORE_UNIT = 2.0**-24
 _TOKENS_AT_ONCE = 1 << 16
 _SUMMED = ("n_tokens", "n_unknown", "log_counts", "log_probability")
 
-_TOKEN = np.dtype([*PAIR.descr, ("doc_id", "<i8")])
 _QUESTION = np.dtype([("word", "<u8"), ("shard", "<i4")])
 _SUMS = np.dtype([(name, "<i8") for name in ("doc_id", *_SUMMED)])
 
 
+def _places_in(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Where each wanted key is among some keys, or -1."""
+    codes, distinct = pd.factorize(np.concatenate([keys, wanted]))
+    places = np.full(len(distinct), -1, np.int32)
+    places[codes[: len(keys)]] = np.arange(len(keys))
+    return places[codes[len(keys) :]]
+
+
 def _add_up(doc_ids: np.ndarray, columns: Iterable[np.ndarray]) -> np.ndarray:
     groups, distinct = pd.factorize(doc_ids, sort=True)
     sums = records_of(_SUMS, doc_id=distinct)
@@ -43,21 +51,23 @@ def _add_up(doc_ids: np.ndarray, columns: Iterable[np.ndarray]) -> np.ndarray:
     return sums
 
 
-@dataclass(frozen=True)
 class _Scorer:
     """The steps of scoring. The shards of cell `c` are those from `first_shards[c]` up to `first_shards[c + 1]`."""
 
-    franchise: Franchise
-    first_shards: Broadcast
+    def __init__(self, franchise: Franchise, first_shards: Broadcast):
+        self.franchise, self.first_shards = franchise, first_shards
+        grid, shards = franchise.grid, int(first_shards.value[-1])
+        self.tokens, self.sums = Route.to(shards, grid.gram_type("doc_id")), Route.to(grid.cells, _SUMS)
+        self.questions, self.answers = grid.home_route(_QUESTION), grid.home_route(franchise.sampling.word_type, shards)
 
     def send_tokens(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         firsts = self.first_shards.value
         for batch in batches:
-            contexts, words, cells, counts = self.franchise.grid.pairs(batch)
+            grams, cells, counts = self.franchise.grid.grams(batch)
             ids = batch["doc_id"].to_numpy()
             lots = np.repeat((mix(ids) >> 33).astype(np.int32), counts)
-            tokens = records_of(_TOKEN, context=contexts, word=words, doc_id=np.repeat(ids, counts))
-            yield deal(tokens, firsts[cells] + lots % np.diff(firsts)[cells], alike=code_kinds(tokens))
+            tokens = records_of(self.tokens.dtype, **grams, doc_id=np.repeat(ids, counts))
+            yield self.tokens.send(tokens, firsts[cells] + lots % np.diff(firsts)[cells], alike=code_kinds(tokens))
 
     def copy_cells(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         firsts = self.first_shards.value
@@ -68,33 +78,34 @@ class _Scorer:
                 yield batch.slice(row, 1).set_column(0, "shard", pa.array([shard]))
 
     def ask(self, shard: pa.Table) -> pa.Table:
-        tokens = unpack(shard["records"], _TOKEN)
-        words = np.sort(pd.unique(np.concatenate([pd.unique(tokens[name]) for name in PAIR.names])))
-        questions = records_of(_QUESTION, word=words, shard=shard["shard"][0].as_py())
-        return pa.table(deal(questions, self.franchise.grid.home_of(words)))
+        grid, tokens = self.franchise.grid, unpack(shard["records"], self.tokens.dtype)
+        words = np.concatenate([pd.unique(codes) for codes in (tokens["word"], *grid.contexts(tokens))])
+        questions = records_of(_QUESTION, word=np.sort(pd.unique(words)), shard=shard["shard"][0].as_py())
+        return pa.table(self.questions.send(questions, grid.home_of(questions["word"])))
 
     def answer(self, home: pa.Table, received: pa.Table) -> pa.Table:
-        words = unpack(home["words"], self.franchise.sampling.word_type)
-        questions = unpack(received["records"], _QUESTION)
+        words, questions = unpack(home["words"], self.answers.dtype), unpack(received["records"], _QUESTION)
         places = pd.Index(words["word"]).get_indexer(questions["word"])
-        return pa.table(deal(words.take(places[places >= 0]), questions["shard"][places >= 0]))
+        return pa.table(self.answers.send(words.take(places[places >= 0]), questions["shard"][places >= 0]))
 
     def score(self, shard: pa.Table, known: pa.Table) -> pa.Table:
-        model, sampling = self.franchise, self.franchise.sampling
-        tokens = unpack(shard["records"], _TOKEN)
-        # The word at place -1, with counts of 0, stands for all that training never saw.
-        words = np.append(unpack(known["records"].drop_null(), sampling.word_type), np.zeros(1, sampling.word_type))
-        in_parent = sampling.parent.own_weight(words["served"], words["parent_tables"])
-        in_parent += sampling.parent.parent_weight(model.parent_tables) / (model.vocabulary + 1)
-        in_parent /= sampling.parent.strength + model.parent_customers
-        to_parent = sampling.contexts.parent_weight(words["hosted"]) / sampling.samples
-        index, customers = pd.Index(words["word"][:-1]), sampling.contexts.strength + words["count"]
-        contexts, served = index.get_indexer(tokens["context"]), index.get_indexer(tokens["word"])
-        probabilities = self._own_weights(tokens, known)
+        model, restaurants = self.franchise, self.franchise.sampling.contexts
+        tokens = unpack(shard["records"], self.tokens.dtype)
+        contexts = model.grid.contexts(tokens)
+        own_weights, dishes = self._own_weights(known, contexts, tokens["word"])
+        # The word at place -1, with counts of 0, stands for all words and contexts that training never saw.
+        words = np.append(unpack(known["records"].drop_null(), self.answers.dtype), np.zeros(1, self.answers.dtype))
+        to_parent, totals = restaurants.parent_weight(words["hosted"]), restaurants.strength + words["seated"]
+        index, in_root, probabilities = pd.Index(words["word"][:-1]), self._in_root(words), np.empty(len(tokens))
+        served, *hosts = (index.get_indexer(codes) for codes in (tokens["word"], *contexts))
         for start in range(0, len(tokens), _TOKENS_AT_ONCE):
             lot = slice(start, start + _TOKENS_AT_ONCE)
-            by_parent = np.einsum("ts,ts->t", to_parent.take(contexts[lot], 0), in_parent.take(served[lot], 0))
-            probabilities[lot] = (probabilities[lot] + by_parent) / customers[contexts[lot]]
+            by_sample = in_root.take(served[lot], 0)
+            for host, dish in zip(hosts, dishes):
+                by_sample *= to_parent.take(host[lot], 0)
+                by_sample += own_weights.take(dish[lot], 0)
+                by_sample /= totals.take(host[lot], 0)
+            probabilities[lot] = sum(by_sample.T) / model.sampling.samples
 
         def columns() -> Iterator[np.ndarray]:
             yield np.ones(len(tokens), np.int64)
@@ -103,16 +114,30 @@ class _Scorer:
             yield np.rint(np.log10(probabilities) / _SCORE_UNIT)
 
         sums = _add_up(tokens["doc_id"], columns())
-        return pa.table(deal(sums, mix(sums["doc_id"]) % model.grid.cells))
-
-    def _own_weights(self, tokens: np.ndarray, known: pa.Table) -> np.ndarray:
-        """The weight of each token's pair in its context's restaurant, averaged over the samples."""
+        return pa.table(self.sums.send(sums, mix(sums["doc_id"]) % model.grid.cells))
+
+    def _in_root(self, words: np.ndarray) -> np.ndarray:
+        """Each word's probability in the root, per sample."""
+        model, root, kept = self.franchise, self.franchise.sampling.root, slice(-self.franchise.sampling.samples, None)
+        weights = root.own_weight(words["served"], words["root_tables"])
+        weights += root.parent_weight(model.root_tables[kept]) / (model.vocabulary + 1)
+        return weights / (root.strength + model.root_customers[kept])
+
+    def _own_weights(
+        self, known: pa.Table, contexts: list[np.ndarray], words: np.ndarray
+    ) -> tuple[np.ndarray, list[np.ndarray]]:
+        """The weights of the cell's dishes per sample, and for each length of context the row of each token's dish.
+
+        The last two rows stand for all lone pairs and for all pairs that training never saw.
+        """
         sampling = self.franchise.sampling
-        lone, dishes = unpack(known["lone"].drop_null(), PAIR), unpack(known["dishes"].drop_null(), DISH)
-        keys = np.concatenate([pair_keys(pairs["context"], pairs["word"]) for pairs in (lone, dishes)])
-        shared = sampling.contexts.own_weight(dishes["customers"], dishes["sampled_tables"] / sampling.samples)
-        weights = np.concatenate([np.full(len(lone), sampling.contexts.own_weight(1, 1)), shared, [0.0]])
-        return weights[places_in(keys, pair_keys(tokens["context"], tokens["word"]))]
+        lone, dishes = unpack(known["lone"].drop_null(), PAIR), unpack(known["dishes"].drop_null(), sampling.dish_type)
+        weights = np.zeros((len(dishes) + 2, sampling.samples))
+        weights[-2] = sampling.contexts.own_weight(1, 1)
+        for sample, tables in enumerate(dishes["tables"].T):
+            weights[:-2, sample] = sampling.contexts.own_weight(customers_of(dishes, tables), tables)
+        keys = np.concatenate([pair_keys(pairs["context"], pairs["word"]) for pairs in (dishes, lone)])
+        return weights, [np.minimum(_places_in(keys, pair_keys(codes, words)), len(dishes)) for codes in contexts]
 
 
 def _sums_per_document(shard: pa.Table) -> pa.Table:
@@ -136,23 +161,23 @@ def score_perplexity(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Returns `doc_id`, `n_tokens` (the words and the end), `n_known` (those seen in training), `train_tokens`,
     `base_score` (the log10 probability under add-one unigram counts), `score` (the model's) and `perplexity`.
 
-    A null or empty text is just the end token. Of rows that share an id the greatest text is scored, and rows without
-    an id, which no result could refer to, are left out. No rows give no rows.
+    A null or empty text is just the end token, and a long one is read whole. Of rows that share an id the greatest text
+    is scored, and rows without an id, which no result could refer to, are left out. No rows give no rows.
     """
     franchise, firsts = model.franchise, _first_shards(model)
     scorer = _Scorer(franchise, docs.sparkSession.sparkContext.broadcast(firsts))
     texts = one_row_per_id(texts_of(docs)).where(F.col("doc_id").isNotNull())
     shards, homes = int(firsts[-1]), franchise.grid.cells
 
-    tokens = texts.mapInArrow(scorer.send_tokens, PACKED)
-    questions = by_shard(tokens, shards).applyInArrow(lambda shard: scorer.ask(shard), PACKED)
-    at_home = by_shard(model.words, homes).cogroup(by_shard(questions, homes))
-    answers = at_home.applyInArrow(lambda home, received: scorer.answer(home, received), PACKED)
+    tokens = scorer.tokens.received(texts.mapInArrow(scorer.send_tokens, PACKED))
+    questions = scorer.questions.received(tokens.applyInArrow(lambda shard: scorer.ask(shard), PACKED))
+    at_home = by_shard(model.words, homes).cogroup(questions)
+    answers = scorer.answers.relayed(at_home.applyInArrow(lambda home, received: scorer.answer(home, received), PACKED))
     cells = model.cells.select("shard", "lone", "dishes")
     known = cells.mapInArrow(scorer.copy_cells, cells.schema).unionByName(answers, allowMissingColumns=True)
-    in_cells = by_shard(tokens, shards).cogroup(by_shard(known, shards))
-    parts = in_cells.applyInArrow(lambda shard, facts: scorer.score(shard, facts), PACKED)
-    sums = by_shard(parts, homes).applyInArrow(_sums_per_document, ", ".join(f"{name} LONG" for name in _SUMS.names))
+    in_cells = tokens.cogroup(by_shard(known, shards))
+    parts = scorer.sums.received(in_cells.applyInArrow(lambda shard, facts: scorer.score(shard, facts), PACKED))
+    sums = parts.applyInArrow(_sums_per_document, ", ".join(f"{name} LONG" for name in _SUMS.names))
 
     n_tokens, score = F.col("n_tokens"), F.col("log_probability") * _SCORE_UNIT
     base = F.col("log_counts") * _BASE_UNIT - n_tokens * math.log10(franchise.tokens + franchise.vocabulary + 1)

@@ -1,16 +1,19 @@
-"""Training a hierarchical Pitman-Yor language model (Teh 2006) on all pairs of neighbouring tokens.
+"""Training a hierarchical Pitman-Yor language model (Teh 2006) of any order on all n-grams of a corpus.
 
-Each context word has a restaurant whose customers are the tokens that follow it. Every table there is a customer of
-one shared parent restaurant, whose own tables choose evenly among the known words and one unknown word.
+Each context has a restaurant. The customers of a longest context are the tokens that follow it. Every table is in turn
+a customer of the parent restaurant, whose context lacks the earliest word. The restaurants of single words share one
+root, whose own tables choose evenly among the known words and one unknown word.
 
-The seating is sampled by blocked Gibbs sweeps over two Spark tables. One has the dishes of the context restaurants, in
-the cells of a grid. The other has the words, each with its own restaurant's totals and its place in the parent. In a
-sweep, cells send their table counts to the words, the words reseat the parent and answer with fresh weights, and the
-cells reseat their dishes. A dish with one customer always has one table, so those take no part.
+The seating is sampled by blocked Gibbs sweeps over two Spark tables. One has the dishes of the context restaurants in
+the cells of a grid, each beside the dish of its parent. The other has the words and longer contexts, each with its own
+restaurant's totals and its place in the root. In a sweep, cells send their table counts to those, which reseat the root
+and answer with fresh weights, and the cells reseat their dishes. A dish that occurs once always has one table, so those
+take no part. In drawing a parent's distribution, its total and the share of new tables are taken at their means.
 """
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -18,49 +21,67 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfstream.llm.arrays import GOLDEN, mix
-from shelfstream.llm.packed import PACKED, by_shard, deal, pack, records_of, unpack
+from shelfstream.llm.arrays import run_offsets
+from shelfstream.llm.dice import Dice
+from shelfstream.llm.packed import PACKED, by_shard, pack, records_of, unpack
+from shelfstream.llm.routes import Route
 from shelfstream.llm.runtime import staged, texts_of
 from shelfstream.llm.seating import Restaurants
-from shelfstream.llm.word_pairs import TOKENS_PER_CELL, PairGrid
+from shelfstream.llm.word_pairs import TOKENS_PER_CELL, PairGrid, code_kinds, pair_keys
 from shelfstream.sources.scratch import working_folder
 
-PAIR = np.dtype([("context", "<u8"), ("word", "<u8")])
-_COUNTED_PAIR = np.dtype([*PAIR.descr, ("customers", "<i8")])
-# `sampled_tables` is the sum over the samples kept so far.
-DISH = np.dtype([*_COUNTED_PAIR.descr, ("tables", "<i8"), ("sampled_tables", "<i8")])
-# What a cell tells a word: its tables in the word's restaurant, its tables that serve the word, and their customers.
-_TALLY = np.dtype([("word", "<u8"), ("cell", "<i4"), ("hosted", "<i8"), ("served", "<i8"), ("count", "<i8")])
-_WEIGHTS = np.dtype([("word", "<u8"), ("openness", "<f4"), ("parent_probability", "<f4")])
+# A word in a restaurant. `depth` is the number of words that the context has beyond one.
+PAIR = np.dtype([("context", "<u8"), ("word", "<u8"), ("depth", "<i4")])
+# What a cell tells a word: its tables and customers in the word's restaurant, its tables that take the word from the
+# root, and the word's occurrences.
+_TALLIED = ("hosted", "seated", "served", "count")
+_TALLY = np.dtype([("word", "<u8"), ("cell", "<i4"), *((name, "<i8") for name in _TALLIED)])
+_WEIGHTS = np.dtype([("word", "<u8"), ("openness", "<f4"), ("root_probability", "<f4"), ("seated", "<f4")])
 
 
 @dataclass(frozen=True)
 class Sampling:
-    """The two levels of restaurants, and how many sweeps are discarded and kept."""
+    """The restaurants of contexts and the root, how many sweeps are discarded and kept, and the n-grams' length."""
 
     contexts: Restaurants = Restaurants(discount=0.9, strength=20.0)
-    parent: Restaurants = Restaurants(discount=0.6, strength=1.0)
+    root: Restaurants = Restaurants(discount=0.6, strength=1.0)
     burn_in: int = 3
     samples: int = 3
     seed: int = 0
+    order: int = 2
+
+    def __post_init__(self):
+        if self.order < 2 or self.samples < 1 or self.burn_in < 0:
+            raise ValueError("a model has an order of 2 or more, and keeps at least one of its sweeps")
+
+    @property
+    def dish_type(self) -> np.dtype:
+        """A pair, the place in its cell of its dish in the `parent`, its occurrences, and its tables per sample."""
+        return np.dtype([*PAIR.descr, ("parent", "<i4"), ("count", "<i8"), ("tables", "<i8", (self.samples,))])
 
     @property
     def word_type(self) -> np.dtype:
-        """A word's count, and per sample the tables of its restaurant and its customers and tables in the parent."""
-        per_sample = [(name, "<i8", (self.samples,)) for name in ("hosted", "served", "parent_tables")]
+        """A word's count, and per sample its restaurant's tables and customers, and its own in the root.
+
+        A longer context is kept like a word that never occurs.
+        """
+        per_sample = [(name, "<i8", (self.samples,)) for name in ("hosted", "seated", "root_tables", "served")]
         return np.dtype([("word", "<u8"), ("count", "<i8"), *per_sample])
 
 
 @dataclass(frozen=True)
 class Franchise:
-    """What tasks need to know of a model besides its tables. The parent's totals are given per sample."""
+    """What tasks need to know of a model besides its tables.
+
+    The root's totals are given for the start and after each sweep, so they also show whether the chain has settled.
+    """
 
     sampling: Sampling
     grid: PairGrid
     tokens: int
     vocabulary: int
-    parent_customers: np.ndarray
-    parent_tables: np.ndarray
+    root_customers: np.ndarray
+    root_tables: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -72,31 +93,18 @@ class LanguageModel:
     words: DataFrame
 
 
-def pair_keys(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
-    return mix(contexts) + words * GOLDEN
-
-
-def places_in(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Where each wanted key is among some keys, or -1."""
-    codes, distinct = pd.factorize(np.concatenate([keys, wanted]))
-    places = np.full(len(distinct), -1)
-    places[codes[: len(keys)]] = np.arange(len(keys))
-    return places[codes[len(keys) :]]
-
-
 def _sums(groups: np.ndarray, values: np.ndarray | int, count: int) -> np.ndarray:
     sums = np.zeros(count, np.int64)
     np.add.at(sums, groups, values if np.isscalar(values) else np.ascontiguousarray(values))
     return sums
 
 
-def _merge_pairs(contexts: np.ndarray, words: np.ndarray, customers: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs with their customers added up, and the place of one occurrence of each."""
-    groups, distinct = pd.factorize(pair_keys(contexts, words))
+def _distinct(keys: np.ndarray, counts: np.ndarray | int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each key's number among the distinct ones, and for each of those one of its places and its counts added up."""
+    groups, distinct = pd.factorize(keys)
     places = np.empty(len(distinct), np.int64)
     places[groups] = np.arange(len(groups))
-    sums = _sums(groups, customers, len(distinct))
-    return records_of(_COUNTED_PAIR, context=contexts[places], word=words[places], customers=sums), places
+    return groups, places, _sums(groups, counts, len(distinct))
 
 
 def _row(shard: int, **columns: np.ndarray | int) -> pa.Table:
@@ -104,39 +112,71 @@ def _row(shard: int, **columns: np.ndarray | int) -> pa.Table:
     return pa.table({"shard": [shard], **values})
 
 
-def _count_pairs(texts: DataFrame, grid: PairGrid, discount: float) -> DataFrame:
+def _keep_sample(records: np.ndarray, **latest: np.ndarray) -> None:
+    for name, values in latest.items():
+        records[name] = np.column_stack([records[name][:, 1:], values])
+
+
+def customers_of(dishes: np.ndarray, tables: np.ndarray) -> np.ndarray:
+    """A dish's occurrences, of which those that share a table in a longer context come as one."""
+    children = np.flatnonzero(dishes["depth"])
+    joined = dishes["count"][children] - tables[children]
+    return dishes["count"] - _sums(dishes["parent"][children], joined, len(dishes))
+
+
+def _levels(dishes: np.ndarray) -> list[slice]:
+    return [slice(*edges) for edges in pairwise(run_offsets(dishes["depth"]))]
+
+
+def _seat(dishes: np.ndarray, choose: Callable[[slice, np.ndarray], np.ndarray]) -> np.ndarray:
+    """Add a sample in which `choose(level, customers)` gives the tables, longest contexts first."""
+    tables = np.ones(len(dishes), np.int64)
+    for level in reversed(_levels(dishes)):
+        tables[level] = choose(level, customers_of(dishes, tables)[level])
+    _keep_sample(dishes, tables=tables)
+    return dishes
+
+
+def _menu(grams: np.ndarray, grid: PairGrid, dish_type: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The lone pairs and the other dishes of counted n-grams, shortest contexts first and sorted to pack well."""
+    lone, dishes, parents = [], [], np.zeros(len(grams), np.int32)
+    for depth, contexts in enumerate(grid.contexts(grams)):
+        groups, places, counts = _distinct(pair_keys(contexts, grams["word"]), grams["count"])
+        pairs = records_of(PAIR, context=contexts[places], word=grams["word"][places], depth=depth)
+        ranks = [pd.factorize(pairs[name], sort=True)[0] for name in ("context", "word")]
+        order = np.argsort(code_kinds(pairs).astype(np.int64) << 60 | ranks[0] << 30 | ranks[1])
+        is_lone = (counts == 1)[order]
+        shared, numbers = order[~is_lone], np.zeros(len(pairs), np.int32)
+        numbers[shared] = sum(map(len, dishes)) + np.arange(len(shared))
+        columns = {name: pairs[name][shared] for name in PAIR.names}
+        lone.append(pairs.take(order[is_lone]))
+        dishes.append(records_of(dish_type, **columns, parent=parents[places[shared]], count=counts[shared]))
+        parents = numbers[groups]
+    return np.concatenate(lone), np.concatenate(dishes)
+
+
+def _first_cells(texts: DataFrame, grid: PairGrid, sampling: Sampling) -> DataFrame:
     """The cells, with each dish at the number of tables that so many customers usually fill."""
+    route = Route.to(grid.cells, grid.gram_type("count"))
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            contexts, words, cells, _ = grid.pairs(batch)
-            pairs, places = _merge_pairs(contexts, words, 1)
-            yield deal(pairs, cells[places], alike=code_kinds(pairs))
+            grams, cells, _ = grid.grams(batch)
+            _, places, counts = _distinct(pair_keys(grid.contexts(grams)[-1], grams["word"]), 1)
+            counted = records_of(route.dtype, **{name: codes[places] for name, codes in grams.items()}, count=counts)
+            yield route.send(counted, cells[places], alike=code_kinds(counted))
 
     def merge(cell: pa.Table) -> pa.Table:
-        pairs = unpack(cell["records"], _COUNTED_PAIR)
-        pairs, _ = _merge_pairs(pairs["context"], pairs["word"], pairs["customers"])
-        ranks = [pd.factorize(pairs[name], sort=True)[0] for name in PAIR.names]
-        pairs = pairs.take(np.argsort(code_kinds(pairs).astype(np.int64) << 60 | ranks[0] << 30 | ranks[1]))
-        lone, others = pairs[pairs["customers"] == 1], pairs[pairs["customers"] > 1]
-        tables = np.round(others["customers"] ** discount)
-        return _row(
-            cell["shard"][0].as_py(),
-            tokens=pairs["customers"].sum(),
-            lone=records_of(PAIR, context=lone["context"], word=lone["word"]),
-            dishes=records_of(DISH, **{name: others[name] for name in _COUNTED_PAIR.names}, tables=tables),
-        )
+        grams = unpack(cell["records"], route.dtype)
+        lone, dishes = _menu(grams, grid, sampling.dish_type)
+        dishes = _seat(dishes, lambda _, customers: np.round(customers**sampling.contexts.discount))
+        return _row(cell["shard"][0].as_py(), tokens=grams["count"].sum(), lone=lone, dishes=dishes)
 
-    counted = by_shard(texts.select("text").mapInArrow(count, PACKED), grid.cells)
+    counted = route.received(texts.select("text").mapInArrow(count, PACKED))
     return counted.applyInArrow(merge, "shard LONG, tokens LONG, lone BINARY, dishes BINARY")
 
 
-def code_kinds(pairs: np.ndarray) -> np.ndarray:
-    """Which of a pair's codes are hashes and which are ranks. Records pack best when each kind lies together."""
-    return ((pairs["context"] >> 63) * 2 + (pairs["word"] >> 63)).astype(np.uint8)
-
-
-def for_each_shard(table: DataFrame, send: Callable[[int, pa.RecordBatch], pa.RecordBatch]) -> DataFrame:
+def _for_each_shard(table: DataFrame, send: Callable[[int, pa.RecordBatch], pa.RecordBatch]) -> DataFrame:
     """What a function deals out for each row of a table of shards."""
     return table.mapInArrow(
         lambda batches: (send(b["shard"][i].as_py(), b.slice(i, 1)) for b in batches for i in range(len(b))), PACKED
@@ -144,110 +184,130 @@ def for_each_shard(table: DataFrame, send: Callable[[int, pa.RecordBatch], pa.Re
 
 
 def _tallies(
-    grid: PairGrid, cell: int, dishes: np.ndarray, tables: np.ndarray | int, counts: np.ndarray | int
-) -> pa.RecordBatch:
-    """A cell's sums for each word that is the context or the word of a dish, dealt to the words' homes."""
+    cell: int, dishes: np.ndarray, tables: np.ndarray | int, customers: np.ndarray | int, counts: np.ndarray | int
+) -> np.ndarray:
+    """A cell's sums for the context and for the word of each dish."""
     groups, words = pd.factorize(np.concatenate([dishes["context"], dishes["word"]]), sort=True)
-    hosts, served = np.split(groups, 2)
-    sums = {"hosted": (hosts, tables), "served": (served, tables), "count": (served, counts)}
-    tallies = records_of(_TALLY, word=words, cell=cell, **{name: _sums(*sums[name], len(words)) for name in sums})
-    return deal(tallies, grid.home_of(words))
+    (hosts, served), below_root = np.split(groups, 2), dishes["depth"] == 0
+    terms = (hosts, tables), (hosts, customers), (served, tables * below_root), (served, counts * below_root)
+    sums = {name: _sums(*term, len(words)) for name, term in zip(_TALLIED, terms)}
+    return records_of(_TALLY, word=words, cell=cell, **sums)
 
 
 def _gather(words: np.ndarray, tallies: np.ndarray) -> dict[str, np.ndarray]:
     places = np.searchsorted(words, tallies["word"])
-    return {name: _sums(places, tallies[name], len(words)) for name in ("hosted", "served", "count")}
+    return {name: _sums(places, tallies[name], len(words)) for name in _TALLIED}
 
 
 def _first_words(cells: DataFrame, grid: PairGrid, sampling: Sampling) -> DataFrame:
-    """The words with their counts, and as `fixed` the tables that their lone pairs always have."""
+    """The words with their counts, and as `fixed` the tables and customers that their lone pairs always have."""
+    route = grid.home_route(_TALLY)
 
     def send(cell: int, row: pa.RecordBatch) -> pa.RecordBatch:
-        lone, dishes = unpack(row["lone"], PAIR), unpack(row["dishes"], DISH)
-        counts_only = _tallies(grid, cell, dishes, tables=0, counts=dishes["customers"])
-        return pa.concat_batches([_tallies(grid, cell, lone, tables=1, counts=1), counts_only])
+        lone, dishes = unpack(row["lone"], PAIR), unpack(row["dishes"], sampling.dish_type)
+        parts = _tallies(cell, lone, 1, 1, 1), _tallies(cell, dishes, 0, 0, dishes["count"])
+        return pa.concat_batches([route.send(tallies, grid.home_of(tallies["word"])) for tallies in parts])
 
     def gather(home: pa.Table) -> pa.Table:
         tallies = unpack(home["records"], _TALLY)
         words = np.sort(pd.unique(tallies["word"]))
         sums = _gather(words, tallies)
+        counts = sums.pop("count")
         return _row(
             home["shard"][0].as_py(),
-            vocabulary=len(words),
-            words=records_of(sampling.word_type, word=words, count=sums["count"]),
-            fixed=records_of(_TALLY, hosted=sums["hosted"], served=sums["served"]),
+            vocabulary=np.count_nonzero(counts),
+            words=records_of(sampling.word_type, word=words, count=counts),
+            fixed=records_of(_TALLY, **sums),
         )
 
-    tallies = by_shard(for_each_shard(cells, send), grid.cells)
+    tallies = route.received(_for_each_shard(cells, send))
     return tallies.applyInArrow(gather, "shard LONG, vocabulary LONG, words BINARY, fixed BINARY")
 
 
 @dataclass(frozen=True)
 class _Sweep:
-    """One sweep. Each task seeds its own draws, so a retry repeats them."""
+    """One sweep. A draw goes by the hashes of its words, so it is the same on any grid and in a retried task."""
 
     number: int
     sampling: Sampling
     grid: PairGrid
     vocabulary: int
 
-    def _random(self, step: int, shard: int = 0) -> np.random.Generator:
-        return np.random.default_rng([self.sampling.seed, self.number, step, shard])
+    def _dice(self, step: int, keys: np.ndarray) -> Dice:
+        return Dice(keys, self.sampling.seed, self.number << 8 | step)
 
-    def reseat_parent(self, words: DataFrame, cells: DataFrame, parent_tables: int) -> DataFrame:
-        """Count the tables of the cells as the parent's customers, seat them, and keep that as the latest sample."""
-        sampling, grid = self.sampling, self.grid
-        pull = sampling.parent.draw_openness(parent_tables, self._random(0)) / (self.vocabulary + 1)
+    def reseat_root(self, words: DataFrame, cells: DataFrame, root_tables: int) -> DataFrame:
+        """Count the tables of the cells as the root's customers, seat them, and keep that as the latest sample."""
+        sampling, grid, route = self.sampling, self.grid, self.grid.home_route(_TALLY)
+        [openness] = sampling.root.draw_openness(np.array([root_tables]), self._dice(0, np.zeros(1)))
 
         def send(cell: int, row: pa.RecordBatch) -> pa.RecordBatch:
-            dishes = unpack(row["dishes"], DISH)
-            return _tallies(grid, cell, dishes, dishes["tables"], 0)
+            dishes = unpack(row["dishes"], sampling.dish_type)
+            tables = dishes["tables"][:, -1]
+            tallies = _tallies(cell, dishes, tables, customers_of(dishes, tables), 0)
+            return route.send(tallies, grid.home_of(tallies["word"]))
 
         def reseat(home: pa.Table, received: pa.Table) -> pa.Table:
             shard, tallies = home["shard"][0].as_py(), unpack(received["records"], _TALLY)
             own, fixed = unpack(home["words"], sampling.word_type), unpack(home["fixed"], _TALLY)
             sums = _gather(own["word"], tallies)
-            hosted, served = fixed["hosted"] + sums["hosted"], fixed["served"] + sums["served"]
-            tables = sampling.parent.draw_tables(served, np.full(len(own), pull), self._random(1, shard))
-            for name, latest in (("hosted", hosted), ("served", served), ("parent_tables", tables)):
-                own[name] = np.column_stack([own[name][:, 1:], latest])
-            return _row(shard, words=own, fixed=fixed, askers=tallies, customers=served.sum(), tables=tables.sum())
-
-        tallies = by_shard(for_each_shard(cells.select("shard", "dishes"), send), grid.cells)
+            hosted, seated, served = (fixed[name] + sums[name] for name in ("hosted", "seated", "served"))
+            pulls = np.full(len(own), openness / (self.vocabulary + 1))
+            tables = sampling.root.draw_tables(served, pulls, self._dice(1, grid.hashes(own["word"])))
+            _keep_sample(own, hosted=hosted, seated=seated, served=served, root_tables=tables)
+            needs = {name: tallies[name] > 0 for name in ("hosted", "served")}
+            askers = records_of(_TALLY, word=tallies["word"], cell=tallies["cell"], **needs)
+            return _row(shard, words=own, fixed=fixed, askers=askers, customers=served.sum(), tables=tables.sum())
+
+        tallies = route.received(_for_each_shard(cells.select("shard", "dishes"), send))
         homes = by_shard(words.select("shard", "words", "fixed"), grid.cells)
         columns = "shard LONG, words BINARY, fixed BINARY, askers BINARY, customers LONG, tables LONG"
         return homes.cogroup(tallies).applyInArrow(reseat, columns)
 
+    def _reseat_dishes(self, dishes: np.ndarray, answers: np.ndarray) -> np.ndarray:
+        """Draw the restaurants' distributions from the root down, and then the tables from the longest contexts up."""
+        restaurants, index, last = self.sampling.contexts, pd.Index(answers["word"]), dishes["tables"][:, -1]
+        hosts, served = index.get_indexer(dishes["context"]), index.get_indexer(dishes["word"])
+        keys = pair_keys(self.grid.hashes(dishes["context"]), self.grid.hashes(dishes["word"]))
+        openness = answers["openness"][hosts].astype(np.float64)
+        pulls = openness * answers["root_probability"][served]
+        for parents, level in pairwise(_levels(dishes)):
+            own_weights = restaurants.own_weight(customers_of(dishes, last), last)[parents]
+            weights = self._dice(4, keys[parents]).gamma(own_weights) + pulls[parents]
+            probabilities = weights / (restaurants.strength + answers["seated"][hosts[parents]])
+            pulls[level] = openness[level] * probabilities[dishes["parent"][level] - parents.start]
+
+        def draw(level: slice, customers: np.ndarray) -> np.ndarray:
+            return restaurants.draw_tables(customers, pulls[level], self._dice(5, keys[level]))
+
+        return _seat(dishes, draw)
+
     def reseat_contexts(self, words: DataFrame, cells: DataFrame, customers: int, tables: int) -> DataFrame:
-        """Draw the parent's distribution and each restaurant's openness from the last seating, then the tables."""
-        sampling, parent = self.sampling, self.sampling.parent
+        """Draw the root's distribution and each restaurant's openness from the last seating, then the tables."""
+        sampling, root, route = self.sampling, self.sampling.root, self.grid.home_route(_WEIGHTS)
 
         def answer(shard: int, home: pa.RecordBatch) -> pa.RecordBatch:
             own, askers = unpack(home["words"], sampling.word_type), unpack(home["askers"], _TALLY)
-            random, places = self._random(2, shard), np.searchsorted(own["word"], askers["word"])
-            weights = random.gamma(parent.own_weight(own["served"][:, -1], own["parent_tables"][:, -1]))
-            weights += parent.parent_weight(tables) / (self.vocabulary + 1)
-            openness = sampling.contexts.draw_openness(own["hosted"][:, -1], random)
+            places, asked = pd.factorize(askers["word"])
+            own, keys = own.take(np.searchsorted(own["word"], asked)), self.grid.hashes(asked)
+            own_weights = root.own_weight(own["served"][:, -1], own["root_tables"][:, -1])
+            weights = self._dice(2, keys).gamma(np.where(own["count"], own_weights, 1))
+            weights += root.parent_weight(tables) / (self.vocabulary + 1)
+            openness = sampling.contexts.draw_openness(own["hosted"][:, -1], self._dice(3, keys))
             answers = records_of(
                 _WEIGHTS,
                 word=askers["word"],
-                openness=openness[places] * (askers["hosted"] > 0),
-                parent_probability=weights[places] * (askers["served"] > 0) / (parent.strength + customers),
+                openness=openness[places] * askers["hosted"],
+                root_probability=weights[places] * askers["served"] / (root.strength + customers),
+                seated=own["seated"][places, -1] * askers["hosted"] if sampling.order > 2 else 0,
             )
-            return deal(answers, askers["cell"])
+            return route.send(answers, askers["cell"])
 
         def reseat(cell: pa.Table, received: pa.Table) -> pa.Table:
-            shard, dishes = cell["shard"][0].as_py(), unpack(cell["dishes"], DISH)
-            answers = unpack(received["records"], _WEIGHTS)
-            index = pd.Index(answers["word"])
-            pulls = answers["openness"][index.get_indexer(dishes["context"])].astype(np.float64)
-            pulls *= answers["parent_probability"][index.get_indexer(dishes["word"])]
-            dishes["tables"] = sampling.contexts.draw_tables(dishes["customers"], pulls, self._random(3, shard))
-            if self.number > sampling.burn_in:
-                dishes["sampled_tables"] += dishes["tables"]
-            return _row(shard, dishes=dishes)
-
-        answers = by_shard(for_each_shard(words.select("shard", "words", "askers"), answer), self.grid.cells)
+            dishes, answers = unpack(cell["dishes"], sampling.dish_type), unpack(received["records"], _WEIGHTS)
+            return _row(cell["shard"][0].as_py(), dishes=self._reseat_dishes(dishes, answers))
+
+        answers = route.received(_for_each_shard(words.select("shard", "words", "askers"), answer))
         seated = by_shard(cells.select("shard", "dishes"), self.grid.cells)
         return seated.cogroup(answers).applyInArrow(reseat, "shard LONG, dishes BINARY")
 
@@ -261,13 +321,14 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn from every token of every row: its words, with A to Z in lower case, and then one end token.
 
-    No word or pair is pruned, so the model grows with the corpus; it stays in tables in the shared folder. Words are
-    told apart by 63-bit hashes. A null or empty text is just the end token, ids play no part, and repeated rows count
-    each time. A model of no rows knows only the unknown word, and gives it probability 1.
+    No word or n-gram is pruned, so the model grows with the corpus; it stays in tables in the shared folder. Words and
+    contexts are told apart by 63-bit hashes. The model depends on the texts and on `sampling` only, not on partitions
+    or on `tokens_per_cell`. A null or empty text is just the end token, a long one is read whole, ids play no part, and
+    repeated rows count each time. A model of no rows knows only the unknown word, and gives it probability 1.
     """
     texts = texts_of(docs)
-    grid = PairGrid.for_texts(texts, tokens_per_cell)
-    counted = cells = staged(_count_pairs(texts, grid, sampling.contexts.discount))
+    grid = PairGrid.for_texts(texts, tokens_per_cell, sampling.order)
+    counted = cells = staged(_first_cells(texts, grid, sampling))
     with working_folder(docs.sparkSession) as folder:
         words = staged(_first_words(cells, grid, sampling), folder)
         (tokens,), (vocabulary,) = _totals(cells, "tokens"), _totals(words, "vocabulary")
@@ -276,8 +337,8 @@ def train_language_model(
             sweep, place = _Sweep(number, sampling, grid, vocabulary), folder if number < last else None
             if number:
                 cells = staged(sweep.reseat_contexts(words, cells, *totals[-1]), place)
-            words = staged(sweep.reseat_parent(words, cells, totals[-1][1]), place)
+            words = staged(sweep.reseat_root(words, cells, totals[-1][1]), place)
             totals.append(_totals(words, "customers", "tables"))
-    franchise = Franchise(sampling, grid, tokens, vocabulary, *np.array(totals[-sampling.samples :]).T)
+    franchise = Franchise(sampling, grid, tokens, vocabulary, *np.array(totals[1:]).T)
     parts = counted.drop("dishes").unionByName(cells, allowMissingColumns=True)
     return LanguageModel(franchise, parts, words.select("shard", "words"))

@@ -7,27 +7,44 @@ is the dish's probability in the parent restaurant times an auxiliary variable o
 dishes are independent, and can be reseated at once and anywhere.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cache
 from itertools import pairwise
 
 import numpy as np
 
 from shelfstream.llm.arrays import run_offsets
-
-# Dishes with more customers are drawn from the saddle-point limit of the same distribution.
-EXACT_CUSTOMERS = 128
-
-
-@cache
-def log_stirling_numbers(discount: float, most: int = EXACT_CUSTOMERS) -> np.ndarray:
-    """At [c, t], the logarithm of the total weight of the ways in which c customers can sit at t tables."""
-    table = np.full((most + 1, most + 1), -np.inf)
-    table[1, 1] = 0.0
-    for seated in range(1, most):
-        joining = table[seated, 1 : seated + 1] + np.log(seated - discount * np.arange(1, seated + 1))
-        table[seated + 1, 1 : seated + 2] = np.logaddexp(np.append(joining, -np.inf), table[seated, : seated + 1])
-    return table
+from shelfstream.llm.dice import Dice
+from shelfstream.llm.stirling import log_stirling, log_stirling_table, solve_rising
+
+# Up to this many customers a dish weighs all its choices. Larger ones draw from the same distribution by rejection.
+TABULATED_CUSTOMERS = 512
+
+
+def _draw_log_concave(
+    log_weight: Callable[[np.ndarray, np.ndarray], np.ndarray], knots: np.ndarray, most: np.ndarray, dice: Dice
+) -> np.ndarray:
+    """For each place a number from 1 to its `most`, by rejection; `log_weight(places, numbers)` must be concave.
+
+    Outside its own two ends, a chord lies above a concave function. The two chords between three rising `knots`
+    thus cover it in four stretches, each of them a geometric distribution. Knots only decide how many tries it takes.
+    """
+    waiting, (left, middle, right) = np.arange(len(most)), knots
+    at_left, at_middle, at_right = log_weight(np.tile(waiting, 3), knots.ravel()).reshape(3, -1)
+    rise, fall = (at_middle - at_left) / (middle - left), (at_right - at_middle) / (right - middle)
+    slopes, edges = np.array([rise, fall, rise, fall]), np.array([np.zeros_like(most), left, middle, right - 1, most])
+    tops, decays = np.where(slopes > 0, edges[1:], edges[:-1] + 1), np.maximum(np.abs(slopes), 1e-30)
+    shares = -np.expm1(-decays * np.diff(edges, axis=0))
+    heights = np.where(shares > 0, slopes * (tops - middle), -np.inf)
+    masses = (np.exp(heights - heights.max(axis=0)) * shares / -np.expm1(-decays)).cumsum(axis=0)
+    drawn = np.empty(len(most), np.int64)
+    while len(waiting):
+        stretch = (masses[:, waiting] < dice.uniform(waiting) * masses[-1, waiting]).sum(axis=0), waiting
+        steps = np.floor(-np.log1p(-dice.uniform(waiting) * shares[stretch]) / decays[stretch])
+        drawn[waiting] = np.clip(tops[stretch] + np.where(slopes[stretch] > 0, -steps, steps), 1, most[waiting])
+        cover = at_middle[waiting] + slopes[stretch] * (drawn - middle)[waiting]
+        waiting = waiting[np.log(dice.uniform(waiting)) > log_weight(waiting, drawn[waiting]) - cover]
+    return drawn
 
 
 @dataclass(frozen=True)
@@ -49,41 +66,43 @@ class Restaurants:
         """The weight with which the next customer opens a table, whose dish the parent restaurant chooses."""
         return self.strength + self.discount * all_tables
 
-    def draw_openness(self, all_tables: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    def draw_openness(self, all_tables: np.ndarray, dice: Dice) -> np.ndarray:
         """The auxiliary variable of restaurants with so many tables. Its mean is their `parent_weight`."""
-        return self.discount * random.gamma(self.strength / self.discount + all_tables)
+        return self.discount * dice.gamma(self.strength / self.discount + all_tables)
 
-    def draw_tables(self, customers: np.ndarray, pulls: np.ndarray, random: np.random.Generator) -> np.ndarray:
-        """The number of tables of each dish."""
+    def draw_tables(self, customers: np.ndarray, pulls: np.ndarray, dice: Dice) -> np.ndarray:
+        """The number of tables of each dish, from its exact distribution however many customers it has."""
         tables, pulls = np.minimum(customers, 1), np.maximum(pulls, 1e-30)
-        capped = np.minimum(customers, EXACT_CUSTOMERS + 1).astype(np.uint16)
-        order = np.argsort(capped, kind="stable")
+        capped = np.minimum(customers, TABULATED_CUSTOMERS + 1).astype(np.uint16)
+        order, known = np.argsort(capped, kind="stable"), log_stirling_table(self.discount, TABULATED_CUSTOMERS)
+        chances, log_pulls = dice.uniform(), np.log(pulls)
         for start, end in pairwise(run_offsets(capped[order])):
             dishes, count = order[start:end], int(capped[order[start]])
-            if count > EXACT_CUSTOMERS:
-                tables[dishes] = self._draw_in_the_limit(customers[dishes], pulls[dishes], random)
+            if count > TABULATED_CUSTOMERS:
+                own_dice = Dice(chances[dishes].view(np.uint64))
+                tables[dishes] = self._draw_by_rejection(customers[dishes], pulls[dishes], own_dice)
             elif count > 1:
                 choices = np.arange(1, count + 1)[:, None]
-                logs = log_stirling_numbers(self.discount)[count, choices] + choices * np.log(pulls[dishes])
+                logs = known[count, choices] + choices * log_pulls[dishes]
                 weights = np.exp(logs - logs.max(axis=0)).cumsum(axis=0)
-                tables[dishes] = 1 + (weights < random.random(len(dishes)) * weights[-1]).sum(axis=0)
+                tables[dishes] = 1 + (weights < chances[dishes] * weights[-1]).sum(axis=0)
         return tables
 
-    def _draw_in_the_limit(self, customers: np.ndarray, pulls: np.ndarray, random: np.random.Generator) -> np.ndarray:
-        """Tables with the mean and variance at the saddle point of their generating function.
+    def _draw_by_rejection(self, customers: np.ndarray, pulls: np.ndarray, dice: Dice) -> np.ndarray:
+        """S(c, t) is log-concave in t. The knots lie at the mean and a standard deviation to either side of it.
 
-        That function is exp(pull / discount * (1 - (1 - z)^discount)), and `odds` is z / (1 - z). Where the spread is
-        too small for a normal distribution, a binomial one stands in.
+        Both are read off the saddle point of the generating function exp(pull / discount * (1 - (1 - z)^discount)).
         """
-        others, low, high = customers - 1, np.full(len(pulls), -200.0), np.full(len(pulls), 200.0)
-        for _ in range(40):
-            middle = (low + high) / 2
-            odds = np.exp(middle)
-            too_few = pulls * odds / (1 + odds) ** self.discount < others
-            low, high = np.where(too_few, middle, low), np.where(too_few, high, middle)
-        mean = np.minimum(-pulls / self.discount * np.expm1(-self.discount * np.log1p(odds)), others)
-        explained = others / (1 + (1 - self.discount) * odds)
-        trials = np.clip(np.ceil(mean**2 / explained), np.ceil(mean), others).astype(np.int64)
-        spread = np.sqrt(np.maximum(mean - explained, 0))
-        normal = np.clip(np.rint(random.normal(mean, spread)), 0, others)
-        return 1 + np.where(spread > 3, normal, random.binomial(trials, mean / trials))
+        discount, others = self.discount, customers - 1
+        odds = solve_rising(lambda odds: pulls * odds / (1 + odds) ** discount + (1 - discount) * odds, others)
+        mean = np.minimum(-pulls / discount * np.expm1(-discount * np.log1p(odds)), others)
+        elsewhere = others - (1 - discount) * odds
+        explained = elsewhere**2 / (others + (1 - discount) * odds * (elsewhere + odds))
+        spread = 1 + np.sqrt(np.maximum(mean - explained, 0)).astype(np.int64)
+        middle = np.clip(1 + np.rint(mean).astype(np.int64), 2, others)
+        knots = np.array([np.maximum(middle - spread, 1), middle, np.minimum(middle + spread, customers)])
+
+        def log_weight(dishes: np.ndarray, tables: np.ndarray) -> np.ndarray:
+            return log_stirling(discount, customers[dishes], tables) + tables * np.log(pulls[dishes])
+
+        return _draw_log_concave(log_weight, knots, customers, dice)

@@ -1,7 +1,8 @@
-"""The pairs of neighbouring tokens in a corpus, and how they are spread over tasks.
+"""The n-grams of a corpus, and how they are spread over tasks.
 
-Pairs are dealt over a square grid: the context chooses the row and the word the column. A cell thus holds all
-occurrences of its pairs, and however common a word is, its pairs are spread over a whole row and a whole column.
+An n-gram is dealt over a square grid by its last pair of tokens: the context chooses the row and the word the column.
+A cell thus holds all occurrences of its pairs, and however common a word is, its pairs are spread over a whole row and
+a whole column.
 """
 
 import math
@@ -15,20 +16,34 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfstream.llm.arrays import mix
+from shelfstream.llm.arrays import GOLDEN, mix
 from shelfstream.llm.packed import shard_count
+from shelfstream.llm.routes import Route
 from shelfstream.llm.runtime import staged
 from shelfstream.llm.words import pieces, split_words
 from shelfstream.sources.scratch import working_folder
 
-# The code of the token that ends a text, which is also the context of a text's first token.
+# The code of the token that ends a text, which also stands for all that lies before a text's first token.
 BOUNDARY = 0
 
+# This is for bigrams. Longer n-grams leave more to keep per token, so their cells get fewer.
 TOKENS_PER_CELL = 2_200_000
-MAX_GRID_SIDE = 2_048
 
 # Up to this many of the commonest words are coded by their rank, which packs far better than a hash.
 MAX_SHORT_CODES = 1 << 20
+_IS_HASH = np.uint64(1 << 63)
+
+# Records or columns of codes, under the `names` of a grid.
+Grams = np.ndarray | dict[str, np.ndarray]
+
+
+def pair_keys(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+    return mix(contexts) + words * GOLDEN
+
+
+def code_kinds(pairs: np.ndarray) -> np.ndarray:
+    """Which of a pair's codes are hashes and which are ranks. Records pack best when each kind lies together."""
+    return ((pairs["context"] >> 63) * 2 + (pairs["word"] >> 63)).astype(np.uint8)
 
 
 def _word_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -42,13 +57,14 @@ def _word_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 @dataclass(frozen=True)
 class PairGrid:
-    """The 64-bit codes of words, and the cell of each pair of codes."""
+    """The 64-bit codes of words, and the cell of each n-gram of `order` codes."""
 
     side: int
     common_words: Broadcast
+    order: int
 
     @classmethod
-    def for_texts(cls, texts: DataFrame, tokens_per_cell: int) -> "PairGrid":
+    def for_texts(cls, texts: DataFrame, tokens_per_cell: int, order: int) -> "PairGrid":
         spark = texts.sparkSession
         counted = texts.select("text").mapInArrow(_word_counts, "hash LONG, count LONG")
         with working_folder(spark) as folder:
@@ -59,8 +75,8 @@ class PairGrid:
             lowest = levels[fitting.sum() - 1][0] if fitting.any() else math.inf
             common = counts.where(F.col("hash").isNotNull() & (level >= lowest)).toArrow()
         ranked = common.sort_by([("count", "descending"), ("hash", "ascending")])["hash"].to_numpy().view(np.uint64)
-        cells = shard_count(spark, sum(tokens for _, _, tokens in levels), tokens_per_cell)
-        return cls(min(math.ceil(math.sqrt(cells)), MAX_GRID_SIDE), spark.sparkContext.broadcast(pd.Index(ranked)))
+        cells = shard_count(spark, sum(tokens for _, _, tokens in levels) * (order - 1) ** 2, tokens_per_cell)
+        return cls(math.ceil(math.sqrt(cells)), spark.sparkContext.broadcast(pd.Index(ranked)), order)
 
     @property
     def cells(self) -> int:
@@ -70,10 +86,39 @@ class PairGrid:
         """The shard that keeps a word's totals. There are as many as cells, and a cell deals with few of them."""
         return mix(codes) % self.cells
 
-    def pairs(self, texts: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """For each token its context, its word and their cell, and for each text its number of tokens."""
+    def home_route(self, dtype: np.dtype, shards: int | None = None) -> Route:
+        """The way between cells and homes. Words meet a row and a column, but longer contexts are at home anywhere."""
+        return Route.to(shards or self.cells, dtype, reach=self.side if self.order == 2 else None)
+
+    @property
+    def names(self) -> list[str]:
+        """An n-gram's fields: its last token, the one before that, and so on."""
+        return ["word", "context", *(f"back_{distance}" for distance in range(2, self.order))]
+
+    def gram_type(self, number: str) -> np.dtype:
+        """Records of an n-gram and one whole number."""
+        return np.dtype([*((name, "<u8") for name in self.names), (number, "<i8")])
+
+    def hashes(self, codes: np.ndarray) -> np.ndarray:
+        """The codes as they would be without ranks, which depend on how the texts were batched."""
+        by_rank = np.append(np.uint64(BOUNDARY), self.common_words.value.to_numpy() | _IS_HASH)
+        return np.where(codes >= _IS_HASH, codes, by_rank.take(codes.view(np.int64), mode="clip"))
+
+    def contexts(self, grams: Grams) -> list[np.ndarray]:
+        """The codes of each n-gram's contexts of one word, of two, and so on."""
+        codes = [grams["context"]]
+        for name in self.names[2:]:
+            codes.append(pair_keys(self.hashes(codes[-1]), self.hashes(grams[name])) | _IS_HASH)
+        return codes
+
+    def grams(self, texts: pa.RecordBatch) -> tuple[dict[str, np.ndarray], np.ndarray, np.ndarray]:
+        """For each token the n-gram that it ends and its cell, and for each text its number of tokens."""
         parts = [self._pairs_of_piece(piece["text"]) for piece in pieces([texts])]
-        return tuple(map(np.concatenate, zip(*parts)))
+        contexts, words, cells, counts = map(np.concatenate, zip(*parts))
+        columns = [words, contexts]
+        while len(columns) < self.order:
+            columns.append(np.where(columns[-1] == BOUNDARY, BOUNDARY, np.roll(columns[-1], 1)))
+        return dict(zip(self.names, columns)), cells, counts
 
     def _pairs_of_piece(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
         spans = split_words(texts, lower=True)

@@ -4,11 +4,16 @@ from collections import Counter
 from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from shelfstream.llm import routes
+from shelfstream.llm.dice import Dice
+from shelfstream.llm.packed import unpack
 from shelfstream.llm.perplexity import score_perplexity
 from shelfstream.llm.pitman_yor import Sampling, train_language_model
-from shelfstream.llm.seating import Restaurants, log_stirling_numbers
+from shelfstream.llm.seating import Restaurants
+from shelfstream.llm.stirling import log_stirling, log_stirling_table
 from tests.llm.corpus import documents, keyed, odd_rows, words_of
 from tests.results import rows_of
 
@@ -35,25 +40,35 @@ def seat_one_by_one(customers: str, level: Restaurants, base: dict[str, float])
 
 
 def test_gibbs_sweeps_reach_the_posterior_of_the_chinese_restaurant():
-    level, base, draw = Restaurants(0.6, 0.8), {"a": 0.5, "b": 0.2}, np.random.default_rng(0)
+    level, base = Restaurants(0.6, 0.8), {"a": 0.5, "b": 0.2}
     customers, tables = np.tile([4, 3], 40_000), np.ones((40_000, 2), np.int64)
-    for _ in range(12):
-        pulls = level.draw_openness(tables.sum(axis=1), draw)[:, None] * list(base.values())
-        tables = level.draw_tables(customers, pulls.ravel(), draw).reshape(-1, 2)
+    for sweep in range(12):
+        pulls = level.draw_openness(tables.sum(axis=1), Dice(np.arange(40_000), sweep))[:, None] * list(base.values())
+        tables = level.draw_tables(customers, pulls.ravel(), Dice(np.arange(80_000), sweep, 1)).reshape(-1, 2)
     found = Counter(map(tuple, tables.tolist()))
     for counts, probability in seat_one_by_one("abababa", level, base).items():
         assert found[counts] / len(tables) == pytest.approx(probability, abs=0.008)
 
 
 @pytest.mark.parametrize(("discount", "pull"), list(product([0.5, 0.9], [0.2, 5.0, 80.0, 3_000.0])))
-def test_the_limit_for_many_customers_is_close_to_the_exact_distribution(discount, pull):
-    counts = np.arange(1_001)
-    logs = log_stirling_numbers(discount, 1_000)[1_000] + counts * math.log(pull)
+def test_many_customers_are_seated_by_the_exact_distribution(discount, pull):
+    logs = log_stirling_table(discount, 1_000)[1_000] + np.arange(1_001) * math.log(pull)
     exact = np.exp(logs - logs.max()) / np.exp(logs - logs.max()).sum()
-    mean, spread = exact @ counts, math.sqrt(exact @ (counts - exact @ counts) ** 2)
-    customers, pulls = np.full(8_000, 1_000), np.full(8_000, pull)
-    drawn = Restaurants(discount, 1.0).draw_tables(customers, pulls, np.random.default_rng(1))
-    assert abs(drawn.mean() - mean) < 0.25 * spread and drawn.std() == pytest.approx(spread, rel=0.1)
+    drawn = Restaurants(discount, 1.0).draw_tables(np.full(8_000, 1_000), np.full(8_000, pull), Dice(np.arange(8_000)))
+    # The Kolmogorov-Smirnov bound that chance passes once in a thousand times.
+    assert np.abs(np.cumsum(np.bincount(drawn, minlength=1_001) / 8_000 - exact)).max() < 1.95 / math.sqrt(8_000)
+
+
+@pytest.mark.parametrize("discount", [0.02, 0.6, 0.9, 0.995])
+def test_stirling_numbers_by_integral_are_those_of_the_recurrence(discount):
+    found = log_stirling(discount, np.full(1_000, 1_000), np.arange(1, 1_001)) + math.lgamma(1_000)
+    assert found == pytest.approx(log_stirling_table(discount, 1_000)[1_000, 1:], abs=1e-8)
+
+
+def test_a_dish_of_a_billion_customers_fills_the_tables_that_theory_expects():
+    # Beside one huge table, the others tend to a Poisson number with mean pull / discount.
+    drawn = Restaurants(0.9, 1.0).draw_tables(np.full(2_000, 10**9), np.full(2_000, 18.0), Dice(np.arange(2_000)))
+    assert drawn.mean() == pytest.approx(21, abs=0.4) and drawn.var() == pytest.approx(20, rel=0.12)
 
 
 def chain(seed: int) -> str:
@@ -110,3 +125,84 @@ def test_where_the_seating_is_certain_the_formula_holds(spark, training):
     [scored] = score_perplexity(documents(spark, [(5, "a b z a")]), model).collect()
     assert scored.score == pytest.approx(expected, abs=1e-6)
     assert score_perplexity(documents(spark, []), model).collect() == []
+
+
+def grams_of(text: str | None, order: int) -> list[tuple]:
+    tokens = [None] * (order - 1) + [*words_of(text, lower=True), None]
+    return [tuple(tokens[start : start + order]) for start in range(len(tokens) - order + 1)]
+
+
+def sampled_tables(model, texts: list[str]) -> dict[tuple, np.ndarray]:
+    """The tables per sample of every n-gram of two tokens or more that the texts have."""
+    sampling, grid = model.franchise.sampling, model.franchise.grid
+    dishes = unpack(model.cells.toArrow()["dishes"].drop_null(), sampling.dish_type)
+    stored = {(dish["context"], dish["word"]): dish["tables"] for dish in dishes}
+    codes, _, _ = grid.grams(pa.record_batch({"text": texts}))
+    grams = [gram for text in texts for gram in grams_of(text, sampling.order)]
+    return {
+        gram[-length:]: stored.get(pair, np.ones(sampling.samples))
+        for length, contexts in enumerate(grid.contexts(codes), 2)
+        for gram, pair in zip(grams, zip(contexts, codes["word"]))
+    }
+
+
+def sums_chain(seed: int) -> str:
+    """A text in which two words mostly decide the next, and one word alone says nothing about it."""
+    draw = random.Random(seed)
+    places = [draw.randrange(5), draw.randrange(5)]
+    for _ in range(40):
+        places.append(sum(places[-2:]) % 5 if draw.random() < 0.9 else draw.randrange(12))
+    return " ".join(WORDS[place] for place in places)
+
+
+def test_trigram_scores_follow_from_the_sampled_seating_by_brute_force(spark):
+    sampling = Sampling(Restaurants(0.7, 1.0), burn_in=0, samples=2, order=3)
+    training, scored = [*map(sums_chain, range(60)), "", "rare"], [*map(sums_chain, range(60, 70)), "", "w1 new w2 w3"]
+    model = train_language_model(documents(spark, list(enumerate(training))), sampling)
+    tables, words = sampled_tables(model, training), unpack(model.words.toArrow()["words"], sampling.word_type)
+    vocabulary = [*sorted({word for text in training for word in words_of(text)}), None]
+    codes = model.franchise.grid.grams(pa.record_batch({"text": [" ".join(vocabulary[:-1])]}))[0]["word"]
+    tables |= {(word,): words["root_tables"][words["word"] == code][0] for word, code in zip(vocabulary, codes)}
+    customers = Counter(gram for text in training for gram in grams_of(text, 3))
+    for gram in (gram for gram in tables if len(gram) > 1):
+        customers[gram[1:]] = customers[gram[1:]] + tables[gram]
+    assert all(((1 <= tables[gram]) & (tables[gram] <= customers[gram])).all() for gram in tables)
+
+    def by_sample(gram: tuple) -> np.ndarray:
+        if not gram:
+            return np.full(2, 1 / (len(vocabulary) + 1))
+        level, menu = sampling.contexts if gram[:-1] else sampling.root, [g for g in tables if g[:-1] == gram[:-1]]
+        to_parent = level.strength + level.discount * sum(tables[dish] for dish in menu)
+        weight = customers[gram] - level.discount * tables.get(gram, 0) + to_parent * by_sample(gram[1:])
+        return weight / (level.strength + sum(customers[dish] for dish in menu))
+
+    def scores(order: int) -> list[float]:
+        return [sum(math.log10(by_sample(gram).mean()) for gram in grams_of(text, order)) for text in scored]
+
+    found = [row.score for row in sorted(score_perplexity(documents(spark, list(enumerate(scored))), model).collect())]
+    assert found == pytest.approx(scores(3), abs=1e-5)
+    assert sum(found) > 0.8 * sum(scores(2))
+
+
+def test_scores_depend_on_neither_grid_nor_batches_nor_relays(spark, monkeypatch):
+    rows = [(n, f"{chain(n)} {sums_chain(n)} rare{n % 20}") for n in range(40)]
+
+    def scores(partitions: int, inputs: int) -> dict[int, float]:
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", partitions)
+        docs = documents(session, rows).repartition(inputs, "doc_id")
+        model = train_language_model(docs, Sampling(burn_in=0, samples=1, order=3))
+        assert model.franchise.grid.cells == partitions
+        return dict(score_perplexity(docs, model).select("doc_id", "score").collect())
+
+    direct = scores(4, 1)
+    monkeypatch.setattr(routes, "FAN_OUT", 3)
+    assert scores(9, 3) == direct
+
+
+@pytest.mark.parametrize(("shards", "fan_out"), [(64, 4_096), (122_500, 4_096), (1_000, 7)])
+def test_a_batch_makes_few_rows_however_many_shards_there_are(monkeypatch, shards, fan_out):
+    monkeypatch.setattr(routes, "FAN_OUT", fan_out)
+    records = np.arange(200_000)
+    sent = routes.Route.to(shards, records.dtype).send(records, records % shards)
+    assert len(sent) <= min(fan_out, 351) and max(sent["shard"].to_pylist()) < shards
