@@ -21,10 +21,11 @@ from shelfstream.sources.endpoints import Endpoint, Place
 from shelfstream.sources.folders import Folder
 from shelfstream.sources.indexed_tables import IndexedTable
 from shelfstream.sources.journals import Journal
+from shelfstream.sources.markers import resolve
 from shelfstream.sources.readers import Source, as_struct, read_input, read_output
 from shelfstream.sources.schemas import MESSAGE, REQUEST
 from shelfstream.sources.scratch import cached
-from shelfstream.sources.writers import numbered_run, replace_table, write_once
+from shelfstream.sources.writers import commit, numbered_run, replace_table, write_once
 
 RECEIPT = (
     "request_id BIGINT, received_at TIMESTAMP, status_code INT, result STRING, message_id STRING, "
@@ -38,17 +39,17 @@ ERROR = (
 _SCREENED = f"{MESSAGE}, request_id BIGINT, status_code INT"
 
 
-def read_receipts(spark: SparkSession, output: str) -> DataFrame:
+def read_receipts(spark: SparkSession, output: Place) -> DataFrame:
     """One row per published request, with the id of its message."""
-    return read_output(spark, f"{output}/receipts", RECEIPT)
+    return read_output(spark, Endpoint.of(output) / "receipts", RECEIPT)
 
 
-def read_errors(spark: SparkSession, output: str) -> DataFrame:
+def read_errors(spark: SparkSession, output: Place) -> DataFrame:
     """One row per refused request, with its payload."""
-    return read_output(spark, f"{output}/errors", ERROR)
+    return read_output(spark, Endpoint.of(output) / "errors", ERROR)
 
 
-def read_answers(spark: SparkSession, output: str) -> DataFrame:
+def read_answers(spark: SparkSession, output: Place) -> DataFrame:
     """Receipts and errors together: one row per request that has been handled."""
     errors = read_errors(spark, output).drop("payload", "details")
     errors = errors.withColumn("received_at", F.col("error_time")).withColumnRenamed("error_code", "result")
@@ -59,15 +60,16 @@ class Publisher:
     """Gives each request a message and a receipt, or an error record, and none of them twice.
 
     A batch is parsed in one pass, by one write with a hidden folder per status code. The accepted requests' folder
-    then becomes a batch of the topic by a rename. Receipts are read off its narrow columns, and errors off the other
+    is then committed as a batch of the topic. Receipts are read off its narrow columns, and errors off the other
     folders. The errors come last and so mark a batch as done; one that is not is finished before the next begins.
     """
 
-    def __init__(self, spark: SparkSession, topic: Place, output: str, run_number: int, source: str = DEFAULT_SOURCE):
+    def __init__(self, spark: SparkSession, topic: Place, output: Place, run_number: int, source: str = DEFAULT_SOURCE):
+        output = Endpoint.of(output)
         self._spark, self._topic, self._source = spark, Endpoint.of(topic), source
         self._run = {"run_number": F.lit(run_number)}
-        self._receipts = IndexedTable(spark, Endpoint(f"{output}/receipts"), RECEIPT)
-        self._errors = IndexedTable(spark, Endpoint(f"{output}/errors"), ERROR)
+        self._receipts = IndexedTable(spark, output / "receipts", RECEIPT)
+        self._errors = IndexedTable(spark, output / "errors", ERROR)
         # Tells this output's batches from those of the topic's other writers.
         self._name = Journal(spark, f"{output}/_publisher").first(uuid.uuid4().hex)
 
@@ -92,17 +94,20 @@ class Publisher:
 
     def _answer(self, number: int) -> None:
         outcomes, published = self._outcomes(number), self._topic / f"batch={self._name}-{number}"
-        accepted = Folder(self._spark, outcomes / f"status_code={OK}")
-        if accepted.exists():
-            accepted.move_to(published.path)
+        accepted = resolve(self._spark, outcomes) / f"status_code={OK}"
+        if Folder(self._spark, accepted).exists():
+            commit(self._spark, accepted, published)
         messages = self._requests_in(published).withColumn("status_code", F.lit(OK))
         self._receipts.append(publish_receipts(messages).withColumns(self._run), number)
-        self._errors.append(classify_rejects(self._requests_in(outcomes)).withColumns(self._run), number)
+        refused = self._requests_in(outcomes).where(F.col("status_code") != OK)
+        self._errors.append(classify_rejects(refused).withColumns(self._run), number)
 
 
-def publish_job(spark: SparkSession, requests: Source, topic: Place, output: str, source: str = DEFAULT_SOURCE) -> None:
+def publish_job(
+    spark: SparkSession, requests: Source, topic: Place, output: Place, source: str = DEFAULT_SOURCE
+) -> None:
     """Publish a table of raw requests as normalised messages, with a receipt or an error for each."""
-    with numbered_run(spark, output) as run_number:
+    with numbered_run(spark, Endpoint.of(output).path) as run_number:
         Publisher(spark, topic, output, run_number, source).publish(read_input(spark, requests, REQUEST))
 
 

@@ -12,9 +12,11 @@ from shelfstream.operators.fields import with_fields
 from shelfstream.plans.defaults import COLLECTION, DATABASE, LATER_COPY_TIME
 from shelfstream.plans.store import audits, wrappers
 from shelfstream.sources.collections import Collection
+from shelfstream.sources.endpoints import MARKER, Endpoint
 from shelfstream.sources.readers import load_table, table_path
 from shelfstream.sources.scratch import materialize_as_table, output_folder
-from shelfstream.streaming import ingest
+from shelfstream.sources.topics import publish_messages
+from shelfstream.streaming import change_feed, ingest
 
 SCANNED_FIELDS = [
     "event_id",
@@ -54,6 +56,23 @@ def ingest_batch_job(spark: SparkSession, data_dir: str, output: str | None = No
     )
 
 
+def object_store_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Run topic, collection and change feed on storage that cannot rename folders, and show what the feed reports.
+
+    The collection is taken over and its feed attached. Then the backlog is published and ingested, and the feed
+    catches up. Every document has one row: `r` if it was taken over, and `c` with its message if it was ingested.
+    """
+    root = Endpoint(output_folder(spark, output), commit=MARKER)
+    topic, store, changes = root / "inbound", root / "store", root / "changes"
+    Collection(spark, store, DATABASE, COLLECTION).start_from(load_table(spark, data_dir, "stored_documents"))
+    change_feed.snapshot_then_follow_job(spark, store, DATABASE, COLLECTION, changes)
+    publish_messages(load_table(spark, data_dir, "inbound_messages"), topic)
+    collection = ingest.ingest_job(spark, topic, store, DATABASE, COLLECTION)
+    change_feed.snapshot_then_follow_job(spark, store, DATABASE, COLLECTION, changes)
+    reported = change_feed.read_change_messages(spark, changes).select("doc_id", "op")
+    return reported.join(collection.documents(), "doc_id").select("doc_id", "op", "message_id", "inserted_at", "body")
+
+
 def ingest_lenient_dialects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load requests in looser JSON into a collection as strict JSON, and show what each one needed."""
     collection = Collection(spark, output_folder(spark, output), DATABASE, COLLECTION)

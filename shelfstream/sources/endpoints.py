@@ -7,18 +7,29 @@ from dataclasses import dataclass, field, replace
 _READ_OPTIONS = {"json": {"mode": "FAILFAST"}}
 _WRITE_OPTIONS = {"json": {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}}
 
+RENAME, MARKER = "rename", "marker"
+
 
 @dataclass(frozen=True)
 class Endpoint:
-    """A path with one of Spark's file formats and its options. `endpoint / "name"` is a folder below it."""
+    """A path with one of Spark's file formats and its options. `endpoint / "name"` is a folder below it.
+
+    `commit` is how a written folder becomes visible: by a `rename`, or by a `marker` where the storage cannot rename a
+    folder in one step. The readers of a table must name the same way as its writers.
+    """
 
     path: str
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
+    commit: str = RENAME
+
+    def __post_init__(self):
+        if self.commit not in (RENAME, MARKER):
+            raise ValueError(f"commit is {RENAME} or {MARKER}, not {self.commit}")
 
     @classmethod
     def of(cls, place: "Place") -> "Endpoint":
-        """From an endpoint, the path of a Parquet folder, or a mapping with `path`, `format` and `options`."""
+        """From an endpoint, the path of a Parquet folder, or a mapping with an endpoint's fields."""
         if isinstance(place, Mapping):
             return cls(**place)
         return place if isinstance(place, cls) else cls(str(place))
@@ -32,6 +43,14 @@ class Endpoint:
     def at(self, path: str) -> "Endpoint":
         return replace(self, path=path)
 
+    def parquet_at(self, path: str) -> "Endpoint":
+        """A folder for a job's own records, on the same kind of storage."""
+        return Endpoint(path, commit=self.commit)
+
+    @property
+    def by_marker(self) -> bool:
+        return self.commit == MARKER
+
     @property
     def read_options(self) -> dict[str, str]:
         return {**_READ_OPTIONS.get(self.format, {}), **self.options}

@@ -1,5 +1,6 @@
 """Folders on whatever file system the cluster uses."""
 
+import uuid
 from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
@@ -94,3 +95,10 @@ class Folder:
         self._system.mkdirs(target._path.getParent())
         if not self._system.rename(self._path, target._path):
             raise OSError(f"could not move {self._path.toString()} to {path}")
+
+
+def write_whole(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that appears whole or not at all, even on storage whose rename is a copy."""
+    draft = Folder(spark, f"{path.rpartition('/')[0]}/_staging/{uuid.uuid4().hex}")
+    draft.write_text(text)
+    draft.move_to(path)

@@ -10,7 +10,8 @@ from shelfstream.sources import keyed_tables
 from shelfstream.sources.endpoints import Endpoint
 from shelfstream.sources.folders import Folder
 from shelfstream.sources.keyed_tables import KeyedTable
-from shelfstream.sources.readers import Limit, as_struct, read_folders, read_output, read_stream
+from shelfstream.sources.markers import resolve
+from shelfstream.sources.readers import Limit, as_struct, read_folders, read_output, read_stream_with_paths
 from shelfstream.sources.writers import write_once
 
 
@@ -38,8 +39,9 @@ class IndexedTable:
     def follow(self, limit: Limit) -> DataFrame:
         """All rows as a stream, present and future, each with the number of its `batch`."""
         Folder(self.spark, self.endpoint).create()
-        number = F.regexp_extract("_metadata.file_path", r".*/batch=(\d+)/", 1).cast("bigint")
-        return read_stream(self.spark, self.endpoint, self.schema, limit).withColumn("batch", number)
+        rows = read_stream_with_paths(self.spark, self.endpoint, self.schema, limit)
+        number = F.regexp_extract("file_path", r".*/batch=(\d+)(?:/|$)", 1).cast("bigint")
+        return rows.withColumn("batch", number).drop("file_path")
 
     def append(self, rows: DataFrame, number: int | None = None, partition_by: list[str] | None = None) -> None:
         """Add a batch. One with a number is added only once, however often it is offered."""
@@ -50,7 +52,8 @@ class IndexedTable:
         path, fields = f"{self.endpoint}_by_{'_'.join(columns)}", as_struct(self.schema)
         schema = ", ".join(f"{name} {fields[name].dataType.simpleString()}" for name in columns)
         by_day = fields[columns[0]].dataType == TimestampType()
-        return self._indexes.setdefault(path, KeyedTable(self.spark, path, schema, columns, by_day=by_day))
+        index = KeyedTable(self.spark, self.endpoint.parquet_at(path), schema, columns, by_day=by_day)
+        return self._indexes.setdefault(path, index)
 
     def values(self, among: DataFrame) -> DataFrame:
         """Values of the columns of `among`: all that the table has of those, and maybe some others that it has."""
@@ -58,7 +61,7 @@ class IndexedTable:
         recent = range(max(index.latest_version(), 0) + 1, self.last_batch() + 1)
         folders = [f"batch={number}" for number in recent]
         rest = read_folders(self.spark, self.endpoint, folders, index.schema).dropna()
-        sizes = (Folder(self.spark, self.endpoint / folder).size() for folder in folders)
+        sizes = (Folder(self.spark, resolve(self.spark, self.endpoint / folder)).size() for folder in folders)
         if len(recent) < (1 if self.eager else width) and sum(sizes) < width * keyed_tables.BUCKET_BYTES:
             return index.read(among=among.distinct()).union(rest)
         index.upsert(rest.distinct(), recent[-1])

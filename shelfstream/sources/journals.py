@@ -1,11 +1,10 @@
 """Small notes in which a job keeps where it stands."""
 
 import json
-import uuid
 
 from pyspark.sql import SparkSession
 
-from shelfstream.sources.folders import Folder
+from shelfstream.sources.folders import Folder, write_whole
 
 
 class Journal:
@@ -23,9 +22,7 @@ class Journal:
         return json.loads(Folder(self.spark, f"{self.path}/entry={number}").read_text())
 
     def write(self, number: int, entry) -> None:
-        draft = Folder(self.spark, f"{self.path}/_staging/{uuid.uuid4().hex}")
-        draft.write_text(json.dumps(entry))
-        draft.move_to(f"{self.path}/entry={number}")
+        write_whole(self.spark, f"{self.path}/entry={number}", json.dumps(entry))
 
     def first(self, proposal):
         """The first entry, which is the proposal unless an earlier run has made one."""

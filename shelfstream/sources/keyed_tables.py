@@ -10,8 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfstream.operators.groups import last_by, match_keys
+from shelfstream.sources.endpoints import Endpoint
 from shelfstream.sources.folders import Folder
 from shelfstream.sources.journals import Journal
+from shelfstream.sources.markers import resolve
 from shelfstream.sources.readers import as_struct, no_rows
 from shelfstream.sources.scratch import materialize
 from shelfstream.sources.writers import write_once
@@ -49,7 +51,7 @@ class KeyedTable:
     """
 
     spark: SparkSession
-    path: str
+    path: str | Endpoint
     schema: str
     keys: Sequence[str]
     looked_up_by: Sequence[str] | None = None
@@ -121,12 +123,12 @@ class KeyedTable:
         return {"bucket": F.pmod(F.xxhash64(*keys), F.lit(span.buckets))} if span.buckets > 1 else {}
 
     def _write(self, rows: DataFrame, span: _Span) -> _Span:
-        path, partitioning = f"{self.path}/{span.folder}", self._partitioning(span)
+        path, partitioning = Endpoint.of(self.path) / span.folder, self._partitioning(span)
         if partitioning or span.buckets:
             rows = rows.withColumns(partitioning).hint("rebalance", *partitioning)
             rows = rows.sortWithinPartitions(*partitioning, *self._lookup)
         write_once(rows, path, list(partitioning) or None)
-        return span._replace(size=Folder(self.spark, path).size())
+        return span._replace(size=Folder(self.spark, resolve(self.spark, path)).size())
 
     def _touched(self, spans: list[_Span], among: DataFrame) -> DataFrame | None:
         """A row for each of the finest folders that some values fall into; None if the spans have no folders.
@@ -141,7 +143,8 @@ class KeyedTable:
         """The rows of a span, or of those of its folders and row groups that are touched."""
         if span.folder not in self._scans:
             schema = f"{self.schema}, is_deleted BOOLEAN, {'day DATE' if self.by_day else 'bucket BIGINT'}"
-            self._scans[span.folder] = self.spark.read.schema(schema).parquet(f"{self.path}/{span.folder}")
+            files = resolve(self.spark, Endpoint.of(self.path) / span.folder)
+            self._scans[span.folder] = self.spark.read.schema(schema).parquet(files.path)
         rows = self._scans[span.folder]
         if touched is not None and (self.by_day or span.buckets > 1):
             # Bucket counts are powers of two, so a key's bucket among few follows from its bucket among many.

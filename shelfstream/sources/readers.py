@@ -11,6 +11,7 @@ from shelfstream.session import configure
 from shelfstream.sources import schemas
 from shelfstream.sources.endpoints import Endpoint, Place
 from shelfstream.sources.folders import Folder
+from shelfstream.sources.markers import follow_marked, read_marked, resolve
 
 # Files, or a DataFrame of the caller's own, from any of Spark's sources, that has the declared columns.
 Source = Place | DataFrame
@@ -18,6 +19,12 @@ Source = Place | DataFrame
 Limit = Mapping[str, int]
 NO_LIMIT: Limit = {}
 
+# A marker's size says nothing about its batch, so a limit in bytes lets this many markers into a micro-batch.
+MARKERS_PER_BATCH = 64
+
+# By default Spark ignores a file that arrives with a timestamp a week older than the newest it has seen.
+_ALL_FILES = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
+
 
 def as_struct(schema: StructType | str) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -42,7 +49,10 @@ def read_input(spark: SparkSession, place: Source, schema: StructType | str) ->
     """Input that must exist."""
     if isinstance(place, DataFrame):
         return _as_declared(place, schema, streaming=False)
-    source = Endpoint.of(place)
+    source = resolve(spark, Endpoint.of(place))
+    if source.by_marker:
+        rows = read_marked(configure(spark), source, as_struct(schema))
+        return no_rows(spark, schema) if rows is None else rows
     rows = configure(spark).read.load(source.path, source.format, schema, **source.read_options)
     return rows.select(as_struct(schema).names)
 
@@ -71,7 +81,8 @@ def read_folders(spark: SparkSession, table: Endpoint, folders: Sequence[str], s
     """Some folders of a table. The others are not even listed."""
     if not folders:
         return no_rows(spark, schema)
-    paths, options = [f"{table}/{folder}" for folder in folders], {"recursiveFileLookup": True, **table.read_options}
+    paths = [resolve(spark, table / folder).path for folder in folders]
+    options = {"recursiveFileLookup": True, **table.read_options}
     return configure(spark).read.load(paths, table.format, schema, **options)
 
 
@@ -83,8 +94,9 @@ def read_stream(spark: SparkSession, place: Source, schema: StructType | str, li
     if isinstance(place, DataFrame):
         return _as_declared(place, schema, streaming=True)
     source = Endpoint.of(place)
-    # By default Spark ignores a file that arrives with a timestamp a week older than the newest it has seen.
-    options = {"recursiveFileLookup": True, "maxFileAge": "36500d", **limit, **source.read_options}
+    if source.by_marker:
+        return read_stream_with_paths(spark, source, schema, limit).drop("file_path")
+    options = {**_ALL_FILES, **limit, **source.read_options}
     if Folder(spark, source).is_file():
         # The file source takes folders and patterns only; this pattern matches the one file.
         parent, slash, name = source.path.rpartition("/")
@@ -92,6 +104,14 @@ def read_stream(spark: SparkSession, place: Source, schema: StructType | str, li
     return configure(spark).readStream.load(source.path, source.format, schema, **options)
 
 
+def read_stream_with_paths(spark: SparkSession, table: Endpoint, schema: StructType | str, limit: Limit) -> DataFrame:
+    """A table as a stream, with the `file_path` under which each row became visible: its file's or its marker's."""
+    if not table.by_marker:
+        return read_stream(spark, table, schema, limit).select("*", "_metadata.file_path")
+    markers = {"maxFilesPerTrigger": limit.get("maxFilesPerTrigger", MARKERS_PER_BATCH)} if limit else NO_LIMIT
+    return follow_marked(configure(spark), table, as_struct(schema), {**_ALL_FILES, **markers})
+
+
 def read_subscription(spark: SparkSession, topic: Source, limit: Limit = NO_LIMIT) -> DataFrame:
     """A topic as a stream, backlog included. The checkpoint of the consuming query is its cursor."""
     return read_stream(spark, topic, schemas.MESSAGE, limit)

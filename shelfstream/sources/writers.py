@@ -1,6 +1,6 @@
 """Writes that appear whole or not at all, and never delete anything.
 
-Spark writes into a hidden folder, and one rename then makes the files visible. Streams that follow
+Spark writes into a hidden folder, and one rename or one marker then makes the files visible. Streams that follow
 the output therefore never see the files of a failed attempt, and never see the same rows twice.
 """
 
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfstream.sources.endpoints import Endpoint, Place
 from shelfstream.sources.folders import Folder
+from shelfstream.sources.markers import attempt_folder, mark, resolve
 from shelfstream.sources.readers import read_input
 
 log = logging.getLogger(__name__)
@@ -21,15 +22,24 @@ log = logging.getLogger(__name__)
 CONCURRENT_RENAMES = 32
 
 
+def commit(spark: SparkSession, files: Place, target: Endpoint) -> None:
+    """Make a complete hidden folder visible as the target, in the way that the target names."""
+    if target.by_marker:
+        mark(spark, files, target)
+    else:
+        Folder(spark, files).move_to(target.path)
+
+
 def write_once(rows: DataFrame, place: Place, partition_by: list[str] | None = None) -> None:
     """Write the rows as a folder, unless an earlier attempt already has."""
     spark, target = rows.sparkSession, Endpoint.of(place)
     if Folder(spark, target).exists():
         log.info("%s was written before", target)
         return
-    staging = f"{target.path.rpartition('/')[0]}/_staging/{uuid.uuid4().hex}"
+    parent = target.path.rpartition("/")[0]
+    staging = attempt_folder(parent) if target.by_marker else f"{parent}/_staging/{uuid.uuid4().hex}"
     rows.write.save(staging, format=target.format, partitionBy=partition_by, **target.write_options)
-    Folder(spark, staging).move_to(target.path)
+    commit(spark, staging, target)
     log.info("wrote %s", target)
 
 
@@ -42,15 +52,16 @@ def append_batch(rows: DataFrame, table: Place, name: str | None = None, folder_
     if folder_by is None:
         write_once(rows, table / f"batch={name}")
         return
-    # The batch is complete before any of it shows; a repeat only moves the folders that are left.
+    # The batch is complete before any of it shows; a repeat only commits the folders that are left.
     spark, complete = rows.sparkSession, table / f"_batches/{name}"
     write_once(rows, complete, [folder_by])
+    files = resolve(spark, complete)
 
     def reveal(value: str) -> None:
-        Folder(spark, complete / f"{folder_by}={value}").move_to(f"{table}/{folder_by}={value}/batch={name}")
+        commit(spark, files / f"{folder_by}={value}", table / f"{folder_by}={value}/batch={name}")
 
     with ThreadPoolExecutor(CONCURRENT_RENAMES) as pool:
-        list(pool.map(reveal, Folder(spark, complete).partitions(folder_by)))
+        list(pool.map(reveal, Folder(spark, files).partitions(folder_by)))
 
 
 def versions(spark: SparkSession, table: Place) -> list[int]:

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from shelfstream.operators.groups import ROW_OVERHEAD_BYTES
 from shelfstream.operators.messages import ARRIVAL_ORDER, message_size
 from shelfstream.operators.ordered import total_before, with_running
+from shelfstream.sources.endpoints import Endpoint, Place
 from shelfstream.sources.folders import Folder
 from shelfstream.sources.readers import Source, read_input, read_subscription
 from shelfstream.sources.schemas import MESSAGE, MESSAGE_COLUMNS
@@ -50,7 +51,7 @@ def _own_place() -> Column:
     return _place(F.unix_micros("publish_time"), F.col("message_id"))
 
 
-def _lot_starts(messages: DataFrame, lots: int, table: str) -> list[Row]:
+def _lot_starts(messages: DataFrame, lots: int, table: Place) -> list[Row]:
     """The place of each lot's first message. They are kept, so that a restart cuts at the same places."""
     if not Folder(messages.sparkSession, table).exists():
         weights = messages.groupBy(ARRIVAL_ORDER).agg(F.sum(_weight()).alias("weight"))
@@ -71,9 +72,10 @@ def _lot_of_message(starts: Sequence[Row]) -> Column:
 
 
 def arrival_order_writer(
-    spark: SparkSession, topic: Source, sink: Sink, checkpoint: str, pace: Pace
+    spark: SparkSession, topic: Source, sink: Sink, checkpoint: Place, pace: Pace
 ) -> DataStreamWriter:
     """A stream that hands a sink a topic's messages, no batch before one that was waiting with an earlier message."""
+    checkpoint = Endpoint.of(checkpoint)
 
     def handle(backlog: Batch) -> None:
         messages, lots = backlog.rows.select(MESSAGE_COLUMNS), _lots_needed(backlog.rows, pace)
@@ -84,7 +86,7 @@ def arrival_order_writer(
             whole.create()
             sink(Batch(messages, first_number, backlog.name))
             return
-        lot_of_message = _lot_of_message(_lot_starts(messages, max(lots, 2), f"{progress}/cuts"))
+        lot_of_message = _lot_of_message(_lot_starts(messages, max(lots, 2), checkpoint.parquet_at(f"{progress}/cuts")))
         with working_folder(spark) as folder:
             messages.withColumn("lot", lot_of_message).write.parquet(f"{folder}/lots", partitionBy="lot")
             done = Folder(spark, progress).partitions("done")
@@ -93,6 +95,7 @@ def arrival_order_writer(
                 sink(Batch(rows, first_number + lot, f"{backlog.name}-{lot}"))
                 Folder(spark, f"{progress}/done={lot}").create()
 
-    files = [] if isinstance(topic, DataFrame) else ["_metadata.file_path", "_metadata.file_size"]
+    is_file_stream = not isinstance(topic, DataFrame) and not Endpoint.of(topic).by_marker
+    files = ["_metadata.file_path", "_metadata.file_size"] if is_file_stream else []
     waiting = read_subscription(spark, topic).select(*MESSAGE_COLUMNS, *files)
-    return batch_writer(waiting, handle, checkpoint, cache=False)
+    return batch_writer(waiting, handle, checkpoint.path, cache=False)

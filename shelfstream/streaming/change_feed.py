@@ -46,7 +46,7 @@ def cdc_job(
     snapshot = cdc_route(cdc_snapshot(read_input(spark, store, DOCUMENT)), prefix)
     append_batch(snapshot, topics, f"{prefix}-snapshot", folder_by="topic")
     checkpoint = _checkpoint(topics, prefix)
-    seen = SeenMessages(spark, checkpoint)
+    seen = SeenMessages(spark, Endpoint.of(topics).parquet_at(checkpoint))
 
     def append(batch: Batch) -> None:
         messages = first_copies(batch.rows, seen.note(batch.rows, batch.number))
@@ -64,7 +64,7 @@ def _events_writer(events: DataFrame, feed: str, topics: Place, prefix: str) ->
 
 
 def _inserts_writer(
-    spark: SparkSession, documents: Place, feed: str, topics: str, prefix: str, pace: Pace
+    spark: SparkSession, documents: Place, feed: str, topics: Place, prefix: str, pace: Pace
 ) -> DataStreamWriter:
     return _events_writer(cdc_inserts(read_stream(spark, documents, DOCUMENT, pace.limit)), feed, topics, prefix)
 
@@ -91,7 +91,7 @@ def snapshot_then_follow_job(
 
 
 def follow_inserts_job(
-    spark: SparkSession, documents: Place, feed: str, topics: str, prefix: str = DEFAULT_PREFIX, pace: Pace = DRAIN
+    spark: SparkSession, documents: Place, feed: str, topics: Place, prefix: str = DEFAULT_PREFIX, pace: Pace = DRAIN
 ) -> None:
     """Publish a change message for every row of an insert-only table of documents.
 
@@ -101,23 +101,23 @@ def follow_inserts_job(
 
 
 @contextmanager
-def _three_stages(requests: Place, output: str, target: Collection, prefix: str, pace: Pace) -> Iterator[list]:
+def _three_stages(requests: Place, output: Endpoint, target: Collection, prefix: str, pace: Pace) -> Iterator[list]:
     """The streams that publish, ingest and emit changes, each reading the folder that the one before it writes."""
-    spark, topic, documents = target.spark, f"{output}/inbound", target.path("documents")
+    spark, topic, documents = target.spark, output / "inbound", target.path("documents")
     for folder in (topic, documents):
         Folder(spark, folder).create()
     with numbered_run(spark, f"{output}/publish") as run_number:
         yield [
-            publish_writer(spark, requests, topic, f"{output}/publish", run_number, pace),
+            publish_writer(spark, requests, topic, output / "publish", run_number, pace),
             ingest_writer(topic, target, pace),
-            _inserts_writer(spark, documents, target.namespace, f"{output}/changes", prefix, pace),
+            _inserts_writer(spark, documents, target.namespace, output / "changes", prefix, pace),
         ]
 
 
 def request_to_change_feed_job(
     spark: SparkSession,
     requests: Place,
-    output: str,
+    output: Place,
     database: str,
     collection: str,
     prefix: str = DEFAULT_PREFIX,
@@ -128,7 +128,8 @@ def request_to_change_feed_job(
     The stages share only the folders under `output`, and each resumes by itself after a stop. With an interval they
     keep running side by side, and if one fails the others are stopped.
     """
-    target = Collection(spark, f"{output}/store", database, collection)
+    output = Endpoint.of(output)
+    target = Collection(spark, output / "store", database, collection)
     with _three_stages(requests, output, target, prefix, pace) as writers:
         pace.run_chain(writers)
     return target
@@ -136,12 +137,13 @@ def request_to_change_feed_job(
 
 @contextmanager
 def running_architecture(
-    spark: SparkSession, requests: Place, output: str, database: str, collection: str, pace: Pace
+    spark: SparkSession, requests: Place, output: Place, database: str, collection: str, pace: Pace
 ) -> Iterator[Streams]:
     """Keep the stages of `request_to_change_feed_job` running while the caller goes on, and stop them on leaving."""
     if pace.interval is None:
         raise ValueError("stages that keep running need a pace with an interval")
-    target = Collection(spark, f"{output}/store", database, collection)
+    output = Endpoint.of(output)
+    target = Collection(spark, output / "store", database, collection)
     with _three_stages(requests, output, target, DEFAULT_PREFIX, pace) as writers, pace.started(*writers) as streams:
         yield streams
         streams.raise_failure()

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from shelfstream.operators.groups import broadcast_if_few
 from shelfstream.operators.messages import ARRIVAL_ORDER, distinct_messages
+from shelfstream.sources.endpoints import Endpoint, Place
 from shelfstream.sources.folders import Folder
 from shelfstream.sources.keyed_tables import KeyedTable
 from shelfstream.sources.readers import read_stream
@@ -24,9 +25,9 @@ from shelfstream.streaming.runner import Batch, Pace, batch_writer, upsert_write
 class SeenMessages:
     """The messages that a stream has handled. They are kept with its checkpoint, whose batch numbers they go by."""
 
-    def __init__(self, spark: SparkSession, checkpoint: str):
+    def __init__(self, spark: SparkSession, checkpoint: Place):
         schema = "publish_time TIMESTAMP, message_id STRING"
-        self._table = KeyedTable(spark, f"{checkpoint}/seen", schema, ARRIVAL_ORDER, by_day=True)
+        self._table = KeyedTable(spark, Endpoint.of(checkpoint) / "seen", schema, ARRIVAL_ORDER, by_day=True)
 
     def note(self, rows: DataFrame, batch_number: int) -> DataFrame:
         """Remember the messages of a batch, and return the ids of those that an earlier batch brought."""

@@ -42,7 +42,7 @@ def ingest_writer(
     def insert(batch: Batch) -> None:
         target.insert_documents(_offered(batch.rows, since, lenient))
 
-    return arrival_order_writer(target.spark, topic, insert, target.path("_checkpoint").path, pace)
+    return arrival_order_writer(target.spark, topic, insert, target.path("_checkpoint"), pace)
 
 
 def ingest_job(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shelfstream.sources.endpoints import Endpoint, Place
 from shelfstream.sources.folders import Folder
 from shelfstream.sources.journals import Journal
+from shelfstream.sources.markers import resolve
 from shelfstream.sources.readers import as_struct, read_folders
 from shelfstream.sources.schemas import MESSAGE
 from shelfstream.sources.writers import write_once
@@ -77,7 +78,7 @@ class Nacked:
         return previous.later + [
             f"{written}/due={due}"
             for written in [f"waiting/version={last_retry}", *batches]
-            for due in Folder(self.spark, self.folder / written).partitions("due")
+            for due in Folder(self.spark, resolve(self.spark, self.folder / written)).partitions("due")
         ]
 
     def read(self, lots: list[str]) -> DataFrame:

@@ -30,7 +30,7 @@ def _read_lines(lines: DataFrame) -> DataFrame:
 
 
 def publish_writer(
-    spark: SparkSession, requests: Place, topic: str, output: str, run_number: int, pace: Pace
+    spark: SparkSession, requests: Place, topic: Place, output: str | Endpoint, run_number: int, pace: Pace
 ) -> DataStreamWriter:
     """A stream that publishes the rows of a growing table of requests."""
     publisher, stream = Publisher(spark, topic, output, run_number), read_stream(spark, requests, REQUEST, pace.limit)
