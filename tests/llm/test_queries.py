@@ -1,5 +1,9 @@
 """The queries on realistic tables."""
 
+import zlib
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfstream.llm import queries
 from shelfstream.llm.tables import load
 from shelfstream.llm.toxicity import score_toxicity
-from tests.llm.corpus import stated_rows
+from tests.llm.corpus import stated_rows, write_tables
 from tests.results import assert_same_rows, rows_of
 
 STATED = [
@@ -53,6 +57,17 @@ def test_toxicity_is_right_on_held_out_labels(spark, large_dir):
     assert min(recalls(judged.where("quality = 1"), "toxic").values()) > 0.97
 
 
+@pytest.mark.parametrize("query", [queries.quality_scores, queries.toxicity_scores], ids=lambda query: query.__name__)
+def test_flipping_the_held_out_labels_changes_no_score(spark, small_dir, tmp_path, query):
+    labels, docs = (pq.read_table(f"{small_dir}/{name}.parquet") for name in ("labels", "documents"))
+    rows = labels.to_pylist()
+    for row in (row for row in rows if zlib.crc32(str(row["doc_id"]).encode()) % 5 == 0):
+        row.update(quality=int(not row["quality"]), toxic=int(not row["toxic"]))
+    flipped = write_tables(tmp_path, documents=docs, labels=pa.Table.from_pylist(rows, labels.schema))
+    before, after = (dict(query(spark, folder).select("doc_id", "score").collect()) for folder in (small_dir, flipped))
+    assert rows != labels.to_pylist() and after == pytest.approx(before, abs=1e-12)
+
+
 def test_documents_that_quote_an_item_are_contaminated_and_few_others(spark, small_dir):
     items = [row.text for row in load(spark, small_dir, "benchmark").collect()]
     docs = load(spark, small_dir, "documents").collect()
