@@ -7,7 +7,7 @@ from shelfstream.functions.json_text import equal_as_json
 from shelfstream.functions.text import folder_name, split_once
 from shelfstream.operators.documents import DOCUMENT_KEY, export_documents
 from shelfstream.operators.groups import last_by
-from shelfstream.operators.key_filters import KeyFilter
+from shelfstream.operators.key_filters import KeyFilter, ListFilter, filter_for
 from shelfstream.operators.messages import attribute_map
 from shelfstream.sources.scratch import materialize
 
@@ -66,12 +66,12 @@ def digest(body: str) -> Column:
     return F.unhex(F.substring(F.sha2(body, 256), 1, 32))
 
 
-def changed_documents(old_digests: DataFrame, new_digests: DataFrame) -> KeyFilter:
-    """A filter for the documents whose digest, in `body`, is not the same in two copies of a store."""
+def changed_documents(old_digests: DataFrame, new_digests: DataFrame, *tables: DataFrame) -> KeyFilter | ListFilter:
+    """A filter of some tables for the documents whose digest, in `body`, is not the same in two copies of a store."""
     old = old_digests.select(*DOCUMENT_KEY, F.col("body").alias("old_digest"))
     both = old.join(new_digests.select(*DOCUMENT_KEY, "body"), DOCUMENT_KEY, "full")
     changed = both.where(~F.col("old_digest").eqNullSafe(F.col("body"))).select(DOCUMENT_KEY)
-    return KeyFilter(materialize(changed), DOCUMENT_KEY)
+    return filter_for(materialize(changed), DOCUMENT_KEY, *tables)
 
 
 def compare_bodies(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -87,7 +87,7 @@ def compare_bodies(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def store_differences(old: DataFrame, new: DataFrame) -> DataFrame:
     """`compare_bodies` for whole copies. Digests are joined first, so hardly a body is shuffled that kept its text."""
-    changed = changed_documents(*[copy.withColumn("body", digest("body")) for copy in (old, new)])
+    changed = changed_documents(*[copy.withColumn("body", digest("body")) for copy in (old, new)], old, new)
     return compare_bodies(changed.passing(old), changed.passing(new))
 
 

@@ -3,16 +3,24 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfstream.operators.groups import Lookup, match_keys
+from shelfstream.sources.key_lists import is_listed, stretch_of
+from shelfstream.sources.scratch import materialize
 
-# The filter has at most this many words of 64 bits, which keeps it selective up to some 30 million keys.
+# The filter has at most this many words of 64 bits. At so many keys a word, it lets one in 25 other rows pass.
 FILTER_WORDS = 1 << 21
+KEYS_PER_WORD = 8
 BITS_PER_KEY = 3
 
 
+def _key_hash(names: DataFrame, keys: Sequence[str]) -> Column:
+    """A hash depends on the type, and the filtered rows may hold the same keys in another than the names do."""
+    return F.xxhash64(*[F.col(key).try_cast(names.schema[key].dataType) for key in keys])
+
+
 class KeyFilter:
     """A blocked Bloom filter of the keys of some rows, as a table of bounded size that is broadcast.
 
@@ -20,9 +28,7 @@ class KeyFilter:
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        # A hash depends on the type, and the filtered rows may hold the same keys in another.
-        hashed = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
-        one = F.lit(1).cast("bigint")
+        hashed, one = _key_hash(rows, keys), F.lit(1).cast("bigint")
         places = [F.shiftright(hashed, 58 - 6 * number).cast("int") for number in range(BITS_PER_KEY)]
         self._word = F.pmod(hashed, F.lit(FILTER_WORDS))
         self._bits = reduce(type(one).bitwiseOR, [F.call_function("shiftleft", one, place) for place in places])
@@ -39,6 +45,33 @@ class KeyFilter:
         return self._match(rows, "left_anti")
 
 
+class ListFilter:
+    """A filter for some scans of Parquet files, which stays sharp with any number of keys.
+
+    A row passes if its key has the 64-bit hash of one of the `count` names. Each scan's keys are read once more for it.
+    """
+
+    def __init__(self, names: DataFrame, keys: Sequence[str], scans: Sequence[DataFrame], count: int):
+        self._tests = {rows: is_listed(rows, _key_hash(names, keys), names, count) for rows in scans}
+
+    def passing(self, rows: DataFrame) -> DataFrame:
+        return rows.where(self._tests[rows])
+
+    def failing(self, rows: DataFrame) -> DataFrame:
+        return rows.where(~self._tests[rows])
+
+
+def filter_for(names: DataFrame, keys: Sequence[str], *tables: DataFrame) -> KeyFilter | ListFilter:
+    """A filter of some tables by the keys of computed names. A key passes in all of the tables or in none.
+
+    Lists take over where the Bloom filter would be too full, if every table comes straight from Parquet files.
+    """
+    are_scans = tables and all(stretch_of(rows) is not None for rows in tables)
+    if are_scans and (count := names.count()) > KEYS_PER_WORD * FILTER_WORDS:
+        return ListFilter(names, keys, tables, count)
+    return KeyFilter(names, keys)
+
+
 def join_named(rows: DataFrame, names: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join of wide rows with a narrow table of any size that names some of them by their keys.
 
@@ -47,7 +80,7 @@ def join_named(rows: DataFrame, names: DataFrame, keys: Sequence[str]) -> DataFr
     named = Lookup(names, keys)
     if named.is_small:
         return rows.join(F.broadcast(named.table), named.keys)
-    return KeyFilter(named.table, keys).passing(rows).join(named.table, named.keys)
+    return filter_for(named.table, keys, rows).passing(rows).join(named.table, named.keys)
 
 
 def drop_named(rows: DataFrame, names: DataFrame) -> DataFrame:
@@ -58,7 +91,7 @@ def drop_named(rows: DataFrame, names: DataFrame) -> DataFrame:
     named = Lookup(names, names.columns)
     if named.is_small:
         return match_keys(rows, F.broadcast(named.table), named.keys, "left_anti")
-    suspects = KeyFilter(named.table, named.keys)
+    suspects = filter_for(named.table, named.keys, rows)
     return suspects.failing(rows).union(match_keys(suspects.passing(rows), named.table, named.keys, "left_anti"))
 
 
@@ -67,7 +100,10 @@ def count_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     The keys are counted by themselves, and whole rows are shuffled only where their key may be repeated.
     """
-    repeated = KeyFilter(rows.groupBy(*keys).count().where(F.col("count") > 1), keys)
+    repeated, once = materialize(rows.groupBy(*keys).count().where(F.col("count") > 1)), F.lit(1).cast("bigint")
+    if repeated.isEmpty():
+        return rows.withColumn("copies", once)
+    suspects = filter_for(repeated, keys, rows)
     others = [F.any_value(name).alias(name) for name in rows.columns if name not in keys]
-    counted = repeated.passing(rows).groupBy(*keys).agg(*others, F.count("*").alias("copies"))
-    return repeated.failing(rows).withColumn("copies", F.lit(1).cast("bigint")).unionByName(counted)
+    counted = suspects.passing(rows).groupBy(*keys).agg(*others, F.count("*").alias("copies"))
+    return suspects.failing(rows).withColumn("copies", once).unionByName(counted)

@@ -31,10 +31,12 @@ def replay_differences(first_copy: DataFrame, log: DataFrame, later_copy: DataFr
 
     The log is first replayed on digests, and then on the bodies of just those documents whose digests disagree.
     """
-    writes = timeline(first_copy, log.where(F.col("changed_at") < F.lit(taken_at)))
-    replayed = last_writes(writes.withColumn("full_document", digest("full_document")))
-    changed = changed_documents(replayed, later_copy.withColumn("body", digest("body")))
-    differences = compare_bodies(last_writes(changed.passing(writes)), changed.passing(later_copy))
+    earlier = log.where(F.col("changed_at") < F.lit(taken_at))
+    replayed = last_writes(timeline(first_copy, earlier).withColumn("full_document", digest("full_document")))
+    tables = first_copy, earlier, later_copy
+    changed = changed_documents(replayed, later_copy.withColumn("body", digest("body")), *tables)
+    stored, logged, later = map(changed.passing, tables)
+    differences = compare_bodies(last_writes(timeline(stored, logged)), later)
     finding = (
         F.when(F.col("before_body").isNull(), "missing_in_replica")
         .when(F.col("after_body").isNull(), "only_in_replica")

@@ -71,14 +71,15 @@ def read_marked(spark: SparkSession, table: Endpoint, schema: StructType) -> Dat
     return reduce(DataFrame.union, scans) if scans else None
 
 
-def _open(uri: str) -> tuple[FileSystem, str]:
+def open_uri(uri: str) -> tuple[FileSystem, str]:
+    """PyArrow's file system and path for a URI as Hadoop spells it."""
     scheme, colon, rest = uri.partition(":")
     return FileSystem.from_uri(("s3" if scheme == "s3a" else scheme) + colon + rest)
 
 
 def _list_files(markers: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for marker in (row for batch in markers for row in batch.to_pylist()):
-        system, folder = _open(marker["uri"])
+        system, folder = open_uri(marker["uri"])
         entries = system.get_file_info(FileSelector(folder, recursive=True))
         if files := [entry.path for entry in entries if entry.is_file and not entry.base_name.startswith(("_", "."))]:
             yield pa.RecordBatch.from_pylist([{**marker, "file": file} for file in files])
@@ -86,7 +87,7 @@ def _list_files(markers: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _read_files(files: Iterable[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     for file in (row for batch in files for row in batch.to_pylist()):
-        system, _ = _open(file["uri"])
+        system, _ = open_uri(file["uri"])
         with pq.ParquetFile(file["file"], filesystem=system, coerce_int96_timestamp_unit="us") as parquet:
             stored = [name for name in schema.names if name in parquet.schema_arrow.names]
             for rows in parquet.iter_batches(_ROWS_AT_ONCE, columns=stored, use_threads=False):
