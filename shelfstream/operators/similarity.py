@@ -2,7 +2,7 @@
 
 Texts meet on signatures that cover all but a small part of them, so a word that many texts share does
 not bring them together. Where many long texts do agree on all the rest, the search starts over on the part
-that was left out.
+that was left out. Short texts that crowd on one signature meet tile by tile, so that no task gets all their pairs.
 """
 
 from collections.abc import Iterable
@@ -24,6 +24,11 @@ BLOCKS = 12
 # Up to this many texts with one block signature are simply compared.
 CROWD = 16
 
+# About this many short texts stand on each side of a tile. Crowds are measured on one text in so many, which decides
+# only where a pair meets, never whether it does.
+TILE_TEXTS = 1_024
+MEASURE_ONE_IN = 32
+
 # By how many characters two edited blocks can each have grown, if the text has not become shorter.
 BLOCK_GROWTH = [(0, 0), (1, -1), (-1, 1), (1, 0), (0, 1), (1, 1), (2, 0), (0, 2)]
 
@@ -83,12 +88,26 @@ def _meetings(signed: DataFrame, others: DataFrame) -> DataFrame:
     return signed.join(others.hint("merge"), "signature").select("whole", "other")
 
 
+def _short_meetings(parts: DataFrame) -> DataFrame:
+    """The short texts that share a signature. A crowd is dealt into lots, and each pair of lots is a tile."""
+    signed, measured = _deletion_signatures(parts), parts.where(F.xxhash64("whole") % MEASURE_ONE_IN == 0)
+    needed = F.ceil(F.count("*") * MEASURE_ONE_IN / TILE_TEXTS).alias("lots")
+    crowded = Lookup(_deletion_signatures(measured).groupBy("signature").agg(needed).where("lots > 1"), ["signature"])
+    if crowded.table.isEmpty():
+        return _meetings(signed, signed)
+    lots = F.coalesce("lots", F.lit(1))
+    dealt = crowded.join(signed, "whole", "left").withColumns(
+        {"own": F.pmod(F.xxhash64("signature", "whole"), lots), "met": F.explode(F.sequence(F.lit(0), lots - 1))}
+    )
+    tiles = F.xxhash64("signature", "own", "met"), F.xxhash64("signature", "met", "own")
+    return _meetings(*[dealt.select("whole", tile.alias("signature")) for tile in tiles])
+
+
 def _candidates(parts: DataFrame) -> DataFrame:
     """Pairs (`whole`, `other`) that include all whose parts `text` share a `context` and are near each other."""
     # Few bytes of text make much work, so their number of partitions must not follow their size.
     parts = materialize(parts.repartition(shuffle_partitions(parts.sparkSession), F.xxhash64("whole", "context")))
-    short = _deletion_signatures(parts)
-    found = _meetings(short, short).where(F.col("whole") < F.col("other"))
+    found = _short_meetings(parts).where(F.col("whole") < F.col("other"))
     if parts.where(F.length("text") > SHORT_TEXT).isEmpty():
         return found
     long, as_shorter = _block_signatures(parts, BLOCK_GROWTH), _block_signatures(parts, [(0, 0)])

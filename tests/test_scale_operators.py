@@ -8,7 +8,7 @@ from math import ceil
 import pytest
 from pyspark.sql import functions as F
 
-from shelfstream.operators import groups, key_filters, ordered
+from shelfstream.operators import groups, key_filters, ordered, similarity
 from shelfstream.operators.components import connected_components
 from shelfstream.operators.similarity import SHORT_TEXT, near_candidates, near_texts
 from tests.results import rows_of
@@ -138,6 +138,26 @@ def test_a_long_shared_prefix_does_not_make_candidates_quadratic(spark):
     assert {(a, b): distance for a, b, distance in found} == {pair: d for pair, d in distances.items() if d <= 2}
 
 
+def test_a_crowd_of_short_texts_meets_in_small_tiles_and_loses_no_pair(spark, monkeypatch):
+    sides, meet = [], similarity._meetings
+    monkeypatch.setattr(similarity, "TILE_TEXTS", 16)
+    monkeypatch.setattr(similarity, "MEASURE_ONE_IN", 2)
+    monkeypatch.setattr(similarity, "_meetings", lambda *both: sides.extend(both) or meet(*both))
+    names = sorted([*(f"shop {chr(0x4E00 + n)}" for n in range(160)), "shop", "tailor", "taylor", "other"])
+    pairs = [(*pair, edit_distance(*pair)) for pair in combinations(names, 2)]
+    found = near_texts(spark.createDataFrame(zip(names), "text STRING")).collect()
+    assert sorted(map(tuple, found)) == [pair for pair in pairs if pair[2] <= 2]
+    assert max(max(Counter(row.signature for row in side.collect()).values()) for side in sides) < 40
+
+
+def test_rows_without_copies_are_read_once_more_and_not_shuffled(spark, capsys):
+    counted = key_filters.count_copies(spark.range(50).selectExpr("id AS key", "string(id) AS value"), ["key"])
+    counted.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Range") == 1 and "Exchange" not in plan
+    assert sorted(map(tuple, counted.collect())) == [(n, str(n), 1) for n in range(50)]
+
+
 @pytest.mark.parametrize("words", [1, key_filters.FILTER_WORDS])
 def test_copies_are_counted_exactly_however_full_the_filter_is(spark, monkeypatch, words):
     monkeypatch.setattr(key_filters, "FILTER_WORDS", words)
