@@ -93,8 +93,11 @@ class _Search:
     exhaustive: bool
 
     def run(self, lines: DataFrame) -> DataFrame:
+        def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield from self._match(pa.Table.from_batches(batches))
+
         posted = lines.mapInArrow(lambda batches: (r for b in batches for r in self._post(b)), f"{PACKED}, width LONG")
-        return by_shard(posted, self.shards, "width").applyInArrow(lambda shard: self._match(shard), _CANDIDATE)
+        return by_shard(posted, self.shards, "width").applyInArrow(match, _CANDIDATE)
 
     def _post(self, lines: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         """Two lines meet at the bitmap width of the shorter, so a line is posted for each width in question."""
@@ -133,23 +136,26 @@ class _Search:
             dealt = deal(postings, lists % self.shards)
             yield dealt.append_column("width", pa.array(np.full(len(dealt), width)))
 
-    def _match(self, shard: pa.Table) -> pa.Table:
-        """All candidate pairs, or else each line's nearest, and a row without a distance for the others involved."""
+    def _match(self, shard: pa.Table) -> Iterator[pa.RecordBatch]:
+        """All candidate pairs, of which a task holds one lot at a time, or else only each line's nearest."""
         postings = unpack(shard["records"], filters.posting_type(shard["width"][0].as_py()))
         lots = filters.candidates(postings, self.threshold)
-        if self.exhaustive:
-            later, earlier, distance = map(np.concatenate, zip([np.empty(0, np.int64)] * 3, *lots))
-        else:
-            unmatched = np.iinfo(np.int64).max
-            nearest, involved = np.full(len(postings), unmatched), np.zeros(len(postings), bool)
-            for later, earlier, distance in lots:
-                np.minimum.at(nearest, later, distance << 32 | earlier)
-                involved[later] = involved[earlier] = True
-            later = np.flatnonzero(involved)
-            distance = pa.array(nearest[later] >> 32, mask=nearest[later] == unmatched)
-            earlier = np.where(nearest[later] == unmatched, later, nearest[later] & 0xFFFFFFFF)
-        places = [postings[name][side] for side in (later, earlier) for name in _PLACE]
-        return pa.table([*places, distance], [*_PLACE, *_EARLIER, "distance"])
+        for later, earlier, distance in lots if self.exhaustive else [_nearest(lots, len(postings))]:
+            if len(later):
+                places = [postings[name][side] for side in (later, earlier) for name in _PLACE]
+                yield pa.record_batch([*places, distance], [*_PLACE, *_EARLIER, "distance"])
+
+
+def _nearest(lots: Iterable[tuple[np.ndarray, ...]], postings: int) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """Each later posting with its nearest earlier one. The others involved get themselves and no distance."""
+    unmatched = np.iinfo(np.int64).max
+    nearest, involved = np.full(postings, unmatched), np.zeros(postings, bool)
+    for later, earlier, distance in lots:
+        np.minimum.at(nearest, later, distance << 32 | earlier)
+        involved[later] = involved[earlier] = True
+    later = np.flatnonzero(involved)
+    alone = nearest[later] == unmatched
+    return later, np.where(alone, later, nearest[later] & 0xFFFFFFFF), pa.array(nearest[later] >> 32, mask=alone)
 
 
 def _hot_tokens(lines: DataFrame, threshold: Fraction, postings: int, block_lines: int) -> Broadcast:

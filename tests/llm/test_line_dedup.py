@@ -1,10 +1,13 @@
 import random
 from fractions import Fraction
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from shelfstream.llm import line_dedup
+from shelfstream.llm import line_dedup, line_filters
 from shelfstream.llm.line_dedup import dedupe_lines
+from shelfstream.llm.packed import pack, records_of
 from shelfstream.operators import groups
 from tests.llm.corpus import documents, edited, keyed, odd_rows, prose, words_of
 from tests.results import assert_same_rows, rows_of
@@ -59,5 +62,16 @@ def test_lines_of_a_template_that_match_nothing_are_not_sent_to_every_block(spar
     assert searched[1] < 10
 
 
+def test_the_candidate_pairs_of_a_shard_leave_it_in_bounded_lots(monkeypatch):
+    monkeypatch.setattr(line_filters, "_PAIRS_AT_ONCE", 2_000)
+    roles = {"indexed": True, "asking": True, "answering": True}
+    postings = records_of(line_filters.posting_type(1), doc_id=np.arange(300), size=10, **roles)
+    search = line_dedup._Search(Fraction(4, 5), shards=1, hot=None, exhaustive=True)
+    lots = list(search._match(pa.table({"records": [pack(postings)], "width": [1]})))
+    pairs = [(row["doc_id"], row["earlier_doc_id"]) for lot in lots for row in lot.to_pylist()]
+    assert sorted(pairs) == [(later, earlier) for later in range(300) for earlier in range(later)]
+    assert max(map(len, lots)) <= 2_000 + 300
+
+
 def test_no_rows(spark):
     assert dedupe_lines(documents(spark, [])).collect() == []
