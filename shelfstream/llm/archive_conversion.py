@@ -221,3 +221,28 @@ def list_captures(spark: SparkSession, warc_folder: str) -> DataFrame:
     originals = stored.select(F.col("record_id").alias("refers_to"), *measures)
     wanted = originals.join(revisits.select("refers_to").distinct(), "refers_to")
     return stored.unionByName(lookup_join(revisits, wanted, ["refers_to"], spread_by="record_id", how="left"))
+
+
+def convert_crawl(spark: SparkSession, arc_folder: str, warc_folder: str, id_of: Callable[[str], Column]) -> DataFrame:
+    """Convert the archives of a crawl whose pages have ids, and read each page's record back from the new files.
+
+    `id_of` takes the name of a column of URLs and gives the ids. Returns `page_id`, `payload_bytes` and the hex SHA-256
+    `payload_digest` of the full payload, `record_type`, the page that a revisit `refers_to`, `record_id` and
+    `warc_date`. Of equal payloads the smallest id keeps its own.
+
+    Every capture gives a row, whether empty or very long. A repeated one revisits the first by file and offset, and one
+    without an id counts as the earliest. No archives give no rows. Damage raises `ValueError`, since pages would be
+    missing; `convert_archives` reports it instead.
+    """
+    damage = convert_archives(spark, arc_folder, warc_folder, order=[id_of("url")]).first()
+    if damage is not None:
+        raise ValueError(f"{damage.archive} is damaged at byte {damage.offset}: {damage.problem}")
+    return list_captures(spark, warc_folder).select(
+        id_of("url").alias("page_id"),
+        "payload_bytes",
+        F.col("payload_sha256").alias("payload_digest"),
+        "record_type",
+        id_of("refers_to_url").alias("refers_to"),
+        "record_id",
+        F.col("date").alias("warc_date"),
+    )

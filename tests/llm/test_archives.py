@@ -2,14 +2,19 @@
 
 import gzip
 import hashlib
+import random
+from collections import Counter
 from datetime import UTC, datetime
 
 import pytest
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from shelfstream.llm import files
 from shelfstream.llm.arc import ArcRecord, Damage, read_arc
-from shelfstream.llm.archive_conversion import convert_archives, list_captures
+from shelfstream.llm.archive_conversion import convert_archives, convert_crawl, list_captures
 from shelfstream.llm.warc import gzipped_record, parse_records, read_warc
+from tests.llm.corpus import tuples
 from tests.results import rows_of
 
 HEAD = b"HTTP/1.0 200 OK\r\nServer: test\r\n\r\n"
@@ -131,6 +136,41 @@ def test_large_archives_are_streamed_and_like_names_stay_apart(spark, tmp_path,
     assert sorted(sizes) == [0, 28, 99, 99, len(PAGE), len(PAGE), 3_000_000]
 
 
+def id_in(url: str) -> Column:
+    return F.substring_index(url, "/", -1).try_cast("long")
+
+
+def by_brute_force(pages: list[tuple[int | None, bytes]]) -> Counter:
+    holders, rows = {}, Counter()
+    for page_id, payload in sorted(pages, key=lambda page: (page[0] is not None, page[0] or 0)):
+        role = ("revisit", holders[payload]) if len(payload) >= 100 and payload in holders else ("response", None)
+        rows[page_id, len(payload), hashlib.sha256(payload).hexdigest(), *role] += 1
+        holders.setdefault(payload, page_id)
+    return rows
+
+
+def test_the_pages_of_a_crawl_come_back_as_by_brute_force(spark, tmp_path):
+    draw, payloads = random.Random(3), [b"", b"s" * 99, b"s" * 100, PAGE, HEAD + PAGE, "é".encode() * 50]
+    pages = [(page_id, draw.choice([*payloads, draw.randbytes(150)])) for page_id in draw.sample(range(-99, 99), 90)]
+    pages += [*pages[:12], (None, PAGE), (None, b""), (501, b"l" * 3_000_000), (500, b"l" * 3_000_000)]
+    (tmp_path / "arc").mkdir()
+    for number in range(5):
+        opening, more = [(VERSION_1[0], ""), (VERSION_2[0], " 200 - - 0 new.arc")][number % 2]
+        header = f"http://a.example/%s 192.0.2.1 19961104142103 text/html{more}"
+        records = [opening, *(record(header % page_id, HEAD + payload) for page_id, payload in pages[number::5])]
+        (tmp_path / "arc" / f"{number}.arc.gz").write_bytes(b"".join(map(gzip.compress, records)))
+    converted = convert_crawl(spark, f"{tmp_path}/arc", f"{tmp_path}/warc", id_in)
+    assert tuples(converted, *converted.columns[:5]) == by_brute_force(pages)
+    assert len(tuples(converted, "record_id")) == len(pages)
+
+
+def test_a_crawl_with_damage_is_refused(spark, tmp_path):
+    (tmp_path / "arc").mkdir()
+    (tmp_path / "arc" / "cut.arc").write_bytes(b"".join(VERSION_1)[:-30])
+    with pytest.raises(ValueError, match="cut.arc is damaged"):
+        convert_crawl(spark, f"{tmp_path}/arc", f"{tmp_path}/warc", id_in)
+
+
 def test_no_archives(spark, tmp_path):
     (tmp_path / "arc").mkdir()
     assert convert_archives(spark, str(tmp_path / "arc"), str(tmp_path / "warc")).collect() == []
