@@ -116,8 +116,9 @@ def plan_mix(
     and the result depends on the rows and the seed alone.
 
     A null source is a source like any other, and a null id an id like any other. A null or empty text has size 0.
-    Rows that are equal in id, source and text are one unit: they share a decision and a result row, and all count in
-    `taken`. No rows give no rows.
+    A very long one is taken whole or not at all, so its source can miss the target by up to its size. Documents of
+    equal size are ordered by `row_key`. Rows that are equal in id, source and text are one unit: they share a decision
+    and a result row, and all count in `taken`. No rows give no rows.
     """
     targets = source_targets(units, weights, budget, max_epochs).select(
         "source_key",

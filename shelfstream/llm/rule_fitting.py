@@ -4,12 +4,15 @@ Boosted trees propose rules: the path to each of their nodes is a conjunction of
 with a lasso penalty then keeps the few rules that matter.
 """
 
+import logging
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 
+log = logging.getLogger(__name__)
+
 
 class Condition(NamedTuple):
     """`statistic > threshold` if `above`, and otherwise its opposite."""
@@ -34,6 +37,7 @@ _SHARE_OF_ROWS = 0.6
 _SHARE_OF_STATISTICS = 0.5
 _MIN_LEAF_ROWS = 2
 _RIDGE = 1.0
+_LASSO_STEPS = 5_000
 
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:
@@ -111,10 +115,12 @@ def lasso_logistic(features: np.ndarray, labels: np.ndarray, penalties: np.ndarr
     step = 4 / np.linalg.eigvalsh(design.T * counts @ design)[-1]
     shrinkage = step * np.append(0, penalties)
     weights = ahead = np.zeros(design.shape[1])
-    for turn in range(5000):
+    for turn in range(_LASSO_STEPS):
         moved = ahead - step * design.T.dot(counts * sigmoid(design @ ahead) - positives)
         before, weights = weights, np.sign(moved) * np.maximum(np.abs(moved) - shrinkage, 0)
         if np.abs(weights - ahead).max() < 1e-3 * step:
             break
         ahead = weights + turn / (turn + 3) * (weights - before)
+    else:
+        log.warning("the lasso has not settled after %d steps, so its weights are approximate", _LASSO_STEPS)
     return float(weights[0] - means @ weights[1:]), weights[1:]

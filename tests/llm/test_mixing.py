@@ -1,5 +1,8 @@
+import math
 import random
 from collections import Counter
+from fractions import Fraction
+from itertools import cycle
 
 import numpy as np
 import pytest
@@ -72,6 +75,35 @@ def test_odd_rows_are_planned_and_repeated_with_all_columns(spark):
     assert mixed.columns == docs.columns and tuples(mixed, "doc_id", "text") == Counter(odd_rows() * 2)
 
 
+def targets_by_brute_force(sizes: Counter) -> dict[str | None, Fraction]:
+    """Weights of 3, 1 and 2 share 1.5 times all words, and no source gives its own more than twice."""
+    weights, full = dict(zip(sorted(sizes, key=lambda source: (source is None, source)), cycle([3, 1, 2]))), {}
+    while True:
+        left = Fraction(3, 2) * sizes.total() - sum(full.values())
+        shares = {source: left * weight / sum(weights.values()) for source, weight in weights.items()}
+        above = {source: Fraction(2 * sizes[source]) for source, share in shares.items() if share > 2 * sizes[source]}
+        if not above:
+            return full | shares
+        full, weights = full | above, {source: weight for source, weight in weights.items() if source not in above}
+
+
+def test_a_plan_has_the_targets_of_brute_force_and_rounds_each_rate(spark):
+    draw, sources = random.Random(4), {"web": 40, "Books": 9, "é": 3, "😀": 12, "\uffee": 6, "": 1, None: 20}
+    rows = [(n, "w " * draw.randrange(200), *draw.choices(list(sources), sources.values())) for n in range(900)]
+    rows, sizes, taken = [*rows, (900, None, "wordless")], Counter(), Counter()
+    for _, text, source in rows:
+        sizes[source] += len(words_of(text))
+    units, targets = measure_documents(documents(spark, rows)), targets_by_brute_force(sizes)
+    plan = {row["doc_id"]: row for row in rows_of(plan_mix(units, cyclic_weights(units, (3, 1, 2)), 1.5, 2))}
+    for doc_id, text, source in rows:
+        row, size, rate = plan.pop(doc_id), len(words_of(text)), targets[source] / max(sizes[source], 1)
+        assert (row["size"], row["source_size"]) == (size, sizes[source])
+        assert row["target"] == pytest.approx(float(targets[source]))
+        assert row["taken"] in (size * math.floor(rate), size * math.ceil(rate))
+        taken[source] += row["taken"]
+    assert not plan and all(abs(taken[source] - target) <= 100 for source, target in targets.items())
+
+
 def test_no_rows(spark):
     docs = documents(spark, [])
     units = measure_documents(docs)

@@ -5,6 +5,8 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from shelfstream.operators import groups
@@ -52,6 +54,26 @@ def test_each_stage_takes_effect_and_a_rerun_resumes(spark, tmp_path, monkeypatc
     assert_same_rows(rows_of(corpus_pipeline.run(spark, data, f"{tmp_path}/interrupted")), tokens)
 
 
+def test_a_run_goes_on_after_a_failure_inside_each_stage(spark, tmp_path, monkeypatch):
+    attempts, write, output = Counter(), corpus_pipeline.write_once, tmp_path / "out"
+
+    def fail_at_first(rows: DataFrame, table: str) -> None:
+        attempts[Path(table).name] += 1
+        is_sound = F.lit(attempts[Path(table).name] > 1) | (F.col("doc_id") != 7)
+        write(rows.where(F.assert_true(is_sound, "a task fails").isNull()), table)
+
+    monkeypatch.setattr(corpus_pipeline, "write_once", fail_at_first)
+    rows = [*((n, prose(n, 60), "a") for n in range(20)), (20, prose(3, 60), "a"), (21, f"{prose(21, 60)} {ITEM}", "a")]
+    data, names = data_folder(tmp_path, rows, {}), [name for name, _ in corpus_pipeline.STAGES]
+    for name in names:
+        with pytest.raises(Exception, match="a task fails"):
+            corpus_pipeline.run(spark, data, str(output))
+        assert not (output / "stages" / name).exists()
+    taken = Counter(row["doc_id"] for row in rows_of(corpus_pipeline.run(spark, data, str(output))))
+    assert attempts == dict.fromkeys(names, 2)
+    assert taken.keys() == set(range(20)) and Counter(taken.values()) == {1: 10, 2: 10}
+
+
 def test_no_documents(spark, tmp_path):
     result = corpus_pipeline.run(spark, data_folder(tmp_path, [], {}))
     assert result.columns == ["doc_id", "start", "n_tokens", "ids_crc32"] and result.collect() == []

@@ -1,3 +1,5 @@
+import math
+import re
 from collections import Counter
 
 import numpy as np
@@ -5,6 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from shelfstream.llm import rule_fitting
 from shelfstream.llm.labelled import labelled_sample
 from shelfstream.llm.quality import (
     RuleEnsemble,
@@ -15,7 +18,7 @@ from shelfstream.llm.quality import (
 )
 from shelfstream.llm.rule_fitting import holds, lasso_logistic, sigmoid
 from shelfstream.llm.text_statistics import text_statistics
-from tests.llm.corpus import documents, odd_rows, prose, tuples
+from tests.llm.corpus import documents, odd_rows, prose, tuples, words_of
 
 LABELS = "doc_id LONG, quality INT"
 
@@ -96,3 +99,54 @@ def test_the_sample_is_bounded_and_repeatable(spark):
     labels = spark.createDataFrame([(n, n % 2) for n in range(400)], LABELS)
     samples = [tuples(labelled_sample(docs, part, "quality", 25), "doc_id") for part in (labels, labels.repartition(3))]
     assert samples[0] == samples[1] and len(samples[0]) == 25
+
+
+def plain_statistics(text: str) -> dict[str, float]:
+    words, lines = words_of(text), [line for line in text.split("\n") if words_of(line)]
+    pairs = list(zip([None, *words], words))
+    lettered = [word for word in words if re.search(r"[A-Za-z]|[^\x00-\x7F]", word)]
+    classes = {"upper_case": "[A-Z]", "digit": "[0-9]", "symbol": r"[#$%&*+<=>@\[\\\]^_`{|}~]", "exclamation": "!"}
+    per_byte = {f"{name}_share": len(re.findall(pattern, text)) for name, pattern in classes.items()}
+    per_word = {
+        "mean_word_length": sum(map(len, words)),
+        "short_word_share": sum(len(word) <= 3 for word in lettered),
+        "letterless_word_share": len(words) - len(lettered),
+        "distinct_word_share": len(set(words)),
+        "stutter_share": sum(before == word for before, word in pairs),
+        "repeated_pair_share": len(pairs) - len(set(pairs)),
+        "sentence_end_share": sum(word[-1] in '.!?"' for word in words),
+    }
+    per_line = {
+        "words_per_line": len(words),
+        "closed_line_share": sum(words_of(line)[-1][-1] in '.!?"' for line in lines),
+        "repeated_line_share": len(lines) - len(set(lines)),
+    }
+    wholes = (per_byte, len(text.encode())), (per_word, len(words)), (per_line, len(lines))
+    shares = {name: count / max(whole, 1) for counts, whole in wholes for name, count in counts.items()}
+    return shares | {"n_words": len(words), "longest_word": max(map(len, words), default=0)}
+
+
+def test_statistics_and_scores_match_brute_force(spark):
+    # Deliberately corrupted texts: all spacings but the first two.
+    spacings = [" ", "  ", " ### ", " 12 12 ", "!\nBUY NOW\n", "\t\r\n\n"]
+    rows = [(n, prose(n, 20 + n).replace(" ", spacings[n % 6], 3 + n % 17)) for n in range(120)] + odd_rows()
+    # Some labels are wrong, so that no single rule explains them.
+    docs, labels = documents(spark, rows), [(n, int((n % 6 < 2) != (n % 11 == 0))) for n in range(120)]
+    model, expected = train_quality_classifier(docs, spark.createDataFrame(labels, LABELS)), Counter()
+    for doc_id, text, measured in docs.select("doc_id", "text", text_statistics("text")).collect():
+        statistics = plain_statistics(text or "")
+        assert measured.asDict() == pytest.approx(statistics)
+        weights = [weight for rule, weight in model.rules if all(condition.test(statistics) for condition in rule)]
+        score = 1 / (1 + math.exp(-model.intercept - sum(weights)))
+        expected[doc_id, round(score, 9), int(score >= 0.3)] += 1
+    scored = Counter((row.doc_id, round(row.score, 9), row.predicted) for row in score_quality(docs, model).collect())
+    assert len(model.rules) > 1 and scored == expected
+
+
+def test_a_lasso_that_has_not_settled_says_so(monkeypatch, caplog):
+    features, labels = np.array([[0], [0], [1], [1], [1]], bool), np.array([0, 1, 1, 1, 0])
+    lasso_logistic(features, labels, np.array([0.01]))
+    assert "not settled" not in caplog.text
+    monkeypatch.setattr(rule_fitting, "_LASSO_STEPS", 1)
+    lasso_logistic(features, labels, np.array([0.01]))
+    assert "not settled" in caplog.text

@@ -1,12 +1,15 @@
 """The insults and threats here are made up for the tests and aimed at nobody."""
 
+import math
 import random
+import re
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shelfstream.llm.abuse_grammar import ALPHABET, grammar, stages
+from shelfstream.llm.abuse_grammar import ALPHABET, ROLES, Symbol, grammar, stages
+from shelfstream.llm.insult_lexicon import SEEDS, STEM_LENGTHS
 from shelfstream.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
 from shelfstream.llm.transducers import Arc, Transducer
 from tests.llm.corpus import documents, edited, odd_rows, prose
@@ -79,6 +82,35 @@ def test_clauses_count_and_not_words(spark):
     assert {text: (row.predicted, row.patterns) for text, row in zip(CLAUSES, scores)} == CLAUSES
 
 
+def evidence_by_brute_force(text: str, model: ToxicityModel) -> float:
+    """Every word of every clause goes through the transducers one after another."""
+    lexicon = {entry: Symbol("insult", worth) for entry, worth in model.insults.items()}
+    lexicon |= {word: Symbol(role) for role, words in ROLES.items() for word in words.split()}
+
+    def symbol_of(term: str) -> Symbol:
+        entries = [term, *(f"{term[:length]}*" for length in reversed(STEM_LENGTHS) if len(term) > length)]
+        return next((lexicon[entry] for entry in entries if entry in lexicon), ALPHABET[0])
+
+    total = 0.0
+    for clause in re.split(r"[.!?;\n]", text.lower()):
+        written = list(map(symbol_of, re.findall(r"[^\W_]+", clause)))
+        for stage in STAGES:
+            weight, written = stage.best_path(written)
+            total += weight
+    return total
+
+
+def test_scores_match_brute_force_over_all_clauses(spark):
+    draw, model = random.Random(7), ToxicityModel({**SEEDS, "zorb*": SEEDS["idiot"]})
+    parts = [*CLAUSES, *" ".join(CLAUSES).split(), "Zorbish", "zorb", *"!?;\n", *(prose(n, n % 6) for n in range(60))]
+    texts = [" ".join(part.rstrip(".") for part in draw.choices(parts, k=draw.randrange(25))) for _ in range(400)]
+    scores, (intercept, slope) = score_toxicity(documents(spark, list(enumerate(texts))), model), model.calibration
+    evidence = [evidence_by_brute_force(text, model) for text in texts]
+    expected = [1 / (1 + math.exp(-intercept - slope * math.log1p(found))) for found in evidence]
+    assert [row.score for row in sorted(scores.collect())] == pytest.approx(expected)
+    assert min(expected) < 0.5 < max(expected)
+
+
 def test_most_further_clauses_are_read_right(spark):
     rows = [(label, text) for label, texts in FURTHER_CLAUSES.items() for text in texts.split(" | ")]
     assert score_toxicity(documents(spark, rows)).where("predicted = doc_id").count() >= 0.8 * len(rows)
