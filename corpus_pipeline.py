@@ -2,6 +2,8 @@
 
 Each stage takes what the one before it kept, and its result is written as Parquet before the next one starts. Run it as
 `spark-submit corpus_pipeline.py DATA_DIR OUTPUT`. Given the same output again, it skips the finished stages.
+
+Every stage reads whole texts, however long, keeps or drops a document as a whole, and gives no rows for no rows.
 """
 
 import argparse
