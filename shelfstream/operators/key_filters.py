@@ -5,6 +5,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from shelfstream.operators.groups import Lookup, match_keys
 from shelfstream.sources.key_lists import is_listed, stretch_of
@@ -95,15 +96,21 @@ def drop_named(rows: DataFrame, names: DataFrame) -> DataFrame:
     return suspects.failing(rows).union(match_keys(suspects.passing(rows), named.table, named.keys, "left_anti"))
 
 
+def _counted(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    others = [F.any_value(name).alias(name) for name in rows.columns if name not in keys]
+    return rows.groupBy(*keys).agg(*others, F.count("*").alias("copies")).select(*rows.columns, "copies")
+
+
 def count_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key, with its number of `copies`, where rows that share a key are equal.
 
-    The keys are counted by themselves, and whole rows are shuffled only where their key may be repeated.
+    Rows with nothing but numbers beside their keys weigh little more than those, and are counted in one pass. Of wider
+    rows the keys are counted by themselves, and whole rows are shuffled only where their key may be repeated.
     """
+    if all(isinstance(field.dataType, NumericType) for field in rows.schema if field.name not in keys):
+        return _counted(rows, keys)
     repeated, once = materialize(rows.groupBy(*keys).count().where(F.col("count") > 1)), F.lit(1).cast("bigint")
     if repeated.isEmpty():
         return rows.withColumn("copies", once)
     suspects = filter_for(repeated, keys, rows)
-    others = [F.any_value(name).alias(name) for name in rows.columns if name not in keys]
-    counted = suspects.passing(rows).groupBy(*keys).agg(*others, F.count("*").alias("copies"))
-    return suspects.failing(rows).withColumn("copies", once).unionByName(counted)
+    return suspects.failing(rows).withColumn("copies", once).unionByName(_counted(suspects.passing(rows), keys))

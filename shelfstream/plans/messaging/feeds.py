@@ -1,6 +1,8 @@
 """What the consumers of the live feed's subscription have received."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfstream.operators.key_filters import count_copies
@@ -13,14 +15,24 @@ from shelfstream.streaming.subscriptions import DELIVERED
 LIVE_FEED = "live-feed"
 FEEDS = ("feed_1", "feed_2", "feed_3")
 
+# What a report keeps of a text.
+Summary = Callable[[Column], Column]
+
+
+def in_full(text: Column) -> Column:
+    return text
+
 
 def feed_folders(output: Place) -> dict[str, Endpoint]:
     return {feed: Endpoint.of(output) / feed for feed in FEEDS}
 
 
-def received(feeds: dict[str, Endpoint], nacked: Nacked) -> DataFrame:
-    """How often each message stands in each feed, or is still waiting as "nacked", with its attempt and payload."""
-    columns = ["message_id", F.col("attempt").cast("int"), "payload"]
+def received(feeds: dict[str, Endpoint], nacked: Nacked, summary: Summary = in_full) -> DataFrame:
+    """How often each message stands in each feed, or is still waiting as "nacked", with its attempt and payload.
+
+    A `summary` takes the payload's place before the rows are counted. If it is a number, each feed is read only once.
+    """
+    columns = ["message_id", F.col("attempt").cast("int"), summary(F.col("payload")).alias("payload")]
     rows = read_messages(nacked.waiting()).select(F.lit("nacked").alias("destination"), *columns)
     for name, folder in feeds.items():
         rows = rows.union(read_output(nacked.spark, folder, DELIVERED).select(F.lit(name), *columns))

@@ -1,6 +1,7 @@
 """Jobs on a caller's own streams, consumers and collections. All messages and outages are made up for the tests."""
 
 import json
+from collections import Counter
 from datetime import timedelta
 from functools import partial
 from pathlib import Path
@@ -8,8 +9,10 @@ from threading import Event
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from shelfstream.cli import build_parser
+from shelfstream.plans.messaging.feeds import feed_folders, received
 from shelfstream.sources.collections import Collection
 from shelfstream.sources.readers import read_input, read_output, read_subscription
 from shelfstream.sources.schemas import DOCUMENT, MESSAGE
@@ -103,6 +106,21 @@ def test_a_retry_with_backoff_touches_only_the_rows_that_are_due(spark, tmp_path
     assert len(list(tmp_path.glob("shop/waiting/*/*/*.parquet"))) == 2
 
 
+def test_payload_sizes_are_counted_in_one_scan_of_each_feed(spark, tmp_path, monkeypatch):
+    once = [message("empty", 1, None), message("broken", 2, b"\xff"), message("wide", 3, '{"ß":1}')]
+    topic = add_file(tmp_path, "inbound_messages", [message("twice", 0, {}), message(None, 4, "null")] * 2 + once)
+    feeds = feed_folders(str(tmp_path))
+    nacked = subscribe_job(spark, topic, "shop", feeds, str(tmp_path))
+    whole = received(feeds, nacked).withColumn("payload", F.octet_length("payload")).collect()
+
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", None)
+    sizes = received(feeds, nacked, F.octet_length)
+    assert sizes._jdf.queryExecution().optimizedPlan().collectLeaves().size() == len(feeds) + 1
+    accepted = [("twice", 2, 1, 2), (None, 2, 1, 4), ("empty", 1, 1, 0), ("wide", 1, 1, 8)]
+    expected = [("nacked", "broken", 1, 1, 3), *[(feed, *row) for feed in feeds for row in accepted]]
+    assert Counter(sizes.collect()) == Counter(whole) == Counter(expected)
+
+
 def test_the_command_line_takes_consumers_and_a_backoff():
     options = ["--subscription", "shop", "--consumers", "a", "b", "--output", "out", "--backoff", "1.5,60"]
     parsed = build_parser().parse_args(["retry-nacked", *options])
