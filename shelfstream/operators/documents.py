@@ -40,7 +40,7 @@ def reject_duplicate_ids(offered: DataFrame, existing: DataFrame) -> tuple[DataF
     alone, by an aggregate, and joined back by message id, so a much repeated id loads no task.
     """
     claims = offered.select("doc_id", *ARRIVAL_ORDER)
-    granted = unseen(first_by(claims, ["doc_id"], ARRIVAL_ORDER), existing, ["doc_id"])
+    granted = unseen(first_by(claims, ["doc_id"], ARRIVAL_ORDER), existing, ["doc_id"], grouped=True)
     refused = broadcast_if_few(claims.join(granted, "message_id", "left_anti").select("message_id"))
     return offered.join(refused, "message_id", "left_anti"), offered.join(refused, "message_id", "left_semi")
 

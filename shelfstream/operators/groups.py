@@ -88,16 +88,23 @@ def lookup_join(
     return Lookup(lookup, keys).join(rows, spread_by, how)
 
 
-def unseen(rows: DataFrame, history: DataFrame, keys: Sequence[str], rising: str | None = None) -> DataFrame:
+def unseen(
+    rows: DataFrame, history: DataFrame, keys: Sequence[str], rising: str | None = None, grouped: bool = False
+) -> DataFrame:
     """The rows whose keys the history lacks.
 
     The history is first cut down to the keys in question. For a small batch Spark does that while scanning,
     so the history is read, key columns only, but not shuffled. `rising` names a column that follows from the
     keys and tends to grow over time; the scan then also skips the files that are older than all the rows.
+
+    Rows that come `grouped` by the keys are shuffled by those anyway. The history's keys then meet them in that
+    shuffle, uncut, and both sides are read once. That suits a history which an index has already narrowed.
     """
-    if history.isEmpty():
+    if not grouped and history.isEmpty():
         return rows
     if rising is not None:
         history = history.where(F.col(rising) >= rows.select(F.min(rising)).scalar())
-    seen = history.select(*keys).join(rows.select(*keys), list(keys), "left_semi")
-    return rows.join(broadcast_if_few(seen), list(keys), "left_anti").select(rows.columns)
+    seen = history.select(*keys)
+    if not grouped:
+        seen = broadcast_if_few(seen.join(rows.select(*keys), list(keys), "left_semi"))
+    return rows.join(seen, list(keys), "left_anti").select(rows.columns)

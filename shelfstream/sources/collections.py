@@ -104,8 +104,10 @@ class Collection:
         Messages that one of the three tables already has are skipped. So after a failure between the
         writes, the same call finishes the work and comes to the same verdicts.
         """
-        pending = unseen(distinct_messages(messages), self._handled(messages), ["message_id"])
+        pending = unseen(distinct_messages(messages), self._handled(messages), ["message_id"], grouped=True)
         with cached(parse_documents(pending)) as parsed:
+            # This write fills the cache once, before both sides of a join read it at the same time.
+            self._tables["rejected"].append(parsed.where(~F.col("is_object")).select(MESSAGE_COLUMNS))
             offered = assign_document_ids(parsed.where("is_object"), self.namespace)
             fresh, conflicts = reject_duplicate_ids(offered, self._tables["documents"].values(offered.select("doc_id")))
             documents = fresh.select(
@@ -118,7 +120,6 @@ class Collection:
             )
             self._tables["documents"].append(documents)
             self._tables["conflicts"].append(conflicts.select(*MESSAGE_COLUMNS, "supplied_id"))
-            self._tables["rejected"].append(parsed.where(~F.col("is_object")).select(MESSAGE_COLUMNS))
 
 
 def with_collection_folder(rows: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shelfstream.jobs.publish import Publisher, read_answers
 from shelfstream.operators.changes import changed_documents, digest, store_differences
 from shelfstream.sources import keyed_tables
+from shelfstream.sources.collections import Collection
 from shelfstream.sources.folders import Folder
 from shelfstream.sources.journals import Journal
 from shelfstream.sources.keyed_tables import KeyedTable
@@ -135,6 +136,24 @@ def test_publishing_reads_each_request_once_without_a_cache(spark, tmp_path, mon
     assert json.loads(published.message_data) == event()
 
 
+def test_an_insert_reads_its_messages_once_and_still_skips_the_handled_ones(spark, tmp_path):
+    collection, reads = Collection(spark, str(tmp_path), "db", "items"), spark.sparkContext.accumulator(0)
+    first = [message("1", 0, {"_id": "a"}), message("2", 1, {"_id": "a"}), message("3", 2, "[]")]
+    new = [message("4", -1, {"_id": "a"}), message("5", 3, {"_id": "b"}), message("6", 4, None), message(None, 5, "{")]
+
+    def counted(row: dict) -> dict:
+        reads.add(1)
+        return row
+
+    for batch in (first, [], (first + new) * 2):
+        reads.value = 0
+        collection.insert_documents(spark.createDataFrame(spark.sparkContext.parallelize(batch).map(counted), MESSAGE))
+        assert reads.value == len(batch)
+    outcomes = {"stored": ["1", "5"], "conflict": ["2", "4"], "rejected": ["3", "6", None]}
+    expected = [(message_id, outcome) for outcome, ids in outcomes.items() for message_id in ids]
+    assert Counter(collection.outcomes().select("message_id", "outcome").collect()) == Counter(expected)
+
+
 def test_comparing_copies_takes_only_the_bodies_whose_text_changed(spark):
     def copy(first: int, number: str):
         columns = ["'db.c' AS ns", "string(id) AS doc_id", f"concat('{{\"n\":', {number}, '}}') AS body"]
